@@ -1,4 +1,4 @@
-"""Case folding that touches only the letters a-z, so that no other character can turn into one of them."""
+"""Text tests and clean-up with exact rules: whole-string patterns, and case folding of the letters a-z only."""
 
 from __future__ import annotations
 
@@ -8,11 +8,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def trimmed_upper(text: Column) -> Column:
+def matches_whole(text: Column | str, *patterns: str) -> Column:
+    """True if the text, from its first character to its last, matches one of the regular expressions."""
+    return F.regexp_like(text, F.lit(rf"\A(?:{'|'.join(patterns)})\z"))
+
+
+def is_blank(text: Column | str) -> Column:
+    """True if the text holds nothing but spaces, tabs and carriage returns."""
+    return matches_whole(text, r"[ \t\r]*")
+
+
+def trimmed_upper(text: Column | str) -> Column:
     """The text without leading and trailing spaces, with a-z in upper case."""
     return F.translate(F.trim(text), ascii_lowercase, ascii_uppercase)
 
 
-def trimmed_lower(text: Column) -> Column:
+def trimmed_lower(text: Column | str) -> Column:
     """The text without leading and trailing spaces, with A-Z in lower case."""
     return F.translate(F.trim(text), ascii_uppercase, ascii_lowercase)

@@ -35,72 +35,88 @@ class Json:
 
     def read(self, sql_type: str) -> Column:
         """The value as ``sql_type``; null if it is absent, JSON null or does not convert."""
-        return F.expr(f"try_variant_get({self.column}, '{self.path}', '{sql_type}')")
+        return F.expr(self._get(sql_type))
 
     def columns(self, fields: Iterable[Field]) -> dict[str, Column]:
         """One typed column per field, by name."""
         return {field.name: self.at(field.path).read(field.type) for field in fields}
 
+    def records(self, fields: Iterable[Field]) -> Column:
+        """The array as typed structs, with a null for each element that is no object; null if it is no array."""
+        return self.read(f"array<struct<{', '.join(f'{field.path}: {field.type}' for field in fields)}>>")
+
     def text(self) -> Column:
         """The value as JSON text in one spelling: sorted keys, no spacing, no trailing decimal zeros."""
-        return F.to_json(self.read("variant"))
+        return F.expr(f"to_json({self._get('variant')})")
+
+    def fingerprint(self) -> Column:
+        """A 32-byte digest that two objects or arrays share if they are the same JSON value, however spelled."""
+        return F.expr(f"unhex(sha2({self._get('string')}, 256))")
+
+    def with_members(self, **members: Column) -> Column:
+        """A VARIANT copy of the object in which the given members are set and all others are kept."""
+        others = F.map_filter(self.read("map<string,variant>"), lambda key, _: ~key.isin(*members))
+        changed = F.create_map(*(part for key, value in members.items() for part in (F.lit(key), value.cast("variant"))))
+        return F.to_variant_object(F.map_concat(others, changed))
 
     def is_absent(self) -> Column:
         """The key is missing, its parent is no object, or the document is malformed."""
-        return self.read("variant").isNull()
+        return F.expr(f"{self._get('variant')} IS NULL")
 
     def is_json_null(self) -> Column:
         """The key is there and holds an explicit ``null``, which is not the same as SQL NULL."""
-        return F.is_variant_null(self.read("variant"))
+        return F.expr(f"is_variant_null({self._get('variant')})")
 
     def is_object(self) -> Column:
         """The value is a JSON object, with or without members."""
-        return self.read("struct<>").isNotNull()
+        return F.expr(f"{self._get('struct<>')} IS NOT NULL")
+
+    def unconvertible_text(self, sql_type: str) -> Column:
+        """The value as text if a strict cast to ``sql_type`` would fail on it, and otherwise null."""
+        return F.expr(f"if({self._get(sql_type)} IS NULL, {self._get('string')}, NULL)")
 
-    def is_unconvertible(self, sql_type: str) -> Column:
-        """There is a value other than ``null``, and a strict cast to ``sql_type`` would fail on it."""
-        return self.read(sql_type).isNull() & self.read("string").isNotNull()
+    def _get(self, sql_type: str) -> str:
+        return f"try_variant_get({self.column}, '{self.path}', '{sql_type}')"
 
 
 DOCUMENT = Json("_document", "$[0]")
 ELEMENT = Json("_element")
 
 
-def _envelope(text: Column) -> Column:
+def _envelope(text: str) -> str:
     """Parse ``[<text>, <hash of text>]``.
 
     Spark's parser stops after the first value, so it would accept ``{"a": 1} junk`` and lose the second of two
     documents on one line. The hash comes out as the second element only if the text is exactly one value.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+    return f"try_parse_json(concat('[', {text}, ',', CAST(xxhash64({text}) AS string), ']'))"
 
 
-def _is_sealed(envelope: Column, text: Column) -> Column:
-    return F.try_variant_get(envelope, "$[1]", "bigint").eqNullSafe(F.xxhash64(text))
+def _is_sealed(envelope: str, text: str) -> str:
+    return f"try_variant_get({envelope}, '$[1]', 'bigint') <=> xxhash64({text})"
 
 
-def is_well_formed(text: Column) -> Column:
+def is_well_formed(column: str) -> Column:
     """True if the text is exactly one standard JSON value in which no object has a key twice."""
-    return _is_sealed(_envelope(text), text)
+    return F.expr(_is_sealed(_envelope(column), column))
 
 
-def with_document(rows: DataFrame, column: str = "raw_data") -> DataFrame:
-    """Parse the JSON text in ``column`` so that ``DOCUMENT`` can address it. Malformed text has no fields.
+def _computed_once(expression: str) -> Column:
+    """A one-row generator. In a plain projection, every filter on the result would get a copy of the expression."""
+    return F.expr(f"explode(array({expression}))")
 
-    The parse sits in a one-row generator because filters are not pushed through one. In a plain projection,
-    every predicate on a field would get its own copy of the parse.
-    """
-    text = F.col(column)
-    envelope = F.col(DOCUMENT.column)
-    parsed = rows.withColumn(DOCUMENT.column, F.explode(F.array(_envelope(text))))
-    return parsed.withColumn(DOCUMENT.column, F.when(_is_sealed(envelope, text), envelope))
 
+def with_document(rows: DataFrame, column: str = "raw_data") -> DataFrame:
+    """Parse the JSON text in ``column`` so that ``DOCUMENT`` can address it. Malformed text has no fields."""
+    name = DOCUMENT.column
+    parsed = rows.withColumn(name, _computed_once(_envelope(column)))
+    return parsed.withColumn(name, _computed_once(f"if({_is_sealed(name, column)}, {name}, NULL)"))
 
-def with_elements(rows: DataFrame, array: Json, position: str) -> DataFrame:
-    """One row per element of ``array``, addressed by ``ELEMENT``. Anything but an array has no elements."""
-    return rows.select("*", F.posexplode(array.read("array<variant>")).alias(position, ELEMENT.column))
 
+def with_elements(rows: DataFrame, array: Json, position: str, keep_empty: bool = False) -> DataFrame:
+    """One row per element of ``array``, addressed by ``ELEMENT``. Anything but an array has no elements.
 
-def fingerprint(value: Json) -> Column:
-    """A 32-byte digest that two objects or arrays share if they are the same JSON value, however spelled."""
-    return F.unhex(F.sha2(value.read("string"), 256))
+    With ``keep_empty``, a row without elements stays, with a null position.
+    """
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    return rows.select("*", explode(array.read("array<variant>")).alias(position, ELEMENT.column))

@@ -11,14 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martline.operators.keyed import latest_per_key, lookup, stack
-from martline.operators.ordered import Ordering, max_before, with_running
+from martline.operators.keyed import latest_per_key, lookup, stack, struct_of
+from martline.operators.ordered import max_before, with_running
+from martline.operators.slices import Ordering
 
 METADATA = ("metadata_action", "metadata_isupdate")
 
-IS_INSERT = "metadata_action = 'INSERT'"
-IS_DELETE = "metadata_action = 'DELETE'"
-IS_NEW_ROW = f"({IS_INSERT} AND NOT metadata_isupdate)"
+IS_INSERT = "(metadata_action = 'INSERT')"
+IS_DELETE = "(metadata_action = 'DELETE')"
 IS_REMOVAL = f"({IS_DELETE} AND NOT metadata_isupdate)"
 IS_OLD_HALF = f"({IS_DELETE} AND metadata_isupdate)"
 IS_NEW_HALF = f"({IS_INSERT} AND metadata_isupdate)"
@@ -27,14 +27,14 @@ ALTERS_ROW = f"({IS_REMOVAL} OR {IS_NEW_HALF})"
 
 def as_new_rows(rows: DataFrame) -> DataFrame:
     """The change feed of appending ``rows`` to a table."""
-    return rows.withColumns({"metadata_action": F.lit("INSERT"), "metadata_isupdate": F.lit(False)})
+    return rows.selectExpr("*", "'INSERT' AS metadata_action", "false AS metadata_isupdate")
 
 
-def _feed_of_differences(sides: DataFrame, keys: Sequence[str], differs: Column) -> DataFrame:
+def _feed_of_differences(sides: DataFrame, keys: Sequence[str], differs: str) -> DataFrame:
     """Turn rows with the structs ``old`` and ``new``, either of which may be null, into changes."""
     return (
-        sides.where(F.expr("old IS NULL OR new IS NULL") | differs)
-        .select("*", F.expr("stack(2, 'DELETE', old, 'INSERT', new)").alias("metadata_action", "side"))
+        sides.where(f"old IS NULL OR new IS NULL OR {differs}")
+        .selectExpr("*", "stack(2, 'DELETE', old, 'INSERT', new) AS (metadata_action, side)")
         .where("side IS NOT NULL")
         .selectExpr(*keys, "metadata_action", "old IS NOT NULL AND new IS NOT NULL AS metadata_isupdate", "side.*")
     )
@@ -42,30 +42,47 @@ def _feed_of_differences(sides: DataFrame, keys: Sequence[str], differs: Column)
 
 def table_changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The feed that turns ``old`` into ``new``. Both have one row per key; in the values, null equals only null."""
-    values = F.struct(*(name for name in new.columns if name not in keys))
-    sides = old.select(*keys, values.alias("old")).join(new.select(*keys, values.alias("new")), list(keys), "full")
-    return _feed_of_differences(sides, keys, F.col("old") != F.col("new"))
+    values = struct_of(name for name in new.columns if name not in keys)
+    sides = old.selectExpr(*keys, f"{values} AS old").join(new.selectExpr(*keys, f"{values} AS new"), list(keys), "full")
+    return _feed_of_differences(sides, keys, "old != new")
+
+
+def successive_changes(versions: DataFrame, keys: Sequence[str], version: str, next_version: Column) -> DataFrame:
+    """``table_changes`` from each version of a table to the next, all in one pass. The first follows an empty table.
+
+    ``versions`` has one row per version and key. ``next_version`` is null in the last version.
+    """
+    values = struct_of(name for name in versions.columns if name not in (*keys, version))
+    sides = (
+        versions.withColumn("_next", next_version)
+        .selectExpr(*keys, f"{values} AS _values", f"stack(2, {version}, true, _next, false) AS (_version, _is_new)")
+        .where("_version IS NOT NULL")
+        .groupBy(F.col("_version").alias(version), *keys)
+        .agg(F.expr("max(_values) FILTER (WHERE NOT _is_new) AS old"), F.expr("max(_values) FILTER (WHERE _is_new) AS new"))
+    )
+    return _feed_of_differences(sides, [version, *keys], "old != new")
 
 
 def collapse_changes(changes: DataFrame, keys: Sequence[str], sequence: str, values: Sequence[str]) -> DataFrame:
     """The shortest feed with the same effect: per key, what its first change found and what its last one left."""
-    side = F.struct(sequence, *values)
+    side = struct_of([sequence, *values])
     sides = (
         changes.where(f"{IS_INSERT} OR {IS_DELETE}")
         .groupBy(*keys)
         .agg(
-            F.min_by(F.when(F.expr(IS_DELETE), side), sequence).alias("old"),
-            F.max_by(F.when(F.expr(IS_INSERT), side), sequence).alias("new"),
+            F.expr(f"min_by(if({IS_DELETE}, {side}, NULL), {sequence}) AS old"),
+            F.expr(f"max_by(if({IS_INSERT}, {side}, NULL), {sequence}) AS new"),
         )
     )
-    return _feed_of_differences(sides, keys, F.col("old").dropFields(sequence) != F.col("new").dropFields(sequence))
+    return _feed_of_differences(sides, keys, " OR ".join(f"old.{name} IS DISTINCT FROM new.{name}" for name in values))
 
 
 def replay_changes(base: DataFrame, changes: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
     """``base`` after the changes. The column ``sequence`` names the change behind each row; null if untouched."""
-    effective = changes.where(f"{IS_INSERT} OR {IS_DELETE}").select(*base.columns, sequence, "metadata_action")
-    written = latest_per_key(effective, keys, [sequence]).where(IS_INSERT).drop("metadata_action")
-    return stack([lookup(base, effective.select(*keys).distinct(), keys, "left_anti"), written])
+    effective = changes.where(f"{IS_INSERT} OR {IS_DELETE}")
+    last = latest_per_key(effective.select(*keys, sequence, "metadata_action"), keys, [sequence])
+    written = changes.where(IS_INSERT).join(last.where(IS_INSERT), sequence, "left_semi").select(*base.columns, sequence)
+    return stack([lookup(base, last.select(*keys), keys, "left_anti"), written])
 
 
 def pair_updates(changes: DataFrame, ordering: Ordering, values: Sequence[str]) -> DataFrame:
@@ -73,6 +90,6 @@ def pair_updates(changes: DataFrame, ordering: Ordering, values: Sequence[str])
 
     The old half must come directly before the new one among the changes of its row; lone halves are left out.
     """
-    half = F.struct(*ordering.order, F.when(F.expr(IS_OLD_HALF), F.struct(*values)).alias("old"))
+    half = struct_of([*ordering.order, f"if({IS_OLD_HALF}, {struct_of(values)}, NULL) AS old"])
     preceded = with_running(changes, ordering, previous=max_before(half))
     return preceded.select("*", "previous.old").drop("previous").where(f"{IS_NEW_HALF} AND old IS NOT NULL")

@@ -19,20 +19,19 @@ def chain_ends(links: DataFrame) -> DataFrame:
     open walk has an end, some walk reaches it in the next pass, so a pass that finishes none proves the rest loop.
     """
     walks = materialize(links.selectExpr("node", "successor AS last", "1L AS hops", "false AS ended"))
-    still_open = walks.count()
-    while still_open:
-        onward = walks.selectExpr("node AS last", "struct(last, hops, ended) AS onward")
-        extended = lookup(walks.where("NOT ended"), onward, ["last"]).selectExpr(
-            "node",
-            "coalesce(onward.last, last) AS last",
-            "hops + coalesce(onward.hops, 0) AS hops",
-            "coalesce(onward.ended, true) AS ended",
-        )
-        walks = materialize(extended.unionByName(walks.where("ended")).hint("rebalance"))
-        open_before, still_open = still_open, walks.where("NOT ended").count()
-        if still_open == open_before:
-            break
-    return walks.selectExpr("node", "if(ended, last, NULL) AS last", "if(ended, hops, NULL) AS hops")
+    open_before, still_open = None, walks.count
+    while still_open not in (0, open_before):
+        walks = materialize(_doubled(walks.rows), open=F.expr("count_if(NOT ended)"))
+        open_before, still_open = still_open, walks.totals["open"]
+    return walks.rows.selectExpr("node", "if(ended, last, NULL) AS last", "if(ended, hops, NULL) AS hops")
+
+
+def _doubled(walks: DataFrame) -> DataFrame:
+    """Extend each walk by the walk that starts where it stands. Where none starts, it has ended."""
+    onward = walks.selectExpr("node AS last", "struct(last, hops, ended) AS onward")
+    return lookup(walks, onward, ["last"]).selectExpr(
+        "node", "nvl(onward.last, last) AS last", "hops + nvl(onward.hops, 0) AS hops", "nvl(onward.ended, true) AS ended"
+    )
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -43,20 +42,20 @@ def component_roots(edges: DataFrame) -> DataFrame:
     ever reduced to their minimum, so hubs do no harm.
     """
     downward = edges.where("node != other").selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
-    edges = materialize(downward.distinct())
+    edges = materialize(downward.distinct()).rows
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(_large_star(edges))).rows
     return edges.withColumnRenamed("other", "root")
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("other").alias("lowest"))
+    return edges.groupBy("node").agg(F.expr("min(other) AS lowest"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of every edge on to that end's own lowest neighbour."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("node", "other")
-    return lookup(edges, lowest, ["other"]).selectExpr("node", "coalesce(lowest, other) AS other")
+    return lookup(edges, lowest, ["other"]).selectExpr("node", "nvl(lowest, other) AS other")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -6,28 +6,28 @@ is quadratic for a key with a long history. Nothing here does that.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martline.functions.clock import epoch_micros
 from martline.operators.keyed import all_present, lookup, stack
-from martline.operators.ordered import collapse_runs, min_after, sampled_ordering, sum_before, with_running
-
-# Each grid has cells 2 ** 3 times as long as the one before. The last has one cell on either side of 1970.
-_BITS_PER_GRID = 3
-_COARSEST_GRID = 63
+from martline.operators.ordered import Running, collapse_runs, max_before, min_after, sum_before, with_running
+from martline.operators.slices import sampled_ordering
 
+# True for the rows whose interval holds at least one instant; never null.
+HAS_DURATION = "(valid_from IS NOT NULL AND (valid_to IS NULL OR valid_to > valid_from))"
 
-def covers(time: Column) -> Column:
-    """True for the rows whose interval holds ``time``."""
-    return (F.col("valid_from") <= time) & ((F.col("valid_to") > time) | F.col("valid_to").isNull())
+# A grid's cells are 2 ** grid microseconds long. The coarsest has one cell on either side of 1970.
+_GRID_STEP = 3
+_COARSEST_GRID = 63
 
 
-def has_duration() -> Column:
-    """True for the rows whose interval holds at least one instant; never null."""
-    return F.expr("valid_from IS NOT NULL AND (valid_to IS NULL OR valid_to > valid_from)")
+def covers(time: str) -> str:
+    """The SQL condition that a row's interval holds ``time``."""
+    return f"(valid_from <= {time} AND (valid_to > {time} OR valid_to IS NULL))"
 
 
 def join_covering(points: DataFrame, intervals: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
@@ -37,22 +37,23 @@ def join_covering(points: DataFrame, intervals: DataFrame, keys: Sequence[str],
     most. A point looks into its one cell of each grid that its key uses, and finds only intervals of about that
     cell's length there: a handful, unless they overlap.
     """
-    start, end = F.col("_start"), F.col("_end")
-    grid = (F.floor(F.log2(end - start) / _BITS_PER_GRID) + 1) * _BITS_PER_GRID
+    grid = f"int(least((floor(log2(_end - _start) / {_GRID_STEP}) + 1) * {_GRID_STEP}, {_COARSEST_GRID}))"
     filed = (
-        intervals.where(all_present(keys) & has_duration())
-        .withColumns({"_start": epoch_micros(F.col("valid_from")), "_end": epoch_micros(F.col("valid_to"))})
-        .withColumn("_grid", F.least(grid, F.lit(_COARSEST_GRID)).cast("int"))
+        intervals.where(f"{all_present(keys)} AND {HAS_DURATION}")
+        .withColumns({"_start": epoch_micros("valid_from"), "_end": epoch_micros("valid_to")})
+        .withColumn("_grid", F.expr(grid))
     )
-    cells = filed.withColumn("_cell", F.expr("explode(sequence(_start >> _grid, coalesce(_end >> _grid, 0)))"))
-    grids = filed.groupBy(*keys).agg(F.collect_set("_grid").alias("_grids"))
+    cells = filed.withColumn("_cell", F.expr("explode(sequence(_start >> _grid, nvl(_end >> _grid, 0)))"))
+    grids = filed.groupBy(*keys).agg(F.expr("bit_or(1L << _grid) AS _grids"))
     probes = (
         lookup(points.where(all_present([*keys, time])), grids, keys, "inner")
-        .withColumn("_grid", F.explode("_grids"))
-        .withColumn("_cell", F.call_function("shiftright", epoch_micros(F.col(time)), F.col("_grid")))
+        .withColumn("_time", epoch_micros(time))
+        .withColumn("_grid", F.expr(f"explode(sequence({_GRID_STEP}, {_COARSEST_GRID}, {_GRID_STEP}))"))
+        .where("getbit(_grids, _grid) = 1")
+        .withColumn("_cell", F.expr("_time >> _grid"))
     )
-    pairs = probes.join(cells, [*keys, "_grid", "_cell"]).where(covers(F.col(time)))
-    return pairs.drop("_start", "_end", "_grids", "_grid", "_cell")
+    pairs = probes.join(cells, [*keys, "_grid", "_cell"]).where(covers(time))
+    return pairs.drop("_start", "_end", "_time", "_grids", "_grid", "_cell")
 
 
 def as_of_join(points: DataFrame, intervals: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
@@ -61,68 +62,110 @@ def as_of_join(points: DataFrame, intervals: DataFrame, keys: Sequence[str], tim
     return lookup(points, answers, [*keys, time])
 
 
-def _boundaries(intervals: DataFrame, keys: Sequence[str], amounts: Mapping[str, Column]) -> DataFrame:
+def _boundaries(intervals: DataFrame, keys: Sequence[str], amounts: Mapping[str, str]) -> DataFrame:
     """A row that adds the amounts at each ``instant`` where an interval starts, and one that takes them at its end."""
-    sides = F.expr("stack(2, valid_from, 1, valid_to, -1)").alias("instant", "sign")
-    signed = ((amount * F.col("sign")).alias(name) for name, amount in amounts.items())
     return (
-        intervals.where(has_duration())
-        .select("*", sides)
+        intervals.where(HAS_DURATION)
+        .selectExpr("*", "stack(2, valid_from, 1, valid_to, -1) AS (instant, sign)")
         .where("instant IS NOT NULL")
-        .select(*keys, "instant", *signed)
+        .selectExpr(*keys, "instant", *(f"if(sign > 0, {amount}, -{amount}) AS {name}" for name, amount in amounts.items()))
     )
 
 
-def _net_steps(boundaries: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
-    return boundaries.groupBy(*keys, "instant").agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names))
+def _net_steps(boundaries: DataFrame, keys: Sequence[str], names: Iterable[str]) -> DataFrame:
+    return boundaries.groupBy(*keys, "instant").agg(*(F.expr(f"nvl(sum({name}), 0) AS {name}") for name in names))
 
 
-def _levels(names: Sequence[str]) -> list[Column]:
-    return [(F.col(f"{name}_before") + F.col(name)).alias(name) for name in names]
+def _sums_before(names: Iterable[str]) -> dict[str, Running]:
+    return {f"{name}_before": sum_before(name) for name in names}
 
 
-def totals_timeline(intervals: DataFrame, keys: Sequence[str], amounts: Mapping[str, Column]) -> DataFrame:
+def _levels(names: Iterable[str]) -> list[str]:
+    return [f"{name}_before + {name} AS {name}" for name in names]
+
+
+def totals_timeline(intervals: DataFrame, keys: Sequence[str], amounts: Mapping[str, str]) -> DataFrame:
     """Per key, the longest stretches of time in which the sums of ``amounts`` over the covering rows stay the same."""
-    names = list(amounts)
     boundaries = _boundaries(intervals, keys, amounts)
-    steps = _net_steps(boundaries, keys, names).where(" OR ".join(f"{name} != 0" for name in names))
-    swept = with_running(
-        steps,
-        sampled_ordering(boundaries, keys, ["instant"]),
-        valid_to=min_after("instant"),
-        **{f"{name}_before": sum_before(name) for name in names},
-    )
-    return swept.select(*keys, F.col("instant").alias("valid_from"), "valid_to", *_levels(names))
+    steps = _net_steps(boundaries, keys, amounts).where(" OR ".join(f"{name} != 0" for name in amounts))
+    ordering = sampled_ordering(boundaries, keys, ["instant"])
+    swept = with_running(steps, ordering, valid_to=min_after("instant"), **_sums_before(amounts))
+    return swept.selectExpr(*keys, "instant AS valid_from", "valid_to", *_levels(amounts))
 
 
 def with_totals_at(
-    points: DataFrame, intervals: DataFrame, keys: Sequence[str], time: str, amounts: Mapping[str, Column]
+    points: DataFrame, intervals: DataFrame, keys: Sequence[str], time: str, amounts: Mapping[str, str]
 ) -> DataFrame:
     """Add to each point the sums of ``amounts`` over the intervals of its key that cover its ``time``, or 0.
 
     The points take part in a running sum over the interval boundaries, so no point meets any interval.
     """
-    names = list(amounts)
-    probes = points.where(all_present([*keys, time])).select(*keys, F.col(time).alias("instant"), F.expr("1 AS asked"))
+    probes = points.where(all_present([*keys, time])).selectExpr(*keys, f"{time} AS instant", "1 AS asked")
     boundaries = stack([_boundaries(intervals.where(all_present(keys)), keys, amounts), probes])
-    swept = with_running(
-        _net_steps(boundaries, keys, [*names, "asked"]),
-        sampled_ordering(boundaries, keys, ["instant"]),
-        **{f"{name}_before": sum_before(name) for name in names},
+    steps = _net_steps(boundaries, keys, [*amounts, "asked"])
+    swept = with_running(steps, sampled_ordering(boundaries, keys, ["instant"]), **_sums_before(amounts))
+    answers = swept.where("asked > 0").selectExpr(*keys, f"instant AS {time}", *_levels(amounts))
+    return lookup(points, answers, [*keys, time]).fillna(0, list(amounts))
+
+
+def daily_totals(
+    intervals: DataFrame, keys: Sequence[str], amounts: Mapping[str, str], first_day: date, last_day: date
+) -> DataFrame:
+    """Per key and ``day``, the sums of ``amounts`` over the intervals that cover that day's first instant.
+
+    Only the daily net changes are spread over days, not the intervals, so a window holds one row per day.
+    """
+    end = f"date_add(DATE '{last_day}', 1)"
+
+    def next_midnight(time: str) -> str:
+        return f"date_add(to_date({time} - INTERVAL 1 MICROSECOND), 1)"
+
+    in_days = intervals.where(HAS_DURATION).withColumns(
+        {
+            "valid_from": F.expr(f"greatest({next_midnight('valid_from')}, DATE '{first_day}')"),
+            "valid_to": F.expr(f"least({next_midnight('valid_to')}, {end})"),
+        }
+    )
+    by_day = Window.partitionBy(*keys).orderBy("instant")
+    return (
+        _net_steps(_boundaries(in_days, keys, amounts), keys, amounts)
+        .withColumns({"until": F.lead("instant").over(by_day), **{name: F.sum(name).over(by_day) for name in amounts}})
+        .selectExpr("explode(sequence(instant, date_sub(until, 1))) AS day", *keys, *amounts)
     )
-    answers = swept.where("asked > 0").select(*keys, F.col("instant").alias(time), *_levels(names))
-    return lookup(points, answers, [*keys, time]).fillna(0, names)
+
+
+def sweep_starts(intervals: DataFrame, keys: Sequence[str], **counts: str) -> DataFrame:
+    """One row per key and ``start``, with what is needed to see overlaps and gaps without comparing intervals.
+
+    ``intervals`` counts the rows that start then, ``ends`` is their latest end, ``reach`` the latest end of all
+    that started earlier, and ``next_start`` the following start. An end is a struct of ``never`` and ``time``.
+    Rows without duration are gathered under a null start. ``counts`` names further conditions to count rows by.
+    """
+    placed = intervals.withColumn("start", F.expr(f"if({HAS_DURATION}, valid_from, NULL)"))
+    starts = placed.groupBy(*keys, "start").agg(
+        F.expr("count(*) AS intervals"),
+        F.expr("if(start IS NULL, NULL, struct(any(valid_to IS NULL) AS never, max(valid_to) AS time)) AS ends"),
+        *(F.expr(f"count_if({condition}) AS {name}") for name, condition in counts.items()),
+    )
+    ordering = sampled_ordering(placed, keys, ["start"])
+    return with_running(starts, ordering, reach=max_before("ends"), next_start=min_after("start"))
 
 
 def merge_intervals(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, unite the intervals that overlap or touch. ``intervals`` counts the rows that went into each."""
-    boundaries = _boundaries(intervals, keys, {"depth": F.lit(1)}).withColumn("starts", F.greatest("depth", F.lit(0)))
+    """Per key, unite the intervals that overlap or touch. ``intervals`` counts the rows that went into each.
+
+    Sweeping over starts and ends finds the instants where cover begins or stops. Open intervals end at a last,
+    null instant.
+    """
+    edges = "stack(2, valid_from, 1, 1, valid_to, -1, 0) AS (time, depth, starts)"
+    boundaries = intervals.where(HAS_DURATION).selectExpr(*keys, edges)
+    boundaries = boundaries.withColumn("instant", F.expr("struct(time IS NULL AS never, time)"))
     ordering = sampled_ordering(boundaries, keys, ["instant"])
     steps = _net_steps(boundaries, keys, ["depth", "starts"])
     swept = with_running(steps, ordering, depth_before=sum_before("depth"), started=sum_before("starts"))
-    coverage = swept.select(*keys, "instant", "started", F.expr("depth_before + depth > 0 AS covered"))
+    turns = swept.withColumn("covered", F.expr("depth_before + depth > 0")).where("covered != (depth_before > 0)")
     return (
-        collapse_runs(coverage, ordering, ["covered"], ["instant", "started"])
+        collapse_runs(turns.select(*keys, "instant", "started", "covered"), ordering, ["covered"], ["instant", "started"])
         .where("covered")
-        .selectExpr(*keys, "instant AS valid_from", "next.instant AS valid_to", "next.started - started AS intervals")
+        .selectExpr(*keys, "instant.time AS valid_from", "next.instant.time AS valid_to", "next.started - started AS intervals")
     )

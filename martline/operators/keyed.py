@@ -8,43 +8,46 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A hash table of this many 64-bit ids takes about 100 MB.
-MAX_BROADCAST_IDS = 2_000_000
+# A hash table of this many ids or file paths takes 50 to 200 MB.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], **totals: Column) -> DataFrame:
-    """Keep each key's row that is greatest by ``order`` (nulls lowest), and add any aggregates in ``totals``.
+def struct_of(expressions: Iterable[str]) -> str:
+    """The SQL text of a struct. Structs compare field by field, with nulls lowest and equal to each other."""
+    return f"struct({', '.join(expressions)})"
+
+
+def all_present(columns: Iterable[str]) -> str:
+    """The SQL condition that none of the columns is null."""
+    return f"({' AND '.join(f'{name} IS NOT NULL' for name in columns)})"
+
+
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
+    """Keep each key's row that is greatest by the ``order`` expressions (nulls lowest), and add any ``totals``.
 
     This is an aggregation rather than a ranking window, so a hot key shrinks to one row per task before the shuffle.
     """
-    values = F.struct(*(name for name in rows.columns if name not in keys))
-    latest = F.max_by(values, F.struct(*order)).alias("_latest")
+    values = struct_of(name for name in rows.columns if name not in keys)
+    latest = F.expr(f"max_by({values}, {struct_of(order)}) AS _latest")
     grouped = rows.groupBy(*keys).agg(latest, *(total.alias(name) for name, total in totals.items()))
-    return grouped.select(*(name if name in keys else f"_latest.{name}" for name in rows.columns), *totals)
+    return grouped.selectExpr(*(name if name in keys else f"_latest.{name}" for name in rows.columns), *totals)
 
 
 def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be hot, with ``facts`` about each key. A null key matches a null key.
 
-    Adaptive execution splits a skewed join partition only if both sides come straight from a shuffle, and facts
-    that were just aggregated by the same keys don't. Joining on a hash of the keys as well gives each side a
-    shuffle of its own. Facts that turn out small are still broadcast.
+    Adaptive execution splits a skewed join partition only if both sides come straight from a shuffle and nothing
+    later relies on the join's partitioning. Aggregating by the same keys, before or after, would spoil that.
+    Joining on a hash of the keys as well gives the join shuffles of its own. Small facts are still broadcast.
     """
     theirs = [f"_fact_{key}" for key in keys]
-    same_hash = F.xxhash64(*keys) == F.xxhash64(*theirs)
-    same_keys = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in zip(keys, theirs)))
-    return rows.join(facts.withColumnsRenamed(dict(zip(keys, theirs))), same_hash & same_keys, how).drop(*theirs)
-
-
-def id_filter(rows: DataFrame, column: str, row_count: int) -> DataFrame:
-    """The ids in a bigint ``column``, for a semi join: broadcast if ``row_count`` allows it, else shuffled."""
-    ids = rows.select(column)
-    return F.broadcast(ids) if row_count <= MAX_BROADCAST_IDS else ids
+    same = [f"xxhash64({', '.join(keys)}) = xxhash64({', '.join(theirs)})", *map("{} <=> {}".format, keys, theirs)]
+    return rows.join(facts.withColumnsRenamed(dict(zip(keys, theirs))), F.expr(" AND ".join(same)), how).drop(*theirs)
 
 
-def all_present(columns: Iterable[str]) -> Column:
-    """True if none of the columns is null."""
-    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
+def broadcast_if_few(narrow_rows: DataFrame, row_count: int) -> DataFrame:
+    """Ask for a broadcast if the measured ``row_count`` allows one. Otherwise a join shuffles as usual."""
+    return F.broadcast(narrow_rows) if row_count <= MAX_BROADCAST_ROWS else narrow_rows
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

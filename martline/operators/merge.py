@@ -20,13 +20,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martline.operators.changes import ALTERS_ROW, IS_INSERT, IS_NEW_HALF, IS_REMOVAL
-from martline.operators.keyed import all_present, latest_per_key, lookup, stack
+from martline.operators.keyed import all_present, latest_per_key, lookup, stack, struct_of
 
-# An edit has the table's columns, its kind, and the number of table rows that it affects.
+# An edit has the table's columns, its kind, and the number of table rows that it affects, if that is known.
 EDIT = "_edit"
 AFFECTED = "_affected"
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
@@ -34,19 +34,27 @@ INSERT, UPDATE, DELETE = "insert", "update", "delete"
 # Rows and edits carry a version. An edit affects the rows of earlier versions only.
 VERSION = "_version"
 
+IS_MATCHED = f"({AFFECTED} IS NOT NULL)"
+
 
 def key_counts(target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that are in the table, each with its number of rows as ``AFFECTED``."""
-    return target.where(all_present(keys)).groupBy(*keys).agg(F.count("*").alias(AFFECTED))
+    return target.where(all_present(keys)).groupBy(*keys).agg(F.expr(f"count(*) AS {AFFECTED}"))
 
 
-def _inserts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rows.selectExpr(*columns, f"'{INSERT}' AS {EDIT}", f"1L AS {AFFECTED}")
+def effective_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The changes that do something to the target as it is. ``IS_MATCHED`` tells whether their key is in it."""
+    matched = lookup(changes.where(f"{IS_INSERT} OR {IS_REMOVAL}"), key_counts(target, keys), keys)
+    return matched.where(f"if({IS_MATCHED}, {ALTERS_ROW}, {IS_INSERT})")
+
 
+def _edits(rows: DataFrame, columns: Sequence[str], kind: str) -> DataFrame:
+    return rows.selectExpr(*columns, f"{kind} AS {EDIT}", f"if({kind} = '{INSERT}', 1, {AFFECTED}) AS {AFFECTED}")
 
-def _updates_or_inserts(rows: DataFrame, columns: Sequence[str], is_update: Column) -> DataFrame:
-    kind = F.when(is_update, UPDATE).otherwise(INSERT)
-    return rows.select(*columns, kind.alias(EDIT), F.when(is_update, F.col(AFFECTED)).otherwise(1).alias(AFFECTED))
+
+def insert_edits(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Edits that add all the rows."""
+    return rows.selectExpr(*columns, f"'{INSERT}' AS {EDIT}", f"1L AS {AFFECTED}")
 
 
 def batch_edits(
@@ -61,43 +69,44 @@ def batch_edits(
     Every unmatched INSERT adds a row, repeats included. If several changes would overwrite or remove one key, the
     last by ``sequence`` decides, or the job fails if ``on_conflict`` is "error".
     """
-    matched = lookup(changes, key_counts(target, keys), keys)
-    acting = matched.where(f"{AFFECTED} IS NOT NULL AND {ALTERS_ROW}")
-    deciding = latest_per_key(acting, keys, sequence, _rivals=F.count("*"))
-    kind = F.when(F.expr(IS_INSERT), UPDATE).otherwise(DELETE)
+    effective = effective_changes(target, changes, keys)
+    deciding = latest_per_key(effective.where(IS_MATCHED), keys, sequence, _rivals=F.count("*"))
+    kind = f"if({IS_INSERT}, '{UPDATE}', '{DELETE}')"
     if on_conflict == "error":
-        complaint = F.concat(F.lit("Several changes alter the key "), F.to_json(F.struct(*keys)))
-        kind = F.when(F.col("_rivals") > 1, F.raise_error(complaint)).otherwise(kind)
-    added = _inserts(matched.where(f"{AFFECTED} IS NULL AND {IS_INSERT}"), target.columns)
-    return added.unionByName(deciding.select(*target.columns, kind.alias(EDIT), AFFECTED))
+        kind = f"if(_rivals > 1, raise_error('Several changes alter ' || to_json({struct_of(keys)})), {kind})"
+    added = insert_edits(effective.where(f"NOT {IS_MATCHED}"), target.columns)
+    return added.unionByName(_edits(deciding, target.columns, kind))
 
 
 def sequential_edits(target: DataFrame, changes: DataFrame, keys: Sequence[str], sequence: Sequence[str]) -> DataFrame:
     """The effect of applying the changes one at a time in ``sequence``, wherever the feed is cut into batches.
 
     Nothing is looped over. A key's last removal wipes out everything before it, and of the INSERTs after it the
-    last update stands or, if there is none, the first new row.
+    last update stands or, if there is none and the key is gone, the first new row.
     """
-    keyed = changes.where(all_present(keys)).withColumn("_step", F.struct(*sequence))
-    present = key_counts(target, keys)
-    removals = keyed.where(IS_REMOVAL).groupBy(*keys).agg(F.max("_step").alias("_removed"))
-    values = F.struct(*(name for name in target.columns if name not in keys))
-    last_update = F.max_by(values, F.when(F.expr(IS_NEW_HALF), F.col("_step")))
-    standing = (
-        lookup(keyed.where(IS_INSERT), removals, keys)
-        .where("_removed IS NULL OR _step > _removed")
+    step = struct_of(sequence)
+    values = struct_of(name for name in target.columns if name not in keys)
+    keyed = changes.where(f"{all_present(keys)} AND ({IS_INSERT} OR {IS_REMOVAL})")
+    last_removals = keyed.where(IS_REMOVAL).groupBy(*keys).agg(F.expr(f"max({step}) AS _removal"))
+    outcomes = (
+        lookup(keyed, last_removals, keys)
+        .where(f"_removal IS NULL OR {step} >= _removal")
         .groupBy(*keys)
-        .agg(F.coalesce(last_update, F.min_by(values, "_step")).alias("_values"), F.count("_removed").alias("_wiped"))
-        .select(*keys, "_values.*", "_wiped")
-    )
-    still_there = F.expr(f"{AFFECTED} IS NOT NULL AND _wiped = 0")
-    return stack(
-        [
-            _updates_or_inserts(standing.join(present, list(keys), "left"), target.columns, still_there),
-            removals.join(present, list(keys)).select(*keys, F.lit(DELETE).alias(EDIT), AFFECTED),
-            _inserts(changes.where(~all_present(keys)).where(IS_INSERT), target.columns),
-        ]
+        .agg(
+            F.expr(f"any({IS_REMOVAL}) AS _removed"),
+            F.expr(f"max_by({values}, {step}) FILTER (WHERE {IS_NEW_HALF}) AS _last_update"),
+            F.expr(f"min_by({values}, {step}) FILTER (WHERE {IS_INSERT}) AS _first_insert"),
+        )
+        .join(key_counts(target, keys), list(keys), "left")
     )
+    kinds = f"""array_compact(array(
+        if({IS_MATCHED} AND _removed, '{DELETE}', NULL),
+        if({IS_MATCHED} AND NOT _removed AND _last_update IS NOT NULL, '{UPDATE}', NULL),
+        if((_removed OR NOT {IS_MATCHED}) AND _first_insert IS NOT NULL, '{INSERT}', NULL)))"""
+    decided = outcomes.selectExpr("*", "nvl(_last_update, _first_insert) AS _values", f"explode({kinds}) AS _kind")
+    columns = [name if name in keys else f"_values.{name}" for name in target.columns]
+    keyless = changes.where(f"NOT {all_present(keys)} AND {IS_INSERT}")
+    return _edits(decided, columns, "_kind").unionByName(insert_edits(keyless, target.columns))
 
 
 def first_arrival_edits(target: DataFrame, rows: DataFrame, keys: Sequence[str], batch: str) -> DataFrame:
@@ -105,40 +114,41 @@ def first_arrival_edits(target: DataFrame, rows: DataFrame, keys: Sequence[str],
 
     A key that the target lacks gets all its rows from the first batch that has it, and none from later ones.
     """
-    keyed = rows.where(all_present(keys))
-    firsts = keyed.groupBy(*keys).agg(F.min(batch).alias(batch)).join(key_counts(target, keys), list(keys), "left_anti")
-    added = lookup(keyed, firsts, [*keys, batch], "left_semi").unionByName(rows.where(~all_present(keys)))
-    return _inserts(added, target.columns)
+    sightings = stack([rows.select(*keys, batch), target.selectExpr(*keys, "true AS _known")]).where(all_present(keys))
+    firsts = sightings.groupBy(*keys).agg(F.min(batch).alias(batch), F.expr("count(_known) = 0 AS _new"))
+    added = lookup(rows.where(all_present(keys)), firsts.where("_new").drop("_new"), [*keys, batch], "left_semi")
+    return insert_edits(added.unionByName(rows.where(f"NOT {all_present(keys)}")), target.columns)
 
 
 def upsert_edits(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Type 1 upsert of one row per key: overwrite the key's rows if it has any, else add the row."""
     matched = rows.join(key_counts(target, keys), list(keys), "left")
-    return _updates_or_inserts(matched, target.columns, F.col(AFFECTED).isNotNull())
+    return _edits(matched, target.columns, f"if({IS_MATCHED}, '{UPDATE}', '{INSERT}')")
+
+
+def delete_edits(rows: DataFrame) -> DataFrame:
+    """Edits that remove whatever the keys of ``rows`` hold, without looking at the table."""
+    return rows.selectExpr("*", f"'{DELETE}' AS {EDIT}", f"CAST(NULL AS bigint) AS {AFFECTED}")
 
 
 def replacing_edits(rows: DataFrame) -> DataFrame:
     """Edits that put ``rows`` in the place of whatever their keys hold, without looking at the table."""
-    return rows.withColumn(EDIT, F.explode(F.lit([DELETE, INSERT])))
+    return rows.selectExpr("*", f"stack(2, '{INSERT}', 1L, '{DELETE}', NULL) AS ({EDIT}, {AFFECTED})")
 
 
 def overlay_edits(rows: DataFrame, edits: DataFrame, keys: Sequence[str], updated: Sequence[str]) -> DataFrame:
     """Drop the rows that a later version deletes, and overwrite the ``updated`` columns of those it updates."""
-    verdicts = [F.expr(f"max(if({EDIT} = '{DELETE}', {VERSION}, NULL)) AS _deleted")]
+    verdicts = [f"max({VERSION}) FILTER (WHERE {EDIT} = '{DELETE}') AS _deleted"]
     if updated:
-        verdicts.append(F.max(F.when(F.col(EDIT) == UPDATE, F.struct(VERSION, *updated))).alias("_update"))
-    newest = edits.where(F.col(EDIT) != INSERT).groupBy(*keys).agg(*verdicts)
+        verdicts.append(f"max({struct_of([VERSION, *updated])}) FILTER (WHERE {EDIT} = '{UPDATE}') AS _update")
+    newest = edits.where(f"{EDIT} != '{INSERT}'").groupBy(*keys).agg(*map(F.expr, verdicts))
     kept = lookup(rows, newest, keys).where(f"_deleted IS NULL OR _deleted <= {VERSION}")
-    return kept.selectExpr(
-        *(
-            f"if(_update.{VERSION} > {VERSION}, _update.{name}, {name}) AS {name}" if name in updated else name
-            for name in rows.columns
-        )
-    )
+    overwritten = {name: f"if(_update.{VERSION} > {VERSION}, _update.{name}, {name}) AS {name}" for name in updated}
+    return kept.selectExpr(*(overwritten.get(name, name) for name in rows.columns))
 
 
 def apply_edits(target: DataFrame, edits: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The whole table after one set of edits, for callers that keep their tables outside a ``Store``."""
     values = [name for name in target.columns if name not in keys]
     kept = overlay_edits(target.withColumn(VERSION, F.lit(0)), edits.withColumn(VERSION, F.lit(1)), keys, values)
-    return kept.drop(VERSION).unionByName(edits.where(F.col(EDIT) == INSERT).select(*target.columns))
+    return kept.drop(VERSION).unionByName(edits.where(f"{EDIT} = '{INSERT}'").select(*target.columns))

@@ -1,175 +1,126 @@
 """Ordered work within groups (running totals, ranks, runs of equal values) that never gives a big group to one task.
 
-A plain window sorts each group in a single task. Here a big group is cut into consecutive *slices* of its order.
-Each slice is a window of its own, and the slices are stitched together from one or two rows of each. Where the
-cuts fall changes only how evenly the work is spread, never the result.
+Each slice of a group is a window of its own, and the slices are stitched together from one or two rows of each.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from martline.functions.clock import hour_start
-from martline.operators.keyed import lookup
-
-MAX_SLICES = 4096
-SLICES_PER_PARTITION = 4
-SAMPLES_PER_SLICE = 16
+from martline.operators.keyed import lookup, struct_of
+from martline.operators.slices import Ordering, sample_cuts
 
 _SLICE = "_slice"
 
 
 @dataclass(frozen=True)
-class Ordering:
-    """Groups by ``keys``, each sorted by ``order`` (ascending, nulls first), which must not tie within a group.
-
-    ``slice`` never decreases along a group's order. It is null in groups that need no cutting, and ``None`` if
-    no group does. ``few_slices`` says that there are at most twice ``MAX_SLICES`` slices in all.
-    """
-
-    keys: Sequence[str]
-    order: Sequence[str]
-    slice: Column | None = None
-    few_slices: bool = False
-
-
-def hourly_ordering(keys: Sequence[str], time: str) -> Ordering:
-    """Cut every group at each clock hour, which needs no look at the data.
-
-    With one row per key and second, a slice has at most 3,600 rows, and a group 8,760 slices a year.
-    """
-    return Ordering(keys, [time], hour_start(F.col(time)))
-
-
-def sampled_ordering(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ordering:
-    """Cut the groups that a sample of ``rows`` shows to be big, into slices of a quarter shuffle partition each.
+class Running:
+    """An ``aggregate`` of ``value`` over the rows strictly before, or strictly after, each row of a group.
 
-    This reads the key and order columns at once. Only the cut points, ``MAX_SLICES`` at most, leave the cluster.
+    ``combine`` is the SQL that makes one result of two partial ones.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(MAX_SLICES, SLICES_PER_PARTITION * partitions)
-    group = F.struct(F.lit(0).alias("_all"), *keys)
-    place = F.struct(group.alias("_group"), *order)
-    places = rows.select(place.alias("place"))
-    share = min(1.0, slices * SAMPLES_PER_SLICE / max(1, places.count()))
-    found = (
-        places.sample(share, seed=0)
-        .selectExpr(f"filter(sort_array(collect_list(place)), (p, i) -> (i + 1) % {SAMPLES_PER_SLICE} = 0) AS cuts")
-        .selectExpr("filter(cuts, (c, i) -> c._group IN (get(cuts, i - 1)._group, get(cuts, i + 1)._group)) AS cuts")
-        .selectExpr("size(cuts) AS size", "to_json(cuts) AS cuts")
-        .first()
-    )
-    if not found["size"]:
-        return Ordering(keys, order)
-
-    cuts = F.from_json(F.lit(found["cuts"]), ArrayType(places.schema["place"].dataType))
-    strides = F.lit([1 << bit for bit in reversed(range(found["size"].bit_length()))])
-
-    def bisect(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) <= place, passed + stride).otherwise(passed)
-
-    def if_group_is_cut(passed: Column) -> Column:
-        return F.when((F.get(cuts, passed - 1)["_group"] == group) | (F.get(cuts, passed)["_group"] == group), passed)
 
-    return Ordering(keys, order, F.aggregate(strides, F.lit(0), bisect, if_group_is_cut), few_slices=True)
-
-
-@dataclass(frozen=True)
-class Running:
-    """An aggregate over the rows strictly before, or strictly after, each row of a group."""
-
-    value: Column | str
-    aggregate: Callable[[Column | str], Column]
-    combine: Callable[[Column, Column], Column]
+    value: str
+    aggregate: str
+    combine: str
     after: bool = False
 
 
-def _add(left: Column, right: Column) -> Column:
-    return F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))
-
-
-def sum_before(value: Column | str) -> Running:
+def sum_before(value: str) -> Running:
     """The sum over the earlier rows; 0 if there are none."""
-    return Running(value, F.sum, _add)
+    return Running(value, "sum", "nvl({}, 0) + nvl({}, 0)")
 
 
-def sum_after(value: Column | str) -> Running:
+def sum_after(value: str) -> Running:
     """The sum over the later rows; 0 if there are none."""
-    return Running(value, F.sum, _add, after=True)
+    return Running(value, "sum", "nvl({}, 0) + nvl({}, 0)", after=True)
 
 
-def max_before(value: Column | str) -> Running:
+def max_before(value: str) -> Running:
     """The greatest non-null value in the earlier rows."""
-    return Running(value, F.max, F.greatest)
+    return Running(value, "max", "greatest({}, {})")
 
 
-def min_after(value: Column | str) -> Running:
+def min_after(value: str) -> Running:
     """The least non-null value in the later rows."""
-    return Running(value, F.min, F.least, after=True)
+    return Running(value, "min", "least({}, {})", after=True)
 
 
-def _rows_passed(groups: Sequence[str], order: Sequence[str], backwards: bool) -> WindowSpec:
+def _window(groups: Sequence[str], order: Sequence[str], frame: str = "") -> str:
+    return f"(PARTITION BY {', '.join(groups)} ORDER BY {', '.join(order)} {frame})"
+
+
+def _rows_passed(groups: Sequence[str], order: Sequence[str], backwards: bool) -> str:
     """A growing frame. Later rows are reached by sorting backwards, as a shrinking frame takes quadratic time."""
-    direction = F.desc if backwards else F.asc
-    return Window.partitionBy(*groups).orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
+    direction = "DESC" if backwards else "ASC"
+    return _window(groups, [f"{name} {direction}" for name in order], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
 
 
 def with_running(rows: DataFrame, ordering: Ordering, **measures: Running) -> DataFrame:
     """Add one column per measure. The rows are shuffled once; what other slices contribute is joined on."""
-    groups = list(ordering.keys)
-    carried = {name: F.lit(None) for name in measures}
+    columns, groups = rows.columns, list(ordering.keys)
     if ordering.slice is not None:
         groups.append(_SLICE)
         rows = rows.withColumn(_SLICE, ordering.slice)
         rows = lookup(rows, _other_slices(rows, ordering, measures), groups)
-        carried = {name: F.col(f"_other_{name}") for name in measures}
-    columns = {
-        name: measure.combine(
-            measure.aggregate(measure.value).over(_rows_passed(groups, ordering.order, measure.after)), carried[name]
-        )
-        for name, measure in measures.items()
-    }
-    return rows.withColumns(columns).drop(_SLICE, *(f"_other_{name}" for name in measures))
+
+    def running(name: str, measure: Running) -> str:
+        own = f"{measure.aggregate}({measure.value}) OVER {_rows_passed(groups, ordering.order, measure.after)}"
+        return f"{measure.combine.format(own, 'NULL' if ordering.slice is None else f'_other_{name}')} AS {name}"
+
+    return rows.selectExpr(*columns, *(running(name, measure) for name, measure in measures.items()))
 
 
 def _other_slices(rows: DataFrame, ordering: Ordering, measures: dict[str, Running]) -> DataFrame:
     """One row per slice, with each measure taken over the slices of its group that come before or after it."""
     totals = (
-        rows.where(F.col(_SLICE).isNotNull())
+        rows.where(f"{_SLICE} IS NOT NULL")
         .groupBy(*ordering.keys, _SLICE)
-        .agg(*(measure.aggregate(measure.value).alias(name) for name, measure in measures.items()))
+        .agg(*(F.expr(f"{measure.aggregate}({measure.value}) AS {name}") for name, measure in measures.items()))
     )
-    others = totals.select(
-        *ordering.keys,
-        _SLICE,
-        *(
-            measure.aggregate(name).over(_rows_passed(ordering.keys, [_SLICE], measure.after)).alias(f"_other_{name}")
-            for name, measure in measures.items()
-        ),
+    passed = (
+        f"{measure.aggregate}({name}) OVER {_rows_passed(ordering.keys, [_SLICE], measure.after)} AS _other_{name}"
+        for name, measure in measures.items()
     )
+    others = totals.selectExpr(*ordering.keys, _SLICE, *passed)
     return F.broadcast(others) if ordering.few_slices else others
 
 
-def nulls_last(*columns: str) -> list[Column]:
-    """Sort values under which nulls follow everything else in each of the columns."""
-    return [value for name in columns for value in (F.isnull(name), F.col(name))]
+def nulls_last(*columns: str) -> list[str]:
+    """Sort expressions under which nulls follow everything else in each of the columns."""
+    return [expression for name in columns for expression in (f"isnull({name})", name)]
 
 
-def with_position(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``position``: 1 plus the number of rows that sort strictly before the row. Ties share a position.
 
-    Ties are counted first, so even a value held by most of the rows is ranked as one row.
+    The rows are shuffled once. Those equal to a cut point form a slice of their own, with an odd number. Any
+    frequent value is such a point, and since its rows all tie, they need not meet in one task.
+    """
+    place = struct_of(f"{expression} AS _{index}" for index, expression in enumerate(order))
+    cuts = sample_cuts(rows, place)
+    value = F.expr(place)
+    slice_number = cuts.locate(value, lambda passed: 2 * passed - F.get(cuts.points, passed - 1).eqNullSafe(value).cast("int"))
+    sliced = rows.withColumn(_SLICE, slice_number)
+    sizes = dict(sliced.groupBy(_SLICE).count().collect())
+    rows_before = list(accumulate((sizes.get(number, 0) for number in range(2 * cuts.size)), initial=0))
+    share = f"if({_SLICE} % 2 = 1, spark_partition_id(), 0) AS _share"
+    position = f"from_json('{rows_before}', 'array<bigint>')[{_SLICE}] + rank() OVER {_window([_SLICE, '_share'], order)}"
+    return sliced.selectExpr("*", share).selectExpr(*rows.columns, f"{position} AS position")
+
+
+def sorted_across_files(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Arrange the rows so that the files they are written to, read in name order, hold them sorted.
+
+    Ties are broken by the partition that a row comes from, which lets a frequent value fill many files.
     """
-    names = [f"_sort_{index}" for index in range(len(order))]
-    placed = rows.withColumns(dict(zip(names, order)))
-    ties = placed.groupBy(*names).count()
-    ranked = with_running(ties, sampled_ordering(placed, [], names), before=sum_before("count"))
-    return lookup(placed, ranked.select(*names, (F.col("before") + 1).alias("position")), names).drop(*names)
+    marked = rows.withColumn("_origin", F.spark_partition_id())
+    return marked.orderBy(*map(F.asc_nulls_last, order), "_origin").drop("_origin")
 
 
 def collapse_runs(rows: DataFrame, ordering: Ordering, values: Sequence[str], carry: Sequence[str]) -> DataFrame:
@@ -178,34 +129,30 @@ def collapse_runs(rows: DataFrame, ordering: Ordering, values: Sequence[str], ca
     The struct column ``next`` holds the ``carry`` columns of the row that starts the following run, and is null
     in a group's last run.
     """
-    state = F.col("_state")
-    groups = list(ordering.keys)
-    rows = rows.withColumn("_state", F.struct(*values))
+    state, carried, groups = struct_of(values), struct_of(carry), list(ordering.keys)
     if ordering.slice is not None:
         groups.append(_SLICE)
         rows = rows.withColumn(_SLICE, ordering.slice)
-    in_slice = Window.partitionBy(*groups).orderBy(*ordering.order)
-    before = F.lag(state).over(in_slice)
+    in_slice = _window(groups, ordering.order)
     starts = (
-        rows.withColumns({"_first": before.isNull(), "_repeats": before.eqNullSafe(state)})
-        .where("NOT _repeats")
-        .withColumn("next", F.lead(F.struct(*carry)).over(in_slice))
+        rows.selectExpr("*", f"lag({state}) OVER {in_slice} AS _before")
+        .where(f"_before IS DISTINCT FROM {state}")
+        .selectExpr("*", "_before IS NULL AS _first", f"lead({carried}) OVER {in_slice} AS next")
     )
     if ordering.slice is not None:
-        starts = _stitch_runs(starts, ordering, F.struct(*values), F.struct(*carry))
-    return starts.drop(_SLICE, "_state", "_first", "_repeats")
+        starts = _stitch_runs(starts, ordering, state, carried)
+    return starts.drop(_SLICE, "_before", "_first", "_continues")
 
 
-def _stitch_runs(starts: DataFrame, ordering: Ordering, state: Column, carry: Column) -> DataFrame:
+def _stitch_runs(starts: DataFrame, ordering: Ordering, state: str, carried: str) -> DataFrame:
     """Join up runs that cross a cut. Only the first and last run of each slice meet; the others stay apart."""
     groups = [*ordering.keys, _SLICE]
-    at_seam = F.col("_first") | F.col("next").isNull()
-    before = F.lag(state).over(Window.partitionBy(*groups).orderBy(*ordering.order))
-    ends_earlier_run = F.when(F.col("_repeats"), F.col("next")).otherwise(carry)
-    nearest_end = F.last(ends_earlier_run, ignorenulls=True).over(_rows_passed(groups, ordering.order, backwards=True))
+    continues = f"_first AND lag({state}) OVER {_window(groups, ordering.order)} <=> {state}"
+    ends_earlier_run = f"if(_continues, next, {carried})"
+    nearest_end = f"last({ends_earlier_run}) IGNORE NULLS OVER {_rows_passed(groups, ordering.order, backwards=True)}"
     return (
-        starts.withColumn(_SLICE, F.when(~at_seam, F.col(_SLICE)))
-        .withColumn("_repeats", F.col("_first") & before.eqNullSafe(state))
-        .withColumn("next", F.coalesce("next", nearest_end))
-        .where("NOT _repeats")
+        starts.withColumn(_SLICE, F.expr(f"if(_first OR next IS NULL, NULL, {_SLICE})"))
+        .withColumn("_continues", F.expr(continues))
+        .withColumn("next", F.expr(f"nvl(next, {nearest_end})"))
+        .where("NOT _continues")
     )

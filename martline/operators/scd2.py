@@ -4,23 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martline.operators.intervals import has_duration, join_covering
-from martline.operators.keyed import all_present, latest_per_key, lookup, stack
-from martline.operators.merge import DELETE, EDIT, INSERT
-from martline.operators.ordered import (
-    collapse_runs,
-    hourly_ordering,
-    max_before,
-    min_after,
-    sampled_ordering,
-    with_running,
-)
+from martline.operators.intervals import join_covering, sweep_starts
+from martline.operators.keyed import all_present, latest_per_key, lookup, stack, struct_of
+from martline.operators.merge import AFFECTED, DELETE, EDIT, INSERT, insert_edits
+from martline.operators.ordered import collapse_runs
+from martline.operators.slices import hourly_ordering
 
 
 @dataclass(frozen=True)
@@ -34,99 +26,89 @@ class Dimension:
     attributes: tuple[str, ...]
     tracked: tuple[str, ...]
 
+    @property
+    def snapshot_columns(self) -> list[str]:
+        """The columns of a snapshot."""
+        return [self.key, *self.attributes, "valid_from"]
+
     @property
     def columns(self) -> list[str]:
         """The columns of the history table."""
-        return [self.key, *self.attributes, "valid_from", "valid_to", "is_current"]
+        return [*self.snapshot_columns, "valid_to", "is_current"]
 
-    def differs(self, left: Column, right: Column) -> Column:
-        """True if two structs differ in a tracked attribute. A null on either side is no difference."""
-        return F.coalesce(reduce(or_, (left[name] != right[name] for name in self.tracked)), F.lit(False))
 
+def _as_versions(snapshots: DataFrame, dimension: Dimension, valid_to: str, *extra: str) -> DataFrame:
+    validity = f"{valid_to} AS valid_to", f"{valid_to} IS NULL AS is_current"
+    return snapshots.selectExpr(*dimension.snapshot_columns, *validity, *extra)
 
-def _as_versions(snapshots: DataFrame, dimension: Dimension, valid_to: Column) -> DataFrame:
-    return snapshots.withColumns({"valid_to": valid_to, "is_current": valid_to.isNull()}).select(*dimension.columns)
 
+def open_versions(snapshots: DataFrame, dimension: Dimension, *extra: str) -> DataFrame:
+    """Every snapshot as a current version, with any ``extra`` columns."""
+    return _as_versions(snapshots, dimension, "CAST(NULL AS timestamp_ntz)", *extra)
 
-def open_versions(snapshots: DataFrame, dimension: Dimension) -> DataFrame:
-    """Every snapshot as a current version."""
-    return _as_versions(snapshots, dimension, F.lit(None).cast(snapshots.schema["valid_from"].dataType))
 
+def latest_snapshots(snapshots: DataFrame, dimension: Dimension, ties: Sequence[str]) -> DataFrame:
+    """Each entity's latest snapshot, by business time (null is oldest) and then by ``ties``."""
+    keyed = snapshots.where(all_present([dimension.key])).selectExpr(*dimension.snapshot_columns, *ties)
+    return latest_per_key(keyed, [dimension.key], ["valid_from", *ties], snapshots=F.expr("count(*)"))
 
-def snapshot_edits(
-    history: DataFrame, snapshots: DataFrame, dimension: Dimension, ties: Sequence[str], batch: Column
-) -> DataFrame:
-    """The edits that loading the snapshots makes to the history, one ``batch`` value after the other.
 
-    In each batch an entity's latest snapshot counts (by time, then ``ties``). It expires the current versions
-    that it differs from, and opens a version if none remains. Snapshots without a key always open one. An expiry
-    is a delete of the current row and an insert of the closed one.
+def snapshot_edits(history: DataFrame, snapshots: DataFrame, dimension: Dimension, ties: Sequence[str]) -> DataFrame:
+    """The edits that loading one batch of snapshots makes to the history.
 
-    A backlog of batches takes one pass: each entity gets a queue of its snapshots, which is as long as the number
-    of batches at most, however many rows the entity sends.
+    An entity's latest snapshot expires the current versions that it differs from, and opens a version if none
+    remains. A null on either side is no difference. Snapshots without a key always open a version. An expiry is a
+    delete of the current row and an insert of the closed one.
     """
     key = dimension.key
-    keyed = snapshots.where(all_present([key])).withColumn("_batch", batch)
-    entry = F.struct("_batch", *dimension.attributes, "valid_from")
-    queues = (
-        latest_per_key(keyed.select(key, "_batch", *dimension.attributes, "valid_from", *ties), [key, "_batch"], ["valid_from", *ties])
-        .groupBy(key)
-        .agg(F.sort_array(F.collect_list(entry)).alias("_queue"))
-    )
-    version = F.struct(*dimension.tracked)
-    differing = F.transform("_queue", lambda snapshot: dimension.differs(snapshot, version))
-    judged = lookup(history.where("is_current"), queues, [key], "inner").withColumn(
-        "_expiry", F.array_position(differing, True).cast("int")
-    )
-    opened = stack(
-        [_queued_versions(queues, judged, dimension), open_versions(snapshots.where(F.isnull(key)), dimension)]
-    )
-    return _expiry_edits(judged, dimension).unionByName(opened.withColumn(EDIT, F.lit(INSERT)))
-
-
-def _expiry_edits(judged: DataFrame, dimension: Dimension) -> DataFrame:
-    """Close each current version at the snapshot in place ``_expiry`` of its queue; 0 means that none differs."""
-    closing = F.col(EDIT) == INSERT
-    closed_at = F.element_at("_queue", F.col("_expiry"))["valid_from"]
-    return (
-        judged.where("_expiry > 0")
-        .withColumn(EDIT, F.explode(F.lit([DELETE, INSERT])))
-        .withColumns({"valid_to": F.when(closing, closed_at).otherwise(F.col("valid_to")), "is_current": ~closing})
-        .select(*dimension.columns, EDIT)
-    )
-
+    latest = latest_snapshots(snapshots, dimension, ties).selectExpr(key, f"{struct_of(dimension.snapshot_columns)} AS _new")
+    compared = lookup(history.where("is_current"), latest, [key], "inner")
+    differs = f"({' OR '.join(f'{name} != _new.{name}' for name in dimension.tracked)}) IS TRUE"
+    halves = f"stack(2, valid_to, true, '{DELETE}', _new.valid_from, false, '{INSERT}') AS (valid_to, is_current, {EDIT})"
+    expiries = compared.where(differs).selectExpr(*dimension.snapshot_columns, halves, f"1L AS {AFFECTED}")
+    standing = compared.where(f"NOT {differs}").select(key).distinct()
+    opening = stack([latest.join(standing, key, "left_anti").select("_new.*"), snapshots.where(f"{key} IS NULL")])
+    return expiries.unionByName(insert_edits(open_versions(opening, dimension), dimension.columns))
 
-def _queued_versions(queues: DataFrame, judged: DataFrame, dimension: Dimension) -> DataFrame:
-    """The versions that each queue opens, from the snapshot on that leaves its entity without a current one."""
 
-    def admit(chain: Column, snapshot: Column) -> Column:
-        return F.when(dimension.differs(F.element_at(chain, -1), snapshot), F.array_append(chain, snapshot)).otherwise(chain)
+def preview_snapshots(history: DataFrame, latest: DataFrame, dimension: Dimension) -> DataFrame:
+    """Add to one snapshot per entity a ``verdict`` on what loading it would do or miss, and whether it ``is_late``.
 
-    expiries = judged.groupBy(dimension.key).agg(F.min("_expiry").alias("_first"), F.max("_expiry").alias("_last"))
-    start = F.coalesce("_last", F.lit(1))
-    chain = F.aggregate(F.slice("_queue", start + 1, F.size("_queue")), F.array(F.get("_queue", start - 1)), admit)
-    links = F.expr("transform(_chain, (link, i) -> struct(link, get(_chain, i + 1).valid_from AS _until))")
-    versions = (
-        queues.join(expiries, dimension.key, "left")
-        .where("_first IS NULL OR _first > 0")
-        .select(dimension.key, chain.alias("_chain"))
-        .select(dimension.key, F.inline(links).alias("_link", "_until"))
-        .select(dimension.key, "_link.*", "_until")
+    An entity's current versions are reduced to the range of each attribute, so there may be any number of them.
+    """
+    ranges = (
+        f"struct(min({name}) AS low, max({name}) AS high, any({name} IS NULL) AS has_null) AS _{name}"
+        for name in (*dimension.attributes, "valid_from")
+    )
+    current = history.where("is_current").groupBy(dimension.key).agg(*map(F.expr, ranges))
+    other_value = "{0} != _{0}.low OR {0} != _{0}.high"
+    null_on_one_side = "if({0} IS NULL, _{0}.low IS NOT NULL, _{0}.has_null)"
+
+    def in_any(names: Sequence[str], *tests: str) -> str:
+        return " OR ".join(test.format(name) for name in names for test in tests)
+
+    verdict = f"""CASE
+        WHEN _valid_from IS NULL THEN 'new'
+        WHEN {in_any(dimension.tracked, other_value)} THEN 'changed'
+        WHEN {in_any(dimension.tracked, null_on_one_side)} THEN 'hidden_by_null'
+        WHEN {in_any(dimension.attributes, other_value, null_on_one_side)} THEN 'untracked_change'
+        ELSE 'unchanged' END"""
+    return latest.join(current, dimension.key, "left").selectExpr(
+        *latest.columns, f"{verdict} AS verdict", "(valid_from < _valid_from.high) IS TRUE AS is_late"
     )
-    return _as_versions(versions, dimension, F.col("_until"))
 
 
-def build_history(snapshots: DataFrame, dimension: Dimension, ties: Sequence[str | Column]) -> DataFrame:
+def build_history(snapshots: DataFrame, dimension: Dimension, ties: Sequence[str]) -> DataFrame:
     """An unbroken chain of versions per entity from a whole log of snapshots, in business-time order.
 
     Of snapshots at one instant, the greatest by ``ties`` counts. Here null is a value like any other. Snapshots
     without a key or a time have no place in a chain and are left out.
     """
     instant = [dimension.key, "valid_from"]
-    placed = snapshots.where(all_present(instant)).select(*instant, *dimension.attributes, F.struct(*ties).alias("_tie"))
+    placed = snapshots.where(all_present(instant)).selectExpr(*dimension.snapshot_columns, f"{struct_of(ties)} AS _tie")
     ordering = hourly_ordering([dimension.key], "valid_from")
     starts = collapse_runs(latest_per_key(placed, instant, ["_tie"]), ordering, dimension.tracked, ["valid_from"])
-    return _as_versions(starts, dimension, F.col("next.valid_from"))
+    return _as_versions(starts, dimension, "next.valid_from")
 
 
 def splice_snapshots(history: DataFrame, snapshots: DataFrame, dimension: Dimension) -> DataFrame:
@@ -134,51 +116,46 @@ def splice_snapshots(history: DataFrame, snapshots: DataFrame, dimension: Dimens
 
     There may be one snapshot per entity and instant. Equal history rows are worked out once and all cut alike.
     """
-    key, piece = dimension.key, [*dimension.attributes, "valid_from"]
-    rows = history.select(F.struct(*dimension.columns).alias("_row"))
-    closed = rows.where("_row.valid_to IS NOT NULL").distinct().select("_row", f"_row.{key}", "_row.valid_from", "_row.valid_to")
-    points = snapshots.select(key, F.col("valid_from").alias("_at"), F.struct(*piece).alias("_snapshot"))
-    own_start = F.struct(*(F.col(f"_row.{name}").alias(name) for name in piece))
+    key = dimension.key
+    rows = history.selectExpr(f"{struct_of(dimension.columns)} AS _row")
+    closed = history.where("valid_to IS NOT NULL").distinct()
+    points = snapshots.selectExpr(key, "valid_from AS _at", f"{struct_of(dimension.snapshot_columns)} AS _snapshot")
     starts = (
         join_covering(points, closed, [key], "_at")
         .where("_at > valid_from")
-        .select("_row", F.inline(F.array(own_start, "_snapshot")))
+        .selectExpr(f"{struct_of(dimension.columns)} AS _row", f"inline(array({struct_of(dimension.snapshot_columns)}, _snapshot))")
         .distinct()
     )
     pieces = (
         collapse_runs(starts, hourly_ordering(["_row"], "valid_from"), dimension.tracked, ["valid_from"])
-        .selectExpr("*", f"_row.{key}", "_row.is_current", "coalesce(next.valid_from, _row.valid_to) AS valid_to")
-        .select("_row", F.struct(*dimension.columns).alias("_piece"))
+        .selectExpr("*", "nvl(next.valid_from, _row.valid_to) AS valid_to", "_row.is_current")
+        .selectExpr("_row", f"{struct_of(dimension.columns)} AS _piece")
     )
-    return rows.join(pieces, "_row", "left").select(F.coalesce("_piece", "_row").alias("_row")).select("_row.*")
+    return lookup(rows, pieces, ["_row"]).selectExpr("nvl(_piece, _row) AS _row").select("_row.*")
 
 
 def audit_history(history: DataFrame, key: str) -> DataFrame:
     """Per entity, count its versions and its faults: wrong flags, bad intervals, overlapping versions and gaps.
 
-    Versions are first grouped by their start. One overlaps another if it shares its start, starts before an
-    earlier one has ended, or ends after the next start, so no two versions need to be compared.
+    A version overlaps another if it shares its start, starts before an earlier one has ended, or ends after the
+    next start.
     """
-    versions = history.where(all_present([key])).withColumn("start", F.when(has_duration(), F.col("valid_from")))
-    end = F.struct(F.isnull("valid_to").alias("never"), F.col("valid_to").alias("time"))
-    starts = versions.groupBy(key, "start").agg(
-        F.count("*").alias("versions"),
-        F.count_if("is_current").alias("current_versions"),
-        F.count_if(F.col("is_current") != F.isnull("valid_to")).alias("flag_mismatches"),
-        F.max(F.when(has_duration(), end)).alias("ends"),
+    starts = sweep_starts(
+        history.where(all_present([key])),
+        [key],
+        current_versions="is_current",
+        flag_mismatches="is_current != (valid_to IS NULL)",
     )
-    ordering = sampled_ordering(versions, [key], ["start"])
-    swept = with_running(starts, ordering, reach=max_before("ends"), next_start=min_after("start"))
     overlaps = """start IS NOT NULL AND (
-        versions > 1 OR reach.never OR reach.time > start
-        OR ends.time > next_start OR (ends.never AND next_start IS NOT NULL))"""
-    return (
-        swept.groupBy(key)
-        .agg(
-            *(F.sum(name).alias(name) for name in ("versions", "current_versions", "flag_mismatches")),
-            F.expr("sum(if(start IS NULL, versions, 0)) AS bad_intervals"),
-            F.expr(f"sum(if({overlaps}, versions, 0)) AS overlapping"),
-            F.expr("count_if(reach.time < start) AS gaps"),
-        )
-        .withColumn("is_sound", F.expr("current_versions = 1 AND flag_mismatches + bad_intervals + overlapping + gaps = 0"))
+        intervals > 1
+        OR reach.never OR reach.time > start
+        OR (ends.never AND next_start IS NOT NULL) OR ends.time > next_start)"""
+    audited = starts.groupBy(key).agg(
+        F.expr("sum(intervals) AS versions"),
+        F.expr("sum(current_versions) AS current_versions"),
+        F.expr("sum(flag_mismatches) AS flag_mismatches"),
+        F.expr("sum(if(start IS NULL, intervals, 0)) AS bad_intervals"),
+        F.expr(f"sum(if({overlaps}, intervals, 0)) AS overlapping"),
+        F.expr("count_if(NOT reach.never AND reach.time < start) AS gaps"),
     )
+    return audited.selectExpr("*", "current_versions = 1 AND flag_mismatches + bad_intervals + overlapping + gaps = 0 AS is_sound")

@@ -1,0 +1,66 @@
+"""Reports on runs, for the ``task_runs`` table and for the run log of a store alike."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from martline.functions.clock import moment, seconds_between
+from martline.operators.ordered import min_after, sum_after, with_running
+from martline.operators.slices import sampled_ordering
+
+_LOAD = ["deployment", "name"]
+_RUN_ORDER = ["scheduled_time", "run_id"]
+
+
+def recent_runs(runs: DataFrame, hours: int = 2, now: datetime | None = None) -> DataFrame:
+    """The runs scheduled from ``hours`` before ``now`` on, with their ``position`` from each load's newest.
+
+    Without ``now``, the latest scheduled time is taken.
+    """
+    now = now or runs.agg(F.max("scheduled_time")).first()[0] or datetime.now()
+    recent = runs.where(f"scheduled_time >= {moment(now)} - INTERVAL {hours} HOURS").drop("rows_staged")
+    numbered = with_running(recent, sampled_ordering(recent, _LOAD, _RUN_ORDER), newer=sum_after("1"))
+    return numbered.selectExpr(*recent.columns, "newer + 1 AS position")
+
+
+def outages(runs: DataFrame) -> DataFrame:
+    """One row per streak of FAILED runs. Only a SUCCEEDED run ends a streak, so its failures share the next success."""
+    decided = runs.where("state IN ('SUCCEEDED', 'FAILED')")
+    success = "if(state = 'SUCCEEDED', struct(scheduled_time, run_id), NULL)"
+    return (
+        with_running(decided, sampled_ordering(decided, _LOAD, _RUN_ORDER), recovery=min_after(success))
+        .where("state = 'FAILED'")
+        .groupBy(*_LOAD, "recovery")
+        .agg(
+            F.expr("min(struct(scheduled_time, run_id, error_message)) AS first"),
+            F.expr("max(scheduled_time) AS last_failed_at"),
+            F.expr("count(*) AS failed_runs"),
+        )
+        .selectExpr(
+            "first.run_id AS first_run_id",
+            *_LOAD,
+            "first.scheduled_time AS started_at",
+            "last_failed_at",
+            "failed_runs",
+            "first.error_message AS first_error",
+            "recovery.scheduled_time AS recovered_at",
+        )
+    )
+
+
+def duration_fit(runs: DataFrame, budget_seconds: int = 60) -> DataFrame:
+    """Per load, the least-squares line of duration over staged rows, and the rows that fit into the time budget."""
+    return (
+        runs.where("state = 'SUCCEEDED' AND rows_staged IS NOT NULL AND completed_time >= scheduled_time")
+        .withColumn("seconds", seconds_between("scheduled_time", "completed_time"))
+        .groupBy("name")
+        .agg(
+            F.expr("count(*) AS runs"),
+            F.expr("regr_intercept(seconds, rows_staged) AS base_seconds"),
+            F.expr("regr_slope(seconds, rows_staged) AS seconds_per_row"),
+        )
+        .selectExpr("*", f"if(seconds_per_row > 0, ({budget_seconds} - base_seconds) / seconds_per_row, NULL) AS rows_per_minute")
+    )

@@ -1,0 +1,65 @@
+"""The record of every attempt to load a batch. It lies outside transactions, so failed attempts show too."""
+
+from __future__ import annotations
+
+import json
+import time
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame
+
+from martline.operators.keyed import latest_per_key
+from martline.sources.store import Store
+from martline.sources.tables import TASK_RUNS
+
+_FOLDER = "_runs"
+
+
+def _now() -> str:
+    return datetime.now(UTC).replace(tzinfo=None).isoformat(timespec="milliseconds")
+
+
+@dataclass
+class Run:
+    """One attempt: the columns of ``task_runs``, the day of a daily batch, and the store version it committed."""
+
+    deployment: str
+    name: str
+    batch_date: str | None
+    run_id: int = field(default_factory=time.time_ns)
+    state: str = "EXECUTING"
+    error_message: str | None = None
+    scheduled_time: str = field(default_factory=_now)
+    completed_time: str | None = None
+    rows_staged: int | None = None
+    version: int | None = None
+
+
+@contextmanager
+def logged_run(store: Store, name: str, batch_date: str | None = None) -> Iterator[Run]:
+    """Log the start of the block and how it ends. A run whose process is killed stays EXECUTING."""
+    run = Run(store.root, name, batch_date)
+
+    def record() -> None:
+        store.files.publish(f"{_FOLDER}/{run.scheduled_time[:10]}/{run.run_id}-{run.state}.json", json.dumps(asdict(run)))
+
+    record()
+    try:
+        yield run
+        run.state = "SUCCEEDED"
+    except BaseException as error:
+        run.state, run.error_message = "FAILED" if isinstance(error, Exception) else "CANCELLED", str(error)
+        raise
+    finally:
+        run.completed_time = _now()
+        record()
+
+
+def read_runs(store: Store) -> DataFrame:
+    """One row per attempt, in its last known state."""
+    reader = store.spark.read.schema(f"{TASK_RUNS.schema}, batch_date date, version bigint")
+    records = reader.json([f"{store.root}/{_FOLDER}/*"] if store.files.exists(_FOLDER) else [])
+    return latest_per_key(records, ["run_id", "name"], ["completed_time"])
