@@ -13,7 +13,7 @@ from martline.operators.ordered import sorted_across_files
 from martline.operators.scd2 import open_versions, snapshot_edits
 from martline.sources.scratch import Written
 from martline.sources.store import Store, Transaction
-from martline.sources.tables import ACCOUNT_VERSIONS, ACCOUNTS_RAW, Table, spread
+from martline.sources.tables import ACCOUNT_VERSIONS, ACCOUNTS_RAW, Table
 from martline.streaming.ingest import ACCOUNTS_TARGET, Ingest
 from martline.streaming.load import Load
 
@@ -75,7 +75,7 @@ class InitialAccountsLoad(AccountsLoad):
 
     def stage(self, transaction: Transaction, batch: DataFrame) -> Written:
         """Nothing is compared or deduplicated, so the snapshots go straight to the history."""
-        versions = open_versions(parse_snapshots(spread(batch)), ACCOUNT, self.time)
+        versions = open_versions(parse_snapshots(batch), ACCOUNT, self.time)
         return transaction.stage(ACCOUNT_VERSIONS, versions, newest=F.max(self.time))
 
     def apply(self, transaction: Transaction, staged: Written) -> None:

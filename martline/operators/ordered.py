@@ -13,9 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martline.operators.keyed import lookup, struct_of
-from martline.operators.slices import Ordering, sample_cuts
-
-_SLICE = "_slice"
+from martline.operators.slices import SLICE, Ordering, sample_cuts
 
 
 @dataclass(frozen=True)
@@ -64,14 +62,14 @@ def _rows_passed(groups: Sequence[str], order: Sequence[str], backwards: bool) -
 def with_running(rows: DataFrame, ordering: Ordering, **measures: Running) -> DataFrame:
     """Add one column per measure. The rows are shuffled once; what other slices contribute is joined on."""
     columns, groups = rows.columns, list(ordering.keys)
-    if ordering.slice is not None:
-        groups.append(_SLICE)
-        rows = rows.withColumn(_SLICE, ordering.slice)
+    if ordering.with_slice:
+        groups.append(SLICE)
+        rows = ordering.with_slice(rows)
         rows = lookup(rows, _other_slices(rows, ordering, measures), groups)
 
     def running(name: str, measure: Running) -> str:
         own = f"{measure.aggregate}({measure.value}) OVER {_rows_passed(groups, ordering.order, measure.after)}"
-        return f"{measure.combine.format(own, 'NULL' if ordering.slice is None else f'_other_{name}')} AS {name}"
+        return f"{measure.combine.format(own, f'_other_{name}' if ordering.with_slice else 'NULL')} AS {name}"
 
     return rows.selectExpr(*columns, *(running(name, measure) for name, measure in measures.items()))
 
@@ -79,16 +77,16 @@ def with_running(rows: DataFrame, ordering: Ordering, **measures: Running) -> Da
 def _other_slices(rows: DataFrame, ordering: Ordering, measures: dict[str, Running]) -> DataFrame:
     """One row per slice, with each measure taken over the slices of its group that come before or after it."""
     totals = (
-        rows.where(f"{_SLICE} IS NOT NULL")
-        .groupBy(*ordering.keys, _SLICE)
+        rows.where(ordering.hot or "true")
+        .groupBy(*ordering.keys, SLICE)
         .agg(*(F.expr(f"{measure.aggregate}({measure.value}) AS {name}") for name, measure in measures.items()))
     )
     passed = (
-        f"{measure.aggregate}({name}) OVER {_rows_passed(ordering.keys, [_SLICE], measure.after)} AS _other_{name}"
+        f"{measure.aggregate}({name}) OVER {_rows_passed(ordering.keys, [SLICE], measure.after)} AS _other_{name}"
         for name, measure in measures.items()
     )
-    others = totals.selectExpr(*ordering.keys, _SLICE, *passed)
-    return F.broadcast(others) if ordering.few_slices else others
+    others = totals.selectExpr(*ordering.keys, SLICE, *passed)
+    return F.broadcast(others) if ordering.hot else others
 
 
 def nulls_last(*columns: str) -> list[str]:
@@ -104,13 +102,12 @@ def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """
     place = struct_of(f"{expression} AS _{index}" for index, expression in enumerate(order))
     cuts = sample_cuts(rows, place)
-    value = F.expr(place)
-    slice_number = cuts.locate(value, lambda passed: 2 * passed - F.get(cuts.points, passed - 1).eqNullSafe(value).cast("int"))
-    sliced = rows.withColumn(_SLICE, slice_number)
-    sizes = dict(sliced.groupBy(_SLICE).count().collect())
-    rows_before = list(accumulate((sizes.get(number, 0) for number in range(2 * cuts.size)), initial=0))
-    share = f"if({_SLICE} % 2 = 1, spark_partition_id(), 0) AS _share"
-    position = f"from_json('{rows_before}', 'array<bigint>')[{_SLICE}] + rank() OVER {_window([_SLICE, '_share'], order)}"
+    is_cut_point = F.get(cuts.literal(cuts.points), F.expr(f"{SLICE} - 1")).eqNullSafe(F.expr(place))
+    sliced = cuts.count_passed(rows).withColumn(SLICE, F.expr(f"2 * {SLICE}") - is_cut_point.cast("int"))
+    sizes = dict(sliced.groupBy(SLICE).count().collect())
+    rows_before = list(accumulate((sizes.get(number, 0) for number in range(2 * len(cuts.points))), initial=0))
+    share = f"if({SLICE} % 2 = 1, spark_partition_id(), 0) AS _share"
+    position = f"from_json('{rows_before}', 'array<bigint>')[{SLICE}] + rank() OVER {_window([SLICE, '_share'], order)}"
     return sliced.selectExpr("*", share).selectExpr(*rows.columns, f"{position} AS position")
 
 
@@ -130,28 +127,28 @@ def collapse_runs(rows: DataFrame, ordering: Ordering, values: Sequence[str], ca
     in a group's last run.
     """
     state, carried, groups = struct_of(values), struct_of(carry), list(ordering.keys)
-    if ordering.slice is not None:
-        groups.append(_SLICE)
-        rows = rows.withColumn(_SLICE, ordering.slice)
+    if ordering.with_slice:
+        groups.append(SLICE)
+        rows = ordering.with_slice(rows)
     in_slice = _window(groups, ordering.order)
     starts = (
         rows.selectExpr("*", f"lag({state}) OVER {in_slice} AS _before")
         .where(f"_before IS DISTINCT FROM {state}")
         .selectExpr("*", "_before IS NULL AS _first", f"lead({carried}) OVER {in_slice} AS next")
     )
-    if ordering.slice is not None:
+    if ordering.with_slice:
         starts = _stitch_runs(starts, ordering, state, carried)
-    return starts.drop(_SLICE, "_before", "_first", "_continues")
+    return starts.drop(SLICE, "_before", "_first", "_continues")
 
 
 def _stitch_runs(starts: DataFrame, ordering: Ordering, state: str, carried: str) -> DataFrame:
     """Join up runs that cross a cut. Only the first and last run of each slice meet; the others stay apart."""
-    groups = [*ordering.keys, _SLICE]
+    groups = [*ordering.keys, SLICE]
     continues = f"_first AND lag({state}) OVER {_window(groups, ordering.order)} <=> {state}"
     ends_earlier_run = f"if(_continues, next, {carried})"
     nearest_end = f"last({ends_earlier_run}) IGNORE NULLS OVER {_rows_passed(groups, ordering.order, backwards=True)}"
     return (
-        starts.withColumn(_SLICE, F.expr(f"if(_first OR next IS NULL, NULL, {_SLICE})"))
+        starts.withColumn(SLICE, F.expr(f"if(_first OR next IS NULL, NULL, {SLICE})"))
         .withColumn("_continues", F.expr(continues))
         .withColumn("next", F.expr(f"nvl(next, {nearest_end})"))
         .where("NOT _continues")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from martline.operators.intervals import join_covering, sweep_starts
 from martline.operators.keyed import all_present, latest_per_key, lookup, stack, struct_of
-from martline.operators.merge import AFFECTED, DELETE, EDIT, INSERT, insert_edits
+from martline.operators.merge import AFFECTED, DELETE, EDIT, INSERT
 from martline.operators.ordered import collapse_runs
 from martline.operators.slices import hourly_ordering
 
@@ -60,15 +60,35 @@ def snapshot_edits(history: DataFrame, snapshots: DataFrame, dimension: Dimensio
     remains. A null on either side is no difference. Snapshots without a key always open a version. An expiry is a
     delete of the current row and an insert of the closed one.
     """
-    key = dimension.key
-    latest = latest_snapshots(snapshots, dimension, ties).selectExpr(key, f"{struct_of(dimension.snapshot_columns)} AS _new")
-    compared = lookup(history.where("is_current"), latest, [key], "inner")
+    key, snapshot = dimension.key, f"{struct_of(dimension.snapshot_columns)} AS _new"
+    latest = latest_snapshots(snapshots, dimension, ties).selectExpr(key, snapshot)
     differs = f"({' OR '.join(f'{name} != _new.{name}' for name in dimension.tracked)}) IS TRUE"
-    halves = f"stack(2, valid_to, true, '{DELETE}', _new.valid_from, false, '{INSERT}') AS (valid_to, is_current, {EDIT})"
-    expiries = compared.where(differs).selectExpr(*dimension.snapshot_columns, halves, f"1L AS {AFFECTED}")
-    standing = compared.where(f"NOT {differs}").select(key).distinct()
-    opening = stack([latest.join(standing, key, "left_anti").select("_new.*"), snapshots.where(f"{key} IS NULL")])
-    return expiries.unionByName(insert_edits(open_versions(opening, dimension), dimension.columns))
+    compared = lookup(history.where("is_current"), latest, [key], "inner").selectExpr(
+        "_new",
+        f"NOT {differs} AS _stands",
+        f"if({differs}, {struct_of([*dimension.columns, 'spark_partition_id()'])}, NULL) AS _expired",
+    )
+    # One pass over the history serves both steps. Each snapshot meets the versions that stand in one group, while
+    # expired versions stay apart, even copies of one row from different partitions.
+    outcomes = (
+        stack([compared, latest.select("_new")])
+        .groupBy("_new", "_expired")
+        .agg(F.expr("count(*) AS _copies"), F.expr("count_if(_stands) AS _standing"))
+        .where("_standing = 0")
+    )
+    keyless = snapshots.where(f"{key} IS NULL").selectExpr(snapshot, "1 AS _copies")
+
+    def edit(row: str, valid_to: str, is_current: bool, kind: str) -> str:
+        values = (f"{row}.{name}" for name in dimension.snapshot_columns)
+        return struct_of([*values, f"{valid_to} AS valid_to", f"{is_current} AS is_current", f"'{kind}' AS {EDIT}"])
+
+    opening = edit("_new", "NULL", True, INSERT)
+    expiry = f"{edit('_expired', '_expired.valid_to', True, DELETE)}, {edit('_expired', '_new.valid_from', False, INSERT)}"
+    return (
+        stack([outcomes, keyless])
+        .withColumn("_copy", F.expr("explode(sequence(1, _copies))"))
+        .selectExpr(f"inline(if(_expired IS NULL, array({opening}), array({expiry})))", f"1L AS {AFFECTED}")
+    )
 
 
 def preview_snapshots(history: DataFrame, latest: DataFrame, dimension: Dimension) -> DataFrame:

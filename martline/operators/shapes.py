@@ -13,17 +13,15 @@ from pyspark.sql import functions as F
 
 _JSON_TYPES = {dict: "object", list: "array", str: "string", int: "number", bool: "boolean", type(None): "null"}
 
-# These match in compact JSON. Each pattern also consumes strings, so that it never matches inside one.
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-_KEY_OR_STRING = rf'("{_STRING_BODY}":)|("){_STRING_BODY}(")'
-_UP_TO_NUMBER = rf'\G((?:"{_STRING_BODY}"|[^"\d-]++)*+)[-+.\dEe]++'
-_UP_TO_FALSE = rf'\G((?:"{_STRING_BODY}"|[^"f]++)*+)false'
+# Each match goes on from the one before and steps over whole strings, so that it never starts inside one.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_UP_TO_STRING_VALUE = rf'\G((?:[^"]++|{_STRING}\s*+:)*+){_STRING}'
+_UP_TO_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)[-+.\dEe]++'
 
 
-def shape_of(compact_json: Column) -> Column:
-    """The JSON text with ``""`` for every string, ``0`` for every number and ``true`` for every boolean."""
-    without_strings = F.regexp_replace(compact_json, _KEY_OR_STRING, "$1$2$3")
-    return F.regexp_replace(F.regexp_replace(without_strings, _UP_TO_NUMBER, r"$1\0"), _UP_TO_FALSE, "$1true")
+def shape_of(well_formed_json: Column | str) -> Column:
+    """The JSON text with ``""`` in the place of every string value, and ``0`` in that of every number."""
+    return F.regexp_replace(F.regexp_replace(well_formed_json, _UP_TO_STRING_VALUE, '$1""'), _UP_TO_NUMBER, "$1 0")
 
 
 def typed_paths(shape: Column | str) -> Column:

@@ -6,15 +6,20 @@ a window of its own instead. Where the cuts fall changes only how evenly the wor
 
 from __future__ import annotations
 
+import json
+from collections import Counter
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
 from martline.functions.clock import hour_start
 from martline.operators.keyed import struct_of
 
+SLICE = "_slice"
+
 MAX_SLICES = 4096
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 16
@@ -26,38 +31,46 @@ _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 class Ordering:
     """Groups by ``keys``, each sorted by ``order`` (ascending, nulls first), which must not tie within a group.
 
-    ``slice`` never decreases along a group's order. It is null in groups that need no cutting, and ``None`` if
-    no group does. ``few_slices`` says that there are at most about twice ``MAX_SLICES`` slices in all.
+    ``with_slice`` adds the column ``SLICE``, which never decreases along a group's order. It is ``None`` if no group
+    is cut. If only the groups that meet the condition ``hot`` are cut, there are at most about twice ``MAX_SLICES``
+    slices in all, and the other groups have a null slice.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    slice: Column | None = None
-    few_slices: bool = False
+    with_slice: Callable[[DataFrame], DataFrame] | None = None
+    hot: str | None = None
 
 
 @dataclass(frozen=True)
 class Cuts:
-    """A constant, sorted array of ``size`` cut points."""
+    """Sorted cut ``points``: values of the struct ``place``, as JSON objects."""
 
-    points: Column
-    size: int
+    place: Column
+    place_type: DataType
+    points: Sequence[dict]
 
-    def locate(self, place: Column, then: Callable[[Column], Column]) -> Column:
-        """Apply ``then`` to the number of cut points at or before ``place``, which is found by bisection."""
+    def literal(self, points: Sequence[dict]) -> Column:
+        """Some of the points as a constant array."""
+        return F.from_json(F.lit(json.dumps(points)), ArrayType(self.place_type), _EXACT_TIMES)
 
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(self.points, passed + stride - 1) <= place, passed + stride).otherwise(passed)
+    def count_passed(self, rows: DataFrame, only_if: str = "true") -> DataFrame:
+        """Add ``SLICE``: the number of points at or before the row's place, found by bisection.
 
-        strides = ", ".join(str(1 << bit) for bit in range(self.size.bit_length(), -1, -1))
-        return F.aggregate(F.expr(f"array({strides})"), F.lit(0), advance, then)
+        Each step settles one more bit of the number. Steps are plain projections, and so are compiled.
+        """
+        rows = rows.withColumns({"_place": self.place, SLICE: F.expr(f"if({only_if}, 0, NULL)")})
+        for bit in reversed(range(len(self.points).bit_length())):
+            middle = F.get(self.literal(self.points[2**bit - 1 :: 2 ** (bit + 1)]), SLICE)
+            upper_half, lower_half = F.expr(f"2 * {SLICE} + 1"), F.expr(f"2 * {SLICE}")
+            rows = rows.withColumn(SLICE, F.call_function("if", middle <= F.expr("_place"), upper_half, lower_half))
+        return rows.drop("_place")
 
 
-def sample_cuts(rows: DataFrame, place: str, keep: str = "true") -> Cuts:
+def sample_cuts(rows: DataFrame, place: str) -> Cuts:
     """Values of the struct ``place`` that cut the rows into even slices, of a quarter shuffle partition each.
 
-    This runs at once. It sorts a sample of fixed size, and only the cut points leave the cluster. ``keep`` chooses
-    among them, as a condition on the point ``cuts[i]``.
+    This runs at once. It sorts a sample of fixed size, and only the cut points leave the cluster.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sample_size = SAMPLES_PER_SLICE * min(MAX_SLICES, SLICES_PER_PARTITION * partitions)
@@ -65,24 +78,22 @@ def sample_cuts(rows: DataFrame, place: str, keep: str = "true") -> Cuts:
         rows.selectExpr(f"{place} AS place")
         .sample(min(1.0, sample_size / max(1, rows.count())), seed=0)
         .selectExpr(f"filter(sort_array(collect_list(place)), (_, i) -> (i + 1) % {SAMPLES_PER_SLICE} = 0) AS cuts")
-        .selectExpr(f"filter(cuts, (_, i) -> {keep}) AS cuts")
     )
-    size, text = cuts.select(F.size("cuts"), F.to_json("cuts", _EXACT_TIMES)).first()
-    return Cuts(F.from_json(F.lit(text), cuts.schema["cuts"].dataType, _EXACT_TIMES), size)
+    (text,) = cuts.select(F.to_json("cuts", _EXACT_TIMES)).first()
+    place_type = cuts.schema["cuts"].dataType.elementType.toNullable()
+    return Cuts(F.expr(place).cast(place_type), place_type, json.loads(text))
 
 
 def sampled_ordering(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ordering:
     """Cut the groups that a sample of ``rows`` shows to be longer than a slice, and leave all others whole."""
-    place = struct_of([f"{struct_of(keys)} AS _group", *order])
-    cuts = sample_cuts(rows, place, keep="cuts[i]._group IN (get(cuts, i - 1)._group, get(cuts, i + 1)._group)")
-    if not cuts.size:
+    group = f"xxhash64({', '.join(keys)})"
+    sampled = sample_cuts(rows, struct_of([f"{group} AS _group", *order]))
+    hot_groups = {value for value, cuts in Counter(point["_group"] for point in sampled.points).items() if cuts > 1}
+    if not hot_groups:
         return Ordering(keys, order)
-
-    def if_group_is_cut(passed: Column) -> Column:
-        neighbours = F.get(cuts.points, passed - 1)["_group"], F.get(cuts.points, passed)["_group"]
-        return F.when(F.struct(*keys).isin(*neighbours), passed)
-
-    return Ordering(keys, order, cuts.locate(F.expr(place), if_group_is_cut), few_slices=True)
+    cuts = replace(sampled, points=[point for point in sampled.points if point["_group"] in hot_groups])
+    hot = f"{group} IN ({', '.join(f'{value}L' for value in sorted(hot_groups))})"
+    return Ordering(keys, order, lambda sliced: cuts.count_passed(sliced, only_if=hot), hot)
 
 
 def hourly_ordering(keys: Sequence[str], time: str) -> Ordering:
@@ -90,4 +101,4 @@ def hourly_ordering(keys: Sequence[str], time: str) -> Ordering:
 
     With one row per key and second, a slice has at most 3,600 rows, and a group 8,760 slices a year.
     """
-    return Ordering(keys, [time], hour_start(time))
+    return Ordering(keys, [time], lambda rows: rows.withColumn(SLICE, hour_start(time)))

@@ -79,7 +79,7 @@ def json_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     shapes = (
         read_orders(spark, data_dir, ORDERS_RAW)
         .where(~DOCUMENT.is_absent())
-        .select(shape_of(DOCUMENT.text()).alias("shape"), F.expr("load_time AS first_seen"), F.expr("load_time AS last_seen"))
+        .select(shape_of("raw_data").alias("shape"), F.expr("load_time AS first_seen"), F.expr("load_time AS last_seen"))
         .groupBy("shape")
         .agg(F.expr("count(*) AS documents"), *seen)
     )

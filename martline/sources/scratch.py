@@ -11,7 +11,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from martline.operators.keyed import broadcast_if_few
+from martline.operators.keyed import MAX_BROADCAST_ROWS
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -36,9 +36,9 @@ class Written:
     count: int
     totals: Mapping[str, Any]
 
-    def keys(self, column: str) -> DataFrame:
-        """One key column, for a semi join that narrows a big table to these rows; broadcast if they are few."""
-        return broadcast_if_few(self.rows.select(column), self.count)
+    def keys(self, column: str) -> DataFrame | None:
+        """One key column to broadcast, so that a big table is narrowed before any shuffle; ``None`` if it is too long."""
+        return F.broadcast(self.rows.selectExpr(column)) if self.count <= MAX_BROADCAST_ROWS else None
 
 
 def write_measured(spark: SparkSession, rows: DataFrame, path: str, **totals: Column) -> Written:

@@ -19,7 +19,6 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martline.operators.keyed import lookup
 from martline.operators.merge import AFFECTED, DELETE, EDIT, INSERT, UPDATE, VERSION, overlay_edits
 from martline.sources.files import Files
 from martline.sources.scratch import Written, scratch_folder, write_measured
@@ -75,7 +74,7 @@ class Store:
     def read(self, table: Table, among: DataFrame | None = None) -> DataFrame:
         """The table as it is now; later commits don't change the DataFrame.
 
-        ``among`` holds values of some key columns. Only rows with those values get past the scan.
+        If ``among`` gives values of a key column, as ``Written.keys`` does, only rows with those get past the scan.
         """
         folders = self.latest().tables.get(table.name, [])
         rows = self.scan(table, folders, among)
@@ -95,7 +94,7 @@ class Store:
         reader = self.spark.read.schema(f"{table.schema}, {EDIT} string, {AFFECTED} bigint, {VERSION} bigint")
         rows = reader.parquet(*(folder.path for folder in folders))
         if among is not None:
-            rows = lookup(rows, among, among.columns, "left_semi")
+            rows = rows.join(among, among.columns, "left_semi")
         defaults = {EDIT: f"'{INSERT}'", AFFECTED: 1, VERSION: 0}
         return rows.selectExpr(*table.columns, *(f"nvl({name}, {value}) AS {name}" for name, value in defaults.items()))
 
@@ -146,9 +145,9 @@ class Transaction:
         return self.append(table, rows)
 
     def merge(self, table: Table, edits: DataFrame) -> Future[Written]:
-        """Apply edits, as made by the functions in ``martline.operators.merge``."""
+        """Apply edits from ``martline.operators.merge``. They come thinly from many tasks, so they are gathered first."""
         kinds = {kind: F.expr(f"count_if({EDIT} = '{kind}')") for kind in (UPDATE, DELETE)}
-        return self._write(table, edits, [*_typed_columns(table), EDIT, AFFECTED], kinds)
+        return self._write(table, edits.hint("rebalance"), [*_typed_columns(table), EDIT, AFFECTED], kinds)
 
     def stage(self, table: Table, rows: DataFrame, **totals: Column) -> Written:
         """Replace a staging table at once. Columns beyond the table's are kept, for the later steps of the batch."""

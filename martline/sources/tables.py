@@ -45,10 +45,13 @@ class Table:
 EVERY_FILE = {"maxFileAge": "36500d"}
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Share a scan of only a few splits among all cores, ahead of costly parsing. A large scan is left as it is."""
+def spread(scan: DataFrame, filled: float = 1.0) -> DataFrame:
+    """Share a scan of only a few splits among all cores, ahead of costly parsing. A large scan is left as it is.
+
+    ``filled`` is the part of the splits that may hold all the rows, after a filter on a clustered column.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() * filled < cores / 2 else scan
 
 
 # The recorded contents of a landing folder, line by line. A line that was delivered again is there again.

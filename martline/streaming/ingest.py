@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -86,6 +87,10 @@ class Ingest(Load):
         selected = feed.where(matches_whole("file_path", self.target.pattern))
         return selected.join(self.store.read(self.target.loaded_files), "file_path", "left_anti")
 
+    def batches(self, rows: DataFrame) -> Iterator[tuple[str | None, DataFrame]]:
+        """Lines stay in the tasks that read them, since their place there gives their numbers."""
+        yield None, rows
+
     def stage(self, transaction: Transaction, batch: DataFrame) -> Written:
         """The raw table takes the place of a staging table, so that the text is written only once."""
         with cached(in_reading_order(batch).withColumn("well_formed", is_well_formed("line"))) as judged:

@@ -67,7 +67,7 @@ class Load(ABC):
     def stage(self, transaction: Transaction, batch: DataFrame) -> Written:
         """Read the batch, once, into the snapshot that all targets are fed from."""
         times = {"oldest": F.min(self.time), "newest": F.max(self.time)} if self.time else {}
-        return transaction.stage(self.staging, self.parse(spread(batch)), **times)
+        return transaction.stage(self.staging, self.parse(batch), **times)
 
     @abstractmethod
     def apply(self, transaction: Transaction, staged: Written) -> None:
@@ -92,7 +92,7 @@ class Load(ABC):
 
         A batch that fails raises its error, changes nothing and stays pending.
         """
-        for day, batch in self._batches(self.pending(feed)):
+        for day, batch in self.batches(self.pending(feed)):
             self._run(batch, day, None)
 
     def follow(self, stream: DataFrame, every: str = EVERY_MINUTE) -> StreamingQuery:
@@ -111,10 +111,20 @@ class Load(ABC):
         if position.stream_from != _BEGINNING:
             micro_batch = micro_batch.where(f"{self.time} >= TIMESTAMP_NTZ '{position.stream_from}'")
         with cached(micro_batch) if self.daily else nullcontext(micro_batch) as rows:
-            for day, batch in self._batches(rows):
+            for day, batch in self.batches(rows):
                 if (batch_id, day or "") > tuple(position.stream_step):
                     self._run(batch, day, batch_id)
 
+    def batches(self, rows: DataFrame) -> Iterator[tuple[str | None, DataFrame]]:
+        """The batches that pending rows are loaded in, each with its day if they are daily."""
+        if not self.daily:
+            yield None, spread(rows)
+            return
+        days = sorted(rows.selectExpr(f"to_date({self.time})").distinct().collect())
+        for (day,) in days:
+            of_day = rows.where(f"{self.time} >= {moment(day)} AND {self.time} < {moment(day + timedelta(days=1))}")
+            yield str(day), spread(of_day, filled=1 / len(days))
+
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return (
             stream.writeStream.queryName(f"{self.name} into {self.store.root}")
@@ -123,13 +133,6 @@ class Load(ABC):
             .foreachBatch(self.take)
         )
 
-    def _batches(self, rows: DataFrame) -> Iterator[tuple[str | None, DataFrame]]:
-        if not self.daily:
-            yield None, rows
-            return
-        for (day,) in sorted(rows.selectExpr(f"to_date({self.time})").distinct().collect()):
-            yield str(day), rows.where(f"{self.time} >= {moment(day)} AND {self.time} < {moment(day + timedelta(1))}")
-
     def _run(self, batch: DataFrame, day: str | None, batch_id: int | None) -> None:
         with logged_run(self.store, self.name, day) as run, self.store.transaction() as transaction:
             staged = self.stage(transaction, batch)
