@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from martline.accounts.snapshots import ACCOUNT, ACCOUNT_FIELDS, parse_snapshots
 from martline.functions.variant import DOCUMENT
-from martline.operators.ordered import sorted_across_files
 from martline.operators.scd2 import open_versions, snapshot_edits
 from martline.sources.scratch import Written
 from martline.sources.store import Store, Transaction
 from martline.sources.tables import ACCOUNT_VERSIONS, ACCOUNTS_RAW, Table
+from martline.sources.upkeep import compact
 from martline.streaming.ingest import ACCOUNTS_TARGET, Ingest
-from martline.streaming.load import Load
+from martline.streaming.load import StagedLoad
 
 # The status that a call returns: this text, or the prefix followed by the error.
 LOAD_COMPLETE = "SCD2 load complete"
@@ -26,76 +26,61 @@ ACCOUNTS_STAGING = Table("accounts_staging", ACCOUNTS_RAW.types)
 _log = logging.getLogger(__name__)
 
 
-class UnconvertibleValue(ValueError):
-    """A strict load met a value that does not convert to its column's type."""
-
-
-class AccountsLoad(Load):
+class AccountsLoad(StagedLoad):
     """Expires the current versions that a batch changes and opens new ones, in one commit.
 
     An unconvertible value is read as null or, if the load is ``strict``, fails its whole batch.
     """
 
     name = "load_accounts"
-    time = "load_time"
+    arrival = ("load_time", "row_id")
     staging = ACCOUNTS_STAGING
-    # Among an account's snapshots with the same updated_at, the greatest by these columns counts.
-    ties: tuple[str, ...] = ("row_id",)
 
     def __init__(self, store: Store, daily: bool = False, strict: bool = False) -> None:
         super().__init__(store, daily)
         self.strict = strict
 
     def parse(self, batch: DataFrame) -> DataFrame:
-        """Add the typed fields and, if strict, a ``fault`` that names the first value that did not convert."""
-        snapshots = parse_snapshots(batch)
-        if self.strict:
-            faults = (
-                F.concat(F.lit(f"{field.name} is no {field.type}: "), DOCUMENT.at(field.path).unconvertible_text(field.type))
-                for field in ACCOUNT_FIELDS
-                if field.type != "string"
-            )
-            snapshots = snapshots.withColumn("fault", F.coalesce(*faults))
-        return snapshots.drop(DOCUMENT.column)
+        """Snapshots are staged with their typed fields."""
+        checks = {"conversion_error": DOCUMENT.conversion_error(ACCOUNT_FIELDS)} if self.strict else {}
+        return parse_snapshots(batch).withColumns(checks).drop(DOCUMENT.column)
 
     def apply(self, transaction: Transaction, staged: Written) -> None:
         """Only the current versions of the batch's accounts are looked at."""
-        if self.strict and (faulty := staged.rows.select("fault").dropna().first()):
-            raise UnconvertibleValue(faulty.fault)
         history = self.store.read(ACCOUNT_VERSIONS, among=staged.keys(ACCOUNT.key))
-        transaction.merge(ACCOUNT_VERSIONS, snapshot_edits(history, staged.rows, ACCOUNT, self.ties))
+        transaction.merge(ACCOUNT_VERSIONS, snapshot_edits(history, staged.rows, ACCOUNT, ties=["row_id"]))
 
 
 class InitialAccountsLoad(AccountsLoad):
-    """The first fill: every raw snapshot becomes a current version of a new history. Later loads go on from there."""
+    """The first fill: every raw snapshot becomes a current version of a new history. Later loads go on from there.
+
+    Nothing is compared or deduplicated, so the history itself takes the place of the staging table.
+    """
+
+    staging = ACCOUNT_VERSIONS
 
     def pending(self, feed: DataFrame) -> DataFrame:
         """All snapshots, whatever was loaded before."""
         return feed
 
-    def stage(self, transaction: Transaction, batch: DataFrame) -> Written:
-        """Nothing is compared or deduplicated, so the snapshots go straight to the history."""
-        versions = open_versions(parse_snapshots(batch), ACCOUNT, self.time)
-        return transaction.stage(ACCOUNT_VERSIONS, versions, newest=F.max(self.time))
+    def parse(self, batch: DataFrame) -> DataFrame:
+        """The snapshots as current versions."""
+        return open_versions(super().parse(batch)).drop("raw_data", "updated_at")
 
     def apply(self, transaction: Transaction, staged: Written) -> None:
-        """Staging has done all the work."""
+        """There is no further target."""
 
 
 class LandedAccountsLoad(AccountsLoad):
     """The accounts load for newly ingested raw rows, in one batch per day that they landed on."""
 
     name = "load_landed_accounts"
-    time = "landed_at"
-    ties = ("source_file", "line_no")
-
-    def __init__(self, store: Store) -> None:
-        super().__init__(store, daily=True)
+    arrival = ("landed_at", "row_id")
 
 
-def account_flow(store: Store) -> Ingest:
+def account_flow(store: Store, strict: bool = False) -> Ingest:
     """The whole way from landing folder to history, as one job: ``flow.follow(flow.lines(landing))``."""
-    return Ingest(store, ACCOUNTS_TARGET, then=LandedAccountsLoad(store))
+    return Ingest(store, ACCOUNTS_TARGET, then=LandedAccountsLoad(store, daily=True, strict=strict))
 
 
 def load_accounts(store: Store, raw: DataFrame, daily: bool = False, strict: bool = False) -> str:
@@ -109,12 +94,8 @@ def load_accounts(store: Store, raw: DataFrame, daily: bool = False, strict: boo
 
 
 def compact_history(store: Store) -> None:
-    """Rewrite the history without pending edits: current and closed versions apart, each sorted by account and time.
+    """Rewrite the history with current and closed versions apart, each sorted by account and time.
 
-    Parquet statistics then let a load skip all closed versions, and a lookup all files of other accounts.
+    A load then skips all closed versions, and a lookup all files of other accounts.
     """
-    history = store.read(ACCOUNT_VERSIONS)
-    with store.transaction() as transaction:
-        transaction.truncate(ACCOUNT_VERSIONS)
-        for part in ("is_current", "is_current IS NOT TRUE"):
-            transaction.append(ACCOUNT_VERSIONS, sorted_across_files(history.where(part), [ACCOUNT.key, "valid_from"]))
+    compact(store, ACCOUNT_VERSIONS, order=[ACCOUNT.key, "valid_from"], apart=F.col("is_current"))

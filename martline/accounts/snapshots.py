@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martline.functions.variant import DOCUMENT, Field, with_document
 from martline.operators.scd2 import Dimension
-from martline.sources.tables import ACCOUNTS_RAW, spread
+from martline.sources.inputs import read_table, spread
+from martline.sources.tables import ACCOUNTS_RAW
 
 ACCOUNT_FIELDS = (
     Field("account_id", "bigint"),
@@ -36,4 +37,4 @@ def parse_snapshots(rows: DataFrame) -> DataFrame:
 
 def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw account table, parsed."""
-    return parse_snapshots(spread(ACCOUNTS_RAW.read(spark, data_dir)))
+    return parse_snapshots(spread(read_table(spark, data_dir, ACCOUNTS_RAW)))

@@ -1 +1 @@
-"""Column expressions: JSON access, zone-free time arithmetic and text clean-up."""
+"""Column expressions: JSON access, null-aware conditions, zone-free time arithmetic and text clean-up."""

@@ -1,7 +1,7 @@
 """Arithmetic on TIMESTAMP_NTZ that gives the same answer in every session time zone.
 
 ``date_trunc``, ``unix_micros`` and ``timestampdiff`` first convert to the session's zone, which moves times
-that fall into a daylight-saving gap. These helpers use intervals instead. Times are given as SQL expressions.
+that fall into a daylight-saving gap. These helpers use intervals instead.
 """
 
 from __future__ import annotations
@@ -11,34 +11,34 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
+EPOCH = datetime(1970, 1, 1)
 
 
-def moment(value: date | datetime) -> str:
-    """The SQL text of a zone-free literal. ``F.lit`` would read the value in the machine's zone."""
-    return f"TIMESTAMP_NTZ '{value.isoformat()}'"
+def moment(value: date | datetime | str) -> Column:
+    """A zone-free literal. ``F.lit`` would read a datetime in the machine's zone."""
+    return F.lit(str(value)).cast("timestamp_ntz")
 
 
-def seconds_between(start: str, end: str) -> Column:
+def seconds_between(start: Column, end: Column) -> Column:
     """``end - start`` in exact decimal seconds."""
-    return F.expr(f"CAST({end} - {start} AS decimal(20,6))")
+    return (end - start).cast("decimal(18,6)")
 
 
-def epoch_micros(time: str) -> Column:
+def epoch_micros(time: Column) -> Column:
     """Microseconds since 1970."""
-    return (seconds_between(_EPOCH, time) * 1_000_000).cast("bigint")
+    return (seconds_between(moment(EPOCH), time) * 1_000_000).cast("bigint")
 
 
-def hour_start(time: str) -> Column:
+def hour_start(time: Column) -> Column:
     """The start of the clock hour."""
-    return F.expr(f"CAST(CAST({time} AS date) AS timestamp_ntz) + make_dt_interval(0, hour({time}))")
+    return time.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
 
 
-def in_utc(instant: str) -> Column:
+def in_utc(instant: Column) -> Column:
     """The UTC wall-clock time of a zoned TIMESTAMP."""
-    return F.expr(f"{_EPOCH} + unix_micros({instant}) * INTERVAL 1 MICROSECOND")
+    return moment(EPOCH) + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
 
 
 def utc_now() -> Column:
     """The start of the running query in UTC, for load and rejection stamps."""
-    return in_utc("current_timestamp()")
+    return in_utc(F.current_timestamp())

@@ -26,7 +26,7 @@ class Field:
 class Json:
     """A place inside a VARIANT column."""
 
-    column: str
+    column: Column | str
     path: str = "$"
 
     def at(self, path: str) -> Json:
@@ -35,82 +35,95 @@ class Json:
 
     def read(self, sql_type: str) -> Column:
         """The value as ``sql_type``; null if it is absent, JSON null or does not convert."""
-        return F.expr(self._get(sql_type))
+        return F.try_variant_get(self.column, self.path, sql_type)
 
     def columns(self, fields: Iterable[Field]) -> dict[str, Column]:
         """One typed column per field, by name."""
         return {field.name: self.at(field.path).read(field.type) for field in fields}
 
+    def members(self) -> Column:
+        """The object as a map of VARIANT values; null if it is no object."""
+        return self.read("map<string,variant>")
+
+    def elements(self) -> Column:
+        """The array's VARIANT values; null if it is no array."""
+        return self.read("array<variant>")
+
     def records(self, fields: Iterable[Field]) -> Column:
         """The array as typed structs, with a null for each element that is no object; null if it is no array."""
-        return self.read(f"array<struct<{', '.join(f'{field.path}: {field.type}' for field in fields)}>>")
+        record_type = ", ".join(f"{field.path}: {field.type}" for field in fields)
+        return self.read(f"array<struct<{record_type}>>")
 
     def text(self) -> Column:
         """The value as JSON text in one spelling: sorted keys, no spacing, no trailing decimal zeros."""
-        return F.expr(f"to_json({self._get('variant')})")
+        return F.to_json(self.read("variant"))
 
     def fingerprint(self) -> Column:
         """A 32-byte digest that two objects or arrays share if they are the same JSON value, however spelled."""
-        return F.expr(f"unhex(sha2({self._get('string')}, 256))")
+        return F.unhex(F.sha2(self.read("string"), 256))
 
     def with_members(self, **members: Column) -> Column:
         """A VARIANT copy of the object in which the given members are set and all others are kept."""
-        others = F.map_filter(self.read("map<string,variant>"), lambda key, _: ~key.isin(*members))
-        changed = F.create_map(*(part for key, value in members.items() for part in (F.lit(key), value.cast("variant"))))
-        return F.to_variant_object(F.map_concat(others, changed))
+        others = F.map_filter(self.members(), lambda key, _: ~key.isin(*members))
+        changed = (F.create_map(F.lit(key), value.cast("variant")) for key, value in members.items())
+        return F.to_variant_object(F.map_concat(others, *changed))
 
     def is_absent(self) -> Column:
         """The key is missing, its parent is no object, or the document is malformed."""
-        return F.expr(f"{self._get('variant')} IS NULL")
+        return F.isnull(self.read("variant"))
 
     def is_json_null(self) -> Column:
         """The key is there and holds an explicit ``null``, which is not the same as SQL NULL."""
-        return F.expr(f"is_variant_null({self._get('variant')})")
+        return F.is_variant_null(self.read("variant"))
 
     def is_object(self) -> Column:
         """The value is a JSON object, with or without members."""
-        return F.expr(f"{self._get('struct<>')} IS NOT NULL")
+        return F.isnotnull(self.read("struct<>"))
 
-    def unconvertible_text(self, sql_type: str) -> Column:
-        """The value as text if a strict cast to ``sql_type`` would fail on it, and otherwise null."""
-        return F.expr(f"if({self._get(sql_type)} IS NULL, {self._get('string')}, NULL)")
+    def unconvertible(self, fields: Iterable[Field]) -> dict[Field, Column]:
+        """For each field that is no string, its value as text if that does not convert, and otherwise null."""
+        places = {field: self.at(field.path) for field in fields if field.type != "string"}
+        return {field: F.when(F.isnull(at.read(field.type)), at.read("string")) for field, at in places.items()}
 
-    def _get(self, sql_type: str) -> str:
-        return f"try_variant_get({self.column}, '{self.path}', '{sql_type}')"
+    def conversion_error(self, fields: Iterable[Field]) -> Column:
+        """A message about the first field whose value does not convert; null if all do."""
+        faults = self.unconvertible(fields).items()
+        return F.coalesce(*(F.concat(F.lit(f"{field.path} is no {field.type}: "), value) for field, value in faults))
 
 
+# The document that ``with_document`` parsed, and the element that ``with_elements`` took from an array.
 DOCUMENT = Json("_document", "$[0]")
 ELEMENT = Json("_element")
 
 
-def _envelope(text: str) -> str:
+def _envelope(text: str) -> Column:
     """Parse ``[<text>, <hash of text>]``.
 
     Spark's parser stops after the first value, so it would accept ``{"a": 1} junk`` and lose the second of two
     documents on one line. The hash comes out as the second element only if the text is exactly one value.
     """
-    return f"try_parse_json(concat('[', {text}, ',', CAST(xxhash64({text}) AS string), ']'))"
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
 
 
-def _is_sealed(envelope: str, text: str) -> str:
-    return f"try_variant_get({envelope}, '$[1]', 'bigint') <=> xxhash64({text})"
+def _is_sealed(envelope: Column | str, text: str) -> Column:
+    return F.equal_null(F.try_variant_get(envelope, "$[1]", "bigint"), F.xxhash64(text))
 
 
 def is_well_formed(column: str) -> Column:
     """True if the text is exactly one standard JSON value in which no object has a key twice."""
-    return F.expr(_is_sealed(_envelope(column), column))
+    return _is_sealed(_envelope(column), column)
 
 
-def _computed_once(expression: str) -> Column:
+def _computed_once(value: Column) -> Column:
     """A one-row generator. In a plain projection, every filter on the result would get a copy of the expression."""
-    return F.expr(f"explode(array({expression}))")
+    return F.explode(F.array(value))
 
 
 def with_document(rows: DataFrame, column: str = "raw_data") -> DataFrame:
     """Parse the JSON text in ``column`` so that ``DOCUMENT`` can address it. Malformed text has no fields."""
     name = DOCUMENT.column
     parsed = rows.withColumn(name, _computed_once(_envelope(column)))
-    return parsed.withColumn(name, _computed_once(f"if({_is_sealed(name, column)}, {name}, NULL)"))
+    return parsed.withColumn(name, _computed_once(F.when(_is_sealed(name, column), F.col(name))))
 
 
 def with_elements(rows: DataFrame, array: Json, position: str, keep_empty: bool = False) -> DataFrame:
@@ -119,4 +132,4 @@ def with_elements(rows: DataFrame, array: Json, position: str, keep_empty: bool
     With ``keep_empty``, a row without elements stays, with a null position.
     """
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    return rows.select("*", explode(array.read("array<variant>")).alias(position, ELEMENT.column))
+    return rows.select("*", explode(array.elements()).alias(position, ELEMENT.column))

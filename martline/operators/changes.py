@@ -11,78 +11,115 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martline.operators.keyed import latest_per_key, lookup, stack, struct_of
+from martline.functions.logic import all_of
+from martline.operators.keyed import latest_per_key, lookup, stack
 from martline.operators.ordered import max_before, with_running
 from martline.operators.slices import Ordering
 
-METADATA = ("metadata_action", "metadata_isupdate")
+ACTION, IS_UPDATE = METADATA = ("metadata_action", "metadata_isupdate")
 
-IS_INSERT = "(metadata_action = 'INSERT')"
-IS_DELETE = "(metadata_action = 'DELETE')"
-IS_REMOVAL = f"({IS_DELETE} AND NOT metadata_isupdate)"
-IS_OLD_HALF = f"({IS_DELETE} AND metadata_isupdate)"
-IS_NEW_HALF = f"({IS_INSERT} AND metadata_isupdate)"
-ALTERS_ROW = f"({IS_REMOVAL} OR {IS_NEW_HALF})"
+
+def is_insert() -> Column:
+    """A new row, or the new half of an update."""
+    return F.expr("metadata_action = 'INSERT'")
+
+
+def is_delete() -> Column:
+    """A removal, or the old half of an update."""
+    return F.expr("metadata_action = 'DELETE'")
+
+
+def is_removal() -> Column:
+    """DELETE/false."""
+    return F.expr("metadata_action = 'DELETE' AND NOT metadata_isupdate")
+
+
+def is_old_half() -> Column:
+    """DELETE/true."""
+    return F.expr("metadata_action = 'DELETE' AND metadata_isupdate")
+
+
+def is_new_half() -> Column:
+    """INSERT/true."""
+    return F.expr("metadata_action = 'INSERT' AND metadata_isupdate")
+
+
+def alters_row() -> Column:
+    """The change removes or overwrites a row that is there."""
+    return is_removal() | is_new_half()
 
 
 def as_new_rows(rows: DataFrame) -> DataFrame:
     """The change feed of appending ``rows`` to a table."""
-    return rows.selectExpr("*", "'INSERT' AS metadata_action", "false AS metadata_isupdate")
+    return rows.withColumns({ACTION: F.lit("INSERT"), IS_UPDATE: F.lit(False)})
 
 
-def _feed_of_differences(sides: DataFrame, keys: Sequence[str], differs: str) -> DataFrame:
+def _feed_of_differences(sides: DataFrame, keys: Sequence[str], compared: Sequence[str]) -> DataFrame:
     """Turn rows with the structs ``old`` and ``new``, either of which may be null, into changes."""
+    old, new = F.col("old"), F.col("new")
+    in_both = old.isNotNull() & new.isNotNull()
+    unchanged = in_both & all_of(F.equal_null(f"old.{name}", f"new.{name}") for name in compared)
     return (
-        sides.where(f"old IS NULL OR new IS NULL OR {differs}")
-        .selectExpr("*", "stack(2, 'DELETE', old, 'INSERT', new) AS (metadata_action, side)")
+        sides.where(~unchanged)
+        .select(*keys, in_both.alias(IS_UPDATE), old.alias("DELETE"), new.alias("INSERT"))
+        .unpivot([*keys, IS_UPDATE], ["DELETE", "INSERT"], ACTION, "side")
         .where("side IS NOT NULL")
-        .selectExpr(*keys, "metadata_action", "old IS NOT NULL AND new IS NOT NULL AS metadata_isupdate", "side.*")
+        .select(*keys, *METADATA, "side.*")
     )
 
 
 def table_changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The feed that turns ``old`` into ``new``. Both have one row per key; in the values, null equals only null."""
-    values = struct_of(name for name in new.columns if name not in keys)
-    sides = old.selectExpr(*keys, f"{values} AS old").join(new.selectExpr(*keys, f"{values} AS new"), list(keys), "full")
-    return _feed_of_differences(sides, keys, "old != new")
+    values = [name for name in new.columns if name not in keys]
+    old_side, new_side = (
+        rows.select(*keys, F.struct(*values).alias(name)) for name, rows in (("old", old), ("new", new))
+    )
+    return _feed_of_differences(old_side.join(new_side, list(keys), "full"), keys, values)
 
 
-def successive_changes(versions: DataFrame, keys: Sequence[str], version: str, next_version: Column) -> DataFrame:
-    """``table_changes`` from each version of a table to the next, all in one pass. The first follows an empty table.
+def successive_changes(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], version: str, next_version: Column
+) -> DataFrame:
+    """``table_changes`` from each version of a table to the next, all in one shuffle. The first follows nothing.
 
-    ``versions`` has one row per version and key. ``next_version`` is null in the last version.
+    Of a key's rows in one version, the greatest by ``order`` counts. ``next_version`` is null in the last version.
     """
-    values = struct_of(name for name in versions.columns if name not in (*keys, version))
+    values = [name for name in rows.columns if name not in (*keys, *order, version)]
+
+    def latest(side: str) -> Column:
+        return F.max_by(F.struct(*values), F.when(F.col("_side") == side, F.struct(*order))).alias(side)
+
+    # Every row is the new side of its own version, and the old side of the next.
     sides = (
-        versions.withColumn("_next", next_version)
-        .selectExpr(*keys, f"{values} AS _values", f"stack(2, {version}, true, _next, false) AS (_version, _is_new)")
-        .where("_version IS NOT NULL")
-        .groupBy(F.col("_version").alias(version), *keys)
-        .agg(F.expr("max(_values) FILTER (WHERE NOT _is_new) AS old"), F.expr("max(_values) FILTER (WHERE _is_new) AS new"))
+        rows.withColumns({"new": F.col(version), "old": next_version})
+        .unpivot([*keys, *order, *values], ["new", "old"], "_side", version)
+        .where(F.isnotnull(version))
+        .groupBy(version, *keys)
+        .agg(latest("old"), latest("new"))
     )
-    return _feed_of_differences(sides, [version, *keys], "old != new")
+    return _feed_of_differences(sides, [version, *keys], values)
 
 
 def collapse_changes(changes: DataFrame, keys: Sequence[str], sequence: str, values: Sequence[str]) -> DataFrame:
     """The shortest feed with the same effect: per key, what its first change found and what its last one left."""
-    side = struct_of([sequence, *values])
+    side = F.struct(sequence, *values)
     sides = (
-        changes.where(f"{IS_INSERT} OR {IS_DELETE}")
+        changes.where(is_insert() | is_delete())
         .groupBy(*keys)
         .agg(
-            F.expr(f"min_by(if({IS_DELETE}, {side}, NULL), {sequence}) AS old"),
-            F.expr(f"max_by(if({IS_INSERT}, {side}, NULL), {sequence}) AS new"),
+            F.min_by(F.when(is_delete(), side), sequence).alias("old"),
+            F.max_by(F.when(is_insert(), side), sequence).alias("new"),
         )
     )
-    return _feed_of_differences(sides, keys, " OR ".join(f"old.{name} IS DISTINCT FROM new.{name}" for name in values))
+    return _feed_of_differences(sides, keys, values)
 
 
 def replay_changes(base: DataFrame, changes: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
     """``base`` after the changes. The column ``sequence`` names the change behind each row; null if untouched."""
-    effective = changes.where(f"{IS_INSERT} OR {IS_DELETE}")
-    last = latest_per_key(effective.select(*keys, sequence, "metadata_action"), keys, [sequence])
-    written = changes.where(IS_INSERT).join(last.where(IS_INSERT), sequence, "left_semi").select(*base.columns, sequence)
-    return stack([lookup(base, last.select(*keys), keys, "left_anti"), written])
+    effective = changes.where(is_insert() | is_delete())
+    untouched = lookup(base, effective.select(*keys).distinct(), keys, "left_anti")
+    last = latest_per_key(effective.select(*base.columns, sequence, ACTION), keys, [sequence])
+    return stack([untouched, last.where(is_insert()).drop(ACTION)])
 
 
 def pair_updates(changes: DataFrame, ordering: Ordering, values: Sequence[str]) -> DataFrame:
@@ -90,6 +127,6 @@ def pair_updates(changes: DataFrame, ordering: Ordering, values: Sequence[str])
 
     The old half must come directly before the new one among the changes of its row; lone halves are left out.
     """
-    half = struct_of([*ordering.order, f"if({IS_OLD_HALF}, {struct_of(values)}, NULL) AS old"])
+    half = F.struct(*ordering.order, F.when(is_old_half(), F.struct(*values)).alias("old"))
     preceded = with_running(changes, ordering, previous=max_before(half))
-    return preceded.select("*", "previous.old").drop("previous").where(f"{IS_NEW_HALF} AND old IS NOT NULL")
+    return preceded.select("*", "previous.old").drop("previous").where(is_new_half() & F.isnotnull("old"))

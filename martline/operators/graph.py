@@ -21,7 +21,7 @@ def chain_ends(links: DataFrame) -> DataFrame:
     walks = materialize(links.selectExpr("node", "successor AS last", "1L AS hops", "false AS ended"))
     open_before, still_open = None, walks.count
     while still_open not in (0, open_before):
-        walks = materialize(_doubled(walks.rows), open=F.expr("count_if(NOT ended)"))
+        walks = materialize(_doubled(walks.rows), open=F.count_if(~F.col("ended")))
         open_before, still_open = still_open, walks.totals["open"]
     return walks.rows.selectExpr("node", "if(ended, last, NULL) AS last", "if(ended, hops, NULL) AS hops")
 
@@ -30,7 +30,10 @@ def _doubled(walks: DataFrame) -> DataFrame:
     """Extend each walk by the walk that starts where it stands. Where none starts, it has ended."""
     onward = walks.selectExpr("node AS last", "struct(last, hops, ended) AS onward")
     return lookup(walks, onward, ["last"]).selectExpr(
-        "node", "nvl(onward.last, last) AS last", "hops + nvl(onward.hops, 0) AS hops", "nvl(onward.ended, true) AS ended"
+        "node",
+        "coalesce(onward.last, last) AS last",
+        "hops + coalesce(onward.hops, 0) AS hops",
+        "coalesce(onward.ended, true) AS ended",
     )
 
 
@@ -49,13 +52,13 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.expr("min(other) AS lowest"))
+    return edges.groupBy("node").agg(F.min("other").alias("lowest"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of every edge on to that end's own lowest neighbour."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("node", "other")
-    return lookup(edges, lowest, ["other"]).selectExpr("node", "nvl(lowest, other) AS other")
+    return lookup(edges, lowest, ["other"]).selectExpr("node", "coalesce(lowest, other) AS other")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -67,4 +70,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """True once every node that has a lower neighbour has no other edge."""
     ends = edges.selectExpr("stack(2, node, true, other, false) AS (id, is_upper)")
-    return ends.groupBy("id").agg(F.expr("any(is_upper) AND count(*) > 1 AS unsettled")).where("unsettled").isEmpty()
+    unsettled = F.bool_or("is_upper") & (F.count("*") > 1)
+    return ends.groupBy("id").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()

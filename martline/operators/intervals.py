@@ -6,28 +6,31 @@ is quadratic for a key with a long history. Nothing here does that.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from datetime import date
+from collections.abc import Collection, Mapping, Sequence
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martline.functions.clock import epoch_micros
-from martline.operators.keyed import all_present, lookup, stack
+from martline.functions.logic import all_present, any_of
+from martline.operators.keyed import aliased, lookup, stack
 from martline.operators.ordered import Running, collapse_runs, max_before, min_after, sum_before, with_running
-from martline.operators.slices import sampled_ordering
+from martline.operators.slices import Ordering, sampled_ordering
 
-# True for the rows whose interval holds at least one instant; never null.
-HAS_DURATION = "(valid_from IS NOT NULL AND (valid_to IS NULL OR valid_to > valid_from))"
-
-# A grid's cells are 2 ** grid microseconds long. The coarsest has one cell on either side of 1970.
+# The cells of a grid are 2 ** grid microseconds long. The coarsest has one cell on either side of 1970.
 _GRID_STEP = 3
 _COARSEST_GRID = 63
 
 
-def covers(time: str) -> str:
-    """The SQL condition that a row's interval holds ``time``."""
-    return f"(valid_from <= {time} AND (valid_to > {time} OR valid_to IS NULL))"
+def has_duration() -> Column:
+    """True for the rows whose interval holds at least one instant; never null."""
+    return F.expr("valid_from IS NOT NULL AND (valid_to IS NULL OR valid_to > valid_from)")
+
+
+def covers(time: Column) -> Column:
+    """True for the rows whose interval holds ``time``."""
+    return (F.col("valid_from") <= time) & ((F.col("valid_to") > time) | F.isnull("valid_to"))
 
 
 def join_covering(points: DataFrame, intervals: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
@@ -37,22 +40,23 @@ def join_covering(points: DataFrame, intervals: DataFrame, keys: Sequence[str],
     most. A point looks into its one cell of each grid that its key uses, and finds only intervals of about that
     cell's length there: a handful, unless they overlap.
     """
-    grid = f"int(least((floor(log2(_end - _start) / {_GRID_STEP}) + 1) * {_GRID_STEP}, {_COARSEST_GRID}))"
+    fitting_grid = (F.floor(F.log2(F.col("_end") - F.col("_start")) / _GRID_STEP) + 1) * _GRID_STEP
     filed = (
-        intervals.where(f"{all_present(keys)} AND {HAS_DURATION}")
-        .withColumns({"_start": epoch_micros("valid_from"), "_end": epoch_micros("valid_to")})
-        .withColumn("_grid", F.expr(grid))
+        intervals.where(all_present(keys) & has_duration())
+        .withColumns({"_start": epoch_micros(F.col("valid_from")), "_end": epoch_micros(F.col("valid_to"))})
+        .withColumn("_grid", F.least(fitting_grid, F.lit(_COARSEST_GRID)).cast("int"))
     )
-    cells = filed.withColumn("_cell", F.expr("explode(sequence(_start >> _grid, nvl(_end >> _grid, 0)))"))
-    grids = filed.groupBy(*keys).agg(F.expr("bit_or(1L << _grid) AS _grids"))
+    cells = filed.withColumn("_cell", F.expr("explode(sequence(_start >> _grid, coalesce(_end >> _grid, 0)))"))
+    grids_in_use = filed.groupBy(*keys).agg(F.expr("bit_or(1L << _grid) AS _grids"))
+    every_grid = F.sequence(F.lit(_GRID_STEP), F.lit(_COARSEST_GRID), F.lit(_GRID_STEP))
     probes = (
-        lookup(points.where(all_present([*keys, time])), grids, keys, "inner")
-        .withColumn("_time", epoch_micros(time))
-        .withColumn("_grid", F.expr(f"explode(sequence({_GRID_STEP}, {_COARSEST_GRID}, {_GRID_STEP}))"))
+        lookup(points.where(all_present([*keys, time])), grids_in_use, keys, "inner")
+        .withColumn("_time", epoch_micros(F.col(time)))
+        .withColumn("_grid", F.explode(every_grid))
         .where("getbit(_grids, _grid) = 1")
         .withColumn("_cell", F.expr("_time >> _grid"))
     )
-    pairs = probes.join(cells, [*keys, "_grid", "_cell"]).where(covers(time))
+    pairs = probes.join(cells, [*keys, "_grid", "_cell"]).where(covers(F.col(time)))
     return pairs.drop("_start", "_end", "_time", "_grids", "_grid", "_cell")
 
 
@@ -62,90 +66,89 @@ def as_of_join(points: DataFrame, intervals: DataFrame, keys: Sequence[str], tim
     return lookup(points, answers, [*keys, time])
 
 
-def _boundaries(intervals: DataFrame, keys: Sequence[str], amounts: Mapping[str, str]) -> DataFrame:
+def _boundaries(intervals: DataFrame, keys: Sequence[str], amounts: Mapping[str, Column]) -> DataFrame:
     """A row that adds the amounts at each ``instant`` where an interval starts, and one that takes them at its end."""
+    signed = {name: F.when(F.col("_starts"), amount).otherwise(-amount) for name, amount in amounts.items()}
     return (
-        intervals.where(HAS_DURATION)
-        .selectExpr("*", "stack(2, valid_from, 1, valid_to, -1) AS (instant, sign)")
+        intervals.where(has_duration())
+        .selectExpr("*", "stack(2, valid_from, true, valid_to, false) AS (instant, _starts)")
         .where("instant IS NOT NULL")
-        .selectExpr(*keys, "instant", *(f"if(sign > 0, {amount}, -{amount}) AS {name}" for name, amount in amounts.items()))
+        .select(*keys, "instant", *aliased(signed))
     )
 
 
-def _net_steps(boundaries: DataFrame, keys: Sequence[str], names: Iterable[str]) -> DataFrame:
-    return boundaries.groupBy(*keys, "instant").agg(*(F.expr(f"nvl(sum({name}), 0) AS {name}") for name in names))
-
+def _net_steps(boundaries: DataFrame, keys: Sequence[str], amounts: Collection[str]) -> DataFrame:
+    """One row per key and instant, so that copies of an interval are summed before anything is sorted."""
+    return boundaries.groupBy(*keys, "instant").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in amounts))
 
-def _sums_before(names: Iterable[str]) -> dict[str, Running]:
-    return {f"{name}_before": sum_before(name) for name in names}
 
+def _levels(steps: DataFrame, ordering: Ordering, amounts: Collection[str], **further: Running) -> DataFrame:
+    """Replace each step by the level that the steps so far add up to."""
+    swept = with_running(steps, ordering, **{f"_{name}_before": sum_before(name) for name in amounts}, **further)
+    return swept.withColumns({name: F.col(f"_{name}_before") + F.col(name) for name in amounts})
 
-def _levels(names: Iterable[str]) -> list[str]:
-    return [f"{name}_before + {name} AS {name}" for name in names]
 
-
-def totals_timeline(intervals: DataFrame, keys: Sequence[str], amounts: Mapping[str, str]) -> DataFrame:
+def totals_timeline(intervals: DataFrame, keys: Sequence[str], amounts: Mapping[str, Column]) -> DataFrame:
     """Per key, the longest stretches of time in which the sums of ``amounts`` over the covering rows stay the same."""
     boundaries = _boundaries(intervals, keys, amounts)
-    steps = _net_steps(boundaries, keys, amounts).where(" OR ".join(f"{name} != 0" for name in amounts))
-    ordering = sampled_ordering(boundaries, keys, ["instant"])
-    swept = with_running(steps, ordering, valid_to=min_after("instant"), **_sums_before(amounts))
-    return swept.selectExpr(*keys, "instant AS valid_from", "valid_to", *_levels(amounts))
+    steps = _net_steps(boundaries, keys, amounts).where(any_of(F.col(name) != 0 for name in amounts))
+    levels = _levels(steps, sampled_ordering(boundaries, keys, ["instant"]), amounts, valid_to=min_after("instant"))
+    return levels.select(*keys, F.col("instant").alias("valid_from"), "valid_to", *amounts)
 
 
 def with_totals_at(
-    points: DataFrame, intervals: DataFrame, keys: Sequence[str], time: str, amounts: Mapping[str, str]
+    points: DataFrame, intervals: DataFrame, keys: Sequence[str], time: str, amounts: Mapping[str, Column]
 ) -> DataFrame:
     """Add to each point the sums of ``amounts`` over the intervals of its key that cover its ``time``, or 0.
 
     The points take part in a running sum over the interval boundaries, so no point meets any interval.
     """
-    probes = points.where(all_present([*keys, time])).selectExpr(*keys, f"{time} AS instant", "1 AS asked")
-    boundaries = stack([_boundaries(intervals.where(all_present(keys)), keys, amounts), probes])
-    steps = _net_steps(boundaries, keys, [*amounts, "asked"])
-    swept = with_running(steps, sampled_ordering(boundaries, keys, ["instant"]), **_sums_before(amounts))
-    answers = swept.where("asked > 0").selectExpr(*keys, f"instant AS {time}", *_levels(amounts))
+    probes = points.where(all_present([*keys, time])).withColumns({"instant": F.col(time), "_asked": F.lit(1)})
+    edges = _boundaries(intervals.where(all_present(keys)), keys, amounts)
+    events = stack([edges, probes.select(*keys, "instant", "_asked")])
+    steps = _net_steps(events, keys, [*amounts, "_asked"])
+    levels = _levels(steps, sampled_ordering(events, keys, ["instant"]), amounts)
+    answers = levels.where("_asked > 0").select(*keys, F.col("instant").alias(time), *amounts)
     return lookup(points, answers, [*keys, time]).fillna(0, list(amounts))
 
 
 def daily_totals(
-    intervals: DataFrame, keys: Sequence[str], amounts: Mapping[str, str], first_day: date, last_day: date
+    intervals: DataFrame, keys: Sequence[str], amounts: Mapping[str, Column], first_day: date, last_day: date
 ) -> DataFrame:
     """Per key and ``day``, the sums of ``amounts`` over the intervals that cover that day's first instant.
 
     Only the daily net changes are spread over days, not the intervals, so a window holds one row per day.
     """
-    end = f"date_add(DATE '{last_day}', 1)"
 
-    def next_midnight(time: str) -> str:
-        return f"date_add(to_date({time} - INTERVAL 1 MICROSECOND), 1)"
+    def next_midnight(time: str) -> Column:
+        return F.date_add((F.col(time) - F.expr("INTERVAL 1 MICROSECOND")).cast("date"), 1)
 
-    in_days = intervals.where(HAS_DURATION).withColumns(
+    in_days = intervals.where(has_duration()).withColumns(
         {
-            "valid_from": F.expr(f"greatest({next_midnight('valid_from')}, DATE '{first_day}')"),
-            "valid_to": F.expr(f"least({next_midnight('valid_to')}, {end})"),
+            "valid_from": F.greatest(next_midnight("valid_from"), F.lit(first_day)),
+            "valid_to": F.least(next_midnight("valid_to"), F.lit(last_day + timedelta(days=1))),
         }
     )
     by_day = Window.partitionBy(*keys).orderBy("instant")
+    levels = {name: F.sum(name).over(by_day) for name in amounts}
     return (
         _net_steps(_boundaries(in_days, keys, amounts), keys, amounts)
-        .withColumns({"until": F.lead("instant").over(by_day), **{name: F.sum(name).over(by_day) for name in amounts}})
-        .selectExpr("explode(sequence(instant, date_sub(until, 1))) AS day", *keys, *amounts)
+        .withColumns({**levels, "_last_day": F.date_sub(F.lead("instant").over(by_day), 1)})
+        .select(F.explode(F.sequence("instant", "_last_day")).alias("day"), *keys, *amounts)
     )
 
 
-def sweep_starts(intervals: DataFrame, keys: Sequence[str], **counts: str) -> DataFrame:
+def sweep_starts(intervals: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """One row per key and ``start``, with what is needed to see overlaps and gaps without comparing intervals.
 
     ``intervals`` counts the rows that start then, ``ends`` is their latest end, ``reach`` the latest end of all
     that started earlier, and ``next_start`` the following start. An end is a struct of ``never`` and ``time``.
-    Rows without duration are gathered under a null start. ``counts`` names further conditions to count rows by.
+    Rows without duration are gathered under a null start. ``totals`` are further aggregates over a start's rows.
     """
-    placed = intervals.withColumn("start", F.expr(f"if({HAS_DURATION}, valid_from, NULL)"))
+    placed = intervals.withColumn("start", F.when(has_duration(), F.col("valid_from")))
+    latest_end = F.struct(F.bool_or(F.isnull("valid_to")).alias("never"), F.max("valid_to").alias("time"))
     starts = placed.groupBy(*keys, "start").agg(
-        F.expr("count(*) AS intervals"),
-        F.expr("if(start IS NULL, NULL, struct(any(valid_to IS NULL) AS never, max(valid_to) AS time)) AS ends"),
-        *(F.expr(f"count_if({condition}) AS {name}") for name, condition in counts.items()),
+        F.count("*").alias("intervals"), F.when(F.isnotnull("start"), latest_end).alias("ends"), *aliased(totals)
     )
     ordering = sampled_ordering(placed, keys, ["start"])
     return with_running(starts, ordering, reach=max_before("ends"), next_start=min_after("start"))
@@ -154,18 +157,22 @@ def sweep_starts(intervals: DataFrame, keys: Sequence[str], **counts: str) -> Da
 def merge_intervals(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, unite the intervals that overlap or touch. ``intervals`` counts the rows that went into each.
 
-    Sweeping over starts and ends finds the instants where cover begins or stops. Open intervals end at a last,
-    null instant.
+    A running count of open intervals finds the instants where cover begins or stops. Those that never end are
+    given an end after all others, with a null time.
     """
-    edges = "stack(2, valid_from, 1, 1, valid_to, -1, 0) AS (time, depth, starts)"
-    boundaries = intervals.where(HAS_DURATION).selectExpr(*keys, edges)
-    boundaries = boundaries.withColumn("instant", F.expr("struct(time IS NULL AS never, time)"))
-    ordering = sampled_ordering(boundaries, keys, ["instant"])
-    steps = _net_steps(boundaries, keys, ["depth", "starts"])
-    swept = with_running(steps, ordering, depth_before=sum_before("depth"), started=sum_before("starts"))
-    turns = swept.withColumn("covered", F.expr("depth_before + depth > 0")).where("covered != (depth_before > 0)")
-    return (
-        collapse_runs(turns.select(*keys, "instant", "started", "covered"), ordering, ["covered"], ["instant", "started"])
-        .where("covered")
-        .selectExpr(*keys, "instant.time AS valid_from", "next.instant.time AS valid_to", "next.started - started AS intervals")
+    boundaries = (
+        intervals.where(has_duration())
+        .selectExpr(*keys, "stack(2, valid_from, 1, 1, valid_to, -1, 0) AS (time, opened, starts)")
+        .withColumn("never", F.isnull("time"))
+    )
+    ordering = sampled_ordering(boundaries, keys, ["never", "time"])
+    steps = boundaries.groupBy(*keys, *ordering.order).agg(
+        F.sum("opened").alias("opened"), F.sum("starts").alias("starts")
+    )
+    turns = (
+        with_running(steps, ordering, open_before=sum_before("opened"), started=sum_before("starts"))
+        .withColumn("covered", F.expr("open_before + opened > 0"))
+        .where("covered != (open_before > 0)")
     )
+    spells = collapse_runs(turns, ordering, ["covered"], carry=["time", "started"]).where("covered")
+    return spells.selectExpr(*keys, "time AS valid_from", "next.time AS valid_to", "next.started - started AS intervals")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,25 +12,20 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def struct_of(expressions: Iterable[str]) -> str:
-    """The SQL text of a struct. Structs compare field by field, with nulls lowest and equal to each other."""
-    return f"struct({', '.join(expressions)})"
+def aliased(columns: Mapping[str, Column]) -> list[Column]:
+    """The columns under their names, for ``select`` or ``agg``."""
+    return [column.alias(name) for name, column in columns.items()]
 
 
-def all_present(columns: Iterable[str]) -> str:
-    """The SQL condition that none of the columns is null."""
-    return f"({' AND '.join(f'{name} IS NOT NULL' for name in columns)})"
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **totals: Column) -> DataFrame:
+    """Keep each key's row that is greatest by ``order`` (nulls lowest), and add any ``totals`` over its rows.
 
-
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
-    """Keep each key's row that is greatest by the ``order`` expressions (nulls lowest), and add any ``totals``.
-
-    This is an aggregation rather than a ranking window, so a hot key shrinks to one row per task before the shuffle.
+    This is an aggregation and not a ranking window, so a hot key shrinks to one row per task before the shuffle.
     """
-    values = struct_of(name for name in rows.columns if name not in keys)
-    latest = F.expr(f"max_by({values}, {struct_of(order)}) AS _latest")
-    grouped = rows.groupBy(*keys).agg(latest, *(total.alias(name) for name, total in totals.items()))
-    return grouped.selectExpr(*(name if name in keys else f"_latest.{name}" for name in rows.columns), *totals)
+    columns = rows.columns
+    latest = F.max_by(F.struct(*(name for name in columns if name not in keys)), F.struct(*order))
+    grouped = rows.groupBy(*keys).agg(latest.alias("_latest"), *aliased(totals))
+    return grouped.select(*(name if name in keys else f"_latest.{name}" for name in columns), *totals)
 
 
 def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -40,9 +35,10 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
     later relies on the join's partitioning. Aggregating by the same keys, before or after, would spoil that.
     Joining on a hash of the keys as well gives the join shuffles of its own. Small facts are still broadcast.
     """
-    theirs = [f"_fact_{key}" for key in keys]
-    same = [f"xxhash64({', '.join(keys)}) = xxhash64({', '.join(theirs)})", *map("{} <=> {}".format, keys, theirs)]
-    return rows.join(facts.withColumnsRenamed(dict(zip(keys, theirs))), F.expr(" AND ".join(same)), how).drop(*theirs)
+    renamed = {key: f"_fact_{key}" for key in keys}
+    same_hash = F.xxhash64(*keys) == F.xxhash64(*renamed.values())
+    same_keys = [F.equal_null(key, fact_key) for key, fact_key in renamed.items()]
+    return rows.join(facts.withColumnsRenamed(renamed), [same_hash, *same_keys], how).drop(*renamed.values())
 
 
 def broadcast_if_few(narrow_rows: DataFrame, row_count: int) -> DataFrame:

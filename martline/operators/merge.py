@@ -20,41 +20,39 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martline.operators.changes import ALTERS_ROW, IS_INSERT, IS_NEW_HALF, IS_REMOVAL
-from martline.operators.keyed import all_present, latest_per_key, lookup, stack, struct_of
+from martline.functions.logic import all_present
+from martline.operators.changes import ACTION, alters_row, is_insert, is_new_half, is_removal
+from martline.operators.keyed import latest_per_key, lookup, stack
 
-# An edit has the table's columns, its kind, and the number of table rows that it affects, if that is known.
+# An edit has the table's columns, its kind and, for a merged update or delete, the number of rows that it meets.
 EDIT = "_edit"
-AFFECTED = "_affected"
+MATCHED_ROWS = "_matched_rows"
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
 
-# Rows and edits carry a version. An edit affects the rows of earlier versions only.
+# Stored rows and edits carry a version. An edit affects the rows of earlier versions only.
 VERSION = "_version"
 
-IS_MATCHED = f"({AFFECTED} IS NOT NULL)"
 
+def is_edit(kind: str) -> Column:
+    """True for the edits of one kind."""
+    return F.col(EDIT) == kind
 
-def key_counts(target: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that are in the table, each with its number of rows as ``AFFECTED``."""
-    return target.where(all_present(keys)).groupBy(*keys).agg(F.expr(f"count(*) AS {AFFECTED}"))
 
+def as_edits(rows: DataFrame, kind: Column | str) -> DataFrame:
+    """Edits that are made without looking at the table: add the rows, or remove whatever their keys hold."""
+    return rows.withColumns({EDIT: F.lit(kind), MATCHED_ROWS: F.lit(None).cast("bigint")})
 
-def effective_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The changes that do something to the target as it is. ``IS_MATCHED`` tells whether their key is in it."""
-    matched = lookup(changes.where(f"{IS_INSERT} OR {IS_REMOVAL}"), key_counts(target, keys), keys)
-    return matched.where(f"if({IS_MATCHED}, {ALTERS_ROW}, {IS_INSERT})")
 
-
-def _edits(rows: DataFrame, columns: Sequence[str], kind: str) -> DataFrame:
-    return rows.selectExpr(*columns, f"{kind} AS {EDIT}", f"if({kind} = '{INSERT}', 1, {AFFECTED}) AS {AFFECTED}")
+def replacing_edits(rows: DataFrame) -> DataFrame:
+    """Edits that put ``rows`` in the place of whatever their keys hold."""
+    return as_edits(rows, F.explode(F.lit([DELETE, INSERT])))
 
 
-def insert_edits(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Edits that add all the rows."""
-    return rows.selectExpr(*columns, f"'{INSERT}' AS {EDIT}", f"1L AS {AFFECTED}")
+def _key_counts(target: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return target.where(all_present(keys)).groupBy(*keys).agg(F.count("*").alias(MATCHED_ROWS))
 
 
 def batch_edits(
@@ -67,15 +65,21 @@ def batch_edits(
     """Match all changes against the target as it was before them, as one MERGE statement does.
 
     Every unmatched INSERT adds a row, repeats included. If several changes would overwrite or remove one key, the
-    last by ``sequence`` decides, or the job fails if ``on_conflict`` is "error".
+    last by ``sequence`` decides, or the job fails if ``on_conflict`` is "error". ``sequence`` must not tie.
     """
-    effective = effective_changes(target, changes, keys)
-    deciding = latest_per_key(effective.where(IS_MATCHED), keys, sequence, _rivals=F.count("*"))
-    kind = f"if({IS_INSERT}, '{UPDATE}', '{DELETE}')"
+    is_new = F.isnull(MATCHED_ROWS)
+    # The changes of a matched key compete in one group, while each new row is a group of its own.
+    rivals = (
+        lookup(changes.where(is_insert() | is_removal()), _key_counts(target, keys), keys)
+        .where(F.when(is_new, is_insert()).otherwise(alters_row()))
+        .select(*target.columns, *sequence, ACTION, MATCHED_ROWS, F.when(is_new, F.struct(*sequence)).alias("_apart"))
+    )
+    deciding = latest_per_key(rivals, [*keys, "_apart"], sequence, _rivals=F.count("*"))
+    kind = F.when(is_new, INSERT).when(is_insert(), UPDATE).otherwise(DELETE)
     if on_conflict == "error":
-        kind = f"if(_rivals > 1, raise_error('Several changes alter ' || to_json({struct_of(keys)})), {kind})"
-    added = insert_edits(effective.where(f"NOT {IS_MATCHED}"), target.columns)
-    return added.unionByName(_edits(deciding, target.columns, kind))
+        message = F.concat(F.lit("Several changes alter "), F.to_json(F.struct(*keys)))
+        kind = F.when(F.col("_rivals") > 1, F.raise_error(message)).otherwise(kind)
+    return deciding.select(*target.columns, kind.alias(EDIT), MATCHED_ROWS)
 
 
 def sequential_edits(target: DataFrame, changes: DataFrame, keys: Sequence[str], sequence: Sequence[str]) -> DataFrame:
@@ -84,29 +88,35 @@ def sequential_edits(target: DataFrame, changes: DataFrame, keys: Sequence[str],
     Nothing is looped over. A key's last removal wipes out everything before it, and of the INSERTs after it the
     last update stands or, if there is none and the key is gone, the first new row.
     """
-    step = struct_of(sequence)
-    values = struct_of(name for name in target.columns if name not in keys)
-    keyed = changes.where(f"{all_present(keys)} AND ({IS_INSERT} OR {IS_REMOVAL})")
-    last_removals = keyed.where(IS_REMOVAL).groupBy(*keys).agg(F.expr(f"max({step}) AS _removal"))
+    step = F.struct(*sequence)
+    values = F.struct(*(name for name in target.columns if name not in keys))
+    keyed = changes.where(all_present(keys) & (is_insert() | is_removal()))
+    last_removals = keyed.where(is_removal()).groupBy(*keys).agg(F.max(step).alias("_removal"))
     outcomes = (
         lookup(keyed, last_removals, keys)
-        .where(f"_removal IS NULL OR {step} >= _removal")
+        .where(F.isnull("_removal") | (step >= F.col("_removal")))
         .groupBy(*keys)
         .agg(
-            F.expr(f"any({IS_REMOVAL}) AS _removed"),
-            F.expr(f"max_by({values}, {step}) FILTER (WHERE {IS_NEW_HALF}) AS _last_update"),
-            F.expr(f"min_by({values}, {step}) FILTER (WHERE {IS_INSERT}) AS _first_insert"),
+            F.bool_or(is_removal()).alias("_removed"),
+            F.max_by(values, F.when(is_new_half(), step)).alias("_last_update"),
+            F.min_by(values, F.when(is_insert(), step)).alias("_first_insert"),
         )
-        .join(key_counts(target, keys), list(keys), "left")
+        .join(_key_counts(target, keys), list(keys), "left")
     )
-    kinds = f"""array_compact(array(
-        if({IS_MATCHED} AND _removed, '{DELETE}', NULL),
-        if({IS_MATCHED} AND NOT _removed AND _last_update IS NOT NULL, '{UPDATE}', NULL),
-        if((_removed OR NOT {IS_MATCHED}) AND _first_insert IS NOT NULL, '{INSERT}', NULL)))"""
-    decided = outcomes.selectExpr("*", "nvl(_last_update, _first_insert) AS _values", f"explode({kinds}) AS _kind")
-    columns = [name if name in keys else f"_values.{name}" for name in target.columns]
-    keyless = changes.where(f"NOT {all_present(keys)} AND {IS_INSERT}")
-    return _edits(decided, columns, "_kind").unionByName(insert_edits(keyless, target.columns))
+    was_there, removed = F.isnotnull(MATCHED_ROWS), F.col("_removed")
+    stays = was_there & ~removed
+    kinds = F.array(
+        F.when(was_there & removed, DELETE),
+        F.when(stays & F.isnotnull("_last_update"), UPDATE),
+        F.when(~stays & F.isnotnull("_first_insert"), INSERT),
+    )
+    decided = (
+        outcomes.withColumns({"_values": F.coalesce("_last_update", "_first_insert"), EDIT: F.explode(kinds)})
+        .where(F.isnotnull(EDIT))
+        .select(*keys, "_values.*", EDIT, MATCHED_ROWS)
+    )
+    keyless = changes.where(~all_present(keys) & is_insert()).select(*target.columns)
+    return as_edits(keyless, INSERT).unionByName(decided)
 
 
 def first_arrival_edits(target: DataFrame, rows: DataFrame, keys: Sequence[str], batch: str) -> DataFrame:
@@ -114,41 +124,43 @@ def first_arrival_edits(target: DataFrame, rows: DataFrame, keys: Sequence[str],
 
     A key that the target lacks gets all its rows from the first batch that has it, and none from later ones.
     """
-    sightings = stack([rows.select(*keys, batch), target.selectExpr(*keys, "true AS _known")]).where(all_present(keys))
-    firsts = sightings.groupBy(*keys).agg(F.min(batch).alias(batch), F.expr("count(_known) = 0 AS _new"))
-    added = lookup(rows.where(all_present(keys)), firsts.where("_new").drop("_new"), [*keys, batch], "left_semi")
-    return insert_edits(added.unionByName(rows.where(f"NOT {all_present(keys)}")), target.columns)
+    has_key = all_present(keys)
+    sightings = stack([rows.select(*keys, batch), target.select(*keys, F.lit(True).alias("_known"))]).where(has_key)
+    # Only keys that turn some rows away are joined back, and in a feed of new rows they are few.
+    contested = (
+        sightings.groupBy(*keys)
+        .agg(F.min(batch).alias("_first"), F.max(batch).alias("_last"), F.bool_or("_known").alias("_known"))
+        .where("_known OR _first < _last")
+    )
+    is_first = F.isnull("_first") | (F.col(batch) == F.col("_first"))
+    added = lookup(rows, contested, keys).where(F.isnull("_known") & is_first)
+    return as_edits(added.select(*target.columns), INSERT)
 
 
 def upsert_edits(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Type 1 upsert of one row per key: overwrite the key's rows if it has any, else add the row."""
-    matched = rows.join(key_counts(target, keys), list(keys), "left")
-    return _edits(matched, target.columns, f"if({IS_MATCHED}, '{UPDATE}', '{INSERT}')")
-
-
-def delete_edits(rows: DataFrame) -> DataFrame:
-    """Edits that remove whatever the keys of ``rows`` hold, without looking at the table."""
-    return rows.selectExpr("*", f"'{DELETE}' AS {EDIT}", f"CAST(NULL AS bigint) AS {AFFECTED}")
-
-
-def replacing_edits(rows: DataFrame) -> DataFrame:
-    """Edits that put ``rows`` in the place of whatever their keys hold, without looking at the table."""
-    return rows.selectExpr("*", f"stack(2, '{INSERT}', 1L, '{DELETE}', NULL) AS ({EDIT}, {AFFECTED})")
+    kind = F.when(F.isnull(MATCHED_ROWS), INSERT).otherwise(UPDATE)
+    matched = rows.join(_key_counts(target, keys), list(keys), "left")
+    return matched.select(*target.columns, kind.alias(EDIT), MATCHED_ROWS)
 
 
 def overlay_edits(rows: DataFrame, edits: DataFrame, keys: Sequence[str], updated: Sequence[str]) -> DataFrame:
     """Drop the rows that a later version deletes, and overwrite the ``updated`` columns of those it updates."""
-    verdicts = [f"max({VERSION}) FILTER (WHERE {EDIT} = '{DELETE}') AS _deleted"]
+    version = F.col(VERSION)
+    verdicts = [F.max(F.when(is_edit(DELETE), version)).alias("_deleted_in")]
+    if updated:
+        verdicts.append(F.max(F.when(is_edit(UPDATE), F.struct(VERSION, *updated))).alias("_update"))
+    newest = edits.where(~is_edit(INSERT)).groupBy(*keys).agg(*verdicts)
+    kept = lookup(rows, newest, keys).where(F.isnull("_deleted_in") | (F.col("_deleted_in") <= version))
     if updated:
-        verdicts.append(f"max({struct_of([VERSION, *updated])}) FILTER (WHERE {EDIT} = '{UPDATE}') AS _update")
-    newest = edits.where(f"{EDIT} != '{INSERT}'").groupBy(*keys).agg(*map(F.expr, verdicts))
-    kept = lookup(rows, newest, keys).where(f"_deleted IS NULL OR _deleted <= {VERSION}")
-    overwritten = {name: f"if(_update.{VERSION} > {VERSION}, _update.{name}, {name}) AS {name}" for name in updated}
-    return kept.selectExpr(*(overwritten.get(name, name) for name in rows.columns))
+        is_overwritten = F.col("_update")[VERSION] > version
+        values = F.when(is_overwritten, F.col("_update")).otherwise(F.struct(VERSION, *updated))
+        kept = kept.withColumns({name: values[name] for name in updated})
+    return kept.drop("_deleted_in", "_update")
 
 
 def apply_edits(target: DataFrame, edits: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The whole table after one set of edits, for callers that keep their tables outside a ``Store``."""
     values = [name for name in target.columns if name not in keys]
     kept = overlay_edits(target.withColumn(VERSION, F.lit(0)), edits.withColumn(VERSION, F.lit(1)), keys, values)
-    return kept.drop(VERSION).unionByName(edits.where(f"{EDIT} = '{INSERT}'").select(*target.columns))
+    return kept.drop(VERSION).unionByName(edits.where(is_edit(INSERT)).select(*target.columns))

@@ -5,114 +5,118 @@ Each slice of a group is a window of its own, and the slices are stitched togeth
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from martline.operators.keyed import lookup, struct_of
-from martline.operators.slices import SLICE, Ordering, sample_cuts
+from martline.operators.keyed import lookup
+from martline.operators.slices import Ordering, sample_cuts
+
+_SLICE = "_slice"
+
+
+def _rows_passed(groups: Sequence[str], order: Sequence[str], backwards: bool) -> WindowSpec:
+    """All earlier rows, or all later ones. These are reached by sorting backwards: a shrinking frame is quadratic."""
+    direction = F.desc if backwards else F.asc
+    return Window.partitionBy(*groups).orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
 
 
 @dataclass(frozen=True)
 class Running:
-    """An ``aggregate`` of ``value`` over the rows strictly before, or strictly after, each row of a group.
+    """An ``aggregate`` of ``value`` over the rows strictly before, or strictly ``after``, each row of a group.
 
-    ``combine`` is the SQL that makes one result of two partial ones.
+    ``combine`` makes one result of two partial ones.
     """
 
-    value: str
-    aggregate: str
-    combine: str
+    value: Column | str
+    aggregate: Callable[[Column | str], Column]
+    combine: Callable[[Column, Column], Column]
     after: bool = False
 
+    def over(self, groups: Sequence[str], order: Sequence[str]) -> Column:
+        """The aggregate as a window function."""
+        return self.aggregate(self.value).over(_rows_passed(groups, order, self.after))
+
+
+def _add(one: Column, other: Column) -> Column:
+    return F.coalesce(one, F.lit(0)) + F.coalesce(other, F.lit(0))
 
-def sum_before(value: str) -> Running:
+
+def sum_before(value: Column | str) -> Running:
     """The sum over the earlier rows; 0 if there are none."""
-    return Running(value, "sum", "nvl({}, 0) + nvl({}, 0)")
+    return Running(value, F.sum, _add)
 
 
-def sum_after(value: str) -> Running:
+def sum_after(value: Column | str) -> Running:
     """The sum over the later rows; 0 if there are none."""
-    return Running(value, "sum", "nvl({}, 0) + nvl({}, 0)", after=True)
+    return Running(value, F.sum, _add, after=True)
 
 
-def max_before(value: str) -> Running:
+def max_before(value: Column | str) -> Running:
     """The greatest non-null value in the earlier rows."""
-    return Running(value, "max", "greatest({}, {})")
+    return Running(value, F.max, F.greatest)
 
 
-def min_after(value: str) -> Running:
+def min_after(value: Column | str) -> Running:
     """The least non-null value in the later rows."""
-    return Running(value, "min", "least({}, {})", after=True)
-
-
-def _window(groups: Sequence[str], order: Sequence[str], frame: str = "") -> str:
-    return f"(PARTITION BY {', '.join(groups)} ORDER BY {', '.join(order)} {frame})"
-
-
-def _rows_passed(groups: Sequence[str], order: Sequence[str], backwards: bool) -> str:
-    """A growing frame. Later rows are reached by sorting backwards, as a shrinking frame takes quadratic time."""
-    direction = "DESC" if backwards else "ASC"
-    return _window(groups, [f"{name} {direction}" for name in order], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+    return Running(value, F.min, F.least, after=True)
 
 
 def with_running(rows: DataFrame, ordering: Ordering, **measures: Running) -> DataFrame:
     """Add one column per measure. The rows are shuffled once; what other slices contribute is joined on."""
-    columns, groups = rows.columns, list(ordering.keys)
-    if ordering.with_slice:
-        groups.append(SLICE)
-        rows = ordering.with_slice(rows)
-        rows = lookup(rows, _other_slices(rows, ordering, measures), groups)
-
-    def running(name: str, measure: Running) -> str:
-        own = f"{measure.aggregate}({measure.value}) OVER {_rows_passed(groups, ordering.order, measure.after)}"
-        return f"{measure.combine.format(own, f'_other_{name}' if ordering.with_slice else 'NULL')} AS {name}"
-
-    return rows.selectExpr(*columns, *(running(name, measure) for name, measure in measures.items()))
+    if ordering.slice is None:
+        groups, elsewhere = ordering.keys, dict.fromkeys(measures, F.lit(None))
+    else:
+        groups, elsewhere = [*ordering.keys, _SLICE], {name: F.col(f"_elsewhere.{name}") for name in measures}
+        sliced = rows.withColumn(_SLICE, ordering.slice)
+        rows = lookup(sliced, _other_slices(sliced, ordering, measures), groups)
+    results = {
+        name: measure.combine(measure.over(groups, ordering.order), elsewhere[name])
+        for name, measure in measures.items()
+    }
+    return rows.withColumns(results).drop(_SLICE, "_elsewhere")
 
 
-def _other_slices(rows: DataFrame, ordering: Ordering, measures: dict[str, Running]) -> DataFrame:
+def _other_slices(sliced: DataFrame, ordering: Ordering, measures: dict[str, Running]) -> DataFrame:
     """One row per slice, with each measure taken over the slices of its group that come before or after it."""
+    only_hot = ordering.is_hot is not None
     totals = (
-        rows.where(ordering.hot or "true")
-        .groupBy(*ordering.keys, SLICE)
-        .agg(*(F.expr(f"{measure.aggregate}({measure.value}) AS {name}") for name, measure in measures.items()))
-    )
-    passed = (
-        f"{measure.aggregate}({name}) OVER {_rows_passed(ordering.keys, [SLICE], measure.after)} AS _other_{name}"
-        for name, measure in measures.items()
+        (sliced.where(ordering.is_hot) if only_hot else sliced)
+        .groupBy(*ordering.keys, _SLICE)
+        .agg(*(measure.aggregate(measure.value).alias(name) for name, measure in measures.items()))
     )
-    others = totals.selectExpr(*ordering.keys, SLICE, *passed)
-    return F.broadcast(others) if ordering.hot else others
+    across = (replace(each, value=name).over(ordering.keys, [_SLICE]).alias(name) for name, each in measures.items())
+    others = totals.select(*ordering.keys, _SLICE, F.struct(*across).alias("_elsewhere"))
+    # The number of hot slices is bounded, whatever the size of the data.
+    return F.broadcast(others) if only_hot else others
 
 
-def nulls_last(*columns: str) -> list[str]:
-    """Sort expressions under which nulls follow everything else in each of the columns."""
-    return [expression for name in columns for expression in (f"isnull({name})", name)]
-
-
-def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``position``: 1 plus the number of rows that sort strictly before the row. Ties share a position.
+def with_position(rows: DataFrame, place: Column) -> DataFrame:
+    """Add ``position``: 1 plus the number of rows whose struct ``place`` is smaller. Ties share a position.
 
     The rows are shuffled once. Those equal to a cut point form a slice of their own, with an odd number. Any
     frequent value is such a point, and since its rows all tie, they need not meet in one task.
     """
-    place = struct_of(f"{expression} AS _{index}" for index, expression in enumerate(order))
-    cuts = sample_cuts(rows, place)
-    is_cut_point = F.get(cuts.literal(cuts.points), F.expr(f"{SLICE} - 1")).eqNullSafe(F.expr(place))
-    sliced = cuts.count_passed(rows).withColumn(SLICE, F.expr(f"2 * {SLICE}") - is_cut_point.cast("int"))
-    sizes = dict(sliced.groupBy(SLICE).count().collect())
-    rows_before = list(accumulate((sizes.get(number, 0) for number in range(2 * len(cuts.points))), initial=0))
-    share = f"if({SLICE} % 2 = 1, spark_partition_id(), 0) AS _share"
-    position = f"from_json('{rows_before}', 'array<bigint>')[{SLICE}] + rank() OVER {_window([SLICE, '_share'], order)}"
-    return sliced.selectExpr("*", share).selectExpr(*rows.columns, f"{position} AS position")
+    cuts = sample_cuts(rows, rows.count(), place)
+    number = F.col(_SLICE)
+    is_cut_point = cuts.point(number - 1).eqNullSafe(cuts.place)
+    sliced = rows.withColumn(_SLICE, cuts.passed()).withColumn(_SLICE, 2 * number - is_cut_point.cast("int"))
+
+    sizes = dict(sliced.groupBy(_SLICE).count().collect())
+    offsets = list(accumulate((sizes.get(index, 0) for index in range(2 * len(cuts.points))), initial=0))
+    rows_before = F.get(F.from_json(F.lit(json.dumps(offsets)), "array<bigint>"), number)
+
+    salted = sliced.withColumn("_salt", F.when(number % 2 == 1, F.spark_partition_id()))
+    rank_in_slice = F.rank().over(Window.partitionBy(_SLICE, "_salt").orderBy(place))
+    return salted.select(*rows.columns, (rows_before + rank_in_slice).alias("position"))
 
 
 def sorted_across_files(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Arrange the rows so that the files they are written to, read in name order, hold them sorted.
+    """Arrange the rows so that the files they are written to, read in name order, hold them sorted, nulls last.
 
     Ties are broken by the partition that a row comes from, which lets a frequent value fill many files.
     """
@@ -126,30 +130,32 @@ def collapse_runs(rows: DataFrame, ordering: Ordering, values: Sequence[str], ca
     The struct column ``next`` holds the ``carry`` columns of the row that starts the following run, and is null
     in a group's last run.
     """
-    state, carried, groups = struct_of(values), struct_of(carry), list(ordering.keys)
-    if ordering.with_slice:
-        groups.append(SLICE)
-        rows = ordering.with_slice(rows)
-    in_slice = _window(groups, ordering.order)
+    state, carried, groups = F.struct(*values), F.struct(*carry), ordering.keys
+    if ordering.slice is not None:
+        rows, groups = rows.withColumn(_SLICE, ordering.slice), [*ordering.keys, _SLICE]
+    in_order = Window.partitionBy(*groups).orderBy(*ordering.order)
     starts = (
-        rows.selectExpr("*", f"lag({state}) OVER {in_slice} AS _before")
-        .where(f"_before IS DISTINCT FROM {state}")
-        .selectExpr("*", "_before IS NULL AS _first", f"lead({carried}) OVER {in_slice} AS next")
+        rows.withColumn("_before", F.lag(state).over(in_order))
+        .where(~state.eqNullSafe(F.col("_before")))
+        .withColumn("next", F.lead(carried).over(in_order))
     )
-    if ordering.with_slice:
+    if ordering.slice is not None:
         starts = _stitch_runs(starts, ordering, state, carried)
-    return starts.drop(SLICE, "_before", "_first", "_continues")
+    return starts.drop("_before")
 
 
-def _stitch_runs(starts: DataFrame, ordering: Ordering, state: str, carried: str) -> DataFrame:
-    """Join up runs that cross a cut. Only the first and last run of each slice meet; the others stay apart."""
-    groups = [*ordering.keys, SLICE]
-    continues = f"_first AND lag({state}) OVER {_window(groups, ordering.order)} <=> {state}"
-    ends_earlier_run = f"if(_continues, next, {carried})"
-    nearest_end = f"last({ends_earlier_run}) IGNORE NULLS OVER {_rows_passed(groups, ordering.order, backwards=True)}"
+def _stitch_runs(starts: DataFrame, ordering: Ordering, state: Column, carried: Column) -> DataFrame:
+    """Join up runs that cross a cut. Only the first and last run of each slice meet, under a null slice."""
+    groups = [*ordering.keys, _SLICE]
+    is_first, is_last = F.isnull("_before"), F.isnull("next")
+    state_before_cut = F.lag(state).over(Window.partitionBy(*groups).orderBy(*ordering.order))
+    # A row that merely continues a run does not end it; whatever follows that row does.
+    ending = F.when(F.col("_continues"), F.col("next")).otherwise(carried)
+    nearest_ending = F.last(ending, ignorenulls=True).over(_rows_passed(groups, ordering.order, backwards=True))
     return (
-        starts.withColumn(SLICE, F.expr(f"if(_first OR next IS NULL, NULL, {SLICE})"))
-        .withColumn("_continues", F.expr(continues))
-        .withColumn("next", F.expr(f"nvl(next, {nearest_end})"))
+        starts.withColumn(_SLICE, F.when(~is_first & ~is_last, F.col(_SLICE)))
+        .withColumn("_continues", is_first & state.eqNullSafe(state_before_cut))
+        .withColumn("next", F.coalesce("next", nearest_ending))
         .where("NOT _continues")
+        .drop(_SLICE, "_continues")
     )

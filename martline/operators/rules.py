@@ -1,43 +1,48 @@
 """Named validation rules with SQL's three outcomes: a record passes, fails, or is undecided because of a null.
 
 A load takes the records that pass every rule and dead-letters those that fail one. An undecided record is
-neither loaded nor rejected, unless the rule is made ``strict``. Everything here is SQL text, so that a rule can be
-used on rows and, with ``record``, on the elements of an array alike.
+neither loaded nor rejected, unless the rule is made ``strict``. A rule reads its field from the row or, given a
+``record``, from that struct, so it also works on the elements of an array.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from martline.functions.logic import all_of, is_true
+
 
 @dataclass(frozen=True)
 class Rule:
-    """A ``test`` in which ``{}`` stands for ``field``, and the ``reason`` that a failing record is rejected with."""
+    """A ``test`` of one ``field``, and the ``reason`` that a failing record is rejected with."""
 
     field: str
-    test: str
+    test: Callable[[Column], Column]
     reason: str
 
-    def outcome(self, record: str | None = None) -> str:
-        """True, false or null, for the struct ``record`` or else for the row itself."""
-        return f"({self.test.format(f'{record}.{self.field}' if record else self.field)})"
+    def outcome(self, record: Column | None = None) -> Column:
+        """True, false or null."""
+        return self.test(F.col(self.field) if record is None else record[self.field])
 
     def strict(self) -> Rule:
         """The same rule, but failed by a record that would be undecided."""
-        return Rule(self.field, f"({self.test}) IS TRUE", self.reason)
+        return Rule(self.field, lambda value: is_true(self.test(value)), self.reason)
 
 
 def required(field: str, reason: str) -> Rule:
     """The rule that a field has a value."""
-    return Rule(field, "{} IS NOT NULL", reason)
+    return Rule(field, F.isnotnull, reason)
 
 
-def passes(rules: Sequence[Rule], record: str | None = None) -> str:
+def passes(rules: Sequence[Rule], record: Column | None = None) -> Column:
     """True if the record passes every rule, false if it fails one, and otherwise null."""
-    return f"({' AND '.join(rule.outcome(record) for rule in rules)})"
+    return all_of(rule.outcome(record) for rule in rules)
 
 
-def first_failure(rules: Sequence[Rule], record: str | None = None) -> str:
+def first_failure(rules: Sequence[Rule], record: Column | None = None) -> Column:
     """The reason of the first rule that the record fails; null if it fails none."""
-    return f"CASE {' '.join(f'WHEN NOT {rule.outcome(record)} THEN {rule.reason!r}' for rule in rules)} END"
+    return F.coalesce(*(F.when(~rule.outcome(record), rule.reason) for rule in rules))

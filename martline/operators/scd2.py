@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martline.functions.logic import all_present, any_of, is_true
 from martline.operators.intervals import join_covering, sweep_starts
-from martline.operators.keyed import all_present, latest_per_key, lookup, stack, struct_of
-from martline.operators.merge import AFFECTED, DELETE, EDIT, INSERT
+from martline.operators.keyed import latest_per_key, lookup, stack
+from martline.operators.merge import DELETE, INSERT, as_edits
 from martline.operators.ordered import collapse_runs
 from martline.operators.slices import hourly_ordering
 
@@ -37,58 +38,66 @@ class Dimension:
         return [*self.snapshot_columns, "valid_to", "is_current"]
 
 
-def _as_versions(snapshots: DataFrame, dimension: Dimension, valid_to: str, *extra: str) -> DataFrame:
-    validity = f"{valid_to} AS valid_to", f"{valid_to} IS NULL AS is_current"
-    return snapshots.selectExpr(*dimension.snapshot_columns, *validity, *extra)
+def _never() -> Column:
+    return F.lit(None).cast("timestamp_ntz")
 
 
-def open_versions(snapshots: DataFrame, dimension: Dimension, *extra: str) -> DataFrame:
-    """Every snapshot as a current version, with any ``extra`` columns."""
-    return _as_versions(snapshots, dimension, "CAST(NULL AS timestamp_ntz)", *extra)
+def open_versions(snapshots: DataFrame) -> DataFrame:
+    """Every snapshot as a current version."""
+    return snapshots.withColumns({"valid_to": _never(), "is_current": F.lit(True)})
 
 
 def latest_snapshots(snapshots: DataFrame, dimension: Dimension, ties: Sequence[str]) -> DataFrame:
-    """Each entity's latest snapshot, by business time (null is oldest) and then by ``ties``."""
-    keyed = snapshots.where(all_present([dimension.key])).selectExpr(*dimension.snapshot_columns, *ties)
-    return latest_per_key(keyed, [dimension.key], ["valid_from", *ties], snapshots=F.expr("count(*)"))
+    """Each entity's latest snapshot, by business time (null is oldest) and then by ``ties``, and their number."""
+    keyed = snapshots.where(F.isnotnull(dimension.key)).select(*dimension.snapshot_columns, *ties)
+    return latest_per_key(keyed, [dimension.key], ["valid_from", *ties], snapshots=F.count("*"))
 
 
-def snapshot_edits(history: DataFrame, snapshots: DataFrame, dimension: Dimension, ties: Sequence[str]) -> DataFrame:
-    """The edits that loading one batch of snapshots makes to the history.
+def _load_steps(history: DataFrame, latest: DataFrame, dimension: Dimension) -> DataFrame:
+    """One row per current version that a ``snapshot`` has ``expired``, and one without for each that opens a version.
 
-    An entity's latest snapshot expires the current versions that it differs from, and opens a version if none
-    remains. A null on either side is no difference. Snapshots without a key always open a version. An expiry is a
-    delete of the current row and an insert of the closed one.
+    One pass over the history finds both. A snapshot meets the versions that it leaves standing in one group, and
+    opens a version if it is alone there. Expired versions form groups of their own, apart for each partition.
     """
-    key, snapshot = dimension.key, f"{struct_of(dimension.snapshot_columns)} AS _new"
-    latest = latest_snapshots(snapshots, dimension, ties).selectExpr(key, snapshot)
-    differs = f"({' OR '.join(f'{name} != _new.{name}' for name in dimension.tracked)}) IS TRUE"
-    compared = lookup(history.where("is_current"), latest, [key], "inner").selectExpr(
-        "_new",
-        f"NOT {differs} AS _stands",
-        f"if({differs}, {struct_of([*dimension.columns, 'spark_partition_id()'])}, NULL) AS _expired",
+    differs = is_true(any_of(F.col(name) != F.col(f"snapshot.{name}") for name in dimension.tracked))
+    compared = lookup(history.where("is_current"), latest, [dimension.key], "inner").select(
+        "snapshot",
+        F.when(differs, F.struct(*dimension.columns)).alias("expired"),
+        F.when(differs, F.spark_partition_id()).alias("salt"),
     )
-    # One pass over the history serves both steps. Each snapshot meets the versions that stand in one group, while
-    # expired versions stay apart, even copies of one row from different partitions.
-    outcomes = (
-        stack([compared, latest.select("_new")])
-        .groupBy("_new", "_expired")
-        .agg(F.expr("count(*) AS _copies"), F.expr("count_if(_stands) AS _standing"))
-        .where("_standing = 0")
+    return (
+        stack([compared, latest.select("snapshot")])
+        .groupBy("snapshot", "expired", "salt")
+        .agg(F.count("*").alias("copies"))
+        .where("expired IS NOT NULL OR copies = 1")
+        .select("snapshot", "expired", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
     )
-    keyless = snapshots.where(f"{key} IS NULL").selectExpr(snapshot, "1 AS _copies")
 
-    def edit(row: str, valid_to: str, is_current: bool, kind: str) -> str:
-        values = (f"{row}.{name}" for name in dimension.snapshot_columns)
-        return struct_of([*values, f"{valid_to} AS valid_to", f"{is_current} AS is_current", f"'{kind}' AS {EDIT}"])
 
-    opening = edit("_new", "NULL", True, INSERT)
-    expiry = f"{edit('_expired', '_expired.valid_to', True, DELETE)}, {edit('_expired', '_new.valid_from', False, INSERT)}"
-    return (
-        stack([outcomes, keyless])
-        .withColumn("_copy", F.expr("explode(sequence(1, _copies))"))
-        .selectExpr(f"inline(if(_expired IS NULL, array({opening}), array({expiry})))", f"1L AS {AFFECTED}")
+def snapshot_edits(history: DataFrame, snapshots: DataFrame, dimension: Dimension, ties: Sequence[str]) -> DataFrame:
+    """The edits that loading one batch of snapshots makes to the history.
+
+    An entity's latest snapshot expires the current versions that it differs from, and opens a version if none
+    remains. A null on either side is no difference. Snapshots without a key always open a version.
+
+    An expiry deletes the current row and inserts the closed one. The edits are to be applied by the key,
+    ``is_current`` and the tracked attributes, since current versions that agree in these always expire together.
+    """
+    as_struct = F.struct(*dimension.snapshot_columns).alias("snapshot")
+    latest = latest_snapshots(snapshots, dimension, ties).select(dimension.key, as_struct)
+    keyless = snapshots.where(F.isnull(dimension.key)).select(as_struct)
+
+    snapshot, expired = F.col("snapshot"), F.col("expired")
+    opened = snapshot.withField("valid_to", _never()).withField("is_current", F.lit(True))
+    closed = expired.withField("valid_to", snapshot["valid_from"]).withField("is_current", F.lit(False))
+    versions = (
+        stack([_load_steps(history, latest, dimension), keyless])
+        .select(F.when(expired.isNull(), opened).alias("opened"), "expired", closed.alias("closed"))
+        .unpivot([], ["opened", "expired", "closed"], "_step", "version")
+        .where("version IS NOT NULL")
+        .select("version.*", "_step")
     )
+    return as_edits(versions, F.when(F.col("_step") == "expired", DELETE).otherwise(INSERT)).drop("_step")
 
 
 def preview_snapshots(history: DataFrame, latest: DataFrame, dimension: Dimension) -> DataFrame:
@@ -96,39 +105,50 @@ def preview_snapshots(history: DataFrame, latest: DataFrame, dimension: Dimensio
 
     An entity's current versions are reduced to the range of each attribute, so there may be any number of them.
     """
-    ranges = (
-        f"struct(min({name}) AS low, max({name}) AS high, any({name} IS NULL) AS has_null) AS _{name}"
-        for name in (*dimension.attributes, "valid_from")
+
+    def value_range(name: str) -> Column:
+        bounds = F.min(name).alias("low"), F.max(name).alias("high"), F.bool_or(F.isnull(name)).alias("has_null")
+        return F.struct(*bounds).alias(name)
+
+    def has_other_value(name: str) -> Column:
+        return (F.col(name) != F.col(f"current.{name}.low")) | (F.col(name) != F.col(f"current.{name}.high"))
+
+    def is_null_on_one_side(name: str) -> Column:
+        return F.nvl2(name, f"current.{name}.has_null", F.isnotnull(f"current.{name}.low"))
+
+    ranges = F.struct(*map(value_range, dimension.attributes), F.max("valid_from").alias("newest"))
+    current = history.where("is_current").groupBy(dimension.key).agg(ranges.alias("current"))
+    untracked = [name for name in dimension.attributes if name not in dimension.tracked]
+    verdict = (
+        F.when(F.isnull("current"), "new")
+        .when(any_of(map(has_other_value, dimension.tracked)), "changed")
+        .when(any_of(map(is_null_on_one_side, dimension.tracked)), "hidden_by_null")
     )
-    current = history.where("is_current").groupBy(dimension.key).agg(*map(F.expr, ranges))
-    other_value = "{0} != _{0}.low OR {0} != _{0}.high"
-    null_on_one_side = "if({0} IS NULL, _{0}.low IS NOT NULL, _{0}.has_null)"
-
-    def in_any(names: Sequence[str], *tests: str) -> str:
-        return " OR ".join(test.format(name) for name in names for test in tests)
-
-    verdict = f"""CASE
-        WHEN _valid_from IS NULL THEN 'new'
-        WHEN {in_any(dimension.tracked, other_value)} THEN 'changed'
-        WHEN {in_any(dimension.tracked, null_on_one_side)} THEN 'hidden_by_null'
-        WHEN {in_any(dimension.attributes, other_value, null_on_one_side)} THEN 'untracked_change'
-        ELSE 'unchanged' END"""
-    return latest.join(current, dimension.key, "left").selectExpr(
-        *latest.columns, f"{verdict} AS verdict", "(valid_from < _valid_from.high) IS TRUE AS is_late"
+    for name in untracked:
+        verdict = verdict.when(has_other_value(name) | is_null_on_one_side(name), "untracked_change")
+    return latest.join(current, dimension.key, "left").select(
+        *latest.columns,
+        verdict.otherwise("unchanged").alias("verdict"),
+        is_true(F.col("valid_from") < F.col("current.newest")).alias("is_late"),
     )
 
 
-def build_history(snapshots: DataFrame, dimension: Dimension, ties: Sequence[str]) -> DataFrame:
+def build_history(snapshots: DataFrame, dimension: Dimension, ties: Sequence[Column | str]) -> DataFrame:
     """An unbroken chain of versions per entity from a whole log of snapshots, in business-time order.
 
     Of snapshots at one instant, the greatest by ``ties`` counts. Here null is a value like any other. Snapshots
     without a key or a time have no place in a chain and are left out.
     """
     instant = [dimension.key, "valid_from"]
-    placed = snapshots.where(all_present(instant)).selectExpr(*dimension.snapshot_columns, f"{struct_of(ties)} AS _tie")
-    ordering = hourly_ordering([dimension.key], "valid_from")
-    starts = collapse_runs(latest_per_key(placed, instant, ["_tie"]), ordering, dimension.tracked, ["valid_from"])
-    return _as_versions(starts, dimension, "next.valid_from")
+    one_per_instant = (
+        snapshots.where(all_present(instant))
+        .groupBy(*instant)
+        .agg(F.max_by(F.struct(*dimension.attributes), F.struct(*ties)).alias("attributes"))
+        .select(*instant, "attributes.*")
+    )
+    by_time = hourly_ordering([dimension.key], "valid_from")
+    starts = collapse_runs(one_per_instant, by_time, dimension.tracked, carry=["valid_from"])
+    return starts.selectExpr(*dimension.snapshot_columns, "next.valid_from AS valid_to", "next IS NULL AS is_current")
 
 
 def splice_snapshots(history: DataFrame, snapshots: DataFrame, dimension: Dimension) -> DataFrame:
@@ -136,46 +156,48 @@ def splice_snapshots(history: DataFrame, snapshots: DataFrame, dimension: Dimens
 
     There may be one snapshot per entity and instant. Equal history rows are worked out once and all cut alike.
     """
-    key = dimension.key
-    rows = history.selectExpr(f"{struct_of(dimension.columns)} AS _row")
+    as_snapshot, as_row = F.struct(*dimension.snapshot_columns), F.struct(*dimension.columns)
     closed = history.where("valid_to IS NOT NULL").distinct()
-    points = snapshots.selectExpr(key, "valid_from AS _at", f"{struct_of(dimension.snapshot_columns)} AS _snapshot")
+    points = snapshots.select(dimension.key, F.col("valid_from").alias("_at"), as_snapshot.alias("_snapshot"))
+    # A piece of a row can start where the row itself does, or at one of the snapshots inside it.
     starts = (
-        join_covering(points, closed, [key], "_at")
+        join_covering(points, closed, [dimension.key], "_at")
         .where("_at > valid_from")
-        .selectExpr(f"{struct_of(dimension.columns)} AS _row", f"inline(array({struct_of(dimension.snapshot_columns)}, _snapshot))")
+        .select(as_row.alias("_row"), F.inline(F.array(as_snapshot, "_snapshot")))
         .distinct()
     )
     pieces = (
-        collapse_runs(starts, hourly_ordering(["_row"], "valid_from"), dimension.tracked, ["valid_from"])
-        .selectExpr("*", "nvl(next.valid_from, _row.valid_to) AS valid_to", "_row.is_current")
-        .selectExpr("_row", f"{struct_of(dimension.columns)} AS _piece")
+        collapse_runs(starts, hourly_ordering(["_row"], "valid_from"), dimension.tracked, carry=["valid_from"])
+        .selectExpr("*", "coalesce(next.valid_from, _row.valid_to) AS valid_to", "_row.is_current")
+        .select("_row", as_row.alias("_piece"))
     )
-    return lookup(rows, pieces, ["_row"]).selectExpr("nvl(_piece, _row) AS _row").select("_row.*")
+    spliced = lookup(history.select(as_row.alias("_row")), pieces, ["_row"])
+    return spliced.select(F.coalesce("_piece", "_row").alias("version")).select("version.*")
 
 
 def audit_history(history: DataFrame, key: str) -> DataFrame:
-    """Per entity, count its versions and its faults: wrong flags, bad intervals, overlapping versions and gaps.
-
-    A version overlaps another if it shares its start, starts before an earlier one has ended, or ends after the
-    next start.
-    """
+    """Per entity, count its versions and its faults: wrong flags, bad intervals, overlapping versions and gaps."""
     starts = sweep_starts(
-        history.where(all_present([key])),
+        history.where(F.isnotnull(key)),
         [key],
-        current_versions="is_current",
-        flag_mismatches="is_current != (valid_to IS NULL)",
+        current_versions=F.count_if("is_current"),
+        flag_mismatches=F.count_if(F.col("is_current") != F.isnull("valid_to")),
     )
-    overlaps = """start IS NOT NULL AND (
-        intervals > 1
-        OR reach.never OR reach.time > start
-        OR (ends.never AND next_start IS NOT NULL) OR ends.time > next_start)"""
+    shares_start = F.expr("intervals > 1")
+    starts_within_earlier = F.expr("reach.never OR reach.time > start")
+    ends_within_later = F.expr("(ends.never AND next_start IS NOT NULL) OR ends.time > next_start")
+    overlaps = F.isnotnull("start") & (shares_start | starts_within_earlier | ends_within_later)
+
+    def versions_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("intervals")).otherwise(0))
+
     audited = starts.groupBy(key).agg(
-        F.expr("sum(intervals) AS versions"),
-        F.expr("sum(current_versions) AS current_versions"),
-        F.expr("sum(flag_mismatches) AS flag_mismatches"),
-        F.expr("sum(if(start IS NULL, intervals, 0)) AS bad_intervals"),
-        F.expr(f"sum(if({overlaps}, intervals, 0)) AS overlapping"),
-        F.expr("count_if(NOT reach.never AND reach.time < start) AS gaps"),
+        F.sum("intervals").alias("versions"),
+        F.sum("current_versions").alias("current_versions"),
+        F.sum("flag_mismatches").alias("flag_mismatches"),
+        versions_where(F.isnull("start")).alias("bad_intervals"),
+        versions_where(overlaps).alias("overlapping"),
+        F.count_if(F.expr("NOT reach.never AND reach.time < start")).alias("gaps"),
     )
-    return audited.selectExpr("*", "current_versions = 1 AND flag_mismatches + bad_intervals + overlapping + gaps = 0 AS is_sound")
+    has_no_faults = F.greatest("flag_mismatches", "bad_intervals", "overlapping", "gaps") == 0
+    return audited.withColumn("is_sound", (F.col("current_versions") == 1) & has_no_faults)

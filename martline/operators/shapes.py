@@ -1,41 +1,75 @@
 """The paths and types in JSON documents of unknown structure and depth.
 
 Documents are first reduced to their *shape* by blanking out every value. Most documents share a shape, so they
-can be counted by shape, and only the distinct shapes need to be walked.
+can be counted by shape, and only the distinct shapes need to be parsed and walked.
 """
 
 from __future__ import annotations
 
-import json
-
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_JSON_TYPES = {dict: "object", list: "array", str: "string", int: "number", bool: "boolean", type(None): "null"}
+from martline.functions.variant import DOCUMENT, Json, with_document
+from martline.operators.keyed import stack
+from martline.sources.scratch import materialize
+
+# The string and number tokens of the JSON standard.
+_CHARACTERS = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
+_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?+[0-9]++)?+"
+
+# Each match goes on from the one before and steps over whole keys, so that it never starts inside a string.
+_UP_TO_NEXT_VALUE = rf'\G((?:[^"0-9-]++|"{_CHARACTERS}"\s*+:)*+)(?:("){_CHARACTERS}"|{_NUMBER})'
+
+_TYPE_BY_FIRST_CHARACTER = {
+    "{": "object",
+    "[": "array",
+    '"': "string",
+    "0": "number",
+    "t": "boolean",
+    "f": "boolean",
+    "n": "null",
+}
+
+# Deeper documents take further passes.
+_LEVELS_PER_PASS = 6
+
+
+def shape_of(json_text: Column | str) -> Column:
+    """The text with ``" 0"`` for every string value and `` 0`` for every number.
+
+    Only valid tokens are replaced, so a shape is well-formed exactly if its document is.
+    """
+    return F.regexp_replace(json_text, _UP_TO_NEXT_VALUE, "$1$2 0$2")
 
-# Each match goes on from the one before and steps over whole strings, so that it never starts inside one.
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_UP_TO_STRING_VALUE = rf'\G((?:[^"]++|{_STRING}\s*+:)*+){_STRING}'
-_UP_TO_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)[-+.\dEe]++'
 
+def typed_paths(shapes: DataFrame, column: str) -> DataFrame:
+    """One row per value in the shape ``column``, with its ``path`` and ``json_type`` beside the other columns.
 
-def shape_of(well_formed_json: Column | str) -> Column:
-    """The JSON text with ``""`` in the place of every string value, and ``0`` in that of every number."""
-    return F.regexp_replace(F.regexp_replace(well_formed_json, _UP_TO_STRING_VALUE, '$1""'), _UP_TO_NUMBER, "$1 0")
+    Paths look like ``$.items[].qty``. Containers count as values, and malformed text has none.
+    """
+    roots = {"path": F.lit("$"), "_value": DOCUMENT.read("variant"), "_opened": F.lit(False)}
+    nodes = with_document(shapes, column).where(~DOCUMENT.is_absent()).withColumns(roots).drop(column, DOCUMENT.column)
+    first_character = F.substring(F.to_json("_value"), 1, 1)
+    passes = []
+    while not passes or passes[-1].totals["unopened"]:
+        for _ in range(_LEVELS_PER_PASS):
+            nodes = _one_level_down(nodes)
+        typed = nodes.withColumns({"json_type": first_character, "_value": F.when(~F.col("_opened"), F.col("_value"))})
+        passes.append(materialize(typed, unopened=F.count("_value")))
+        nodes = passes[-1].rows.where("NOT _opened")
+    values = stack(written.rows for written in passes).where("_opened").drop("_value", "_opened")
+    return values.replace(_TYPE_BY_FIRST_CHARACTER, subset=["json_type"])
 
 
-def typed_paths(shape: Column | str) -> Column:
-    """The distinct ``(path, json_type)`` of all values in a shape. Paths look like ``$.items[].qty``."""
+def _one_level_down(nodes: DataFrame) -> DataFrame:
+    """Add the members or elements of every value that is not opened yet."""
 
-    def walk(text: str) -> list[tuple[str, str]]:
-        found, waiting = set(), [("$", json.loads(text))]
-        while waiting:
-            path, value = waiting.pop()
-            found.add((path, _JSON_TYPES[type(value)]))
-            if isinstance(value, dict):
-                waiting.extend((f"{path}.{key}", member) for key, member in value.items())
-            elif isinstance(value, list):
-                waiting.extend((f"{path}[]", element) for element in value)
-        return sorted(found)
+    def node(step: Column, value: Column, opened: bool = False) -> Column:
+        return F.struct(F.concat("path", step).alias("path"), value.alias("_value"), F.lit(opened).alias("_opened"))
 
-    return F.udf(walk, "array<struct<path: string, json_type: string>>", useArrow=True)(shape)
+    parent = Json(F.when(~F.col("_opened"), F.col("_value")))
+    members = F.transform(F.map_entries(parent.members()), lambda it: node(F.concat(F.lit("."), it.key), it.value))
+    elements = F.transform(parent.elements(), lambda element: node(F.lit("[]"), element))
+    itself = node(F.lit(""), F.col("_value"), opened=True)
+    others = [name for name in nodes.columns if name not in ("path", "_value", "_opened")]
+    return nodes.select(*others, F.inline(F.concat(F.array(itself), F.coalesce(members, elements, F.array()))))

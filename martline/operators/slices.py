@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from martline.functions.clock import hour_start
-from martline.operators.keyed import struct_of
 
-SLICE = "_slice"
-
-MAX_SLICES = 4096
+# Slices are a quarter of a shuffle partition, within these limits.
 SLICES_PER_PARTITION = 4
+MIN_SLICE_ROWS = 25_000
+MAX_SLICES = 8192
+
 SAMPLES_PER_SLICE = 16
 
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -31,74 +31,76 @@ _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 class Ordering:
     """Groups by ``keys``, each sorted by ``order`` (ascending, nulls first), which must not tie within a group.
 
-    ``with_slice`` adds the column ``SLICE``, which never decreases along a group's order. It is ``None`` if no group
-    is cut. If only the groups that meet the condition ``hot`` are cut, there are at most about twice ``MAX_SLICES``
-    slices in all, and the other groups have a null slice.
+    ``slice`` gives a row's slice and never decreases along a group's order; it is ``None`` if no group is cut.
+    ``is_hot`` is there if only some groups are cut. These have no more than twice ``MAX_SLICES`` slices in all.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    with_slice: Callable[[DataFrame], DataFrame] | None = None
-    hot: str | None = None
+    slice: Column | None = None
+    is_hot: Column | None = None
 
 
 @dataclass(frozen=True)
 class Cuts:
-    """Sorted cut ``points``: values of the struct ``place``, as JSON objects."""
+    """Sorted cut ``points``, which are values of the struct ``place``."""
 
     place: Column
     place_type: DataType
     points: Sequence[dict]
 
-    def literal(self, points: Sequence[dict]) -> Column:
-        """Some of the points as a constant array."""
-        return F.from_json(F.lit(json.dumps(points)), ArrayType(self.place_type), _EXACT_TIMES)
+    def point(self, index: Column) -> Column:
+        """The point at an index from 0, or null. The points enter the plan as one constant, however many they are."""
+        return F.get(F.from_json(F.lit(json.dumps(self.points)), ArrayType(self.place_type), _EXACT_TIMES), index)
 
-    def count_passed(self, rows: DataFrame, only_if: str = "true") -> DataFrame:
-        """Add ``SLICE``: the number of points at or before the row's place, found by bisection.
+    def passed(self) -> Column:
+        """The number of points at or before the row's place, by binary search."""
 
-        Each step settles one more bit of the number. Steps are plain projections, and so are compiled.
-        """
-        rows = rows.withColumns({"_place": self.place, SLICE: F.expr(f"if({only_if}, 0, NULL)")})
-        for bit in reversed(range(len(self.points).bit_length())):
-            middle = F.get(self.literal(self.points[2**bit - 1 :: 2 ** (bit + 1)]), SLICE)
-            upper_half, lower_half = F.expr(f"2 * {SLICE} + 1"), F.expr(f"2 * {SLICE}")
-            rows = rows.withColumn(SLICE, F.call_function("if", middle <= F.expr("_place"), upper_half, lower_half))
-        return rows.drop("_place")
+        def advance(passed: Column, step: Column) -> Column:
+            return F.when(self.point(passed + step - 1) <= self.place, passed + step).otherwise(passed)
 
+        steps = [2**bit for bit in reversed(range(max(1, len(self.points).bit_length())))]
+        return F.aggregate(F.lit(steps), F.lit(0), advance)
 
-def sample_cuts(rows: DataFrame, place: str) -> Cuts:
-    """Values of the struct ``place`` that cut the rows into even slices, of a quarter shuffle partition each.
 
-    This runs at once. It sorts a sample of fixed size, and only the cut points leave the cluster.
-    """
+def slice_count(rows: DataFrame, row_count: int) -> int:
+    """How many slices so many rows are worth."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample_size = SAMPLES_PER_SLICE * min(MAX_SLICES, SLICES_PER_PARTITION * partitions)
-    cuts = (
-        rows.selectExpr(f"{place} AS place")
-        .sample(min(1.0, sample_size / max(1, rows.count())), seed=0)
-        .selectExpr(f"filter(sort_array(collect_list(place)), (_, i) -> (i + 1) % {SAMPLES_PER_SLICE} = 0) AS cuts")
-    )
-    (text,) = cuts.select(F.to_json("cuts", _EXACT_TIMES)).first()
-    place_type = cuts.schema["cuts"].dataType.elementType.toNullable()
-    return Cuts(F.expr(place).cast(place_type), place_type, json.loads(text))
+    return min(SLICES_PER_PARTITION * partitions, row_count // MIN_SLICE_ROWS, MAX_SLICES)
+
+
+def sample_cuts(rows: DataFrame, row_count: int, place: Column) -> Cuts:
+    """Values of the struct ``place`` that cut the rows into even slices, two at least.
+
+    This runs at once. It sorts a sample of bounded size, and only the cut points leave the cluster.
+    """
+    sample_size = SAMPLES_PER_SLICE * max(2, slice_count(rows, row_count))
+    sample = rows.select(place.alias("place")).sample(min(1.0, sample_size / max(1, row_count)), seed=0)
+    in_order = F.sort_array(F.collect_list("place"))
+    points = F.filter(in_order, lambda _, index: index % SAMPLES_PER_SLICE == SAMPLES_PER_SLICE - 1)
+    (text,) = sample.select(F.to_json(points, _EXACT_TIMES)).first()
+    place_type = sample.schema["place"].dataType.toNullable()
+    return Cuts(place.cast(place_type), place_type, json.loads(text))
 
 
 def sampled_ordering(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ordering:
     """Cut the groups that a sample of ``rows`` shows to be longer than a slice, and leave all others whole."""
-    group = f"xxhash64({', '.join(keys)})"
-    sampled = sample_cuts(rows, struct_of([f"{group} AS _group", *order]))
-    hot_groups = {value for value, cuts in Counter(point["_group"] for point in sampled.points).items() if cuts > 1}
+    row_count = rows.count()
+    if slice_count(rows, row_count) < 2:
+        return Ordering(keys, order)
+    group = F.xxhash64(*keys)
+    cuts = sample_cuts(rows, row_count, F.struct(group.alias("_group"), *order))
+    hot_groups = {value for value, count in Counter(point["_group"] for point in cuts.points).items() if count > 1}
     if not hot_groups:
         return Ordering(keys, order)
-    cuts = replace(sampled, points=[point for point in sampled.points if point["_group"] in hot_groups])
-    hot = f"{group} IN ({', '.join(f'{value}L' for value in sorted(hot_groups))})"
-    return Ordering(keys, order, lambda sliced: cuts.count_passed(sliced, only_if=hot), hot)
+    hot_cuts = replace(cuts, points=[point for point in cuts.points if point["_group"] in hot_groups])
+    is_hot = group.isin(sorted(hot_groups))
+    return Ordering(keys, order, F.when(is_hot, hot_cuts.passed()), is_hot)
 
 
 def hourly_ordering(keys: Sequence[str], time: str) -> Ordering:
-    """Cut every group at each clock hour, which needs no look at the data.
+    """Cut every group at each clock hour. This needs no sample, so it suits rows that are costly to compute.
 
     With one row per key and second, a slice has at most 3,600 rows, and a group 8,760 slices a year.
     """
-    return Ordering(keys, [time], lambda rows: rows.withColumn(SLICE, hour_start(time)))
+    return Ordering(keys, [time], hour_start(F.col(time)))

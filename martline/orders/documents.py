@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martline.functions.variant import DOCUMENT, Field, with_document
-from martline.sources.tables import Table, spread
+from martline.functions.variant import DOCUMENT, Field, Json, with_document
+from martline.sources.inputs import read_table, spread
+from martline.sources.tables import Table
 
 ORDER_FIELDS = (
     Field("order_id", "bigint"),
@@ -32,12 +34,21 @@ def parse_orders(rows: DataFrame, column: str = "raw_data", item_fields: Sequenc
 
     Columns that the plan does not use are never extracted. That is not so within ``items``, hence ``item_fields``.
     """
-    return with_document(rows, column).withColumns({**DOCUMENT.columns(ORDER_FIELDS), "items": ITEMS.records(item_fields)})
+    typed = {**DOCUMENT.columns(ORDER_FIELDS), "items": ITEMS.records(item_fields)}
+    return with_document(rows, column).withColumns(typed)
 
 
-def read_orders(spark: SparkSession, data_dir: str, table: Table, item_fields: Sequence[Field] = ITEM_FIELDS) -> DataFrame:
+def read_orders(
+    spark: SparkSession, data_dir: str, table: Table, item_fields: Sequence[Field] = ITEM_FIELDS
+) -> DataFrame:
     """A table with order documents in ``raw_data``, parsed."""
-    return parse_orders(spread(table.read(spark, data_dir)), item_fields=item_fields)
+    return parse_orders(spread(read_table(spark, data_dir, table)), item_fields=item_fields)
+
+
+def conversion_error() -> Column:
+    """For parsed orders, a message about the first value of the order or its items that does not convert."""
+    in_items = F.transform(ITEMS.elements(), lambda element: Json(element).conversion_error(ITEM_FIELDS))
+    return F.coalesce(DOCUMENT.conversion_error(ORDER_FIELDS), F.get(F.array_compact(in_items), 0))
 
 
 def explode_items(orders: DataFrame) -> DataFrame:
@@ -45,3 +56,8 @@ def explode_items(orders: DataFrame) -> DataFrame:
     # Before a plain explode, Spark would add a test for empty arrays that converts all the items twice more.
     exploded = orders.selectExpr("*", "posexplode_outer(items) AS (item_pos, item)").where("item_pos IS NOT NULL")
     return exploded.select("*", "item.*").drop("items", "item")
+
+
+def once_per_document() -> Column:
+    """After an outer explode of the items, this is true for exactly one row of each document."""
+    return F.expr("coalesce(item_pos, 0) = 0")

@@ -2,22 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martline.functions.variant import DOCUMENT
-from martline.operators.changes import IS_DELETE, METADATA, as_new_rows
+from martline.operators.changes import METADATA, as_new_rows, is_delete
 from martline.operators.keyed import latest_per_key, stack
-from martline.operators.merge import AFFECTED, DELETE, EDIT, INSERT, UPDATE, VERSION, batch_edits, upsert_edits
-from martline.operators.rules import passes
-from martline.orders.documents import ORDER_COLUMNS, parse_orders
-from martline.orders.marts import CUSTOMERS, MARTS, ORDER_ITEMS, ORDERS, Mart, Merge, as_one_batch, by_arrival, one_by_one
-from martline.orders.validation import DEAD_LETTERS, ITEM_RULES, document_rejects, item_rejects
+from martline.operators.merge import DELETE, INSERT, MATCHED_ROWS, UPDATE, VERSION, batch_edits, is_edit, upsert_edits
+from martline.orders.documents import ORDER_COLUMNS, conversion_error, parse_orders
+from martline.orders.marts import (
+    CUSTOMERS,
+    MARTS,
+    ORDER_ITEMS,
+    ORDERS,
+    Mart,
+    Merge,
+    as_one_batch,
+    by_arrival,
+    one_by_one,
+)
+from martline.orders.validation import DEAD_LETTERS, document_rejects, has_failing_item, item_rejects
 from martline.sources.scratch import Written, materialize
 from martline.sources.store import Store, Transaction
 from martline.sources.tables import ORDER_CHANGES, Table
 from martline.streaming.ingest import ORDERS_TARGET, Ingest
-from martline.streaming.load import Load
+from martline.streaming.load import StagedLoad
 
 # The status that a successful call returns.
 LOAD_COMPLETE = "Load complete"
@@ -28,30 +37,33 @@ ORDERS_STAGING = Table("orders_staging", ORDER_CHANGES.types)
 LOAD_ORDER = ("load_time", "row_id")
 
 
-class OrdersLoad(Load):
-    """The one consumer of the order change feed. It serves the three marts and the dead letters in one commit."""
+class OrdersLoad(StagedLoad):
+    """The one consumer of the order change feed. It serves the three marts and the dead letters in one commit.
+
+    An unconvertible value is read as null or, if the load is ``strict``, fails its whole batch.
+    """
 
     name = "load_orders"
-    time = "changed_at"
+    arrival = ("changed_at", "change_id")
     staging = ORDERS_STAGING
 
-    def __init__(self, store: Store, merge: Merge = one_by_one, daily: bool = False) -> None:
+    def __init__(self, store: Store, merge: Merge = one_by_one, daily: bool = False, strict: bool = False) -> None:
         super().__init__(store, daily)
         self.merge = merge
+        self.strict = strict
 
     def parse(self, batch: DataFrame) -> DataFrame:
-        """Documents are staged with their typed fields, so that no target parses them again."""
-        return parse_orders(batch).drop(DOCUMENT.column)
+        """Documents are staged with their typed fields, so that no mart parses them again."""
+        checks = {"conversion_error": conversion_error()} if self.strict else {}
+        return parse_orders(batch).withColumns(checks).drop(DOCUMENT.column)
 
     def apply(self, transaction: Transaction, staged: Written) -> None:
-        """Dead-letter what fails, and merge what passes. Only mart rows with an id of the batch are looked at."""
-        arrivals = staged.rows.where(f"NOT {IS_DELETE}")
-        with_bad_item = arrivals.where(f"exists(items, item -> NOT {passes(ITEM_RULES, 'item')})")
-        rejects = document_rejects(arrivals, "change_id").union(item_rejects(with_bad_item, "change_id"))
-        transaction.append(DEAD_LETTERS, rejects)
-        for mart in MARTS:
-            target = self.store.read(mart.table, among=staged.keys(mart.table.keys[0]))
-            transaction.merge(mart.table, self.merge(mart, target, staged.rows))
+        """Merge what passes, and dead-letter what fails. The writes run side by side, the largest first."""
+        for mart in reversed(MARTS):
+            transaction.merge(mart.table, self.merge(mart, mart.read_for(self.store, staged), staged.rows))
+        arrivals = staged.rows.where(~is_delete())
+        items = item_rejects(arrivals.where(has_failing_item()), "change_id")
+        transaction.append(DEAD_LETTERS, document_rejects(arrivals, "change_id").union(items))
 
 
 class LandedOrdersLoad(OrdersLoad):
@@ -59,64 +71,63 @@ class LandedOrdersLoad(OrdersLoad):
 
     name = "load_landed_orders"
 
-    def __init__(self, store: Store) -> None:
-        super().__init__(store, by_arrival)
+    def __init__(self, store: Store, strict: bool = False) -> None:
+        super().__init__(store, by_arrival, strict=strict)
 
     def parse(self, batch: DataFrame) -> DataFrame:
         """Present the raw rows as changes."""
-        return super().parse(as_new_rows(batch.selectExpr("bigint(NULL) AS change_id", "landed_at AS changed_at", "raw_data")))
+        rows = batch.selectExpr("row_id AS change_id", "row_id", "landed_at AS changed_at", "raw_data")
+        return super().parse(as_new_rows(rows))
 
 
-def order_flow(store: Store) -> Ingest:
+def order_flow(store: Store, strict: bool = False) -> Ingest:
     """The whole way from landing folder to marts, as one job: ``flow.follow(flow.lines(landing))``."""
-    return Ingest(store, ORDERS_TARGET, then=LandedOrdersLoad(store))
+    return Ingest(store, ORDERS_TARGET, then=LandedOrdersLoad(store, strict))
 
 
-def load_orders(store: Store, changes: DataFrame) -> str:
+def load_orders(store: Store, changes: DataFrame, strict: bool = False) -> str:
     """Apply all pending changes as one batch, all or nothing. The batch stays readable in ``ORDERS_STAGING``."""
-    OrdersLoad(store, as_one_batch).catch_up(changes)
+    OrdersLoad(store, as_one_batch, strict=strict).catch_up(changes)
     return LOAD_COMPLETE
 
 
 def load_report(store: Store) -> DataFrame:
     """Per target, the rows that the last commit inserted, updated and deleted, and the rows it has afterwards."""
-    tables = {**{mart.name: mart.table for mart in MARTS}, DEAD_LETTERS.name: DEAD_LETTERS}
+    in_last_commit = F.col(VERSION) == store.latest().version
 
-    def rows(kind: str, since: int = 0) -> str:
-        return f"nvl(sum({AFFECTED}) FILTER (WHERE {EDIT} = '{kind}' AND {VERSION} >= {since}), 0)"
-
-    last = store.latest().version
-    return stack(
-        store.journal(table).selectExpr(
-            f"'{name}' AS target",
-            f"{rows(INSERT, last)} AS inserted",
-            f"{rows(UPDATE, last)} AS updated",
-            f"{rows(DELETE, last)} AS deleted",
-            f"{rows(INSERT)} - {rows(DELETE)} AS rows_after",
-        )
-        for name, table in tables.items()
-    )
+    def matched_by(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col(MATCHED_ROWS))))
+
+    counts = [
+        F.count_if(in_last_commit & is_edit(INSERT)).alias("inserted"),
+        matched_by(in_last_commit & is_edit(UPDATE)).alias("updated"),
+        matched_by(in_last_commit & is_edit(DELETE)).alias("deleted"),
+        (F.count_if(is_edit(INSERT)) - matched_by(is_edit(DELETE))).alias("rows_after"),
+    ]
+    tables = {**{mart.name: mart.table for mart in MARTS}, DEAD_LETTERS.name: DEAD_LETTERS}
+    return stack(store.journal(table).select(F.lit(name).alias("target"), *counts) for name, table in tables.items())
 
 
 def merge_mart(store: Store, mart: Mart, changes: DataFrame) -> None:
     """Merge parsed changes into one mart alone, as one batch and one commit."""
-    source = materialize(mart.batch_rows(changes).selectExpr(*mart.table.columns, *METADATA, *mart.sequence))
-    target = store.read(mart.table, among=source.keys(mart.table.keys[0]))
+    source = materialize(mart.batch_rows(changes).select(*mart.table.columns, *METADATA, *mart.sequence))
+    edits = batch_edits(mart.read_for(store, source), source.rows, mart.table.keys, mart.sequence)
     with store.transaction() as transaction:
-        transaction.merge(mart.table, batch_edits(target, source.rows, mart.table.keys, mart.sequence))
+        transaction.merge(mart.table, edits)
 
 
 def latest_rows(mart: Mart, raw_orders: DataFrame, *extra: str) -> DataFrame:
-    """Per key of the orders or customers mart, the latest of the parsed raw orders that pass its gate."""
-    return latest_per_key(mart.rows(raw_orders).selectExpr(*mart.table.columns, *LOAD_ORDER, *extra), mart.table.keys, LOAD_ORDER)
+    """Per key of the orders or customers mart, the latest of the parsed raw orders that pass its rules."""
+    candidates = mart.rows(raw_orders).select(*mart.table.columns, *LOAD_ORDER, *extra)
+    return latest_per_key(candidates, mart.table.keys, LOAD_ORDER)
 
 
 def upsert_customers(store: Store, raw_orders: DataFrame) -> None:
-    """Overwrite each customer with the newest profile in the parsed raw orders, and add new ones. No history is kept."""
+    """Overwrite each customer with the newest profile in the parsed raw orders, and add new ones."""
     profiles = materialize(latest_rows(CUSTOMERS, raw_orders))
-    target = store.read(CUSTOMERS.table, among=profiles.keys("customer_id"))
+    edits = upsert_edits(CUSTOMERS.read_for(store, profiles), profiles.rows, CUSTOMERS.table.keys)
     with store.transaction() as transaction:
-        transaction.merge(CUSTOMERS.table, upsert_edits(target, profiles.rows, CUSTOMERS.table.keys))
+        transaction.merge(CUSTOMERS.table, edits)
 
 
 def refresh_marts(store: Store, raw_orders: DataFrame) -> None:
@@ -125,9 +136,12 @@ def refresh_marts(store: Store, raw_orders: DataFrame) -> None:
     An order's items come from its latest valid document alone, so every item has its order.
     """
     parsed = materialize(raw_orders.select(*ORDER_COLUMNS, "items", *LOAD_ORDER)).rows
-    items = ORDER_ITEMS.rows(latest_rows(ORDERS, parsed, "items")).where("item_id IS NOT NULL")
-    items = latest_per_key(items.select(*ORDER_ITEMS.table.columns, "item_pos"), ORDER_ITEMS.table.keys, ["item_pos"])
+    items = (
+        ORDER_ITEMS.rows(latest_rows(ORDERS, parsed, "items"))
+        .where("item_id IS NOT NULL")
+        .select(*ORDER_ITEMS.table.columns, "item_pos")
+    )
     with store.transaction() as transaction:
-        transaction.replace(ORDER_ITEMS.table, items)
+        transaction.replace(ORDER_ITEMS.table, latest_per_key(items, ORDER_ITEMS.table.keys, ["item_pos"]))
         transaction.replace(ORDERS.table, latest_rows(ORDERS, parsed))
         transaction.replace(CUSTOMERS.table, latest_rows(CUSTOMERS, parsed))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 from martline.operators.changes import METADATA
 from martline.operators.keyed import stack
 from martline.operators.merge import batch_edits, first_arrival_edits, sequential_edits
+from martline.operators.rules import Rule, passes
 from martline.orders.documents import explode_items
-from martline.orders.validation import IS_VALID_CUSTOMER, IS_VALID_ITEM, IS_VALID_ORDER
+from martline.orders.validation import CUSTOMER_RULES, ITEM_RULES, ORDER_RULES
+from martline.sources.scratch import Written
 from martline.sources.store import Store
 from martline.sources.tables import MART_CUSTOMERS, MART_ORDER_ITEMS, MART_ORDERS, Table
 
 
 @dataclass(frozen=True)
 class Mart:
-    """A clean table, and the ``gate`` that its rows must pass.
+    """A clean table, and the ``rules`` that its rows must pass.
 
     It has a row ``per_item`` or per document. If ``distinct``, equal rows of one batch count once, because every
     order repeats its customer.
@@ -27,7 +29,7 @@ class Mart:
 
     name: str
     table: Table
-    gate: str
+    rules: Sequence[Rule]
     per_item: bool = False
     distinct: bool = False
 
@@ -38,19 +40,23 @@ class Mart:
 
     def rows(self, orders: DataFrame) -> DataFrame:
         """What parsed orders offer to this mart."""
-        return (explode_items(orders) if self.per_item else orders).where(self.gate)
+        return (explode_items(orders) if self.per_item else orders).where(passes(self.rules))
 
     def batch_rows(self, changes: DataFrame) -> DataFrame:
         """The source of one MERGE of parsed changes."""
         rows = self.rows(changes)
         if self.distinct:
-            return rows.groupBy(*self.table.columns, *METADATA).agg(F.expr("max(change_id) AS change_id"))
+            return rows.groupBy(*self.table.columns, *METADATA).agg(F.max("change_id").alias("change_id"))
         return rows
 
+    def read_for(self, store: Store, batch: Written) -> DataFrame:
+        """The stored rows that a batch can touch. For a batch of the usual size, the mart is not shuffled."""
+        return store.read(self.table, among=batch.keys(self.table.keys[0]))
 
-ORDERS = Mart("orders", MART_ORDERS, IS_VALID_ORDER)
-CUSTOMERS = Mart("customers", MART_CUSTOMERS, IS_VALID_CUSTOMER, distinct=True)
-ORDER_ITEMS = Mart("order_items", MART_ORDER_ITEMS, IS_VALID_ITEM, per_item=True)
+
+ORDERS = Mart("orders", MART_ORDERS, ORDER_RULES)
+CUSTOMERS = Mart("customers", MART_CUSTOMERS, CUSTOMER_RULES, distinct=True)
+ORDER_ITEMS = Mart("order_items", MART_ORDER_ITEMS, ITEM_RULES, per_item=True)
 
 MARTS = (ORDERS, CUSTOMERS, ORDER_ITEMS)
 MART_TABLES = tuple(mart.table for mart in MARTS)
@@ -71,10 +77,12 @@ def one_by_one(mart: Mart, target: DataFrame, changes: DataFrame) -> DataFrame:
 
 def by_arrival(mart: Mart, target: DataFrame, changes: DataFrame) -> DataFrame:
     """For feeds of new rows only: those that arrived together are one batch, and an earlier batch wins a key."""
-    rows = mart.rows(changes).selectExpr(*mart.table.columns, "changed_at")
-    return first_arrival_edits(target, rows.distinct() if mart.distinct else rows, mart.table.keys, "changed_at")
+    rows = mart.rows(changes).select(*mart.table.columns, "changed_at")
+    if mart.distinct:
+        rows = rows.groupBy(*mart.table.columns).agg(F.min("changed_at").alias("changed_at"))
+    return first_arrival_edits(target, rows, mart.table.keys, "changed_at")
 
 
 def stacked_marts(store: Store) -> DataFrame:
     """The rows of all three marts. ``target`` names the mart, and the columns of the other two are null."""
-    return stack(store.read(mart.table).selectExpr(f"'{mart.name}' AS target", "*") for mart in MARTS)
+    return stack(store.read(mart.table).select(F.lit(mart.name).alias("target"), "*") for mart in MARTS)

@@ -7,17 +7,21 @@ from pyspark.sql import functions as F
 
 from martline.functions.text import trimmed_upper
 from martline.functions.variant import DOCUMENT, with_document
+from martline.operators.changes import as_new_rows
 from martline.operators.keyed import lookup
-from martline.operators.merge import delete_edits
+from martline.operators.merge import DELETE, EDIT, MATCHED_ROWS
 from martline.operators.rules import passes
 from martline.orders.documents import parse_orders
-from martline.orders.validation import DOCUMENT_RULES, FROM_DOCUMENT
+from martline.orders.loads import OrdersLoad
+from martline.orders.marts import by_arrival
+from martline.orders.validation import DEAD_LETTERS, DOCUMENT_RULES, FROM_DOCUMENT
 from martline.sources.store import Store
 from martline.sources.tables import MART_ORDERS, REJECTED_RECORDS, Table
 
-# raw_data is the mended document, ready for the orders load. The dead letter that it came from is kept beside it.
+# raw_data is the mended document, ready for the orders load. Beside it are the dead letter and how often it was there.
 RECOVERED_ORDERS = Table(
-    "recovered_orders", {**MART_ORDERS.types, "email": "string", "raw_data": "string", **REJECTED_RECORDS.types}
+    "recovered_orders",
+    {**MART_ORDERS.types, "email": "string", "raw_data": "string", **REJECTED_RECORDS.types, "copies": "bigint"},
 )
 
 
@@ -26,16 +30,44 @@ def mend_orders(dead_letters: DataFrame, customers: DataFrame) -> DataFrame:
 
     The status is trimmed and put in upper case, and a missing email is taken from the customer's only known one.
     """
-    emails = customers.groupBy("customer_id").agg(F.expr("if(min(email) = max(email), min(email), NULL) AS known_email"))
-    letters = dead_letters.where(f"source_table = '{FROM_DOCUMENT}'").distinct()
-    orders = parse_orders(letters, "raw_row").drop(DOCUMENT.column).withColumn("status", trimmed_upper("status"))
-    valid = lookup(orders, emails, ["customer_id"]).withColumn("email", F.nvl("email", "known_email")).where(passes(DOCUMENT_RULES))
-    mended = DOCUMENT.with_members(status=F.col("status"), customer=DOCUMENT.at("customer").with_members(email=F.col("email")))
-    return with_document(valid, "raw_row").withColumn("raw_data", F.to_json(mended)).select(*RECOVERED_ORDERS.columns)
+    only_email = F.when(F.min("email") == F.max("email"), F.min("email"))
+    emails = customers.groupBy("customer_id").agg(only_email.alias("known_email"))
+    letters = (
+        dead_letters.where(F.col("source_table") == FROM_DOCUMENT)
+        .groupBy(*REJECTED_RECORDS.columns)
+        .agg(F.count("*").alias("copies"))
+    )
+    valid = (
+        lookup(parse_orders(letters, "raw_row").drop(DOCUMENT.column), emails, ["customer_id"])
+        .withColumns({"status": trimmed_upper("status"), "email": F.coalesce("email", "known_email")})
+        .where(passes(DOCUMENT_RULES))
+    )
+    customer = DOCUMENT.at("customer").with_members(email=F.col("email"))
+    mended = F.to_json(DOCUMENT.with_members(status=F.col("status"), customer=customer))
+    return with_document(valid, "raw_row").withColumn("raw_data", mended).select(*RECOVERED_ORDERS.columns)
 
 
 def replay_rejects(store: Store, customers: DataFrame) -> None:
     """Move what can be mended from the store's dead letters to its recovered orders, in one commit."""
     with store.transaction() as transaction:
-        recovered = transaction.append(RECOVERED_ORDERS, mend_orders(store.read(REJECTED_RECORDS), customers)).result()
-        transaction.merge(REJECTED_RECORDS, delete_edits(recovered.rows))
+        recovered = transaction.append(RECOVERED_ORDERS, mend_orders(store.read(DEAD_LETTERS), customers)).result()
+        unknown = {"source_id": F.lit(None), "item_pos": F.lit(None)}
+        removals = recovered.rows.withColumns({**unknown, EDIT: F.lit(DELETE), MATCHED_ROWS: F.col("copies")})
+        transaction.merge(DEAD_LETTERS, removals)
+
+
+class RecoveredOrdersLoad(OrdersLoad):
+    """The orders load for mended documents. They are all inserts, and the one rejected first wins a key."""
+
+    name = "load_recovered_orders"
+
+    def parse(self, batch: DataFrame) -> DataFrame:
+        """Present the mended documents as changes that belong to no raw row."""
+        no_id = F.lit(None).cast("bigint")
+        rows = batch.select("raw_data", F.col("rejected_at").alias("changed_at"))
+        return super().parse(as_new_rows(rows.withColumns({"change_id": no_id, "row_id": no_id})))
+
+
+def load_recovered_orders(store: Store) -> None:
+    """Merge the recovered orders that are not loaded yet into the store's marts."""
+    RecoveredOrdersLoad(store, by_arrival).take_appended(RECOVERED_ORDERS)

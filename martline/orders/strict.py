@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martline.functions.logic import is_true
 from martline.functions.variant import DOCUMENT
 from martline.operators.rules import Rule, passes, required
 from martline.orders.documents import ITEM_FIELDS, ORDER_FIELDS, explode_items
@@ -14,14 +15,15 @@ from martline.orders.validation import (
     NO_NEGATIVE_PRICE,
     POSITIVE_QUANTITY,
     document_rejects,
+    has_failing_item,
     item_rejects,
 )
 from martline.sources.scratch import materialize
 from martline.sources.store import Store
 from martline.sources.tables import Table
 
-STRICT_DOCUMENT_RULES = (Rule("is_object", "{}", "Not an object"), *(rule.strict() for rule in DOCUMENT_RULES))
-ORDER_ACCEPTED = Rule("accepted", "{}", "Order rejected")
+STRICT_DOCUMENT_RULES = (Rule("is_object", is_true, "Not an object"), *(rule.strict() for rule in DOCUMENT_RULES))
+ORDER_ACCEPTED = Rule("accepted", is_true, "Order rejected")
 STRICT_ITEM_RULES = (
     required("item_id", "Missing item_id"),
     POSITIVE_QUANTITY.strict(),
@@ -38,17 +40,17 @@ ACCEPTED_ITEMS = Table(
 
 def validate_strictly(store: Store, raw_orders: DataFrame) -> None:
     """Split parsed raw orders into accepted orders, accepted items and dead letters, replacing all three together."""
-    item_passes = passes(STRICT_ITEM_RULES, "item")
+    is_faulty = ~F.col("accepted") | has_failing_item(STRICT_ITEM_RULES)
     judged = materialize(
         raw_orders.withColumn("is_object", DOCUMENT.is_object())
-        .withColumn("accepted", F.expr(passes(STRICT_DOCUMENT_RULES)))
-        .withColumn("raw_data", F.expr(f"if(NOT accepted OR exists(items, item -> NOT {item_passes}), raw_data, NULL)"))
+        .withColumn("accepted", passes(STRICT_DOCUMENT_RULES))
+        .withColumn("raw_data", F.when(is_faulty, F.col("raw_data")))
         .select(*ACCEPTED_ORDERS.columns, "items", "is_object", "accepted", "raw_data")
     ).rows
     faulty = judged.where("raw_data IS NOT NULL")
     item_rules = (ORDER_ACCEPTED, *STRICT_ITEM_RULES)
-    rejects = document_rejects(faulty, "row_id", STRICT_DOCUMENT_RULES).union(item_rejects(faulty, "row_id", item_rules))
+    documents = document_rejects(faulty, "row_id", STRICT_DOCUMENT_RULES)
     with store.transaction() as transaction:
-        transaction.replace(DEAD_LETTERS, rejects)
+        transaction.replace(DEAD_LETTERS, documents.union(item_rejects(faulty, "row_id", item_rules)))
         transaction.replace(ACCEPTED_ORDERS, judged.where("accepted"))
         transaction.replace(ACCEPTED_ITEMS, explode_items(judged).where(passes(item_rules)))

@@ -28,17 +28,17 @@ FROM_DOCUMENT, FROM_ITEM = "ORDERS_CUSTOMERS", "ORDER_ITEMS"
 HAS_ORDER_ID = required("order_id", "Missing order_id")
 HAS_CUSTOMER_ID = required("customer_id", "Missing customer_id")
 HAS_EMAIL = required("email", "Missing email")
-KNOWN_STATUS = Rule("status", f"{{}} IN {STATUSES}", "Invalid status value")
-POSITIVE_QUANTITY = Rule("qty", "{} > 0", "Invalid quantity")
-NO_NEGATIVE_PRICE = Rule("unit_price", "{} >= 0", "Negative unit_price")
+KNOWN_STATUS = Rule("status", lambda status: status.isin(*STATUSES), "Invalid status value")
+POSITIVE_QUANTITY = Rule("qty", lambda qty: qty > 0, "Invalid quantity")
+NO_NEGATIVE_PRICE = Rule("unit_price", lambda price: price >= 0, "Negative unit_price")
 
+# A document is dead-lettered for the first of these that it fails.
 DOCUMENT_RULES = (HAS_ORDER_ID, HAS_CUSTOMER_ID, HAS_EMAIL, KNOWN_STATUS)
-ITEM_RULES = (POSITIVE_QUANTITY, NO_NEGATIVE_PRICE)
 
-# What each mart lets in.
-IS_VALID_ORDER = passes((HAS_ORDER_ID, HAS_CUSTOMER_ID, KNOWN_STATUS))
-IS_VALID_CUSTOMER = passes((HAS_CUSTOMER_ID, HAS_EMAIL))
-IS_VALID_ITEM = passes(ITEM_RULES)
+# What each mart lets in. An item is also dead-lettered for the first that it fails.
+ORDER_RULES = (HAS_ORDER_ID, HAS_CUSTOMER_ID, KNOWN_STATUS)
+CUSTOMER_RULES = (HAS_CUSTOMER_ID, HAS_EMAIL)
+ITEM_RULES = (POSITIVE_QUANTITY, NO_NEGATIVE_PRICE)
 
 # Dead letters written here also name the change or raw row, the order and the place in its items that they came from.
 DEAD_LETTERS = Table(
@@ -48,24 +48,24 @@ DEAD_LETTERS = Table(
 )
 
 
-def _dead_letters(records: DataFrame, source_table: str, raw_row: Column, rules: Sequence[Rule], source_id: str) -> DataFrame:
-    columns = {
-        "source_table": F.lit(source_table),
-        "raw_row": raw_row,
-        "error_message": F.expr(first_failure(rules)),
-        "rejected_at": utc_now(),
-        "source_id": F.expr(source_id),
-    }
-    return records.withColumns(columns).where("error_message IS NOT NULL").selectExpr(*DEAD_LETTERS.columns)
+def has_failing_item(rules: Sequence[Rule] = ITEM_RULES) -> Column:
+    """True for the parsed orders that ``item_rejects`` finds something in."""
+    return F.exists("items", lambda item: ~passes(rules, item))
+
+
+def _dead_letters(records: DataFrame, rules: Sequence[Rule], source_id: str, **columns: Column) -> DataFrame:
+    verdict = {"error_message": first_failure(rules), "rejected_at": utc_now(), "source_id": F.col(source_id)}
+    return DEAD_LETTERS.conform(records.withColumns({**verdict, **columns}).where("error_message IS NOT NULL"))
 
 
 def document_rejects(orders: DataFrame, source_id: str, rules: Sequence[Rule] = DOCUMENT_RULES) -> DataFrame:
     """A dead letter with the whole document for each parsed order that fails a rule, naming the first such rule."""
-    documents = orders.withColumn("item_pos", F.expr("int(NULL)"))
-    return _dead_letters(documents, FROM_DOCUMENT, F.col("raw_data"), rules, source_id)
+    return _dead_letters(
+        orders, rules, source_id, source_table=F.lit(FROM_DOCUMENT), raw_row=F.col("raw_data"), item_pos=F.lit(None)
+    )
 
 
 def item_rejects(raw: DataFrame, source_id: str, rules: Sequence[Rule] = ITEM_RULES) -> DataFrame:
     """A dead letter with just the element for each item in ``raw_data`` that fails a rule."""
     items = with_elements(parse_orders(raw), ITEMS, "item_pos").withColumns(ELEMENT.columns(ITEM_FIELDS))
-    return _dead_letters(items, FROM_ITEM, ELEMENT.text(), rules, source_id)
+    return _dead_letters(items, rules, source_id, source_table=F.lit(FROM_ITEM), raw_row=ELEMENT.text())

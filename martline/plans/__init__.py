@@ -1,6 +1,7 @@
 """Ready-made jobs and reports, by topic.
 
-Each takes a session and a data folder with the tables of ``martline.sources.tables``, and returns a DataFrame.
-Those that write tables take a ``store_dir``; without one they use a new store in the shared scratch folder. The
-data folder is never changed. Where one SQL statement can say what a job returns, it lies beside the job's module.
+Each takes a session and a ``data_dir`` with the tables of ``martline.sources.tables``, and returns a DataFrame.
+Reports also take a store as their ``data_dir``. Jobs that write tables take a ``store_dir``; without one they use
+a new store in the shared scratch folder. The data folder is never changed. Where one SQL statement can say what a
+job returns, it lies beside the job's module.
 """

@@ -3,60 +3,61 @@
 from __future__ import annotations
 
 from datetime import datetime
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martline.accounts.snapshots import ACCOUNT, read_snapshots
-from martline.operators.changes import METADATA, collapse_changes, replay_changes, successive_changes
-from martline.operators.keyed import latest_per_key
 from martline.functions.clock import moment
+from martline.operators.changes import METADATA, collapse_changes, replay_changes, successive_changes
 from martline.orders.documents import parse_orders
 from martline.orders.loads import OrdersLoad
-from martline.sources.store import open_store, publish
-from martline.sources.tables import ACCOUNTS_RAW, ORDER_CHANGES, ORDERS_RAW, Table, spread
+from martline.sources.inputs import open_store, read_table, spread
+from martline.sources.tables import ACCOUNTS_RAW, ORDER_CHANGES, ORDERS_RAW, Table
 
-RESTORED_ORDERS_RAW = Table("restored_orders_raw", {"row_id": "bigint", "raw_data": "string", "last_change_id": "bigint"})
+RESTORED_ORDERS_RAW = Table(
+    "restored_orders_raw", {"row_id": "bigint", "raw_data": "string", "last_change_id": "bigint"}
+)
 
 
 def account_extract_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inserts, deletes and update pairs that lead from each daily account extract to the next."""
-    days = sorted(day for (day,) in ACCOUNTS_RAW.read(spark, data_dir).selectExpr("to_date(load_time)").distinct().collect())
-    following = ", ".join(f"DATE '{day}', DATE '{next_day}'" for day, next_day in pairwise(days))
-    snapshots = (
-        read_snapshots(spark, data_dir)
-        .where("account_id IS NOT NULL")
-        .selectExpr("to_date(load_time) AS load_date", "account_id", *ACCOUNT.attributes, "updated_at", "row_id")
-    )
-    extracts = latest_per_key(snapshots, ["load_date", "account_id"], ["updated_at", "row_id"]).drop("updated_at", "row_id")
-    next_day = F.expr(f"map({following})[load_date]" if following else "date(NULL)")
-    return successive_changes(extracts, ["account_id"], "load_date", next_day)
+    """The inserts, deletes and update pairs that lead from each daily account extract to the next.
+
+    An extract holds each account's latest snapshot of that load day. This gives a change feed where the source
+    only sends full copies.
+    """
+    load_date = F.to_date("load_time").alias("load_date")
+    (days,) = read_table(spark, data_dir, ACCOUNTS_RAW).select(F.sort_array(F.collect_set(load_date))).first()
+    following = F.map_from_arrays(F.lit(days[:-1]).cast("array<date>"), F.lit(days[1:]).cast("array<date>"))
+    order = ["updated_at", "row_id"]
+    snapshots = read_snapshots(spark, data_dir).select(load_date, ACCOUNT.key, *ACCOUNT.attributes, *order)
+    keyed = snapshots.where(F.isnotnull(ACCOUNT.key))
+    return successive_changes(keyed, [ACCOUNT.key], order, "load_date", following[F.col("load_date")])
 
 
 def pending_changes(
     spark: SparkSession, data_dir: str, read_until: datetime = datetime(2026, 7, 15), store_dir: str | None = None
 ) -> DataFrame:
-    """The changes that the orders load of a store has yet to read. In a new store it has read until ``read_until``."""
+    """The changes that the orders load of a store has yet to read. Looking at them consumes nothing.
+
+    In a new store, the load is taken to have read everything before ``read_until``.
+    """
     load = OrdersLoad(open_store(spark, store_dir))
     load.start_at(read_until)
-    pending = load.pending(ORDER_CHANGES.read(spark, data_dir))
+    pending = load.pending(read_table(spark, data_dir, ORDER_CHANGES))
     return parse_orders(spread(pending)).select("change_id", "row_id", "changed_at", *METADATA, "order_id")
 
 
 def net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change log collapsed to the net change of each raw row, so that a late consumer does the least work."""
-    return collapse_changes(ORDER_CHANGES.read(spark, data_dir), ["row_id"], "change_id", ["raw_data"])
-
-
-def _raw_orders_at(spark: SparkSession, data_dir: str, time: datetime) -> DataFrame:
-    changes = ORDER_CHANGES.read(spark, data_dir).where(f"changed_at <= {moment(time)}")
-    return replay_changes(ORDERS_RAW.read(spark, data_dir).select("row_id", "raw_data"), changes, ["row_id"], "change_id")
+    return collapse_changes(read_table(spark, data_dir, ORDER_CHANGES), ["row_id"], "change_id", ["raw_data"])
 
 
 def raw_orders_as_of(
     spark: SparkSession, data_dir: str, time: datetime = datetime(2026, 7, 13), store_dir: str | None = None
 ) -> DataFrame:
     """Restore the raw order table as it stood at ``time``, from its base and its change log, as a table of its own."""
-    restored = _raw_orders_at(spark, data_dir, time).withColumnRenamed("change_id", "last_change_id")
-    return publish(open_store(spark, store_dir), RESTORED_ORDERS_RAW, restored)
+    base = read_table(spark, data_dir, ORDERS_RAW).select("row_id", "raw_data")
+    changes = read_table(spark, data_dir, ORDER_CHANGES).where(F.col("changed_at") <= moment(time))
+    restored = replay_changes(base, changes, ["row_id"], "change_id").withColumnRenamed("change_id", "last_change_id")
+    return open_store(spark, store_dir).publish(RESTORED_ORDERS_RAW, restored)

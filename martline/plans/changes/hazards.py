@@ -2,83 +2,109 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martline.operators.changes import ALTERS_ROW, IS_INSERT, IS_REMOVAL, METADATA
-from martline.operators.keyed import all_present, latest_per_key, lookup, stack
+from martline.functions.logic import all_present, is_true
+from martline.operators.changes import ACTION, METADATA, alters_row, is_insert, is_removal
+from martline.operators.keyed import latest_per_key, lookup, stack
 from martline.operators.rules import passes
 from martline.orders.documents import AMOUNT_FIELDS, ITEM_ID, ORDER_COLUMNS, read_orders
 from martline.orders.marts import MARTS, Mart
-from martline.orders.validation import IS_VALID_CUSTOMER, IS_VALID_ORDER, ITEM_RULES
+from martline.orders.validation import CUSTOMER_RULES, DOCUMENT_RULES, ITEM_RULES, ORDER_RULES
+from martline.sources.inputs import read_table
 from martline.sources.scratch import materialize
 from martline.sources.tables import MART_CUSTOMERS, MART_ORDER_ITEMS, MART_ORDERS, ORDER_CHANGES
 
 
-def _changes(spark: SparkSession, data_dir: str, condition: str) -> DataFrame:
-    return read_orders(spark, data_dir, ORDER_CHANGES, [ITEM_ID, *AMOUNT_FIELDS]).where(condition)
+def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_orders(spark, data_dir, ORDER_CHANGES, item_fields=[ITEM_ID, *AMOUNT_FIELDS])
 
 
 def _conflicts(mart: Mart, target: DataFrame, changes: DataFrame) -> DataFrame:
-    keys = mart.table.keys
-
-    def of_rivals(aggregate: str) -> str:
-        return f"if(any(in_mart), {aggregate} FILTER (WHERE {ALTERS_ROW}), {aggregate} FILTER (WHERE {IS_INSERT}))"
+    def finding(conflict: str, is_rival: Column) -> Column:
+        return F.struct(
+            F.lit(conflict).alias("conflict"),
+            F.count_if(is_rival).alias("source_rows"),
+            F.max(F.when(is_rival, F.col("change_id"))).alias("last_change_id"),
+        )
 
+    keys = mart.table.keys
+    if_matched, if_new = finding("ambiguous_change", alters_row()), finding("double_insert", is_insert())
     return (
-        stack([mart.batch_rows(changes), target.selectExpr(*keys, "true AS in_mart")])
+        stack([mart.batch_rows(changes), target.select(*keys, F.lit(True).alias("in_mart"))])
         .where(all_present(keys))
         .groupBy(*keys)
-        .agg(
-            F.expr(f"'{mart.name}' AS target"),
-            F.expr("if(any(in_mart), 'ambiguous_change', 'double_insert') AS conflict"),
-            F.expr(f"{of_rivals('count(*)')} AS source_rows"),
-            F.expr(f"{of_rivals('max(change_id)')} AS last_change_id"),
-        )
+        .agg(F.when(F.bool_or("in_mart"), if_matched).otherwise(if_new).alias("finding"))
+        .select(F.lit(mart.name).alias("target"), *keys, "finding.*")
         .where("source_rows > 1")
     )
 
 
 def merge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that several changes of one batch would overwrite or remove, or that it would insert more than once."""
-    acting = _changes(spark, data_dir, f"{IS_INSERT} OR {IS_REMOVAL}")
+    acting = _changes(spark, data_dir).where(is_insert() | is_removal())
     changes = materialize(acting.select("change_id", *METADATA, *ORDER_COLUMNS, "items")).rows
-    conflicts = stack(_conflicts(mart, mart.table.read(spark, data_dir), changes) for mart in MARTS)
+    conflicts = stack(_conflicts(mart, read_table(spark, data_dir, mart.table), changes) for mart in MARTS)
     return conflicts.select("target", "order_id", "customer_id", "item_id", "conflict", "source_rows", "last_change_id")
 
 
+def ignored_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes that one MERGE into the orders mart would drop, although no dead letter says so, and why.
+
+    An order has ``no_status``, is ``resent`` as a new row while its key is in the mart, or is removed although it
+    is ``not_in_mart``. An ``invalid_removal`` leaves its order in the mart, because its document fails a rule.
+    """
+    keys = read_table(spark, data_dir, MART_ORDERS).select("order_id", F.lit(True).alias("in_mart")).distinct()
+    in_mart, is_valid = F.isnotnull("in_mart"), passes(ORDER_RULES)
+    reason = (
+        F.when(is_insert() & passes(DOCUMENT_RULES).isNull(), "no_status")
+        .when(is_insert() & ~alters_row() & is_valid & in_mart, "resent")
+        .when(is_removal() & is_valid & ~in_mart, "not_in_mart")
+        .when(is_removal() & ~is_true(is_valid) & in_mart, "invalid_removal")
+    )
+    changes = _changes(spark, data_dir).where(is_insert() | is_removal()).where("order_id IS NOT NULL")
+    judged = lookup(changes, keys, ["order_id"]).select("change_id", "order_id", reason.alias("reason"))
+    return judged.where("reason IS NOT NULL")
+
+
 def stale_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mart items that their order's last update removed or made invalid. A merge by item key never deletes them."""
-    changes = _changes(spark, data_dir, f"{ALTERS_ROW} AND order_id IS NOT NULL").selectExpr(
-        "order_id",
-        "change_id",
-        "metadata_action",
-        "items.item_id AS listed",
-        f"filter(items, item -> {passes(ITEM_RULES, 'item')}).item_id AS valid",
+    listed_ids = F.col("items.item_id")
+    valid_ids = F.filter("items", lambda item: passes(ITEM_RULES, item))["item_id"]
+    changes = (
+        _changes(spark, data_dir)
+        .where(alters_row() & F.isnotnull("order_id"))
+        .select("order_id", "change_id", ACTION, listed_ids.alias("listed"), valid_ids.alias("valid"))
     )
-    updates = latest_per_key(changes, ["order_id"], ["change_id"]).where(IS_INSERT)
-    items = MART_ORDER_ITEMS.read(spark, data_dir).where(all_present(MART_ORDER_ITEMS.keys))
+    last_updates = latest_per_key(changes, ["order_id"], ["change_id"]).where(is_insert())
+    items = read_table(spark, data_dir, MART_ORDER_ITEMS).where(all_present(MART_ORDER_ITEMS.keys))
+    reason = F.when(F.array_contains("listed", F.col("item_id")), "invalid").otherwise("removed")
     return (
-        lookup(items, updates, ["order_id"], "inner")
-        .where("array_contains(valid, item_id) IS NOT TRUE")
-        .selectExpr(*MART_ORDER_ITEMS.columns, "if(array_contains(listed, item_id), 'invalid', 'removed') AS reason", "change_id")
+        lookup(items, last_updates, ["order_id"], "inner")
+        .where(~is_true(F.array_contains("valid", F.col("item_id"))))
+        .select(*MART_ORDER_ITEMS.columns, reason.alias("reason"), "change_id")
     )
 
 
 def customer_delete_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers whom the removal of one raw order would delete, although other orders in the mart still refer to them."""
-    removals = _changes(spark, data_dir, IS_REMOVAL)
-    removed_orders = removals.where(IS_VALID_ORDER).select("order_id").distinct()
-    orders = MART_ORDERS.read(spark, data_dir).select("customer_id", "order_id").distinct()
+    """Customers whom the removal of one raw order would delete, although other orders still refer to them."""
+    removals = _changes(spark, data_dir).where(is_removal())
+    removed_orders = removals.where(passes(ORDER_RULES)).select("order_id").distinct()
+    orders = read_table(spark, data_dir, MART_ORDERS).select("customer_id", "order_id").distinct()
     facts = [
-        removals.where(IS_VALID_CUSTOMER).select("customer_id", "change_id"),
+        removals.where(passes(CUSTOMER_RULES)).select("customer_id", "change_id"),
         lookup(orders, removed_orders, ["order_id"], "left_anti"),
-        MART_CUSTOMERS.read(spark, data_dir).selectExpr("customer_id", "true AS in_mart"),
+        read_table(spark, data_dir, MART_CUSTOMERS).select("customer_id", F.lit(True).alias("in_mart")),
     ]
     return (
         stack(facts)
         .groupBy("customer_id")
-        .agg(F.expr("count(change_id) AS delete_changes"), F.expr("count(order_id) AS remaining_orders"), F.expr("any(in_mart) AS known"))
-        .where("known AND delete_changes > 0 AND remaining_orders > 0")
-        .drop("known")
+        .agg(
+            F.count("change_id").alias("delete_changes"),
+            F.count("order_id").alias("remaining_orders"),
+            F.bool_or("in_mart").alias("in_mart"),
+        )
+        .where("in_mart AND delete_changes > 0 AND remaining_orders > 0")
+        .drop("in_mart")
     )

@@ -4,46 +4,65 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martline.operators.changes import IS_DELETE, IS_INSERT, IS_REMOVAL, METADATA, pair_updates
+from martline.functions.logic import is_true
+from martline.operators.changes import (
+    IS_UPDATE,
+    METADATA,
+    as_new_rows,
+    is_delete,
+    is_insert,
+    is_new_half,
+    is_old_half,
+    is_removal,
+    pair_updates,
+)
 from martline.operators.graph import chain_ends
-from martline.operators.ordered import collapse_runs
+from martline.operators.keyed import stack
+from martline.operators.ordered import collapse_runs, max_before, with_running
 from martline.operators.slices import sampled_ordering
-from martline.orders.documents import ITEMS, ORDER_COLUMNS, parse_orders
-from martline.sources.tables import MART_ORDERS, ORDER_CHANGES, spread
+from martline.orders.documents import ORDER_COLUMNS, parse_orders
+from martline.sources.inputs import read_table, spread
+from martline.sources.tables import MART_ORDERS, ORDER_CHANGES, ORDERS_RAW
 
 
-def _parsed_if(changes: DataFrame, condition: str) -> DataFrame:
+def _parsed_if(changes: DataFrame, condition: Column) -> DataFrame:
     """All changes keep their place in the order, but only some documents are worth parsing."""
-    return parse_orders(spread(changes.withColumn("raw_data", F.expr(f"if({condition}, raw_data, NULL)"))))
+    blanked = changes.withColumn("raw_data", F.when(condition, F.col("raw_data")))
+    return parse_orders(spread(blanked), item_fields=[])
 
 
 def _updates(spark: SparkSession, data_dir: str, fields: Sequence[str]) -> DataFrame:
-    changes = ORDER_CHANGES.read(spark, data_dir)
-    parsed = _parsed_if(changes, "metadata_isupdate").withColumn("item_count", F.array_size(ITEMS.read("array<struct<>>")))
+    changes = read_table(spark, data_dir, ORDER_CHANGES)
+    parsed = _parsed_if(changes, F.col(IS_UPDATE)).withColumn("item_count", F.array_size("items"))
     by_row = sampled_ordering(changes, ["row_id"], ["change_id"])
     return pair_updates(parsed.select("change_id", "row_id", *METADATA, *fields), by_row, fields)
 
 
 def update_field_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit trail of updates: one row for each field that an update changed, with both values as text."""
+
+    def if_changed(field: str) -> Column:
+        old, new = F.col(f"old.{field}"), F.col(field)
+        texts = old.cast("string").alias("old_value"), new.cast("string").alias("new_value")
+        return F.when(~old.eqNullSafe(new), F.struct(F.lit(field).alias("field"), *texts))
+
     fields = [*ORDER_COLUMNS, "item_count"]
-    pairs = ", ".join(f"'{name}', string(old.{name}), string({name})" for name in fields)
     return (
         _updates(spark, data_dir, fields)
-        .selectExpr("change_id", "row_id", f"stack({len(fields)}, {pairs}) AS (field, old_value, new_value)")
-        .where("old_value IS DISTINCT FROM new_value")
-        .select("change_id", "field", "row_id", "old_value", "new_value")
+        .withColumn("diff", F.explode(F.array(*map(if_changed, fields))))
+        .where("diff IS NOT NULL")
+        .select("change_id", "diff.field", "row_id", "diff.old_value", "diff.new_value")
     )
 
 
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A Type 2 history of each raw row's order_id and status. An update or a removal ends a version."""
-    changes = ORDER_CHANGES.read(spark, data_dir).where(f"{IS_INSERT} OR {IS_REMOVAL}")
+    changes = read_table(spark, data_dir, ORDER_CHANGES).where(is_insert() | is_removal())
     columns = ["change_id", "row_id", "order_id", "status"]
-    steps = _parsed_if(changes, IS_INSERT).selectExpr(*columns, "changed_at", f"{IS_DELETE} AS removed")
+    steps = _parsed_if(changes, is_insert()).select(*columns, "changed_at", is_delete().alias("removed"))
     by_row = sampled_ordering(changes, ["row_id"], ["change_id"])
     return (
         collapse_runs(steps, by_row, ["order_id", "status", "removed"], carry=["changed_at", "removed"])
@@ -58,14 +77,46 @@ def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def change_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many changes fit the state that the raw table and the changes before them left their row in.
+
+    Anything but ``consistent`` means that the feed lost or doubled a change, and the marts have drifted with it.
+    """
+    changes = read_table(spark, data_dir, ORDER_CHANGES).where(is_insert() | is_delete())
+    steps = stack([changes, as_new_rows(read_table(spark, data_dir, ORDERS_RAW).select("row_id", "raw_data"))])
+    by_row = sampled_ordering(steps, ["row_id"], ["change_id"])
+    state = F.struct("change_id", is_insert().alias("exists"), is_old_half().alias("is_old_half"), "digest")
+    existed, in_update = is_true(F.col("before.exists")), is_true(F.col("before.is_old_half"))
+    finding = (
+        F.when(is_insert() & existed, "row_already_there")
+        .when(is_delete() & ~existed, "row_not_there")
+        .when(is_delete() & (F.col("digest") != F.col("before.digest")), "other_old_document")
+        .when(is_new_half() != in_update, "unpaired_half")
+        .otherwise("consistent")
+    )
+    return (
+        with_running(steps.withColumn("digest", F.unhex(F.md5("raw_data"))), by_row, before=max_before(state))
+        .where("change_id IS NOT NULL")
+        .groupBy(F.to_date("changed_at").alias("change_date"), finding.alias("finding"))
+        .agg(F.count("*").alias("changes"), F.min("change_id").alias("first_change_id"))
+    )
+
+
 def order_rekey_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each order_id that an update replaced, the id it finally became, and whether the mart still has the old one."""
+    """For each order_id that an update replaced, the id it finally became, and whether the mart still has the old one.
+
+    A merge never removes the row under an old key, so these rows are what rekeying leaves behind.
+    """
     links = (
         _updates(spark, data_dir, ["order_id"])
         .where("old.order_id != order_id")
-        .groupBy(F.expr("old.order_id AS node"))
-        .agg(F.expr("max_by(order_id, change_id) AS successor"))
+        .groupBy(F.col("old.order_id").alias("node"))
+        .agg(F.max_by("order_id", "change_id").alias("successor"))
+    )
+    in_mart = read_table(spark, data_dir, MART_ORDERS).selectExpr("order_id AS node", "true AS in_mart").distinct()
+    return (
+        chain_ends(links)
+        .join(in_mart, "node", "left")
+        .selectExpr("node AS order_id", "last AS final_order_id", "hops", "last IS NULL AS in_loop", "in_mart")
+        .fillna({"in_mart": False})
     )
-    ends = chain_ends(links).selectExpr("node AS order_id", "last AS final_order_id", "hops", "last IS NULL AS in_loop")
-    in_mart = MART_ORDERS.read(spark, data_dir).selectExpr("order_id", "true AS in_mart").distinct()
-    return ends.join(in_mart, "order_id", "left").fillna(False, ["in_mart"])

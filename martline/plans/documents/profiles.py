@@ -10,14 +10,12 @@ from pyspark.sql import functions as F
 from martline.accounts.snapshots import ACCOUNT_FIELDS, read_snapshots
 from martline.functions.variant import DOCUMENT, ELEMENT, Field, Json, with_elements
 from martline.operators.shapes import shape_of, typed_paths
-from martline.orders.documents import ITEM_FIELDS, ITEMS, ORDER_FIELDS, explode_items, read_orders
-from martline.sources.tables import ORDERS_RAW
+from martline.orders.documents import ITEM_FIELDS, ITEMS, ORDER_FIELDS, explode_items, once_per_document, read_orders
+from martline.sources.inputs import read_table, spread
+from martline.sources.tables import ACCOUNTS_RAW, ORDERS_RAW, Table
 
 _ITEM_PREFIX = "items[]."
 
-# Among the rows of a document's elements, this is true for exactly one, even if it has none.
-_ONCE_PER_DOCUMENT = "nvl(item_pos, 0) = 0"
-
 
 def flatten_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per item of each raw order, with the order's fields beside it. Nothing is validated."""
@@ -33,58 +31,67 @@ def _orders_with_elements(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_field_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each expected order field, how often its key is missing, holds an explicit null, or holds a value."""
 
-    def counts(label: str, place: Json, looked_at: str) -> Column:
-        records = F.expr(looked_at)
-        absent, json_null = F.count_if(records & place.is_absent()), F.count_if(records & place.is_json_null())
-        return F.struct(F.lit(label), absent, json_null, F.count_if(records))
+    def counts(label: str, place: Json, looked_at: Column) -> Column:
+        value = F.when(looked_at, place.read("variant"))
+        return F.struct(F.lit(label), F.count_if(looked_at), F.count(value), F.count_if(F.is_variant_null(value)))
 
     paths = [*(field.path for field in ORDER_FIELDS), "customer", "items"]
     profile = [
-        *(counts(path, DOCUMENT.at(path), _ONCE_PER_DOCUMENT) for path in paths),
-        *(counts(_ITEM_PREFIX + field.path, ELEMENT.at(field.path), "item_pos IS NOT NULL") for field in ITEM_FIELDS),
+        *(counts(path, DOCUMENT.at(path), once_per_document()) for path in paths),
+        *(counts(_ITEM_PREFIX + field.path, ELEMENT.at(field.path), F.isnotnull("item_pos")) for field in ITEM_FIELDS),
     ]
     return (
         _orders_with_elements(spark, data_dir)
         .agg(F.array(*profile).alias("profile"))
-        .selectExpr("inline(profile) AS (field, absent, json_null, records)")
-        .selectExpr("field", "absent", "json_null", "records - absent - json_null AS present")
+        .selectExpr("inline(profile) AS (field, records, with_key, json_null)")
+        .selectExpr("field", "records - with_key AS absent", "json_null", "with_key - json_null AS present")
     )
 
 
-def _faults(parent: Json, fields: Sequence[Field], prefix: str = "") -> Column:
-    """A ``(field, value)`` per typed field. The value is null unless it is unconvertible."""
-    typed = [field for field in fields if field.type != "string"]
-    return F.array(*(F.struct(F.lit(prefix + field.path), parent.at(field.path).unconvertible_text(field.type)) for field in typed))
+def _suspects(parent: Json, fields: Sequence[Field], prefix: str, item_pos: Column) -> list[Column]:
+    """One struct per typed field, whose value is null unless it is unconvertible."""
+    return [
+        F.struct(F.lit(prefix + field.path).alias("field"), item_pos.alias("item_pos"), value.alias("value"))
+        for field, value in parent.unconvertible(fields).items()
+    ]
 
 
-def unconvertible_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw values that don't convert to their column's type, each of which would fail a strictly typed load."""
+def _faults(source: Table, records: DataFrame, suspects: Sequence[Column]) -> DataFrame:
+    listed = records.select(F.lit(source.name).alias("source"), "row_id", F.inline(F.array(*suspects)))
+    return listed.where("value IS NOT NULL")
 
-    def listed(source: str, records: DataFrame, faults: Column) -> DataFrame:
-        found = records.select("row_id", F.inline(faults).alias("field", "value"), "item_pos").where("value IS NOT NULL")
-        item_pos = f"if(startswith(field, '{_ITEM_PREFIX}'), item_pos, NULL) AS item_pos"
-        return found.selectExpr(f"'{source}' AS source", "row_id", "field", item_pos, "value")
 
-    in_item = _faults(ELEMENT, ITEM_FIELDS, _ITEM_PREFIX)
-    in_order = F.when(F.expr(_ONCE_PER_DOCUMENT), F.concat(_faults(DOCUMENT, ORDER_FIELDS), in_item)).otherwise(in_item)
-    snapshots = read_snapshots(spark, data_dir).withColumn("item_pos", F.expr("int(NULL)"))
-    return listed("orders_raw", _orders_with_elements(spark, data_dir), in_order).union(
-        listed("accounts_raw", snapshots, _faults(DOCUMENT, ACCOUNT_FIELDS))
-    )
+def unconvertible_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw values that don't convert to their column's type, each of which would fail a strictly typed load."""
+    no_position = F.lit(None).cast("int")
+    in_order = [F.when(once_per_document(), suspect) for suspect in _suspects(DOCUMENT, ORDER_FIELDS, "", no_position)]
+    in_item = _suspects(ELEMENT, ITEM_FIELDS, _ITEM_PREFIX, F.col("item_pos"))
+    in_snapshot = _suspects(DOCUMENT, ACCOUNT_FIELDS, "", no_position)
+    of_orders = _faults(ORDERS_RAW, _orders_with_elements(spark, data_dir), [*in_order, *in_item])
+    return of_orders.union(_faults(ACCOUNTS_RAW, read_snapshots(spark, data_dir), in_snapshot))
 
 
 def json_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every path and JSON type in the raw orders, to any depth, and when it was first and last seen."""
-    seen = F.expr("min(first_seen) AS first_seen"), F.expr("max(last_seen) AS last_seen")
+    """Every path and JSON type in the raw orders, to any depth, and when it was first and last seen.
+
+    A path that appears late, or with a second type, shows that a producer has changed its format.
+    """
     shapes = (
-        read_orders(spark, data_dir, ORDERS_RAW)
-        .where(~DOCUMENT.is_absent())
-        .select(shape_of("raw_data").alias("shape"), F.expr("load_time AS first_seen"), F.expr("load_time AS last_seen"))
-        .groupBy("shape")
-        .agg(F.expr("count(*) AS documents"), *seen)
+        spread(read_table(spark, data_dir, ORDERS_RAW))
+        .groupBy(shape_of("raw_data").alias("shape"))
+        .agg(F.count("*").alias("documents"), F.min("load_time").alias("first"), F.max("load_time").alias("last"))
+        .withColumn("shape_id", F.sha2("shape", 256))
+    )
+    return (
+        typed_paths(shapes, "shape")
+        .distinct()
+        .groupBy("path", "json_type")
+        .agg(
+            F.sum("documents").alias("documents"),
+            F.min("first").alias("first_seen"),
+            F.max("last").alias("last_seen"),
+        )
     )
-    paths = shapes.select("*", F.inline(typed_paths("shape")))
-    return paths.groupBy("path", "json_type").agg(F.expr("sum(documents) AS documents"), *seen)
 
 
 def resent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,13 +100,17 @@ def resent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
         read_orders(spark, data_dir, ORDERS_RAW)
         .where("order_id IS NOT NULL")
         .groupBy("order_id", DOCUMENT.fingerprint())
-        .agg(F.expr("count(*) AS copies"), F.expr("min(load_time) AS first"), F.expr("max(struct(load_time, row_id)) AS last"))
+        .agg(
+            F.count("*").alias("copies"),
+            F.min("load_time").alias("first"),
+            F.max(F.struct("load_time", "row_id")).alias("last"),
+        )
     )
     orders = contents.groupBy("order_id").agg(
-        F.expr("sum(copies) AS deliveries"),
-        F.expr("count(*) AS distinct_contents"),
-        F.expr("min(first) AS first_load"),
-        F.expr("max(last).load_time AS last_load"),
-        F.expr("max(last).row_id AS latest_row_id"),
+        F.sum("copies").alias("deliveries"),
+        F.count("*").alias("distinct_contents"),
+        F.min("first").alias("first_load"),
+        F.max("last")["load_time"].alias("last_load"),
+        F.max("last")["row_id"].alias("latest_row_id"),
     )
     return orders.where("deliveries > 1")

@@ -2,25 +2,31 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martline.functions.clock import seconds_between
-from martline.operators.intervals import HAS_DURATION, daily_totals, merge_intervals, totals_timeline, with_totals_at
-from martline.operators.keyed import all_present
+from martline.functions.logic import all_present
+from martline.operators.intervals import daily_totals, has_duration, merge_intervals, totals_timeline, with_totals_at
+from martline.sources.inputs import read_table
 from martline.sources.tables import ACCOUNT_VERSIONS, MART_ORDERS
 
-_POSITION = {"versions": "1", "total_balance": "balance"}
 _POSITION_COLUMNS = ("versions", "CAST(total_balance AS decimal(38,2)) AS total_balance")
 
 
+def _position() -> dict[str, Column]:
+    """What a version contributes while it is valid."""
+    return {"versions": F.lit(1), "total_balance": F.col("balance")}
+
+
 def branch_daily_balances(
     spark: SparkSession, data_dir: str, first_day: date = date(2026, 4, 1), last_day: date = date(2026, 7, 10)
 ) -> DataFrame:
     """The number of valid versions and their total balance per branch and status, at each midnight."""
-    totals = daily_totals(ACCOUNT_VERSIONS.read(spark, data_dir), ["branch", "status"], _POSITION, first_day, last_day)
+    versions = read_table(spark, data_dir, ACCOUNT_VERSIONS)
+    totals = daily_totals(versions, ["branch", "status"], _position(), first_day, last_day)
     return totals.where("versions > 0").selectExpr("day AS as_of_date", "branch", "status", *_POSITION_COLUMNS)
 
 
@@ -28,23 +34,23 @@ def account_average_balance(
     spark: SparkSession, data_dir: str, first_month: date = date(2026, 4, 1), last_month: date = date(2026, 7, 1)
 ) -> DataFrame:
     """The time-weighted average, lowest and highest balance per account and month."""
+    first = F.trunc(F.greatest(F.to_date("valid_from"), F.lit(first_month)), "month")
+    last = F.trunc(F.least(F.to_date("valid_to"), F.lit(last_month)), "month")
+    start = F.greatest("valid_from", F.col("month").cast("timestamp_ntz"))
+    end = F.least("valid_to", F.add_months("month", 1).cast("timestamp_ntz"))
+    covered_seconds = F.sum("seconds").cast("double")
     return (
-        ACCOUNT_VERSIONS.read(spark, data_dir)
-        .where(f"{HAS_DURATION} AND {all_present(['account_id', 'balance'])}")
-        .withColumn("first", F.expr(f"trunc(greatest(to_date(valid_from), DATE '{first_month}'), 'month')"))
-        .withColumn("last", F.expr(f"trunc(least(to_date(valid_to), DATE '{last_month}'), 'month')"))
-        .where("first <= last")
-        .withColumn("month", F.expr("explode(sequence(first, last, INTERVAL 1 MONTH))"))
-        .withColumn("start", F.expr("greatest(valid_from, CAST(month AS timestamp_ntz))"))
-        .withColumn("end", F.expr("least(valid_to, CAST(add_months(month, 1) AS timestamp_ntz))"))
-        .where("start < end")
-        .withColumn("seconds", seconds_between("start", "end"))
+        read_table(spark, data_dir, ACCOUNT_VERSIONS)
+        .where(has_duration() & all_present(["account_id", "balance"]) & (first <= last))
+        .withColumn("month", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))))
+        .where(start < end)
+        .withColumn("seconds", seconds_between(start, end))
         .groupBy("account_id", "month")
         .agg(
-            F.expr("double(sum(seconds)) / 86400 AS covered_days"),
-            F.expr("double(sum(balance * seconds)) / double(sum(seconds)) AS average_balance"),
-            F.expr("min(balance) AS min_balance"),
-            F.expr("max(balance) AS max_balance"),
+            (covered_seconds / timedelta(days=1).total_seconds()).alias("covered_days"),
+            (F.sum(F.col("balance") * F.col("seconds")).cast("double") / covered_seconds).alias("average_balance"),
+            F.min("balance").alias("min_balance"),
+            F.max("balance").alias("max_balance"),
         )
     )
 
@@ -52,39 +58,42 @@ def account_average_balance(
 def account_status_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken stretches that each account spent in one status, however often its balance or branch changed."""
     keys = ["account_id", "status"]
-    spells = merge_intervals(ACCOUNT_VERSIONS.read(spark, data_dir).where(all_present(keys)), keys)
-    return spells.toDF(*keys, "spell_from", "spell_to", "versions")
+    spells = merge_intervals(read_table(spark, data_dir, ACCOUNT_VERSIONS).where(all_present(keys)), keys)
+    return spells.withColumnsRenamed({"valid_from": "spell_from", "valid_to": "spell_to", "intervals": "versions"})
 
 
 def account_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, how often accounts went straight from one status to another, and how many accounts did."""
+    versions = read_table(spark, data_dir, ACCOUNT_VERSIONS)
+    ends = versions.selectExpr("account_id", "valid_to AS instant", "status AS from_status").distinct()
+    starts = versions.selectExpr("account_id", "valid_from AS instant", "status AS to_status").distinct()
     return (
-        ACCOUNT_VERSIONS.read(spark, data_dir)
-        .selectExpr("account_id", "status", "stack(2, valid_to, false, valid_from, true) AS (instant, starts)")
-        .where(all_present(["account_id", "status", "instant"]))
-        .groupBy("account_id", "instant")
-        .agg(F.expr("collect_set(status) FILTER (WHERE NOT starts) AS ended"), F.expr("collect_set(status) FILTER (WHERE starts) AS begun"))
-        .withColumn("from_status", F.explode("ended"))
-        .withColumn("to_status", F.expr("explode(array_remove(begun, from_status))"))
-        .groupBy(F.expr("trunc(to_date(instant), 'month') AS month"), "from_status", "to_status")
-        .agg(F.expr("count(*) AS transitions"), F.expr("count(DISTINCT account_id) AS accounts"))
+        ends.join(starts, ["account_id", "instant"])
+        .where("from_status != to_status")
+        .groupBy(F.trunc(F.to_date("instant"), "month").alias("month"), "from_status", "to_status")
+        .agg(F.count("*").alias("transitions"), F.count_distinct("account_id").alias("accounts"))
     )
 
 
 def orders_with_account_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with the number and total balance of its customer's accounts at the time it was placed."""
-    amounts = {**_POSITION, "active_versions": "if(status = 'ACTIVE', 1, 0)", "balances": "nvl2(balance, 1, 0)"}
-    orders, versions = MART_ORDERS.read(spark, data_dir).drop("status"), ACCOUNT_VERSIONS.read(spark, data_dir)
+    orders = read_table(spark, data_dir, MART_ORDERS).drop("status")
+    amounts = {
+        **_position(),
+        "active_versions": (F.col("status") == "ACTIVE").cast("int"),
+        "known_balances": F.isnotnull("balance").cast("int"),
+    }
+    versions = read_table(spark, data_dir, ACCOUNT_VERSIONS)
     return with_totals_at(orders, versions, ["customer_id"], "order_date", amounts).selectExpr(
         *orders.columns,
         "versions",
         "active_versions",
-        "CAST(if(balances > 0, total_balance, NULL) AS decimal(38,2)) AS total_balance",
+        "CAST(if(known_balances > 0, total_balance, NULL) AS decimal(38,2)) AS total_balance",
     )
 
 
 def customer_balance_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The histories of all a customer's accounts combined into one timeline of total balance."""
-    versions = ACCOUNT_VERSIONS.read(spark, data_dir).where("customer_id IS NOT NULL")
-    timeline = totals_timeline(versions, ["customer_id"], _POSITION).where("versions > 0")
+    versions = read_table(spark, data_dir, ACCOUNT_VERSIONS).where("customer_id IS NOT NULL")
+    timeline = totals_timeline(versions, ["customer_id"], _position()).where("versions > 0")
     return timeline.selectExpr("customer_id", "valid_from", "valid_to", *_POSITION_COLUMNS)

@@ -2,29 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martline.accounts.loads import FAILED_PREFIX, LOAD_COMPLETE, AccountsLoad, InitialAccountsLoad, load_accounts
 from martline.accounts.snapshots import ACCOUNT, read_snapshots
-from martline.operators.merge import DELETE, EDIT, VERSION
+from martline.operators.merge import DELETE, VERSION, is_edit
 from martline.operators.scd2 import latest_snapshots, preview_snapshots
-from martline.sources.store import Store, open_store
+from martline.sources.inputs import open_store, read_table, stream_table
+from martline.sources.runlog import FAILED, SUCCEEDED, read_runs
+from martline.sources.store import Store
 from martline.sources.tables import ACCOUNT_VERSIONS, ACCOUNTS_RAW
-from martline.streaming.runlog import read_runs
 
 
 def accounts_initial_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """A new history in which every raw snapshot is a current version."""
     store = open_store(spark, store_dir)
-    InitialAccountsLoad(store).catch_up(ACCOUNTS_RAW.read(spark, data_dir))
+    InitialAccountsLoad(store).catch_up(read_table(spark, data_dir, ACCOUNTS_RAW))
     return store.read(ACCOUNT_VERSIONS)
 
 
 def accounts_batch_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """The history after loading all pending snapshots as one batch."""
+    """The history after loading all pending snapshots as one batch, all or nothing."""
     store = open_store(spark, store_dir, data_dir, [ACCOUNT_VERSIONS])
-    status = load_accounts(store, ACCOUNTS_RAW.read(spark, data_dir))
+    status = load_accounts(store, read_table(spark, data_dir, ACCOUNTS_RAW))
     if status != LOAD_COMPLETE:
         raise RuntimeError(status)
     return store.read(ACCOUNT_VERSIONS)
@@ -36,46 +37,51 @@ def accounts_scheduled_load(spark: SparkSession, data_dir: str, store_dir: str |
     ``AccountsLoad.follow`` is the same load, left running every minute.
     """
     store = open_store(spark, store_dir, data_dir, [ACCOUNT_VERSIONS])
-    AccountsLoad(store, daily=True).drain(ACCOUNTS_RAW.stream(spark, data_dir))
+    AccountsLoad(store, daily=True).drain(stream_table(spark, data_dir, ACCOUNTS_RAW))
     return store.read(ACCOUNT_VERSIONS)
 
 
 def accounts_load_rollback(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Load day by day with strict types. Per day, tell whether it is COMPLETE, FAILED or WAITING behind a failed one."""
+    """Load day by day with strict types, and tell which days are COMPLETE, FAILED or WAITING behind a failed one.
+
+    A failed day changes nothing and is offered again by the next run on the same ``store_dir``.
+    """
     store = open_store(spark, store_dir, data_dir, [ACCOUNT_VERSIONS])
-    raw = ACCOUNTS_RAW.read(spark, data_dir)
+    raw = read_table(spark, data_dir, ACCOUNTS_RAW)
     load_accounts(store, raw, daily=True, strict=True)
-    return daily_outcomes(store, raw)
+    return _daily_outcomes(store, raw)
 
 
-def daily_outcomes(store: Store, raw: DataFrame) -> DataFrame:
+def _daily_outcomes(store: Store, raw: DataFrame) -> DataFrame:
     """Per day of raw snapshots, how its last attempt ended and how many versions the stored history had afterwards."""
-    days = raw.groupBy(F.expr("to_date(load_time) AS batch_date")).agg(F.expr("count(*) AS staged_rows"))
+    days = raw.groupBy(F.to_date("load_time").alias("batch_date")).agg(F.count("*").alias("staged_rows"))
     last_runs = (
         read_runs(store)
-        .where(f"name = '{AccountsLoad.name}'")
+        .where(F.col("name") == AccountsLoad.name)
         .groupBy("batch_date")
-        .agg(F.expr(f"max_by(struct(state, error_message, version AS {VERSION}), run_id) AS run"))
+        .agg(F.max_by(F.struct("state", "error_message", "version"), "run_id").alias("run"))
         .select("batch_date", "run.*")
     )
+    sign = F.when(is_edit(DELETE), -1).otherwise(1)
     growth = (
         store.journal(ACCOUNT_VERSIONS)
-        .withColumn("sign", F.expr(f"if({EDIT} = '{DELETE}', -1, 1)"))
-        .groupBy(VERSION)
-        .agg(F.expr("sum(sign) AS total"), F.expr("sum(if(is_current, sign, 0)) AS current"))
+        .groupBy(F.col(VERSION).alias("version"))
+        .agg(F.sum(sign).alias("total"), F.sum(F.when(F.col("is_current"), sign)).alias("current"))
     )
-    # One row per commit and day. Days that committed nothing come last, and so show the table as it is now.
-    so_far = f"OVER (ORDER BY {VERSION} NULLS LAST)"
+    # One row per commit or day. Days that committed nothing come last, and so show the table as it is now.
+    so_far = Window.orderBy(F.asc_nulls_last("version"))
+    succeeded, failed = F.col("state") == SUCCEEDED, F.col("state") == FAILED
+    error = F.concat(F.lit(FAILED_PREFIX), "error_message")
     return (
         days.join(last_runs, "batch_date", "left")
-        .join(growth, VERSION, "full")
-        .selectExpr(
+        .join(growth, "version", "full")
+        .select(
             "batch_date",
-            "CASE state WHEN 'SUCCEEDED' THEN 'COMPLETE' WHEN 'FAILED' THEN 'FAILED' ELSE 'WAITING' END AS outcome",
+            F.when(succeeded, "COMPLETE").when(failed, "FAILED").otherwise("WAITING").alias("outcome"),
             "staged_rows",
-            f"nvl(sum(total) {so_far}, 0) AS total_versions",
-            f"nvl(sum(current) {so_far}, 0) AS current_versions",
-            f"CASE state WHEN 'SUCCEEDED' THEN '{LOAD_COMPLETE}' WHEN 'FAILED' THEN '{FAILED_PREFIX}' || error_message END AS message",
+            F.zeroifnull(F.sum("total").over(so_far)).alias("total_versions"),
+            F.zeroifnull(F.sum("current").over(so_far)).alias("current_versions"),
+            F.when(succeeded, LOAD_COMPLETE).when(failed, error).alias("message"),
         )
         .where("batch_date IS NOT NULL")
     )
@@ -83,6 +89,6 @@ def daily_outcomes(store: Store, raw: DataFrame) -> DataFrame:
 
 def accounts_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the load: each account as new, changed or unchanged, or with a change that the load would miss."""
-    latest = latest_snapshots(read_snapshots(spark, data_dir), ACCOUNT, AccountsLoad.ties)
-    previewed = preview_snapshots(ACCOUNT_VERSIONS.read(spark, data_dir), latest, ACCOUNT)
+    latest = latest_snapshots(read_snapshots(spark, data_dir), ACCOUNT, ties=["row_id"])
+    previewed = preview_snapshots(read_table(spark, data_dir, ACCOUNT_VERSIONS), latest, ACCOUNT)
     return previewed.select("account_id", "row_id", "verdict", "is_late")

@@ -9,40 +9,42 @@ from pyspark.sql import functions as F
 
 from martline.accounts.snapshots import ACCOUNT, read_snapshots
 from martline.functions.clock import moment
+from martline.functions.logic import nulls_last
 from martline.operators.intervals import as_of_join, covers
-from martline.operators.ordered import nulls_last, with_position
+from martline.operators.ordered import with_position
 from martline.operators.scd2 import latest_snapshots
+from martline.sources.inputs import read_table
 from martline.sources.tables import ACCOUNT_LOOKUPS, ACCOUNT_VERSIONS
 
 
 def accounts_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current versions of all accounts, as dashboards read them."""
-    return ACCOUNT_VERSIONS.read(spark, data_dir).where("is_current").select(*ACCOUNT.snapshot_columns)
+    return read_table(spark, data_dir, ACCOUNT_VERSIONS).where("is_current").select(*ACCOUNT.snapshot_columns)
 
 
 def accounts_as_of_date(
     spark: SparkSession, data_dir: str, time: datetime = datetime(2026, 7, 3), account_id: int | None = None
 ) -> DataFrame:
     """The versions that were valid at ``time``, of all accounts or of one."""
-    valid = ACCOUNT_VERSIONS.read(spark, data_dir).where(covers(moment(time)))
+    valid = read_table(spark, data_dir, ACCOUNT_VERSIONS).where(covers(moment(time)))
     return valid if account_id is None else valid.where(F.col("account_id") == account_id)
 
 
 def account_history_lookup(spark: SparkSession, data_dir: str, account_id: int = 3005) -> DataFrame:
     """All versions of one account, with their ``position`` from the oldest on."""
-    versions = ACCOUNT_VERSIONS.read(spark, data_dir).where(F.col("account_id") == account_id)
+    versions = read_table(spark, data_dir, ACCOUNT_VERSIONS).where(F.col("account_id") == account_id)
     return with_position(versions.drop("customer_id", "account_type"), nulls_last("valid_from"))
 
 
 def accounts_as_of_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every lookup with the versions of its account that were valid at its time, or with ``found`` false."""
     answer = [*ACCOUNT.tracked, "valid_from", "valid_to"]
-    versions = ACCOUNT_VERSIONS.read(spark, data_dir).select("account_id", *answer)
-    answered = as_of_join(ACCOUNT_LOOKUPS.read(spark, data_dir), versions, ["account_id"], "as_of")
-    return answered.selectExpr(*ACCOUNT_LOOKUPS.columns, "valid_from IS NOT NULL AS found", *answer)
+    versions = read_table(spark, data_dir, ACCOUNT_VERSIONS).select("account_id", *answer)
+    answered = as_of_join(read_table(spark, data_dir, ACCOUNT_LOOKUPS), versions, ["account_id"], "as_of")
+    return answered.select(*ACCOUNT_LOOKUPS.columns, F.isnotnull("valid_from").alias("found"), *answer)
 
 
 def accounts_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Type 1 view: each account's newest raw snapshot by business time, and how many it has sent."""
-    latest = latest_snapshots(read_snapshots(spark, data_dir), ACCOUNT, ["row_id"])
+    latest = latest_snapshots(read_snapshots(spark, data_dir), ACCOUNT, ties=["row_id"])
     return latest.withColumnRenamed("valid_from", "updated_at")

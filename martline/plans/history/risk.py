@@ -4,60 +4,66 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martline.functions.clock import moment
-from martline.operators.keyed import all_present
+from martline.functions.logic import all_present
+from martline.operators.keyed import aliased
+from martline.sources.inputs import read_table
 from martline.sources.scratch import materialize
 from martline.sources.tables import ACCOUNT_VERSIONS
 
-# The traits of an account, the most telling first. They have at most 23 x 4 x 3 combinations.
-_TRAITS = {
-    "balance_band": "CASE WHEN balance IS NULL THEN -2 WHEN balance < 0 THEN -1 ELSE floor(2 * log10(balance + 1)) END",
-    "standing": "nvl(array_position(array('ACTIVE', 'DORMANT', 'FROZEN'), status), 0)",
-    "trend": "CASE WHEN balance < peak_balance / 2 THEN 'drained' WHEN balance < peak_balance THEN 'lower' ELSE 'peak' END",
-}
+# One account in so many is kept out of training, so that the scores can be checked on it.
+_HELD_OUT_ONE_IN = 5
 
 # A group's own closure rate weighs as much as that of the wider group around it once it has this many accounts.
 _PRIOR_ACCOUNTS = 20
 
 
+def _traits() -> dict[str, Column]:
+    """The traits of an account, the most telling first. They have at most 23 x 4 x 3 combinations."""
+    balance, status, peak = F.col("last.balance"), F.col("last.status"), F.col("peak_balance")
+    half_decades = F.floor(2 * F.log10(balance + 1))
+    return {
+        "balance_band": F.when(balance.isNull(), -2).when(balance < 0, -1).otherwise(half_decades),
+        "standing": F.when(status.isin("ACTIVE", "DORMANT", "FROZEN"), status).otherwise("other"),
+        "trend": F.when(balance < peak / 2, "drained").when(balance < peak, "lower").otherwise("peak"),
+    }
+
+
 def _accounts_at(versions: DataFrame, cut_off: datetime) -> DataFrame:
     """The accounts that were open at the cut-off, with their traits then and whether they closed later."""
-    known = f"valid_from < {moment(cut_off)}"
+    is_known, is_closed = F.col("valid_from") < moment(cut_off), F.col("status").eqNullSafe("CLOSED")
     return (
         versions.where(all_present(["account_id", "valid_from"]))
         .groupBy("account_id")
         .agg(
-            F.expr(f"max(struct(valid_from, status, balance)) FILTER (WHERE {known}) AS last"),
-            F.expr(f"max(balance) FILTER (WHERE {known}) AS peak_balance"),
-            F.expr("min(valid_from) FILTER (WHERE status = 'CLOSED') AS closed_at"),
-        )
-        .where(f"last IS NOT NULL AND (closed_at IS NULL OR closed_at >= {moment(cut_off)})")
-        .select("*", "last.status", "last.balance")
-        .selectExpr(
-            "account_id",
-            "account_id % 5 = 0 AS held_out",
-            "closed_at IS NOT NULL AS closed_later",
-            *(f"{trait} AS {name}" for name, trait in _TRAITS.items()),
+            F.max(F.when(is_known, F.struct("valid_from", "status", "balance"))).alias("last"),
+            F.max(F.when(is_known, F.col("balance"))).alias("peak_balance"),
+            F.bool_or(is_closed & is_known).alias("closed_before"),
+            F.bool_or(is_closed & ~is_known).alias("closed_later"),
         )
+        .where("last IS NOT NULL AND NOT closed_before")
+        .withColumn("held_out", F.col("account_id") % _HELD_OUT_ONE_IN == 0)
     )
 
 
 def account_closure_risk(spark: SparkSession, data_dir: str, cut_off: datetime = datetime(2026, 6, 1)) -> DataFrame:
-    """Score each account that was open at ``cut_off`` with its chance of closing. Every fifth is held out of training.
+    """Score each account that was open at ``cut_off`` with its chance of closing afterwards.
 
     The model is a tree of closure rates: by balance, then also by status, then also by trend, each shrunk towards
     the rate one level up. It is fitted from exact counts in one pass, so equal input gives equal scores.
     """
-    counts = {"trained": F.expr("count_if(NOT held_out)"), "closed": F.expr("count_if(NOT held_out AND closed_later)")}
-    accounts = materialize(_accounts_at(ACCOUNT_VERSIONS.read(spark, data_dir), cut_off), **counts)
-    traits = list(_TRAITS)
-    overall = (accounts.totals["closed"] + 1) / (accounts.totals["trained"] + 2)
-    model = accounts.rows.groupBy(*traits).agg(*(count.alias(name) for name, count in counts.items()), F.lit(overall).alias("risk"))
+    traits, is_training = _traits(), ~F.col("held_out")
+    counts = {"trained": F.count_if(is_training), "closed": F.count_if(is_training & F.col("closed_later"))}
+    at_cut_off = _accounts_at(read_table(spark, data_dir, ACCOUNT_VERSIONS), cut_off)
+    accounts = materialize(at_cut_off.select("account_id", "held_out", "closed_later", *aliased(traits)), **counts)
+
+    overall_rate = (accounts.totals["closed"] + 1) / (accounts.totals["trained"] + 2)
+    model = accounts.rows.groupBy(*traits).agg(*aliased(counts), F.lit(overall_rate).alias("risk"))
     for depth in range(1, len(traits) + 1):
-        alike = f"OVER (PARTITION BY {', '.join(traits[:depth])})"
-        shrunk = f"(sum(closed) {alike} + {_PRIOR_ACCOUNTS} * risk) / (sum(trained) {alike} + {_PRIOR_ACCOUNTS})"
-        model = model.withColumn("risk", F.expr(shrunk))
-    return accounts.rows.join(F.broadcast(model), traits).select("account_id", "held_out", "closed_later", "risk")
+        alike = Window.partitionBy(*list(traits)[:depth])
+        closed, trained = F.sum("closed").over(alike), F.sum("trained").over(alike)
+        model = model.withColumn("risk", (closed + _PRIOR_ACCOUNTS * F.col("risk")) / (trained + _PRIOR_ACCOUNTS))
+    return accounts.rows.join(F.broadcast(model), list(traits)).select("account_id", "held_out", "closed_later", "risk")

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martline.accounts.loads import compact_history
 from martline.accounts.snapshots import ACCOUNT, read_snapshots
-from martline.operators.keyed import all_present, latest_per_key
-from martline.operators.ordered import nulls_last
+from martline.functions.logic import all_present, nulls_last
+from martline.operators.keyed import latest_per_key
 from martline.operators.scd2 import Dimension, audit_history, build_history, splice_snapshots
 from martline.orders.documents import read_orders
-from martline.orders.validation import IS_VALID_CUSTOMER
-from martline.sources.store import open_store, publish
+from martline.orders.marts import CUSTOMERS
+from martline.sources.inputs import open_store, read_table
 from martline.sources.tables import ACCOUNT_VERSIONS, MART_CUSTOMERS, ORDERS_RAW, Table
 
 CUSTOMER = Dimension("customer_id", attributes=("name", "email", "country"), tracked=("name", "email", "country"))
@@ -28,33 +28,33 @@ def _complete_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accounts_history_rebuild(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Build the account history from the whole log of complete snapshots, in business-time order."""
-    history = build_history(_complete_snapshots(spark, data_dir), ACCOUNT, ["row_id"])
-    return publish(open_store(spark, store_dir), ACCOUNT_VERSIONS, history)
+    history = build_history(_complete_snapshots(spark, data_dir), ACCOUNT, ties=["row_id"])
+    return open_store(spark, store_dir).publish(ACCOUNT_VERSIONS, history)
 
 
 def customer_history(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Build the history of customer profiles, which the overwriting mart loses, from their orders by order date."""
-    profiles = read_orders(spark, data_dir, ORDERS_RAW).where(IS_VALID_CUSTOMER).withColumnRenamed("order_date", "valid_from")
-    return publish(open_store(spark, store_dir), CUSTOMER_VERSIONS, build_history(profiles, CUSTOMER, ["row_id"]))
+    profiles = CUSTOMERS.rows(read_orders(spark, data_dir, ORDERS_RAW)).withColumnRenamed("order_date", "valid_from")
+    return open_store(spark, store_dir).publish(CUSTOMER_VERSIONS, build_history(profiles, CUSTOMER, ties=["row_id"]))
 
 
 def history_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account, count wrong current flags, bad intervals, overlapping versions and gaps."""
-    return audit_history(ACCOUNT_VERSIONS.read(spark, data_dir), ACCOUNT.key)
+    return audit_history(read_table(spark, data_dir, ACCOUNT_VERSIONS), ACCOUNT.key)
 
 
 def history_repair(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Rebuild a damaged history from its own versions, so that each account has one unbroken chain."""
     store = open_store(spark, store_dir, data_dir, [ACCOUNT_VERSIONS])
-    ties = [*nulls_last("valid_to"), "balance", "status", "branch", "customer_id", "account_type"]
-    return publish(store, ACCOUNT_VERSIONS, build_history(store.read(ACCOUNT_VERSIONS), ACCOUNT, ties))
+    ties = [nulls_last("valid_to"), "balance", "status", "branch", "customer_id", "account_type"]
+    return store.publish(ACCOUNT_VERSIONS, build_history(store.read(ACCOUNT_VERSIONS), ACCOUNT, ties))
 
 
 def history_late_snapshots(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Splice late snapshots into the closed versions they fall in, where the load would make negative intervals."""
     store = open_store(spark, store_dir, data_dir, [ACCOUNT_VERSIONS])
     snapshots = latest_per_key(_complete_snapshots(spark, data_dir), ["account_id", "valid_from"], ["row_id"])
-    return publish(store, ACCOUNT_VERSIONS, splice_snapshots(store.read(ACCOUNT_VERSIONS), snapshots, ACCOUNT))
+    return store.publish(ACCOUNT_VERSIONS, splice_snapshots(store.read(ACCOUNT_VERSIONS), snapshots, ACCOUNT))
 
 
 def history_compaction(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -2,27 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martline.functions.logic import is_true
 from martline.functions.text import is_blank, matches_whole
 from martline.functions.variant import DOCUMENT, with_document
 from martline.operators.keyed import lookup, stack
+from martline.sources.inputs import open_store, read_table, spread
 from martline.sources.landing import ACCOUNT_FILES, ORDER_FILES
-from martline.sources.store import open_store, publish
-from martline.sources.tables import FILE_EVENTS, LANDING_LINES, Table, spread
-from martline.streaming.ingest import QUARANTINE_TYPES
-
-QUARANTINE = Table("quarantine", QUARANTINE_TYPES)
+from martline.sources.tables import FILE_EVENTS, LANDING_LINES
+from martline.streaming.ingest import QUARANTINE
 
 
 def landing_file_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed file, strays included, with its size and the loads that its path selects it for."""
-    lines = LANDING_LINES.read(spark, data_dir).selectExpr("file_path", "line_no", "landed_at", "octet_length(line) + 1 AS size")
     return (
-        lines.distinct()
+        read_table(spark, data_dir, LANDING_LINES)
+        .selectExpr("file_path", "line_no", "landed_at", "octet_length(line) + 1 AS size")
+        .distinct()
         .groupBy("file_path")
-        .agg(F.expr("min(landed_at) AS landed_at"), F.expr("count(*) AS line_count"), F.expr("sum(size) AS size_bytes"))
+        .agg(F.min("landed_at").alias("landed_at"), F.count("*").alias("line_count"), F.sum("size").alias("size_bytes"))
         .withColumn("for_orders", matches_whole("file_path", ORDER_FILES))
         .withColumn("for_accounts", matches_whole("file_path", ACCOUNT_FILES))
     )
@@ -30,36 +30,41 @@ def landing_file_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def malformed_line_quarantine(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store the lines that ingest skips, other than blank ones, and show for each how much of its file is affected."""
-    lines = LANDING_LINES.read(spark, data_dir).where(matches_whole("file_path", ORDER_FILES, ACCOUNT_FILES))
+    lines = read_table(spark, data_dir, LANDING_LINES).where(matches_whole("file_path", ORDER_FILES, ACCOUNT_FILES))
     malformed = with_document(spread(lines), "line").where(DOCUMENT.is_absent() & ~is_blank("line"))
-    quarantined = publish(open_store(spark, store_dir), QUARANTINE, malformed.select(*QUARANTINE.columns).distinct())
+    quarantined = open_store(spark, store_dir).publish(QUARANTINE, malformed.select(*QUARANTINE.columns).distinct())
     per_file = (
         stack([lines.select("file_path", "line_no").distinct(), quarantined.selectExpr("file_path", "1 AS malformed")])
         .groupBy("file_path")
-        .agg(F.expr("count(line_no) AS file_lines"), F.expr("count(malformed) AS file_malformed"))
+        .agg(F.count("line_no").alias("file_lines"), F.count("malformed").alias("file_malformed"))
     )
     return lookup(quarantined, per_file, ["file_path"])
 
 
 def ingest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each order or account file, whether it is LOADED, FAILED, PENDING, or MISSED and in need of a catch-up."""
-    state = """CASE
-        WHEN any(event_type = 'LOADED') THEN 'LOADED'
-        WHEN any(event_type = 'LOAD_FAILED') THEN 'FAILED'
-        WHEN any(event_type = 'NOTIFIED') THEN 'PENDING'
-        ELSE 'MISSED' END"""
-    created, loaded = (f"if(event_type = '{kind}', event_time, NULL)" for kind in ("CREATED", "LOADED"))
+
+    def time_of(event_type: str) -> Column:
+        return F.when(F.col("event_type") == event_type, F.col("event_time"))
+
+    created, loaded = time_of("CREATED"), time_of("LOADED")
+    state = (
+        F.when(F.count(loaded) > 0, "LOADED")
+        .when(F.count(time_of("LOAD_FAILED")) > 0, "FAILED")
+        .when(F.count(time_of("NOTIFIED")) > 0, "PENDING")
+        .otherwise("MISSED")
+    )
     return (
-        FILE_EVENTS.read(spark, data_dir)
+        read_table(spark, data_dir, FILE_EVENTS)
         .where(matches_whole("file_path", ORDER_FILES, ACCOUNT_FILES))
         .drop("size_bytes")
         .distinct()
         .groupBy("file_path")
         .agg(
-            F.expr(f"{state} AS state"),
-            F.expr(f"min({created}) AS created_at"),
-            F.expr(f"min({loaded}) AS loaded_at"),
-            F.expr(f"count({loaded}) AS load_count"),
-            F.expr(f"(max({created}) > max({loaded})) IS TRUE AS changed_since_load"),
+            state.alias("state"),
+            F.min(created).alias("created_at"),
+            F.min(loaded).alias("loaded_at"),
+            F.count(loaded).alias("load_count"),
+            is_true(F.max(created) > F.max(loaded)).alias("changed_since_load"),
         )
     )

@@ -5,83 +5,90 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martline.functions.logic import all_present
 from martline.functions.text import trimmed_lower
 from martline.operators.graph import component_roots
-from martline.operators.keyed import all_present, lookup, stack
+from martline.operators.keyed import lookup, stack
 from martline.orders.documents import read_orders
 from martline.orders.loads import latest_rows
 from martline.orders.marts import MARTS, ORDERS
+from martline.sources.inputs import read_table
 from martline.sources.scratch import materialize
 from martline.sources.tables import MART_CUSTOMERS, MART_ORDER_ITEMS, MART_ORDERS, ORDERS_RAW
 
 
-def _unmatched(key: str, sides: dict[str | None, DataFrame]) -> DataFrame:
-    """The values of ``key`` that only one of two sides has, with that side's label as ``problem``, and their rows."""
-    first, second = (F.lit(problem).cast("string") for problem in sides)
-    marked = stack(rows.selectExpr(f"{key} AS id", f"{index} AS side") for index, rows in enumerate(sides.values()))
-    return (
-        marked.groupBy("id")
-        .agg(F.expr("min(side) AS side"), F.expr("min(side) = max(side) AS alone"), F.expr("count(*) AS affected_rows"))
-        .where("alone")
-        .select(F.when(F.expr("side = 0"), first).otherwise(second).alias("problem"), "id", "affected_rows")
-        .where("problem IS NOT NULL")
-    )
+def _rows_per_side(key: str, **sides: DataFrame) -> DataFrame:
+    """For each value of ``key``, as ``id``, how many rows every side has. This takes one shuffle and no join."""
+    marked = stack(rows.select(F.col(key).alias("id"), F.lit(True).alias(name)) for name, rows in sides.items())
+    return marked.groupBy("id").agg(*(F.count(name).alias(name) for name in sides))
 
 
 def mart_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders without their customer, items without their order, and orders without items."""
-    orders = MART_ORDERS.read(spark, data_dir)
-    by_customer = {"order_without_customer": orders, None: MART_CUSTOMERS.read(spark, data_dir)}
-    by_order = {"order_without_items": orders, "item_without_order": MART_ORDER_ITEMS.read(spark, data_dir)}
-    return _unmatched("customer_id", by_customer).union(_unmatched("order_id", by_order))
+    orders = read_table(spark, data_dir, MART_ORDERS)
+    by_customer = _rows_per_side("customer_id", orders=orders, customers=read_table(spark, data_dir, MART_CUSTOMERS))
+    by_order = _rows_per_side("order_id", orders=orders, items=read_table(spark, data_dir, MART_ORDER_ITEMS))
+    lacking_customer = by_customer.where("customers = 0").selectExpr(
+        "'order_without_customer' AS problem", "id", "orders AS affected_rows"
+    )
+    lacking_order_or_items = by_order.where("orders = 0 OR items = 0").selectExpr(
+        "if(orders = 0, 'item_without_order', 'order_without_items') AS problem", "id", "orders + items AS affected_rows"
+    )
+    return lacking_customer.unionByName(lacking_order_or_items)
 
 
 def mart_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys with several rows in a mart. One distinct row among them means plain repeats."""
     duplicates = stack(
-        mart.table.read(spark, data_dir)
+        read_table(spark, data_dir, mart.table)
         .where(all_present(mart.table.keys))
         .groupBy(*mart.table.columns)
         .count()
         .groupBy(*mart.table.keys)
-        .agg(F.expr(f"'{mart.name}' AS target"), F.expr("sum(count) AS row_count"), F.expr("count(*) AS distinct_rows"))
+        .agg(F.lit(mart.name).alias("target"), F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
+        .where("row_count > 1")
         for mart in MARTS
     )
-    return duplicates.where("row_count > 1").select("target", "order_id", "customer_id", "item_id", "row_count", "distinct_rows")
+    return duplicates.select("target", "order_id", "customer_id", "item_id", "row_count", "distinct_rows")
 
 
 def raw_mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each order, whether the mart agrees with its latest valid raw document, differs, or one of them lacks it."""
-    values = "struct(order_date, status, customer_id)"
+    values = F.struct("order_date", "status", "customer_id")
     latest = latest_rows(ORDERS, read_orders(spark, data_dir, ORDERS_RAW))
-    expected = latest.selectExpr("order_id", f"{values} AS expected", "row_id AS raw_row_id")
+    expected = latest.select("order_id", values.alias("expected"), F.col("row_id").alias("raw_row_id"))
     stored = (
-        MART_ORDERS.read(spark, data_dir)
+        read_table(spark, data_dir, MART_ORDERS)
         .groupBy("order_id")
-        .agg(F.expr("count(*) AS mart_rows"), F.expr(f"min({values}) AS lowest"), F.expr(f"max({values}) AS highest"))
+        .agg(F.count("*").alias("mart_rows"), F.min(values).alias("lowest"), F.max(values).alias("highest"))
+    )
+    finding = (
+        F.when(F.isnull("mart_rows"), "missing_in_mart")
+        .when(F.isnull("expected"), "missing_in_raw")
+        .when(F.expr("lowest = expected AND highest = expected"), "match")
+        .otherwise("differs")
     )
-    finding = """CASE
-        WHEN mart_rows IS NULL THEN 'missing_in_mart'
-        WHEN expected IS NULL THEN 'missing_in_raw'
-        WHEN lowest = expected AND highest = expected THEN 'match'
-        ELSE 'differs' END"""
     both = expected.join(stored, "order_id", "full")
-    return both.selectExpr("order_id", f"{finding} AS finding", "nvl(mart_rows, 0) AS mart_rows", "raw_row_id")
+    return both.select("order_id", finding.alias("finding"), F.zeroifnull("mart_rows").alias("mart_rows"), "raw_row_id")
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the customer ids that share an email, directly or through others. A group is named by its smallest id."""
-    addresses = materialize(
-        stack(rows.select("customer_id", "email") for rows in (MART_CUSTOMERS.read(spark, data_dir), read_orders(spark, data_dir, ORDERS_RAW)))
-        .where("customer_id IS NOT NULL")
-        .withColumn("email", trimmed_lower("email"))
-        .distinct()
-    ).rows
+    sources = read_table(spark, data_dir, MART_CUSTOMERS), read_orders(spark, data_dir, ORDERS_RAW)
+    pairs = stack(rows.select("customer_id", "email") for rows in sources).where("customer_id IS NOT NULL").distinct()
+    addresses = materialize(pairs.withColumn("email", trimmed_lower("email"))).rows
+
+    # Each holder of an address is linked with its first holder only, not with all the others.
     linking = addresses.where("email != ''")
-    first_holders = linking.groupBy("email").agg(F.expr("min(customer_id) AS other"), F.expr("count(*) AS holders"))
-    edges = lookup(linking, first_holders.where("holders > 1"), ["email"], "inner").selectExpr("customer_id AS node", "other")
+    shared = (
+        linking.groupBy("email")
+        .agg(F.min("customer_id").alias("other"), F.max("customer_id").alias("last_holder"))
+        .where("other < last_holder")
+    )
+    edges = lookup(linking, shared, ["email"], "inner").selectExpr("customer_id AS node", "other")
     roots = component_roots(edges).selectExpr("node AS customer_id", "root AS group_id")
+
     members = stack([addresses.selectExpr("customer_id", "customer_id AS group_id"), roots])
-    grouped = members.groupBy("customer_id").agg(F.expr("min(group_id) AS group_id"))
-    sizes = roots.groupBy("group_id").agg(F.expr("count(*) + 1 AS group_size"))
-    return lookup(grouped, sizes, ["group_id"]).fillna(1, ["group_size"])
+    grouped = members.groupBy("customer_id").agg(F.min("group_id").alias("group_id"))
+    sizes = roots.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
+    return lookup(grouped, sizes, ["group_id"]).fillna({"group_size": 1})

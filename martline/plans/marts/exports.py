@@ -2,79 +2,97 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martline.operators.keyed import lookup, struct_of
-from martline.operators.ordered import nulls_last, sorted_across_files, with_position
+from martline.functions.logic import nulls_last
+from martline.operators.keyed import lookup
+from martline.operators.ordered import sorted_across_files, with_position
+from martline.orders.documents import ITEM_FIELDS
+from martline.sources.inputs import read_table
 from martline.sources.scratch import materialize, scratch_folder, write_measured
-from martline.sources.tables import MART_CUSTOMERS, MART_ORDER_ITEMS, MART_ORDERS
+from martline.sources.tables import MART_CUSTOMERS, MART_ORDER_ITEMS, MART_ORDERS, Table
 
+_DOCUMENT_SPELLING = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss"}
 
-def _distinct_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return MART_ORDER_ITEMS.read(spark, data_dir).where("order_id IS NOT NULL").distinct()
+
+def _items_by_order(spark: SparkSession, data_dir: str, *aggregates: Column) -> DataFrame:
+    """Per order, the ``total`` and further aggregates of its items. Repeated rows count once."""
+    items = read_table(spark, data_dir, MART_ORDER_ITEMS).where("order_id IS NOT NULL").distinct()
+    return items.groupBy("order_id").agg(F.sum(F.col("qty") * F.col("unit_price")).alias("total"), *aggregates)
 
 
 def daily_revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed orders, their customers, units and revenue per day and country. Repeated mart rows count once."""
     orders = (
-        MART_ORDERS.read(spark, data_dir)
+        read_table(spark, data_dir, MART_ORDERS)
         .where("status = 'COMPLETED'")
         .groupBy("order_id")
-        .agg(F.expr(f"min({struct_of(nulls_last('order_date', 'customer_id'))}) AS first"))
-        .selectExpr("order_id", "to_date(first.order_date) AS order_day", "first.customer_id")
+        .agg(F.min(nulls_last("order_date", "customer_id")).alias("first"))
+        .select("order_id", F.to_date("first.order_date").alias("order_day"), "first.customer_id")
     )
-    amounts = _distinct_items(spark, data_dir).groupBy("order_id").agg(F.expr("sum(qty) AS units"), F.expr("sum(qty * unit_price) AS revenue"))
-    countries = MART_CUSTOMERS.read(spark, data_dir).groupBy("customer_id").agg(F.expr("min(country) AS country"))
+    amounts = _items_by_order(spark, data_dir, F.sum("qty").alias("units"))
+    customers = read_table(spark, data_dir, MART_CUSTOMERS)
+    countries = customers.groupBy("customer_id").agg(F.min("country").alias("country"))
     return (
         lookup(orders.join(amounts, "order_id", "left"), countries, ["customer_id"])
         .groupBy("order_day", "country")
         .agg(
-            F.expr("count(*) AS orders"),
-            F.expr("count(DISTINCT customer_id) AS customers"),
-            F.expr("nvl(sum(units), 0) AS units"),
-            F.expr("nvl(sum(revenue), 0) AS revenue"),
+            F.count("*").alias("orders"),
+            F.count_distinct("customer_id").alias("customers"),
+            F.zeroifnull(F.sum("units")).alias("units"),
+            F.zeroifnull(F.sum("total")).alias("revenue"),
         )
     )
 
 
+def _sorted_export(spark: SparkSession, data_dir: str, table: Table, export_dir: str | None) -> DataFrame:
+    in_order = sorted_across_files(read_table(spark, data_dir, table), table.keys)
+    exported = write_measured(spark, in_order, export_dir or scratch_folder(spark, table.name)).rows
+    return with_position(exported, nulls_last(*table.keys)).select("position", *table.columns)
+
+
+def orders_sorted_export(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
+    """Write the orders mart to a new folder whose files, in name order, are sorted by key. Give each row's position."""
+    return _sorted_export(spark, data_dir, MART_ORDERS, export_dir)
+
+
+def customers_sorted_export(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
+    """Write the customers to a new folder whose files, in name order, are sorted by key. Give each row's position."""
+    return _sorted_export(spark, data_dir, MART_CUSTOMERS, export_dir)
+
+
 def order_items_sorted_export(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
     """Write the items mart to a new folder whose files, in name order, are sorted by key. Give each row's position."""
-    keys = MART_ORDER_ITEMS.keys
-    items = sorted_across_files(MART_ORDER_ITEMS.read(spark, data_dir), keys)
-    exported = write_measured(spark, items, export_dir or scratch_folder(spark, "order-items")).rows
-    return with_position(exported, nulls_last(*keys)).select("position", *MART_ORDER_ITEMS.columns)
+    return _sorted_export(spark, data_dir, MART_ORDER_ITEMS, export_dir)
 
 
 def order_documents_export(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
     """Nest the marts back into order documents, and write them below ``export_dir`` as files that ingest selects."""
+    item_columns = [field.name for field in ITEM_FIELDS]
+    in_order = F.sort_array(F.collect_list(nulls_last(*item_columns)))
+    items = F.transform(in_order, lambda item: F.struct(*(item[name].alias(name) for name in item_columns)))
     customers = (
-        MART_CUSTOMERS.read(spark, data_dir)
+        read_table(spark, data_dir, MART_CUSTOMERS)
         .groupBy("customer_id")
-        .agg(F.expr(f"min({struct_of(nulls_last('email', 'name', 'country'))}) AS chosen"))
-    )
-    item = struct_of(nulls_last("item_id", "product", "qty", "unit_price"))
-    items = (
-        _distinct_items(spark, data_dir)
-        .groupBy("order_id")
-        .agg(F.expr(f"sort_array(collect_list({item})) AS items"), F.expr("sum(qty * unit_price) AS total"))
+        .agg(F.min(nulls_last("email", "name", "country")).alias("chosen"))
     )
-    orders = lookup(MART_ORDERS.read(spark, data_dir).distinct(), customers, ["customer_id"])
+    orders = lookup(read_table(spark, data_dir, MART_ORDERS).distinct(), customers, ["customer_id"])
     nested = materialize(
-        lookup(orders, items, ["order_id"]).selectExpr(
+        lookup(orders, _items_by_order(spark, data_dir, items.alias("items")), ["order_id"]).select(
             *MART_ORDERS.columns,
-            "struct(customer_id, chosen.name, chosen.email, chosen.country) AS customer",
-            "nvl(transform(items, i -> struct(i.item_id, i.product, i.qty, i.unit_price)), array()) AS items",
-            "nvl(total, 0) AS total",
+            F.struct("customer_id", "chosen.name", "chosen.email", "chosen.country").alias("customer"),
+            F.coalesce("items", F.array()).alias("items"),
+            F.zeroifnull("total").alias("total"),
         )
     ).rows
     members = ["order_id", "order_date", "status", "customer", "items"]
-    spelling = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss"}
-    nested.select(*members).write.options(**spelling).json(f"{export_dir or scratch_folder(spark, 'export')}/orders")
+    folder = export_dir or scratch_folder(spark, "export")
+    nested.select(*members).write.options(**_DOCUMENT_SPELLING).json(f"{folder}/orders")
     return nested.select(
         *MART_ORDERS.columns,
         "customer.email",
-        F.expr("bigint(size(items)) AS item_count"),
+        F.size("items").cast("bigint").alias("item_count"),
         "total",
-        F.to_json(F.struct(*members), spelling).alias("document"),
+        F.to_json(F.struct(*members), _DOCUMENT_SPELLING).alias("document"),
     )

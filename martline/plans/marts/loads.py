@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from martline.orders.documents import read_orders
 from martline.orders.loads import OrdersLoad, load_orders, load_report, merge_mart, refresh_marts, upsert_customers
 from martline.orders.marts import CUSTOMERS, MART_TABLES, ORDER_ITEMS, ORDERS, Mart, stacked_marts
-from martline.sources.store import open_store
+from martline.sources.inputs import open_store, read_table, stream_table
 from martline.sources.tables import MART_CUSTOMERS, ORDER_CHANGES, ORDERS_RAW, REJECTED_RECORDS
 
 
 def orders_batch_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Run the whole orders load on all pending changes as one batch, and report what it did to each target."""
     store = open_store(spark, store_dir, data_dir, [*MART_TABLES, REJECTED_RECORDS])
-    load_orders(store, ORDER_CHANGES.read(spark, data_dir))
+    load_orders(store, read_table(spark, data_dir, ORDER_CHANGES))
     return load_report(store)
 
 
@@ -24,7 +24,7 @@ def orders_scheduled_load(spark: SparkSession, data_dir: str, store_dir: str | N
     ``OrdersLoad.follow`` is the same load, left running every minute.
     """
     store = open_store(spark, store_dir, data_dir, MART_TABLES)
-    OrdersLoad(store).drain(ORDER_CHANGES.stream(spark, data_dir))
+    OrdersLoad(store).drain(stream_table(spark, data_dir, ORDER_CHANGES))
     return stacked_marts(store)
 
 

@@ -11,13 +11,14 @@ from martline.operators.merge import VERSION
 from martline.orders.loads import OrdersLoad
 from martline.orders.marts import MART_TABLES, as_one_batch
 from martline.orders.validation import DEAD_LETTERS, FROM_DOCUMENT, FROM_ITEM
+from martline.sources.inputs import open_store, read_table
+from martline.sources.runlog import read_runs
 from martline.sources.scratch import Written
-from martline.sources.store import Store, Transaction, open_store
+from martline.sources.store import Store, Transaction
 from martline.sources.tables import ORDER_CHANGES
-from martline.streaming.runlog import read_runs
 
 
-class DrillStop(RuntimeError):
+class DrillStopError(RuntimeError):
     """The deliberate stop of a recovery drill."""
 
 
@@ -29,36 +30,42 @@ class StoppingOrdersLoad(OrdersLoad):
         self.batches_left = stop_in_batch
 
     def apply(self, transaction: Transaction, staged: Written) -> None:
-        """Raise ``DrillStop`` once the chosen batch is written."""
+        """Raise ``DrillStopError`` once the chosen batch is written."""
         super().apply(transaction, staged)
         self.batches_left -= 1
         if not self.batches_left:
             transaction.wait()
-            raise DrillStop("Stopped by the recovery drill before the commit")
+            raise DrillStopError("Stopped by the recovery drill before the commit")
 
 
-def orders_load_recovery(spark: SparkSession, data_dir: str, stop_in_batch: int = 2, store_dir: str | None = None) -> DataFrame:
+def orders_load_recovery(
+    spark: SparkSession, data_dir: str, stop_in_batch: int = 2, store_dir: str | None = None
+) -> DataFrame:
     """Load the changes day by day with one stop and restart. Per day, give its attempts and its stored dead letters."""
     store = open_store(spark, store_dir, data_dir, MART_TABLES)
-    changes = ORDER_CHANGES.read(spark, data_dir)
-    with suppress(DrillStop):
+    changes = read_table(spark, data_dir, ORDER_CHANGES)
+    with suppress(DrillStopError):
         StoppingOrdersLoad(store, stop_in_batch).catch_up(changes)
     restarted = Store(spark, store.root)
     OrdersLoad(restarted, as_one_batch, daily=True).catch_up(changes)
-    return batch_audit(restarted)
+    return _batch_audit(restarted)
 
 
-def batch_audit(store: Store) -> DataFrame:
+def _batch_audit(store: Store) -> DataFrame:
     """Per daily batch of the orders load, what the run log says, beside the dead letters that its commit left."""
     batches = (
         read_runs(store)
-        .where(f"name = '{OrdersLoad.name}'")
+        .where(F.col("name") == OrdersLoad.name)
         .groupBy("batch_date")
-        .agg(F.expr("max(rows_staged) AS staged_rows"), F.expr("count(*) AS attempts"), F.expr(f"max(version) AS {VERSION}"))
+        .agg(F.max("rows_staged").alias("staged_rows"), F.count("*").alias("attempts"), F.max("version").alias(VERSION))
     )
-    rejects = store.journal(DEAD_LETTERS).groupBy(VERSION).agg(
-        F.expr(f"count_if(source_table = '{FROM_DOCUMENT}') AS document_rejects"),
-        F.expr(f"count_if(source_table = '{FROM_ITEM}') AS item_rejects"),
+    rejects = (
+        store.journal(DEAD_LETTERS)
+        .groupBy(VERSION)
+        .agg(
+            F.count_if(F.col("source_table") == FROM_DOCUMENT).alias("document_rejects"),
+            F.count_if(F.col("source_table") == FROM_ITEM).alias("item_rejects"),
+        )
     )
     audited = batches.join(rejects, VERSION, "left").fillna(0, ["document_rejects", "item_rejects"])
     return audited.select("batch_date", "staged_rows", "document_rejects", "item_rejects", "attempts")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martline.accounts.snapshots import read_snapshots
 from martline.functions.clock import seconds_between
 from martline.orders.documents import read_orders
-from martline.sources.store import open_store, publish
+from martline.sources.inputs import open_store
 from martline.sources.tables import ORDER_CHANGES, ORDERS_RAW, Table
 
 DAILY_KEY_SKETCHES = Table(
@@ -17,45 +17,57 @@ DAILY_KEY_SKETCHES = Table(
 
 # 2 ** 14 registers give distinct counts a standard error of 0.8%.
 _LOG_REGISTERS = 14
+
 # A quantile's rank is off by at most 1 / 1000 of the rows.
 _QUANTILE_ACCURACY = 1000
+_QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
+
 # A frequency is off by less than 0.1% of the rows, so reporting from 0.75% finds all above 1% and none below 0.5%.
 _TRACKED_KEYS = 4000
 _HOT_SHARE = 0.0075
+# The sketches of all tasks are merged in this many groups first, and not by one task per feed.
 _SKETCH_MERGERS = 256
 
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Distinct orders and customers per load day and, under a null day, overall. The daily sketches are stored."""
+    """Distinct orders and customers per load day and, under a null day, overall.
+
+    The daily sketches are stored, and the overall figures come from them alone.
+    """
     daily = (
         read_orders(spark, data_dir, ORDERS_RAW)
-        .groupBy(F.expr("to_date(load_time) AS load_date"))
+        .groupBy(F.to_date("load_time").alias("load_date"))
         .agg(
-            F.expr("count(*) AS documents"),
-            F.expr(f"hll_sketch_agg(order_id, {_LOG_REGISTERS}) AS orders"),
-            F.expr(f"hll_sketch_agg(customer_id, {_LOG_REGISTERS}) AS customers"),
+            F.count("*").alias("documents"),
+            F.hll_sketch_agg("order_id", _LOG_REGISTERS).alias("orders"),
+            F.hll_sketch_agg("customer_id", _LOG_REGISTERS).alias("customers"),
         )
     )
-    sketches = publish(open_store(spark, store_dir), DAILY_KEY_SKETCHES, daily)
-    overall = sketches.selectExpr("NULL", "nvl(sum(documents), 0)", "hll_union_agg(orders)", "hll_union_agg(customers)")
-    return sketches.union(overall).selectExpr(
-        "load_date", "documents", "hll_sketch_estimate(orders) AS distinct_orders", "hll_sketch_estimate(customers) AS distinct_customers"
+    sketches = open_store(spark, store_dir).publish(DAILY_KEY_SKETCHES, daily)
+    overall = sketches.select(
+        F.lit(None), F.zeroifnull(F.sum("documents")), F.hll_union_agg("orders"), F.hll_union_agg("customers")
+    )
+    return sketches.union(overall).select(
+        "load_date",
+        "documents",
+        F.hll_sketch_estimate("orders").alias("distinct_orders"),
+        F.hll_sketch_estimate("customers").alias("distinct_customers"),
     )
 
 
 def approx_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load day, the median, tail and longest time in seconds from placing an order to loading it."""
+    quantiles = F.percentile_approx("lag", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
         read_orders(spark, data_dir, ORDERS_RAW)
-        .withColumn("lag", seconds_between("order_date", "load_time").cast("double"))
-        .groupBy(F.expr("to_date(load_time) AS load_date"))
+        .withColumn("lag", seconds_between(F.col("order_date"), F.col("load_time")).cast("double"))
+        .groupBy(F.to_date("load_time").alias("load_date"))
         .agg(
-            F.expr("count(lag) AS documents"),
-            F.expr(f"percentile_approx(lag, array(0.5, 0.95, 0.99), {_QUANTILE_ACCURACY}) AS quantiles"),
-            F.expr("max(lag) AS max_lag"),
+            F.count("lag").alias("documents"),
+            *(quantiles[index].alias(name) for index, name in enumerate(_QUANTILES)),
+            F.max("lag").alias("max_lag"),
         )
         .where("documents > 0")
-        .selectExpr("load_date", "documents", "quantiles[0] AS p50", "quantiles[1] AS p95", "quantiles[2] AS p99", "max_lag")
     )
 
 
@@ -63,14 +75,16 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers and accounts that make up about 1% or more of their feed, and so dominate its merges."""
     customers = read_orders(spark, data_dir, ORDER_CHANGES).selectExpr("'orders' AS feed", "customer_id AS id")
     accounts = read_snapshots(spark, data_dir).selectExpr("'accounts' AS feed", "account_id AS id")
+    size, sketch = F.lit(_TRACKED_KEYS), F.col("sketch")
+    frequent = F.inline(F.call_function("approx_top_k_estimate", sketch, size))
     return (
         customers.union(accounts)
         .where("id IS NOT NULL")
-        .withColumn("merger", F.expr(f"spark_partition_id() % {_SKETCH_MERGERS}"))
+        .withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
         .groupBy("feed", "merger")
-        .agg(F.expr(f"approx_top_k_accumulate(id, {_TRACKED_KEYS}) AS sketch"), F.expr("count(*) AS feed_rows"))
+        .agg(F.call_function("approx_top_k_accumulate", F.col("id"), size).alias("sketch"), F.count("*").alias("rows"))
         .groupBy("feed")
-        .agg(F.expr(f"approx_top_k_combine(sketch, {_TRACKED_KEYS}) AS sketch"), F.expr("sum(feed_rows) AS feed_rows"))
-        .selectExpr("feed", f"inline(approx_top_k_estimate(sketch, {_TRACKED_KEYS})) AS (id, estimated_rows)", "feed_rows")
-        .where(f"estimated_rows >= {_HOT_SHARE} * feed_rows")
+        .agg(F.call_function("approx_top_k_combine", sketch, size).alias("sketch"), F.sum("rows").alias("feed_rows"))
+        .select("feed", frequent.alias("id", "estimated_rows"), "feed_rows")
+        .where(F.col("estimated_rows") >= _HOT_SHARE * F.col("feed_rows"))
     )

@@ -1,36 +1,117 @@
-"""The health of the scheduled loads and of their tables."""
+"""The health of the scheduled loads and of their tables. Given a store, the reports on runs read its run log."""
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martline.operators.keyed import stack
+from martline.functions.clock import EPOCH, moment, seconds_between
+from martline.operators.keyed import aliased, stack
+from martline.operators.ordered import min_after, sum_after, with_running
+from martline.operators.slices import sampled_ordering
 from martline.orders.marts import MART_TABLES
-from martline.sources.tables import ACCOUNT_VERSIONS, ACCOUNTS_RAW, ORDER_CHANGES, ORDERS_RAW, REJECTED_RECORDS, TASK_RUNS
-from martline.streaming.run_reports import duration_fit, outages, recent_runs
+from martline.sources.inputs import read_table
+from martline.sources.runlog import FAILED, SUCCEEDED
+from martline.sources.tables import (
+    ACCOUNT_VERSIONS,
+    ACCOUNTS_RAW,
+    ORDER_CHANGES,
+    ORDERS_RAW,
+    REJECTED_RECORDS,
+    TASK_RUNS,
+)
+
+_LOAD = ["deployment", "name"]
+_RUN_ORDER = ["scheduled_time", "run_id"]
 
 
 def table_health_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row counts of the raw tables, the change feed, the marts, the dead letters and the history."""
-    tables = [ORDERS_RAW, ORDER_CHANGES, *MART_TABLES, REJECTED_RECORDS, ACCOUNTS_RAW]
-    counts = [table.read(spark, data_dir).selectExpr(f"'{table.name}' AS metric", "count(*) AS row_count") for table in tables]
-    versions = f"""stack(3,
-        '{ACCOUNT_VERSIONS.name}', count(*),
-        'current_versions', count_if(is_current),
-        'expired_versions', count_if(NOT is_current)) AS (metric, row_count)"""
-    return stack([*counts, ACCOUNT_VERSIONS.read(spark, data_dir).selectExpr(versions)])
+    counts = [
+        read_table(spark, data_dir, table).select(F.lit(table.name).alias("metric"), F.count("*").alias("row_count"))
+        for table in (ORDERS_RAW, ORDER_CHANGES, *MART_TABLES, REJECTED_RECORDS, ACCOUNTS_RAW)
+    ]
+    of_history = {
+        ACCOUNT_VERSIONS.name: F.count("*"),
+        "current_versions": F.count_if("is_current"),
+        "expired_versions": F.count_if(~F.col("is_current")),
+    }
+    versions = read_table(spark, data_dir, ACCOUNT_VERSIONS).select(*aliased(of_history))
+    return stack([*counts, versions.unpivot([], list(of_history), "metric", "row_count")])
+
 
+def recent_task_runs(spark: SparkSession, data_dir: str, hours: int = 2, now: datetime | None = None) -> DataFrame:
+    """The runs of the last ``hours``, with their errors, numbered from the newest for each deployment and load.
 
-def recent_task_runs(spark: SparkSession, data_dir: str, hours: int = 2) -> DataFrame:
-    """The runs of the last ``hours`` up to the latest one, numbered from the newest for each deployment and load."""
-    return recent_runs(TASK_RUNS.read(spark, data_dir), hours)
+    Without ``now``, the latest scheduled time is taken.
+    """
+    runs = read_table(spark, data_dir, TASK_RUNS).drop("rows_staged")
+    now = now or runs.agg(F.max("scheduled_time")).first()[0] or EPOCH
+    recent = runs.where(F.col("scheduled_time") >= moment(now - timedelta(hours=hours)))
+    numbered = with_running(recent, sampled_ordering(recent, _LOAD, _RUN_ORDER), newer=sum_after(F.lit(1)))
+    return numbered.selectExpr(*runs.columns, "newer + 1 AS position")
 
 
 def task_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The streaks of failed runs, with their first error and when the load recovered."""
-    return outages(TASK_RUNS.read(spark, data_dir))
+    """The streaks of failed runs, with their first error and when the load recovered.
+
+    Only a successful run ends a streak, so the failures of one streak are those that share their next success.
+    """
+    decided = read_table(spark, data_dir, TASK_RUNS).where(F.col("state").isin(SUCCEEDED, FAILED))
+    success = F.when(F.col("state") == SUCCEEDED, F.struct(*_RUN_ORDER))
+    return (
+        with_running(decided, sampled_ordering(decided, _LOAD, _RUN_ORDER), recovery=min_after(success))
+        .where(F.col("state") == FAILED)
+        .groupBy(*_LOAD, "recovery")
+        .agg(
+            F.min(F.struct(*_RUN_ORDER, "error_message")).alias("first"),
+            F.max("scheduled_time").alias("last_failed_at"),
+            F.count("*").alias("failed_runs"),
+        )
+        .selectExpr(
+            "first.run_id AS first_run_id",
+            *_LOAD,
+            "first.scheduled_time AS started_at",
+            "last_failed_at",
+            "failed_runs",
+            "first.error_message AS first_error",
+            "recovery.scheduled_time AS recovered_at",
+        )
+    )
+
+
+def missed_task_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of minutes between two runs of a load in which none was scheduled, as when it is suspended."""
+    minute = F.expr("INTERVAL 1 MINUTE")
+    times = read_table(spark, data_dir, TASK_RUNS).select(*_LOAD, "scheduled_time")
+    by_time = sampled_ordering(times, _LOAD, ["scheduled_time"])
+    before, after = F.col("scheduled_time"), F.col("next_time")
+    return (
+        with_running(times.distinct(), by_time, next_time=min_after("scheduled_time"))
+        .select(
+            *_LOAD,
+            (before + minute).alias("first_missed"),
+            after.alias("resumed_at"),
+            (F.floor(seconds_between(before, after) / 60) - 1).cast("bigint").alias("missed_minutes"),
+        )
+        .where("missed_minutes > 0")
+    )
 
 
 def run_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per load, run time as a straight line over batch size, and the batch size that still fits into a minute."""
-    return duration_fit(TASK_RUNS.read(spark, data_dir))
+    """Per load, run time as a least-squares line over batch size, and the batch size that still fits into a minute."""
+    return (
+        read_table(spark, data_dir, TASK_RUNS)
+        .where((F.col("state") == SUCCEEDED) & F.isnotnull("rows_staged"))
+        .where("completed_time >= scheduled_time")
+        .withColumn("seconds", seconds_between(F.col("scheduled_time"), F.col("completed_time")))
+        .groupBy("name")
+        .agg(
+            F.count("*").alias("runs"),
+            F.regr_intercept("seconds", "rows_staged").alias("base_seconds"),
+            F.regr_slope("seconds", "rows_staged").alias("seconds_per_row"),
+        )
+        .withColumn("rows_per_minute", F.expr("if(seconds_per_row > 0, (60 - base_seconds) / seconds_per_row, NULL)"))
+    )

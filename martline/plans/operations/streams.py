@@ -4,44 +4,44 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martline.sources.store import open_store
+from martline.sources.inputs import open_store, stream_table
 from martline.sources.tables import ACCOUNTS_RAW, FILE_EVENTS, ORDER_CHANGES, ORDERS_RAW
 from martline.streaming.dedupe import DEDUPED_ORDERS, OrderDedupe
 from martline.streaming.load_delays import LOAD_DELAYS, LoadDelays
 from martline.streaming.status_events import STATUS_EVENTS, AccountStatusEvents
-from martline.streaming.summaries import REJECT_RATES, REVENUE_DELTAS, Summary, reject_rates, revenue_deltas
+from martline.streaming.summaries import RejectRates, RevenueDeltas
 
 
 def stream_order_dedupe(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The raw orders that are no repeat of an equal document from the 24 hours before."""
     store = open_store(spark, store_dir)
-    OrderDedupe(store).drain(ORDERS_RAW.stream(spark, data_dir))
+    OrderDedupe(store).drain(stream_table(spark, data_dir, ORDERS_RAW))
     return store.read(DEDUPED_ORDERS).select("row_id", "order_id", "load_time")
 
 
 def stream_reject_rate(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The share of invalid order documents in one-hour windows that start every 15 minutes."""
     store = open_store(spark, store_dir)
-    Summary(store, REJECT_RATES).drain(reject_rates(ORDERS_RAW.stream(spark, data_dir)))
-    return store.read(REJECT_RATES)
+    RejectRates(store).drain(stream_table(spark, data_dir, ORDERS_RAW))
+    return store.read(RejectRates.table)
 
 
 def stream_revenue_deltas(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """What the change feed has added to, or taken from, the orders and the revenue of each day and status."""
     store = open_store(spark, store_dir)
-    Summary(store, REVENUE_DELTAS).drain(revenue_deltas(ORDER_CHANGES.stream(spark, data_dir)))
-    return store.read(REVENUE_DELTAS)
+    RevenueDeltas(store).drain(stream_table(spark, data_dir, ORDER_CHANGES))
+    return store.read(RevenueDeltas.table)
 
 
 def stream_account_changes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """An event for each snapshot that changes its account's status. Snapshots that come too late are ignored."""
     store = open_store(spark, store_dir)
-    AccountStatusEvents(store).drain(ACCOUNTS_RAW.stream(spark, data_dir))
+    AccountStatusEvents(store).drain(stream_table(spark, data_dir, ACCOUNTS_RAW))
     return store.read(STATUS_EVENTS)
 
 
 def stream_file_load_delays(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """For each arrival of an order or account file, whether it was loaded on time, slowly, or is overdue."""
     store = open_store(spark, store_dir)
-    LoadDelays(store).drain(FILE_EVENTS.stream(spark, data_dir))
+    LoadDelays(store).drain(stream_table(spark, data_dir, FILE_EVENTS))
     return store.read(LOAD_DELAYS)

@@ -5,34 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martline.functions.clock import EPOCH, moment
 from martline.operators.keyed import lookup
 from martline.operators.ordered import with_position
 from martline.operators.rules import passes
 from martline.orders.documents import parse_orders, read_orders
 from martline.orders.replay import RECOVERED_ORDERS, replay_rejects
 from martline.orders.validation import DOCUMENT_RULES, FROM_DOCUMENT
+from martline.sources.inputs import open_store, read_table, spread
 from martline.sources.scratch import materialize
-from martline.sources.store import open_store
-from martline.sources.tables import MART_CUSTOMERS, MART_ORDERS, ORDERS_RAW, REJECTED_RECORDS, spread
+from martline.sources.tables import MART_CUSTOMERS, MART_ORDERS, ORDERS_RAW, REJECTED_RECORDS
 
 
 def rejects_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """All dead letters, with their ``position`` from the newest on, and their order_id where they hold one."""
-    ranked = with_position(REJECTED_RECORDS.read(spark, data_dir), ["TIMESTAMP_NTZ '1970-01-01' - rejected_at"])
-    return parse_orders(ranked, "raw_row").select("position", "source_table", "error_message", "rejected_at", "order_id", "raw_row")
+    newest_first = F.struct(moment(EPOCH) - F.col("rejected_at"))
+    ranked = with_position(read_table(spark, data_dir, REJECTED_RECORDS), newest_first)
+    columns = ["position", "source_table", "error_message", "rejected_at", "order_id", "raw_row"]
+    return parse_orders(ranked, "raw_row").select(*columns)
 
 
 def reject_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rejected order, and the first valid document for it that came after its last rejection, if any did."""
-    letters = REJECTED_RECORDS.read(spark, data_dir).where(f"source_table = '{FROM_DOCUMENT}'")
+    letters = read_table(spark, data_dir, REJECTED_RECORDS).where(F.col("source_table") == FROM_DOCUMENT)
     rejected = materialize(
         parse_orders(spread(letters), "raw_row")
         .where("order_id IS NOT NULL")
         .groupBy("order_id")
         .agg(
-            F.expr("count(*) AS rejects"),
-            F.expr("min(rejected_at) AS first_rejected_at"),
-            F.expr("max(rejected_at) AS last_rejected_at"),
+            F.count("*").alias("rejects"),
+            F.min("rejected_at").alias("first_rejected_at"),
+            F.max("rejected_at").alias("last_rejected_at"),
         )
     ).rows
     valid = read_orders(spark, data_dir, ORDERS_RAW).where(passes(DOCUMENT_RULES))
@@ -40,13 +43,13 @@ def reject_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
         lookup(valid, rejected, ["order_id"], "inner")
         .where("load_time > last_rejected_at")
         .groupBy("order_id")
-        .agg(F.expr("min(struct(load_time AS fixed_at, row_id AS fixed_row_id)) AS fix"))
+        .agg(F.min(F.struct(F.col("load_time").alias("fixed_at"), F.col("row_id").alias("fixed_row_id"))).alias("fix"))
     )
     return rejected.join(fixes, "order_id", "left").select(*rejected.columns, "fix.*")
 
 
 def reject_replay(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Mend the rejected orders that only have a misspelled status or no email, and set them aside for the next load."""
+    """Mend rejected orders that only have a misspelled status or no email, and set them aside for the next load."""
     store = open_store(spark, store_dir, data_dir, [REJECTED_RECORDS])
-    replay_rejects(store, MART_CUSTOMERS.read(spark, data_dir))
+    replay_rejects(store, read_table(spark, data_dir, MART_CUSTOMERS))
     return store.read(RECOVERED_ORDERS).select(*MART_ORDERS.columns, "email", "rejected_at")

@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martline.operators.changes import IS_DELETE
+from martline.operators.changes import is_delete
 from martline.operators.keyed import stack
 from martline.operators.rules import Rule
-from martline.orders.documents import AMOUNT_FIELDS, parse_orders, read_orders
+from martline.orders.documents import AMOUNT_FIELDS, once_per_document, parse_orders, read_orders
 from martline.orders.strict import ACCEPTED_ITEMS, ACCEPTED_ORDERS, validate_strictly
 from martline.orders.validation import DEAD_LETTERS, DOCUMENT_RULES, ITEM_RULES, document_rejects, item_rejects
-from martline.sources.store import open_store
-from martline.sources.tables import ORDER_CHANGES, ORDERS_RAW, spread
+from martline.sources.inputs import open_store, read_table, spread
+from martline.sources.tables import ORDER_CHANGES, ORDERS_RAW
 
 
 def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(ORDER_CHANGES.read(spark, data_dir).where(f"NOT {IS_DELETE}"))
+    return spread(read_table(spark, data_dir, ORDER_CHANGES).where(~is_delete()))
 
 
 def _appended(rejects: DataFrame, store_dir: str | None) -> DataFrame:
@@ -41,26 +41,27 @@ def orders_strict_validation(spark: SparkSession, data_dir: str, store_dir: str
     """Sort all raw documents and items into clean tables and dead letters, and list where each ended up and why."""
     store = open_store(spark, store_dir)
     validate_strictly(store, read_orders(spark, data_dir, ORDERS_RAW))
-    accepted = stack([store.read(ACCEPTED_ITEMS), store.read(ACCEPTED_ORDERS)])
-    return accepted.selectExpr("row_id", "item_pos", "order_id", "'Accepted' AS outcome").union(
-        store.read(DEAD_LETTERS).select("source_id", "item_pos", "order_id", "error_message")
-    )
+    accepted = stack([store.read(ACCEPTED_ITEMS), store.read(ACCEPTED_ORDERS)]).withColumn("outcome", F.lit("Accepted"))
+    rejected = store.read(DEAD_LETTERS).withColumnsRenamed({"source_id": "row_id", "error_message": "outcome"})
+    return stack([accepted, rejected]).select("row_id", "item_pos", "order_id", "outcome")
 
 
 def validation_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load day and rule, the records that pass, that fail, and that are dropped unreported because of a null."""
 
-    def counts(rule: Rule, looked_at: str, record: str | None = None) -> str:
-        outcomes = (f"count_if({looked_at} AND {rule.outcome(record)} IS {value})" for value in ("TRUE", "FALSE", "NULL"))
-        return f"'{rule.field}', {', '.join(outcomes)}"
+    def score(rule: Rule, looked_at: Column, record: Column | None = None) -> Column:
+        outcome = F.when(looked_at, rule.outcome(record))
+        return F.struct(F.lit(rule.field), F.count_if(looked_at), F.count(outcome), F.count_if(outcome))
 
     scores = [
-        *(counts(rule, "nvl(item_pos, 0) = 0") for rule in DOCUMENT_RULES),
-        *(counts(rule, "item_pos IS NOT NULL", "item") for rule in ITEM_RULES),
+        *(score(rule, once_per_document()) for rule in DOCUMENT_RULES),
+        *(score(rule, F.isnotnull("item_pos"), F.col("item")) for rule in ITEM_RULES),
     ]
     return (
-        read_orders(spark, data_dir, ORDERS_RAW, AMOUNT_FIELDS)
+        read_orders(spark, data_dir, ORDERS_RAW, item_fields=AMOUNT_FIELDS)
         .selectExpr("*", "to_date(load_time) AS load_date", "posexplode_outer(items) AS (item_pos, item)")
         .groupBy("load_date")
-        .agg(F.expr(f"stack({len(scores)}, {', '.join(scores)}) AS (rule, passed, failed, undecided)"))
+        .agg(F.array(*scores).alias("scores"))
+        .selectExpr("load_date", "inline(scores) AS (rule, records, decided, passed)")
+        .selectExpr("load_date", "rule", "passed", "decided - passed AS failed", "records - decided AS undecided")
     )

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martline.functions.clock import hour_start, moment
-from martline.sources.store import open_store
+from martline.functions.clock import epoch_micros, hour_start, moment
+from martline.sources.inputs import open_store, read_table
 from martline.sources.tables import REJECTED_RECORDS, Table
 
 REJECT_VOLUME = Table(
@@ -24,19 +24,24 @@ REJECT_VOLUME = Table(
 )
 REJECT_ALERTS = Table("reject_alerts", REJECT_VOLUME.types)
 
+_MICROS_PER_DAY = timedelta(days=1) // timedelta(microseconds=1)
+
 
 def reject_volume_alerts(
     spark: SparkSession, data_dir: str, min_rejects: int = 5, factor: int = 3, store_dir: str | None = None
 ) -> DataFrame:
-    """Dead letters per hour and reason. Those above ``factor`` times the mean of the last 24 hours are stored as alerts."""
-    last_day = """PARTITION BY source_table, error_message ORDER BY hour_start
-        RANGE BETWEEN INTERVAL 24 HOURS PRECEDING AND INTERVAL 1 HOUR PRECEDING"""
+    """Dead letters per hour and reason, with an alert where they exceed ``factor`` times the last day's hourly mean.
+
+    The alerting rows are also stored in a table of their own.
+    """
+    hour, rejects = F.col("hour_start"), F.col("rejects")
+    same_reason = Window.partitionBy("source_table", "error_message").orderBy(epoch_micros(hour))
     volume = (
-        REJECTED_RECORDS.read(spark, data_dir)
-        .groupBy(hour_start("rejected_at").alias("hour_start"), "source_table", "error_message")
-        .agg(F.expr("count(*) AS rejects"))
-        .withColumn("previous_24h", F.expr(f"nvl(sum(rejects) OVER ({last_day}), 0)"))
-        .withColumn("alert", F.expr(f"rejects >= {min_rejects} AND 24 * rejects > {factor} * previous_24h"))
+        read_table(spark, data_dir, REJECTED_RECORDS)
+        .groupBy(hour_start(F.col("rejected_at")).alias("hour_start"), "source_table", "error_message")
+        .agg(F.count("*").alias("rejects"))
+        .withColumn("previous_24h", F.zeroifnull(F.sum(rejects).over(same_reason.rangeBetween(-_MICROS_PER_DAY, -1))))
+        .withColumn("alert", (rejects >= min_rejects) & (24 * rejects > factor * F.col("previous_24h")))
     )
     store = open_store(spark, store_dir)
     with store.transaction() as transaction:
@@ -45,31 +50,38 @@ def reject_volume_alerts(
     return store.read(REJECT_VOLUME)
 
 
+def _hourly_counts(spark: SparkSession, data_dir: str, first: datetime, days: int) -> DataFrame:
+    """The ``actual`` number of dead letters in every hour of some days, empty hours included."""
+    time = F.col("rejected_at")
+    letters = (
+        read_table(spark, data_dir, REJECTED_RECORDS)
+        .where((time >= moment(first)) & (time < moment(first + timedelta(days=days))))
+        .select(hour_start(time).alias("hour_start"), F.lit(1).alias("rejects"))
+    )
+    every_hour = spark.range(24 * days, numPartitions=1).select(moment(first) + F.make_dt_interval(hours="id"), F.lit(0))
+    return letters.union(every_hour).groupBy("hour_start").agg(F.sum("rejects").alias("actual"))
+
+
 def reject_volume_forecast(
     spark: SparkSession, data_dir: str, start: datetime = datetime(2026, 7, 3), training_days: int = 21, days: int = 7
 ) -> DataFrame:
-    """The ``expected`` dead letters of each hour from ``start`` on, learnt from the days before, and the ``actual`` ones.
+    """The ``expected`` and the ``actual`` dead letters of each hour from ``start`` on, learnt from the days before.
 
     The forecast is a level for the hour of the day times a factor for the day of the week. Bursts are what alerts
     should find, so training counts are clipped at three standard deviations of a Poisson count above the median.
     """
-    first, end = start - timedelta(days=training_days), start + timedelta(days=days)
-    counted = (
-        REJECTED_RECORDS.read(spark, data_dir)
-        .where(f"rejected_at >= {moment(first)} AND rejected_at < {moment(end)}")
-        .select(hour_start("rejected_at").alias("hour_start"), F.expr("1 AS rejects"))
+    is_training = F.col("hour_start") < moment(start)
+    same_hour, same_weekday = Window.partitionBy(F.hour("hour_start")), Window.partitionBy(F.weekday("hour_start"))
+    ceiling = F.expr("ceil(typical + 3 * sqrt(typical + 1))")
+    weekday_factor = F.try_divide(
+        F.sum("clipped").over(same_weekday), F.sum(F.when(is_training, F.col("level"))).over(same_weekday)
     )
-    every_hour = spark.range(0, 24 * (training_days + days), numPartitions=1).selectExpr(f"{moment(first)} + id * INTERVAL 1 HOUR", "0")
-    same_hour, same_weekday = "OVER (PARTITION BY hour(hour_start))", "OVER (PARTITION BY weekday(hour_start))"
-    weekday_factor = f"try_divide(sum(clipped) {same_weekday}, sum(nvl2(clipped, level, 0)) {same_weekday})"
     return (
-        counted.union(every_hour)
-        .groupBy("hour_start")
-        .agg(F.expr("sum(rejects) AS actual"))
-        .withColumn("known", F.expr(f"if(hour_start < {moment(start)}, actual, NULL)"))
-        .withColumn("typical", F.expr(f"median(known) {same_hour}"))
-        .withColumn("clipped", F.expr("nvl2(known, least(known, ceil(typical + 3 * sqrt(typical + 1))), NULL)"))
-        .withColumn("level", F.expr(f"CAST(avg(clipped) {same_hour} AS decimal(24,6))"))
-        .selectExpr("hour_start", "actual", f"double(level) * nvl({weekday_factor}, 1) AS expected")
-        .where(f"hour_start >= {moment(start)}")
+        _hourly_counts(spark, data_dir, start - timedelta(days=training_days), training_days + days)
+        .withColumn("typical", F.median(F.when(is_training, F.col("actual"))).over(same_hour))
+        .withColumn("clipped", F.when(is_training, F.least("actual", ceiling)))
+        .withColumn("level", F.avg("clipped").over(same_hour).cast("decimal(24,6)"))
+        .withColumn("expected", F.col("level").cast("double") * F.coalesce(weekday_factor, F.lit(1)))
+        .where(~is_training)
+        .select("hour_start", "actual", "expected")
     )

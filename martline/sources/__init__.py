@@ -1 +1 @@
-"""Where data lives: input tables, the landing folder, stores that jobs write to, and shared scratch space."""
+"""Where data lives: input tables, the landing folder, stores with their run logs, and shared scratch space."""

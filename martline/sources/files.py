@@ -12,8 +12,8 @@ class Files:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         context = spark.sparkContext
-        self._path = context._jvm.org.apache.hadoop.fs.Path
-        self._io = context._jvm.org.apache.commons.io.IOUtils
+        self._jvm = context._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(root).getFileSystem(context._jsc.hadoopConfiguration())
         self.root = self._system.makeQualified(self._path(root)).toString()
 
@@ -23,13 +23,14 @@ class Files:
 
     def glob(self, pattern: str) -> list[str]:
         """The full paths that match a glob pattern."""
-        return [status.getPath().toString() for status in self._system.globStatus(self._path(self.root, pattern)) or []]
+        matches = self._system.globStatus(self._path(self.root, pattern)) or []
+        return [status.getPath().toString() for status in matches]
 
     def read(self, name: str) -> str:
         """The text of a file."""
         stream = self._system.open(self._path(self.root, name))
         try:
-            return self._io.toString(stream, "UTF-8")
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
 

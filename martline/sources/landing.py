@@ -8,16 +8,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martline.functions.clock import in_utc
-from martline.operators.keyed import broadcast_if_few
+from martline.operators.keyed import aliased, broadcast_if_few
 from martline.sources.files import Files
-from martline.sources.tables import EVERY_FILE
+from martline.sources.inputs import EVERY_FILE
+from martline.sources.scratch import Written, materialize
 
 # A file belongs to a load if its whole path below the landing folder matches. It may belong to both.
 ORDER_FILES = ".*orders.*[.]json"
 ACCOUNT_FILES = ".*accounts.*[.]json"
 
-_TEXT_OPTIONS = {"lineSep": "\n"}
-_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_SCHEME_AND_HOST = "^[^/]*:(//[^/]*)?"
+
+# A block is the stretch of one physical file that one task reads.
 _BLOCK = ["_part_path", "_block_start"]
 
 
@@ -34,13 +37,18 @@ class Landing:
 
     def files(self, spark: SparkSession) -> DataFrame:
         """``file_path``, ``landed_at`` and ``size_bytes`` of every file. No file is opened."""
-        reader = spark.read.format("binaryFile").options(**self._layout_options).schema(self._schema(_LISTING))
-        parts = reader.load(self.root).withColumns(self._origin(spark))
-        return parts.groupBy("file_path").agg(F.min("landed_at").alias("landed_at"), F.sum("length").alias("size_bytes"))
+        reader = spark.read.format("binaryFile").option("recursiveFileLookup", not self.partitioned)
+        return (
+            reader.schema(self._schema(_LISTING_SCHEMA))
+            .load(self.root)
+            .withColumns(self._origin(spark))
+            .groupBy("file_path")
+            .agg(F.min("landed_at").alias("landed_at"), F.sum("length").alias("size_bytes"))
+        )
 
     def stream(self, spark: SparkSession, max_bytes_per_batch: int | None = None) -> DataFrame:
         """The lines of the files that are there and of all later ones, with the block that each was read from."""
-        reader = spark.readStream.options(**self._layout_options, **_TEXT_OPTIONS, **EVERY_FILE)
+        reader = spark.readStream.options(recursiveFileLookup=not self.partitioned, lineSep="\n", **EVERY_FILE)
         if max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
         return (
@@ -50,35 +58,47 @@ class Landing:
             .selectExpr("*", "_metadata.file_path AS _part_path", "_metadata.file_block_start AS _block_start")
         )
 
-    @property
-    def _layout_options(self) -> dict[str, bool]:
-        return {"recursiveFileLookup": not self.partitioned}
-
     def _schema(self, content: str) -> str:
         return f"{content}, landed_at timestamp_ntz, file_path string" if self.partitioned else content
 
     def _origin(self, spark: SparkSession) -> dict[str, Column]:
         if self.partitioned:
             return {}
-        scheme_and_host = "^[^/]*:(//[^/]*)?"
-        root = F.regexp_replace(F.lit(Files(spark, self.root).root.rstrip("/")), scheme_and_host, "")
-        path = F.regexp_replace(F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))"), scheme_and_host, "")
-        return {"file_path": F.substr(path, F.length(root) + 2), "landed_at": in_utc("_metadata.file_modification_time")}
+        root = F.regexp_replace(F.lit(Files(spark, self.root).root.rstrip("/")), _SCHEME_AND_HOST, "")
+        decoded = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
+        return {
+            "file_path": F.substr(F.regexp_replace(decoded, _SCHEME_AND_HOST, ""), F.length(root) + 2),
+            "landed_at": in_utc(F.col("_metadata.file_modification_time")),
+        }
 
 
 def in_reading_order(lines: DataFrame) -> DataFrame:
-    """Add a counter to lines that come straight from ``Landing.stream``, for ``with_line_numbers``.
+    """Add a counter to lines that come straight from ``Landing.stream``, for ``measure_blocks``.
 
     A task reads its blocks front to back, so it counts the same way again if it has to be repeated.
     """
     return lines.withColumn("_counter", F.monotonically_increasing_id())
 
 
-def with_line_numbers(lines: DataFrame) -> DataFrame:
-    """Add ``line_no``, from 1 in each file. A large file stays split among tasks; only its blocks are put in order."""
-    blocks = lines.groupBy("file_path", "landed_at", *_BLOCK).agg(F.expr("min(_counter) AS first"), F.expr("count(*) AS size"))
+def measure_blocks(lines: DataFrame, **totals: Column) -> Written:
+    """One row per block, with its file, its number of ``lines``, where it stands among the others, and ``totals``.
+
+    A large file stays split among tasks, since only these few rows are put in order.
+    """
     part_number = F.expr("try_cast(regexp_extract(_part_path, '/part-([0-9]+)[^/]*$') AS bigint)")
-    in_file = Window.partitionBy("file_path").orderBy("landed_at", part_number, *_BLOCK)
-    offsets = blocks.select(*_BLOCK, (F.sum("size").over(in_file) + F.expr("1 - size - first")).alias("_offset"))
-    numbered = lines.join(broadcast_if_few(offsets, blocks.count()), _BLOCK)
-    return numbered.withColumn("line_no", F.expr("_counter + _offset")).drop(*_BLOCK, "_counter", "_offset")
+    order = ["file_path", "landed_at", part_number, *_BLOCK]
+    blocks = lines.groupBy("file_path", "landed_at", *_BLOCK).agg(
+        F.count("*").alias("lines"), F.max("_counter").alias("_last"), *aliased(totals)
+    )
+    offsets = {
+        "_in_file": F.sum("lines").over(Window.partitionBy("file_path").orderBy(*order)) - F.col("_last"),
+        "_in_batch": F.sum("lines").over(Window.orderBy(*order)) - F.col("_last"),
+    }
+    return materialize(blocks.withColumns(offsets), lines=F.zeroifnull(F.sum("lines")))
+
+
+def with_line_numbers(lines: DataFrame, blocks: Written) -> DataFrame:
+    """Number the lines from 1: as ``line_no`` in each file, and as ``batch_line_no`` through all files by path."""
+    offsets = broadcast_if_few(blocks.rows.select(*_BLOCK, "_in_file", "_in_batch"), blocks.count)
+    numbers = {"line_no": F.expr("_counter + _in_file"), "batch_line_no": F.expr("_counter + _in_batch")}
+    return lines.join(offsets, _BLOCK).withColumns(numbers).drop(*offsets.columns, "_counter")

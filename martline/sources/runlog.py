@@ -15,6 +15,9 @@ from martline.operators.keyed import latest_per_key
 from martline.sources.store import Store
 from martline.sources.tables import TASK_RUNS
 
+# The states of a run.
+EXECUTING, SUCCEEDED, FAILED, CANCELLED = "EXECUTING", "SUCCEEDED", "FAILED", "CANCELLED"
+
 _FOLDER = "_runs"
 
 
@@ -30,7 +33,7 @@ class Run:
     name: str
     batch_date: str | None
     run_id: int = field(default_factory=time.time_ns)
-    state: str = "EXECUTING"
+    state: str = EXECUTING
     error_message: str | None = None
     scheduled_time: str = field(default_factory=_now)
     completed_time: str | None = None
@@ -42,16 +45,18 @@ class Run:
 def logged_run(store: Store, name: str, batch_date: str | None = None) -> Iterator[Run]:
     """Log the start of the block and how it ends. A run whose process is killed stays EXECUTING."""
     run = Run(store.root, name, batch_date)
+    day = run.scheduled_time.partition("T")[0]
 
     def record() -> None:
-        store.files.publish(f"{_FOLDER}/{run.scheduled_time[:10]}/{run.run_id}-{run.state}.json", json.dumps(asdict(run)))
+        store.files.publish(f"{_FOLDER}/{day}/{run.run_id}-{run.state}.json", json.dumps(asdict(run)))
 
     record()
     try:
         yield run
-        run.state = "SUCCEEDED"
+        run.state, run.version = SUCCEEDED, store.latest().version
     except BaseException as error:
-        run.state, run.error_message = "FAILED" if isinstance(error, Exception) else "CANCELLED", str(error)
+        run.state = FAILED if isinstance(error, Exception) else CANCELLED
+        run.error_message = str(error)
         raise
     finally:
         run.completed_time = _now()

@@ -5,13 +5,15 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from martline.operators.keyed import MAX_BROADCAST_ROWS
+from martline.operators.keyed import MAX_BROADCAST_ROWS, aliased
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -31,23 +33,28 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 class Written:
     """Rows that now lie in Parquet files at ``path``, and what was measured while they were written."""
 
+    spark: SparkSession
     path: str
-    rows: DataFrame
+    schema: StructType
     count: int
     totals: Mapping[str, Any]
 
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The rows, read back."""
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
     def keys(self, column: str) -> DataFrame | None:
-        """One key column to broadcast, so that a big table is narrowed before any shuffle; ``None`` if it is too long."""
-        return F.broadcast(self.rows.selectExpr(column)) if self.count <= MAX_BROADCAST_ROWS else None
+        """One key column to broadcast, which narrows a big table before any shuffle; ``None`` if it is too long."""
+        return F.broadcast(self.rows.select(column)) if self.count <= MAX_BROADCAST_ROWS else None
 
 
 def write_measured(spark: SparkSession, rows: DataFrame, path: str, **totals: Column) -> Written:
-    """Write ``rows`` to a new folder and read them back in ``spark``. The ``totals`` cost no second pass."""
+    """Write ``rows`` to a new folder, to be read back in ``spark``. The ``totals`` cost no second pass."""
     observation = Observation()
-    measures = (total.alias(name) for name, total in totals.items())
-    rows.observe(observation, F.expr("count(*) AS _count"), *measures).write.parquet(path)
+    rows.observe(observation, F.expr("count(*) AS _count"), *aliased(totals)).write.parquet(path)
     measured = observation.get
-    return Written(path, spark.read.schema(rows.schema).parquet(path), measured.pop("_count"), measured)
+    return Written(spark, path, rows.schema, measured.pop("_count"), measured)
 
 
 def materialize(rows: DataFrame, **totals: Column) -> Written:

@@ -19,32 +19,40 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martline.operators.merge import AFFECTED, DELETE, EDIT, INSERT, UPDATE, VERSION, overlay_edits
+from martline.operators.merge import DELETE, EDIT, INSERT, MATCHED_ROWS, UPDATE, VERSION, is_edit, overlay_edits
 from martline.sources.files import Files
-from martline.sources.scratch import Written, scratch_folder, write_measured
+from martline.sources.scratch import Written, write_measured
 from martline.sources.tables import Table
 
-# Whenever a table ends in this many folders of one level, they are bundled into one folder of the next level.
-BUNDLE_SIZE = 16
-TOP_LEVEL = 2
+# The folders of this many batches are rewritten as one, so that a table loaded every minute stays quick to list.
+BATCHES_PER_BUNDLE = 32
 
 
 class Folder(NamedTuple):
     """A part of a table: the last ``version`` that wrote to it, and the kinds of ``edits`` in it besides inserts."""
 
     path: str
-    version: int
+    version: int = 0
     edits: Sequence[str] = ()
-    level: int = TOP_LEVEL
+    is_single_batch: bool = False
 
 
 class Commit(NamedTuple):
-    """The state of a store after one transaction."""
+    """The state of a store after one transaction. Tables and their folders are listed by the table's name."""
 
     version: int
-    tables: dict[str, list[Folder]]
+    tables: dict[str, Table]
+    folders: dict[str, list[Folder]]
     positions: dict[str, Any]
 
+    @classmethod
+    def from_json(cls, text: str) -> Commit:
+        """The commit that a marker describes."""
+        stored = json.loads(text)
+        tables = {name: Table(*table) for name, table in stored["tables"].items()}
+        folders = {name: [Folder(*folder) for folder in listed] for name, listed in stored["folders"].items()}
+        return cls(stored["version"], tables, folders, stored["positions"])
+
 
 def _marker(version: int) -> str:
     return f"_commits/{version:012}.json"
@@ -57,7 +65,7 @@ class Store:
         self.spark = spark
         self.files = Files(spark, str(root))
         self.root = self.files.root
-        self._known = Commit(0, {}, {})
+        self._known = Commit(0, {}, {}, {})
 
     def latest(self) -> Commit:
         """The newest commit. Markers are probed in growing steps, since a busy store has too many to list."""
@@ -66,9 +74,7 @@ class Store:
             found = self.files.exists(_marker(version + step))
             version, step = (version + step, step * 2) if found else (version, step // 2)
         if version != self._known.version:
-            stored = json.loads(self.files.read(_marker(version)))
-            tables = {name: [Folder(*folder) for folder in folders] for name, folders in stored["tables"].items()}
-            self._known = Commit(version, tables, stored["positions"])
+            self._known = Commit.from_json(self.files.read(_marker(version)))
         return self._known
 
     def read(self, table: Table, among: DataFrame | None = None) -> DataFrame:
@@ -76,27 +82,31 @@ class Store:
 
         If ``among`` gives values of a key column, as ``Written.keys`` does, only rows with those get past the scan.
         """
-        folders = self.latest().tables.get(table.name, [])
+        folders = self.latest().folders.get(table.name, [])
         rows = self.scan(table, folders, among)
         if edited := [folder for folder in folders if folder.edits]:
             has_updates = any(UPDATE in folder.edits for folder in edited)
             updated = [name for name in table.columns if has_updates and name not in table.keys]
-            rows = overlay_edits(rows.where(f"{EDIT} = '{INSERT}'"), self.scan(table, edited, among), table.keys, updated)
-        return rows.selectExpr(*table.columns)
+            rows = overlay_edits(rows.where(is_edit(INSERT)), self.scan(table, edited, among), table.keys, updated)
+        return rows.select(*table.columns)
 
     def journal(self, table: Table, since: int = 0) -> DataFrame:
         """The inserts, updates and deletes that make up the table, from the version ``since`` on."""
-        folders = [folder for folder in self.latest().tables.get(table.name, []) if folder.version >= since]
-        return self.scan(table, folders).where(f"{VERSION} >= {since}")
+        folders = [folder for folder in self.latest().folders.get(table.name, []) if folder.version >= since]
+        return self.scan(table, folders).where(F.col(VERSION) >= since)
+
+    def appends(self, table: Table, since: int) -> Iterator[tuple[int, DataFrame]]:
+        """For a table without edits, each version from ``since`` on that added rows, with those rows."""
+        if self.latest().folders.get(table.name):
+            rows = self.journal(table, since)
+            for (version,) in sorted(rows.select(VERSION).distinct().collect()):
+                yield version, rows.where(F.col(VERSION) == version).select(*table.columns)
 
     def scan(self, table: Table, folders: Iterable[Folder], among: DataFrame | None = None) -> DataFrame:
         """The contents of some folders as edits. Plain rows are inserts, and adopted ones have version 0."""
-        reader = self.spark.read.schema(f"{table.schema}, {EDIT} string, {AFFECTED} bigint, {VERSION} bigint")
-        rows = reader.parquet(*(folder.path for folder in folders))
-        if among is not None:
-            rows = rows.join(among, among.columns, "left_semi")
-        defaults = {EDIT: f"'{INSERT}'", AFFECTED: 1, VERSION: 0}
-        return rows.selectExpr(*table.columns, *(f"nvl({name}, {value}) AS {name}" for name, value in defaults.items()))
+        reader = self.spark.read.schema(f"{table.schema}, {EDIT} string, {MATCHED_ROWS} bigint, {VERSION} bigint")
+        rows = reader.parquet(*(folder.path for folder in folders)).fillna({EDIT: INSERT, VERSION: 0})
+        return rows if among is None else rows.join(among, among.columns, "left_semi")
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -106,13 +116,20 @@ class Store:
             yield transaction
             commit = transaction.finish()
         self.files.publish(_marker(commit.version), json.dumps(commit._asdict()))
+        self._known = commit
+
+    def publish(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Replace one table in a commit of its own, and return it as stored."""
+        with self.transaction() as transaction:
+            transaction.replace(table, rows)
+        return self.read(table)
 
-    def unused_folders(self) -> list[str]:
-        """Folders that were replaced, bundled or never committed, to be removed once no reader still uses them."""
-        commit = self.latest()
-        used = {folder.path for folders in commit.tables.values() for folder in folders}
-        versions = {path: int(path.rpartition("/v")[2].partition("-")[0]) for path in self.files.glob("[a-z]*/v*-*")}
-        return sorted(path for path, version in versions.items() if version <= commit.version and path not in used)
+    def create_views(self) -> list[str]:
+        """Make every table, as it is now, a temporary view for ``spark.sql``, and return their names."""
+        tables = self.latest().tables
+        for name, table in tables.items():
+            self.read(table).createOrReplaceTempView(name)
+        return sorted(tables)
 
 
 class Transaction:
@@ -123,21 +140,24 @@ class Transaction:
         self.store = store
         self.version = before.version + 1
         self.positions = dict(before.positions)
-        self._tables = {name: list(folders) for name, folders in before.tables.items()}
+        self._tables = dict(before.tables)
+        self._folders = {name: list(folders) for name, folders in before.folders.items()}
         self._pool = pool
         self._writes: list[tuple[Table, Future[Written]]] = []
 
+    def truncate(self, table: Table) -> None:
+        """Create the table, or empty it of everything that earlier commits put there."""
+        self._tables[table.name] = table
+        self._folders[table.name] = []
+
     def adopt(self, table: Table, path: str) -> None:
         """Let the table start as the Parquet data at ``path``, which is neither copied nor ever changed."""
-        self._tables[table.name] = [Folder(Files(self.store.spark, path).root, version=0)]
-
-    def truncate(self, table: Table) -> None:
-        """Empty the table of everything that earlier commits put there."""
-        self._tables[table.name] = []
+        self.truncate(table)
+        self._folders[table.name].append(Folder(Files(self.store.spark, path).root))
 
     def append(self, table: Table, rows: DataFrame, **totals: Column) -> Future[Written]:
         """Add rows, as the table's columns and types."""
-        return self._write(table, rows, _typed_columns(table), totals)
+        return self._write(table, table.conform(rows), totals)
 
     def replace(self, table: Table, rows: DataFrame) -> Future[Written]:
         """Make ``rows`` the whole table."""
@@ -145,14 +165,14 @@ class Transaction:
         return self.append(table, rows)
 
     def merge(self, table: Table, edits: DataFrame) -> Future[Written]:
-        """Apply edits from ``martline.operators.merge``. They come thinly from many tasks, so they are gathered first."""
-        kinds = {kind: F.expr(f"count_if({EDIT} = '{kind}')") for kind in (UPDATE, DELETE)}
-        return self._write(table, edits.hint("rebalance"), [*_typed_columns(table), EDIT, AFFECTED], kinds)
+        """Apply edits from ``martline.operators.merge``."""
+        kinds = {kind: F.count_if(is_edit(kind)) for kind in (UPDATE, DELETE)}
+        return self._write(table, table.conform(edits, EDIT, MATCHED_ROWS), kinds)
 
     def stage(self, table: Table, rows: DataFrame, **totals: Column) -> Written:
         """Replace a staging table at once. Columns beyond the table's are kept, for the later steps of the batch."""
         self.truncate(table)
-        return self._write(table, rows, rows.columns, totals).result()
+        return self._write(table, rows, totals).result()
 
     def wait(self) -> None:
         """Wait for all writes so far, and raise the first error among them."""
@@ -163,51 +183,31 @@ class Transaction:
         """The state to publish, once all writes have succeeded."""
         for table, write in self._writes:
             written = write.result()
+            self._tables[table.name] = table
+            folders = self._folders.setdefault(table.name, [])
             if written.count:
-                folders = self._tables.setdefault(table.name, [])
                 edits = [kind for kind in (UPDATE, DELETE) if written.totals.get(kind)]
-                folders.append(Folder(written.path, self.version, edits, level=0 if folders else TOP_LEVEL))
+                adds_to_older_rows = bool(folders) and folders[0].version < self.version
+                folders.append(Folder(written.path, self.version, edits, is_single_batch=adds_to_older_rows))
                 self._bundle(table, folders)
-        return Commit(self.version, self._tables, self.positions)
+        return Commit(self.version, self._tables, self._folders, self.positions)
 
-    def _write(self, table: Table, rows: DataFrame, columns: list[str], totals: dict[str, Column]) -> Future[Written]:
+    def _write(self, table: Table, rows: DataFrame, totals: dict[str, Column]) -> Future[Written]:
         spark = self.store.spark
-        stamped = rows.selectExpr(*columns, f"{self.version}L AS {VERSION}")
+        stamped = rows.withColumn(VERSION, F.lit(self.version).cast("bigint"))
         in_job_group = inheritable_thread_target(spark)(write_measured)
         write = self._pool.submit(in_job_group, spark, stamped, self._new_path(table), **totals)
         self._writes.append((table, write))
         return write
 
     def _bundle(self, table: Table, folders: list[Folder]) -> None:
-        """Keep the files of a table few. Edits carry their version, so folders can simply be concatenated."""
-        for level in range(TOP_LEVEL):
-            tail = folders[-BUNDLE_SIZE:]
-            if [folder.level for folder in tail] == [level] * BUNDLE_SIZE:
-                path = self._new_path(table)
-                self.store.scan(table, tail).hint("rebalance").write.parquet(path)
-                edits = sorted({kind for folder in tail for kind in folder.edits})
-                folders[-BUNDLE_SIZE:] = [Folder(path, self.version, edits, level + 1)]
+        """Rows and edits carry their version, so the folders of many batches can simply be concatenated."""
+        batches = [folder for folder in folders if folder.is_single_batch]
+        if len(batches) >= BATCHES_PER_BUNDLE:
+            path = self._new_path(table)
+            self.store.scan(table, batches).hint("rebalance").write.parquet(path)
+            edits = sorted({kind for folder in batches for kind in folder.edits})
+            folders[-len(batches) :] = [Folder(path, self.version, edits)]
 
     def _new_path(self, table: Table) -> str:
         return f"{self.store.root}/{table.name}/v{self.version}-{uuid4().hex}"
-
-
-def _typed_columns(table: Table) -> list[str]:
-    return [f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in table.types.items()]
-
-
-def open_store(spark: SparkSession, root: str | None, data_dir: str = "", start_from: Sequence[Table] = ()) -> Store:
-    """The store at ``root``, or a new one in scratch space. A new store starts from some tables of ``data_dir``."""
-    store = Store(spark, root or scratch_folder(spark, "store"))
-    if start_from and not store.latest().version:
-        with store.transaction() as transaction:
-            for table in start_from:
-                transaction.adopt(table, table.path(data_dir))
-    return store
-
-
-def publish(store: Store, table: Table, rows: DataFrame) -> DataFrame:
-    """Replace one table in a commit of its own, and return it as stored."""
-    with store.transaction() as transaction:
-        transaction.replace(table, rows)
-    return store.read(table)

@@ -1,20 +1,19 @@
-"""The tables that the jobs start from. Each is ``<data_dir>/<name>.parquet``, a file or a folder of files."""
+"""The tables that the jobs start from. In a data folder, each is ``<name>.parquet``: a file or a folder of files."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 
-@dataclass(frozen=True)
-class Table:
+class Table(NamedTuple):
     """A table's name and the SQL type of each column. Edits find its rows by ``keys``, which need not be unique."""
 
     name: str
     types: Mapping[str, str]
-    keys: tuple[str, ...] = ()
+    keys: Sequence[str] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -30,28 +29,10 @@ class Table:
         """Where the table lies in a data folder."""
         return f"{str(data_dir).rstrip('/')}/{self.name}.parquet"
 
-    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """All rows."""
-        return spark.read.schema(self.schema).parquet(self.path(data_dir))
-
-    def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The rows that are there, and then those of every file that is added."""
-        # A stream takes a single file only by way of a glob pattern, hence the braces.
-        file_or_folder = f"{self.path(data_dir).removesuffix('.parquet')}{{.parquet}}"
-        return spark.readStream.schema(self.schema).options(**EVERY_FILE).parquet(file_or_folder)
-
-
-# By default a file stream ignores files that are a week older than the newest one, such as restored ones.
-EVERY_FILE = {"maxFileAge": "36500d"}
-
-
-def spread(scan: DataFrame, filled: float = 1.0) -> DataFrame:
-    """Share a scan of only a few splits among all cores, ahead of costly parsing. A large scan is left as it is.
-
-    ``filled`` is the part of the splits that may hold all the rows, after a filter on a clustered column.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * filled < cores / 2 else scan
+    def conform(self, rows: DataFrame, *extra: str) -> DataFrame:
+        """The table's columns of ``rows``, in its order and types, and any ``extra`` ones."""
+        typed = (f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in self.types.items())
+        return rows.selectExpr(*typed, *extra)
 
 
 # The recorded contents of a landing folder, line by line. A line that was delivered again is there again.

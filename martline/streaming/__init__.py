@@ -1 +1 @@
-"""Jobs that read a feed into a store exactly once, on a schedule or on demand, and keep a log of their runs."""
+"""Jobs that read a feed into a store exactly once, on a schedule or on demand."""

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from martline.functions.clock import moment
 from martline.functions.variant import DOCUMENT
+from martline.operators.keyed import lookup
 from martline.orders.documents import parse_orders
-from martline.sources.scratch import Written
+from martline.sources.scratch import Written, materialize
 from martline.sources.store import Transaction
 from martline.sources.tables import ORDERS_RAW, Table
-from martline.streaming.load import Load
+from martline.streaming.load import StagedLoad
 
 DEDUPED_ORDERS = Table("deduped_orders", {**ORDERS_RAW.types, "order_id": "bigint"})
 
@@ -23,7 +24,7 @@ SEEN_DOCUMENTS = Table(
 )
 
 
-class OrderDedupe(Load):
+class OrderDedupe(StagedLoad):
     """Keeps a raw order unless an equal document with its order_id came in the 24 hours before, kept or not.
 
     What was seen is a table and not per-key stream state, so that copies of one document are reduced on every
@@ -31,30 +32,38 @@ class OrderDedupe(Load):
     """
 
     name = "dedupe_orders"
-    time = "load_time"
+    arrival = ("load_time", "row_id")
     staging = Table("deduped_orders_staging", ORDERS_RAW.types)
 
     def parse(self, batch: DataFrame) -> DataFrame:
-        """Add the order_id and a fingerprint that ignores how the JSON is spelled."""
-        return parse_orders(batch).select(*DEDUPED_ORDERS.columns, DOCUMENT.fingerprint().alias("fingerprint"))
+        """Add the order_id and, if there is one, a fingerprint that ignores how the JSON is spelled."""
+        fingerprint = F.when(F.isnotnull("order_id"), DOCUMENT.fingerprint())
+        return parse_orders(batch).select(*DEDUPED_ORDERS.columns, fingerprint.alias("fingerprint"))
 
     def apply(self, transaction: Transaction, staged: Written) -> None:
         """Of earlier batches, only the last day's sightings of the batch's orders are read."""
         sightings = staged.rows.where("order_id IS NOT NULL").select(*SEEN_DOCUMENTS.columns)
         transaction.append(SEEN_DOCUMENTS, sightings)
         earlier = self.store.read(SEEN_DOCUMENTS, among=staged.keys("order_id"))
-        recent = earlier.where(f"load_time >= {moment(staged.totals['oldest'] - timedelta(days=1))}")
-        fresh = staged.rows.join(_fresh_sightings(sightings.union(recent)), "row_id", "left_semi")
-        transaction.append(DEDUPED_ORDERS, fresh.unionByName(staged.rows.where("order_id IS NULL")))
+        recent = earlier.where(F.col("load_time") >= moment(staged.totals["oldest"] - timedelta(days=1)))
+        # Once written, their size is known, and the documents are not shuffled if repeats are few.
+        repeats = materialize(_days_with_repeats(sightings.union(recent))).rows
+        judged = lookup(staged.rows.withColumn("day", F.to_date("load_time")), repeats, ["fingerprint", "day"])
+        transaction.append(DEDUPED_ORDERS, judged.where("first_row IS NULL OR (first_is_fresh AND row_id = first_row)"))
 
 
-def _fresh_sightings(sightings: DataFrame) -> DataFrame:
+def _days_with_repeats(sightings: DataFrame) -> DataFrame:
     """Only a document's first sighting of a calendar day can be fresh, and the last one of the day before decides."""
-    days = sightings.groupBy("fingerprint", F.to_date("load_time").alias("day")).agg(
-        F.expr("min(struct(load_time, row_id)) AS first"), F.expr("max(load_time) AS last")
-    )
+    previous = F.lag("last").over(Window.partitionBy("fingerprint").orderBy("day"))
+    is_fresh = previous.isNull() | (F.col("first.load_time") > previous + F.expr("INTERVAL 24 HOURS"))
     return (
-        days.withColumn("previous", F.lag("last").over(Window.partitionBy("fingerprint").orderBy("day")))
-        .where("previous IS NULL OR first.load_time > previous + INTERVAL 24 HOURS")
-        .select("first.row_id")
+        sightings.groupBy("fingerprint", F.to_date("load_time").alias("day"))
+        .agg(
+            F.min(F.struct("load_time", "row_id")).alias("first"),
+            F.max("load_time").alias("last"),
+            F.count("*").alias("sightings"),
+        )
+        .withColumn("first_is_fresh", is_fresh)
+        .where("sightings > 1 OR NOT first_is_fresh")
+        .select("fingerprint", "day", F.col("first.row_id").alias("first_row"), "first_is_fresh")
     )

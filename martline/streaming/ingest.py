@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,29 +10,22 @@ from pyspark.sql import functions as F
 from martline.functions.clock import utc_now
 from martline.functions.text import is_blank, matches_whole
 from martline.functions.variant import is_well_formed
-from martline.sources.landing import ACCOUNT_FILES, ORDER_FILES, Landing, in_reading_order, with_line_numbers
-from martline.sources.scratch import Written
+from martline.sources.landing import (
+    ACCOUNT_FILES,
+    ORDER_FILES,
+    Landing,
+    in_reading_order,
+    measure_blocks,
+    with_line_numbers,
+)
 from martline.sources.store import Store, Transaction
-from martline.sources.tables import Table
-from martline.streaming.load import Load, cached
+from martline.sources.tables import ORDERS_RAW, Table
+from martline.streaming.load import StreamLoad, cached
 
+# Who loaded a file.
 CATCH_UP, CONTINUOUS = "catch_up", "continuous"
 
-_RAW_TYPES = {
-    "raw_data": "string",
-    "load_time": "timestamp_ntz",
-    "source_file": "string",
-    "line_no": "bigint",
-    "landed_at": "timestamp_ntz",
-}
-_LOADED_FILE_TYPES = {
-    "file_path": "string",
-    "loaded_by": "string",
-    "rows_loaded": "bigint",
-    "lines_skipped": "bigint",
-    "load_time": "timestamp_ntz",
-}
-QUARANTINE_TYPES = {"file_path": "string", "line_no": "bigint", "line": "string"}
+QUARANTINE = Table("quarantine", {"file_path": "string", "line_no": "bigint", "line": "string"})
 
 
 @dataclass(frozen=True)
@@ -45,33 +37,35 @@ class Target:
 
     @property
     def raw(self) -> Table:
-        """The documents exactly as they came, with when they were loaded and from where."""
-        return Table(f"{self.name}_raw", _RAW_TYPES)
+        """The documents exactly as they came. ``row_id`` grows from batch to batch, and within one by file and line."""
+        return Table(f"{self.name}_raw", {**ORDERS_RAW.types, "line_no": "bigint", "landed_at": "timestamp_ntz"})
 
     @property
     def loaded_files(self) -> Table:
         """The files that were loaded, and how many of their lines became rows."""
-        return Table(f"{self.name}_loaded_files", _LOADED_FILE_TYPES)
+        counts = {"rows_loaded": "bigint", "lines_skipped": "bigint"}
+        types = {"file_path": "string", "loaded_by": "string", **counts, "load_time": "timestamp_ntz"}
+        return Table(f"{self.name}_loaded_files", types)
 
     @property
     def quarantine(self) -> Table:
         """The skipped lines that were not blank."""
-        return Table(f"{self.name}_quarantine", QUARANTINE_TYPES)
+        return Table(f"{self.name}_quarantine", QUARANTINE.types)
 
 
 ORDERS_TARGET = Target("orders", ORDER_FILES)
 ACCOUNTS_TARGET = Target("accounts", ACCOUNT_FILES)
 
 
-class Ingest(Load):
+class Ingest(StreamLoad):
     """Loads the files of one target. A malformed line is set aside and never fails its file.
 
-    ``then`` is a load that gets the new raw rows of every batch, as soon as they are committed.
+    ``then`` is a load that gets every raw row once it is committed, also the rows of an earlier catch-up.
     """
 
-    time = "landed_at"
-
-    def __init__(self, store: Store, target: Target, then: Load | None = None, loaded_by: str = CONTINUOUS) -> None:
+    def __init__(
+        self, store: Store, target: Target, then: StreamLoad | None = None, loaded_by: str = CONTINUOUS
+    ) -> None:
         super().__init__(store)
         self.name = f"ingest_{target.name}"
         self.target = target
@@ -80,43 +74,51 @@ class Ingest(Load):
 
     def lines(self, landing: Landing, max_bytes_per_batch: int | None = None) -> DataFrame:
         """The stream to ``follow`` or ``drain``. Files that the pattern rules out are never opened."""
-        return landing.stream(self.store.spark, max_bytes_per_batch).where(matches_whole("file_path", self.target.pattern))
+        every_line = landing.stream(self.store.spark, max_bytes_per_batch)
+        return every_line.where(matches_whole("file_path", self.target.pattern))
 
-    def pending(self, feed: DataFrame) -> DataFrame:
+    def pending(self, files: DataFrame) -> DataFrame:
         """Those of the ``Landing.files`` that are for this target and not loaded yet."""
-        selected = feed.where(matches_whole("file_path", self.target.pattern))
+        selected = files.where(matches_whole("file_path", self.target.pattern))
         return selected.join(self.store.read(self.target.loaded_files), "file_path", "left_anti")
 
-    def batches(self, rows: DataFrame) -> Iterator[tuple[str | None, DataFrame]]:
-        """Lines stay in the tasks that read them, since their place there gives their numbers."""
-        yield None, rows
-
-    def stage(self, transaction: Transaction, batch: DataFrame) -> Written:
-        """The raw table takes the place of a staging table, so that the text is written only once."""
+    def write(self, transaction: Transaction, batch: DataFrame) -> int:
+        """Judge each line once, and split the lines into documents and malformed ones."""
+        lines_before = transaction.positions.get(f"{self.name}.lines", 0)
         with cached(in_reading_order(batch).withColumn("well_formed", is_well_formed("line"))) as judged:
-            lines = with_line_numbers(judged)
-            documents = lines.where("well_formed").selectExpr("*", "line AS raw_data", "file_path AS source_file")
-            raw = transaction.append(self.target.raw, documents.withColumn("load_time", utc_now()))
-            transaction.append(self.target.quarantine, lines.where("NOT well_formed").where(~is_blank("line")))
-            transaction.append(self.target.loaded_files, self._file_counts(judged))
+            blocks = measure_blocks(judged, documents=F.count_if("well_formed"))
+            lines = with_line_numbers(judged, blocks)
+            raw_columns = {
+                "row_id": F.col("batch_line_no") + lines_before,
+                "raw_data": F.col("line"),
+                "load_time": utc_now(),
+                "source_file": F.col("file_path"),
+            }
+            raw = transaction.append(self.target.raw, lines.where("well_formed").withColumns(raw_columns))
+            malformed = lines.where(~F.col("well_formed") & ~is_blank("line"))
+            transaction.append(self.target.quarantine, malformed.hint("rebalance"))
+            transaction.append(self.target.loaded_files, self._file_counts(blocks.rows))
             transaction.wait()
-        return raw.result()
-
-    def apply(self, transaction: Transaction, staged: Written) -> None:
-        """Staging has done all the work."""
+        transaction.positions[f"{self.name}.lines"] = lines_before + blocks.totals["lines"]
+        return raw.result().count
 
     def take(self, micro_batch: DataFrame, batch_id: int) -> None:
         """Ingest a micro-batch and pass it on. If only the second step fails, only that is repeated."""
         super().take(micro_batch, batch_id)
-        if self.then:
-            new_rows = self.store.journal(self.target.raw, since=self.position().version)
-            self.then.take(new_rows.select(*self.target.raw.columns), batch_id)
+        self.resume()
 
-    def _file_counts(self, lines: DataFrame) -> DataFrame:
-        counts = lines.groupBy("file_path").agg(
-            F.expr("count_if(well_formed) AS rows_loaded"), F.expr("count_if(NOT well_formed) AS lines_skipped")
+    def resume(self) -> None:
+        """Give ``then`` the raw rows that it has not finished."""
+        if self.then:
+            self.then.take_appended(self.target.raw)
+
+    def _file_counts(self, blocks: DataFrame) -> DataFrame:
+        return blocks.groupBy("file_path").agg(
+            F.lit(self.loaded_by).alias("loaded_by"),
+            F.sum("documents").alias("rows_loaded"),
+            F.sum(F.col("lines") - F.col("documents")).alias("lines_skipped"),
+            utc_now().alias("load_time"),
         )
-        return counts.withColumns({"loaded_by": F.lit(self.loaded_by), "load_time": utc_now()})
 
 
 def ingest_files(store: Store, landing: Landing, target: Target, loaded_by: str = CONTINUOUS) -> None:
@@ -134,7 +136,8 @@ def loaded_files(store: Store, target: Target) -> DataFrame:
     return (
         store.read(target.loaded_files)
         .groupBy("file_path")
-        .agg(F.expr("min_by(loaded_by, load_time) AS loaded_by"), F.expr("sum(lines_skipped) AS lines_skipped"))
+        .agg(F.min_by("loaded_by", "load_time").alias("loaded_by"), F.sum("lines_skipped").alias("lines_skipped"))
         .join(found, "file_path", "left")
-        .selectExpr(f"'{target.name}' AS target", "file_path", "loaded_by", "nvl(count, 0) AS rows_loaded", "lines_skipped")
+        .withColumns({"target": F.lit(target.name), "rows_loaded": F.zeroifnull("count")})
+        .select("target", "file_path", "loaded_by", "rows_loaded", "lines_skipped")
     )

@@ -1,4 +1,4 @@
-"""What all loads have in common: stage a batch once, apply it, and commit it together with the read position."""
+"""What all loads have in common: the effects of a batch are committed together with the read position."""
 
 from __future__ import annotations
 
@@ -10,30 +10,37 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from martline.functions.clock import moment
+from martline.sources.inputs import spread
+from martline.sources.runlog import logged_run
 from martline.sources.scratch import Written
 from martline.sources.store import Store, Transaction
-from martline.sources.tables import Table, spread
-from martline.streaming.runlog import logged_run
+from martline.sources.tables import Table
 
 EVERY_MINUTE = "1 minute"
 
-_BEGINNING = datetime.min.isoformat()
+# A smaller daily batch is parsed sooner than it could be shared out.
+_MIN_ROWS_TO_SPREAD = 10_000
 
 
-class Position(NamedTuple):
-    """How far a load has read. Times are ISO text, and mean that all rows before them are read.
+class UnconvertibleValueError(ValueError):
+    """A strict load met a value that does not convert to its column's type."""
+
+
+class Step(NamedTuple):
+    """A batch of a stream: Spark's micro-batch and, for a daily load, the day within it."""
+
+    batch_id: int = -1
+    day: str = ""
 
-    ``stream_step`` is the last micro-batch, and the day within it, that was committed. A stream goes by that, and
-    not by time, so it loses no late row. It only skips the rows before ``stream_from``, which calls have loaded.
-    """
 
-    read_until: str = _BEGINNING
-    stream_from: str = _BEGINNING
-    stream_step: tuple[int, str] = (-1, "")
-    version: int = 0
+class Mark(NamedTuple):
+    """A place in a feed: just after the row with this arrival time and id or, without an id, before that time."""
+
+    time: str
+    id: int | None = None
 
 
 @contextmanager
@@ -45,106 +52,154 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-class Load(ABC):
-    """A job that applies each row of a feed to a store exactly once.
+class StreamLoad(ABC):
+    """A job that applies each row of a stream to a store exactly once. ``name`` identifies its position and runs."""
+
+    name: str
+
+    def __init__(self, store: Store) -> None:
+        self.store = store
+
+    @abstractmethod
+    def write(self, transaction: Transaction, batch: DataFrame) -> int:
+        """Write the effects of one batch, and return its number of rows."""
+
+    def resume(self) -> None:
+        """Finish work that is left from earlier runs and that no new batch would bring up. By default there is none."""
+
+    def follow(self, stream: DataFrame, every: str = EVERY_MINUTE) -> StreamingQuery:
+        """Start loading a stream on a schedule, from where the load last stopped. Nothing runs without new data."""
+        return self._start(stream, processingTime=every)
+
+    def drain(self, stream: DataFrame) -> None:
+        """Load what a stream has by now, from where the load last stopped, and return."""
+        self._start(stream, availableNow=True).awaitTermination()
+
+    def last_step(self) -> Step:
+        """The last batch of the stream that was committed."""
+        return Step(*self.store.latest().positions.get(f"{self.name}.step", ()))
+
+    def take(self, micro_batch: DataFrame, batch_id: int) -> None:
+        """Load one micro-batch."""
+        self._commit(micro_batch, batch_id=batch_id)
+
+    def take_appended(self, table: Table) -> None:
+        """Load what was appended to a table of the same store since the last call. Each commit is a micro-batch."""
+        for version, rows in self.store.appends(table, since=self.last_step().batch_id):
+            self.take(rows, version)
+
+    def _commit(self, batch: DataFrame, day: str | None = None, batch_id: int | None = None) -> None:
+        """Load one batch in a logged transaction. A batch that Spark repeats after a stop is not loaded again."""
+        step = None if batch_id is None else Step(batch_id, day or "")
+        if step and step <= (last_step := self.last_step()):
+            if step.batch_id < last_step.batch_id:
+                raise RuntimeError(f"The checkpoint of {self.name} is older than the store {self.store.root}")
+            return
+        with logged_run(self.store, self.name, day) as run, self.store.transaction() as transaction:
+            run.rows_staged = self.write(transaction, batch)
+            self._advance(transaction, step)
+
+    def _advance(self, transaction: Transaction, step: Step | None) -> None:
+        if step:
+            transaction.positions[f"{self.name}.step"] = step
+
+    def _start(self, stream: DataFrame, **trigger: bool | str) -> StreamingQuery:
+        self.resume()
+        return (
+            stream.writeStream.queryName(f"{self.name} into {self.store.root}")
+            .option("checkpointLocation", f"{self.store.root}/_checkpoints/{self.name}")
+            .foreachBatch(self.take)
+            .trigger(**trigger)
+            .start()
+        )
+
+
+class StagedLoad(StreamLoad):
+    """A load that reads each batch once, into a ``staging`` table, and feeds all its targets from there.
 
-    ``name`` identifies its position and its runs. ``time`` is the feed's column that says when a row arrived. With
+    Besides following a stream, it can be called on a table. ``arrival`` names the time and the id that rows get as
+    they are added to the feed. Calls go by these, while a stream goes by files and so loses no late row. With
     ``daily``, a backlog is worked off in one batch and one commit per calendar day, oldest first.
     """
 
-    name: str
-    time: str | None = None
     staging: Table
+    arrival: tuple[str, str]
 
     def __init__(self, store: Store, daily: bool = False) -> None:
-        self.store = store
+        super().__init__(store)
         self.daily = daily
 
+    @abstractmethod
     def parse(self, batch: DataFrame) -> DataFrame:
-        """The rows to stage for a batch of the feed."""
-        return batch
-
-    def stage(self, transaction: Transaction, batch: DataFrame) -> Written:
-        """Read the batch, once, into the snapshot that all targets are fed from."""
-        times = {"oldest": F.min(self.time), "newest": F.max(self.time)} if self.time else {}
-        return transaction.stage(self.staging, self.parse(batch), **times)
+        """The rows to stage for a batch of the feed. If they have a ``conversion_error``, the batch fails with it."""
 
     @abstractmethod
     def apply(self, transaction: Transaction, staged: Written) -> None:
-        """Write the effects of a staged batch that is not empty."""
-
-    def position(self) -> Position:
-        """The committed read position."""
-        return Position(*self.store.latest().positions.get(self.name, ()))
+        """Write the effects of a staged batch that is not empty. Its totals hold its ``oldest`` arrival time."""
 
     def pending(self, feed: DataFrame) -> DataFrame:
         """The rows that arrived after all that were loaded. Looking at them consumes nothing."""
-        return feed.where(f"{self.time} >= TIMESTAMP_NTZ '{self.position().read_until}'")
+        return self._after(feed, self._mark("read"))
 
     def start_at(self, time: datetime) -> None:
         """Declare the rows before ``time`` as loaded already. A load that has a position keeps it."""
-        if self.name not in self.store.latest().positions:
+        if not self._mark("read"):
             with self.store.transaction() as transaction:
-                transaction.positions[self.name] = Position(time.isoformat(), time.isoformat())
+                transaction.positions[f"{self.name}.read"] = Mark(str(time))
+                self._advance(transaction, step=None)
 
     def catch_up(self, feed: DataFrame) -> None:
-        """Load the pending rows of a table now. Rows must get their ``time`` as they are added to it.
-
-        A batch that fails raises its error, changes nothing and stays pending.
-        """
-        for day, batch in self.batches(self.pending(feed)):
-            self._run(batch, day, None)
-
-    def follow(self, stream: DataFrame, every: str = EVERY_MINUTE) -> StreamingQuery:
-        """Start loading a stream on a schedule, from where the load last stopped. Nothing runs without new data."""
-        return self._writer(stream).trigger(processingTime=every).start()
-
-    def drain(self, stream: DataFrame) -> None:
-        """Load what a stream has by now, from where the load last stopped, and return."""
-        self._writer(stream).trigger(availableNow=True).start().awaitTermination()
+        """Load the pending rows of a table now. A batch that fails raises, changes nothing and stays pending."""
+        for day, batch in self._batches(self.pending(feed)):
+            self._commit(batch, day)
 
     def take(self, micro_batch: DataFrame, batch_id: int) -> None:
-        """Load one micro-batch. When Spark repeats it after a stop, what was committed of it is skipped."""
-        position = self.position()
-        if batch_id < position.stream_step[0]:
-            raise RuntimeError(f"The checkpoint of {self.name} is older than the store {self.store.root}")
-        if position.stream_from != _BEGINNING:
-            micro_batch = micro_batch.where(f"{self.time} >= TIMESTAMP_NTZ '{position.stream_from}'")
-        with cached(micro_batch) if self.daily else nullcontext(micro_batch) as rows:
-            for day, batch in self.batches(rows):
-                if (batch_id, day or "") > tuple(position.stream_step):
-                    self._run(batch, day, batch_id)
-
-    def batches(self, rows: DataFrame) -> Iterator[tuple[str | None, DataFrame]]:
-        """The batches that pending rows are loaded in, each with its day if they are daily."""
+        """Load one micro-batch, apart from the rows that calls have loaded."""
+        rows = self._after(micro_batch, self._mark("called"))
+        with cached(rows) if self.daily else nullcontext(rows):
+            for day, batch in self._batches(rows):
+                self._commit(batch, day, batch_id)
+
+    def write(self, transaction: Transaction, batch: DataFrame) -> int:
+        """Stage the batch, apply it, and move the read position past its newest row."""
+        parsed = self.parse(batch)
+        totals = {"oldest": F.min(self.arrival[0]), "newest": F.max(F.struct(*self.arrival))}
+        if "conversion_error" in parsed.columns:
+            totals["error"] = F.min("conversion_error")
+        staged = transaction.stage(self.staging, parsed, **totals)
+        if error := staged.totals.get("error"):
+            raise UnconvertibleValueError(error)
+        if staged.count:
+            self.apply(transaction, staged)
+            time, row = staged.totals["newest"]
+            marks = filter(None, [self._mark("read"), Mark(str(time), row)])
+            transaction.positions[f"{self.name}.read"] = max(marks, key=lambda at: (at.time, at.id is not None, at.id))
+        return staged.count
+
+    def _advance(self, transaction: Transaction, step: Step | None) -> None:
+        super()._advance(transaction, step)
+        if not step:
+            transaction.positions[f"{self.name}.called"] = transaction.positions.get(f"{self.name}.read")
+
+    def _mark(self, kind: str) -> Mark | None:
+        stored = self.store.latest().positions.get(f"{self.name}.{kind}")
+        return Mark(*stored) if stored else None
+
+    def _after(self, feed: DataFrame, mark: Mark | None) -> DataFrame:
+        if not mark:
+            return feed
+        time, row = map(F.col, self.arrival)
+        from_then = feed.where(time >= moment(mark.time))
+        return from_then if mark.id is None else from_then.where((time > moment(mark.time)) | (row > mark.id))
+
+    def _batches(self, rows: DataFrame) -> Iterator[tuple[str | None, DataFrame]]:
+        """The batches that rows are loaded in, each with its day if they are daily."""
         if not self.daily:
             yield None, spread(rows)
             return
-        days = sorted(rows.selectExpr(f"to_date({self.time})").distinct().collect())
-        for (day,) in days:
-            of_day = rows.where(f"{self.time} >= {moment(day)} AND {self.time} < {moment(day + timedelta(days=1))}")
-            yield str(day), spread(of_day, filled=1 / len(days))
-
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return (
-            stream.writeStream.queryName(f"{self.name} into {self.store.root}")
-            .option("checkpointLocation", f"{self.store.root}/_checkpoints/{self.name}")
-            .outputMode("update")
-            .foreachBatch(self.take)
-        )
-
-    def _run(self, batch: DataFrame, day: str | None, batch_id: int | None) -> None:
-        with logged_run(self.store, self.name, day) as run, self.store.transaction() as transaction:
-            staged = self.stage(transaction, batch)
-            run.rows_staged = staged.count
-            if staged.count:
-                self.apply(transaction, staged)
-            position = self.position()._replace(version=transaction.version)
-            if newest := staged.totals.get("newest"):
-                after_batch = (newest + timedelta(microseconds=1)).isoformat()
-                position = position._replace(read_until=max(position.read_until, after_batch))
-            if batch_id is None:
-                transaction.positions[self.name] = position._replace(stream_from=position.read_until)
-            else:
-                transaction.positions[self.name] = position._replace(stream_step=(batch_id, day or ""))
-            run.version = transaction.version
+        time = F.col(self.arrival[0])
+        rows_per_day = dict(rows.groupBy(time.cast("date")).count().collect())
+        for day, count in sorted(rows_per_day.items()):
+            batch = rows.where((time >= moment(day)) & (time < moment(day + timedelta(days=1))))
+            share = count / sum(rows_per_day.values())
+            yield str(day), batch if count < _MIN_ROWS_TO_SPREAD else spread(batch, filled=share)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from martline.sources.landing import ACCOUNT_FILES, ORDER_FILES
 from martline.sources.scratch import Written
 from martline.sources.store import Transaction
 from martline.sources.tables import FILE_EVENTS, Table
-from martline.streaming.load import Load
+from martline.streaming.load import StagedLoad
 
 LOAD_DELAYS = Table(
     "load_delays",
@@ -28,15 +30,17 @@ LOAD_DELAYS = Table(
     keys=("event_id",),
 )
 
-ON_TIME_BELOW = "INTERVAL 60 SECONDS"
-OVERDUE_AFTER = "INTERVAL 10 MINUTES"
+SEEN_FILE_EVENTS = Table("seen_file_events", FILE_EVENTS.types)
+
+ON_TIME_BELOW = timedelta(seconds=60)
+OVERDUE_AFTER = timedelta(minutes=10)
 
 
-class LoadDelays(Load):
+class LoadDelays(StagedLoad):
     """Keeps one verdict per arrival. Events are stored, so a load that is reported late still corrects its verdict."""
 
     name = "watch_load_delays"
-    time = "event_time"
+    arrival = ("event_time", "event_id")
     staging = Table("file_events_staging", FILE_EVENTS.types)
 
     def parse(self, batch: DataFrame) -> DataFrame:
@@ -47,9 +51,9 @@ class LoadDelays(Load):
     def apply(self, transaction: Transaction, staged: Written) -> None:
         """Judge anew the arrivals of the batch's files, as far back as a load in the batch can reach."""
         events = staged.rows.select(*FILE_EVENTS.columns)
-        transaction.append(FILE_EVENTS, events)
-        earlier = self.store.read(FILE_EVENTS, among=staged.keys("file_path"))
-        in_reach = earlier.where(f"event_time >= {moment(staged.totals['oldest'])} - {OVERDUE_AFTER}")
+        transaction.append(SEEN_FILE_EVENTS, events)
+        earlier = self.store.read(SEEN_FILE_EVENTS, among=staged.keys("file_path"))
+        in_reach = earlier.where(F.col("event_time") >= moment(staged.totals["oldest"] - OVERDUE_AFTER))
         transaction.merge(LOAD_DELAYS, replacing_edits(judge_arrivals(events.union(in_reach))))
 
 
@@ -57,18 +61,17 @@ def judge_arrivals(events: DataFrame) -> DataFrame:
     """For each CREATED event, the first load of its file from then on, if it is not overdue, and the verdict."""
     # CREATED sorts before LOADED, so a load at the very instant of the arrival comes after it.
     by_time = sampled_ordering(events, ["file_path"], ["event_time", "event_type", "event_id"])
-    verdict = f"""CASE
-        WHEN loaded_at IS NULL THEN 'overdue'
-        WHEN loaded_at < created_at + {ON_TIME_BELOW} THEN 'on_time'
-        ELSE 'slow' END"""
+    load_time = F.when(F.col("event_type") == "LOADED", F.col("event_time"))
+    delay = F.col("next_load") - F.col("event_time")
+    verdict = F.when(delay < ON_TIME_BELOW, "on_time").when(delay <= OVERDUE_AFTER, "slow").otherwise("overdue")
     return (
-        with_running(events.distinct(), by_time, next_load=min_after("if(event_type = 'LOADED', event_time, NULL)"))
+        with_running(events.distinct(), by_time, next_load=min_after(load_time))
         .where("event_type = 'CREATED'")
-        .selectExpr(
+        .select(
             "event_id",
             "file_path",
-            "event_time AS created_at",
-            f"if(next_load <= event_time + {OVERDUE_AFTER}, next_load, NULL) AS loaded_at",
+            F.col("event_time").alias("created_at"),
+            F.when(delay <= OVERDUE_AFTER, F.col("next_load")).alias("loaded_at"),
+            verdict.alias("verdict"),
         )
-        .withColumn("verdict", F.expr(verdict))
     )

@@ -6,32 +6,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martline.streaming.load import Load
-from martline.streaming.runlog import read_runs
+from martline.functions.clock import seconds_between
+from martline.operators.keyed import stack
+from martline.sources.runlog import SUCCEEDED, read_runs
+from martline.streaming.ingest import Ingest
+from martline.streaming.load import StagedLoad
 
 
-def load_status(load: Load, query: StreamingQuery, feed: DataFrame) -> DataFrame:
+def load_status(load: Ingest | StagedLoad, query: StreamingQuery, feed: DataFrame) -> DataFrame:
     """One row: whether the load is active, what it is doing, its backlog in ``feed``, its last batch and its rate.
 
     The backlog of an ingest is counted in files, that of any other load in rows. Batch figures come from the run
     log, so they are also there just after a restart.
     """
-    error = query.exception()
-    seconds = "CAST(completed_time - scheduled_time AS decimal(20,6))"
-    last_run = read_runs(load.store).where(f"name = '{load.name}' AND state = 'SUCCEEDED'").selectExpr(
-        f"struct(completed_time, rows_staged, double({seconds}) AS seconds) AS run"
+    seconds = seconds_between(F.col("scheduled_time"), F.col("completed_time")).cast("double")
+    runs = (
+        read_runs(load.store)
+        .where((F.col("name") == load.name) & (F.col("state") == SUCCEEDED))
+        .select(F.struct("completed_time", "rows_staged", seconds.alias("seconds")).alias("run"))
     )
-    waiting = load.pending(feed).selectExpr("true AS waiting")
-    totals = last_run.unionByName(waiting, allowMissingColumns=True).selectExpr("max(run) AS run", "count(waiting) AS backlog")
-    return totals.select(
+    waiting = load.pending(feed).select(F.lit(True).alias("waiting"))
+    error, batch_id = query.exception(), load.last_step().batch_id
+    last_run = F.max("run")
+    return stack([runs, waiting]).select(
         F.lit(load.name).alias("name"),
         F.lit(query.isActive).alias("is_active"),
         F.lit(query.status["message"]).alias("activity"),
-        F.lit(error and str(error)).cast("string").alias("error_message"),
-        "backlog",
-        F.expr(f"nullif({load.position().stream_step[0]}L, -1) AS last_batch_id"),
-        F.expr("run.completed_time AS last_batch_time"),
-        F.expr("run.rows_staged AS last_batch_rows"),
-        F.expr("run.seconds AS last_batch_seconds"),
-        F.expr("try_divide(run.rows_staged, run.seconds) AS rows_per_second"),
+        F.lit(str(error) if error else None).cast("string").alias("error_message"),
+        F.count("waiting").alias("backlog"),
+        F.lit(batch_id if batch_id >= 0 else None).cast("bigint").alias("last_batch_id"),
+        last_run["completed_time"].alias("last_batch_time"),
+        last_run["rows_staged"].alias("last_batch_rows"),
+        last_run["seconds"].alias("last_batch_seconds"),
+        F.try_divide(last_run["rows_staged"], last_run["seconds"]).alias("rows_per_second"),
     )

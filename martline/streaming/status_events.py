@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from martline.accounts.snapshots import parse_snapshots
-from martline.operators.keyed import all_present, latest_per_key, stack, struct_of
+from martline.functions.logic import all_present
+from martline.operators.keyed import latest_per_key, stack
 from martline.operators.merge import replacing_edits
 from martline.operators.ordered import max_before, with_running
 from martline.operators.slices import sampled_ordering
 from martline.sources.scratch import Written
 from martline.sources.store import Transaction
 from martline.sources.tables import Table
-from martline.streaming.load import Load
+from martline.streaming.load import StagedLoad
 
 STATUS_EVENTS = Table(
     "account_status_events",
@@ -31,35 +33,40 @@ ACCOUNT_STATES = Table(
     keys=("account_id",),
 )
 
-# The snapshot in force is the greatest by these: the newest and, of equally new ones, the one that arrived first.
-# A stored state has no load_time, as it arrived before everything in the batch.
-_IN_FORCE = ("updated_at", "load_time IS NULL", "updated_at - load_time", "~row_id")
 
+def _precedence() -> list[Column]:
+    """The snapshot in force is the greatest by these: the newest and, of equally new ones, the first to arrive.
 
-class AccountStatusEvents(Load):
+    A stored state has no load_time, as it arrived before everything in the batch.
+    """
+    updated_at = F.col("updated_at")
+    return [updated_at, F.isnull("load_time"), updated_at - F.col("load_time"), F.bitwise_not("row_id")]
+
+
+class AccountStatusEvents(StagedLoad):
     """Accepts a snapshot that is newer than all before it, and emits an event if its status is a different one.
 
     An account's state is a running maximum, so a busy account is shared among tasks like any other big group.
     """
 
     name = "watch_account_status"
-    time = "load_time"
+    arrival = ("load_time", "row_id")
     staging = Table("account_states_staging", ACCOUNT_STATES.types)
 
     def parse(self, batch: DataFrame) -> DataFrame:
         """Keep the snapshots that have an account, a time and a status."""
-        snapshots = parse_snapshots(batch).select(*ACCOUNT_STATES.columns, "load_time", "row_id")
+        snapshots = parse_snapshots(batch).select(*ACCOUNT_STATES.columns, *self.arrival)
         return snapshots.where(all_present(ACCOUNT_STATES.columns))
 
     def apply(self, transaction: Transaction, staged: Written) -> None:
         """Events and states are committed together."""
         snapshots = stack([staged.rows, self.store.read(ACCOUNT_STATES, among=staged.keys("account_id"))])
-        new_states = latest_per_key(snapshots, ["account_id"], _IN_FORCE).where("load_time IS NOT NULL")
+        new_states = latest_per_key(snapshots, ["account_id"], _precedence()).where("load_time IS NOT NULL")
         transaction.merge(ACCOUNT_STATES, replacing_edits(new_states))
 
-        by_arrival = sampled_ordering(staged.rows, ["account_id"], ["load_time", "row_id"])
+        by_arrival = sampled_ordering(staged.rows, ["account_id"], self.arrival)
         events = (
-            with_running(snapshots, by_arrival, before=max_before(struct_of([*_IN_FORCE, "status"])))
+            with_running(snapshots, by_arrival, before=max_before(F.struct(*_precedence(), "status")))
             .where("updated_at > before.updated_at AND status != before.status")
             .selectExpr("*", "updated_at AS changed_at", "before.status AS old_status", "status AS new_status")
         )

@@ -1,72 +1,100 @@
-"""Small summary tables that a streaming aggregation keeps current.
+"""Summary tables that are kept current by adding the totals of each batch to the stored ones.
 
-There is no watermark, so a row counts however late it is. The state stays small, as it grows with the calendar and
-not with the number of rows.
+The table is the only state, so there is no watermark and a row counts however late it is. It grows with the
+calendar and not with the number of rows, which makes it cheap to write anew with every batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from abc import abstractmethod
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martline.operators.changes import IS_DELETE, IS_INSERT
-from martline.operators.merge import replacing_edits
+from martline.operators.changes import is_delete, is_insert
+from martline.operators.keyed import stack
 from martline.operators.rules import passes
-from martline.orders.documents import AMOUNT_FIELDS, parse_orders
-from martline.orders.validation import DOCUMENT_RULES, IS_VALID_ITEM, IS_VALID_ORDER
-from martline.sources.scratch import Written
-from martline.sources.store import Store, Transaction
+from martline.orders.documents import AMOUNT_FIELDS, once_per_document, parse_orders
+from martline.orders.validation import DOCUMENT_RULES, ITEM_RULES, ORDER_RULES
+from martline.sources.inputs import spread
+from martline.sources.store import Transaction
 from martline.sources.tables import Table
-from martline.streaming.load import Load
-
-REJECT_RATES = Table(
-    "reject_rates",
-    {"window_start": "timestamp_ntz", "documents": "bigint", "rejected": "bigint", "reject_rate": "double"},
-    keys=("window_start",),
-)
-
-REVENUE_DELTAS = Table(
-    "revenue_deltas",
-    {"order_day": "date", "status": "string", "order_delta": "bigint", "revenue_delta": "decimal(38,2)"},
-    keys=("order_day", "status"),
-)
-
-
-class Summary(Load):
-    """Stores the groups of a streaming aggregation that each micro-batch changes, in place of their old totals."""
-
-    def __init__(self, store: Store, table: Table) -> None:
-        super().__init__(store)
-        self.name = f"update_{table.name}"
-        self.table = table
-        self.staging = Table(f"{table.name}_staging", table.types)
-
-    def apply(self, transaction: Transaction, staged: Written) -> None:
-        """The staged rows are whole totals, not increments."""
-        transaction.merge(self.table, replacing_edits(staged.rows))
-
-
-def reject_rates(raw_orders: DataFrame, length: str = "1 hour", slide: str = "15 minutes") -> DataFrame:
-    """The share of documents that fail a rule, in sliding windows over ``load_time``."""
-    return (
-        parse_orders(raw_orders)
-        .selectExpr("load_time", f"NOT {passes(DOCUMENT_RULES)} AS fails")
-        .groupBy(F.window("load_time", length, slide))
-        .agg(F.expr("count(*) AS documents"), F.expr("count_if(fails) AS rejected"))
-        .selectExpr("window.start AS window_start", "documents", "rejected", "rejected / documents AS reject_rate")
-    )
+from martline.streaming.load import StreamLoad
+
+
+class Summary(StreamLoad):
+    """Keeps in ``table`` the sums of some ``amounts`` over the whole stream, by the table's keys."""
+
+    table: Table
+    amounts: tuple[str, ...]
 
+    @abstractmethod
+    def contributions(self, batch: DataFrame) -> DataFrame:
+        """Rows with the keys and the amounts that a batch adds."""
 
-def revenue_deltas(changes: DataFrame) -> DataFrame:
-    """Net orders and revenue per order day and status: an INSERT adds its valid order, and a DELETE takes it back."""
-    return (
-        parse_orders(changes.where(f"{IS_INSERT} OR {IS_DELETE}"), item_fields=AMOUNT_FIELDS)
-        .where(IS_VALID_ORDER)
-        .selectExpr("to_date(order_date) AS order_day", "status", f"if({IS_INSERT}, 1, -1) AS sign", "posexplode_outer(items)")
-        .select("*", "col.*")
-        .groupBy("order_day", "status")
-        .agg(
-            F.expr("sum(if(nvl(pos, 0) = 0, sign, 0)) AS order_delta"),
-            F.expr(f"sum(if({IS_VALID_ITEM}, sign * qty * unit_price, 0)) AS revenue_delta"),
+    def derived(self) -> dict[str, Column]:
+        """Further columns of the table that follow from the sums."""
+        return {}
+
+    def write(self, transaction: Transaction, batch: DataFrame) -> int:
+        """Return the number of groups that the batch touched."""
+        added = self.contributions(spread(batch)).withColumn("_is_new", F.lit(True))
+        totals = (
+            stack([self.store.read(self.table), added])
+            .groupBy(*self.table.keys)
+            .agg(*(F.sum(name).alias(name) for name in self.amounts), F.bool_or("_is_new").alias("_touched"))
+            .withColumns(self.derived())
         )
+        stored = transaction.stage(self.table, self.table.conform(totals, "_touched"), touched=F.count("_touched"))
+        return stored.totals["touched"]
+
+
+class RejectRates(Summary):
+    """The share of raw orders that fail a rule, in one-hour windows of ``load_time`` that start every 15 minutes."""
+
+    name = "watch_reject_rates"
+    table = Table(
+        "reject_rates",
+        {"window_start": "timestamp_ntz", "documents": "bigint", "rejected": "bigint", "reject_rate": "double"},
+        keys=("window_start",),
     )
+    amounts = ("documents", "rejected")
+
+    def contributions(self, batch: DataFrame) -> DataFrame:
+        """Each document counts in four windows."""
+        rejected = F.when(~passes(DOCUMENT_RULES), 1).otherwise(0)
+        judged = parse_orders(batch).select("load_time", rejected.alias("rejected"))
+        windowed = judged.select(F.window("load_time", "1 hour", "15 minutes"), "rejected")
+        return windowed.selectExpr("window.start AS window_start", "1 AS documents", "rejected")
+
+    def derived(self) -> dict[str, Column]:
+        """The rate itself."""
+        return {"reject_rate": F.col("rejected") / F.col("documents")}
+
+
+class RevenueDeltas(Summary):
+    """What the change feed has added to, or taken from, the orders and the revenue of each order day and status."""
+
+    name = "watch_revenue_deltas"
+    table = Table(
+        "revenue_deltas",
+        {"order_day": "date", "status": "string", "order_delta": "bigint", "revenue_delta": "decimal(38,2)"},
+        keys=("order_day", "status"),
+    )
+    amounts = ("order_delta", "revenue_delta")
+
+    def contributions(self, batch: DataFrame) -> DataFrame:
+        """An INSERT adds its valid order and that order's valid items, and a DELETE takes them back."""
+        sign, item = F.when(is_insert(), 1).otherwise(-1), F.col("item")
+        revenue = F.when(passes(ITEM_RULES, item), sign * item["qty"] * item["unit_price"]).otherwise(0)
+        return (
+            parse_orders(batch.where(is_insert() | is_delete()), item_fields=AMOUNT_FIELDS)
+            .where(passes(ORDER_RULES))
+            .withColumn("order_day", F.to_date("order_date"))
+            .select("*", F.posexplode_outer("items").alias("item_pos", "item"))
+            .select(
+                *self.table.keys,
+                F.when(once_per_document(), sign).otherwise(0).alias("order_delta"),
+                revenue.alias("revenue_delta"),
+            )
+        )
