@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from martline.orders.marts import (
     one_by_one,
 )
 from martline.orders.validation import DEAD_LETTERS, document_rejects, has_failing_item, item_rejects
+from martline.session import side_by_side
 from martline.sources.scratch import Written, materialize
 from martline.sources.store import Store, Transaction
 from martline.sources.tables import ORDER_CHANGES, Table
@@ -58,12 +61,18 @@ class OrdersLoad(StagedLoad):
         return parse_orders(batch).withColumns(checks).drop(DOCUMENT.column)
 
     def apply(self, transaction: Transaction, staged: Written) -> None:
-        """Merge what passes, and dead-letter what fails. The writes run side by side, the largest first."""
-        for mart in reversed(MARTS):
-            transaction.merge(mart.table, self.merge(mart, mart.read_for(self.store, staged), staged.rows))
-        arrivals = staged.rows.where(~is_delete())
-        items = item_rejects(arrivals.where(has_failing_item()), "change_id")
-        transaction.append(DEAD_LETTERS, document_rejects(arrivals, "change_id").union(items))
+        """Merge what passes, and dead-letter what fails."""
+        changes = staged.rows
+
+        def merge_into(mart: Mart) -> None:
+            transaction.merge(mart.table, self.merge(mart, mart.read_for(self.store, staged), changes))
+
+        def reject() -> None:
+            arrivals = changes.where(~is_delete())
+            items = item_rejects(arrivals.where(has_failing_item()), "change_id")
+            transaction.append(DEAD_LETTERS, document_rejects(arrivals, "change_id").union(items))
+
+        side_by_side(self.store.spark, *(partial(merge_into, mart) for mart in MARTS), reject)
 
 
 class LandedOrdersLoad(OrdersLoad):
@@ -142,6 +151,9 @@ def refresh_marts(store: Store, raw_orders: DataFrame) -> None:
         .select(*ORDER_ITEMS.table.columns, "item_pos")
     )
     with store.transaction() as transaction:
-        transaction.replace(ORDER_ITEMS.table, latest_per_key(items, ORDER_ITEMS.table.keys, ["item_pos"]))
-        transaction.replace(ORDERS.table, latest_rows(ORDERS, parsed))
-        transaction.replace(CUSTOMERS.table, latest_rows(CUSTOMERS, parsed))
+        side_by_side(
+            store.spark,
+            lambda: transaction.replace(ORDERS.table, latest_rows(ORDERS, parsed)),
+            lambda: transaction.replace(CUSTOMERS.table, latest_rows(CUSTOMERS, parsed)),
+            lambda: transaction.replace(ORDER_ITEMS.table, latest_per_key(items, ORDER_ITEMS.table.keys, ["item_pos"])),
+        )

@@ -50,7 +50,7 @@ def mend_orders(dead_letters: DataFrame, customers: DataFrame) -> DataFrame:
 def replay_rejects(store: Store, customers: DataFrame) -> None:
     """Move what can be mended from the store's dead letters to its recovered orders, in one commit."""
     with store.transaction() as transaction:
-        recovered = transaction.append(RECOVERED_ORDERS, mend_orders(store.read(DEAD_LETTERS), customers)).result()
+        recovered = transaction.append(RECOVERED_ORDERS, mend_orders(store.read(DEAD_LETTERS), customers))
         unknown = {"source_id": F.lit(None), "item_pos": F.lit(None)}
         removals = recovered.rows.withColumns({**unknown, EDIT: F.lit(DELETE), MATCHED_ROWS: F.col("copies")})
         transaction.merge(DEAD_LETTERS, removals)

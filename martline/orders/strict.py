@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from martline.functions.logic import is_true
 from martline.functions.variant import DOCUMENT
+from martline.operators.keyed import stack
 from martline.operators.rules import Rule, passes, required
 from martline.orders.documents import ITEM_FIELDS, ORDER_FIELDS, explode_items
 from martline.orders.validation import (
@@ -18,6 +19,7 @@ from martline.orders.validation import (
     has_failing_item,
     item_rejects,
 )
+from martline.session import side_by_side
 from martline.sources.scratch import materialize
 from martline.sources.store import Store
 from martline.sources.tables import Table
@@ -49,8 +51,11 @@ def validate_strictly(store: Store, raw_orders: DataFrame) -> None:
     ).rows
     faulty = judged.where("raw_data IS NOT NULL")
     item_rules = (ORDER_ACCEPTED, *STRICT_ITEM_RULES)
-    documents = document_rejects(faulty, "row_id", STRICT_DOCUMENT_RULES)
+    rejects = document_rejects(faulty, "row_id", STRICT_DOCUMENT_RULES), item_rejects(faulty, "row_id", item_rules)
     with store.transaction() as transaction:
-        transaction.replace(DEAD_LETTERS, documents.union(item_rejects(faulty, "row_id", item_rules)))
-        transaction.replace(ACCEPTED_ORDERS, judged.where("accepted"))
-        transaction.replace(ACCEPTED_ITEMS, explode_items(judged).where(passes(item_rules)))
+        side_by_side(
+            store.spark,
+            lambda: transaction.replace(DEAD_LETTERS, stack(rejects)),
+            lambda: transaction.replace(ACCEPTED_ORDERS, judged.where("accepted")),
+            lambda: transaction.replace(ACCEPTED_ITEMS, explode_items(judged).where(passes(item_rules))),
+        )

@@ -34,7 +34,6 @@ class StoppingOrdersLoad(OrdersLoad):
         super().apply(transaction, staged)
         self.batches_left -= 1
         if not self.batches_left:
-            transaction.wait()
             raise DrillStopError("Stopped by the recovery drill before the commit")
 
 

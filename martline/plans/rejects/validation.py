@@ -22,7 +22,7 @@ def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def _appended(rejects: DataFrame, store_dir: str | None) -> DataFrame:
     with open_store(rejects.sparkSession, store_dir).transaction() as transaction:
         written = transaction.append(DEAD_LETTERS, rejects)
-    return written.result().rows.withColumnRenamed("source_id", "change_id")
+    return written.rows.withColumnRenamed("source_id", "change_id")
 
 
 def reject_order_documents(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

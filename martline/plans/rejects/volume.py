@@ -45,7 +45,7 @@ def reject_volume_alerts(
     )
     store = open_store(spark, store_dir)
     with store.transaction() as transaction:
-        stored = transaction.replace(REJECT_VOLUME, volume).result()
+        stored = transaction.replace(REJECT_VOLUME, volume)
         transaction.replace(REJECT_ALERTS, stored.rows.where("alert"))
     return store.read(REJECT_VOLUME)
 
@@ -58,8 +58,8 @@ def _hourly_counts(spark: SparkSession, data_dir: str, first: datetime, days: in
         .where((time >= moment(first)) & (time < moment(first + timedelta(days=days))))
         .select(hour_start(time).alias("hour_start"), F.lit(1).alias("rejects"))
     )
-    every_hour = spark.range(24 * days, numPartitions=1).select(moment(first) + F.make_dt_interval(hours="id"), F.lit(0))
-    return letters.union(every_hour).groupBy("hour_start").agg(F.sum("rejects").alias("actual"))
+    hours = spark.range(24 * days, numPartitions=1).select(moment(first) + F.make_dt_interval(hours="id"), F.lit(0))
+    return letters.union(hours).groupBy("hour_start").agg(F.sum("rejects").alias("actual"))
 
 
 def reject_volume_forecast(

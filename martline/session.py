@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -30,3 +32,10 @@ def build_session(name: str, master: str | None = None, settings: Mapping[str, s
     if not spark.conf.get(LISTING_TASKS_SETTING, None):
         spark.conf.set(LISTING_TASKS_SETTING, spark.sparkContext.defaultParallelism)
     return spark
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, in the caller's job group. All are waited for, even if one of them raises."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [future.result() for future in futures]

@@ -10,12 +10,10 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Iterator, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any, NamedTuple
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,10 +109,9 @@ class Store:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit everything that the block writes, or nothing if it raises."""
-        with ThreadPoolExecutor() as pool:
-            transaction = Transaction(self, pool)
-            yield transaction
-            commit = transaction.finish()
+        transaction = Transaction(self)
+        yield transaction
+        commit = transaction.commit
         self.files.publish(_marker(commit.version), json.dumps(commit._asdict()))
         self._known = commit
 
@@ -133,81 +130,66 @@ class Store:
 
 
 class Transaction:
-    """The next commit of a store. Its writes run side by side, and ``result()`` waits for one of them."""
+    """The next commit of a store. Different tables may be written from different threads."""
 
-    def __init__(self, store: Store, pool: ThreadPoolExecutor) -> None:
+    def __init__(self, store: Store) -> None:
         before = store.latest()
         self.store = store
-        self.version = before.version + 1
         self.positions = dict(before.positions)
-        self._tables = dict(before.tables)
-        self._folders = {name: list(folders) for name, folders in before.folders.items()}
-        self._pool = pool
-        self._writes: list[tuple[Table, Future[Written]]] = []
+        self.commit = Commit(before.version + 1, dict(before.tables), dict(before.folders), self.positions)
 
     def truncate(self, table: Table) -> None:
-        """Create the table, or empty it of everything that earlier commits put there."""
-        self._tables[table.name] = table
-        self._folders[table.name] = []
+        """Create the table, or empty it."""
+        self._set(table, [])
 
     def adopt(self, table: Table, path: str) -> None:
         """Let the table start as the Parquet data at ``path``, which is neither copied nor ever changed."""
-        self.truncate(table)
-        self._folders[table.name].append(Folder(Files(self.store.spark, path).root))
+        self._set(table, [Folder(Files(self.store.spark, path).root)])
 
-    def append(self, table: Table, rows: DataFrame, **totals: Column) -> Future[Written]:
+    def append(self, table: Table, rows: DataFrame) -> Written:
         """Add rows, as the table's columns and types."""
-        return self._write(table, table.conform(rows), totals)
+        return self._write(table, table.conform(rows))
 
-    def replace(self, table: Table, rows: DataFrame) -> Future[Written]:
+    def replace(self, table: Table, rows: DataFrame) -> Written:
         """Make ``rows`` the whole table."""
         self.truncate(table)
         return self.append(table, rows)
 
-    def merge(self, table: Table, edits: DataFrame) -> Future[Written]:
+    def merge(self, table: Table, edits: DataFrame) -> Written:
         """Apply edits from ``martline.operators.merge``."""
         kinds = {kind: F.count_if(is_edit(kind)) for kind in (UPDATE, DELETE)}
-        return self._write(table, table.conform(edits, EDIT, MATCHED_ROWS), kinds)
+        return self._write(table, table.conform(edits, EDIT, MATCHED_ROWS), **kinds)
 
     def stage(self, table: Table, rows: DataFrame, **totals: Column) -> Written:
-        """Replace a staging table at once. Columns beyond the table's are kept, for the later steps of the batch."""
+        """Replace a staging table. Columns beyond the table's are kept, for the later steps of the batch."""
         self.truncate(table)
-        return self._write(table, rows, totals).result()
-
-    def wait(self) -> None:
-        """Wait for all writes so far, and raise the first error among them."""
-        for _, write in self._writes:
-            write.result()
-
-    def finish(self) -> Commit:
-        """The state to publish, once all writes have succeeded."""
-        for table, write in self._writes:
-            written = write.result()
-            self._tables[table.name] = table
-            folders = self._folders.setdefault(table.name, [])
-            if written.count:
-                edits = [kind for kind in (UPDATE, DELETE) if written.totals.get(kind)]
-                adds_to_older_rows = bool(folders) and folders[0].version < self.version
-                folders.append(Folder(written.path, self.version, edits, is_single_batch=adds_to_older_rows))
-                self._bundle(table, folders)
-        return Commit(self.version, self._tables, self._folders, self.positions)
-
-    def _write(self, table: Table, rows: DataFrame, totals: dict[str, Column]) -> Future[Written]:
-        spark = self.store.spark
-        stamped = rows.withColumn(VERSION, F.lit(self.version).cast("bigint"))
-        in_job_group = inheritable_thread_target(spark)(write_measured)
-        write = self._pool.submit(in_job_group, spark, stamped, self._new_path(table), **totals)
-        self._writes.append((table, write))
-        return write
-
-    def _bundle(self, table: Table, folders: list[Folder]) -> None:
+        return self._write(table, rows, **totals)
+
+    def _write(self, table: Table, rows: DataFrame, **totals: Column) -> Written:
+        version = self.commit.version
+        stamped = rows.withColumn(VERSION, F.lit(version).cast("bigint"))
+        written = write_measured(self.store.spark, stamped, self._new_path(table), **totals)
+        folders = self.commit.folders.get(table.name, [])
+        if written.count:
+            edits = [kind for kind in (UPDATE, DELETE) if written.totals.get(kind)]
+            adds_to_older_rows = bool(folders) and folders[0].version < version
+            folders = [*folders, Folder(written.path, version, edits, is_single_batch=adds_to_older_rows)]
+        self._set(table, self._bundled(table, folders))
+        return written
+
+    def _bundled(self, table: Table, folders: list[Folder]) -> list[Folder]:
         """Rows and edits carry their version, so the folders of many batches can simply be concatenated."""
         batches = [folder for folder in folders if folder.is_single_batch]
-        if len(batches) >= BATCHES_PER_BUNDLE:
-            path = self._new_path(table)
-            self.store.scan(table, batches).hint("rebalance").write.parquet(path)
-            edits = sorted({kind for folder in batches for kind in folder.edits})
-            folders[-len(batches) :] = [Folder(path, self.version, edits)]
+        if len(batches) < BATCHES_PER_BUNDLE:
+            return folders
+        path = self._new_path(table)
+        self.store.scan(table, batches).hint("rebalance").write.parquet(path)
+        edits = sorted({kind for folder in batches for kind in folder.edits})
+        return [*(folder for folder in folders if folder not in batches), Folder(path, self.commit.version, edits)]
+
+    def _set(self, table: Table, folders: list[Folder]) -> None:
+        self.commit.tables[table.name] = table
+        self.commit.folders[table.name] = folders
 
     def _new_path(self, table: Table) -> str:
-        return f"{self.store.root}/{table.name}/v{self.version}-{uuid4().hex}"
+        return f"{self.store.root}/{table.name}/v{self.commit.version}-{uuid4().hex}"

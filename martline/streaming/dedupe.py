@@ -11,6 +11,7 @@ from martline.functions.clock import moment
 from martline.functions.variant import DOCUMENT
 from martline.operators.keyed import lookup
 from martline.orders.documents import parse_orders
+from martline.session import side_by_side
 from martline.sources.scratch import Written, materialize
 from martline.sources.store import Transaction
 from martline.sources.tables import ORDERS_RAW, Table
@@ -43,12 +44,15 @@ class OrderDedupe(StagedLoad):
     def apply(self, transaction: Transaction, staged: Written) -> None:
         """Of earlier batches, only the last day's sightings of the batch's orders are read."""
         sightings = staged.rows.where("order_id IS NOT NULL").select(*SEEN_DOCUMENTS.columns)
-        transaction.append(SEEN_DOCUMENTS, sightings)
         earlier = self.store.read(SEEN_DOCUMENTS, among=staged.keys("order_id"))
         recent = earlier.where(F.col("load_time") >= moment(staged.totals["oldest"] - timedelta(days=1)))
-        # Once written, their size is known, and the documents are not shuffled if repeats are few.
-        repeats = materialize(_days_with_repeats(sightings.union(recent))).rows
-        judged = lookup(staged.rows.withColumn("day", F.to_date("load_time")), repeats, ["fingerprint", "day"])
+        # Once the repeats are written their size is known, and the documents are not shuffled if they are few.
+        repeats, _ = side_by_side(
+            self.store.spark,
+            lambda: materialize(_days_with_repeats(sightings.union(recent))),
+            lambda: transaction.append(SEEN_DOCUMENTS, sightings),
+        )
+        judged = lookup(staged.rows.withColumn("day", F.to_date("load_time")), repeats.rows, ["fingerprint", "day"])
         transaction.append(DEDUPED_ORDERS, judged.where("first_row IS NULL OR (first_is_fresh AND row_id = first_row)"))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from martline.functions.clock import utc_now
 from martline.functions.text import is_blank, matches_whole
 from martline.functions.variant import is_well_formed
+from martline.session import side_by_side
 from martline.sources.landing import (
     ACCOUNT_FILES,
     ORDER_FILES,
@@ -94,13 +95,15 @@ class Ingest(StreamLoad):
                 "load_time": utc_now(),
                 "source_file": F.col("file_path"),
             }
-            raw = transaction.append(self.target.raw, lines.where("well_formed").withColumns(raw_columns))
             malformed = lines.where(~F.col("well_formed") & ~is_blank("line"))
-            transaction.append(self.target.quarantine, malformed.hint("rebalance"))
-            transaction.append(self.target.loaded_files, self._file_counts(blocks.rows))
-            transaction.wait()
+            raw, _, _ = side_by_side(
+                self.store.spark,
+                lambda: transaction.append(self.target.raw, lines.where("well_formed").withColumns(raw_columns)),
+                lambda: transaction.append(self.target.quarantine, malformed.hint("rebalance")),
+                lambda: transaction.append(self.target.loaded_files, self._file_counts(blocks.rows)),
+            )
         transaction.positions[f"{self.name}.lines"] = lines_before + blocks.totals["lines"]
-        return raw.result().count
+        return raw.count
 
     def take(self, micro_batch: DataFrame, batch_id: int) -> None:
         """Ingest a micro-batch and pass it on. If only the second step fails, only that is repeated."""

@@ -12,6 +12,7 @@ from martline.functions.text import matches_whole
 from martline.operators.merge import replacing_edits
 from martline.operators.ordered import min_after, with_running
 from martline.operators.slices import sampled_ordering
+from martline.session import side_by_side
 from martline.sources.landing import ACCOUNT_FILES, ORDER_FILES
 from martline.sources.scratch import Written
 from martline.sources.store import Transaction
@@ -51,10 +52,13 @@ class LoadDelays(StagedLoad):
     def apply(self, transaction: Transaction, staged: Written) -> None:
         """Judge anew the arrivals of the batch's files, as far back as a load in the batch can reach."""
         events = staged.rows.select(*FILE_EVENTS.columns)
-        transaction.append(SEEN_FILE_EVENTS, events)
         earlier = self.store.read(SEEN_FILE_EVENTS, among=staged.keys("file_path"))
         in_reach = earlier.where(F.col("event_time") >= moment(staged.totals["oldest"] - OVERDUE_AFTER))
-        transaction.merge(LOAD_DELAYS, replacing_edits(judge_arrivals(events.union(in_reach))))
+        side_by_side(
+            self.store.spark,
+            lambda: transaction.merge(LOAD_DELAYS, replacing_edits(judge_arrivals(events.union(in_reach)))),
+            lambda: transaction.append(SEEN_FILE_EVENTS, events),
+        )
 
 
 def judge_arrivals(events: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from martline.operators.keyed import latest_per_key, stack
 from martline.operators.merge import replacing_edits
 from martline.operators.ordered import max_before, with_running
 from martline.operators.slices import sampled_ordering
+from martline.session import side_by_side
 from martline.sources.scratch import Written
 from martline.sources.store import Transaction
 from martline.sources.tables import Table
@@ -62,12 +63,14 @@ class AccountStatusEvents(StagedLoad):
         """Events and states are committed together."""
         snapshots = stack([staged.rows, self.store.read(ACCOUNT_STATES, among=staged.keys("account_id"))])
         new_states = latest_per_key(snapshots, ["account_id"], _precedence()).where("load_time IS NOT NULL")
-        transaction.merge(ACCOUNT_STATES, replacing_edits(new_states))
-
         by_arrival = sampled_ordering(staged.rows, ["account_id"], self.arrival)
         events = (
             with_running(snapshots, by_arrival, before=max_before(F.struct(*_precedence(), "status")))
             .where("updated_at > before.updated_at AND status != before.status")
             .selectExpr("*", "updated_at AS changed_at", "before.status AS old_status", "status AS new_status")
         )
-        transaction.append(STATUS_EVENTS, events)
+        side_by_side(
+            self.store.spark,
+            lambda: transaction.append(STATUS_EVENTS, events),
+            lambda: transaction.merge(ACCOUNT_STATES, replacing_edits(new_states)),
+        )
