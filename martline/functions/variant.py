@@ -114,16 +114,15 @@ def is_well_formed(column: str) -> Column:
     return _is_sealed(_envelope(column), column)
 
 
-def _computed_once(value: Column) -> Column:
-    """A one-row generator. In a plain projection, every filter on the result would get a copy of the expression."""
-    return F.explode(F.array(value))
-
-
 def with_document(rows: DataFrame, column: str = "raw_data") -> DataFrame:
-    """Parse the JSON text in ``column`` so that ``DOCUMENT`` can address it. Malformed text has no fields."""
+    """Parse the JSON text in ``column`` so that ``DOCUMENT`` can address it. Malformed text has no fields.
+
+    The one-element explode keeps later filters from being pushed down with a copy of the parse each. The parse
+    itself stays outside it, or Spark would take the parsed rows for far smaller than they are and broadcast them.
+    """
     name = DOCUMENT.column
-    parsed = rows.withColumn(name, _computed_once(_envelope(column)))
-    return parsed.withColumn(name, _computed_once(F.when(_is_sealed(name, column), F.col(name))))
+    well_formed = F.when(_is_sealed(name, column), F.col(name))
+    return rows.withColumn(name, _envelope(column)).withColumn(name, F.explode(F.array(well_formed)))
 
 
 def with_elements(rows: DataFrame, array: Json, position: str, keep_empty: bool = False) -> DataFrame:

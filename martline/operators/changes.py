@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martline.functions.logic import all_of
 from martline.operators.keyed import latest_per_key, lookup, stack
-from martline.operators.ordered import max_before, with_running
+from martline.operators.ordered import in_previous_row, with_running
 from martline.operators.slices import Ordering
 
 ACTION, IS_UPDATE = METADATA = ("metadata_action", "metadata_isupdate")
@@ -128,5 +128,5 @@ def pair_updates(changes: DataFrame, ordering: Ordering, values: Sequence[str])
     The old half must come directly before the new one among the changes of its row; lone halves are left out.
     """
     half = F.struct(*ordering.order, F.when(is_old_half(), F.struct(*values)).alias("old"))
-    preceded = with_running(changes, ordering, previous=max_before(half))
+    preceded = with_running(changes, ordering, previous=in_previous_row(half))
     return preceded.select("*", "previous.old").drop("previous").where(is_new_half() & F.isnotnull("old"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from martline.functions.clock import epoch_micros
 from martline.functions.logic import all_present, any_of
 from martline.operators.keyed import aliased, lookup, stack
-from martline.operators.ordered import Running, collapse_runs, max_before, min_after, sum_before, with_running
+from martline.operators.ordered import Running, in_next_row, max_before, sum_before, with_running
 from martline.operators.slices import Ordering, sampled_ordering
 
 # The cells of a grid are 2 ** grid microseconds long. The coarsest has one cell on either side of 1970.
@@ -47,17 +47,20 @@ def join_covering(points: DataFrame, intervals: DataFrame, keys: Sequence[str],
         .withColumn("_grid", F.least(fitting_grid, F.lit(_COARSEST_GRID)).cast("int"))
     )
     cells = filed.withColumn("_cell", F.expr("explode(sequence(_start >> _grid, coalesce(_end >> _grid, 0)))"))
-    grids_in_use = filed.groupBy(*keys).agg(F.expr("bit_or(1L << _grid) AS _grids"))
+    grids_in_use = filed.groupBy(*keys).agg(
+        F.expr("bit_or(1L << _grid) AS _grids"), F.expr("if(every(_end IS NOT NULL), max(_end), NULL) AS _last_end")
+    )
     every_grid = F.sequence(F.lit(_GRID_STEP), F.lit(_COARSEST_GRID), F.lit(_GRID_STEP))
     probes = (
         lookup(points.where(all_present([*keys, time])), grids_in_use, keys, "inner")
         .withColumn("_time", epoch_micros(F.col(time)))
+        .where("_last_end IS NULL OR _time < _last_end")
         .withColumn("_grid", F.explode(every_grid))
         .where("getbit(_grids, _grid) = 1")
         .withColumn("_cell", F.expr("_time >> _grid"))
     )
     pairs = probes.join(cells, [*keys, "_grid", "_cell"]).where(covers(F.col(time)))
-    return pairs.drop("_start", "_end", "_time", "_grids", "_grid", "_cell")
+    return pairs.drop("_start", "_end", "_time", "_last_end", "_grids", "_grid", "_cell")
 
 
 def as_of_join(points: DataFrame, intervals: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
@@ -92,7 +95,7 @@ def totals_timeline(intervals: DataFrame, keys: Sequence[str], amounts: Mapping[
     """Per key, the longest stretches of time in which the sums of ``amounts`` over the covering rows stay the same."""
     boundaries = _boundaries(intervals, keys, amounts)
     steps = _net_steps(boundaries, keys, amounts).where(any_of(F.col(name) != 0 for name in amounts))
-    levels = _levels(steps, sampled_ordering(boundaries, keys, ["instant"]), amounts, valid_to=min_after("instant"))
+    levels = _levels(steps, sampled_ordering(boundaries, keys, ["instant"]), amounts, valid_to=in_next_row("instant"))
     return levels.select(*keys, F.col("instant").alias("valid_from"), "valid_to", *amounts)
 
 
@@ -151,7 +154,7 @@ def sweep_starts(intervals: DataFrame, keys: Sequence[str], **totals: Column) ->
         F.count("*").alias("intervals"), F.when(F.isnotnull("start"), latest_end).alias("ends"), *aliased(totals)
     )
     ordering = sampled_ordering(placed, keys, ["start"])
-    return with_running(starts, ordering, reach=max_before("ends"), next_start=min_after("start"))
+    return with_running(starts, ordering, reach=max_before("ends"), next_start=in_next_row("start"))
 
 
 def merge_intervals(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -174,5 +177,8 @@ def merge_intervals(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
         .withColumn("covered", F.expr("open_before + opened > 0"))
         .where("covered != (open_before > 0)")
     )
-    spells = collapse_runs(turns, ordering, ["covered"], carry=["time", "started"]).where("covered")
-    return spells.selectExpr(*keys, "time AS valid_from", "next.time AS valid_to", "next.started - started AS intervals")
+    return (
+        with_running(turns, ordering, stop=in_next_row(F.struct(*ordering.order, "started")))
+        .where("covered")
+        .selectExpr(*keys, "time AS valid_from", "stop.time AS valid_to", "stop.started - started AS intervals")
+    )

@@ -1,6 +1,7 @@
 """Ordered work within groups (running totals, ranks, runs of equal values) that never gives a big group to one task.
 
-Each slice of a group is a window of its own, and the slices are stitched together from one or two rows of each.
+The rows are shuffled once, and each slice of a hot group is a window of its own. What a slice needs to know about
+the others is worked out from one or two rows per slice. Their number is bounded, so they can be broadcast.
 """
 
 from __future__ import annotations
@@ -14,9 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from martline.operators.keyed import lookup
-from martline.operators.slices import Ordering, sample_cuts
-
-_SLICE = "_slice"
+from martline.operators.slices import SLICE, Ordering, sample_cuts
 
 
 def _rows_passed(groups: Sequence[str], order: Sequence[str], backwards: bool) -> WindowSpec:
@@ -29,16 +28,19 @@ def _rows_passed(groups: Sequence[str], order: Sequence[str], backwards: bool) -
 class Running:
     """An ``aggregate`` of ``value`` over the rows strictly before, or strictly ``after``, each row of a group.
 
-    ``combine`` makes one result of two partial ones.
+    ``combine`` makes one result of two partial ones. ``neighbour`` is lag or lead, where that gives the same result.
     """
 
     value: Column | str
     aggregate: Callable[[Column | str], Column]
     combine: Callable[[Column, Column], Column]
     after: bool = False
+    neighbour: Callable[[Column | str], Column] | None = None
 
     def over(self, groups: Sequence[str], order: Sequence[str]) -> Column:
         """The aggregate as a window function."""
+        if self.neighbour:
+            return self.neighbour(self.value).over(Window.partitionBy(*groups).orderBy(*order))
         return self.aggregate(self.value).over(_rows_passed(groups, order, self.after))
 
 
@@ -66,53 +68,56 @@ def min_after(value: Column | str) -> Running:
     return Running(value, F.min, F.least, after=True)
 
 
+def in_previous_row(rising_value: Column | str) -> Running:
+    """The previous row's value. It must rise along the order, as a struct that starts with the order's columns does."""
+    return replace(max_before(rising_value), neighbour=F.lag)
+
+
+def in_next_row(rising_value: Column | str) -> Running:
+    """The next row's value, which must rise along the order."""
+    return replace(min_after(rising_value), neighbour=F.lead)
+
+
 def with_running(rows: DataFrame, ordering: Ordering, **measures: Running) -> DataFrame:
-    """Add one column per measure. The rows are shuffled once; what other slices contribute is joined on."""
-    if ordering.slice is None:
-        groups, elsewhere = ordering.keys, dict.fromkeys(measures, F.lit(None))
-    else:
-        groups, elsewhere = [*ordering.keys, _SLICE], {name: F.col(f"_elsewhere.{name}") for name in measures}
-        sliced = rows.withColumn(_SLICE, ordering.slice)
-        rows = lookup(sliced, _other_slices(sliced, ordering, measures), groups)
+    """Add one column per measure."""
+    groups, elsewhere = ordering.keys, dict.fromkeys(measures, F.lit(None))
+    if ordering.cuts:
+        groups, elsewhere = [*ordering.keys, SLICE], {name: F.col(f"_elsewhere.{name}") for name in measures}
+        sliced = ordering.cuts.with_slice(rows, only_if=ordering.is_hot)
+        rows = lookup(sliced, F.broadcast(_other_slices(sliced.where(ordering.is_hot), ordering, measures)), groups)
     results = {
         name: measure.combine(measure.over(groups, ordering.order), elsewhere[name])
         for name, measure in measures.items()
     }
-    return rows.withColumns(results).drop(_SLICE, "_elsewhere")
+    return rows.withColumns(results).drop(SLICE, "_elsewhere")
 
 
-def _other_slices(sliced: DataFrame, ordering: Ordering, measures: dict[str, Running]) -> DataFrame:
+def _other_slices(hot_rows: DataFrame, ordering: Ordering, measures: dict[str, Running]) -> DataFrame:
     """One row per slice, with each measure taken over the slices of its group that come before or after it."""
-    only_hot = ordering.is_hot is not None
-    totals = (
-        (sliced.where(ordering.is_hot) if only_hot else sliced)
-        .groupBy(*ordering.keys, _SLICE)
-        .agg(*(measure.aggregate(measure.value).alias(name) for name, measure in measures.items()))
-    )
-    across = (replace(each, value=name).over(ordering.keys, [_SLICE]).alias(name) for name, each in measures.items())
-    others = totals.select(*ordering.keys, _SLICE, F.struct(*across).alias("_elsewhere"))
-    # The number of hot slices is bounded, whatever the size of the data.
-    return F.broadcast(others) if only_hot else others
+    own = (measure.aggregate(measure.value).alias(name) for name, measure in measures.items())
+    across = (replace(each, value=name).over(ordering.keys, [SLICE]).alias(name) for name, each in measures.items())
+    totals = hot_rows.groupBy(*ordering.keys, SLICE).agg(*own)
+    return totals.select(*ordering.keys, SLICE, F.struct(*across).alias("_elsewhere"))
 
 
 def with_position(rows: DataFrame, place: Column) -> DataFrame:
     """Add ``position``: 1 plus the number of rows whose struct ``place`` is smaller. Ties share a position.
 
-    The rows are shuffled once. Those equal to a cut point form a slice of their own, with an odd number. Any
-    frequent value is such a point, and since its rows all tie, they need not meet in one task.
+    Rows that equal a cut point form a slice of their own, with an odd number. Any frequent value is such a point,
+    and since its rows all tie, they need not meet in one task.
     """
     cuts = sample_cuts(rows, rows.count(), place)
-    number = F.col(_SLICE)
-    is_cut_point = cuts.point(number - 1).eqNullSafe(cuts.place)
-    sliced = rows.withColumn(_SLICE, cuts.passed()).withColumn(_SLICE, 2 * number - is_cut_point.cast("int"))
+    number = F.col(SLICE)
+    is_cut_point = F.get(cuts.array, number - 1).eqNullSafe(cuts.place)
+    sliced = cuts.with_slice(rows).withColumn(SLICE, 2 * number - is_cut_point.cast("int"))
 
-    sizes = dict(sliced.groupBy(_SLICE).count().collect())
+    sizes = dict(sliced.groupBy(SLICE).count().collect())
     offsets = list(accumulate((sizes.get(index, 0) for index in range(2 * len(cuts.points))), initial=0))
     rows_before = F.get(F.from_json(F.lit(json.dumps(offsets)), "array<bigint>"), number)
 
     salted = sliced.withColumn("_salt", F.when(number % 2 == 1, F.spark_partition_id()))
-    rank_in_slice = F.rank().over(Window.partitionBy(_SLICE, "_salt").orderBy(place))
-    return salted.select(*rows.columns, (rows_before + rank_in_slice).alias("position"))
+    in_slice = Window.partitionBy(SLICE, "_salt").orderBy(*(place[name] for name in cuts.place_type.names))
+    return salted.select(*rows.columns, (rows_before + F.rank().over(in_slice)).alias("position"))
 
 
 def sorted_across_files(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -131,31 +136,32 @@ def collapse_runs(rows: DataFrame, ordering: Ordering, values: Sequence[str], ca
     in a group's last run.
     """
     state, carried, groups = F.struct(*values), F.struct(*carry), ordering.keys
-    if ordering.slice is not None:
-        rows, groups = rows.withColumn(_SLICE, ordering.slice), [*ordering.keys, _SLICE]
+    if ordering.cuts:
+        rows, groups = ordering.cuts.with_slice(rows, only_if=ordering.is_hot), [*ordering.keys, SLICE]
     in_order = Window.partitionBy(*groups).orderBy(*ordering.order)
     starts = (
         rows.withColumn("_before", F.lag(state).over(in_order))
         .where(~state.eqNullSafe(F.col("_before")))
         .withColumn("next", F.lead(carried).over(in_order))
     )
-    if ordering.slice is not None:
-        starts = _stitch_runs(starts, ordering, state, carried)
-    return starts.drop("_before")
-
-
-def _stitch_runs(starts: DataFrame, ordering: Ordering, state: Column, carried: Column) -> DataFrame:
-    """Join up runs that cross a cut. Only the first and last run of each slice meet, under a null slice."""
-    groups = [*ordering.keys, _SLICE]
-    is_first, is_last = F.isnull("_before"), F.isnull("next")
-    state_before_cut = F.lag(state).over(Window.partitionBy(*groups).orderBy(*ordering.order))
-    # A row that merely continues a run does not end it; whatever follows that row does.
+    if ordering.cuts:
+        seams = _runs_at_cuts(starts.where(ordering.is_hot), ordering, state, carried)
+        starts = (
+            lookup(starts, F.broadcast(seams), [*ordering.keys, *ordering.order])
+            .where("_continues IS NOT TRUE")
+            .withColumn("next", F.coalesce("next", "_next"))
+        )
+    return starts.drop(SLICE, "_before", "_continues", "_next")
+
+
+def _runs_at_cuts(hot_starts: DataFrame, ordering: Ordering, state: Column, carried: Column) -> DataFrame:
+    """For the first and last run of each slice: whether it only ``_continues`` the one before, and what comes next."""
+    state_before = F.lag(state).over(Window.partitionBy(*ordering.keys).orderBy(*ordering.order))
+    # A row that only continues a run does not end it; whatever follows that row does.
     ending = F.when(F.col("_continues"), F.col("next")).otherwise(carried)
-    nearest_ending = F.last(ending, ignorenulls=True).over(_rows_passed(groups, ordering.order, backwards=True))
+    nearest_ending = F.last(ending, ignorenulls=True).over(_rows_passed(ordering.keys, ordering.order, backwards=True))
     return (
-        starts.withColumn(_SLICE, F.when(~is_first & ~is_last, F.col(_SLICE)))
-        .withColumn("_continues", is_first & state.eqNullSafe(state_before_cut))
-        .withColumn("next", F.coalesce("next", nearest_ending))
-        .where("NOT _continues")
-        .drop(_SLICE, "_continues")
+        hot_starts.where("_before IS NULL OR next IS NULL")
+        .withColumn("_continues", F.isnull("_before") & state.eqNullSafe(state_before))
+        .select(*ordering.keys, *ordering.order, "_continues", nearest_ending.alias("_next"))
     )

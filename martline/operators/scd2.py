@@ -13,7 +13,8 @@ from martline.operators.intervals import join_covering, sweep_starts
 from martline.operators.keyed import latest_per_key, lookup, stack
 from martline.operators.merge import DELETE, INSERT, as_edits
 from martline.operators.ordered import collapse_runs
-from martline.operators.slices import hourly_ordering
+from martline.operators.slices import sampled_ordering
+from martline.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -133,6 +134,13 @@ def preview_snapshots(history: DataFrame, latest: DataFrame, dimension: Dimensio
     )
 
 
+def _changes_of_value(snapshots: DataFrame, keys: Sequence[str], dimension: Dimension) -> DataFrame:
+    """Of snapshots at distinct times, those that differ from the one before, each with the ``next`` such time."""
+    written = materialize(snapshots)
+    by_time = sampled_ordering(written.rows, keys, ["valid_from"], written.count)
+    return collapse_runs(written.rows, by_time, dimension.tracked, carry=["valid_from"])
+
+
 def build_history(snapshots: DataFrame, dimension: Dimension, ties: Sequence[Column | str]) -> DataFrame:
     """An unbroken chain of versions per entity from a whole log of snapshots, in business-time order.
 
@@ -146,28 +154,29 @@ def build_history(snapshots: DataFrame, dimension: Dimension, ties: Sequence[Col
         .agg(F.max_by(F.struct(*dimension.attributes), F.struct(*ties)).alias("attributes"))
         .select(*instant, "attributes.*")
     )
-    by_time = hourly_ordering([dimension.key], "valid_from")
-    starts = collapse_runs(one_per_instant, by_time, dimension.tracked, carry=["valid_from"])
+    starts = _changes_of_value(one_per_instant, [dimension.key], dimension)
     return starts.selectExpr(*dimension.snapshot_columns, "next.valid_from AS valid_to", "next IS NULL AS is_current")
 
 
-def splice_snapshots(history: DataFrame, snapshots: DataFrame, dimension: Dimension) -> DataFrame:
+def splice_snapshots(history: DataFrame, snapshots: DataFrame, dimension: Dimension, ties: Sequence[str]) -> DataFrame:
     """Cut closed versions wherever a snapshot strictly inside them differs from the values then in force.
 
-    There may be one snapshot per entity and instant. Equal history rows are worked out once and all cut alike.
+    Of snapshots at one instant, the greatest by ``ties`` counts. Equal rows are worked out once and all cut alike.
     """
     as_snapshot, as_row = F.struct(*dimension.snapshot_columns), F.struct(*dimension.columns)
     closed = history.where("valid_to IS NOT NULL").distinct()
-    points = snapshots.select(dimension.key, F.col("valid_from").alias("_at"), as_snapshot.alias("_snapshot"))
+    points = snapshots.select(dimension.key, F.col("valid_from").alias("_at"), as_snapshot.alias("_snapshot"), *ties)
     # A piece of a row can start where the row itself does, or at one of the snapshots inside it.
     starts = (
         join_covering(points, closed, [dimension.key], "_at")
         .where("_at > valid_from")
-        .select(as_row.alias("_row"), F.inline(F.array(as_snapshot, "_snapshot")))
-        .distinct()
+        .select(as_row.alias("_row"), F.explode(F.array(as_snapshot, "_snapshot")).alias("start"), *ties)
+        .groupBy("_row", "start.valid_from")
+        .agg(F.max_by("start", F.struct(*ties)).alias("start"))
+        .select("_row", "start.*")
     )
     pieces = (
-        collapse_runs(starts, hourly_ordering(["_row"], "valid_from"), dimension.tracked, carry=["valid_from"])
+        _changes_of_value(starts, ["_row"], dimension)
         .selectExpr("*", "coalesce(next.valid_from, _row.valid_to) AS valid_to", "_row.is_current")
         .select("_row", as_row.alias("_piece"))
     )

@@ -1,11 +1,13 @@
 """The paths and types in JSON documents of unknown structure and depth.
 
-Documents are first reduced to their *shape* by blanking out every value. Most documents share a shape, so they
+Documents are first reduced to their *shape* by blanking out their values. Most documents share a shape, so they
 can be counted by shape, and only the distinct shapes need to be parsed and walked.
 """
 
 from __future__ import annotations
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,29 +19,22 @@ from martline.sources.scratch import materialize
 _CHARACTERS = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
 _NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?+[0-9]++)?+"
 
-# Each match goes on from the one before and steps over whole keys, so that it never starts inside a string.
-_UP_TO_NEXT_VALUE = rf'\G((?:[^"0-9-]++|"{_CHARACTERS}"\s*+:)*+)(?:("){_CHARACTERS}"|{_NUMBER})'
+# A quote that follows a letter or digit ends a string, so with a colon after it, it ends a key.
+_VALUE_OF_MEMBER = rf'":(?<=\w":) *+(?:("){_CHARACTERS}"|{_NUMBER})'
 
-_TYPE_BY_FIRST_CHARACTER = {
-    "{": "object",
-    "[": "array",
-    '"': "string",
-    "0": "number",
-    "t": "boolean",
-    "f": "boolean",
-    "n": "null",
-}
+# A value that starts with any other character is a number.
+_TYPE_BY_FIRST_CHARACTER = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
 # Deeper documents take further passes.
 _LEVELS_PER_PASS = 6
 
 
 def shape_of(json_text: Column | str) -> Column:
-    """The text with ``" 0"`` for every string value and `` 0`` for every number.
+    """The text with ``" 0 "`` for the strings, and `` 0 `` for the numbers, that are values of ordinary keys.
 
     Only valid tokens are replaced, so a shape is well-formed exactly if its document is.
     """
-    return F.regexp_replace(json_text, _UP_TO_NEXT_VALUE, "$1$2 0$2")
+    return F.regexp_replace(json_text, _VALUE_OF_MEMBER, '":$1 0 $1')
 
 
 def typed_paths(shapes: DataFrame, column: str) -> DataFrame:
@@ -49,16 +44,16 @@ def typed_paths(shapes: DataFrame, column: str) -> DataFrame:
     """
     roots = {"path": F.lit("$"), "_value": DOCUMENT.read("variant"), "_opened": F.lit(False)}
     nodes = with_document(shapes, column).where(~DOCUMENT.is_absent()).withColumns(roots).drop(column, DOCUMENT.column)
-    first_character = F.substring(F.to_json("_value"), 1, 1)
+    types = F.create_map(*map(F.lit, chain(*_TYPE_BY_FIRST_CHARACTER.items())))
+    json_type = F.coalesce(types[F.substring(F.to_json("_value"), 1, 1)], F.lit("number"))
     passes = []
     while not passes or passes[-1].totals["unopened"]:
         for _ in range(_LEVELS_PER_PASS):
             nodes = _one_level_down(nodes)
-        typed = nodes.withColumns({"json_type": first_character, "_value": F.when(~F.col("_opened"), F.col("_value"))})
+        typed = nodes.withColumns({"json_type": json_type, "_value": F.when(~F.col("_opened"), F.col("_value"))})
         passes.append(materialize(typed, unopened=F.count("_value")))
         nodes = passes[-1].rows.where("NOT _opened")
-    values = stack(written.rows for written in passes).where("_opened").drop("_value", "_opened")
-    return values.replace(_TYPE_BY_FIRST_CHARACTER, subset=["json_type"])
+    return stack(written.rows for written in passes).where("_opened").drop("_value", "_opened")
 
 
 def _one_level_down(nodes: DataFrame) -> DataFrame:

@@ -10,61 +10,64 @@ import json
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, StructType
 
-from martline.functions.clock import hour_start
+SLICE = "_slice"
 
 # Slices are a quarter of a shuffle partition, within these limits.
 SLICES_PER_PARTITION = 4
 MIN_SLICE_ROWS = 25_000
-MAX_SLICES = 8192
+MAX_SLICES = 16_384
 
 SAMPLES_PER_SLICE = 16
 
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-@dataclass(frozen=True)
-class Ordering:
-    """Groups by ``keys``, each sorted by ``order`` (ascending, nulls first), which must not tie within a group.
-
-    ``slice`` gives a row's slice and never decreases along a group's order; it is ``None`` if no group is cut.
-    ``is_hot`` is there if only some groups are cut. These have no more than twice ``MAX_SLICES`` slices in all.
-    """
-
-    keys: Sequence[str]
-    order: Sequence[str]
-    slice: Column | None = None
-    is_hot: Column | None = None
-
-
 @dataclass(frozen=True)
 class Cuts:
-    """Sorted cut ``points``, which are values of the struct ``place``."""
+    """Sorted cut ``points``, which are values of the struct ``place``. There are about ``MAX_SLICES`` at most."""
 
     place: Column
-    place_type: DataType
+    place_type: StructType
     points: Sequence[dict]
 
-    def point(self, index: Column) -> Column:
-        """The point at an index from 0, or null. The points enter the plan as one constant, however many they are."""
-        return F.get(F.from_json(F.lit(json.dumps(self.points)), ArrayType(self.place_type), _EXACT_TIMES), index)
+    @cached_property
+    def array(self) -> Column:
+        """The points as one constant in the plan, however many they are."""
+        return F.from_json(F.lit(json.dumps(self.points)), ArrayType(self.place_type), _EXACT_TIMES)
 
-    def passed(self) -> Column:
-        """The number of points at or before the row's place, by binary search."""
+    def with_slice(self, rows: DataFrame, only_if: Column | bool = True) -> DataFrame:
+        """Add ``SLICE``: the number of points at or before the row's place, or null unless ``only_if`` holds.
 
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(self.point(passed + step - 1) <= self.place, passed + step).otherwise(passed)
+        This is a binary search with one projection per step, which Spark compiles, unlike a loop over the array.
+        """
+        passed = F.col(SLICE)
+        rows = rows.withColumns({"_place": self.place, SLICE: F.when(F.lit(only_if), 0)})
+        for step in (2**bit for bit in reversed(range(len(self.points).bit_length()))):
+            is_further = F.get(self.array, passed + (step - 1)) <= F.col("_place")
+            rows = rows.withColumn(SLICE, F.call_function("if", is_further, passed + step, passed))
+        return rows.drop("_place")
 
-        steps = [2**bit for bit in reversed(range(max(1, len(self.points).bit_length())))]
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+@dataclass(frozen=True)
+class Ordering:
+    """Groups by ``keys``, each sorted by ``order`` (ascending, nulls first), which must not tie within a group.
+
+    If any group is too long for one task, ``is_hot`` is true for the rows of those groups, and ``cuts`` slices them.
+    """
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    is_hot: Column | None = None
+    cuts: Cuts | None = None
 
 
-def slice_count(rows: DataFrame, row_count: int) -> int:
-    """How many slices so many rows are worth."""
+def _slices_worth(rows: DataFrame, row_count: int) -> int:
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return min(SLICES_PER_PARTITION * partitions, row_count // MIN_SLICE_ROWS, MAX_SLICES)
 
@@ -74,8 +77,8 @@ def sample_cuts(rows: DataFrame, row_count: int, place: Column) -> Cuts:
 
     This runs at once. It sorts a sample of bounded size, and only the cut points leave the cluster.
     """
-    sample_size = SAMPLES_PER_SLICE * max(2, slice_count(rows, row_count))
-    sample = rows.select(place.alias("place")).sample(min(1.0, sample_size / max(1, row_count)), seed=0)
+    sample_size = SAMPLES_PER_SLICE * max(2, _slices_worth(rows, row_count))
+    sample = rows.sample(min(1.0, sample_size / max(1, row_count)), seed=0).select(place.alias("place"))
     in_order = F.sort_array(F.collect_list("place"))
     points = F.filter(in_order, lambda _, index: index % SAMPLES_PER_SLICE == SAMPLES_PER_SLICE - 1)
     (text,) = sample.select(F.to_json(points, _EXACT_TIMES)).first()
@@ -83,10 +86,12 @@ def sample_cuts(rows: DataFrame, row_count: int, place: Column) -> Cuts:
     return Cuts(place.cast(place_type), place_type, json.loads(text))
 
 
-def sampled_ordering(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ordering:
+def sampled_ordering(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None
+) -> Ordering:
     """Cut the groups that a sample of ``rows`` shows to be longer than a slice, and leave all others whole."""
-    row_count = rows.count()
-    if slice_count(rows, row_count) < 2:
+    row_count = rows.count() if row_count is None else row_count
+    if _slices_worth(rows, row_count) < SLICES_PER_PARTITION:
         return Ordering(keys, order)
     group = F.xxhash64(*keys)
     cuts = sample_cuts(rows, row_count, F.struct(group.alias("_group"), *order))
@@ -94,13 +99,4 @@ def sampled_ordering(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     if not hot_groups:
         return Ordering(keys, order)
     hot_cuts = replace(cuts, points=[point for point in cuts.points if point["_group"] in hot_groups])
-    is_hot = group.isin(sorted(hot_groups))
-    return Ordering(keys, order, F.when(is_hot, hot_cuts.passed()), is_hot)
-
-
-def hourly_ordering(keys: Sequence[str], time: str) -> Ordering:
-    """Cut every group at each clock hour. This needs no sample, so it suits rows that are costly to compute.
-
-    With one row per key and second, a slice has at most 3,600 rows, and a group 8,760 slices a year.
-    """
-    return Ordering(keys, [time], hour_start(F.col(time)))
+    return Ordering(keys, order, group.isin(sorted(hot_groups)), hot_cuts)

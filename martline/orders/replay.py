@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from martline.functions.text import trimmed_upper
 from martline.functions.variant import DOCUMENT, with_document
-from martline.operators.changes import as_new_rows
 from martline.operators.keyed import lookup
 from martline.operators.merge import DELETE, EDIT, MATCHED_ROWS
 from martline.operators.rules import passes
-from martline.orders.documents import parse_orders
-from martline.orders.loads import OrdersLoad
-from martline.orders.marts import by_arrival
+from martline.orders.documents import ORDER_COLUMNS, parse_orders
+from martline.orders.marts import CUSTOMERS, ORDERS, by_arrival
 from martline.orders.validation import DEAD_LETTERS, DOCUMENT_RULES, FROM_DOCUMENT
-from martline.sources.store import Store
+from martline.sources.store import Store, Transaction
 from martline.sources.tables import MART_ORDERS, REJECTED_RECORDS, Table
+from martline.streaming.load import StreamLoad
 
 # raw_data is the mended document, ready for the orders load. Beside it are the dead letter and how often it was there.
 RECOVERED_ORDERS = Table(
@@ -56,18 +55,24 @@ def replay_rejects(store: Store, customers: DataFrame) -> None:
         transaction.merge(DEAD_LETTERS, removals)
 
 
-class RecoveredOrdersLoad(OrdersLoad):
-    """The orders load for mended documents. They are all inserts, and the one rejected first wins a key."""
+class RecoveredOrdersLoad(StreamLoad):
+    """Adds mended orders and their customers to the marts; the one rejected first wins a key.
+
+    Their items are left alone, as they were loaded or rejected on their own when the document first came.
+    """
 
     name = "load_recovered_orders"
+    staging = Table("recovered_orders_staging", {"raw_data": "string", "changed_at": "timestamp_ntz"})
 
-    def parse(self, batch: DataFrame) -> DataFrame:
-        """Present the mended documents as changes that belong to no raw row."""
-        no_id = F.lit(None).cast("bigint")
-        rows = batch.select("raw_data", F.col("rejected_at").alias("changed_at"))
-        return super().parse(as_new_rows(rows.withColumns({"change_id": no_id, "row_id": no_id})))
+    def write(self, transaction: Transaction, batch: DataFrame) -> int:
+        """Merge a batch of ``RECOVERED_ORDERS``."""
+        orders = parse_orders(batch.selectExpr("raw_data", "rejected_at AS changed_at"))
+        staged = transaction.stage(self.staging, orders.select(*self.staging.columns, *ORDER_COLUMNS))
+        for mart in (ORDERS, CUSTOMERS):
+            transaction.merge(mart.table, by_arrival(mart, mart.read_for(self.store, staged), staged.rows))
+        return staged.count
 
 
 def load_recovered_orders(store: Store) -> None:
     """Merge the recovered orders that are not loaded yet into the store's marts."""
-    RecoveredOrdersLoad(store, by_arrival).take_appended(RECOVERED_ORDERS)
+    RecoveredOrdersLoad(store).take_appended(RECOVERED_ORDERS)

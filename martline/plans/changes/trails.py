@@ -21,7 +21,7 @@ from martline.operators.changes import (
 )
 from martline.operators.graph import chain_ends
 from martline.operators.keyed import stack
-from martline.operators.ordered import collapse_runs, max_before, with_running
+from martline.operators.ordered import collapse_runs, in_previous_row, with_running
 from martline.operators.slices import sampled_ordering
 from martline.orders.documents import ORDER_COLUMNS, parse_orders
 from martline.sources.inputs import read_table, spread
@@ -95,7 +95,7 @@ def change_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("consistent")
     )
     return (
-        with_running(steps.withColumn("digest", F.unhex(F.md5("raw_data"))), by_row, before=max_before(state))
+        with_running(steps.withColumn("digest", F.unhex(F.md5("raw_data"))), by_row, before=in_previous_row(state))
         .where("change_id IS NOT NULL")
         .groupBy(F.to_date("changed_at").alias("change_date"), finding.alias("finding"))
         .agg(F.count("*").alias("changes"), F.min("change_id").alias("first_change_id"))

@@ -33,7 +33,7 @@ def json_field_presence(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def counts(label: str, place: Json, looked_at: Column) -> Column:
         value = F.when(looked_at, place.read("variant"))
-        return F.struct(F.lit(label), F.count_if(looked_at), F.count(value), F.count_if(F.is_variant_null(value)))
+        return F.struct(F.lit(label), F.count_if(looked_at), F.count(value), F.count_if(Json(value).is_json_null()))
 
     paths = [*(field.path for field in ORDER_FIELDS), "customer", "items"]
     profile = [

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from martline.accounts.loads import compact_history
 from martline.accounts.snapshots import ACCOUNT, read_snapshots
 from martline.functions.logic import all_present, nulls_last
-from martline.operators.keyed import latest_per_key
 from martline.operators.scd2 import Dimension, audit_history, build_history, splice_snapshots
 from martline.orders.documents import read_orders
 from martline.orders.marts import CUSTOMERS
@@ -53,8 +52,8 @@ def history_repair(spark: SparkSession, data_dir: str, store_dir: str | None = N
 def history_late_snapshots(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Splice late snapshots into the closed versions they fall in, where the load would make negative intervals."""
     store = open_store(spark, store_dir, data_dir, [ACCOUNT_VERSIONS])
-    snapshots = latest_per_key(_complete_snapshots(spark, data_dir), ["account_id", "valid_from"], ["row_id"])
-    return store.publish(ACCOUNT_VERSIONS, splice_snapshots(store.read(ACCOUNT_VERSIONS), snapshots, ACCOUNT))
+    history, snapshots = store.read(ACCOUNT_VERSIONS), _complete_snapshots(spark, data_dir)
+    return store.publish(ACCOUNT_VERSIONS, splice_snapshots(history, snapshots, ACCOUNT, ties=["row_id"]))
 
 
 def history_compaction(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -32,7 +32,9 @@ def mart_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
         "'order_without_customer' AS problem", "id", "orders AS affected_rows"
     )
     lacking_order_or_items = by_order.where("orders = 0 OR items = 0").selectExpr(
-        "if(orders = 0, 'item_without_order', 'order_without_items') AS problem", "id", "orders + items AS affected_rows"
+        "if(orders = 0, 'item_without_order', 'order_without_items') AS problem",
+        "id",
+        "orders + items AS affected_rows",
     )
     return lacking_customer.unionByName(lacking_order_or_items)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martline.functions.clock import EPOCH, moment, seconds_between
 from martline.operators.keyed import aliased, stack
-from martline.operators.ordered import min_after, sum_after, with_running
+from martline.operators.ordered import in_next_row, min_after, sum_after, with_running
 from martline.operators.slices import sampled_ordering
 from martline.orders.marts import MART_TABLES
 from martline.sources.inputs import read_table
@@ -89,7 +89,7 @@ def missed_task_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     by_time = sampled_ordering(times, _LOAD, ["scheduled_time"])
     before, after = F.col("scheduled_time"), F.col("next_time")
     return (
-        with_running(times.distinct(), by_time, next_time=min_after("scheduled_time"))
+        with_running(times.distinct(), by_time, next_time=in_next_row("scheduled_time"))
         .select(
             *_LOAD,
             (before + minute).alias("first_missed"),

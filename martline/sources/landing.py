@@ -11,7 +11,7 @@ from martline.functions.clock import in_utc
 from martline.operators.keyed import aliased, broadcast_if_few
 from martline.sources.files import Files
 from martline.sources.inputs import EVERY_FILE
-from martline.sources.scratch import Written, materialize
+from martline.sources.scratch import Written
 
 # A file belongs to a load if its whole path below the landing folder matches. It may belong to both.
 ORDER_FILES = ".*orders.*[.]json"
@@ -80,7 +80,7 @@ def in_reading_order(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_counter", F.monotonically_increasing_id())
 
 
-def measure_blocks(lines: DataFrame, **totals: Column) -> Written:
+def measure_blocks(lines: DataFrame, **totals: Column) -> DataFrame:
     """One row per block, with its file, its number of ``lines``, where it stands among the others, and ``totals``.
 
     A large file stays split among tasks, since only these few rows are put in order.
@@ -94,7 +94,7 @@ def measure_blocks(lines: DataFrame, **totals: Column) -> Written:
         "_in_file": F.sum("lines").over(Window.partitionBy("file_path").orderBy(*order)) - F.col("_last"),
         "_in_batch": F.sum("lines").over(Window.orderBy(*order)) - F.col("_last"),
     }
-    return materialize(blocks.withColumns(offsets), lines=F.zeroifnull(F.sum("lines")))
+    return blocks.withColumns(offsets)
 
 
 def with_line_numbers(lines: DataFrame, blocks: Written) -> DataFrame:

@@ -12,7 +12,7 @@ from martline.functions.variant import DOCUMENT
 from martline.operators.keyed import lookup
 from martline.orders.documents import parse_orders
 from martline.session import side_by_side
-from martline.sources.scratch import Written, materialize
+from martline.sources.scratch import Written
 from martline.sources.store import Transaction
 from martline.sources.tables import ORDERS_RAW, Table
 from martline.streaming.load import StagedLoad
@@ -24,6 +24,10 @@ SEEN_DOCUMENTS = Table(
     {"order_id": "bigint", "fingerprint": "binary", "load_time": "timestamp_ntz", "row_id": "bigint"},
 )
 
+_REPEATS = Table(
+    "repeats_staging", {"fingerprint": "binary", "day": "date", "first_row": "bigint", "first_is_fresh": "boolean"}
+)
+
 
 class OrderDedupe(StagedLoad):
     """Keeps a raw order unless an equal document with its order_id came in the 24 hours before, kept or not.
@@ -49,7 +53,7 @@ class OrderDedupe(StagedLoad):
         # Once the repeats are written their size is known, and the documents are not shuffled if they are few.
         repeats, _ = side_by_side(
             self.store.spark,
-            lambda: materialize(_days_with_repeats(sightings.union(recent))),
+            lambda: transaction.stage(_REPEATS, _days_with_repeats(sightings.union(recent))),
             lambda: transaction.append(SEEN_DOCUMENTS, sightings),
         )
         judged = lookup(staged.rows.withColumn("day", F.to_date("load_time")), repeats.rows, ["fingerprint", "day"])

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from martline.functions.clock import utc_now
 from martline.functions.text import is_blank, matches_whole
@@ -53,6 +54,11 @@ class Target:
         """The skipped lines that were not blank."""
         return Table(f"{self.name}_quarantine", QUARANTINE.types)
 
+    @property
+    def blocks(self) -> Table:
+        """The stretches of files that the last batch was read in."""
+        return Table(f"{self.name}_blocks_staging", {"file_path": "string", "lines": "bigint", "documents": "bigint"})
+
 
 ORDERS_TARGET = Target("orders", ORDER_FILES)
 ACCOUNTS_TARGET = Target("accounts", ACCOUNT_FILES)
@@ -84,11 +90,12 @@ class Ingest(StreamLoad):
         return selected.join(self.store.read(self.target.loaded_files), "file_path", "left_anti")
 
     def write(self, transaction: Transaction, batch: DataFrame) -> int:
-        """Judge each line once, and split the lines into documents and malformed ones."""
+        """Parse each line once, and split the lines into documents and malformed ones."""
         lines_before = transaction.positions.get(f"{self.name}.lines", 0)
-        with cached(in_reading_order(batch).withColumn("well_formed", is_well_formed("line"))) as judged:
-            blocks = measure_blocks(judged, documents=F.count_if("well_formed"))
-            lines = with_line_numbers(judged, blocks)
+        with cached(in_reading_order(batch).withColumn("well_formed", is_well_formed("line"))) as checked:
+            measured = measure_blocks(checked, documents=F.count_if("well_formed"))
+            blocks = transaction.stage(self.target.blocks, measured, lines=F.zeroifnull(F.sum("lines")))
+            lines = with_line_numbers(checked, blocks)
             raw_columns = {
                 "row_id": F.col("batch_line_no") + lines_before,
                 "raw_data": F.col("line"),
@@ -108,10 +115,14 @@ class Ingest(StreamLoad):
     def take(self, micro_batch: DataFrame, batch_id: int) -> None:
         """Ingest a micro-batch and pass it on. If only the second step fails, only that is repeated."""
         super().take(micro_batch, batch_id)
-        self.resume()
+        self._pass_on()
+
+    def _start(self, stream: DataFrame, **trigger: bool | str) -> StreamingQuery:
+        """Rows of a catch-up must not wait for the next file."""
+        self._pass_on()
+        return super()._start(stream, **trigger)
 
-    def resume(self) -> None:
-        """Give ``then`` the raw rows that it has not finished."""
+    def _pass_on(self) -> None:
         if self.then:
             self.then.take_appended(self.target.raw)
 

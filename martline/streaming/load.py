@@ -6,7 +6,6 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager, nullcontext
 from datetime import datetime, timedelta
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +17,7 @@ from martline.sources.runlog import logged_run
 from martline.sources.scratch import Written
 from martline.sources.store import Store, Transaction
 from martline.sources.tables import Table
+from martline.streaming.position import Mark, Position, Step
 
 EVERY_MINUTE = "1 minute"
 
@@ -29,20 +29,6 @@ class UnconvertibleValueError(ValueError):
     """A strict load met a value that does not convert to its column's type."""
 
 
-class Step(NamedTuple):
-    """A batch of a stream: Spark's micro-batch and, for a daily load, the day within it."""
-
-    batch_id: int = -1
-    day: str = ""
-
-
-class Mark(NamedTuple):
-    """A place in a feed: just after the row with this arrival time and id or, without an id, before that time."""
-
-    time: str
-    id: int | None = None
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows of a batch on the executors while the block runs. Lost partitions are read again."""
@@ -62,10 +48,11 @@ class StreamLoad(ABC):
 
     @abstractmethod
     def write(self, transaction: Transaction, batch: DataFrame) -> int:
-        """Write the effects of one batch, and return its number of rows."""
+        """Write the effects of one batch, and return a number of rows for the run log."""
 
-    def resume(self) -> None:
-        """Finish work that is left from earlier runs and that no new batch would bring up. By default there is none."""
+    def position(self) -> Position:
+        """The committed read position."""
+        return Position.restore(self.store.latest().positions.get(self.name))
 
     def follow(self, stream: DataFrame, every: str = EVERY_MINUTE) -> StreamingQuery:
         """Start loading a stream on a schedule, from where the load last stopped. Nothing runs without new data."""
@@ -75,44 +62,37 @@ class StreamLoad(ABC):
         """Load what a stream has by now, from where the load last stopped, and return."""
         self._start(stream, availableNow=True).awaitTermination()
 
-    def last_step(self) -> Step:
-        """The last batch of the stream that was committed."""
-        return Step(*self.store.latest().positions.get(f"{self.name}.step", ()))
-
     def take(self, micro_batch: DataFrame, batch_id: int) -> None:
         """Load one micro-batch."""
-        self._commit(micro_batch, batch_id=batch_id)
+        self._commit(micro_batch, step=Step(batch_id))
 
     def take_appended(self, table: Table) -> None:
         """Load what was appended to a table of the same store since the last call. Each commit is a micro-batch."""
-        for version, rows in self.store.appends(table, since=self.last_step().batch_id):
+        for version, rows in self.store.appends(table, since=self.position().step.batch_id):
             self.take(rows, version)
 
-    def _commit(self, batch: DataFrame, day: str | None = None, batch_id: int | None = None) -> None:
-        """Load one batch in a logged transaction. A batch that Spark repeats after a stop is not loaded again."""
-        step = None if batch_id is None else Step(batch_id, day or "")
-        if step and step <= (last_step := self.last_step()):
-            if step.batch_id < last_step.batch_id:
-                raise RuntimeError(f"The checkpoint of {self.name} is older than the store {self.store.root}")
-            return
-        with logged_run(self.store, self.name, day) as run, self.store.transaction() as transaction:
-            run.rows_staged = self.write(transaction, batch)
-            self._advance(transaction, step)
-
-    def _advance(self, transaction: Transaction, step: Step | None) -> None:
-        if step:
-            transaction.positions[f"{self.name}.step"] = step
-
     def _start(self, stream: DataFrame, **trigger: bool | str) -> StreamingQuery:
-        self.resume()
+        checkpoint, last_batch = f"_checkpoints/{self.name}", self.position().step.batch_id
+        if last_batch >= 0 and not self.store.files.exists(f"{checkpoint}/offsets/{last_batch}"):
+            raise RuntimeError(f"The checkpoint of {self.name} is lost, or older than the store {self.store.root}")
         return (
             stream.writeStream.queryName(f"{self.name} into {self.store.root}")
-            .option("checkpointLocation", f"{self.store.root}/_checkpoints/{self.name}")
+            .option("checkpointLocation", f"{self.store.root}/{checkpoint}")
             .foreachBatch(self.take)
             .trigger(**trigger)
             .start()
         )
 
+    def _commit(self, batch: DataFrame, day: str | None = None, step: Step | None = None) -> None:
+        """Load one batch in a logged transaction. A step that Spark repeats after a stop is not loaded again."""
+        if step and step <= self.position().step:
+            return
+        with logged_run(self.store, self.name, day) as run, self.store.transaction() as transaction:
+            run.rows_staged = self.write(transaction, batch)
+            position = Position.restore(transaction.positions.get(self.name))
+            moved = position._replace(step=step) if step else position._replace(newest_called=position.newest)
+            transaction.positions[self.name] = moved
+
 
 class StagedLoad(StreamLoad):
     """A load that reads each batch once, into a ``staging`` table, and feeds all its targets from there.
@@ -131,7 +111,7 @@ class StagedLoad(StreamLoad):
 
     @abstractmethod
     def parse(self, batch: DataFrame) -> DataFrame:
-        """The rows to stage for a batch of the feed. If they have a ``conversion_error``, the batch fails with it."""
+        """The rows to stage for a batch of the feed. If one has a ``conversion_error``, the batch fails with it."""
 
     @abstractmethod
     def apply(self, transaction: Transaction, staged: Written) -> None:
@@ -139,14 +119,13 @@ class StagedLoad(StreamLoad):
 
     def pending(self, feed: DataFrame) -> DataFrame:
         """The rows that arrived after all that were loaded. Looking at them consumes nothing."""
-        return self._after(feed, self._mark("read"))
+        return self.position().newest.rows_after(feed, *self.arrival)
 
     def start_at(self, time: datetime) -> None:
         """Declare the rows before ``time`` as loaded already. A load that has a position keeps it."""
-        if not self._mark("read"):
+        if self.position() == Position():
             with self.store.transaction() as transaction:
-                transaction.positions[f"{self.name}.read"] = Mark(str(time))
-                self._advance(transaction, step=None)
+                transaction.positions[self.name] = Position(newest=Mark(str(time)), newest_called=Mark(str(time)))
 
     def catch_up(self, feed: DataFrame) -> None:
         """Load the pending rows of a table now. A batch that fails raises, changes nothing and stays pending."""
@@ -155,10 +134,10 @@ class StagedLoad(StreamLoad):
 
     def take(self, micro_batch: DataFrame, batch_id: int) -> None:
         """Load one micro-batch, apart from the rows that calls have loaded."""
-        rows = self._after(micro_batch, self._mark("called"))
-        with cached(rows) if self.daily else nullcontext(rows):
+        rows = self.position().newest_called.rows_after(micro_batch, *self.arrival)
+        with cached(rows) if self.daily else nullcontext():
             for day, batch in self._batches(rows):
-                self._commit(batch, day, batch_id)
+                self._commit(batch, day, Step(batch_id, day or ""))
 
     def write(self, transaction: Transaction, batch: DataFrame) -> int:
         """Stage the batch, apply it, and move the read position past its newest row."""
@@ -171,27 +150,10 @@ class StagedLoad(StreamLoad):
             raise UnconvertibleValueError(error)
         if staged.count:
             self.apply(transaction, staged)
-            time, row = staged.totals["newest"]
-            marks = filter(None, [self._mark("read"), Mark(str(time), row)])
-            transaction.positions[f"{self.name}.read"] = max(marks, key=lambda at: (at.time, at.id is not None, at.id))
+            position, (time, row_id) = self.position(), staged.totals["newest"]
+            transaction.positions[self.name] = position._replace(newest=max(position.newest, Mark(str(time), row_id)))
         return staged.count
 
-    def _advance(self, transaction: Transaction, step: Step | None) -> None:
-        super()._advance(transaction, step)
-        if not step:
-            transaction.positions[f"{self.name}.called"] = transaction.positions.get(f"{self.name}.read")
-
-    def _mark(self, kind: str) -> Mark | None:
-        stored = self.store.latest().positions.get(f"{self.name}.{kind}")
-        return Mark(*stored) if stored else None
-
-    def _after(self, feed: DataFrame, mark: Mark | None) -> DataFrame:
-        if not mark:
-            return feed
-        time, row = map(F.col, self.arrival)
-        from_then = feed.where(time >= moment(mark.time))
-        return from_then if mark.id is None else from_then.where((time > moment(mark.time)) | (row > mark.id))
-
     def _batches(self, rows: DataFrame) -> Iterator[tuple[str | None, DataFrame]]:
         """The batches that rows are loaded in, each with its day if they are daily."""
         if not self.daily:

@@ -50,18 +50,18 @@ class LoadDelays(StagedLoad):
         return selected.where("event_type IN ('CREATED', 'LOADED')")
 
     def apply(self, transaction: Transaction, staged: Written) -> None:
-        """Judge anew the arrivals of the batch's files, as far back as a load in the batch can reach."""
+        """Rate anew the arrivals of the batch's files, as far back as a load in the batch can reach."""
         events = staged.rows.select(*FILE_EVENTS.columns)
         earlier = self.store.read(SEEN_FILE_EVENTS, among=staged.keys("file_path"))
         in_reach = earlier.where(F.col("event_time") >= moment(staged.totals["oldest"] - OVERDUE_AFTER))
         side_by_side(
             self.store.spark,
-            lambda: transaction.merge(LOAD_DELAYS, replacing_edits(judge_arrivals(events.union(in_reach)))),
+            lambda: transaction.merge(LOAD_DELAYS, replacing_edits(rate_arrivals(events.union(in_reach)))),
             lambda: transaction.append(SEEN_FILE_EVENTS, events),
         )
 
 
-def judge_arrivals(events: DataFrame) -> DataFrame:
+def rate_arrivals(events: DataFrame) -> DataFrame:
     """For each CREATED event, the first load of its file from then on, if it is not overdue, and the verdict."""
     # CREATED sorts before LOADED, so a load at the very instant of the arrival comes after it.
     by_time = sampled_ordering(events, ["file_path"], ["event_time", "event_type", "event_id"])

@@ -26,7 +26,7 @@ def load_status(load: Ingest | StagedLoad, query: StreamingQuery, feed: DataFram
         .select(F.struct("completed_time", "rows_staged", seconds.alias("seconds")).alias("run"))
     )
     waiting = load.pending(feed).select(F.lit(True).alias("waiting"))
-    error, batch_id = query.exception(), load.last_step().batch_id
+    error, batch_id = query.exception(), load.position().step.batch_id
     last_run = F.max("run")
     return stack([runs, waiting]).select(
         F.lit(load.name).alias("name"),

@@ -37,16 +37,14 @@ class Summary(StreamLoad):
         return {}
 
     def write(self, transaction: Transaction, batch: DataFrame) -> int:
-        """Return the number of groups that the batch touched."""
-        added = self.contributions(spread(batch)).withColumn("_is_new", F.lit(True))
+        """Replace the table by the sums over its own rows and those that the batch adds."""
         totals = (
-            stack([self.store.read(self.table), added])
+            stack([self.store.read(self.table), self.contributions(spread(batch))])
             .groupBy(*self.table.keys)
-            .agg(*(F.sum(name).alias(name) for name in self.amounts), F.bool_or("_is_new").alias("_touched"))
+            .agg(*(F.sum(name).alias(name) for name in self.amounts))
             .withColumns(self.derived())
         )
-        stored = transaction.stage(self.table, self.table.conform(totals, "_touched"), touched=F.count("_touched"))
-        return stored.totals["touched"]
+        return transaction.replace(self.table, totals).count
 
 
 class RejectRates(Summary):

@@ -54,5 +54,5 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None:
     """The same column names, types and rows."""
     found, expected = actual.toArrow(), run_sql(statement, data_dir)
-    assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(found, rows_of(expected))

@@ -23,7 +23,7 @@ _PATHS = [
     "in/orders/b 2 (copy).json",
     "in/50%+orders=[x].json",
     "in/accounts_1.json",
-    "in/accounts_2.json",
+    "in/süd/accounts_2.json",
     "in/key_accounts/orders_3.json",
     "in/ORDERS_4.json",
     "in/orders_5.json.tmp",

@@ -94,7 +94,7 @@ def test_alerting_hours_are_stored_apart(spark, odd_dir, store):
 
 
 def test_every_account_that_was_open_at_the_cut_off_is_scored(spark, data_dir):
-    usable = [row for row in read_rows(data_dir, ACCOUNT_VERSIONS) if None not in (row["account_id"], row["valid_from"])]
+    usable = [row for row in read_rows(data_dir, ACCOUNT_VERSIONS) if row["account_id"] and row["valid_from"]]
     expected = []
     for key, versions in models.grouped(usable, lambda row: row["account_id"]).items():
         before = {row["status"] for row in versions if row["valid_from"] < CUT_OFF}

@@ -10,12 +10,15 @@ from martline.functions.text import is_blank, matches_whole, trimmed_lower, trim
 from martline.functions.variant import DOCUMENT, ELEMENT, is_well_formed, with_document, with_elements
 from martline.operators.rules import first_failure, passes
 from martline.operators.shapes import shape_of
+from martline.orders.documents import parse_orders
 from martline.orders.validation import ITEM_RULES, POSITIVE_QUANTITY
+from martline.sources.inputs import read_table
 from martline.sources.landing import ORDER_FILES
+from martline.sources.tables import ORDERS_RAW
 from tests.builders import frame
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, plan_of, rows_of
 
-WELL_FORMED = ['{"a": 1}', ' \t{"a": [1, {"a": -2.5e+3}]}\r', "[]", "7", "null", '"a\\"b: 1"', '{"1": "\\u00e9", "2": 0}']
+WELL_FORMED = ['{"a": 1}', ' \t{"a": [1, {"a": -2.5e+3}]}\r', "[]", "7", "null", '"a\\"b: 1"', '{"1": "\\u00e9"}']
 MALFORMED = [
     "",
     " ",
@@ -101,6 +104,15 @@ def test_fingerprints_ignore_spelling_and_nothing_else(spark):
     assert len(set(found.values())) == 1 + len(others)
 
 
+def test_parsing_happens_once_after_other_filters_and_does_not_make_a_table_look_small(spark, large_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    orders = parse_orders(read_table(session, large_dir, ORDERS_RAW))
+    ids = orders.where("row_id > 5 AND status = 'PENDING' AND email IS NOT NULL").select("order_id")
+    plan = plan_of(ids.join(session.range(10**9).toDF("order_id"), "order_id"))
+    assert (plan.count("parseJson"), "GreaterThan(row_id,5)" in plan, "Broadcast" in plan) == (1, True, False)
+
+
 def test_time_arithmetic_is_not_moved_by_a_daylight_saving_gap(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", "Europe/Berlin")

@@ -138,7 +138,7 @@ def test_a_running_ingest_picks_up_new_files_and_reports_its_status(spark, store
     query = ingest.follow(ingest.lines(landing), every="100 milliseconds")
     try:
         drop(landing, "orders_1.json", [order(1), order(2)])
-        while ingest.last_step().batch_id < 0:
+        while ingest.position().step.batch_id < 0:
             query.processAllAvailable()
         running = load_status(ingest, query, landing.files(spark)).first()
     finally:

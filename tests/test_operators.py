@@ -20,7 +20,8 @@ def test_as_of_join_finds_intervals_of_any_length_on_both_sides_of_1970(spark):
         return timedelta(microseconds=int(10 ** random.uniform(0, 15)))
 
     starts = [datetime(1970, 1, 1) + random.choice([-1, 1]) * span() for _ in range(150)]
-    intervals = [(random.choice([1, 2, None]), at, random.choice([None, at, at - span(), at + span()])) for at in starts]
+    ends = [random.choice([None, start, start - span(), start + span(), start + span()]) for start in starts]
+    intervals = [(random.choice([1, 2 if end else 1, None]), start, end) for start, end in zip(starts, ends)]
     edges = [time for interval in intervals for time in interval[1:] if time]
     times = [None, *edges, *(time - timedelta(microseconds=1) for time in edges)]
     points = [(random.choice([1, 2, 3, None]), time) for time in times] * 2
@@ -60,7 +61,7 @@ def test_components_of_long_paths_hubs_and_random_edges(spark):
 
 
 def test_documents_are_walked_to_any_depth(spark):
-    deep = '{"a": [' * 8 + '-1.5e3, "x", null, true, {}, {"b.c": [], "": false}' + "]}" * 8
+    deep = '{"a": [' * 8 + '-1.5e3, "x", null, true, {}, ": ", ":1", {"b.c": [], "": 7, "a\\": 2": 3}' + "]}" * 8
     shapes = frame(spark, [(deep,)], "text string").select(shape_of("text").alias("shape"))
     assert_same_rows(typed_paths(shapes, "shape"), models.walk(models.parse(deep)))
 

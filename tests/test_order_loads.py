@@ -19,7 +19,7 @@ from martline.sources import scratch
 from martline.sources.inputs import open_store, read_table, stream_table
 from martline.sources.runlog import read_runs
 from martline.sources.store import Store
-from martline.sources.tables import MART_CUSTOMERS, MART_ORDERS, ORDER_CHANGES
+from martline.sources.tables import MART_CUSTOMERS, MART_ORDER_ITEMS, MART_ORDERS, ORDER_CHANGES
 from martline.streaming.load import UnconvertibleValueError
 from tests import models
 from tests.builders import NEW, NEW_HALF, REMOVAL, add_rows, frame, item, july, order, read_rows, write_tables
@@ -79,6 +79,12 @@ def test_a_stop_between_the_commit_and_the_checkpoint_doubles_nothing(spark, tmp
     assert rows_of(read_runs(store).select("state", "rows_staged")) == [("SUCCEEDED", 1)]
 
 
+def test_a_stream_does_not_start_over_on_a_store_that_has_lost_its_checkpoint(spark, empty_dir, store):
+    OrdersLoad(store).take(feed(spark), batch_id=0)
+    with pytest.raises(RuntimeError, match="checkpoint of load_orders is lost"):
+        OrdersLoad(store).drain(stream_table(spark, empty_dir, ORDER_CHANGES))
+
+
 def test_after_the_recovery_drill_the_tables_are_as_if_nothing_had_happened(spark, odd_dir, tmp_path, store):
     orders_load_recovery(spark, odd_dir, store_dir=store.root)
     undisturbed = open_store(spark, tmp_path / "undisturbed", odd_dir, MART_TABLES)
@@ -120,19 +126,22 @@ def test_a_strict_load_fails_on_an_unconvertible_item_and_keeps_the_batch(spark,
 
 def test_dead_letters_are_mended_moved_and_loaded_once(spark, store):
     hopeless, bad_item = order(None), item(2, unit_price=-0.005)
-    documents = [order(1), order(2, " pending "), order(3, email=None), hopeless, order(4, None, items=[bad_item])]
+    items = [item(None), bad_item]
+    documents = [order(1), order(2, " pending ", items=items), order(3, email=None), hopeless, order(4, status=None)]
     changes = [change(number, document) for number, document in enumerate(documents)]
     load_orders(store, feed(spark, *changes, change(9, hopeless, REMOVAL)))
     assert store.read(DEAD_LETTERS).where("rejected_at IS NOT NULL").count() == 4
+    loaded_items = rows_of(store.read(MART_ORDER_ITEMS))
 
     for _ in range(2):
         replay_rejects(store, store.read(MART_CUSTOMERS))
         load_recovered_orders(store)
     mended = [json.loads(row.raw_data) for row in store.read(RECOVERED_ORDERS).orderBy("order_id").collect()]
-    assert mended == [json.loads(order(2)), json.loads(order(3))]
+    assert mended == [json.loads(order(2, items=items)), json.loads(order(3))]
     left = {row.error_message: json.loads(row.raw_row) for row in store.read(DEAD_LETTERS).collect()}
     assert left == {"Missing order_id": json.loads(hopeless), "Negative unit_price": bad_item}
     assert_same_rows(store.read(MART_ORDERS), [(key, july(1), "PENDING", 7) for key in (1, 2, 3)])
+    assert_same_rows(store.read(MART_ORDER_ITEMS), loaded_items)
     assert ("rejected_records", 0, 0, 0, 2) in rows_of(load_report(store))
 
 

@@ -11,6 +11,8 @@ from martline.functions.logic import nulls_last
 from martline.operators.keyed import lookup
 from martline.operators.ordered import (
     collapse_runs,
+    in_next_row,
+    in_previous_row,
     max_before,
     min_after,
     sum_after,
@@ -18,7 +20,7 @@ from martline.operators.ordered import (
     with_position,
     with_running,
 )
-from martline.operators.slices import Ordering, hourly_ordering, sampled_ordering
+from martline.operators.slices import Ordering, sampled_ordering
 from tests.builders import frame, july
 from tests.compare import assert_same_rows, plan_of
 from tests.models import grouped
@@ -27,7 +29,6 @@ SCHEMA = "key string, time timestamp_ntz, value bigint"
 
 ORDERINGS = {
     "whole": lambda rows: Ordering(["key"], ["time"]),
-    "hourly": lambda rows: hourly_ordering(["key"], "time"),
     "sampled": lambda rows: sampled_ordering(rows, ["key"], ["time"]),
 }
 
@@ -71,6 +72,17 @@ def test_running_aggregates_match_brute_force(spark, small_slices, rows, cut):
     assert_same_rows(with_running(given, ORDERINGS[cut](given), **measures), expected)
 
 
+@pytest.mark.parametrize("cut", ORDERINGS)
+def test_neighbours_are_found_across_cuts(spark, small_slices, rows, cut):
+    expected = []
+    for group in grouped(rows, lambda row: row[0]).values():
+        times = [None, *(row[1] for row in group), None]
+        expected += [(*row, times[index], times[index + 2]) for index, row in enumerate(group)]
+    given = frame(spark, rows, SCHEMA)
+    found = with_running(given, ORDERINGS[cut](given), previous=in_previous_row("time"), next=in_next_row("time"))
+    assert_same_rows(found, expected)
+
+
 @pytest.mark.parametrize("cut", ORDERINGS)
 def test_runs_collapse_across_cuts(spark, small_slices, rows, cut):
     expected = []
@@ -99,7 +111,7 @@ def test_a_key_with_half_of_the_rows_is_shared_among_tasks(uncoalesced, small_sl
 
 
 def test_tables_without_hot_keys_get_a_plain_window(spark, small_slices):
-    assert sampled_ordering(spark.range(5000).selectExpr("id DIV 3 AS key", "id"), ["key"], ["id"]).slice is None
+    assert sampled_ordering(spark.range(5000).selectExpr("id DIV 3 AS key", "id"), ["key"], ["id"]).cuts is None
 
 
 def test_a_lookup_between_aggregations_by_the_same_key_can_still_be_split(spark):
