@@ -114,15 +114,18 @@ def is_well_formed(column: str) -> Column:
     return _is_sealed(_envelope(column), column)
 
 
-def with_document(rows: DataFrame, column: str = "raw_data") -> DataFrame:
+def with_document(rows: DataFrame, column: str = "raw_data", only_if: Column | bool = True) -> DataFrame:
     """Parse the JSON text in ``column`` so that ``DOCUMENT`` can address it. Malformed text has no fields.
 
+    Nor has the text of rows that fail ``only_if``, which saves parsing documents that nothing will look at.
+
     The one-element explode keeps later filters from being pushed down with a copy of the parse each. The parse
     itself stays outside it, or Spark would take the parsed rows for far smaller than they are and broadcast them.
     """
     name = DOCUMENT.column
     well_formed = F.when(_is_sealed(name, column), F.col(name))
-    return rows.withColumn(name, _envelope(column)).withColumn(name, F.explode(F.array(well_formed)))
+    parsed = rows.withColumn(name, F.when(F.lit(only_if), _envelope(column)))
+    return parsed.withColumn(name, F.explode(F.array(well_formed)))
 
 
 def with_elements(rows: DataFrame, array: Json, position: str, keep_empty: bool = False) -> DataFrame:

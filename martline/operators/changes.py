@@ -49,6 +49,11 @@ def alters_row() -> Column:
     return is_removal() | is_new_half()
 
 
+def can_act() -> Column:
+    """The change may do something in a merge, which the old half of an update never does."""
+    return is_insert() | is_removal()
+
+
 def as_new_rows(rows: DataFrame) -> DataFrame:
     """The change feed of appending ``rows`` to a table."""
     return rows.withColumns({ACTION: F.lit("INSERT"), IS_UPDATE: F.lit(False)})

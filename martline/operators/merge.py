@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martline.functions.logic import all_present
-from martline.operators.changes import ACTION, alters_row, is_insert, is_new_half, is_removal
+from martline.operators.changes import ACTION, alters_row, can_act, is_insert, is_new_half, is_removal
 from martline.operators.keyed import latest_per_key, lookup, stack
 
 # An edit has the table's columns, its kind and, for a merged update or delete, the number of rows that it meets.
@@ -70,7 +70,7 @@ def batch_edits(
     is_new = F.isnull(MATCHED_ROWS)
     # The changes of a matched key compete in one group, while each new row is a group of its own.
     rivals = (
-        lookup(changes.where(is_insert() | is_removal()), _key_counts(target, keys), keys)
+        lookup(changes.where(can_act()), _key_counts(target, keys), keys)
         .where(F.when(is_new, is_insert()).otherwise(alters_row()))
         .select(*target.columns, *sequence, ACTION, MATCHED_ROWS, F.when(is_new, F.struct(*sequence)).alias("_apart"))
     )
@@ -90,7 +90,7 @@ def sequential_edits(target: DataFrame, changes: DataFrame, keys: Sequence[str],
     """
     step = F.struct(*sequence)
     values = F.struct(*(name for name in target.columns if name not in keys))
-    keyed = changes.where(all_present(keys) & (is_insert() | is_removal()))
+    keyed = changes.where(all_present(keys) & can_act())
     last_removals = keyed.where(is_removal()).groupBy(*keys).agg(F.max(step).alias("_removal"))
     outcomes = (
         lookup(keyed, last_removals, keys)

@@ -29,13 +29,15 @@ ITEMS = DOCUMENT.at("items")
 ORDER_COLUMNS = tuple(field.name for field in ORDER_FIELDS)
 
 
-def parse_orders(rows: DataFrame, column: str = "raw_data", item_fields: Sequence[Field] = ITEM_FIELDS) -> DataFrame:
+def parse_orders(
+    rows: DataFrame, column: str = "raw_data", item_fields: Sequence[Field] = ITEM_FIELDS, only_if: Column | bool = True
+) -> DataFrame:
     """Add ``ORDER_COLUMNS`` and the array of structs ``items``. Absent, JSON-null and unconvertible fields are null.
 
     Columns that the plan does not use are never extracted. That is not so within ``items``, hence ``item_fields``.
     """
     typed = {**DOCUMENT.columns(ORDER_FIELDS), "items": ITEMS.records(item_fields)}
-    return with_document(rows, column).withColumns(typed)
+    return with_document(rows, column, only_if).withColumns(typed)
 
 
 def read_orders(

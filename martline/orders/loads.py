@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martline.functions.variant import DOCUMENT
-from martline.operators.changes import METADATA, as_new_rows, is_delete
+from martline.operators.changes import METADATA, as_new_rows, can_act, is_delete, is_old_half
 from martline.operators.keyed import latest_per_key, stack
 from martline.operators.merge import DELETE, INSERT, MATCHED_ROWS, UPDATE, VERSION, batch_edits, is_edit, upsert_edits
 from martline.orders.documents import ORDER_COLUMNS, conversion_error, parse_orders
@@ -58,7 +58,7 @@ class OrdersLoad(StagedLoad):
     def parse(self, batch: DataFrame) -> DataFrame:
         """Documents are staged with their typed fields, so that no mart parses them again."""
         checks = {"conversion_error": conversion_error()} if self.strict else {}
-        return parse_orders(batch).withColumns(checks).drop(DOCUMENT.column)
+        return parse_orders(batch, only_if=~is_old_half()).withColumns(checks).drop(DOCUMENT.column)
 
     def apply(self, transaction: Transaction, staged: Written) -> None:
         """Merge what passes, and dead-letter what fails."""
@@ -119,7 +119,8 @@ def load_report(store: Store) -> DataFrame:
 
 def merge_mart(store: Store, mart: Mart, changes: DataFrame) -> None:
     """Merge parsed changes into one mart alone, as one batch and one commit."""
-    source = materialize(mart.batch_rows(changes).select(*mart.table.columns, *METADATA, *mart.sequence))
+    acting = mart.batch_rows(changes.where(can_act()))
+    source = materialize(acting.select(*mart.table.columns, *METADATA, *mart.sequence))
     edits = batch_edits(mart.read_for(store, source), source.rows, mart.table.keys, mart.sequence)
     with store.transaction() as transaction:
         transaction.merge(mart.table, edits)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martline.functions.logic import all_present, is_true
-from martline.operators.changes import ACTION, METADATA, alters_row, is_insert, is_removal
+from martline.operators.changes import ACTION, METADATA, alters_row, can_act, is_insert, is_removal
 from martline.operators.keyed import latest_per_key, lookup, stack
 from martline.operators.rules import passes
 from martline.orders.documents import AMOUNT_FIELDS, ITEM_ID, ORDER_COLUMNS, read_orders
@@ -43,7 +43,7 @@ def _conflicts(mart: Mart, target: DataFrame, changes: DataFrame) -> DataFrame:
 
 def merge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that several changes of one batch would overwrite or remove, or that it would insert more than once."""
-    acting = _changes(spark, data_dir).where(is_insert() | is_removal())
+    acting = _changes(spark, data_dir).where(can_act())
     changes = materialize(acting.select("change_id", *METADATA, *ORDER_COLUMNS, "items")).rows
     conflicts = stack(_conflicts(mart, read_table(spark, data_dir, mart.table), changes) for mart in MARTS)
     return conflicts.select("target", "order_id", "customer_id", "item_id", "conflict", "source_rows", "last_change_id")
@@ -63,7 +63,7 @@ def ignored_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(is_removal() & is_valid & ~in_mart, "not_in_mart")
         .when(is_removal() & ~is_true(is_valid) & in_mart, "invalid_removal")
     )
-    changes = _changes(spark, data_dir).where(is_insert() | is_removal()).where("order_id IS NOT NULL")
+    changes = _changes(spark, data_dir).where(can_act()).where("order_id IS NOT NULL")
     judged = lookup(changes, keys, ["order_id"]).select("change_id", "order_id", reason.alias("reason"))
     return judged.where("reason IS NOT NULL")
 

@@ -12,11 +12,11 @@ from martline.operators.changes import (
     IS_UPDATE,
     METADATA,
     as_new_rows,
+    can_act,
     is_delete,
     is_insert,
     is_new_half,
     is_old_half,
-    is_removal,
     pair_updates,
 )
 from martline.operators.graph import chain_ends
@@ -28,17 +28,14 @@ from martline.sources.inputs import read_table, spread
 from martline.sources.tables import MART_ORDERS, ORDER_CHANGES, ORDERS_RAW
 
 
-def _parsed_if(changes: DataFrame, condition: Column) -> DataFrame:
-    """All changes keep their place in the order, but only some documents are worth parsing."""
-    blanked = changes.withColumn("raw_data", F.when(condition, F.col("raw_data")))
-    return parse_orders(spread(blanked), item_fields=[])
-
-
 def _updates(spark: SparkSession, data_dir: str, fields: Sequence[str]) -> DataFrame:
     changes = read_table(spark, data_dir, ORDER_CHANGES)
-    parsed = _parsed_if(changes, F.col(IS_UPDATE)).withColumn("item_count", F.array_size("items"))
-    by_row = sampled_ordering(changes, ["row_id"], ["change_id"])
-    return pair_updates(parsed.select("change_id", "row_id", *METADATA, *fields), by_row, fields)
+    halves = (
+        parse_orders(spread(changes), item_fields=[], only_if=F.col(IS_UPDATE))
+        .withColumn("item_count", F.array_size("items"))
+        .select("change_id", "row_id", *METADATA, *fields)
+    )
+    return pair_updates(halves, sampled_ordering(changes, ["row_id"], ["change_id"]), fields)
 
 
 def update_field_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,9 +57,10 @@ def update_field_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A Type 2 history of each raw row's order_id and status. An update or a removal ends a version."""
-    changes = read_table(spark, data_dir, ORDER_CHANGES).where(is_insert() | is_removal())
+    changes = read_table(spark, data_dir, ORDER_CHANGES).where(can_act())
     columns = ["change_id", "row_id", "order_id", "status"]
-    steps = _parsed_if(changes, is_insert()).select(*columns, "changed_at", is_delete().alias("removed"))
+    parsed = parse_orders(spread(changes), only_if=is_insert())
+    steps = parsed.select(*columns, "changed_at", is_delete().alias("removed"))
     by_row = sampled_ordering(changes, ["row_id"], ["change_id"])
     return (
         collapse_runs(steps, by_row, ["order_id", "status", "removed"], carry=["changed_at", "removed"])

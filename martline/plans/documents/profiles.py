@@ -31,17 +31,25 @@ def _orders_with_elements(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_field_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each expected order field, how often its key is missing, holds an explicit null, or holds a value."""
 
-    def counts(label: str, place: Json, looked_at: Column) -> Column:
-        value = F.when(looked_at, place.read("variant"))
-        return F.struct(F.lit(label), F.count_if(looked_at), F.count(value), F.count_if(Json(value).is_json_null()))
+    def counts(label: str, values: str, index: int) -> Column:
+        value = F.get(values, index)
+        return F.struct(F.lit(label), F.count(values), F.count(value), F.count_if(Json(value).is_json_null()))
 
-    paths = [*(field.path for field in ORDER_FIELDS), "customer", "items"]
+    def values_at(parent: Json, paths: Sequence[str]) -> Column:
+        return F.array(*(parent.at(path).read("variant") for path in paths))
+
+    order_paths = [*(field.path for field in ORDER_FIELDS), "customer", "items"]
+    item_paths = [field.path for field in ITEM_FIELDS]
     profile = [
-        *(counts(path, DOCUMENT.at(path), once_per_document()) for path in paths),
-        *(counts(_ITEM_PREFIX + field.path, ELEMENT.at(field.path), F.isnotnull("item_pos")) for field in ITEM_FIELDS),
+        *(counts(path, "in_order", index) for index, path in enumerate(order_paths)),
+        *(counts(_ITEM_PREFIX + path, "in_item", index) for index, path in enumerate(item_paths)),
     ]
     return (
         _orders_with_elements(spark, data_dir)
+        .select(
+            F.when(once_per_document(), values_at(DOCUMENT, order_paths)).alias("in_order"),
+            F.when(F.isnotnull("item_pos"), values_at(ELEMENT, item_paths)).alias("in_item"),
+        )
         .agg(F.array(*profile).alias("profile"))
         .selectExpr("inline(profile) AS (field, records, with_key, json_null)")
         .selectExpr("field", "records - with_key AS absent", "json_null", "with_key - json_null AS present")
