@@ -18,12 +18,14 @@ from martline.plans.catalog import Job, all_jobs
 from martline.session import build_session
 from martline.sources.inputs import open_store, stream_table
 from martline.sources.landing import Landing
+from martline.sources.runlog import read_runs
 from martline.sources.store import Store
-from martline.sources.tables import ACCOUNT_VERSIONS, ACCOUNTS_RAW, MART_CUSTOMERS, ORDER_CHANGES
+from martline.sources.tables import ACCOUNT_VERSIONS, ACCOUNTS_RAW, MART_CUSTOMERS, ORDER_CHANGES, TASK_RUNS
 from martline.sources.upkeep import compact, edited_tables, unused_folders
-from martline.streaming.ingest import ACCOUNTS_TARGET, CATCH_UP, ORDERS_TARGET, ingest_files
+from martline.streaming.ingest import ACCOUNTS_TARGET, CATCH_UP, ORDERS_TARGET, Ingest, ingest_files
 from martline.streaming.load import EVERY_MINUTE, StreamLoad
 
+_TARGETS = {target.name: target for target in (ORDERS_TARGET, ACCOUNTS_TARGET)}
 _PARSERS = {int: int, str: str, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
@@ -31,13 +33,18 @@ def _flow(spark: SparkSession, options: Namespace) -> None:
     """Ingest landed files and load them into the marts or the account history."""
     make_flow = order_flow if options.subject == "orders" else account_flow
     flow = make_flow(Store(spark, options.store), options.strict)
-    _keep_loading(flow, flow.lines(Landing(options.landing, options.partitioned), options.max_bytes), options)
+    _keep_loading(flow, flow.lines(_landing(options), options.max_bytes), options)
 
 
 def _catch_up(spark: SparkSession, options: Namespace) -> None:
     """Load the files that are already there into the raw table, once."""
-    target = ORDERS_TARGET if options.subject == "orders" else ACCOUNTS_TARGET
-    ingest_files(Store(spark, options.store), Landing(options.landing, options.partitioned), target, CATCH_UP)
+    ingest_files(Store(spark, options.store), _landing(options), _TARGETS[options.subject], CATCH_UP)
+
+
+def _files(spark: SparkSession, options: Namespace) -> None:
+    """List the landed files that are not loaded yet."""
+    ingest = Ingest(Store(spark, options.store), _TARGETS[options.subject])
+    _deliver(ingest.pending(_landing(options).files(spark)), options)
 
 
 def _load(spark: SparkSession, options: Namespace) -> None:
@@ -71,8 +78,10 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
 
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
-    """Run a Spark SQL query over the tables of a store."""
-    Store(spark, options.store).create_views()
+    """Run a Spark SQL query over the tables of a store and its run log, task_runs."""
+    store = Store(spark, options.store)
+    store.create_views()
+    read_runs(store).createOrReplaceTempView(TASK_RUNS.name)
     _deliver(spark.sql(options.query), options)
 
 
@@ -82,6 +91,10 @@ def _run(spark: SparkSession, options: Namespace) -> None:
     _deliver(options.job(spark, options.data, **given), options)
 
 
+def _landing(options: Namespace) -> Landing:
+    return Landing(options.landing, options.partitioned)
+
+
 def _keep_loading(load: StreamLoad, stream: DataFrame, options: Namespace) -> None:
     if options.once:
         load.drain(stream)
@@ -110,7 +123,7 @@ def _store_options(parser: ArgumentParser) -> None:
 
 
 def _subject_options(parser: ArgumentParser) -> None:
-    parser.add_argument("subject", choices=["orders", "accounts"])
+    parser.add_argument("subject", choices=_TARGETS)
     _store_options(parser)
 
 
@@ -164,6 +177,7 @@ def build_parser() -> ArgumentParser:
     flow = command("flow", _flow, _subject_options, _landing_options, _schedule_options)
     flow.add_argument("--max-bytes", type=int, help="work off a backlog in batches of about this many bytes")
     command("catch-up", _catch_up, _subject_options, _landing_options)
+    command("files", _files, _subject_options, _landing_options, _result_options)
     command("load", _load, _subject_options, _data_options, _schedule_options)
     command("replay", _replay, _store_options)
     command("compact", _compact, _store_options)

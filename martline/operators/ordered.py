@@ -14,6 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from martline.functions.logic import all_of
 from martline.operators.keyed import lookup
 from martline.operators.slices import SLICE, Ordering, sample_cuts
 
@@ -135,33 +136,38 @@ def collapse_runs(rows: DataFrame, ordering: Ordering, values: Sequence[str], ca
     The struct column ``next`` holds the ``carry`` columns of the row that starts the following run, and is null
     in a group's last run.
     """
-    state, carried, groups = F.struct(*values), F.struct(*carry), ordering.keys
+    carried, groups = F.struct(*carry), ordering.keys
     if ordering.cuts:
         rows, groups = ordering.cuts.with_slice(rows, only_if=ordering.is_hot), [*ordering.keys, SLICE]
     in_order = Window.partitionBy(*groups).orderBy(*ordering.order)
     starts = (
-        rows.withColumn("_before", F.lag(state).over(in_order))
-        .where(~state.eqNullSafe(F.col("_before")))
+        rows.withColumns({"_first": F.row_number().over(in_order) == 1, "_same": _same_as_before(values, in_order)})
+        .where("_first OR NOT _same")
         .withColumn("next", F.lead(carried).over(in_order))
     )
     if ordering.cuts:
-        seams = _runs_at_cuts(starts.where(ordering.is_hot), ordering, state, carried)
+        seams = _runs_at_cuts(starts.where(ordering.is_hot), ordering, values, carried)
         starts = (
             lookup(starts, F.broadcast(seams), [*ordering.keys, *ordering.order])
             .where("_continues IS NOT TRUE")
             .withColumn("next", F.coalesce("next", "_next"))
         )
-    return starts.drop(SLICE, "_before", "_continues", "_next")
+    return starts.drop(SLICE, "_first", "_same", "_continues", "_next")
 
 
-def _runs_at_cuts(hot_starts: DataFrame, ordering: Ordering, state: Column, carried: Column) -> DataFrame:
+def _same_as_before(values: Sequence[str], window: WindowSpec) -> Column:
+    return all_of(F.equal_null(name, F.lag(name).over(window)) for name in values)
+
+
+def _runs_at_cuts(hot_starts: DataFrame, ordering: Ordering, values: Sequence[str], carried: Column) -> DataFrame:
     """For the first and last run of each slice: whether it only ``_continues`` the one before, and what comes next."""
-    state_before = F.lag(state).over(Window.partitionBy(*ordering.keys).orderBy(*ordering.order))
+    in_order = Window.partitionBy(*ordering.keys).orderBy(*ordering.order)
+    continues = F.col("_first") & (F.row_number().over(in_order) > 1) & _same_as_before(values, in_order)
     # A row that only continues a run does not end it; whatever follows that row does.
     ending = F.when(F.col("_continues"), F.col("next")).otherwise(carried)
     nearest_ending = F.last(ending, ignorenulls=True).over(_rows_passed(ordering.keys, ordering.order, backwards=True))
     return (
-        hot_starts.where("_before IS NULL OR next IS NULL")
-        .withColumn("_continues", F.isnull("_before") & state.eqNullSafe(state_before))
+        hot_starts.where("_first OR next IS NULL")
+        .withColumn("_continues", continues)
         .select(*ordering.keys, *ordering.order, "_continues", nearest_ending.alias("_next"))
     )

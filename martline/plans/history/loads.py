@@ -54,27 +54,27 @@ def accounts_load_rollback(spark: SparkSession, data_dir: str, store_dir: str |
 
 def _daily_outcomes(store: Store, raw: DataFrame) -> DataFrame:
     """Per day of raw snapshots, how its last attempt ended and how many versions the stored history had afterwards."""
-    days = raw.groupBy(F.to_date("load_time").alias("batch_date")).agg(F.count("*").alias("staged_rows"))
+    load = F.lit(AccountsLoad.name).alias("name")
+    days = raw.groupBy(load, F.to_date("load_time").alias("batch_date")).agg(F.count("*").alias("staged_rows"))
     last_runs = (
         read_runs(store)
-        .where(F.col("name") == AccountsLoad.name)
-        .groupBy("batch_date")
+        .groupBy("name", "batch_date")
         .agg(F.max_by(F.struct("state", "error_message", "version"), "run_id").alias("run"))
-        .select("batch_date", "run.*")
+        .select("name", "batch_date", "run.*")
     )
     sign = F.when(is_edit(DELETE), -1).otherwise(1)
     growth = (
         store.journal(ACCOUNT_VERSIONS)
-        .groupBy(F.col(VERSION).alias("version"))
+        .groupBy(load, F.col(VERSION).alias("version"))
         .agg(F.sum(sign).alias("total"), F.sum(F.when(F.col("is_current"), sign)).alias("current"))
     )
     # One row per commit or day. Days that committed nothing come last, and so show the table as it is now.
-    so_far = Window.orderBy(F.asc_nulls_last("version"))
+    so_far = Window.partitionBy("name").orderBy(F.asc_nulls_last("version"))
     succeeded, failed = F.col("state") == SUCCEEDED, F.col("state") == FAILED
     error = F.concat(F.lit(FAILED_PREFIX), "error_message")
     return (
-        days.join(last_runs, "batch_date", "left")
-        .join(growth, "version", "full")
+        days.join(last_runs, ["name", "batch_date"], "left")
+        .join(growth, ["name", "version"], "full")
         .select(
             "batch_date",
             F.when(succeeded, "COMPLETE").when(failed, "FAILED").otherwise("WAITING").alias("outcome"),
@@ -89,6 +89,6 @@ def _daily_outcomes(store: Store, raw: DataFrame) -> DataFrame:
 
 def accounts_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the load: each account as new, changed or unchanged, or with a change that the load would miss."""
-    latest = latest_snapshots(read_snapshots(spark, data_dir), ACCOUNT, ties=["row_id"])
+    latest = latest_snapshots(read_snapshots(spark, data_dir), ACCOUNT, AccountsLoad.ties)
     previewed = preview_snapshots(read_table(spark, data_dir, ACCOUNT_VERSIONS), latest, ACCOUNT)
     return previewed.select("account_id", "row_id", "verdict", "is_late")

@@ -102,6 +102,9 @@ def missed_task_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load, run time as a least-squares line over batch size, and the batch size that still fits into a minute."""
+    # Rounding errors leave equal values with a tiny variance, so Spark's own test for a variance of 0 is not enough.
+    sizes_differ, times_differ = (F.min(name) < F.max(name) for name in ("rows_staged", "seconds"))
+    slope = F.when(times_differ, F.regr_slope("seconds", "rows_staged")).otherwise(0.0)
     return (
         read_table(spark, data_dir, TASK_RUNS)
         .where((F.col("state") == SUCCEEDED) & F.isnotnull("rows_staged"))
@@ -110,8 +113,8 @@ def run_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("name")
         .agg(
             F.count("*").alias("runs"),
-            F.regr_intercept("seconds", "rows_staged").alias("base_seconds"),
-            F.regr_slope("seconds", "rows_staged").alias("seconds_per_row"),
+            F.when(sizes_differ, F.regr_intercept("seconds", "rows_staged")).alias("base_seconds"),
+            F.when(sizes_differ, slope).alias("seconds_per_row"),
         )
         .withColumn("rows_per_minute", F.expr("if(seconds_per_row > 0, (60 - base_seconds) / seconds_per_row, NULL)"))
     )

@@ -8,6 +8,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -19,19 +21,15 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One batch compiles more classes than the default cache holds, so the next would compile them all again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # By default every look at the landing folder starts one task per subfolder, up to 10,000.
+    LISTING_TASKS_SETTING: "256",
 }
 
-# Spark lists a landing folder with one task per subfolder, up to this many. One task per core is quicker.
-LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 def build_session(name: str, master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Without ``master``, the one given to spark-submit is used."""
     builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    if not spark.conf.get(LISTING_TASKS_SETTING, None):
-        spark.conf.set(LISTING_TASKS_SETTING, spark.sparkContext.defaultParallelism)
-    return spark
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:

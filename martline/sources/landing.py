@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from martline.functions.clock import in_utc
 from martline.operators.keyed import aliased, broadcast_if_few
+from martline.operators.merge import VERSION
+from martline.operators.ordered import sum_before, with_running
+from martline.operators.slices import sampled_ordering
 from martline.sources.files import Files
 from martline.sources.inputs import EVERY_FILE
 from martline.sources.scratch import Written
@@ -81,24 +84,30 @@ def in_reading_order(lines: DataFrame) -> DataFrame:
 
 
 def measure_blocks(lines: DataFrame, **totals: Column) -> DataFrame:
-    """One row per block, with its file, its number of ``lines``, where it stands among the others, and ``totals``.
+    """One row per block, with its file, its number of ``lines`` and any further ``totals``."""
+    part_number = F.expr("try_cast(regexp_extract(_part_path, '/part-([0-9]+)[^/]*$') AS bigint)")
+    return (
+        lines.groupBy("file_path", "landed_at", *_BLOCK)
+        .agg(F.count("*").alias("lines"), F.min("_counter").alias("_first"), *aliased(totals))
+        .withColumn("_part_number", part_number)
+    )
+
 
-    A large file stays split among tasks, since only these few rows are put in order.
+def with_line_numbers(lines: DataFrame, staged_blocks: Written) -> DataFrame:
+    """Number the lines from 1: as ``line_no`` in each file, and as ``batch_line_no`` in the order that files landed.
+
+    A large file stays split among tasks, since only its blocks are put in order.
     """
-    part_number = F.expr("try_cast(regexp_extract(_part_path, '/part-([0-9]+)[^/]*$') AS bigint)")
-    order = ["file_path", "landed_at", part_number, *_BLOCK]
-    blocks = lines.groupBy("file_path", "landed_at", *_BLOCK).agg(
-        F.count("*").alias("lines"), F.max("_counter").alias("_last"), *aliased(totals)
+    blocks, order = staged_blocks.rows, ["landed_at", "file_path", "_part_number", *_BLOCK]
+    in_batch = sampled_ordering(blocks, [VERSION], order, staged_blocks.count)
+    offsets = (
+        with_running(blocks, in_batch, _in_batch=sum_before("lines"))
+        .withColumn("_in_file", F.sum("lines").over(Window.partitionBy("file_path").orderBy(*order)) - F.col("lines"))
+        .select(*_BLOCK, "_first", "_in_file", "_in_batch")
+    )
+    in_block = F.expr("_counter - _first + 1")
+    return (
+        lines.join(broadcast_if_few(offsets, staged_blocks.count), _BLOCK)
+        .withColumns({"line_no": F.col("_in_file") + in_block, "batch_line_no": F.col("_in_batch") + in_block})
+        .drop(*offsets.columns, "_counter")
     )
-    offsets = {
-        "_in_file": F.sum("lines").over(Window.partitionBy("file_path").orderBy(*order)) - F.col("_last"),
-        "_in_batch": F.sum("lines").over(Window.orderBy(*order)) - F.col("_last"),
-    }
-    return blocks.withColumns(offsets)
-
-
-def with_line_numbers(lines: DataFrame, blocks: Written) -> DataFrame:
-    """Number the lines from 1: as ``line_no`` in each file, and as ``batch_line_no`` through all files by path."""
-    offsets = broadcast_if_few(blocks.rows.select(*_BLOCK, "_in_file", "_in_batch"), blocks.count)
-    numbers = {"line_no": F.expr("_counter + _in_file"), "batch_line_no": F.expr("_counter + _in_batch")}
-    return lines.join(offsets, _BLOCK).withColumns(numbers).drop(*offsets.columns, "_counter")

@@ -9,7 +9,7 @@ needs no undoing. A store has one writer at a time; a second one fails when it c
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any, NamedTuple
 from uuid import uuid4
@@ -100,10 +100,13 @@ class Store:
             for (version,) in sorted(rows.select(VERSION).distinct().collect()):
                 yield version, rows.where(F.col(VERSION) == version).select(*table.columns)
 
-    def scan(self, table: Table, folders: Iterable[Folder], among: DataFrame | None = None) -> DataFrame:
+    def scan(self, table: Table, folders: Sequence[Folder], among: DataFrame | None = None) -> DataFrame:
         """The contents of some folders as edits. Plain rows are inserts, and adopted ones have version 0."""
-        reader = self.spark.read.schema(f"{table.schema}, {EDIT} string, {MATCHED_ROWS} bigint, {VERSION} bigint")
-        rows = reader.parquet(*(folder.path for folder in folders)).fillna({EDIT: INSERT, VERSION: 0})
+        stored = table._replace(types={**table.types, EDIT: "string", MATCHED_ROWS: "bigint", VERSION: "bigint"})
+        if not folders:
+            return stored.without_rows(self.spark)
+        rows = self.spark.read.schema(stored.schema).parquet(*(folder.path for folder in folders))
+        rows = rows.fillna({EDIT: INSERT, VERSION: 0})
         return rows if among is None else rows.join(among, among.columns, "left_semi")
 
     @contextmanager
@@ -121,12 +124,10 @@ class Store:
             transaction.replace(table, rows)
         return self.read(table)
 
-    def create_views(self) -> list[str]:
-        """Make every table, as it is now, a temporary view for ``spark.sql``, and return their names."""
-        tables = self.latest().tables
-        for name, table in tables.items():
+    def create_views(self) -> None:
+        """Make every table, as it is now, a temporary view for ``spark.sql``."""
+        for name, table in self.latest().tables.items():
             self.read(table).createOrReplaceTempView(name)
-        return sorted(tables)
 
 
 class Transaction:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Table(NamedTuple):
@@ -29,6 +29,10 @@ class Table(NamedTuple):
         """Where the table lies in a data folder."""
         return f"{str(data_dir).rstrip('/')}/{self.name}.parquet"
 
+    def without_rows(self, spark: SparkSession) -> DataFrame:
+        """The empty table. Spark knows that it is empty, and drops the joins that it takes part in."""
+        return self.conform(spark.range(1).limit(0).selectExpr(*(f"NULL AS {name}" for name in self.types)))
+
     def conform(self, rows: DataFrame, *extra: str) -> DataFrame:
         """The table's columns of ``rows``, in its order and types, and any ``extra`` ones."""
         typed = (f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in self.types.items())

@@ -39,7 +39,7 @@ class Target:
 
     @property
     def raw(self) -> Table:
-        """The documents exactly as they came. ``row_id`` grows from batch to batch, and within one by file and line."""
+        """The documents exactly as they came. ``row_id`` grows from batch to batch, and within one as lines landed."""
         return Table(f"{self.name}_raw", {**ORDERS_RAW.types, "line_no": "bigint", "landed_at": "timestamp_ntz"})
 
     @property

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable
-from contextlib import redirect_stdout
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -38,9 +36,8 @@ def _floats(rows: list[tuple]) -> list[float]:
 
 
 def plan_of(result: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
+    """What ``explain("formatted")`` prints. Capturing the print would mix up the plans of concurrent checks."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:

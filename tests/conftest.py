@@ -16,13 +16,14 @@ from tests.odd_tables import odd_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A task gets two attempts, as it gets several on a cluster."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session("martline-tests", "local[*]", settings)
+    session = build_session("martline-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -23,11 +23,14 @@ def test_files_are_loaded_mended_and_queried(run, tmp_path):
     (landing / "orders_1.json").write_text(order(11))
     run("catch-up", "orders", "--landing", landing, "--store", store)
     (landing / "orders_2.json").write_text(order(22, "pending"))
+    waiting = run("files", "orders", "--landing", landing, "--store", store)
+    assert "orders_2.json" in waiting and "orders_1.json" not in waiting
     run("flow", "orders", "--landing", landing, "--store", store, "--once", "--max-bytes", 1000)
     total = "SELECT sum(order_id) AS total FROM mart_orders JOIN mart_customers USING (customer_id)"
     assert "|11 " in run("sql", "--store", store, total)
     run("replay", "--store", store)
     assert "|33 " in run("sql", "--store", store, total)
+    assert "|[SUCCEEDED]" in run("sql", "--store", store, "SELECT collect_set(state) FROM task_runs")
 
 
 def test_feeds_are_loaded_compacted_and_reported_on(run, tmp_path):

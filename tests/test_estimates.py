@@ -10,10 +10,18 @@ from pyspark.sql import functions as F
 
 from martline.plans.history.risk import account_closure_risk
 from martline.plans.operations import estimates
+from martline.plans.operations.runs import run_duration_model
 from martline.plans.rejects.volume import REJECT_ALERTS, reject_volume_alerts, reject_volume_forecast
-from martline.sources.tables import ACCOUNT_VERSIONS, ACCOUNTS_RAW, ORDER_CHANGES, ORDERS_RAW, REJECTED_RECORDS
+from martline.sources.tables import (
+    ACCOUNT_VERSIONS,
+    ACCOUNTS_RAW,
+    ORDER_CHANGES,
+    ORDERS_RAW,
+    REJECTED_RECORDS,
+    TASK_RUNS,
+)
 from tests import models
-from tests.builders import july, read_rows, write_tables
+from tests.builders import add_rows, july, read_rows, write_tables
 from tests.compare import assert_same_rows, rows_of
 
 FORECAST_START, CUT_OFF = july(3), datetime(2026, 6, 1)
@@ -87,6 +95,18 @@ def test_the_forecast_beats_the_hourly_mean_on_the_following_week(spark, large_d
     assert error <= 0.8 * mean(abs(hour.actual - hourly_mean) for hour in hours)
 
 
+def test_equal_batch_sizes_give_no_line_and_equal_durations_a_flat_one(spark, tmp_path):
+    def run(name, seconds, rows):
+        return 0, "site", name, "SUCCEEDED", None, july(1), july(1) + timedelta(seconds=seconds), rows
+
+    # The mean of 49 equal values is not exact when Spark merges partial results.
+    for file in range(3):
+        add_rows(tmp_path, TASK_RUNS, [run("equal sizes", file + step, 1) for step in range(49)])
+        add_rows(tmp_path, TASK_RUNS, [run("equal times", 1, file * step) for step in range(49)])
+    expected = [("equal sizes", 147, None, None, None), ("equal times", 147, 1.0, 0.0, None)]
+    assert_same_rows(run_duration_model(spark, tmp_path), expected)
+
+
 def test_alerting_hours_are_stored_apart(spark, odd_dir, store):
     alerts = rows_of(reject_volume_alerts(spark, odd_dir, store_dir=store.root).where("alert"))
     assert alerts

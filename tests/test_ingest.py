@@ -2,6 +2,7 @@
 
 import gzip
 import os
+from contextlib import nullcontext
 from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -18,6 +19,7 @@ from martline.sources.runlog import read_runs
 from martline.sources.store import Store
 from martline.sources.tables import ACCOUNT_VERSIONS, MART_CUSTOMERS, MART_ORDER_ITEMS, MART_ORDERS
 from martline.streaming.ingest import CATCH_UP, ORDERS_TARGET, Ingest, ingest_files, loaded_files
+from martline.streaming.load import cached
 from martline.streaming.status import load_status
 from tests.builders import item, july, order, snapshot
 from tests.compare import assert_same_rows, rows_of
@@ -73,7 +75,10 @@ def test_catch_up_and_continuous_ingest_load_each_file_once_however_old(spark, s
     assert read_runs(store).count() == 2
 
 
-def test_a_large_file_is_split_among_tasks_and_keeps_its_line_numbers(spark, tmp_path, landing):
+@pytest.mark.parametrize("keep", [cached, nullcontext], ids=["cache kept", "cache lost"])
+@pytest.mark.usefixtures("small_slices")
+def test_a_large_file_is_split_among_tasks_and_keeps_its_line_numbers(spark, tmp_path, landing, monkeypatch, keep):
+    monkeypatch.setattr("martline.streaming.ingest.cached", keep)
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "2k")
     store = Store(session, tmp_path / "store")
@@ -130,7 +135,8 @@ def test_the_account_flow_resumes_at_the_day_that_failed(spark, store, landing):
     lenient.drain(lenient.lines(landing))
     expected = [(1, Decimal(2), july(2)), (1, Decimal(4), None), (2, None, None)]
     assert_same_rows(store.read(ACCOUNT_VERSIONS).select(versions), expected)
-    assert store.read(lenient.target.raw).count() == 5
+    files = [row.source_file for row in store.read(lenient.target.raw).orderBy("row_id").collect()]
+    assert files == [f"accounts_{letter}.json" for letter in "bbacc"]
 
 
 def test_a_running_ingest_picks_up_new_files_and_reports_its_status(spark, store, landing):

@@ -3,6 +3,7 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
 from martline.operators.merge import DELETE, as_edits, replacing_edits
 from martline.sources import scratch
@@ -35,6 +36,18 @@ def test_a_failed_transaction_changes_no_table_and_no_position(spark, store):
         assert reader.latest().positions == {}
 
 
+def test_tasks_that_die_half_way_leave_no_rows_behind_and_are_not_counted_twice(spark, store):
+    def dies_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost the executor")
+
+    rows = spark.range(100_000, numPartitions=2).selectExpr("id AS key", "'a' AS value")
+    with store.transaction() as transaction:
+        written = transaction.append(LEFT, rows.mapInArrow(dies_on_first_attempt, rows.schema))
+    assert written.count == store.read(LEFT).count() == store.read(LEFT).distinct().count() == 100_000
+
+
 def test_a_reader_keeps_the_state_it_started_with(spark, store):
     before = store.publish(LEFT, things(spark, (1, "a"), (None, "b"), (2, "c")))
     with store.transaction() as transaction:
