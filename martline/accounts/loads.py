@@ -34,6 +34,7 @@ class AccountsLoad(StagedLoad):
 
     name = "load_accounts"
     arrival = ("load_time", "row_id")
+    keys = (ACCOUNT.key,)
     staging = ACCOUNTS_STAGING
     # Among an account's snapshots with the same updated_at, the greatest by these columns counts.
     ties: tuple[str, ...] = ("row_id",)

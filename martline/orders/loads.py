@@ -25,7 +25,7 @@ from martline.orders.marts import (
 )
 from martline.orders.validation import DEAD_LETTERS, document_rejects, has_failing_item, item_rejects
 from martline.session import side_by_side
-from martline.sources.scratch import Written, materialize
+from martline.sources.scratch import Written, key_ranges, materialize
 from martline.sources.store import Store, Transaction
 from martline.sources.tables import ORDER_CHANGES, Table
 from martline.streaming.ingest import ORDERS_TARGET, Ingest
@@ -48,6 +48,7 @@ class OrdersLoad(StagedLoad):
 
     name = "load_orders"
     arrival = ("changed_at", "change_id")
+    keys = ("order_id", "customer_id")
     staging = ORDERS_STAGING
 
     def __init__(self, store: Store, merge: Merge = one_by_one, daily: bool = False, strict: bool = False) -> None:
@@ -120,7 +121,7 @@ def load_report(store: Store) -> DataFrame:
 def merge_mart(store: Store, mart: Mart, changes: DataFrame) -> None:
     """Merge parsed changes into one mart alone, as one batch and one commit."""
     acting = mart.batch_rows(changes.where(can_act()))
-    source = materialize(acting.select(*mart.table.columns, *METADATA, *mart.sequence))
+    source = materialize(acting.select(*mart.table.columns, *METADATA, *mart.sequence), **key_ranges(mart.leading_key))
     edits = batch_edits(mart.read_for(store, source), source.rows, mart.table.keys, mart.sequence)
     with store.transaction() as transaction:
         transaction.merge(mart.table, edits)
@@ -134,7 +135,7 @@ def latest_rows(mart: Mart, raw_orders: DataFrame, *extra: str) -> DataFrame:
 
 def upsert_customers(store: Store, raw_orders: DataFrame) -> None:
     """Overwrite each customer with the newest profile in the parsed raw orders, and add new ones."""
-    profiles = materialize(latest_rows(CUSTOMERS, raw_orders))
+    profiles = materialize(latest_rows(CUSTOMERS, raw_orders), **key_ranges(CUSTOMERS.leading_key))
     edits = upsert_edits(CUSTOMERS.read_for(store, profiles), profiles.rows, CUSTOMERS.table.keys)
     with store.transaction() as transaction:
         transaction.merge(CUSTOMERS.table, edits)

@@ -33,6 +33,11 @@ class Mart:
     per_item: bool = False
     distinct: bool = False
 
+    @property
+    def leading_key(self) -> str:
+        """The key column that the mart is sorted and narrowed by."""
+        return self.table.keys[0]
+
     @property
     def sequence(self) -> list[str]:
         """The columns that put its changes in order."""
@@ -51,7 +56,7 @@ class Mart:
 
     def read_for(self, store: Store, batch: Written) -> DataFrame:
         """The stored rows that a batch can touch. For a batch of the usual size, the mart is not shuffled."""
-        return store.read(self.table, among=batch.keys(self.table.keys[0]))
+        return store.read(self.table, among=batch.keys(self.leading_key))
 
 
 ORDERS = Mart("orders", MART_ORDERS, ORDER_RULES)

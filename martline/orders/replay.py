@@ -13,6 +13,7 @@ from martline.operators.rules import passes
 from martline.orders.documents import ORDER_COLUMNS, parse_orders
 from martline.orders.marts import CUSTOMERS, ORDERS, by_arrival
 from martline.orders.validation import DEAD_LETTERS, DOCUMENT_RULES, FROM_DOCUMENT
+from martline.sources.scratch import key_ranges
 from martline.sources.store import Store, Transaction
 from martline.sources.tables import MART_ORDERS, REJECTED_RECORDS, Table
 from martline.streaming.load import StreamLoad
@@ -67,7 +68,8 @@ class RecoveredOrdersLoad(StreamLoad):
     def write(self, transaction: Transaction, batch: DataFrame) -> int:
         """Merge a batch of ``RECOVERED_ORDERS``."""
         orders = parse_orders(batch.selectExpr("raw_data", "rejected_at AS changed_at"))
-        staged = transaction.stage(self.staging, orders.select(*self.staging.columns, *ORDER_COLUMNS))
+        typed = orders.select(*self.staging.columns, *ORDER_COLUMNS)
+        staged = transaction.stage(self.staging, typed, **key_ranges("order_id", "customer_id"))
         for mart in (ORDERS, CUSTOMERS):
             transaction.merge(mart.table, by_arrival(mart, mart.read_for(self.store, staged), staged.rows))
         return staged.count

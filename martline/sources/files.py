@@ -21,6 +21,10 @@ class Files:
         """True if there is a file or folder of that name."""
         return self._system.exists(self._path(self.root, name))
 
+    def is_single_file(self) -> bool:
+        """True if ``root`` itself is a file."""
+        return self._system.isFile(self._path(self.root))
+
     def glob(self, pattern: str) -> list[str]:
         """The full paths that match a glob pattern."""
         matches = self._system.globStatus(self._path(self.root, pattern)) or []

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martline.sources.files import Files
 from martline.sources.runlog import read_runs
 from martline.sources.scratch import scratch_folder
 from martline.sources.store import Store
@@ -25,9 +26,11 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """The rows that a table of a data folder has, and then those of every file that is added to it."""
-    # A stream takes a single file only by way of a glob pattern, hence the braces.
-    file_or_folder = f"{table.path(data_dir).removesuffix('.parquet')}{{.parquet}}"
-    return spark.readStream.schema(table.schema).options(**EVERY_FILE).parquet(file_or_folder)
+    path = table.path(data_dir)
+    if Files(spark, path).is_single_file():
+        # A stream takes a single file only by way of a glob pattern.
+        path = path.removesuffix(".parquet") + "{.parquet}"
+    return spark.readStream.schema(table.schema).options(**EVERY_FILE).parquet(path)
 
 
 def spread(scan: DataFrame, filled: float = 1.0) -> DataFrame:

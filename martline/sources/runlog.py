@@ -18,7 +18,8 @@ from martline.sources.tables import TASK_RUNS
 # The states of a run.
 EXECUTING, SUCCEEDED, FAILED, CANCELLED = "EXECUTING", "SUCCEEDED", "FAILED", "CANCELLED"
 
-_FOLDER = "_runs"
+_FOLDER = "run_log"
+_RUNS = TASK_RUNS._replace(types={**TASK_RUNS.types, "batch_date": "date", "version": "bigint"})
 
 
 def _now() -> str:
@@ -65,6 +66,7 @@ def logged_run(store: Store, name: str, batch_date: str | None = None) -> Iterat
 
 def read_runs(store: Store) -> DataFrame:
     """One row per attempt, in its last known state."""
-    reader = store.spark.read.schema(f"{TASK_RUNS.schema}, batch_date date, version bigint")
-    records = reader.json([f"{store.root}/{_FOLDER}/*"] if store.files.exists(_FOLDER) else [])
+    if not store.files.exists(_FOLDER):
+        return _RUNS.without_rows(store.spark)
+    records = store.spark.read.json(f"{store.root}/{_FOLDER}", _RUNS.schema, recursiveFileLookup=True)
     return latest_per_key(records, ["run_id", "name"], ["completed_time"])

@@ -29,6 +29,21 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/martline/{purpose}-{uuid4().hex}"
 
 
+@dataclass(frozen=True)
+class KeyFilter:
+    """The keys of a batch: their range and, if they are few enough to broadcast, their ``values``."""
+
+    column: str
+    lowest: Any
+    highest: Any
+    values: DataFrame | None
+
+    def narrow(self, scan: DataFrame) -> DataFrame:
+        """Drop rows that the batch cannot match, without a shuffle. The range lets Parquet skip whole row groups."""
+        in_range = scan.where(F.col(self.column).between(self.lowest, self.highest))
+        return in_range if self.values is None else in_range.join(F.broadcast(self.values), self.column, "left_semi")
+
+
 @dataclass(frozen=True)
 class Written:
     """Rows that now lie in Parquet files at ``path``, and what was measured while they were written."""
@@ -44,9 +59,15 @@ class Written:
         """The rows, read back."""
         return self.spark.read.schema(self.schema).parquet(self.path)
 
-    def keys(self, column: str) -> DataFrame | None:
-        """One key column to broadcast, which narrows a big table before any shuffle; ``None`` if it is too long."""
-        return F.broadcast(self.rows.select(column)) if self.count <= MAX_BROADCAST_ROWS else None
+    def keys(self, column: str) -> KeyFilter:
+        """The filter for the values of a column whose ``key_ranges`` were among the totals."""
+        values = self.rows.select(column) if self.count <= MAX_BROADCAST_ROWS else None
+        return KeyFilter(column, *self.totals[f"{column}_range"], values)
+
+
+def key_ranges(*columns: str) -> dict[str, Column]:
+    """The totals that ``Written.keys`` needs."""
+    return {f"{name}_range": F.struct(F.min(name), F.max(name)) for name in columns}
 
 
 def write_measured(spark: SparkSession, rows: DataFrame, path: str, **totals: Column) -> Written:

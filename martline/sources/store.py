@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from martline.operators.merge import DELETE, EDIT, INSERT, MATCHED_ROWS, UPDATE, VERSION, is_edit, overlay_edits
 from martline.sources.files import Files
-from martline.sources.scratch import Written, write_measured
+from martline.sources.scratch import KeyFilter, Written, write_measured
 from martline.sources.tables import Table
 
 # The folders of this many batches are rewritten as one, so that a table loaded every minute stays quick to list.
@@ -75,10 +75,10 @@ class Store:
             self._known = Commit.from_json(self.files.read(_marker(version)))
         return self._known
 
-    def read(self, table: Table, among: DataFrame | None = None) -> DataFrame:
+    def read(self, table: Table, among: KeyFilter | None = None) -> DataFrame:
         """The table as it is now; later commits don't change the DataFrame.
 
-        If ``among`` gives values of a key column, as ``Written.keys`` does, only rows with those get past the scan.
+        A load names the keys of its batch as ``among``, so that rows of other keys are dropped at the scan.
         """
         folders = self.latest().folders.get(table.name, [])
         rows = self.scan(table, folders, among)
@@ -100,14 +100,14 @@ class Store:
             for (version,) in sorted(rows.select(VERSION).distinct().collect()):
                 yield version, rows.where(F.col(VERSION) == version).select(*table.columns)
 
-    def scan(self, table: Table, folders: Sequence[Folder], among: DataFrame | None = None) -> DataFrame:
+    def scan(self, table: Table, folders: Sequence[Folder], among: KeyFilter | None = None) -> DataFrame:
         """The contents of some folders as edits. Plain rows are inserts, and adopted ones have version 0."""
         stored = table._replace(types={**table.types, EDIT: "string", MATCHED_ROWS: "bigint", VERSION: "bigint"})
         if not folders:
             return stored.without_rows(self.spark)
         rows = self.spark.read.schema(stored.schema).parquet(*(folder.path for folder in folders))
         rows = rows.fillna({EDIT: INSERT, VERSION: 0})
-        return rows if among is None else rows.join(among, among.columns, "left_semi")
+        return rows if among is None else among.narrow(rows)
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:

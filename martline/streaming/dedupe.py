@@ -38,6 +38,7 @@ class OrderDedupe(StagedLoad):
 
     name = "dedupe_orders"
     arrival = ("load_time", "row_id")
+    keys = ("order_id",)
     staging = Table("deduped_orders_staging", ORDERS_RAW.types)
 
     def parse(self, batch: DataFrame) -> DataFrame:

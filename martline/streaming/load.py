@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from martline.functions.clock import moment
 from martline.sources.inputs import spread
 from martline.sources.runlog import logged_run
-from martline.sources.scratch import Written
+from martline.sources.scratch import Written, key_ranges
 from martline.sources.store import Store, Transaction
 from martline.sources.tables import Table
 from martline.streaming.position import Mark, Position, Step
@@ -104,6 +104,8 @@ class StagedLoad(StreamLoad):
 
     staging: Table
     arrival: tuple[str, str]
+    # The staged columns that the targets are looked up by.
+    keys: tuple[str, ...]
 
     def __init__(self, store: Store, daily: bool = False) -> None:
         super().__init__(store)
@@ -145,7 +147,7 @@ class StagedLoad(StreamLoad):
         totals = {"oldest": F.min(self.arrival[0]), "newest": F.max(F.struct(*self.arrival))}
         if "conversion_error" in parsed.columns:
             totals["error"] = F.min("conversion_error")
-        staged = transaction.stage(self.staging, parsed, **totals)
+        staged = transaction.stage(self.staging, parsed, **totals, **key_ranges(*self.keys))
         if error := staged.totals.get("error"):
             raise UnconvertibleValueError(error)
         if staged.count:

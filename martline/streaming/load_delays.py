@@ -42,6 +42,7 @@ class LoadDelays(StagedLoad):
 
     name = "watch_load_delays"
     arrival = ("event_time", "event_id")
+    keys = ("file_path",)
     staging = Table("file_events_staging", FILE_EVENTS.types)
 
     def parse(self, batch: DataFrame) -> DataFrame:

@@ -52,6 +52,7 @@ class AccountStatusEvents(StagedLoad):
 
     name = "watch_account_status"
     arrival = ("load_time", "row_id")
+    keys = ("account_id",)
     staging = Table("account_states_staging", ACCOUNT_STATES.types)
 
     def parse(self, batch: DataFrame) -> DataFrame:

@@ -92,12 +92,17 @@ def test_a_store_starts_from_a_data_folder_without_copying_or_from_another_store
     assert_same_rows(read_table(spark, second.root, MART_ORDERS), expected)
 
 
-def test_only_a_batch_of_checked_size_is_broadcast(spark, store, monkeypatch):
-    store.publish(LEFT, things(spark, (1, "a"), (2, "b")))
-    batch = scratch.materialize(things(spark, (1, "x"), (1, "y"), (3, "z")))
-    assert rows_of(store.read(LEFT, among=batch.keys("key"))) == [(1, "a")]
+def test_a_batch_narrows_the_scan_by_its_key_range_and_is_broadcast_only_if_small(spark, store, monkeypatch):
+    def read_for(*keys):
+        batch = scratch.materialize(things(spark, *((key, "x") for key in keys)), **scratch.key_ranges("key"))
+        return store.read(LEFT, among=batch.keys("key"))
+
+    store.publish(LEFT, things(spark, (1, "a"), (2, "b"), (4, "c")))
+    assert (rows_of(read_for(1, 1, 3)), rows_of(read_for(None))) == ([(1, "a")], [])
     monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", 2)
-    assert batch.keys("key") is None
+    for_large_batch = read_for(1, 1, 3)
+    assert_same_rows(for_large_batch, [(1, "a"), (2, "b")])
+    assert "LessThanOrEqual(key,3)" in plan_of(for_large_batch) and "Broadcast" not in plan_of(for_large_batch)
 
 
 def test_scratch_space_is_the_shared_folder_and_never_local_on_a_cluster():
