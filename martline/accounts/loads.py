@@ -34,7 +34,7 @@ class AccountsLoad(StagedLoad):
 
     name = "load_accounts"
     arrival = ("load_time", "row_id")
-    keys = (ACCOUNT.key,)
+    lookup_keys = (ACCOUNT.key,)
     staging = ACCOUNTS_STAGING
     # Among an account's snapshots with the same updated_at, the greatest by these columns counts.
     ties: tuple[str, ...] = ("row_id",)
@@ -50,7 +50,7 @@ class AccountsLoad(StagedLoad):
 
     def apply(self, transaction: Transaction, staged: Written) -> None:
         """Only the current versions of the batch's accounts are looked at."""
-        history = self.store.read(ACCOUNT_VERSIONS, among=staged.keys(ACCOUNT.key))
+        history = self.store.read(ACCOUNT_VERSIONS, among=staged.key_filter(ACCOUNT.key))
         transaction.merge(ACCOUNT_VERSIONS, snapshot_edits(history, staged.rows, ACCOUNT, self.ties))
 
 

@@ -11,6 +11,7 @@ from typing import get_args, get_type_hints
 from pyspark.sql import DataFrame, SparkSession
 
 from martline.accounts.loads import AccountsLoad, account_flow, compact_history
+from martline.orders.corrections import correct_raw_orders
 from martline.orders.loads import OrdersLoad, order_flow
 from martline.orders.marts import MART_TABLES
 from martline.orders.replay import load_recovered_orders, replay_rejects
@@ -65,6 +66,13 @@ def _replay(spark: SparkSession, options: Namespace) -> None:
     load_recovered_orders(store)
 
 
+def _correct(spark: SparkSession, options: Namespace) -> None:
+    """Overwrite or remove raw orders by a query of row_id and raw_data, and bring the marts up to date."""
+    store = Store(spark, options.store)
+    store.create_views()
+    correct_raw_orders(store, spark.sql(options.query))
+
+
 def _compact(spark: SparkSession, options: Namespace) -> None:
     """Rewrite the tables that have edits, and print the folders that no table uses any more."""
     store = Store(spark, options.store)
@@ -180,6 +188,7 @@ def build_parser() -> ArgumentParser:
     command("files", _files, _subject_options, _landing_options, _result_options)
     command("load", _load, _subject_options, _data_options, _schedule_options)
     command("replay", _replay, _store_options)
+    command("correct", _correct, _store_options).add_argument("query", help="a null raw_data removes the row")
     command("compact", _compact, _store_options)
     command("sql", _sql, _store_options, _result_options).add_argument("query")
     command("run", _run, _job_options)

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martline.concurrency import side_by_side
 from martline.functions.variant import DOCUMENT
 from martline.operators.changes import METADATA, as_new_rows, can_act, is_delete, is_old_half
 from martline.operators.keyed import latest_per_key, stack
@@ -24,7 +25,6 @@ from martline.orders.marts import (
     one_by_one,
 )
 from martline.orders.validation import DEAD_LETTERS, document_rejects, has_failing_item, item_rejects
-from martline.session import side_by_side
 from martline.sources.scratch import Written, key_ranges, materialize
 from martline.sources.store import Store, Transaction
 from martline.sources.tables import ORDER_CHANGES, Table
@@ -48,7 +48,7 @@ class OrdersLoad(StagedLoad):
 
     name = "load_orders"
     arrival = ("changed_at", "change_id")
-    keys = ("order_id", "customer_id")
+    lookup_keys = ("order_id", "customer_id")
     staging = ORDERS_STAGING
 
     def __init__(self, store: Store, merge: Merge = one_by_one, daily: bool = False, strict: bool = False) -> None:

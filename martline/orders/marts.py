@@ -56,7 +56,7 @@ class Mart:
 
     def read_for(self, store: Store, batch: Written) -> DataFrame:
         """The stored rows that a batch can touch. For a batch of the usual size, the mart is not shuffled."""
-        return store.read(self.table, among=batch.keys(self.leading_key))
+        return store.read(self.table, among=batch.key_filter(self.leading_key))
 
 
 ORDERS = Mart("orders", MART_ORDERS, ORDER_RULES)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martline.concurrency import side_by_side
 from martline.functions.logic import is_true
 from martline.functions.variant import DOCUMENT
 from martline.operators.keyed import stack
@@ -19,7 +20,6 @@ from martline.orders.validation import (
     has_failing_item,
     item_rejects,
 )
-from martline.session import side_by_side
 from martline.sources.scratch import materialize
 from martline.sources.store import Store
 from martline.sources.tables import Table

@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from martline.functions.text import trimmed_upper
+from martline.functions.variant import DOCUMENT
+from martline.orders.corrections import correct_raw_orders
 from martline.orders.documents import read_orders
 from martline.orders.loads import OrdersLoad, load_orders, load_report, merge_mart, refresh_marts, upsert_customers
 from martline.orders.marts import CUSTOMERS, MART_TABLES, ORDER_ITEMS, ORDERS, Mart, stacked_marts
+from martline.orders.validation import STATUSES
 from martline.sources.inputs import open_store, read_table, stream_table
 from martline.sources.tables import MART_CUSTOMERS, ORDER_CHANGES, ORDERS_RAW, REJECTED_RECORDS
 
@@ -56,6 +61,15 @@ def customers_type1_upsert(spark: SparkSession, data_dir: str, store_dir: str |
     return store.read(MART_CUSTOMERS)
 
 
+def raw_status_corrections(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The orders mart after correcting, in the raw table, the statuses that are only wrong in case or spacing."""
+    store = open_store(spark, store_dir, data_dir, [ORDERS_RAW, *MART_TABLES])
+    mended = trimmed_upper("status")
+    misspelled = read_orders(spark, store.root, ORDERS_RAW).where(mended.isin(*STATUSES) & (mended != F.col("status")))
+    correct_raw_orders(store, misspelled.withColumn("raw_data", F.to_json(DOCUMENT.with_members(status=mended))))
+    return store.read(ORDERS.table)
+
+
 def orders_full_refresh(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The three marts after rebuilding them from the raw table alone, with one row per key."""
     store = open_store(spark, store_dir)

@@ -59,14 +59,14 @@ class Written:
         """The rows, read back."""
         return self.spark.read.schema(self.schema).parquet(self.path)
 
-    def keys(self, column: str) -> KeyFilter:
+    def key_filter(self, column: str) -> KeyFilter:
         """The filter for the values of a column whose ``key_ranges`` were among the totals."""
         values = self.rows.select(column) if self.count <= MAX_BROADCAST_ROWS else None
         return KeyFilter(column, *self.totals[f"{column}_range"], values)
 
 
 def key_ranges(*columns: str) -> dict[str, Column]:
-    """The totals that ``Written.keys`` needs."""
+    """The totals that ``Written.key_filter`` needs."""
     return {f"{name}_range": F.struct(F.min(name), F.max(name)) for name in columns}
 
 

@@ -80,13 +80,17 @@ class Store:
 
         A load names the keys of its batch as ``among``, so that rows of other keys are dropped at the scan.
         """
+        return self.read_with_versions(table, among).drop(VERSION)
+
+    def read_with_versions(self, table: Table, among: KeyFilter | None = None) -> DataFrame:
+        """Like ``read``, with the version that added each row."""
         folders = self.latest().folders.get(table.name, [])
         rows = self.scan(table, folders, among)
         if edited := [folder for folder in folders if folder.edits]:
             has_updates = any(UPDATE in folder.edits for folder in edited)
             updated = [name for name in table.columns if has_updates and name not in table.keys]
             rows = overlay_edits(rows.where(is_edit(INSERT)), self.scan(table, edited, among), table.keys, updated)
-        return rows.select(*table.columns)
+        return rows.drop(EDIT, MATCHED_ROWS)
 
     def journal(self, table: Table, since: int = 0) -> DataFrame:
         """The inserts, updates and deletes that make up the table, from the version ``since`` on."""
@@ -94,9 +98,9 @@ class Store:
         return self.scan(table, folders).where(F.col(VERSION) >= since)
 
     def appends(self, table: Table, since: int) -> Iterator[tuple[int, DataFrame]]:
-        """For a table without edits, each version from ``since`` on that added rows, with those rows."""
+        """Each version from ``since`` on that added rows to a table, with those rows."""
         if self.latest().folders.get(table.name):
-            rows = self.journal(table, since)
+            rows = self.journal(table, since).where(is_edit(INSERT))
             for (version,) in sorted(rows.select(VERSION).distinct().collect()):
                 yield version, rows.where(F.col(VERSION) == version).select(*table.columns)
 
@@ -149,7 +153,11 @@ class Transaction:
 
     def append(self, table: Table, rows: DataFrame) -> Written:
         """Add rows, as the table's columns and types."""
-        return self._write(table, table.conform(rows))
+        return self._write(table, self._stamped(table.conform(rows)))
+
+    def carry_over(self, table: Table, rows: DataFrame) -> Written:
+        """Add rows from ``Store.read_with_versions``. They keep their versions, so no load takes them for new."""
+        return self._write(table, table.conform(rows, VERSION))
 
     def replace(self, table: Table, rows: DataFrame) -> Written:
         """Make ``rows`` the whole table."""
@@ -159,17 +167,19 @@ class Transaction:
     def merge(self, table: Table, edits: DataFrame) -> Written:
         """Apply edits from ``martline.operators.merge``."""
         kinds = {kind: F.count_if(is_edit(kind)) for kind in (UPDATE, DELETE)}
-        return self._write(table, table.conform(edits, EDIT, MATCHED_ROWS), **kinds)
+        return self._write(table, self._stamped(table.conform(edits, EDIT, MATCHED_ROWS)), **kinds)
 
     def stage(self, table: Table, rows: DataFrame, **totals: Column) -> Written:
         """Replace a staging table. Columns beyond the table's are kept, for the later steps of the batch."""
         self.truncate(table)
-        return self._write(table, rows, **totals)
+        return self._write(table, self._stamped(rows), **totals)
+
+    def _stamped(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(VERSION, F.lit(self.commit.version).cast("bigint"))
 
     def _write(self, table: Table, rows: DataFrame, **totals: Column) -> Written:
         version = self.commit.version
-        stamped = rows.withColumn(VERSION, F.lit(version).cast("bigint"))
-        written = write_measured(self.store.spark, stamped, self._new_path(table), **totals)
+        written = write_measured(self.store.spark, rows, self._new_path(table), **totals)
         folders = self.commit.folders.get(table.name, [])
         if written.count:
             edits = [kind for kind in (UPDATE, DELETE) if written.totals.get(kind)]

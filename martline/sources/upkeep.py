@@ -24,12 +24,12 @@ def compact(store: Store, table: Table, order: Sequence[str] = (), apart: Column
     Rows that meet the condition ``apart`` get files of their own. Parquet statistics then let a reader skip the
     files of the other side, and those of other keys.
     """
-    rows = store.read(table)
+    rows = store.read_with_versions(table)
     parts = [rows] if apart is None else [rows.where(apart), rows.where(~is_true(apart))]
     with store.transaction() as transaction:
         transaction.truncate(table)
         for part in parts:
-            transaction.append(table, sorted_across_files(part, order or table.keys))
+            transaction.carry_over(table, sorted_across_files(part, order or table.keys))
 
 
 def unused_folders(store: Store) -> list[str]:

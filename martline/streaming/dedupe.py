@@ -7,11 +7,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martline.concurrency import side_by_side
 from martline.functions.clock import moment
 from martline.functions.variant import DOCUMENT
 from martline.operators.keyed import lookup
 from martline.orders.documents import parse_orders
-from martline.session import side_by_side
 from martline.sources.scratch import Written
 from martline.sources.store import Transaction
 from martline.sources.tables import ORDERS_RAW, Table
@@ -38,7 +38,7 @@ class OrderDedupe(StagedLoad):
 
     name = "dedupe_orders"
     arrival = ("load_time", "row_id")
-    keys = ("order_id",)
+    lookup_keys = ("order_id",)
     staging = Table("deduped_orders_staging", ORDERS_RAW.types)
 
     def parse(self, batch: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ class OrderDedupe(StagedLoad):
     def apply(self, transaction: Transaction, staged: Written) -> None:
         """Of earlier batches, only the last day's sightings of the batch's orders are read."""
         sightings = staged.rows.where("order_id IS NOT NULL").select(*SEEN_DOCUMENTS.columns)
-        earlier = self.store.read(SEEN_DOCUMENTS, among=staged.keys("order_id"))
+        earlier = self.store.read(SEEN_DOCUMENTS, among=staged.key_filter("order_id"))
         recent = earlier.where(F.col("load_time") >= moment(staged.totals["oldest"] - timedelta(days=1)))
         # Once the repeats are written their size is known, and the documents are not shuffled if they are few.
         repeats, _ = side_by_side(

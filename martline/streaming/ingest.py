@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from martline.concurrency import side_by_side
 from martline.functions.clock import utc_now
 from martline.functions.text import is_blank, matches_whole
 from martline.functions.variant import is_well_formed
-from martline.session import side_by_side
 from martline.sources.landing import (
     ACCOUNT_FILES,
     ORDER_FILES,
@@ -40,7 +40,8 @@ class Target:
     @property
     def raw(self) -> Table:
         """The documents exactly as they came. ``row_id`` grows from batch to batch, and within one as lines landed."""
-        return Table(f"{self.name}_raw", {**ORDERS_RAW.types, "line_no": "bigint", "landed_at": "timestamp_ntz"})
+        types = {**ORDERS_RAW.types, "line_no": "bigint", "landed_at": "timestamp_ntz"}
+        return Table(f"{self.name}_raw", types, keys=("row_id",))
 
     @property
     def loaded_files(self) -> Table:

@@ -105,7 +105,7 @@ class StagedLoad(StreamLoad):
     staging: Table
     arrival: tuple[str, str]
     # The staged columns that the targets are looked up by.
-    keys: tuple[str, ...]
+    lookup_keys: tuple[str, ...]
 
     def __init__(self, store: Store, daily: bool = False) -> None:
         super().__init__(store)
@@ -147,7 +147,7 @@ class StagedLoad(StreamLoad):
         totals = {"oldest": F.min(self.arrival[0]), "newest": F.max(F.struct(*self.arrival))}
         if "conversion_error" in parsed.columns:
             totals["error"] = F.min("conversion_error")
-        staged = transaction.stage(self.staging, parsed, **totals, **key_ranges(*self.keys))
+        staged = transaction.stage(self.staging, parsed, **totals, **key_ranges(*self.lookup_keys))
         if error := staged.totals.get("error"):
             raise UnconvertibleValueError(error)
         if staged.count:

@@ -7,12 +7,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martline.concurrency import side_by_side
 from martline.functions.clock import moment
 from martline.functions.text import matches_whole
 from martline.operators.merge import replacing_edits
 from martline.operators.ordered import min_after, with_running
 from martline.operators.slices import sampled_ordering
-from martline.session import side_by_side
 from martline.sources.landing import ACCOUNT_FILES, ORDER_FILES
 from martline.sources.scratch import Written
 from martline.sources.store import Transaction
@@ -42,7 +42,7 @@ class LoadDelays(StagedLoad):
 
     name = "watch_load_delays"
     arrival = ("event_time", "event_id")
-    keys = ("file_path",)
+    lookup_keys = ("file_path",)
     staging = Table("file_events_staging", FILE_EVENTS.types)
 
     def parse(self, batch: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ class LoadDelays(StagedLoad):
     def apply(self, transaction: Transaction, staged: Written) -> None:
         """Rate anew the arrivals of the batch's files, as far back as a load in the batch can reach."""
         events = staged.rows.select(*FILE_EVENTS.columns)
-        earlier = self.store.read(SEEN_FILE_EVENTS, among=staged.keys("file_path"))
+        earlier = self.store.read(SEEN_FILE_EVENTS, among=staged.key_filter("file_path"))
         in_reach = earlier.where(F.col("event_time") >= moment(staged.totals["oldest"] - OVERDUE_AFTER))
         side_by_side(
             self.store.spark,

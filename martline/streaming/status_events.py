@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martline.accounts.snapshots import parse_snapshots
+from martline.concurrency import side_by_side
 from martline.functions.logic import all_present
 from martline.operators.keyed import latest_per_key, stack
 from martline.operators.merge import replacing_edits
 from martline.operators.ordered import max_before, with_running
 from martline.operators.slices import sampled_ordering
-from martline.session import side_by_side
 from martline.sources.scratch import Written
 from martline.sources.store import Transaction
 from martline.sources.tables import Table
@@ -52,7 +52,7 @@ class AccountStatusEvents(StagedLoad):
 
     name = "watch_account_status"
     arrival = ("load_time", "row_id")
-    keys = ("account_id",)
+    lookup_keys = ("account_id",)
     staging = Table("account_states_staging", ACCOUNT_STATES.types)
 
     def parse(self, batch: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ class AccountStatusEvents(StagedLoad):
 
     def apply(self, transaction: Transaction, staged: Written) -> None:
         """Events and states are committed together."""
-        snapshots = stack([staged.rows, self.store.read(ACCOUNT_STATES, among=staged.keys("account_id"))])
+        snapshots = stack([staged.rows, self.store.read(ACCOUNT_STATES, among=staged.key_filter("account_id"))])
         new_states = latest_per_key(snapshots, ["account_id"], _precedence()).where("load_time IS NOT NULL")
         by_arrival = sampled_ordering(staged.rows, ["account_id"], self.arrival)
         events = (

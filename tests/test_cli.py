@@ -30,6 +30,8 @@ def test_files_are_loaded_mended_and_queried(run, tmp_path):
     assert "|11 " in run("sql", "--store", store, total)
     run("replay", "--store", store)
     assert "|33 " in run("sql", "--store", store, total)
+    run("correct", "--store", store, "SELECT row_id, NULL AS raw_data FROM orders_raw WHERE raw_data LIKE '%: 11,%'")
+    assert "|22 " in run("sql", "--store", store, "SELECT sum(order_id) AS total FROM mart_orders")
     assert "|[SUCCEEDED]" in run("sql", "--store", store, "SELECT collect_set(state) FROM task_runs")
 
 

@@ -8,20 +8,23 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PySparkException, StreamingQueryException
 
 from martline.accounts.loads import account_flow
+from martline.operators.changes import METADATA
+from martline.orders.corrections import correct_raw_orders
 from martline.orders.loads import order_flow
 from martline.orders.validation import DEAD_LETTERS
 from martline.plans.marts.audits import raw_mart_reconciliation
 from martline.sources.landing import Landing
 from martline.sources.runlog import read_runs
 from martline.sources.store import Store
-from martline.sources.tables import ACCOUNT_VERSIONS, MART_CUSTOMERS, MART_ORDER_ITEMS, MART_ORDERS
+from martline.sources.tables import ACCOUNT_VERSIONS, MART_CUSTOMERS, MART_ORDER_ITEMS, MART_ORDERS, ORDER_CHANGES
+from martline.sources.upkeep import compact
 from martline.streaming.ingest import CATCH_UP, ORDERS_TARGET, Ingest, ingest_files, loaded_files
 from martline.streaming.load import cached
 from martline.streaming.status import load_status
-from tests.builders import item, july, order, snapshot
+from tests.builders import NEW_HALF, OLD_HALF, REMOVAL, frame, item, july, order, snapshot
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -121,6 +124,28 @@ def test_the_order_flow_also_loads_caught_up_files_and_ignores_resent_orders(spa
     assert_same_rows(findings, [(1, "differs"), (2, "match"), (3, "match"), (4, "match")])
 
 
+def test_corrections_of_raw_rows_reach_the_marts_once_also_after_compaction(spark, store, landing):
+    def correct(*corrections):
+        correct_raw_orders(store, frame(spark, corrections, "row_id bigint, raw_data string"))
+
+    drop(landing, "orders_1.json", [order(1), order(2), order(3), order(None)])
+    flow = order_flow(store)
+    flow.drain(flow.lines(landing))
+    correct((1, order(1, "COMPLETED")), (2, None), (3, order(3)), (99, order(99)))
+    correct((1, order(1, "CANCELLED")))
+    with pytest.raises(PySparkException, match="corrected twice"):
+        correct((3, None), (3, order(3)))
+    compact(store, flow.target.raw)
+    flow.drain(flow.lines(landing))
+
+    feed = store.read(ORDER_CHANGES).orderBy("change_id").select("row_id", *METADATA)
+    assert rows_of(feed) == [(1, *OLD_HALF), (1, *NEW_HALF), (2, *REMOVAL), (1, *OLD_HALF), (1, *NEW_HALF)]
+    raw = store.read(flow.target.raw).select("line_no", "raw_data")
+    assert_same_rows(raw, [(1, order(1, "CANCELLED")), (3, order(3)), (4, order(None))])
+    assert_same_rows(store.read(MART_ORDERS).select("order_id", "status"), [(1, "CANCELLED"), (3, "PENDING")])
+    assert store.read(DEAD_LETTERS).count() == 1
+
+
 def test_the_account_flow_resumes_at_the_day_that_failed(spark, store, landing):
     drop(landing, "accounts_b.json", [snapshot(1, july(1), 1), snapshot(1, july(1), 2)], july(17, 1))
     drop(landing, "accounts_a.json", [snapshot(1, july(1), 3)], july(17, 2))

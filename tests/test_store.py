@@ -95,7 +95,7 @@ def test_a_store_starts_from_a_data_folder_without_copying_or_from_another_store
 def test_a_batch_narrows_the_scan_by_its_key_range_and_is_broadcast_only_if_small(spark, store, monkeypatch):
     def read_for(*keys):
         batch = scratch.materialize(things(spark, *((key, "x") for key in keys)), **scratch.key_ranges("key"))
-        return store.read(LEFT, among=batch.keys("key"))
+        return store.read(LEFT, among=batch.key_filter("key"))
 
     store.publish(LEFT, things(spark, (1, "a"), (2, "b"), (4, "c")))
     assert (rows_of(read_for(1, 1, 3)), rows_of(read_for(None))) == ([(1, "a")], [])
