@@ -71,7 +71,7 @@ class OrdersLoad(StagedLoad):
         def reject() -> None:
             arrivals = changes.where(~is_delete())
             items = item_rejects(arrivals.where(has_failing_item()), "change_id")
-            transaction.append(DEAD_LETTERS, document_rejects(arrivals, "change_id").union(items))
+            transaction.append(DEAD_LETTERS, document_rejects(arrivals, "change_id").union(items).hint("rebalance"))
 
         side_by_side(self.store.spark, *(partial(merge_into, mart) for mart in MARTS), reject)
 

@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join partition even where that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # With more than 2,000 shuffle partitions, Spark otherwise reports their average size, which hides the hot ones.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Loads build their plans anew every minute; recording a call site per expression slows that down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One batch compiles more classes than the default cache holds, so the next would compile them all again.

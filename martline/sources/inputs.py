@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,9 @@ from martline.sources.tables import TASK_RUNS, Table
 # By default a file stream ignores files that are a week older than the newest one, such as restored ones.
 EVERY_FILE = {"maxFileAge": "36500d"}
 
+# A small batch on a large cluster must not turn into thousands of tasks and files.
+_TASKS_PER_SPLIT = 8
+
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """All rows of a table. If ``data_dir`` is a store, its run log stands in for ``task_runs``."""
@@ -39,7 +43,8 @@ def spread(scan: DataFrame, filled: float = 1.0) -> DataFrame:
     ``filled`` is the part of the splits that may hold all the rows, after a filter on a clustered column.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.hint("rebalance") if scan.rdd.getNumPartitions() * filled < cores / 2 else scan
+    splits = ceil(scan.rdd.getNumPartitions() * filled)
+    return scan.repartition(min(cores, splits * _TASKS_PER_SPLIT)) if 0 < splits < cores / 2 else scan
 
 
 def open_store(spark: SparkSession, root: str | None, data_dir: str = "", start_from: Sequence[Table] = ()) -> Store:
