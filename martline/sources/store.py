@@ -11,12 +11,14 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import groupby
 from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martline.operators.keyed import stack
 from martline.operators.merge import DELETE, EDIT, INSERT, MATCHED_ROWS, UPDATE, VERSION, is_edit, overlay_edits
 from martline.sources.files import Files
 from martline.sources.scratch import KeyFilter, Written, write_measured
@@ -109,7 +111,10 @@ class Store:
         stored = table._replace(types={**table.types, EDIT: "string", MATCHED_ROWS: "bigint", VERSION: "bigint"})
         if not folders:
             return stored.without_rows(self.spark)
-        rows = self.spark.read.schema(stored.schema).parquet(*(folder.path for folder in folders))
+        # In one scan with the many small files of single batches, Spark would cut the large ones into fewer splits.
+        by_size = (list(alike) for _, alike in groupby(folders, lambda folder: folder.is_single_batch))
+        reader = self.spark.read.schema(stored.schema)
+        rows = stack(reader.parquet(*(folder.path for folder in alike)) for alike in by_size)
         rows = rows.fillna({EDIT: INSERT, VERSION: 0})
         return rows if among is None else among.narrow(rows)
 

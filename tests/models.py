@@ -1,4 +1,4 @@
-"""Plain, row-by-row Python versions of the jobs that no single SQL statement can state."""
+"""Plain, row-by-row Python versions of reading documents and of the loads, to compare the jobs with."""
 
 from __future__ import annotations
 
