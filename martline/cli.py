@@ -39,7 +39,8 @@ def _flow(spark: SparkSession, options: Namespace) -> None:
 
 def _catch_up(spark: SparkSession, options: Namespace) -> None:
     """Load the files that are already there into the raw table, once."""
-    ingest_files(Store(spark, options.store), _landing(options), _TARGETS[options.subject], CATCH_UP)
+    store = Store(spark, options.store)
+    ingest_files(store, _landing(options), _TARGETS[options.subject], CATCH_UP, options.max_bytes)
 
 
 def _files(spark: SparkSession, options: Namespace) -> None:
@@ -140,6 +141,10 @@ def _landing_options(parser: ArgumentParser) -> None:
     parser.add_argument("--partitioned", action="store_true", help="its layout is landed_at=.../file_path=.../part-...")
 
 
+def _backlog_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--max-bytes", type=int, help="work off a backlog in batches of about this many bytes")
+
+
 def _schedule_options(parser: ArgumentParser) -> None:
     parser.add_argument("--strict", action="store_true", help="fail a batch that has an unconvertible value")
     parser.add_argument("--every", default=EVERY_MINUTE, help="how often to look for new data (default: %(default)s)")
@@ -182,9 +187,8 @@ def build_parser() -> ArgumentParser:
             add_options(of_command)
         return of_command
 
-    flow = command("flow", _flow, _subject_options, _landing_options, _schedule_options)
-    flow.add_argument("--max-bytes", type=int, help="work off a backlog in batches of about this many bytes")
-    command("catch-up", _catch_up, _subject_options, _landing_options)
+    command("flow", _flow, _subject_options, _landing_options, _backlog_options, _schedule_options)
+    command("catch-up", _catch_up, _subject_options, _landing_options, _backlog_options)
     command("files", _files, _subject_options, _landing_options, _result_options)
     command("load", _load, _subject_options, _data_options, _schedule_options)
     command("replay", _replay, _store_options)

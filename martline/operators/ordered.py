@@ -101,13 +101,13 @@ def _other_slices(hot_rows: DataFrame, ordering: Ordering, measures: dict[str, R
     return totals.select(*ordering.keys, SLICE, F.struct(*across).alias("_elsewhere"))
 
 
-def with_position(rows: DataFrame, place: Column) -> DataFrame:
+def with_position(rows: DataFrame, place: Column, row_count: int | None = None) -> DataFrame:
     """Add ``position``: 1 plus the number of rows whose struct ``place`` is smaller. Ties share a position.
 
     Rows that equal a cut point form a slice of their own, with an odd number. Any frequent value is such a point,
     and since its rows all tie, they need not meet in one task.
     """
-    cuts = sample_cuts(rows, rows.count(), place)
+    cuts = sample_cuts(rows, rows.count() if row_count is None else row_count, place)
     number = F.col(SLICE)
     is_cut_point = F.get(cuts.array, number - 1).eqNullSafe(cuts.place)
     sliced = cuts.with_slice(rows).withColumn(SLICE, 2 * number - is_cut_point.cast("int"))

@@ -89,7 +89,8 @@ def stale_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_delete_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers whom the removal of one raw order would delete, although other orders still refer to them."""
-    removals = _changes(spark, data_dir).where(is_removal())
+    parsed = _changes(spark, data_dir).where(is_removal())
+    removals = materialize(parsed.select("change_id", "order_id", "status", "customer_id", "email")).rows
     removed_orders = removals.where(passes(ORDER_RULES)).select("order_id").distinct()
     orders = read_table(spark, data_dir, MART_ORDERS).select("customer_id", "order_id").distinct()
     facts = [

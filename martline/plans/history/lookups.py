@@ -14,6 +14,7 @@ from martline.operators.intervals import as_of_join, covers
 from martline.operators.ordered import with_position
 from martline.operators.scd2 import latest_snapshots
 from martline.sources.inputs import read_table
+from martline.sources.scratch import materialize
 from martline.sources.tables import ACCOUNT_LOOKUPS, ACCOUNT_VERSIONS
 
 
@@ -33,7 +34,9 @@ def accounts_as_of_date(
 def account_history_lookup(spark: SparkSession, data_dir: str, account_id: int = 3005) -> DataFrame:
     """All versions of one account, with their ``position`` from the oldest on."""
     versions = read_table(spark, data_dir, ACCOUNT_VERSIONS).where(F.col("account_id") == account_id)
-    return with_position(versions.drop("customer_id", "account_type"), nulls_last("valid_from"))
+    # Numbering takes several looks at the rows, and the whole history should be searched only once.
+    found = materialize(versions.drop("customer_id", "account_type"))
+    return with_position(found.rows, nulls_last("valid_from"), found.count)
 
 
 def accounts_as_of_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,8 +48,8 @@ def daily_revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sorted_export(spark: SparkSession, data_dir: str, table: Table, export_dir: str | None) -> DataFrame:
     in_order = sorted_across_files(read_table(spark, data_dir, table), table.keys)
-    exported = write_measured(spark, in_order, export_dir or scratch_folder(spark, table.name)).rows
-    return with_position(exported, nulls_last(*table.keys)).select("position", *table.columns)
+    exported = write_measured(spark, in_order, export_dir or scratch_folder(spark, table.name))
+    return with_position(exported.rows, nulls_last(*table.keys), exported.count).select("position", *table.columns)
 
 
 def orders_sorted_export(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:

@@ -136,13 +136,15 @@ class Ingest(StreamLoad):
         )
 
 
-def ingest_files(store: Store, landing: Landing, target: Target, loaded_by: str = CONTINUOUS) -> None:
+def ingest_files(
+    store: Store, landing: Landing, target: Target, loaded_by: str = CONTINUOUS, max_bytes_per_batch: int | None = None
+) -> None:
     """Load the files that are not loaded yet, and return.
 
     A catch-up and the continuous ingest share one memory of files, so either takes over from the other at any time.
     """
     ingest = Ingest(store, target, loaded_by=loaded_by)
-    ingest.drain(ingest.lines(landing))
+    ingest.drain(ingest.lines(landing, max_bytes_per_batch))
 
 
 def loaded_files(store: Store, target: Target) -> DataFrame:

@@ -1,5 +1,7 @@
 """The commands, from landed files to a query on the store."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -52,7 +54,8 @@ def test_feeds_are_loaded_compacted_and_reported_on(run, tmp_path):
     assert pq.read_table(output)["balance"].to_pylist() == [1]
 
 
-def test_every_job_is_offered(capsys):
+def test_every_job_is_offered_and_documented(capsys):
     with pytest.raises(SystemExit):
         main(["run", "--help"])
     assert set(all_jobs()) <= set(capsys.readouterr().out.split())
+    assert set(all_jobs()) <= set((Path(__file__).parents[1] / "docs" / "jobs.md").read_text().split("`"))

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from decimal import Decimal
+from random import Random
 
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from martline.orders.validation import ITEM_RULES, POSITIVE_QUANTITY
 from martline.sources.inputs import read_table
 from martline.sources.landing import ORDER_FILES
 from martline.sources.tables import ORDERS_RAW
+from tests import models
 from tests.builders import frame
 from tests.compare import assert_same_rows, plan_of, rows_of
 
@@ -54,6 +56,20 @@ def test_only_exactly_one_standard_json_value_is_well_formed_and_shapes_keep_tha
     assert_same_rows(judged, [(text, *[text in WELL_FORMED] * 3) for text in WELL_FORMED + MALFORMED])
 
 
+def test_randomly_damaged_texts_are_checked_and_shaped_as_python_reads_them(spark):
+    random, texts = Random(8), set()
+    while len(texts) < 20_000:
+        text = random.choice(['{"a": "x", "b": [10, ": ", {"a": -0.5e2}]}', '{"k\\": 1":1,"c":"\\\\","d":true}'])
+        for _ in range(random.randint(1, 3)):
+            at = random.randrange(len(text) + 1)
+            text = text[:at] + random.choice(["", '":', '"a"', *'"\\:,{}[] -.01ae']) + text[at + random.randrange(3) :]
+        texts.add(text)
+    found = rows_of(documents(spark, texts).select("raw_data", is_well_formed("raw_data"), shape_of("raw_data")))
+    for text, well_formed, shape in found:
+        assert well_formed == (models.parse(text) is not models.MALFORMED), text
+        assert list(models.walk(models.parse(shape))) == list(models.walk(models.parse(text))), text
+
+
 def test_absent_json_null_and_present_values_are_told_apart(spark):
     expected = [
         ('{"a": {"b": ""}}', False, False, ""),
