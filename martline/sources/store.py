@@ -92,7 +92,7 @@ class Store:
             has_updates = any(UPDATE in folder.edits for folder in edited)
             updated = [name for name in table.columns if has_updates and name not in table.keys]
             rows = overlay_edits(rows.where(is_edit(INSERT)), self.scan(table, edited, among), table.keys, updated)
-        return rows.drop(EDIT, MATCHED_ROWS)
+        return rows.select(*table.columns, VERSION)
 
     def journal(self, table: Table, since: int = 0) -> DataFrame:
         """The inserts, updates and deletes that make up the table, from the version ``since`` on."""

@@ -54,7 +54,7 @@ class OrderDedupe(StagedLoad):
         # Once the repeats are written their size is known, and the documents are not shuffled if they are few.
         repeats, _ = side_by_side(
             self.store.spark,
-            lambda: transaction.stage(_REPEATS, _days_with_repeats(sightings.union(recent))),
+            lambda: transaction.stage(_REPEATS, _days_with_repeats(sightings.unionByName(recent))),
             lambda: transaction.append(SEEN_DOCUMENTS, sightings),
         )
         judged = lookup(staged.rows.withColumn("day", F.to_date("load_time")), repeats.rows, ["fingerprint", "day"])

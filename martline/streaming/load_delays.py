@@ -57,7 +57,7 @@ class LoadDelays(StagedLoad):
         in_reach = earlier.where(F.col("event_time") >= moment(staged.totals["oldest"] - OVERDUE_AFTER))
         side_by_side(
             self.store.spark,
-            lambda: transaction.merge(LOAD_DELAYS, replacing_edits(rate_arrivals(events.union(in_reach)))),
+            lambda: transaction.merge(LOAD_DELAYS, replacing_edits(rate_arrivals(events.unionByName(in_reach)))),
             lambda: transaction.append(SEEN_FILE_EVENTS, events),
         )
 

@@ -105,6 +105,12 @@ def test_a_batch_narrows_the_scan_by_its_key_range_and_is_broadcast_only_if_smal
     assert "LessThanOrEqual(key,3)" in plan_of(for_large_batch) and "Broadcast" not in plan_of(for_large_batch)
 
 
+def test_narrowing_by_a_later_column_keeps_the_column_order(spark, store):
+    store.publish(LEFT, things(spark, (1, "a"), (2, "b")))
+    batch = scratch.materialize(things(spark, (3, "b")), **scratch.key_ranges("value"))
+    assert rows_of(store.read(LEFT, among=batch.key_filter("value"))) == [(2, "b")]
+
+
 def test_scratch_space_is_the_shared_folder_and_never_local_on_a_cluster():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=context)
