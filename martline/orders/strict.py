@@ -38,6 +38,8 @@ ACCEPTED_ITEMS = Table(
     "accepted_items",
     {"row_id": "bigint", "item_pos": "int", "order_id": "bigint", **{field.name: field.type for field in ITEM_FIELDS}},
 )
+# Every run replaces these dead letters, so they are kept apart from those of the loads.
+UNACCEPTED_RECORDS = DEAD_LETTERS._replace(name="unaccepted_records")
 
 
 def validate_strictly(store: Store, raw_orders: DataFrame) -> None:
@@ -55,7 +57,7 @@ def validate_strictly(store: Store, raw_orders: DataFrame) -> None:
     with store.transaction() as transaction:
         side_by_side(
             store.spark,
-            lambda: transaction.replace(DEAD_LETTERS, stack(rejects)),
+            lambda: transaction.replace(UNACCEPTED_RECORDS, stack(rejects)),
             lambda: transaction.replace(ACCEPTED_ORDERS, judged.where("accepted")),
             lambda: transaction.replace(ACCEPTED_ITEMS, explode_items(judged).where(passes(item_rules))),
         )

@@ -9,7 +9,7 @@ from martline.operators.changes import is_delete
 from martline.operators.keyed import stack
 from martline.operators.rules import Rule
 from martline.orders.documents import AMOUNT_FIELDS, once_per_document, parse_orders, read_orders
-from martline.orders.strict import ACCEPTED_ITEMS, ACCEPTED_ORDERS, validate_strictly
+from martline.orders.strict import ACCEPTED_ITEMS, ACCEPTED_ORDERS, UNACCEPTED_RECORDS, validate_strictly
 from martline.orders.validation import DEAD_LETTERS, DOCUMENT_RULES, ITEM_RULES, document_rejects, item_rejects
 from martline.sources.inputs import open_store, read_table, spread
 from martline.sources.tables import ORDER_CHANGES, ORDERS_RAW
@@ -42,7 +42,7 @@ def orders_strict_validation(spark: SparkSession, data_dir: str, store_dir: str
     store = open_store(spark, store_dir)
     validate_strictly(store, read_orders(spark, data_dir, ORDERS_RAW))
     accepted = stack([store.read(ACCEPTED_ITEMS), store.read(ACCEPTED_ORDERS)]).withColumn("outcome", F.lit("Accepted"))
-    rejected = store.read(DEAD_LETTERS).withColumnsRenamed({"source_id": "row_id", "error_message": "outcome"})
+    rejected = store.read(UNACCEPTED_RECORDS).withColumnsRenamed({"source_id": "row_id", "error_message": "outcome"})
     return stack([accepted, rejected]).select("row_id", "item_pos", "order_id", "outcome")
 
 

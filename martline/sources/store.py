@@ -11,7 +11,6 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from itertools import groupby
 from typing import Any, NamedTuple
 from uuid import uuid4
 
@@ -24,8 +23,9 @@ from martline.sources.files import Files
 from martline.sources.scratch import KeyFilter, Written, write_measured
 from martline.sources.tables import Table
 
-# The folders of this many batches are rewritten as one, so that a table loaded every minute stays quick to list.
+# The folders of this many small batches are rewritten as one, so that a table loaded every minute stays quick to list.
 BATCHES_PER_BUNDLE = 32
+SMALL_BATCH_ROWS = 1_000_000
 
 
 class Folder(NamedTuple):
@@ -34,7 +34,7 @@ class Folder(NamedTuple):
     path: str
     version: int = 0
     edits: Sequence[str] = ()
-    is_single_batch: bool = False
+    is_small: bool = False
 
 
 class Commit(NamedTuple):
@@ -111,11 +111,10 @@ class Store:
         stored = table._replace(types={**table.types, EDIT: "string", MATCHED_ROWS: "bigint", VERSION: "bigint"})
         if not folders:
             return stored.without_rows(self.spark)
-        # In one scan with the many small files of single batches, Spark would cut the large ones into fewer splits.
-        by_size = (list(alike) for _, alike in groupby(folders, lambda folder: folder.is_single_batch))
+        # In one scan with many small files, Spark would cut the large ones into fewer splits.
+        by_size = ([folder.path for folder in folders if folder.is_small == small] for small in (False, True))
         reader = self.spark.read.schema(stored.schema)
-        rows = stack(reader.parquet(*(folder.path for folder in alike)) for alike in by_size)
-        rows = rows.fillna({EDIT: INSERT, VERSION: 0})
+        rows = stack(reader.parquet(*paths) for paths in by_size if paths).fillna({EDIT: INSERT, VERSION: 0})
         return rows if among is None else among.narrow(rows)
 
     @contextmanager
@@ -183,25 +182,23 @@ class Transaction:
         return rows.withColumn(VERSION, F.lit(self.commit.version).cast("bigint"))
 
     def _write(self, table: Table, rows: DataFrame, **totals: Column) -> Written:
-        version = self.commit.version
         written = write_measured(self.store.spark, rows, self._new_path(table), **totals)
         folders = self.commit.folders.get(table.name, [])
         if written.count:
             edits = [kind for kind in (UPDATE, DELETE) if written.totals.get(kind)]
-            adds_to_older_rows = bool(folders) and folders[0].version < version
-            folders = [*folders, Folder(written.path, version, edits, is_single_batch=adds_to_older_rows)]
+            folders = [*folders, Folder(written.path, self.commit.version, edits, written.count < SMALL_BATCH_ROWS)]
         self._set(table, self._bundled(table, folders))
         return written
 
     def _bundled(self, table: Table, folders: list[Folder]) -> list[Folder]:
         """Rows and edits carry their version, so the folders of many batches can simply be concatenated."""
-        batches = [folder for folder in folders if folder.is_single_batch]
+        batches = [folder for folder in folders if folder.is_small]
         if len(batches) < BATCHES_PER_BUNDLE:
             return folders
         path = self._new_path(table)
         self.store.scan(table, batches).hint("rebalance").write.parquet(path)
         edits = sorted({kind for folder in batches for kind in folder.edits})
-        return [*(folder for folder in folders if folder not in batches), Folder(path, self.commit.version, edits)]
+        return [*(folder for folder in folders if not folder.is_small), Folder(path, self.commit.version, edits)]
 
     def _set(self, table: Table, folders: list[Folder]) -> None:
         self.commit.tables[table.name] = table

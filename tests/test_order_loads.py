@@ -10,16 +10,18 @@ from pyspark.errors import StreamingQueryException
 from martline.orders.loads import ORDERS_STAGING, OrdersLoad, load_orders, load_report
 from martline.orders.marts import MART_TABLES, as_one_batch
 from martline.orders.replay import RECOVERED_ORDERS, load_recovered_orders, replay_rejects
+from martline.orders.strict import UNACCEPTED_RECORDS
 from martline.orders.validation import DEAD_LETTERS
 from martline.plans.changes.feeds import pending_changes
 from martline.plans.marts.loads import orders_full_refresh, orders_scheduled_load
 from martline.plans.marts.recovery import orders_load_recovery
 from martline.plans.operations.runs import task_outages
+from martline.plans.rejects.validation import orders_strict_validation
 from martline.sources import scratch
 from martline.sources.inputs import open_store, read_table, stream_table
 from martline.sources.runlog import read_runs
 from martline.sources.store import Store
-from martline.sources.tables import MART_CUSTOMERS, MART_ORDER_ITEMS, MART_ORDERS, ORDER_CHANGES
+from martline.sources.tables import MART_CUSTOMERS, MART_ORDER_ITEMS, MART_ORDERS, ORDER_CHANGES, ORDERS_RAW
 from martline.streaming.load import UnconvertibleValueError
 from tests import models
 from tests.builders import NEW, NEW_HALF, REMOVAL, add_rows, frame, item, july, order, read_rows, write_tables
@@ -145,6 +147,17 @@ def test_dead_letters_are_mended_moved_and_loaded_once(spark, store):
     assert ("rejected_records", 0, 0, 0, 2) in rows_of(load_report(store))
 
 
+def test_strict_validation_stores_raw_json_with_reasons_and_leaves_the_loads_dead_letters(spark, tmp_path, store):
+    load_orders(store, feed(spark, change(1, order(None))))
+    documents = [order(1, items=[item(), item(2, qty=None)]), order(2, status=None, items=[])]
+    add_rows(tmp_path, ORDERS_RAW, [(row, document, july(1), None) for row, document in enumerate(documents)])
+    orders_strict_validation(spark, tmp_path, store.root)
+
+    stored = {row.error_message: json.loads(row.raw_row) for row in store.read(UNACCEPTED_RECORDS).collect()}
+    assert stored == {"Invalid quantity": item(2, qty=None), "Invalid status value": json.loads(documents[1])}
+    assert rows_of(store.read(DEAD_LETTERS).select("error_message")) == [("Missing order_id",)]
+
+
 def test_a_full_refresh_replaces_the_marts_in_one_commit_and_leaves_its_input_alone(spark, odd_dir, tmp_path):
     files_before = sorted(Path(odd_dir).rglob("*"))
     store = open_store(spark, tmp_path / "store", odd_dir, MART_TABLES)

@@ -71,6 +71,17 @@ def test_the_newest_commit_is_found_among_many(spark, store):
         assert Store(spark, store.root).latest().version == version
 
 
+def test_small_batches_are_bundled_with_their_versions_and_large_ones_are_not_rewritten(spark, store, monkeypatch):
+    monkeypatch.setattr("martline.sources.store.BATCHES_PER_BUNDLE", 2)
+    monkeypatch.setattr("martline.sources.store.SMALL_BATCH_ROWS", 2)
+    batches, paths = [[(1, "a")], [(2, "b"), (2, "b")], [(3, "c")]], []
+    for batch in batches:
+        with store.transaction() as transaction:
+            paths.append(transaction.append(LEFT, things(spark, *batch)).path)
+    assert unused_folders(store) == [paths[0], paths[2]]
+    assert {version: rows_of(rows) for version, rows in store.appends(LEFT, since=2)} == {2: batches[1], 3: batches[2]}
+
+
 def test_compaction_keeps_the_rows_and_frees_readers_of_the_join(spark, store):
     store.publish(LEFT, things(spark, (3, "c"), (1, "a"), (2, "b"), (1, "a")))
     with store.transaction() as transaction:
