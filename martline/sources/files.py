@@ -38,13 +38,13 @@ class Files:
         finally:
             stream.close()
 
-    def publish(self, name: str, text: str) -> None:
+    def publish(self, name: str, content: str | bytes) -> None:
         """Create a file that readers see either whole or not at all. An existing file is never replaced."""
         final = self._path(self.root, name)
         draft = self._path(final.getParent(), f".{uuid4().hex}.draft")
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if self._system.exists(final) or not self._system.rename(draft, final):
