@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martline.accounts.days import DAILY_EFFECTS, DailyBatch, close_days
 from martline.accounts.snapshots import ACCOUNT, ACCOUNT_FIELDS, parse_snapshots
 from martline.functions.variant import DOCUMENT
 from martline.operators.scd2 import open_versions, snapshot_edits
@@ -17,14 +16,11 @@ from martline.sources.upkeep import compact
 from martline.streaming.ingest import ACCOUNTS_TARGET, Ingest
 from martline.streaming.load import StagedLoad
 
-# The status that a call returns: this text, or the prefix followed by the error.
+# The status that a successful call returns.
 LOAD_COMPLETE = "SCD2 load complete"
-FAILED_PREFIX = "FAILED: "
 
 ACCOUNTS_STAGING = Table("accounts_staging", ACCOUNTS_RAW.types)
 
-_log = logging.getLogger(__name__)
-
 
 class AccountsLoad(StagedLoad):
     """Expires the current versions that a batch changes and opens new ones, in one commit.
@@ -49,7 +45,13 @@ class AccountsLoad(StagedLoad):
         return parse_snapshots(batch).withColumns(checks).drop(DOCUMENT.column)
 
     def apply(self, transaction: Transaction, staged: Written) -> None:
-        """Only the current versions of the batch's accounts are looked at."""
+        """Only the versions of the batch's accounts are looked at."""
+        if self.daily:
+            day = staged.totals["oldest"].date()
+            batch = DailyBatch(transaction, staged, day, self.ties, self.name)
+            is_late = batch.has_earlier_days and str(day) <= self.position(transaction).newest
+            return batch.load_again() if is_late else batch.load()
+        close_days(transaction)
         history = self.store.read(ACCOUNT_VERSIONS, among=staged.key_filter(ACCOUNT.key))
         transaction.merge(ACCOUNT_VERSIONS, snapshot_edits(history, staged.rows, ACCOUNT, self.ties))
 
@@ -72,6 +74,7 @@ class InitialAccountsLoad(AccountsLoad):
 
     def apply(self, transaction: Transaction, staged: Written) -> None:
         """There is no further target."""
+        close_days(transaction)
 
 
 class LandedAccountsLoad(AccountsLoad):
@@ -83,18 +86,27 @@ class LandedAccountsLoad(AccountsLoad):
 
 
 def account_flow(store: Store, strict: bool = False) -> Ingest:
-    """The whole way from landing folder to history, as one job: ``flow.follow(flow.lines(landing))``."""
+    """The whole way from landing folder to history, as one job: ``flow.keep_following(flow.lines(landing))``."""
     return Ingest(store, ACCOUNTS_TARGET, then=LandedAccountsLoad(store, daily=True, strict=strict))
 
 
 def load_accounts(store: Store, raw: DataFrame, daily: bool = False, strict: bool = False) -> str:
     """Apply the pending snapshots and return a status. A batch that fails changes nothing and stays pending."""
-    try:
-        AccountsLoad(store, daily, strict).catch_up(raw)
-    except Exception as error:
-        _log.warning("The accounts load into %s was rolled back: %s", store.root, error)
-        return f"{FAILED_PREFIX}{error}"
-    return LOAD_COMPLETE
+    return AccountsLoad(store, daily, strict).try_catch_up(raw, LOAD_COMPLETE)
+
+
+def history_journals(store: Store) -> dict[str, DataFrame]:
+    """The edits of the whole history and of its current versions, for ``martline.streaming.outcomes``."""
+    journal = store.journal(ACCOUNT_VERSIONS)
+    return {"total_versions": journal, "current_versions": journal.where("is_current")}
+
+
+def publish_history(store: Store, history: DataFrame) -> DataFrame:
+    """Replace the whole history, and return it as stored. Late snapshots are then applied on top of it."""
+    with store.transaction() as transaction:
+        close_days(transaction)
+        transaction.replace(ACCOUNT_VERSIONS, history)
+    return store.read(ACCOUNT_VERSIONS)
 
 
 def compact_history(store: Store) -> None:
@@ -103,3 +115,5 @@ def compact_history(store: Store) -> None:
     A load then skips all closed versions, and a lookup all files of other accounts.
     """
     compact(store, ACCOUNT_VERSIONS, order=[ACCOUNT.key, "valid_from"], apart=F.col("is_current"))
+    if store.latest().folders.get(DAILY_EFFECTS.name):
+        compact(store, DAILY_EFFECTS, order=["day", ACCOUNT.key])

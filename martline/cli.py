@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 from argparse import SUPPRESS, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,15 +25,16 @@ from martline.sources.tables import ACCOUNT_VERSIONS, ACCOUNTS_RAW, MART_CUSTOME
 from martline.sources.upkeep import compact, edited_tables, unused_folders
 from martline.streaming.ingest import ACCOUNTS_TARGET, CATCH_UP, ORDERS_TARGET, Ingest, ingest_files
 from martline.streaming.load import EVERY_MINUTE, StreamLoad
+from martline.streaming.status import flow_status
 
 _TARGETS = {target.name: target for target in (ORDERS_TARGET, ACCOUNTS_TARGET)}
-_PARSERS = {int: int, str: str, date: date.fromisoformat, datetime: datetime.fromisoformat}
+_FLOWS = {ORDERS_TARGET.name: order_flow, ACCOUNTS_TARGET.name: account_flow}
+_PARSERS = {int: int, float: float, str: str, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
 def _flow(spark: SparkSession, options: Namespace) -> None:
     """Ingest landed files and load them into the marts or the account history."""
-    make_flow = order_flow if options.subject == "orders" else account_flow
-    flow = make_flow(Store(spark, options.store), options.strict)
+    flow = _FLOWS[options.subject](Store(spark, options.store), options.strict)
     _keep_loading(flow, flow.lines(_landing(options), options.max_bytes), options)
 
 
@@ -49,6 +50,11 @@ def _files(spark: SparkSession, options: Namespace) -> None:
     _deliver(ingest.pending(_landing(options).files(spark)), options)
 
 
+def _status(spark: SparkSession, options: Namespace) -> None:
+    """Show how far a flow's ingest and load have got, whether it is running or not."""
+    _deliver(flow_status([_FLOWS[options.subject](Store(spark, options.store))], _landing(options)), options)
+
+
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Follow the order change feed, or the raw account snapshots, of a data folder."""
     if options.subject == "orders":
@@ -104,11 +110,17 @@ def _landing(options: Namespace) -> Landing:
     return Landing(options.landing, options.partitioned)
 
 
+def _interval(text: str) -> timedelta:
+    """A length of time, written like "30 seconds" or "1 minute"."""
+    number, unit = text.split()
+    return timedelta(**{unit.removesuffix("s") + "s": float(number)})
+
+
 def _keep_loading(load: StreamLoad, stream: DataFrame, options: Namespace) -> None:
     if options.once:
         load.drain(stream)
     else:
-        load.follow(stream, options.every).awaitTermination()
+        load.keep_following(stream, options.every)
 
 
 def _deliver(result: DataFrame, options: Namespace) -> None:
@@ -147,7 +159,7 @@ def _backlog_options(parser: ArgumentParser) -> None:
 
 def _schedule_options(parser: ArgumentParser) -> None:
     parser.add_argument("--strict", action="store_true", help="fail a batch that has an unconvertible value")
-    parser.add_argument("--every", default=EVERY_MINUTE, help="how often to look for new data (default: %(default)s)")
+    parser.add_argument("--every", type=_interval, default=EVERY_MINUTE, help='the schedule (default: "1 minute")')
     parser.add_argument("--once", action="store_true", help="load what is there now, and exit")
 
 
@@ -190,6 +202,7 @@ def build_parser() -> ArgumentParser:
     command("flow", _flow, _subject_options, _landing_options, _backlog_options, _schedule_options)
     command("catch-up", _catch_up, _subject_options, _landing_options, _backlog_options)
     command("files", _files, _subject_options, _landing_options, _result_options)
+    command("status", _status, _subject_options, _landing_options, _result_options)
     command("load", _load, _subject_options, _data_options, _schedule_options)
     command("replay", _replay, _store_options)
     command("correct", _correct, _store_options).add_argument("query", help="a null raw_data removes the row")

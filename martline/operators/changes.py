@@ -127,6 +127,14 @@ def replay_changes(base: DataFrame, changes: DataFrame, keys: Sequence[str], seq
     return stack([untouched, last.where(is_insert()).drop(ACTION)])
 
 
+def rewind_changes(table: DataFrame, changes: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
+    """A table as it was before the changes that it has been through: each changed row as its first change found it."""
+    first_found = F.min_by(F.when(is_delete(), F.struct(*table.columns)), sequence).alias("found")
+    changed = changes.where(is_insert() | is_delete()).groupBy(*keys).agg(first_found)
+    untouched = lookup(table, changed.select(*keys), keys, "left_anti")
+    return untouched.union(changed.where("found IS NOT NULL").select("found.*"))
+
+
 def pair_updates(changes: DataFrame, ordering: Ordering, values: Sequence[str]) -> DataFrame:
     """The new half of each update, with the ``values`` of its old half in the struct ``old``.
 

@@ -23,7 +23,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martline.functions.logic import all_present
+from martline.functions.logic import all_present, is_true
 from martline.operators.changes import ACTION, alters_row, can_act, is_insert, is_new_half, is_removal
 from martline.operators.keyed import latest_per_key, lookup, stack
 
@@ -122,19 +122,29 @@ def sequential_edits(target: DataFrame, changes: DataFrame, keys: Sequence[str],
 def first_arrival_edits(target: DataFrame, rows: DataFrame, keys: Sequence[str], batch: str) -> DataFrame:
     """The effect of merging any number of insert-only batches in the order of ``batch``, in one pass.
 
-    A key that the target lacks gets all its rows from the first batch that has it, and none from later ones.
+    A key that the target lacks gets all its rows from the first batch that has it, and none from later ones. If the
+    target has the column ``batch`` too, the batches may come in parts and in any order: more rows of the batch that
+    added a key join it, and those of an earlier one replace it. A null there means before all batches.
     """
-    has_key = all_present(keys)
-    sightings = stack([rows.select(*keys, batch), target.select(*keys, F.lit(True).alias("_known"))]).where(has_key)
+    held_since = F.col(batch) if batch in target.columns else F.lit(None).cast(rows.schema[batch].dataType)
+    held = target.select(*keys, F.struct(held_since.alias("since")).alias("_held"))
     # Only keys that turn some rows away are joined back, and in a feed of new rows they are few.
     contested = (
-        sightings.groupBy(*keys)
-        .agg(F.min(batch).alias("_first"), F.max(batch).alias("_last"), F.bool_or("_known").alias("_known"))
-        .where("_known OR _first < _last")
+        stack([rows.select(*keys, batch), held])
+        .where(all_present(keys))
+        .groupBy(*keys)
+        .agg(
+            F.min(batch).alias("_first"),
+            F.max(batch).alias("_last"),
+            F.count("_held").alias(MATCHED_ROWS),
+            F.when(F.count("_held") == F.count("_held.since"), F.min("_held.since")).alias("_since"),
+        )
+        .where(f"{MATCHED_ROWS} > 0 OR _first < _last")
     )
-    is_first = F.isnull("_first") | (F.col(batch) == F.col("_first"))
-    added = lookup(rows, contested, keys).where(F.isnull("_known") & is_first)
-    return as_edits(added.select(*target.columns), INSERT)
+    wins = (F.col(batch) == F.col("_first")) & F.expr(f"{MATCHED_ROWS} = 0 OR _first <= _since")
+    added = lookup(rows, contested, keys).where(F.isnull("_first") | wins)
+    replaced = contested.where("_first < _since").select(*keys, F.lit(DELETE).alias(EDIT), MATCHED_ROWS)
+    return stack([as_edits(added.select(*target.columns), INSERT), replaced])
 
 
 def upsert_edits(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -144,8 +154,14 @@ def upsert_edits(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> Dat
     return matched.select(*target.columns, kind.alias(EDIT), MATCHED_ROWS)
 
 
-def overlay_edits(rows: DataFrame, edits: DataFrame, keys: Sequence[str], updated: Sequence[str]) -> DataFrame:
-    """Drop the rows that a later version deletes, and overwrite the ``updated`` columns of those it updates."""
+def overlay_edits(
+    rows: DataFrame, edits: DataFrame, keys: Sequence[str], updated: Sequence[str], updates_apart: bool = False
+) -> DataFrame:
+    """Drop the rows that a later version deletes, and overwrite the ``updated`` columns of those it updates.
+
+    With ``updates_apart``, the overwritten rows come from a second scan, of the keys alone. All others then keep their
+    stored columns, so Spark can push any filter down to them.
+    """
     version = F.col(VERSION)
     verdicts = [F.max(F.when(is_edit(DELETE), version)).alias("_deleted_in")]
     if updated:
@@ -153,9 +169,14 @@ def overlay_edits(rows: DataFrame, edits: DataFrame, keys: Sequence[str], update
     newest = edits.where(~is_edit(INSERT)).groupBy(*keys).agg(*verdicts)
     kept = lookup(rows, newest, keys).where(F.isnull("_deleted_in") | (F.col("_deleted_in") <= version))
     if updated:
-        is_overwritten = F.col("_update")[VERSION] > version
-        values = F.when(is_overwritten, F.col("_update")).otherwise(F.struct(VERSION, *updated))
-        kept = kept.withColumns({name: values[name] for name in updated})
+        update = F.col("_update")
+        is_overwritten = update[VERSION] > version
+        if updates_apart:
+            overwritten = kept.where(is_overwritten).withColumns({name: update[name] for name in updated})
+            kept = kept.where(~is_true(is_overwritten)).union(overwritten)
+        else:
+            values = F.when(is_overwritten, update).otherwise(F.struct(VERSION, *updated))
+            kept = kept.withColumns({name: values[name] for name in updated})
     return kept.drop("_deleted_in", "_update")
 
 

@@ -84,8 +84,13 @@ def snapshot_edits(history: DataFrame, snapshots: DataFrame, dimension: Dimensio
     An expiry deletes the current row and inserts the closed one. The edits are to be applied by the key,
     ``is_current`` and the tracked attributes, since current versions that agree in these always expire together.
     """
+    return version_edits(history, latest_snapshots(snapshots, dimension, ties), dimension, snapshots)
+
+
+def version_edits(history: DataFrame, latest: DataFrame, dimension: Dimension, snapshots: DataFrame) -> DataFrame:
+    """``snapshot_edits`` for a caller that has the ``latest_snapshots``. Of ``snapshots``, only keyless ones count."""
     as_struct = F.struct(*dimension.snapshot_columns).alias("snapshot")
-    latest = latest_snapshots(snapshots, dimension, ties).select(dimension.key, as_struct)
+    latest = latest.select(dimension.key, as_struct)
     keyless = snapshots.where(F.isnull(dimension.key)).select(as_struct)
 
     snapshot, expired = F.col("snapshot"), F.col("expired")

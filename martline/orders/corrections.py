@@ -1,43 +1,73 @@
-"""Overwriting and removing raw orders. Each correction is recorded in the change feed, which takes it to the marts."""
+"""Overwriting and removing raw orders, also while the order flow runs.
+
+Each correction is committed together with its rows in the store's change feed, which also carries the landed orders.
+It is pending there until the flow's load takes it to the marts, with its next file or at ``Ingest.pass_on``.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martline.functions.clock import utc_now
+from martline.functions.variant import DOCUMENT
 from martline.operators.changes import alters_row, is_insert, table_changes
 from martline.operators.merge import DELETE, UPDATE, as_edits
-from martline.orders.loads import OrdersLoad
+from martline.orders.documents import parse_orders
+from martline.orders.loads import order_flow
+from martline.sources.inputs import spread
 from martline.sources.scratch import key_ranges, materialize
-from martline.sources.store import Store
+from martline.sources.store import Store, despite_other_writers
 from martline.sources.tables import ORDER_CHANGES
 from martline.streaming.ingest import ORDERS_TARGET
 
-_NEXT_CHANGE_ID = "order_changes.next_id"
 
+def correct_raw_orders(store: Store, corrections: DataFrame) -> None:
+    """Give the raw rows named by ``row_id`` a new ``raw_data``, or remove them where that is null, and load the marts.
 
-def _changes_for(store: Store, corrections: DataFrame) -> DataFrame:
+    Unknown rows and unchanged texts are ignored.
+    """
     only_text = F.when(F.count("*") == 1, F.max("raw_data")).otherwise(F.raise_error("A row is corrected twice"))
     texts = corrections.groupBy("row_id").agg(only_text.cast("string").alias("corrected"))
     wanted = materialize(texts, **key_ranges("row_id"))
-    old = materialize(store.read(ORDERS_TARGET.raw, among=wanted.key_filter("row_id")).join(wanted.rows, "row_id")).rows
-    new = old.where("corrected IS NOT NULL").withColumn("raw_data", F.col("corrected"))
-    return table_changes(old, new.drop("corrected"), ["row_id"])
+    _edit(store, lambda: store.read(ORDERS_TARGET.raw, among=wanted.key_filter("row_id")).join(wanted.rows, "row_id"))
+    order_flow(store).pass_on()
 
 
-def correct_raw_orders(store: Store, corrections: DataFrame) -> None:
-    """Give the raw rows named by ``row_id`` a new ``raw_data``, or remove them where that is null, and load the marts.
+def remove_raw_orders(store: Store, condition: Column) -> None:
+    """Remove the raw rows that meet a condition on their columns and on the fields of their orders."""
+    _edit_where(store, condition, F.lit(None).cast("string"))
 
-    The raw table and its change feed are committed together. Unknown rows and unchanged texts are ignored.
-    """
-    with store.transaction() as transaction:
-        first_id = transaction.positions.get(_NEXT_CHANGE_ID, 0)
-        stamps = {"change_id": first_id + 2 * F.col("row_id") + is_insert().cast("int"), "changed_at": utc_now()}
-        changes = materialize(_changes_for(store, corrections).withColumns(stamps), last_id=F.max("change_id"))
-        if changes.count:
-            kind = F.when(is_insert(), UPDATE).otherwise(DELETE)
-            transaction.merge(ORDERS_TARGET.raw, as_edits(changes.rows.where(alters_row()), kind))
-            transaction.append(ORDER_CHANGES, changes.rows)
-            transaction.positions[_NEXT_CHANGE_ID] = changes.totals["last_id"] + 1
-    OrdersLoad(store).catch_up(store.read(ORDER_CHANGES))
+
+def update_raw_orders(store: Store, condition: Column, **members: Column) -> None:
+    """Set top-level ``members`` in the documents of the raw rows that meet a condition."""
+    _edit_where(store, condition & DOCUMENT.is_object(), F.to_json(DOCUMENT.with_members(**members)))
+
+
+def _edit_where(store: Store, condition: Column, corrected: Column) -> None:
+    def chosen_rows() -> DataFrame:
+        orders = parse_orders(spread(store.read(ORDERS_TARGET.raw)))
+        return orders.where(condition).select(*ORDERS_TARGET.raw.columns, corrected.alias("corrected"))
+
+    _edit(store, chosen_rows)
+
+
+def _edit(store: Store, chosen_rows: Callable[[], DataFrame]) -> None:
+    """``chosen_rows`` gives raw rows with their ``corrected`` text. It is asked again if the flow commits first."""
+
+    def attempt() -> None:
+        with store.transaction() as transaction:
+            old = materialize(chosen_rows()).rows
+            new = old.where("corrected IS NOT NULL").withColumn("raw_data", F.col("corrected")).drop("corrected")
+            first_id = transaction.positions.get(ORDERS_TARGET.last_change_id, 0) + 1
+            stamps = {"change_id": first_id + 2 * F.col("row_id") + is_insert().cast("int"), "changed_at": utc_now()}
+            changes = materialize(table_changes(old, new, ["row_id"]).withColumns(stamps), last_id=F.max("change_id"))
+            if changes.count:
+                kind = F.when(is_insert(), UPDATE).otherwise(DELETE)
+                transaction.merge(ORDERS_TARGET.raw, as_edits(changes.rows.where(alters_row()), kind))
+                transaction.append(ORDER_CHANGES, changes.rows)
+                transaction.positions[ORDERS_TARGET.last_change_id] = changes.totals["last_id"]
+
+    despite_other_writers(attempt)

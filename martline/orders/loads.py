@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martline.concurrency import side_by_side
 from martline.functions.variant import DOCUMENT
-from martline.operators.changes import METADATA, as_new_rows, can_act, is_delete, is_old_half
+from martline.operators.changes import METADATA, can_act, is_delete, is_old_half
 from martline.operators.keyed import latest_per_key, stack
 from martline.operators.merge import DELETE, INSERT, MATCHED_ROWS, UPDATE, VERSION, batch_edits, is_edit, upsert_edits
 from martline.orders.documents import ORDER_COLUMNS, conversion_error, parse_orders
@@ -25,11 +25,13 @@ from martline.orders.marts import (
     one_by_one,
 )
 from martline.orders.validation import DEAD_LETTERS, document_rejects, has_failing_item, item_rejects
+from martline.sources.inputs import spread
 from martline.sources.scratch import Written, key_ranges, materialize
 from martline.sources.store import Store, Transaction
 from martline.sources.tables import ORDER_CHANGES, Table
 from martline.streaming.ingest import ORDERS_TARGET, Ingest
 from martline.streaming.load import StagedLoad
+from martline.streaming.position import Consumed
 
 # The status that a successful call returns.
 LOAD_COMPLETE = "Load complete"
@@ -59,40 +61,57 @@ class OrdersLoad(StagedLoad):
     def parse(self, batch: DataFrame) -> DataFrame:
         """Documents are staged with their typed fields, so that no mart parses them again."""
         checks = {"conversion_error": conversion_error()} if self.strict else {}
-        return parse_orders(batch, only_if=~is_old_half()).withColumns(checks).drop(DOCUMENT.column)
+        return parse_orders(batch, only_if=self.strict or ~is_old_half()).withColumns(checks).drop(DOCUMENT.column)
 
     def apply(self, transaction: Transaction, staged: Written) -> None:
         """Merge what passes, and dead-letter what fails."""
         changes = staged.rows
 
-        def merge_into(mart: Mart) -> None:
-            transaction.merge(mart.table, self.merge(mart, mart.read_for(self.store, staged), changes))
-
         def reject() -> None:
             arrivals = changes.where(~is_delete())
             items = item_rejects(arrivals.where(has_failing_item()), "change_id")
             transaction.append(DEAD_LETTERS, document_rejects(arrivals, "change_id").union(items).hint("rebalance"))
 
-        side_by_side(self.store.spark, *(partial(merge_into, mart) for mart in MARTS), reject)
+        side_by_side(self.store.spark, *(partial(self.merge_into, mart, transaction, staged) for mart in MARTS), reject)
+
+    def merge_into(self, mart: Mart, transaction: Transaction, staged: Written) -> None:
+        """Write the edits of one mart."""
+        transaction.merge(mart.table, self.merge(mart, mart.read_for(self.store, staged), staged.rows))
+
+
+class RelayedOrdersLoad(OrdersLoad):
+    """The orders load for the relayed feed, whose change ids have nothing to do with those of any other."""
+
+    name = "load_relayed_orders"
 
 
 class LandedOrdersLoad(OrdersLoad):
-    """The orders load for newly ingested raw rows. They are all inserts, and those that landed together are a batch."""
+    """The orders load for the change feed of the store's own raw table: landed rows, updates and removals.
+
+    Changes take effect one by one. With ``group_arrivals``, new rows that landed together are one batch instead.
+    """
 
     name = "load_landed_orders"
 
-    def __init__(self, store: Store, strict: bool = False) -> None:
-        super().__init__(store, by_arrival, strict=strict)
+    def __init__(self, store: Store, strict: bool = False, group_arrivals: bool = True) -> None:
+        super().__init__(store, one_by_one, strict=strict)
+        self.group_arrivals = group_arrivals
 
-    def parse(self, batch: DataFrame) -> DataFrame:
-        """Present the raw rows as changes."""
-        rows = batch.selectExpr("row_id AS change_id", "row_id", "landed_at AS changed_at", "raw_data")
-        return super().parse(as_new_rows(rows))
+    def totals(self) -> dict[str, Column]:
+        """A commit of the feed holds either landed rows or a correction, and only corrections have deletes."""
+        return {**super().totals(), "is_correction": F.bool_or(is_delete())}
+
+    def merge_into(self, mart: Mart, transaction: Transaction, staged: Written) -> None:
+        """Rows keep the time at which they landed, so that the rest of their arrival can still join them."""
+        if staged.totals["is_correction"] or not self.group_arrivals:
+            return super().merge_into(mart, transaction, staged)
+        target = self.store.read(mart.with_arrivals, among=staged.key_filter(mart.leading_key))
+        transaction.merge(mart.with_arrivals, by_arrival(mart, target, staged.rows))
 
 
-def order_flow(store: Store, strict: bool = False) -> Ingest:
-    """The whole way from landing folder to marts, as one job: ``flow.follow(flow.lines(landing))``."""
-    return Ingest(store, ORDERS_TARGET, then=LandedOrdersLoad(store, strict))
+def order_flow(store: Store, strict: bool = False, group_arrivals: bool = True) -> Ingest:
+    """The whole way from landing folder to marts, as one job: ``flow.keep_following(flow.lines(landing))``."""
+    return Ingest(store, ORDERS_TARGET, then=LandedOrdersLoad(store, strict, group_arrivals))
 
 
 def load_orders(store: Store, changes: DataFrame, strict: bool = False) -> str:
@@ -118,14 +137,21 @@ def load_report(store: Store) -> DataFrame:
     return stack(store.journal(table).select(F.lit(name).alias("target"), *counts) for name, table in tables.items())
 
 
-def merge_mart(store: Store, mart: Mart, changes: DataFrame) -> None:
-    """Merge parsed changes into one mart alone, as one batch and one commit."""
-    acting = mart.batch_rows(changes.where(can_act()))
-    source = materialize(acting.select(*mart.table.columns, *METADATA, *mart.sequence), **key_ranges(mart.leading_key))
-    edits = batch_edits(mart.read_for(store, source), source.rows, mart.table.keys, mart.sequence)
-    with store.transaction() as transaction:
+def merge_mart(store: Store, mart: Mart, feed: DataFrame) -> None:
+    """Merge the changes that no earlier call has merged into one mart alone, as one batch and one commit."""
+    consumed = Consumed(store, f"merge_{mart.name}", "change_id")
+
+    def merge() -> None:
+        acting = mart.batch_rows(parse_orders(spread(changes.where(can_act()))))
+        needed = acting.select(*mart.table.columns, *METADATA, *mart.sequence)
+        source = materialize(needed, **key_ranges(mart.leading_key))
+        edits = batch_edits(mart.read_for(store, source), source.rows, mart.table.keys, mart.sequence)
         transaction.merge(mart.table, edits)
 
+    with store.transaction() as transaction:
+        changes = consumed.pending(feed)
+        side_by_side(store.spark, merge, lambda: consumed.add(transaction, changes))
+
 
 def latest_rows(mart: Mart, raw_orders: DataFrame, *extra: str) -> DataFrame:
     """Per key of the orders or customers mart, the latest of the parsed raw orders that pass its rules."""

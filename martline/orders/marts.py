@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martline.operators.changes import METADATA
-from martline.operators.keyed import stack
+from martline.operators.keyed import lookup, stack
 from martline.operators.merge import batch_edits, first_arrival_edits, sequential_edits
 from martline.operators.rules import Rule, passes
 from martline.orders.documents import explode_items
@@ -33,6 +33,11 @@ class Mart:
     per_item: bool = False
     distinct: bool = False
 
+    @property
+    def with_arrivals(self) -> Table:
+        """The table with the time at which each row landed. It is null for rows that came or changed another way."""
+        return self.table._replace(types={**self.table.types, "landed_at": "timestamp_ntz"})
+
     @property
     def leading_key(self) -> str:
         """The key column that the mart is sorted and narrowed by."""
@@ -81,11 +86,16 @@ def one_by_one(mart: Mart, target: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def by_arrival(mart: Mart, target: DataFrame, changes: DataFrame) -> DataFrame:
-    """For feeds of new rows only: those that arrived together are one batch, and an earlier batch wins a key."""
-    rows = mart.rows(changes).select(*mart.table.columns, "changed_at")
+    """For feeds of new rows only: those that arrived together are one batch, and an earlier batch wins a key.
+
+    If the target is read ``with_arrivals``, it does not matter where the feed is cut or in what order its parts come.
+    """
+    rows = mart.rows(changes).select(*mart.table.columns, F.col("changed_at").alias("landed_at"))
     if mart.distinct:
-        rows = rows.groupBy(*mart.table.columns).agg(F.min("changed_at").alias("changed_at"))
-    return first_arrival_edits(target, rows, mart.table.keys, "changed_at")
+        rows = rows.groupBy(*mart.table.columns).agg(F.min("landed_at").alias("landed_at"))
+        if "landed_at" in target.columns:
+            rows = lookup(rows, target.where("landed_at IS NOT NULL"), rows.columns, "left_anti")
+    return first_arrival_edits(target, rows, mart.table.keys, "landed_at")
 
 
 def stacked_marts(store: Store) -> DataFrame:

@@ -11,9 +11,10 @@ from martline.accounts.snapshots import ACCOUNT, read_snapshots
 from martline.functions.clock import moment
 from martline.operators.changes import METADATA, collapse_changes, replay_changes, successive_changes
 from martline.orders.documents import parse_orders
-from martline.orders.loads import OrdersLoad
-from martline.sources.inputs import open_store, read_table, spread
-from martline.sources.tables import ACCOUNTS_RAW, ORDER_CHANGES, ORDERS_RAW, Table
+from martline.orders.loads import LandedOrdersLoad, OrdersLoad
+from martline.sources.inputs import open_store, raw_orders_before_feed, read_table
+from martline.sources.store import Store
+from martline.sources.tables import ACCOUNTS_RAW, ORDER_CHANGES, Table
 
 RESTORED_ORDERS_RAW = Table(
     "restored_orders_raw", {"row_id": "bigint", "raw_data": "string", "last_change_id": "bigint"}
@@ -38,14 +39,22 @@ def account_extract_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_changes(
     spark: SparkSession, data_dir: str, read_until: datetime = datetime(2026, 7, 15), store_dir: str | None = None
 ) -> DataFrame:
-    """The changes that the orders load of a store has yet to read. Looking at them consumes nothing.
+    """The changes that an orders load has yet to read. Looking at them changes nothing in any store that is given.
 
-    In a new store, the load is taken to have read everything before ``read_until``.
+    The load is that of ``store_dir``, or the order flow if ``data_dir`` is its store. With neither, a new load is set
+    up in scratch space that has read the changes before ``read_until``.
     """
-    load = OrdersLoad(open_store(spark, store_dir))
-    load.start_at(read_until)
-    pending = load.pending(read_table(spark, data_dir, ORDER_CHANGES))
-    return parse_orders(spread(pending)).select("change_id", "row_id", "changed_at", *METADATA, "order_id")
+    changes = read_table(spark, data_dir, ORDER_CHANGES)
+    source, store = Store(spark, data_dir), Store(spark, store_dir or data_dir)
+    if store.root == source.root and source.latest().version:
+        load = LandedOrdersLoad(store)
+    elif store_dir:
+        load = OrdersLoad(store)
+    else:
+        load = OrdersLoad(open_store(spark, None))
+        load.skip(changes.where(F.col("changed_at") < moment(read_until)))
+    pending = load.pending(changes)
+    return parse_orders(pending).select("change_id", "row_id", "changed_at", *METADATA, "order_id")
 
 
 def net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +66,7 @@ def raw_orders_as_of(
     spark: SparkSession, data_dir: str, time: datetime = datetime(2026, 7, 13), store_dir: str | None = None
 ) -> DataFrame:
     """Restore the raw order table as it stood at ``time``, from its base and its change log, as a table of its own."""
-    base = read_table(spark, data_dir, ORDERS_RAW).select("row_id", "raw_data")
+    base = raw_orders_before_feed(spark, data_dir)
     changes = read_table(spark, data_dir, ORDER_CHANGES).where(F.col("changed_at") <= moment(time))
     restored = replay_changes(base, changes, ["row_id"], "change_id").withColumnRenamed("change_id", "last_change_id")
     return open_store(spark, store_dir).publish(RESTORED_ORDERS_RAW, restored)

@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from martline.accounts.loads import FAILED_PREFIX, LOAD_COMPLETE, AccountsLoad, InitialAccountsLoad, load_accounts
+from martline.accounts.loads import LOAD_COMPLETE, AccountsLoad, InitialAccountsLoad, history_journals, load_accounts
 from martline.accounts.snapshots import ACCOUNT, read_snapshots
-from martline.operators.merge import DELETE, VERSION, is_edit
 from martline.operators.scd2 import latest_snapshots, preview_snapshots
 from martline.sources.inputs import open_store, read_table, stream_table
-from martline.sources.runlog import FAILED, SUCCEEDED, read_runs
-from martline.sources.store import Store
 from martline.sources.tables import ACCOUNT_VERSIONS, ACCOUNTS_RAW
+from martline.streaming.outcomes import daily_outcomes
 
 
 def accounts_initial_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -47,44 +44,9 @@ def accounts_load_rollback(spark: SparkSession, data_dir: str, store_dir: str |
     A failed day changes nothing and is offered again by the next run on the same ``store_dir``.
     """
     store = open_store(spark, store_dir, data_dir, [ACCOUNT_VERSIONS])
-    raw = read_table(spark, data_dir, ACCOUNTS_RAW)
-    load_accounts(store, raw, daily=True, strict=True)
-    return _daily_outcomes(store, raw)
-
-
-def _daily_outcomes(store: Store, raw: DataFrame) -> DataFrame:
-    """Per day of raw snapshots, how its last attempt ended and how many versions the stored history had afterwards."""
-    load = F.lit(AccountsLoad.name).alias("name")
-    days = raw.groupBy(load, F.to_date("load_time").alias("batch_date")).agg(F.count("*").alias("staged_rows"))
-    last_runs = (
-        read_runs(store)
-        .groupBy("name", "batch_date")
-        .agg(F.max_by(F.struct("state", "error_message", "version"), "run_id").alias("run"))
-        .select("name", "batch_date", "run.*")
-    )
-    sign = F.when(is_edit(DELETE), -1).otherwise(1)
-    growth = (
-        store.journal(ACCOUNT_VERSIONS)
-        .groupBy(load, F.col(VERSION).alias("version"))
-        .agg(F.sum(sign).alias("total"), F.sum(F.when(F.col("is_current"), sign)).alias("current"))
-    )
-    # One row per commit or day. Days that committed nothing come last, and so show the table as it is now.
-    so_far = Window.partitionBy("name").orderBy(F.asc_nulls_last("version"))
-    succeeded, failed = F.col("state") == SUCCEEDED, F.col("state") == FAILED
-    error = F.concat(F.lit(FAILED_PREFIX), "error_message")
-    return (
-        days.join(last_runs, ["name", "batch_date"], "left")
-        .join(growth, ["name", "version"], "full")
-        .select(
-            "batch_date",
-            F.when(succeeded, "COMPLETE").when(failed, "FAILED").otherwise("WAITING").alias("outcome"),
-            "staged_rows",
-            F.zeroifnull(F.sum("total").over(so_far)).alias("total_versions"),
-            F.zeroifnull(F.sum("current").over(so_far)).alias("current_versions"),
-            F.when(succeeded, LOAD_COMPLETE).when(failed, error).alias("message"),
-        )
-        .where("batch_date IS NOT NULL")
-    )
+    load, raw = AccountsLoad(store, daily=True, strict=True), read_table(spark, data_dir, ACCOUNTS_RAW)
+    load.try_catch_up(raw, LOAD_COMPLETE)
+    return daily_outcomes(load, raw, LOAD_COMPLETE, **history_journals(store))
 
 
 def accounts_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:

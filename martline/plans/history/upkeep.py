@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martline.accounts.loads import compact_history
+from martline.accounts.loads import compact_history, publish_history
 from martline.accounts.snapshots import ACCOUNT, read_snapshots
 from martline.functions.logic import all_present, nulls_last
 from martline.operators.scd2 import Dimension, audit_history, build_history, splice_snapshots
@@ -28,7 +28,7 @@ def _complete_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def accounts_history_rebuild(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Build the account history from the whole log of complete snapshots, in business-time order."""
     history = build_history(_complete_snapshots(spark, data_dir), ACCOUNT, ties=["row_id"])
-    return open_store(spark, store_dir).publish(ACCOUNT_VERSIONS, history)
+    return publish_history(open_store(spark, store_dir), history)
 
 
 def customer_history(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -46,14 +46,14 @@ def history_repair(spark: SparkSession, data_dir: str, store_dir: str | None = N
     """Rebuild a damaged history from its own versions, so that each account has one unbroken chain."""
     store = open_store(spark, store_dir, data_dir, [ACCOUNT_VERSIONS])
     ties = [nulls_last("valid_to"), "balance", "status", "branch", "customer_id", "account_type"]
-    return store.publish(ACCOUNT_VERSIONS, build_history(store.read(ACCOUNT_VERSIONS), ACCOUNT, ties))
+    return publish_history(store, build_history(store.read(ACCOUNT_VERSIONS), ACCOUNT, ties))
 
 
 def history_late_snapshots(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Splice late snapshots into the closed versions they fall in, where the load would make negative intervals."""
     store = open_store(spark, store_dir, data_dir, [ACCOUNT_VERSIONS])
     history, snapshots = store.read(ACCOUNT_VERSIONS), _complete_snapshots(spark, data_dir)
-    return store.publish(ACCOUNT_VERSIONS, splice_snapshots(history, snapshots, ACCOUNT, ties=["row_id"]))
+    return publish_history(store, splice_snapshots(history, snapshots, ACCOUNT, ties=["row_id"]))
 
 
 def history_compaction(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

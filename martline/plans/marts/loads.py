@@ -11,7 +11,8 @@ from martline.orders.corrections import correct_raw_orders
 from martline.orders.documents import read_orders
 from martline.orders.loads import OrdersLoad, load_orders, load_report, merge_mart, refresh_marts, upsert_customers
 from martline.orders.marts import CUSTOMERS, MART_TABLES, ORDER_ITEMS, ORDERS, Mart, stacked_marts
-from martline.orders.validation import STATUSES
+from martline.orders.trial import try_rules
+from martline.orders.validation import DOCUMENT_RULES, STATUSES
 from martline.sources.inputs import open_store, read_table, stream_table
 from martline.sources.tables import MART_CUSTOMERS, ORDER_CHANGES, ORDERS_RAW, REJECTED_RECORDS
 
@@ -35,7 +36,7 @@ def orders_scheduled_load(spark: SparkSession, data_dir: str, store_dir: str | N
 
 def _merged(mart: Mart, spark: SparkSession, data_dir: str, store_dir: str | None) -> DataFrame:
     store = open_store(spark, store_dir, data_dir, [mart.table])
-    merge_mart(store, mart, read_orders(spark, data_dir, ORDER_CHANGES))
+    merge_mart(store, mart, read_table(spark, data_dir, ORDER_CHANGES))
     return store.read(mart.table)
 
 
@@ -54,6 +55,23 @@ def merge_order_items(spark: SparkSession, data_dir: str, store_dir: str | None
     return _merged(ORDER_ITEMS, spark, data_dir, store_dir)
 
 
+def orders_rule_trial(
+    spark: SparkSession,
+    data_dir: str,
+    old_rules: str = "order_id,customer_id",
+    new_rules: str = "order_id,customer_id,status",
+    store_dir: str | None = None,
+) -> DataFrame:
+    """The rows of the orders mart that one MERGE of all changes leaves in other numbers under other rules.
+
+    A rule set lists the fields whose rules apply: any of order_id, customer_id, email and status.
+    """
+    by_field = {rule.field: rule for rule in DOCUMENT_RULES}
+    old, new = ([by_field[field] for field in fields.split(",")] for fields in (old_rules, new_rules))
+    live, changes = read_table(spark, data_dir, ORDERS.table), read_orders(spark, data_dir, ORDER_CHANGES)
+    return try_rules(open_store(spark, store_dir), ORDERS, live, changes, old, new)
+
+
 def customers_type1_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The customers mart after overwriting each customer with the newest profile in the raw orders."""
     store = open_store(spark, store_dir, data_dir, [MART_CUSTOMERS])

@@ -1,4 +1,4 @@
-"""A recovery drill: stop the orders load at the worst moment, restart it, and check what its tables hold."""
+"""What the orders load leaves behind when it is stopped at the worst moment, or when a batch fails."""
 
 from __future__ import annotations
 
@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martline.operators.merge import VERSION
-from martline.orders.loads import OrdersLoad
+from martline.orders.loads import LOAD_COMPLETE, OrdersLoad, RelayedOrdersLoad
 from martline.orders.marts import MART_TABLES, as_one_batch
 from martline.orders.validation import DEAD_LETTERS, FROM_DOCUMENT, FROM_ITEM
 from martline.sources.inputs import open_store, read_table
 from martline.sources.runlog import read_runs
 from martline.sources.scratch import Written
 from martline.sources.store import Store, Transaction
-from martline.sources.tables import ORDER_CHANGES
+from martline.sources.tables import ORDER_CHANGES, RELAYED_CHANGES
+from martline.streaming.outcomes import daily_outcomes
 
 
 class DrillStopError(RuntimeError):
@@ -50,6 +51,20 @@ def orders_load_recovery(
     return _batch_audit(restarted)
 
 
+def orders_load_rollback(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Load the relayed changes day by day with strict types, and tell which days are COMPLETE, FAILED or WAITING.
+
+    A day with an unconvertible value changes nothing, holds up all later ones, and is offered again by the next run
+    on the same ``store_dir``.
+    """
+    store = open_store(spark, store_dir, data_dir, MART_TABLES)
+    load = RelayedOrdersLoad(store, as_one_batch, daily=True, strict=True)
+    changes = read_table(spark, data_dir, RELAYED_CHANGES)
+    load.try_catch_up(changes, LOAD_COMPLETE)
+    journals = dict(zip(("order_rows", "customer_rows", "item_rows"), map(store.journal, MART_TABLES)))
+    return daily_outcomes(load, changes, LOAD_COMPLETE, **journals)
+
+
 def _batch_audit(store: Store) -> DataFrame:
     """Per daily batch of the orders load, what the run log says, beside the dead letters that its commit left."""
     batches = (

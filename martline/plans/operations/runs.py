@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,8 @@ from martline.operators.ordered import in_next_row, min_after, sum_after, with_r
 from martline.operators.slices import sampled_ordering
 from martline.orders.marts import MART_TABLES
 from martline.sources.inputs import read_table
-from martline.sources.runlog import FAILED, SUCCEEDED
+from martline.sources.runlog import FAILED, SUCCEEDED, logged_days, read_runs
+from martline.sources.store import Store
 from martline.sources.tables import (
     ACCOUNT_VERSIONS,
     ACCOUNTS_RAW,
@@ -42,14 +43,24 @@ def table_health_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack([*counts, versions.unpivot([], list(of_history), "metric", "row_count")])
 
 
+def _latest_time(runs: DataFrame) -> datetime:
+    return runs.agg(F.max("scheduled_time")).first()[0] or EPOCH
+
+
 def recent_task_runs(spark: SparkSession, data_dir: str, hours: int = 2, now: datetime | None = None) -> DataFrame:
     """The runs of the last ``hours``, with their errors, numbered from the newest for each deployment and load.
 
-    Without ``now``, the latest scheduled time is taken.
+    Without ``now``, the latest scheduled time is taken. Of a store's run log, only the days concerned are read.
     """
-    runs = read_table(spark, data_dir, TASK_RUNS).drop("rows_staged")
-    now = now or runs.agg(F.max("scheduled_time")).first()[0] or EPOCH
-    recent = runs.where(F.col("scheduled_time") >= moment(now - timedelta(hours=hours)))
+    store = Store(spark, data_dir)
+    days = logged_days(store)
+
+    def runs_since(day: date) -> DataFrame:
+        return TASK_RUNS.conform(read_runs(store, day)) if days else read_table(spark, data_dir, TASK_RUNS)
+
+    start = (now or _latest_time(runs_since(max(days, default=date.min)))) - timedelta(hours=hours)
+    runs = runs_since(start.date()).drop("rows_staged")
+    recent = runs.where(F.col("scheduled_time") >= moment(start))
     numbered = with_running(recent, sampled_ordering(recent, _LOAD, _RUN_ORDER), newer=sum_after(F.lit(1)))
     return numbered.selectExpr(*runs.columns, "newer + 1 AS position")
 
@@ -82,18 +93,21 @@ def task_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def missed_task_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of minutes between two runs of a load in which none was scheduled, as when it is suspended."""
+def missed_task_runs(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
+    """The stretches of minutes after a run of a load in which none was scheduled, as when it is suspended.
+
+    A stretch that still lasts at ``now``, by default the latest scheduled time of any load, has no ``resumed_at``.
+    """
     minute = F.expr("INTERVAL 1 MINUTE")
     times = read_table(spark, data_dir, TASK_RUNS).select(*_LOAD, "scheduled_time")
     by_time = sampled_ordering(times, _LOAD, ["scheduled_time"])
-    before, after = F.col("scheduled_time"), F.col("next_time")
+    before, after = F.col("scheduled_time"), F.coalesce("resumed_at", moment(now or _latest_time(times)) + minute)
     return (
-        with_running(times.distinct(), by_time, next_time=in_next_row("scheduled_time"))
+        with_running(times.distinct(), by_time, resumed_at=in_next_row("scheduled_time"))
         .select(
             *_LOAD,
             (before + minute).alias("first_missed"),
-            after.alias("resumed_at"),
+            "resumed_at",
             (F.floor(seconds_between(before, after) / 60) - 1).cast("bigint").alias("missed_minutes"),
         )
         .where("missed_minutes > 0")

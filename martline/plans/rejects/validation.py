@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martline.concurrency import side_by_side
 from martline.operators.changes import is_delete
 from martline.operators.keyed import stack
 from martline.operators.rules import Rule
@@ -12,29 +16,39 @@ from martline.orders.documents import AMOUNT_FIELDS, once_per_document, parse_or
 from martline.orders.strict import ACCEPTED_ITEMS, ACCEPTED_ORDERS, UNACCEPTED_RECORDS, validate_strictly
 from martline.orders.validation import DEAD_LETTERS, DOCUMENT_RULES, ITEM_RULES, document_rejects, item_rejects
 from martline.sources.inputs import open_store, read_table, spread
+from martline.sources.store import Store
 from martline.sources.tables import ORDER_CHANGES, ORDERS_RAW
-
-
-def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, ORDER_CHANGES).where(~is_delete()))
-
-
-def _appended(rejects: DataFrame, store_dir: str | None) -> DataFrame:
-    with open_store(rejects.sparkSession, store_dir).transaction() as transaction:
-        written = transaction.append(DEAD_LETTERS, rejects)
+from martline.streaming.position import Consumed
+
+
+def _dead_lettered(store: Store, data_dir: str, name: str, rejects_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Store and return the rejects among the incoming changes that no earlier run of the job ``name`` has checked."""
+    consumed = Consumed(store, name, "change_id")
+    with store.transaction() as transaction:
+        changes = consumed.pending(read_table(store.spark, data_dir, ORDER_CHANGES))
+        written, _ = side_by_side(
+            store.spark,
+            lambda: transaction.append(DEAD_LETTERS, rejects_of(spread(changes.where(~is_delete())))),
+            lambda: consumed.add(transaction, changes),
+        )
     return written.rows.withColumnRenamed("source_id", "change_id")
 
 
 def reject_order_documents(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Dead-letter the incoming documents that lack a required field or have an unknown status, and return them."""
-    rejects = document_rejects(parse_orders(_arrivals(spark, data_dir)), "change_id")
-    return _appended(rejects, store_dir).select("change_id", "source_table", "error_message", "raw_row")
+
+    def rejects_of(arrivals: DataFrame) -> DataFrame:
+        return document_rejects(parse_orders(arrivals), "change_id")
+
+    rejects = _dead_lettered(open_store(spark, store_dir), data_dir, "reject_documents", rejects_of)
+    return rejects.select("change_id", "source_table", "error_message", "raw_row")
 
 
 def reject_order_items(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Dead-letter the incoming items whose quantity is not positive or whose price is negative, and return them."""
-    rejects = item_rejects(_arrivals(spark, data_dir), "change_id")
-    return _appended(rejects, store_dir).select("change_id", "item_pos", "source_table", "error_message", "raw_row")
+    rejects_of = partial(item_rejects, source_id="change_id")
+    rejects = _dead_lettered(open_store(spark, store_dir), data_dir, "reject_items", rejects_of)
+    return rejects.select("change_id", "item_pos", "source_table", "error_message", "raw_row")
 
 
 def orders_strict_validation(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -2,10 +2,24 @@
 
 from __future__ import annotations
 
+from threading import Lock
+from typing import NamedTuple
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# A rename on a local file system replaces its target, so threads must not check and rename in turns.
+_RENAMING = Lock()
+
+
+class Entry(NamedTuple):
+    """A file by its path below a root, with its time of modification in milliseconds since 1970."""
+
+    name: str
+    modified: int
+    size: int
+
 
 class Files:
     """The files below ``root``, reached through the session's Hadoop configuration."""
@@ -30,6 +44,25 @@ class Files:
         matches = self._system.globStatus(self._path(self.root, pattern)) or []
         return [status.getPath().toString() for status in matches]
 
+    def describe(self, uri: str) -> Entry:
+        """The entry of one file below ``root``."""
+        return self._entry(self._system.getFileStatus(self._path(self._jvm.java.net.URI(uri))))
+
+    def in_names(self, pattern: str) -> set[Entry]:
+        """The files whose name, or that of a folder between them and ``root``, matches a glob pattern."""
+        matches, above = [], ""
+        while self._system.globStatus(self._path(self.root, f"{above}*")):
+            matches += self._system.globStatus(self._path(self.root, above + pattern))
+            above += "*/"
+        for status in matches:
+            if status.isDirectory():
+                matches += self._system.listStatus(status.getPath())
+        return {self._entry(status) for status in matches if status.isFile()}
+
+    def _entry(self, status: JavaObject) -> Entry:
+        name = status.getPath().toString().removeprefix(self.root).lstrip("/")
+        return Entry(name, status.getModificationTime(), status.getLen())
+
     def read(self, name: str) -> str:
         """The text of a file."""
         stream = self._system.open(self._path(self.root, name))
@@ -47,5 +80,11 @@ class Files:
             stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
-        if self._system.exists(final) or not self._system.rename(draft, final):
-            raise FileExistsError(final.toString())
+        self.rename(draft.toString(), name)
+
+    def rename(self, path: str, name: str) -> None:
+        """Give a finished file or folder its name, in one step. What has that name already is never replaced."""
+        final = self._path(self.root, name)
+        with _RENAMING:
+            if self._system.exists(final) or not self._system.rename(self._path(path), final):
+                raise FileExistsError(final.toString())

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martline.operators.changes import rewind_changes
 from martline.sources.files import Files
 from martline.sources.runlog import read_runs
 from martline.sources.scratch import scratch_folder
 from martline.sources.store import Store
-from martline.sources.tables import TASK_RUNS, Table
+from martline.sources.tables import ORDER_CHANGES, ORDERS_RAW, TASK_RUNS, Table
 
 # By default a file stream ignores files that are a week older than the newest one, such as restored ones.
 EVERY_FILE = {"maxFileAge": "36500d"}
@@ -28,6 +28,14 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return read_runs(store).select(*table.columns) if table == TASK_RUNS else store.read(table)
 
 
+def raw_orders_before_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``row_id`` and ``raw_data`` as the change feed found them. A store's raw table has been through its feed."""
+    raw = read_table(spark, data_dir, ORDERS_RAW).select("row_id", "raw_data")
+    if not Store(spark, data_dir).latest().version:
+        return raw
+    return rewind_changes(raw, read_table(spark, data_dir, ORDER_CHANGES), ["row_id"], "change_id")
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """The rows that a table of a data folder has, and then those of every file that is added to it."""
     path = table.path(data_dir)
@@ -37,13 +45,9 @@ def stream_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spark.readStream.schema(table.schema).options(**EVERY_FILE).parquet(path)
 
 
-def spread(scan: DataFrame, filled: float = 1.0) -> DataFrame:
-    """Share a scan of only a few splits among more tasks, ahead of costly parsing. A large scan is left as it is.
-
-    ``filled`` is the part of the splits that may hold all the rows, after a filter on a clustered column.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    splits = ceil(scan.rdd.getNumPartitions() * filled)
+def spread(scan: DataFrame) -> DataFrame:
+    """Share a scan of only a few splits among more tasks, ahead of costly parsing. A large scan is left as it is."""
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
     return scan.repartition(min(cores, splits * _TASKS_PER_SPLIT)) if 0 < splits < cores / 2 else scan
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,7 +13,7 @@ from martline.operators.keyed import aliased, broadcast_if_few
 from martline.operators.merge import VERSION
 from martline.operators.ordered import sum_before, with_running
 from martline.operators.slices import sampled_ordering
-from martline.sources.files import Files
+from martline.sources.files import Entry, Files
 from martline.sources.inputs import EVERY_FILE
 from martline.sources.scratch import Written
 
@@ -23,6 +24,10 @@ ACCOUNT_FILES = ".*accounts.*[.]json"
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _SCHEME_AND_HOST = "^[^/]*:(//[^/]*)?"
 
+# Producers write drafts under a name with a leading dot or, if they are Spark jobs, in a folder named _temporary.
+_DRAFT = re.compile(r"(^|/)([.]|_temporary/)")
+_HIDDEN_BY_SPARK = re.compile(r"(^|/)_[^/=]*(/|$)")
+
 # A block is the stretch of one physical file that one task reads.
 _BLOCK = ["_part_path", "_block_start"]
 
@@ -39,15 +44,30 @@ class Landing:
     partitioned: bool = False
 
     def files(self, spark: SparkSession) -> DataFrame:
-        """``file_path``, ``landed_at`` and ``size_bytes`` of every file. No file is opened."""
+        """``file_path``, ``landed_at`` and ``size_bytes`` of every file that is no draft. No file is opened."""
         reader = spark.read.format("binaryFile").option("recursiveFileLookup", not self.partitioned)
-        return (
-            reader.schema(self._schema(_LISTING_SCHEMA))
-            .load(self.root)
-            .withColumns(self._origin(spark))
-            .groupBy("file_path")
-            .agg(F.min("landed_at").alias("landed_at"), F.sum("length").alias("size_bytes"))
-        )
+        listing = reader.schema(self._schema(_LISTING_SCHEMA)).load(self.root)
+        parts = listing.withColumns(self._origin(spark)).select("file_path", "landed_at", "length")
+        if not self.partitioned and (others := [*self.unreadable_files(spark), *self._empty_files(listing)]):
+            landed_at = in_utc(F.timestamp_millis("modified"))
+            parts = parts.union(spark.createDataFrame(others).select("name", landed_at, "size"))
+        sums = F.min("landed_at").alias("landed_at"), F.sum("length").alias("size_bytes")
+        return parts.groupBy("file_path").agg(*sums)
+
+    def unreadable_files(self, spark: SparkSession) -> list[Entry]:
+        """The files that Spark refuses to read, because their name or that of a folder starts with an underscore."""
+        found = [] if self.partitioned else Files(spark, self.root).in_names("_*")
+        return sorted(file for file in found if _HIDDEN_BY_SPARK.search(file.name) and not _DRAFT.search(file.name))
+
+    def _empty_files(self, listing: DataFrame) -> list[Entry]:
+        """Spark lists them, but gives them no row."""
+        spark, uris = listing.sparkSession, listing.inputFiles()
+        if len(uris) == listing.count():
+            return []
+        listed = spark.createDataFrame([(uri,) for uri in uris], "uri string")
+        with_rows = listing.select(_decoded("_metadata.file_path").alias("path"))
+        empty = listed.join(with_rows, _decoded("uri") == F.col("path"), "left_anti")
+        return [Files(spark, self.root).describe(uri) for (uri,) in empty.collect()]
 
     def stream(self, spark: SparkSession, max_bytes_per_batch: int | None = None) -> DataFrame:
         """The lines of the files that are there and of all later ones, with the block that each was read from."""
@@ -68,13 +88,16 @@ class Landing:
         if self.partitioned:
             return {}
         root = F.regexp_replace(F.lit(Files(spark, self.root).root.rstrip("/")), _SCHEME_AND_HOST, "")
-        decoded = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
         return {
-            "file_path": F.substr(F.regexp_replace(decoded, _SCHEME_AND_HOST, ""), F.length(root) + 2),
+            "file_path": F.substr(_decoded("_metadata.file_path"), F.length(root) + 2),
             "landed_at": in_utc(F.col("_metadata.file_modification_time")),
         }
 
 
+def _decoded(uri: str) -> Column:
+    return F.regexp_replace(F.expr(f"url_decode(replace({uri}, '+', '%2B'))"), _SCHEME_AND_HOST, "")
+
+
 def in_reading_order(lines: DataFrame) -> DataFrame:
     """Add a counter to lines that come straight from ``Landing.stream``, for ``measure_blocks``.
 

@@ -7,12 +7,12 @@ import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
 from martline.operators.keyed import latest_per_key
-from martline.sources.store import Store
+from martline.sources.store import Store, WriteConflictError
 from martline.sources.tables import TASK_RUNS
 
 # The states of a run.
@@ -43,30 +43,44 @@ class Run:
 
 
 @contextmanager
-def logged_run(store: Store, name: str, batch_date: str | None = None) -> Iterator[Run]:
+def logged_run(store: Store, name: str, batch_date: date | None = None) -> Iterator[Run]:
     """Log the start of the block and how it ends. A run whose process is killed stays EXECUTING."""
-    run = Run(store.root, name, batch_date)
+    run = Run(store.root, name, batch_date and str(batch_date))
     day = run.scheduled_time.partition("T")[0]
 
     def record() -> None:
-        store.files.publish(f"{_FOLDER}/{day}/{run.run_id}-{run.state}.json", json.dumps(asdict(run)))
+        store.files.publish(f"{_FOLDER}/{day}/{run.run_id}-{name}-{run.state}.json", json.dumps(asdict(run)))
 
     record()
     try:
         yield run
-        run.state, run.version = SUCCEEDED, store.latest().version
+        run.state = SUCCEEDED
     except BaseException as error:
-        run.state = FAILED if isinstance(error, Exception) else CANCELLED
-        run.error_message = str(error)
+        is_fault = isinstance(error, Exception) and not isinstance(error, WriteConflictError)
+        run.state, run.error_message, run.version = FAILED if is_fault else CANCELLED, str(error), None
         raise
     finally:
         run.completed_time = _now()
         record()
 
 
-def read_runs(store: Store) -> DataFrame:
-    """One row per attempt, in its last known state."""
-    if not store.files.exists(_FOLDER):
+def logged_days(store: Store) -> list[date]:
+    """The days on which runs were scheduled, in order."""
+    return sorted(date.fromisoformat(path.rpartition("/")[2]) for path in store.files.glob(f"{_FOLDER}/*-*-*"))
+
+
+def read_runs(store: Store, since: date = date.min) -> DataFrame:
+    """One row per attempt, in its last known state. The files of the days before ``since`` are not even listed."""
+    folders = [f"{store.root}/{_FOLDER}/{day}" for day in logged_days(store) if day >= since]
+    if not folders:
         return _RUNS.without_rows(store.spark)
-    records = store.spark.read.json(f"{store.root}/{_FOLDER}", _RUNS.schema, recursiveFileLookup=True)
-    return latest_per_key(records, ["run_id", "name"], ["completed_time"])
+    return latest_per_key(store.spark.read.json(folders, _RUNS.schema), ["run_id", "name"], ["completed_time"])
+
+
+def last_run(store: Store, name: str) -> Run | None:
+    """The newest attempt of a load. The log is searched backwards, day by day."""
+    for day in reversed(logged_days(store)):
+        if paths := store.files.glob(f"{_FOLDER}/{day}/*-{name}-*.json"):
+            newest = max(paths, key=lambda path: (path.rpartition("-")[0], not path.endswith(f"{EXECUTING}.json")))
+            return Run(**json.loads(store.files.read(newest)))
+    return None

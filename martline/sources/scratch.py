@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -13,10 +14,16 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martline.functions.logic import any_of
 from martline.operators.keyed import MAX_BROADCAST_ROWS, aliased
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A row group holds about a million rows, so there is nothing to skip within a narrower range of keys.
+MIN_KEYS_TO_SKIP = 1_000_000
+_MAX_RANGES = 64
+_MAX_BROADCAST_BYTES = 64 << 20
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder below ``spark.checkpoint.dir``. Only a local session may leave that setting out."""
@@ -29,18 +36,28 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/martline/{purpose}-{uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new scratch folder that is removed when the block ends."""
+    folder, context = scratch_folder(spark, purpose), spark.sparkContext
+    try:
+        yield folder
+    finally:
+        path = context._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
+
 @dataclass(frozen=True)
 class KeyFilter:
-    """The keys of a batch: their range and, if they are few enough to broadcast, their ``values``."""
+    """The keys of a batch: the ``ranges`` they lie in and, if they are few enough to broadcast, their ``values``."""
 
     column: str
-    lowest: Any
-    highest: Any
+    ranges: Sequence[tuple[Any, Any]]
     values: DataFrame | None
 
     def narrow(self, scan: DataFrame) -> DataFrame:
-        """Drop rows that the batch cannot match, without a shuffle. The range lets Parquet skip whole row groups."""
-        in_range = scan.where(F.col(self.column).between(self.lowest, self.highest))
+        """Drop rows that the batch cannot match, without a shuffle. The ranges let Parquet skip whole row groups."""
+        in_range = scan.where(any_of(F.col(self.column).between(*bounds) for bounds in self.ranges))
         return in_range if self.values is None else in_range.join(F.broadcast(self.values), self.column, "left_semi")
 
 
@@ -60,14 +77,23 @@ class Written:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
     def key_filter(self, column: str) -> KeyFilter:
-        """The filter for the values of a column whose ``key_ranges`` were among the totals."""
-        values = self.rows.select(column) if self.count <= MAX_BROADCAST_ROWS else None
-        return KeyFilter(column, *self.totals[f"{column}_range"], values)
+        """The filter for the values of a column whose ``key_ranges`` were among the totals.
+
+        Numbers that lie far apart, as those of an old and a new order do, get several narrow ranges.
+        """
+        (lowest, highest, size), keys = self.totals[f"{column}_range"], self.rows.select(column)
+        ranges = [(lowest, highest)]
+        if isinstance(lowest, int) and highest - lowest > MIN_KEYS_TO_SKIP:
+            stretch = F.expr(f"{column} div {-((lowest - highest) // _MAX_RANGES)}")
+            ranges = [row[1:] for row in keys.dropna().groupBy(stretch).agg(F.min(column), F.max(column)).collect()]
+        fits = self.count <= MAX_BROADCAST_ROWS and (size or 0) <= _MAX_BROADCAST_BYTES
+        return KeyFilter(column, ranges, keys if fits else None)
 
 
 def key_ranges(*columns: str) -> dict[str, Column]:
     """The totals that ``Written.key_filter`` needs."""
-    return {f"{name}_range": F.struct(F.min(name), F.max(name)) for name in columns}
+    measures = "struct(min({0}), max({0}), sum(octet_length(string({0}))))"
+    return {f"{name}_range": F.expr(measures.format(name)) for name in columns}
 
 
 def write_measured(spark: SparkSession, rows: DataFrame, path: str, **totals: Column) -> Written:

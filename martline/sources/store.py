@@ -3,14 +3,14 @@
 Spark cannot update Parquet files, and a batch must not cost a copy of a large table. So a transaction writes its
 rows and edits to new folders, and then one commit marker that lists the folders of every table and the read
 position of every load. Readers follow the newest marker. Nothing is ever overwritten, so a failed transaction
-needs no undoing. A store has one writer at a time; a second one fails when it commits.
+needs no undoing. Of two writers that start from the same commit, the slower one fails and may start over.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, suppress
 from typing import Any, NamedTuple
 from uuid import uuid4
 
@@ -27,13 +27,27 @@ from martline.sources.tables import Table
 BATCHES_PER_BUNDLE = 32
 SMALL_BATCH_ROWS = 1_000_000
 
+_ATTEMPTS_AMONG_WRITERS = 10
+
+
+class WriteConflictError(FileExistsError):
+    """Another writer committed first."""
+
+
+def despite_other_writers(write: Callable[[], None]) -> None:
+    """Run ``write``, and start it over from the newer state whenever another writer commits first."""
+    for _ in range(_ATTEMPTS_AMONG_WRITERS - 1):
+        with suppress(WriteConflictError):
+            return write()
+    write()
+
 
 class Folder(NamedTuple):
     """A part of a table: the last ``version`` that wrote to it, and the kinds of ``edits`` in it besides inserts."""
 
     path: str
-    version: int = 0
-    edits: Sequence[str] = ()
+    version: int
+    edits: list[str]
     is_small: bool = False
 
 
@@ -66,32 +80,36 @@ class Store:
         self.files = Files(spark, str(root))
         self.root = self.files.root
         self._known = Commit(0, {}, {}, {})
+        # The staging folders that this object's transactions have written and that are still there, by table.
+        self._own_staging: dict[str, list[str]] = {}
 
     def latest(self) -> Commit:
         """The newest commit. Markers are probed in growing steps, since a busy store has too many to list."""
-        version, step = self._known.version, 1
+        known = self._known
+        version, step = known.version, 1
         while step:
             found = self.files.exists(_marker(version + step))
             version, step = (version + step, step * 2) if found else (version, step // 2)
-        if version != self._known.version:
-            self._known = Commit.from_json(self.files.read(_marker(version)))
-        return self._known
+        if version != known.version:
+            self._known = known = Commit.from_json(self.files.read(_marker(version)))
+        return known
 
     def read(self, table: Table, among: KeyFilter | None = None) -> DataFrame:
         """The table as it is now; later commits don't change the DataFrame.
 
-        A load names the keys of its batch as ``among``, so that rows of other keys are dropped at the scan.
+        A load names the keys of its batch as ``among``, so that rows of other keys are dropped at the scan. For any
+        other reader, filters on all columns reach the scan of the rows that no update has met.
         """
-        return self.read_with_versions(table, among).drop(VERSION)
+        return self.overlaid(table, self.latest().folders.get(table.name, []), among).drop(VERSION)
 
-    def read_with_versions(self, table: Table, among: KeyFilter | None = None) -> DataFrame:
-        """Like ``read``, with the version that added each row."""
-        folders = self.latest().folders.get(table.name, [])
+    def overlaid(self, table: Table, folders: Sequence[Folder], among: KeyFilter | None = None) -> DataFrame:
+        """The rows of some folders with their edits applied, and the version that added each row."""
         rows = self.scan(table, folders, among)
         if edited := [folder for folder in folders if folder.edits]:
             has_updates = any(UPDATE in folder.edits for folder in edited)
             updated = [name for name in table.columns if has_updates and name not in table.keys]
-            rows = overlay_edits(rows.where(is_edit(INSERT)), self.scan(table, edited, among), table.keys, updated)
+            inserted, edits = rows.where(is_edit(INSERT)), self.scan(table, edited, among)
+            rows = overlay_edits(inserted, edits, table.keys, updated, updates_apart=among is None)
         return rows.select(*table.columns, VERSION)
 
     def journal(self, table: Table, since: int = 0) -> DataFrame:
@@ -118,13 +136,33 @@ class Store:
         return rows if among is None else among.narrow(rows)
 
     @contextmanager
-    def transaction(self) -> Iterator[Transaction]:
-        """Commit everything that the block writes, or nothing if it raises."""
+    def transaction(self, after: int | None = None) -> Iterator[Transaction]:
+        """Commit everything that the block writes, or nothing if it raises.
+
+        A writer that has already decided something from the store names the version that it saw as ``after``.
+        """
         transaction = Transaction(self)
-        yield transaction
         commit = transaction.commit
-        self.files.publish(_marker(commit.version), json.dumps(commit._asdict()))
-        self._known = commit
+        if after not in (None, commit.version - 1):
+            raise WriteConflictError(f"{self.root} has changed since version {after}")
+        try:
+            yield transaction
+            self.files.publish(_marker(commit.version), json.dumps(commit._asdict()))
+            self._known = commit
+        except FileExistsError as error:
+            raise WriteConflictError(f"Another writer has committed {error}") from error
+        finally:
+            self._expire_own_staging()
+
+    def _expire_own_staging(self) -> None:
+        """Remove the staging folders that were written here and replaced twice. Newer ones may still have readers."""
+        context = self.spark.sparkContext
+        used = {folder.path for folders in self.latest().folders.values() for folder in folders}
+        for paths in list(self._own_staging.values()):
+            for expired in set(paths[:-2]) - used:
+                paths.remove(expired)
+                path = context._jvm.org.apache.hadoop.fs.Path(expired)
+                path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace one table in a commit of its own, and return it as stored."""
@@ -153,41 +191,56 @@ class Transaction:
 
     def adopt(self, table: Table, path: str) -> None:
         """Let the table start as the Parquet data at ``path``, which is neither copied nor ever changed."""
-        self._set(table, [Folder(Files(self.store.spark, path).root)])
+        self._set(table, [Folder(Files(self.store.spark, path).root, version=0, edits=[])])
 
-    def append(self, table: Table, rows: DataFrame) -> Written:
-        """Add rows, as the table's columns and types."""
-        return self._write(table, self._stamped(table.conform(rows)))
+    def append(self, table: Table, rows: DataFrame, *extra: str) -> Written:
+        """Add rows, as the table's columns and types. ``extra`` columns are stored for a table that shares them."""
+        return self._write(table, self._stamped(table.conform(rows, *extra)))
+
+    def share(self, table: Table, written: Written) -> None:
+        """Add rows that this transaction wrote for another table, without a copy."""
+        folders = self.commit.folders.get(table.name, [])
+        if written.count:
+            edits = [kind for kind in (UPDATE, DELETE) if table.keys and written.totals.get(kind)]
+            folders = [*folders, Folder(written.path, self.commit.version, edits, written.count < SMALL_BATCH_ROWS)]
+        # A table keeps the columns that only some of its writers know.
+        table = table._replace(types={**self.commit.tables.get(table.name, table).types, **table.types})
+        self._set(table, self._bundled(table, folders))
 
     def carry_over(self, table: Table, rows: DataFrame) -> Written:
-        """Add rows from ``Store.read_with_versions``. They keep their versions, so no load takes them for new."""
+        """Add rows from ``Store.overlaid``. They keep their versions, so no load takes them for new."""
         return self._write(table, table.conform(rows, VERSION))
 
+    def swap(self, table: Table, old: Sequence[Folder], new: Sequence[Folder]) -> None:
+        """Put folders in the place of others that hold the same rows."""
+        folders = self.commit.folders.get(table.name, [])
+        if any(folder not in folders for folder in old):
+            raise WriteConflictError(f"{table.name} was replaced or bundled meanwhile")
+        self._set(self.commit.tables.get(table.name, table), [*new, *(each for each in folders if each not in old)])
+
     def replace(self, table: Table, rows: DataFrame) -> Written:
         """Make ``rows`` the whole table."""
         self.truncate(table)
         return self.append(table, rows)
 
-    def merge(self, table: Table, edits: DataFrame) -> Written:
-        """Apply edits from ``martline.operators.merge``."""
+    def merge(self, table: Table, edits: DataFrame, *extra: str) -> Written:
+        """Apply edits from ``martline.operators.merge``. ``extra`` is as for ``append``."""
         kinds = {kind: F.count_if(is_edit(kind)) for kind in (UPDATE, DELETE)}
-        return self._write(table, self._stamped(table.conform(edits, EDIT, MATCHED_ROWS)), **kinds)
+        return self._write(table, self._stamped(table.conform(edits, EDIT, MATCHED_ROWS, *extra)), **kinds)
 
     def stage(self, table: Table, rows: DataFrame, **totals: Column) -> Written:
         """Replace a staging table. Columns beyond the table's are kept, for the later steps of the batch."""
         self.truncate(table)
-        return self._write(table, self._stamped(rows), **totals)
+        written = self._write(table, self._stamped(rows), **totals)
+        self.store._own_staging.setdefault(table.name, []).append(written.path)
+        return written
 
     def _stamped(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(VERSION, F.lit(self.commit.version).cast("bigint"))
 
     def _write(self, table: Table, rows: DataFrame, **totals: Column) -> Written:
         written = write_measured(self.store.spark, rows, self._new_path(table), **totals)
-        folders = self.commit.folders.get(table.name, [])
-        if written.count:
-            edits = [kind for kind in (UPDATE, DELETE) if written.totals.get(kind)]
-            folders = [*folders, Folder(written.path, self.commit.version, edits, written.count < SMALL_BATCH_ROWS)]
-        self._set(table, self._bundled(table, folders))
+        self.share(table, written)
         return written
 
     def _bundled(self, table: Table, folders: list[Folder]) -> list[Folder]:

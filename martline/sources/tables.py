@@ -60,6 +60,7 @@ FILE_EVENTS = Table(
 ORDERS_RAW = Table(
     "orders_raw",
     {"row_id": "bigint", "raw_data": "string", "load_time": "timestamp_ntz", "source_file": "string"},
+    keys=("row_id",),
 )
 
 # The change feed of the raw order table, in the order of change_id.
@@ -75,6 +76,9 @@ ORDER_CHANGES = Table(
     },
 )
 
+# Another change feed of the same table, as a relay delivered it that loses, repeats and delays changes.
+RELAYED_CHANGES = ORDER_CHANGES._replace(name="relayed_changes")
+
 MART_ORDERS = Table(
     "mart_orders",
     {"order_id": "bigint", "order_date": "timestamp_ntz", "status": "string", "customer_id": "bigint"},

@@ -1,4 +1,4 @@
-"""Housekeeping for a store, to be run now and then between loads."""
+"""Housekeeping for a store, to be run now and then."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import Column
 
 from martline.functions.logic import is_true
 from martline.operators.ordered import sorted_across_files
-from martline.sources.store import Store
+from martline.sources.store import Store, Transaction, despite_other_writers
 from martline.sources.tables import Table
 
 
@@ -23,13 +23,21 @@ def compact(store: Store, table: Table, order: Sequence[str] = (), apart: Column
 
     Rows that meet the condition ``apart`` get files of their own. Parquet statistics then let a reader skip the
     files of the other side, and those of other keys.
+
+    Loads may go on meanwhile. Rows keep their versions, so the edits of those batches apply to the new files too.
     """
-    rows = store.read_with_versions(table)
-    parts = [rows] if apart is None else [rows.where(apart), rows.where(~is_true(apart))]
-    with store.transaction() as transaction:
-        transaction.truncate(table)
-        for part in parts:
-            transaction.carry_over(table, sorted_across_files(part, order or table.keys))
+    draft = Transaction(store)
+    table, replaced = draft.commit.tables.get(table.name, table), draft.commit.folders.get(table.name, [])
+    rows = store.overlaid(table, replaced)
+    draft.truncate(table)
+    for part in [rows] if apart is None else [rows.where(apart), rows.where(~is_true(apart))]:
+        draft.carry_over(table, sorted_across_files(part, order or table.keys))
+
+    def swap_folders() -> None:
+        with store.transaction() as transaction:
+            transaction.swap(table, replaced, draft.commit.folders[table.name])
+
+    despite_other_writers(swap_folders)
 
 
 def unused_folders(store: Store) -> list[str]:

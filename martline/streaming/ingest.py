@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import logging
+import re
+from contextlib import suppress
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,6 +15,7 @@ from martline.concurrency import side_by_side
 from martline.functions.clock import utc_now
 from martline.functions.text import is_blank, matches_whole
 from martline.functions.variant import is_well_formed
+from martline.operators.changes import METADATA, as_new_rows
 from martline.sources.landing import (
     ACCOUNT_FILES,
     ORDER_FILES,
@@ -20,22 +24,44 @@ from martline.sources.landing import (
     measure_blocks,
     with_line_numbers,
 )
+from martline.sources.runlog import logged_run
+from martline.sources.scratch import Written, temporary_folder, write_measured
 from martline.sources.store import Store, Transaction
-from martline.sources.tables import ORDERS_RAW, Table
-from martline.streaming.load import StreamLoad, cached
+from martline.sources.tables import ORDER_CHANGES, ORDERS_RAW, Table
+from martline.streaming.load import StagedLoad, StreamLoad
 
 # Who loaded a file.
 CATCH_UP, CONTINUOUS = "catch_up", "continuous"
 
 QUARANTINE = Table("quarantine", {"file_path": "string", "line_no": "bigint", "line": "string"})
 
+_log = logging.getLogger(__name__)
+
+
+class UnreadableFilesError(RuntimeError):
+    """Files that an ingest selects have names that Spark does not read."""
+
 
 @dataclass(frozen=True)
 class Target:
-    """The files that one ingest selects by their path, and the tables that it fills."""
+    """The files that one ingest selects by their path, and the tables that it fills.
+
+    A raw table whose rows can be updated and removed has a feed of its ``changes``, landed rows included.
+    """
 
     name: str
     pattern: str
+    changes: Table | None = field(default=None, compare=False)
+
+    @property
+    def feed(self) -> Table:
+        """The table that the next load follows."""
+        return self.changes or self.raw
+
+    @property
+    def last_change_id(self) -> str:
+        """The name of the position that all writers of ``changes`` count on from."""
+        return f"{self.name}_changes.last_id"
 
     @property
     def raw(self) -> Table:
@@ -48,7 +74,7 @@ class Target:
         """The files that were loaded, and how many of their lines became rows."""
         counts = {"rows_loaded": "bigint", "lines_skipped": "bigint"}
         types = {"file_path": "string", "loaded_by": "string", **counts, "load_time": "timestamp_ntz"}
-        return Table(f"{self.name}_loaded_files", types)
+        return Table(f"{self.name}_loaded_files", {**types, "landed_at": "timestamp_ntz"})
 
     @property
     def quarantine(self) -> Table:
@@ -61,7 +87,7 @@ class Target:
         return Table(f"{self.name}_blocks_staging", {"file_path": "string", "lines": "bigint", "documents": "bigint"})
 
 
-ORDERS_TARGET = Target("orders", ORDER_FILES)
+ORDERS_TARGET = Target("orders", ORDER_FILES, ORDER_CHANGES)
 ACCOUNTS_TARGET = Target("accounts", ACCOUNT_FILES)
 
 
@@ -69,63 +95,105 @@ class Ingest(StreamLoad):
     """Loads the files of one target. A malformed line is set aside and never fails its file.
 
     ``then`` is a load that gets every raw row once it is committed, also the rows of an earlier catch-up.
+
+    Spark cannot read a path with a name that starts with an underscore. Such a file stays pending until it is renamed,
+    and shows as a failed run of ``check_<target>_files``. ``drain`` also raises, after it has loaded all other files.
     """
 
     def __init__(
-        self, store: Store, target: Target, then: StreamLoad | None = None, loaded_by: str = CONTINUOUS
+        self, store: Store, target: Target, then: StagedLoad | None = None, loaded_by: str = CONTINUOUS
     ) -> None:
         super().__init__(store)
         self.name = f"ingest_{target.name}"
         self.target = target
         self.then = then
         self.loaded_by = loaded_by
+        self._landing: Landing | None = None
+        self._unreadable: list[str] = []
 
     def lines(self, landing: Landing, max_bytes_per_batch: int | None = None) -> DataFrame:
         """The stream to ``follow`` or ``drain``. Files that the pattern rules out are never opened."""
+        self._landing = landing
         every_line = landing.stream(self.store.spark, max_bytes_per_batch)
         return every_line.where(matches_whole("file_path", self.target.pattern))
 
     def pending(self, files: DataFrame) -> DataFrame:
-        """Those of the ``Landing.files`` that are for this target and not loaded yet."""
-        selected = files.where(matches_whole("file_path", self.target.pattern))
+        """Those of the ``Landing.files`` that are for this target, not empty and not loaded yet."""
+        selected = files.where(matches_whole("file_path", self.target.pattern) & (F.col("size_bytes") > 0))
         return selected.join(self.store.read(self.target.loaded_files), "file_path", "left_anti")
 
     def write(self, transaction: Transaction, batch: DataFrame) -> int:
-        """Parse each line once, and split the lines into documents and malformed ones."""
-        lines_before = transaction.positions.get(f"{self.name}.lines", 0)
-        with cached(in_reading_order(batch).withColumn("well_formed", is_well_formed("line"))) as checked:
+        """Parse each line once, and split the lines into documents and malformed ones.
+
+        Until they are numbered, the checked lines lie in shared scratch space, so a batch may have any size.
+        """
+        spark, marked = self.store.spark, in_reading_order(batch).withColumn("well_formed", is_well_formed("line"))
+        with temporary_folder(spark, "lines") as folder:
+            checked = write_measured(spark, marked, folder).rows
             measured = measure_blocks(checked, documents=F.count_if("well_formed"))
             blocks = transaction.stage(self.target.blocks, measured, lines=F.zeroifnull(F.sum("lines")))
             lines = with_line_numbers(checked, blocks)
-            raw_columns = {
-                "row_id": F.col("batch_line_no") + lines_before,
-                "raw_data": F.col("line"),
-                "load_time": utc_now(),
-                "source_file": F.col("file_path"),
-            }
             malformed = lines.where(~F.col("well_formed") & ~is_blank("line"))
             raw, _, _ = side_by_side(
-                self.store.spark,
-                lambda: transaction.append(self.target.raw, lines.where("well_formed").withColumns(raw_columns)),
+                spark,
+                lambda: self._append_raw(transaction, lines.where("well_formed"), blocks.totals["lines"]),
                 lambda: transaction.append(self.target.quarantine, malformed.hint("rebalance")),
                 lambda: transaction.append(self.target.loaded_files, self._file_counts(blocks.rows)),
             )
-        transaction.positions[f"{self.name}.lines"] = lines_before + blocks.totals["lines"]
         return raw.count
 
     def take(self, micro_batch: DataFrame, batch_id: int) -> None:
         """Ingest a micro-batch and pass it on. If only the second step fails, only that is repeated."""
         super().take(micro_batch, batch_id)
-        self._pass_on()
+        self.pass_on()
+        self._report_unreadable()
+
+    def drain(self, stream: DataFrame) -> None:
+        """Load the files that are there by now, and raise if any could not be read."""
+        super().drain(stream)
+        if self._unreadable:
+            raise self._unreadable_error()
+
+    def pass_on(self) -> None:
+        """Let the next load take what is pending for it."""
+        if self.then:
+            self.then.take_appended(self.target.feed)
 
     def _start(self, stream: DataFrame, **trigger: bool | str) -> StreamingQuery:
         """Rows of a catch-up must not wait for the next file."""
-        self._pass_on()
+        self.pass_on()
+        self._report_unreadable()
         return super()._start(stream, **trigger)
 
-    def _pass_on(self) -> None:
-        if self.then:
-            self.then.take_appended(self.target.raw)
+    def _append_raw(self, transaction: Transaction, documents: DataFrame, line_count: int) -> Written:
+        """The raw rows and their changes are the same files."""
+
+        def next_ids(counter: str) -> Column:
+            last = transaction.positions.get(counter, 0)
+            transaction.positions[counter] = last + line_count
+            return F.col("batch_line_no") + last
+
+        rows = documents.withColumnsRenamed({"line": "raw_data", "file_path": "source_file"})
+        rows = rows.withColumns({"row_id": next_ids(f"{self.name}.lines"), "load_time": utc_now()})
+        if not self.target.changes:
+            return transaction.append(self.target.raw, rows)
+        stamps = {"change_id": next_ids(self.target.last_change_id), "changed_at": F.col("landed_at")}
+        written = transaction.append(self.target.raw, as_new_rows(rows).withColumns(stamps), *stamps, *METADATA)
+        transaction.share(self.target.changes, written)
+        return written
+
+    def _report_unreadable(self) -> None:
+        """Log a failed run whenever there are other unreadable files than at the last look."""
+        files, known = self._landing.unreadable_files(self.store.spark) if self._landing else [], self._unreadable
+        self._unreadable = [file.name for file in files if file.size and re.fullmatch(self.target.pattern, file.name)]
+        if self._unreadable not in ([], known):
+            _log.error("%s", self._unreadable_error())
+            with suppress(UnreadableFilesError), logged_run(self.store, f"check_{self.target.name}_files"):
+                raise self._unreadable_error()
+
+    def _unreadable_error(self) -> UnreadableFilesError:
+        count, examples = len(self._unreadable), ", ".join(self._unreadable[:10])
+        return UnreadableFilesError(f"{count} files load only once no name in their path starts with _: {examples}")
 
     def _file_counts(self, blocks: DataFrame) -> DataFrame:
         return blocks.groupBy("file_path").agg(
@@ -133,6 +201,7 @@ class Ingest(StreamLoad):
             F.sum("documents").alias("rows_loaded"),
             F.sum(F.col("lines") - F.col("documents")).alias("lines_skipped"),
             utc_now().alias("load_time"),
+            F.min("landed_at").alias("landed_at"),
         )
 
 

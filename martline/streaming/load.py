@@ -2,44 +2,45 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager, nullcontext
-from datetime import datetime, timedelta
+from collections.abc import Callable
+from datetime import date, timedelta
+from threading import Event
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martline.functions.clock import moment
+from martline.concurrency import side_by_side
 from martline.sources.inputs import spread
 from martline.sources.runlog import logged_run
-from martline.sources.scratch import Written, key_ranges
-from martline.sources.store import Store, Transaction
+from martline.sources.scratch import Written, key_ranges, temporary_folder
+from martline.sources.store import Store, Transaction, despite_other_writers
 from martline.sources.tables import Table
-from martline.streaming.position import Mark, Position, Step
+from martline.streaming.position import Consumed, Position
 
-EVERY_MINUTE = "1 minute"
+EVERY_MINUTE = timedelta(minutes=1)
+
+# What the status of a failed call starts with. The error follows.
+FAILED_PREFIX = "FAILED: "
 
 # A smaller daily batch is parsed sooner than it could be shared out.
 _MIN_ROWS_TO_SPREAD = 10_000
 
+_log = logging.getLogger(__name__)
+
 
 class UnconvertibleValueError(ValueError):
     """A strict load met a value that does not convert to its column's type."""
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows of a batch on the executors while the block runs. Lost partitions are read again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+class LostCheckpointError(RuntimeError):
+    """A stream cannot tell where it stopped, and trying again will not change that."""
 
 
 class StreamLoad(ABC):
-    """A job that applies each row of a stream to a store exactly once. ``name`` identifies its position and runs."""
+    """A job that applies each row of one feed to a store exactly once. ``name`` identifies its position and runs."""
 
     name: str
 
@@ -50,31 +51,61 @@ class StreamLoad(ABC):
     def write(self, transaction: Transaction, batch: DataFrame) -> int:
         """Write the effects of one batch, and return a number of rows for the run log."""
 
-    def position(self) -> Position:
-        """The committed read position."""
-        return Position.restore(self.store.latest().positions.get(self.name))
+    def position(self, transaction: Transaction | None = None) -> Position:
+        """The committed read position, or the one that a transaction would commit."""
+        return Position(*(transaction or self.store.latest()).positions.get(self.name, ()))
 
-    def follow(self, stream: DataFrame, every: str = EVERY_MINUTE) -> StreamingQuery:
+    def follow(self, stream: DataFrame, every: timedelta = EVERY_MINUTE) -> StreamingQuery:
         """Start loading a stream on a schedule, from where the load last stopped. Nothing runs without new data."""
-        return self._start(stream, processingTime=every)
+        return self._start(stream, processingTime=f"{every // timedelta(milliseconds=1)} milliseconds")
 
     def drain(self, stream: DataFrame) -> None:
         """Load what a stream has by now, from where the load last stopped, and return."""
         self._start(stream, availableNow=True).awaitTermination()
 
+    def keep_following(self, stream: DataFrame, every: timedelta = EVERY_MINUTE, stop: Event | None = None) -> None:
+        """``follow`` a stream until ``stop`` is set. A batch that fails is tried again one interval later."""
+        stop = stop or Event()
+
+        def until_stopped() -> None:
+            query = self.follow(stream, every)
+            try:
+                while not (stop.is_set() or query.awaitTermination(1)):
+                    continue
+            finally:
+                query.stop()
+
+        self._until_it_succeeds(until_stopped, every, stop)
+
+    def keep_draining(self, stream: DataFrame, every: timedelta = EVERY_MINUTE, attempts: int = 60) -> None:
+        """``drain`` a stream. A batch that fails is tried again one interval later, unless no attempts are left."""
+        self._until_it_succeeds(lambda: self.drain(stream), every, Event(), attempts)
+
     def take(self, micro_batch: DataFrame, batch_id: int) -> None:
-        """Load one micro-batch."""
-        self._commit(micro_batch, step=Step(batch_id))
+        """Load one micro-batch. One that Spark repeats after a stop is not loaded again."""
+        despite_other_writers(lambda: self._take_if_new(micro_batch, batch_id))
 
     def take_appended(self, table: Table) -> None:
         """Load what was appended to a table of the same store since the last call. Each commit is a micro-batch."""
-        for version, rows in self.store.appends(table, since=self.position().step.batch_id):
+        for version, rows in self.store.appends(table, since=self.position().batch_id + 1):
             self.take(rows, version)
 
+    def _until_it_succeeds(
+        self, run: Callable[[], None], every: timedelta, stop: Event, attempts: float = float("inf")
+    ) -> None:
+        while not stop.is_set():
+            try:
+                return run()
+            except Exception as error:
+                if isinstance(error, LostCheckpointError) or (attempts := attempts - 1) < 1:
+                    raise
+                _log.warning("%s into %s failed, and runs again in %s: %s", self.name, self.store.root, every, error)
+                stop.wait(every.total_seconds())
+
     def _start(self, stream: DataFrame, **trigger: bool | str) -> StreamingQuery:
-        checkpoint, last_batch = f"_checkpoints/{self.name}", self.position().step.batch_id
+        checkpoint, last_batch = f"_checkpoints/{self.name}", self.position().batch_id
         if last_batch >= 0 and not self.store.files.exists(f"{checkpoint}/offsets/{last_batch}"):
-            raise RuntimeError(f"The checkpoint of {self.name} is lost, or older than the store {self.store.root}")
+            raise LostCheckpointError(f"The checkpoint of {self.name} is lost, or older than {self.store.root}")
         return (
             stream.writeStream.queryName(f"{self.name} into {self.store.root}")
             .option("checkpointLocation", f"{self.store.root}/{checkpoint}")
@@ -83,23 +114,28 @@ class StreamLoad(ABC):
             .start()
         )
 
-    def _commit(self, batch: DataFrame, day: str | None = None, step: Step | None = None) -> None:
-        """Load one batch in a logged transaction. A step that Spark repeats after a stop is not loaded again."""
-        if step and step <= self.position().step:
-            return
-        with logged_run(self.store, self.name, day) as run, self.store.transaction() as transaction:
-            run.rows_staged = self.write(transaction, batch)
-            position = Position.restore(transaction.positions.get(self.name))
-            moved = position._replace(step=step) if step else position._replace(newest_called=position.newest)
-            transaction.positions[self.name] = moved
+    def _take_if_new(self, micro_batch: DataFrame, batch_id: int) -> None:
+        version = self.store.latest().version
+        if batch_id > self.position().batch_id:
+            self._load(micro_batch, version, batch_id)
+
+    def _load(self, rows: DataFrame, after: int, batch_id: int | None) -> None:
+        self._commit(rows, after, batch_id)
+
+    def _commit(self, batch: DataFrame, after: int, finishes: int | None, day: date | None = None) -> None:
+        """Load one batch in a logged transaction, which fails if the store has moved on from the version ``after``."""
+        with logged_run(self.store, self.name, day) as run, self.store.transaction(after) as transaction:
+            run.rows_staged, run.version = self.write(transaction, batch), transaction.commit.version
+            if finishes is not None:
+                transaction.positions[self.name] = self.position(transaction)._replace(batch_id=finishes)
 
 
 class StagedLoad(StreamLoad):
-    """A load that reads each batch once, into a ``staging`` table, and feeds all its targets from there.
+    """A load that parses each batch once, into a ``staging`` table, and feeds all its targets from there.
 
     Besides following a stream, it can be called on a table. ``arrival`` names the time and the id that rows get as
-    they are added to the feed. Calls go by these, while a stream goes by files and so loses no late row. With
-    ``daily``, a backlog is worked off in one batch and one commit per calendar day, oldest first.
+    they are added to the feed. Calls and streams share one memory of the ids, so a row is loaded once however late it
+    comes. With ``daily``, a backlog is worked off in one batch and one commit per calendar day, oldest first.
     """
 
     staging: Table
@@ -110,6 +146,7 @@ class StagedLoad(StreamLoad):
     def __init__(self, store: Store, daily: bool = False) -> None:
         super().__init__(store)
         self.daily = daily
+        self.consumed = Consumed(store, self.name, self.arrival[1])
 
     @abstractmethod
     def parse(self, batch: DataFrame) -> DataFrame:
@@ -117,53 +154,64 @@ class StagedLoad(StreamLoad):
 
     @abstractmethod
     def apply(self, transaction: Transaction, staged: Written) -> None:
-        """Write the effects of a staged batch that is not empty. Its totals hold its ``oldest`` arrival time."""
+        """Write the effects of a staged batch that is not empty."""
+
+    def totals(self) -> dict[str, Column]:
+        """What is measured while a batch is staged."""
+        time = self.arrival[0]
+        return {"oldest": F.min(time), "newest": F.max(time), **key_ranges(*self.lookup_keys)}
 
     def pending(self, feed: DataFrame) -> DataFrame:
-        """The rows that arrived after all that were loaded. Looking at them consumes nothing."""
-        return self.position().newest.rows_after(feed, *self.arrival)
+        """The rows that are not loaded yet. Looking at them changes nothing."""
+        return self.consumed.pending(feed)
 
-    def start_at(self, time: datetime) -> None:
-        """Declare the rows before ``time`` as loaded already. A load that has a position keeps it."""
-        if self.position() == Position():
-            with self.store.transaction() as transaction:
-                transaction.positions[self.name] = Position(newest=Mark(str(time)), newest_called=Mark(str(time)))
+    def skip(self, rows: DataFrame) -> None:
+        """Count rows of the feed as loaded without applying them, for tables that hold their effects already."""
+        with self.store.transaction() as transaction:
+            self.consumed.add(transaction, rows)
 
     def catch_up(self, feed: DataFrame) -> None:
         """Load the pending rows of a table now. A batch that fails raises, changes nothing and stays pending."""
-        for day, batch in self._batches(self.pending(feed)):
-            self._commit(batch, day)
+        despite_other_writers(lambda: self._load(feed, self.store.latest().version, None))
 
-    def take(self, micro_batch: DataFrame, batch_id: int) -> None:
-        """Load one micro-batch, apart from the rows that calls have loaded."""
-        rows = self.position().newest_called.rows_after(micro_batch, *self.arrival)
-        with cached(rows) if self.daily else nullcontext():
-            for day, batch in self._batches(rows):
-                self._commit(batch, day, Step(batch_id, day or ""))
+    def try_catch_up(self, feed: DataFrame, success: str) -> str:
+        """Like ``catch_up``, but return a status: ``success``, or the error after ``FAILED_PREFIX``."""
+        try:
+            self.catch_up(feed)
+        except Exception as error:
+            _log.warning("%s into %s was rolled back: %s", self.name, self.store.root, error)
+            return f"{FAILED_PREFIX}{error}"
+        return success
 
     def write(self, transaction: Transaction, batch: DataFrame) -> int:
-        """Stage the batch, apply it, and move the read position past its newest row."""
-        parsed = self.parse(batch)
-        totals = {"oldest": F.min(self.arrival[0]), "newest": F.max(F.struct(*self.arrival))}
+        """Stage the batch, apply it, and count its rows as read."""
+        parsed, totals = self.parse(batch), self.totals()
         if "conversion_error" in parsed.columns:
             totals["error"] = F.min("conversion_error")
-        staged = transaction.stage(self.staging, parsed, **totals, **key_ranges(*self.lookup_keys))
+        staged, _ = side_by_side(
+            self.store.spark,
+            lambda: transaction.stage(self.staging, parsed, **totals),
+            lambda: self.consumed.add(transaction, batch),
+        )
         if error := staged.totals.get("error"):
             raise UnconvertibleValueError(error)
         if staged.count:
             self.apply(transaction, staged)
-            position, (time, row_id) = self.position(), staged.totals["newest"]
-            transaction.positions[self.name] = position._replace(newest=max(position.newest, Mark(str(time), row_id)))
+            before = self.position(transaction)
+            transaction.positions[self.name] = before._replace(newest=max(before.newest, str(staged.totals["newest"])))
         return staged.count
 
-    def _batches(self, rows: DataFrame) -> Iterator[tuple[str | None, DataFrame]]:
-        """The batches that rows are loaded in, each with its day if they are daily."""
+    def _load(self, rows: DataFrame, after: int, batch_id: int | None) -> None:
+        """A backlog of several days is split in one pass, so that no day's batch reads those of the others."""
+        rows, spark = self.pending(rows), self.store.spark
         if not self.daily:
-            yield None, spread(rows)
-            return
-        time = F.col(self.arrival[0])
-        rows_per_day = dict(rows.groupBy(time.cast("date")).count().collect())
-        for day, count in sorted(rows_per_day.items()):
-            batch = rows.where((time >= moment(day)) & (time < moment(day + timedelta(days=1))))
-            share = count / sum(rows_per_day.values())
-            yield str(day), batch if count < _MIN_ROWS_TO_SPREAD else spread(batch, filled=share)
+            return self._commit(spread(rows), after, batch_id)
+        dated = rows.withColumn("day", F.to_date(self.arrival[0]))
+        days = sorted(dated.groupBy("day").count().collect())
+        with temporary_folder(spark, "backlog") as folder:
+            if len(days) > 1:
+                dated.write.partitionBy("day").parquet(folder)
+            for done, (day, count) in enumerate(days):
+                batch = spark.read.schema(rows.schema).parquet(f"{folder}/day={day}") if len(days) > 1 else rows
+                finishes = batch_id if done + 1 == len(days) else None
+                self._commit(batch if count < _MIN_ROWS_TO_SPREAD else spread(batch), after + done, finishes, day)

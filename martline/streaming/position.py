@@ -1,48 +1,48 @@
-"""How far a load has read. The position is part of every commit, so it moves together with the tables."""
+"""What a load has read. It is part of every commit, so it moves together with the tables.
+
+Rows are remembered by their ids and never by a time or a highest id, since a feed may get a row late.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martline.functions.clock import moment
-
-_BELOW_ALL_IDS = -(2**63)
+from martline.sources.store import Store, Transaction
+from martline.sources.tables import Table
 
 
-class Step(NamedTuple):
-    """A batch of a stream: Spark's micro-batch and, for a daily load, the day within it."""
+class Position(NamedTuple):
+    """The last micro-batch that a load has finished, and the ``newest`` arrival time of any row that it has loaded."""
 
     batch_id: int = -1
-    day: str = ""
-
+    newest: str = ""
 
-class Mark(NamedTuple):
-    """A place in a feed, by arrival time and then id. Without an id it is before that time, and by default first."""
 
-    time: str = ""
-    id: int = _BELOW_ALL_IDS
-
-    def rows_after(self, feed: DataFrame, time_column: str, id_column: str) -> DataFrame:
-        """The part of the feed after this place."""
-        if not self.time:
-            return feed
-        time, then = F.col(time_column), moment(self.time)
-        return feed.where((time >= then) & ((time > then) | (F.col(id_column) > self.id)))
+@dataclass(frozen=True)
+class Consumed:
+    """The rows of one feed that the consumer ``name`` has loaded, whether it was called or followed a stream."""
 
+    store: Store
+    name: str
+    id_column: str
 
-class Position(NamedTuple):
-    """The last ``step`` of the stream, the ``newest`` row loaded, and the newest one as of the last direct call."""
+    @property
+    def table(self) -> Table:
+        """The ids, in the store."""
+        return Table(f"{self.name}_consumed", {self.id_column: "bigint"})
 
-    step: Step = Step()
-    newest: Mark = Mark()
-    newest_called: Mark = Mark()
+    def add(self, transaction: Transaction, rows: DataFrame) -> None:
+        """Count the rows as loaded once the transaction commits."""
+        transaction.append(self.table, rows)
 
-    @classmethod
-    def restore(cls, stored: Sequence | None) -> Position:
-        """The position that a commit holds as plain lists, or the beginning if it holds none."""
-        step, newest, newest_called = stored or cls()
-        return cls(Step(*step), Mark(*newest), Mark(*newest_called))
+    def pending(self, feed: DataFrame) -> DataFrame:
+        """The other rows. Only the stored ids within the feed's range are read, which for new files are none."""
+        if not self.store.latest().folders.get(self.table.name):
+            return feed
+        lowest, highest = feed.select(F.min(self.id_column), F.max(self.id_column)).first()
+        known = self.store.read(self.table).where(F.col(self.id_column).between(lowest, highest))
+        return feed if known.isEmpty() else feed.join(known, self.id_column, "left_anti").select(*feed.columns)

@@ -1,16 +1,52 @@
-"""A live view of running loads."""
+"""How far the loads have got: from a running query, or from nothing but what is stored."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martline.functions.clock import seconds_between
 from martline.operators.keyed import stack
-from martline.sources.runlog import SUCCEEDED, read_runs
+from martline.sources.landing import Landing
+from martline.sources.runlog import SUCCEEDED, last_run, read_runs
 from martline.streaming.ingest import Ingest
-from martline.streaming.load import StagedLoad
+from martline.streaming.load import StagedLoad, StreamLoad
+
+
+def flow_status(flows: Sequence[Ingest], landing: Landing) -> DataFrame:
+    """Two rows per flow: the files that its ingest has ``done`` and has ``pending``, and the rows of its load.
+
+    Beside them are the landing times of the newest done and the oldest pending one, and the stage's last run. Any
+    session can ask, whether the flows are running or not, and nothing is changed.
+    """
+    files, stages = landing.files(flows[0].store.spark), []
+    for flow in flows:
+        loaded, feed = flow.store.read(flow.target.loaded_files), flow.store.read(flow.target.feed)
+        done = loaded.groupBy("file_path").agg(F.min("landed_at").alias("landed_at"), F.lit(True).alias("is_done"))
+        stages.append(_stage_status(flow, "ingest", flow, stack([done, flow.pending(files)])))
+
+        time, row_id = flow.then.arrival
+        done = flow.store.read(flow.then.consumed.table).withColumn("is_done", F.lit(True))
+        rows = feed.select(row_id, F.col(time).alias("landed_at")).join(done, row_id, "left")
+        stages.append(_stage_status(flow, "load", flow.then, rows))
+    return stack(stages)
+
+
+def _stage_status(flow: Ingest, stage: str, load: StreamLoad, items: DataFrame) -> DataFrame:
+    run, is_done, time = last_run(load.store, load.name), F.isnotnull("is_done"), F.col("landed_at")
+    return items.select(
+        F.lit(flow.target.name).alias("flow"),
+        F.lit(stage).alias("stage"),
+        F.count_if(is_done).alias("done"),
+        F.count_if(~is_done).alias("pending"),
+        F.max(F.when(is_done, time)).alias("newest_done"),
+        F.min(F.when(~is_done, time)).alias("oldest_pending"),
+        F.lit(run and run.state).cast("string").alias("last_state"),
+        F.lit(run and run.scheduled_time).cast("timestamp_ntz").alias("last_run_at"),
+    )
 
 
 def load_status(load: Ingest | StagedLoad, query: StreamingQuery, feed: DataFrame) -> DataFrame:
@@ -26,7 +62,7 @@ def load_status(load: Ingest | StagedLoad, query: StreamingQuery, feed: DataFram
         .select(F.struct("completed_time", "rows_staged", seconds.alias("seconds")).alias("run"))
     )
     waiting = load.pending(feed).select(F.lit(True).alias("waiting"))
-    error, batch_id = query.exception(), load.position().step.batch_id
+    error, batch_id = query.exception(), load.position().batch_id
     last_run = F.max("run")
     return stack([runs, waiting]).select(
         F.lit(load.name).alias("name"),

@@ -6,8 +6,14 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 
 from martline.accounts.loads import ACCOUNTS_STAGING, AccountsLoad, InitialAccountsLoad, compact_history, load_accounts
-from martline.plans.history.loads import accounts_load_rollback, accounts_scheduled_load
+from martline.plans.history.loads import (
+    accounts_batch_load,
+    accounts_initial_load,
+    accounts_load_rollback,
+    accounts_scheduled_load,
+)
 from martline.plans.history.lookups import account_history_lookup, accounts_as_of_date, accounts_current
+from martline.plans.history.recovery import accounts_load_retry
 from martline.plans.history.upkeep import history_integrity_audit, history_repair
 from martline.plans.operations.runs import table_health_counts
 from martline.sources.inputs import open_store, read_table, stream_table
@@ -16,6 +22,7 @@ from martline.sources.tables import ACCOUNT_VERSIONS, ACCOUNTS_RAW
 from tests import models
 from tests.builders import add_rows, frame, july, read_rows, snapshot, write_tables
 from tests.compare import assert_same_rows, plan_of, rows_of
+from tests.odd_tables import odd_tables
 
 
 def history_of(data_dir: str) -> list[tuple]:
@@ -32,6 +39,42 @@ def test_the_scheduled_load_applies_one_batch_per_day_and_only_once(spark, data_
     assert_same_rows(runs, [(day, "SUCCEEDED", len(texts)) for day, texts in batches.items()])
 
 
+def test_restarts_within_days_and_late_days_give_the_history_of_one_run(spark, tmp_path, store):
+    tables = odd_tables(seed=4)
+    raw = sorted(tables.pop("accounts_raw"), key=lambda row: row[2])
+    data_dir = write_tables(tmp_path / "data", **tables)
+    for part in raw[len(raw) // 2 :: 2], raw[: len(raw) // 2], raw[len(raw) // 2 + 1 :: 2]:
+        add_rows(data_dir, ACCOUNTS_RAW, part)
+        accounts_scheduled_load(spark, data_dir, store.root)
+        compact_history(store)
+    history = history_of(data_dir)
+    for texts in models.daily_batches(read_rows(data_dir, ACCOUNTS_RAW)).values():
+        history = models.load_snapshots(history, texts)
+    assert_same_rows(store.read(ACCOUNT_VERSIONS), history)
+
+
+def test_a_late_snapshot_is_loaded_once_after_the_initial_load(spark, tmp_path, store):
+    data_dir = write_tables(tmp_path / "data")
+    for key, job in (9, accounts_initial_load), (7, accounts_scheduled_load), (5, accounts_batch_load):
+        add_rows(data_dir, ACCOUNTS_RAW, [(key, snapshot(None, july(key), key), july(key))])
+        job(spark, data_dir, store.root)
+    assert_same_rows(accounts_scheduled_load(spark, data_dir, store.root).select("balance"), [(5,), (7,), (9,)])
+
+
+def test_failed_runs_are_tried_again_unaided(spark, data_dir, store):
+    history, runs = history_of(data_dir), []
+    batches = list(models.daily_batches(read_rows(data_dir, ACCOUNTS_RAW)).items())
+    while batches:
+        day, fails = batches[0][0], len(runs) + 1 in (1, 2, 5)
+        history = history if fails else models.load_snapshots(history, batches.pop(0)[1])
+        sizes = sum(len(texts) for _, texts in batches), len(history), sum(row[8] for row in history)
+        state, message = ("FAILED", "FAILED") if fails else ("SUCCEEDED", "SCD2 load complete")
+        runs.append((len(runs) + 1, day, state, *sizes, message))
+    found = accounts_load_retry(spark, data_dir, store_dir=store.root)
+    assert_same_rows(found.selectExpr("* EXCEPT (message)", "substring_index(message, ': ', 1)"), runs)
+    assert_same_rows(store.read(ACCOUNT_VERSIONS), history)
+
+
 def test_the_strict_load_stops_at_the_first_day_with_an_unconvertible_value(spark, data_dir):
     history, outcome, expected = history_of(data_dir), "COMPLETE", []
     for day, texts in models.daily_batches(read_rows(data_dir, ACCOUNTS_RAW)).items():

@@ -2,29 +2,33 @@
 
 import gzip
 import os
-from contextlib import nullcontext
-from datetime import UTC, datetime
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from threading import Event
 
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
+from pyspark.sql import functions as F
 
 from martline.accounts.loads import account_flow
 from martline.operators.changes import METADATA
-from martline.orders.corrections import correct_raw_orders
-from martline.orders.loads import order_flow
+from martline.orders.corrections import correct_raw_orders, remove_raw_orders, update_raw_orders
+from martline.orders.loads import LandedOrdersLoad, order_flow
+from martline.orders.marts import MART_TABLES
 from martline.orders.validation import DEAD_LETTERS
+from martline.plans.changes.feeds import pending_changes, raw_orders_as_of
 from martline.plans.marts.audits import raw_mart_reconciliation
 from martline.sources.landing import Landing
 from martline.sources.runlog import read_runs
 from martline.sources.store import Store
 from martline.sources.tables import ACCOUNT_VERSIONS, MART_CUSTOMERS, MART_ORDER_ITEMS, MART_ORDERS, ORDER_CHANGES
 from martline.sources.upkeep import compact
-from martline.streaming.ingest import CATCH_UP, ORDERS_TARGET, Ingest, ingest_files, loaded_files
-from martline.streaming.load import cached
-from martline.streaming.status import load_status
-from tests.builders import NEW_HALF, OLD_HALF, REMOVAL, frame, item, july, order, snapshot
+from martline.streaming.ingest import CATCH_UP, ORDERS_TARGET, Ingest, UnreadableFilesError, ingest_files, loaded_files
+from martline.streaming.status import flow_status, load_status
+from tests.builders import NEW, NEW_HALF, OLD_HALF, REMOVAL, frame, item, july, order, snapshot
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -36,13 +40,13 @@ def landing(tmp_path):
     return Landing(str(root))
 
 
-def drop(landing: Landing, name: str, lines: list[str], time: datetime = july(17)) -> None:
+def drop(landing: Landing, name: str, lines: list[str], landed_at: datetime = july(17)) -> None:
     """Producers write under a hidden name and then rename, so that no file is seen half-written."""
     path = Path(landing.root, name)
     path.parent.mkdir(parents=True, exist_ok=True)
     draft = path.with_name(".draft")
     draft.write_bytes("\n".join(lines).encode())
-    os.utime(draft, (time.replace(tzinfo=UTC).timestamp(),) * 2)
+    os.utime(draft, (landed_at.replace(tzinfo=UTC).timestamp(),) * 2)
     draft.rename(path)
 
 
@@ -78,10 +82,9 @@ def test_catch_up_and_continuous_ingest_load_each_file_once_however_old(spark, s
     assert read_runs(store).count() == 2
 
 
-@pytest.mark.parametrize("keep", [cached, nullcontext], ids=["cache kept", "cache lost"])
 @pytest.mark.usefixtures("small_slices")
-def test_a_large_file_is_split_among_tasks_and_keeps_its_line_numbers(spark, tmp_path, landing, monkeypatch, keep):
-    monkeypatch.setattr("martline.streaming.ingest.cached", keep)
+def test_a_large_file_is_split_among_tasks_and_keeps_its_line_numbers(spark, tmp_path, landing, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda *_: pytest.fail("A batch must not be cached"))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "2k")
     store = Store(session, tmp_path / "store")
@@ -139,7 +142,8 @@ def test_corrections_of_raw_rows_reach_the_marts_once_also_after_compaction(spar
     flow.drain(flow.lines(landing))
 
     feed = store.read(ORDER_CHANGES).orderBy("change_id").select("row_id", *METADATA)
-    assert rows_of(feed) == [(1, *OLD_HALF), (1, *NEW_HALF), (2, *REMOVAL), (1, *OLD_HALF), (1, *NEW_HALF)]
+    assert rows_of(feed)[:4] == [(row, *NEW) for row in (1, 2, 3, 4)]
+    assert rows_of(feed)[4:] == [(1, *OLD_HALF), (1, *NEW_HALF), (2, *REMOVAL), (1, *OLD_HALF), (1, *NEW_HALF)]
     raw = store.read(flow.target.raw).select("line_no", "raw_data")
     assert_same_rows(raw, [(1, order(1, "CANCELLED")), (3, order(3)), (4, order(None))])
     assert_same_rows(store.read(MART_ORDERS).select("order_id", "status"), [(1, "CANCELLED"), (3, "PENDING")])
@@ -164,12 +168,97 @@ def test_the_account_flow_resumes_at_the_day_that_failed(spark, store, landing):
     assert files == [f"accounts_{letter}.json" for letter in "bbacc"]
 
 
+def test_a_tiny_byte_limit_and_late_files_do_not_change_the_tables(spark, tmp_path, landing):
+    def run(name, max_bytes=None):
+        store = Store(spark, tmp_path / name)
+        for flow in order_flow(store), account_flow(store):
+            flow.drain(flow.lines(landing, max_bytes))
+        return store
+
+    drop(landing, "orders_a.json", [order(1), order(2, customer_id=8)], july(18))
+    drop(landing, "orders_b.json", [order(1, "COMPLETED"), order(3, email="other@example.test")], july(18))
+    drop(landing, "accounts_a.json", [snapshot(1, july(1), 1)], july(18, 1))
+    drop(landing, "accounts_b.json", [snapshot(1, july(2), 2)], july(18, 2))
+    run("cut", max_bytes=1)
+    drop(landing, "orders_c.json", [order(2, "CANCELLED", 8, "first@example.test")], july(17))
+    cut, whole = run("cut"), run("whole")
+    for table in *MART_TABLES, ACCOUNT_VERSIONS:
+        assert_same_rows(cut.read(table), rows_of(whole.read(table)))
+    assert [whole.read(table).count() for table in (*MART_TABLES, ACCOUNT_VERSIONS)] == [4, 3, 4, 1]
+
+
+def test_an_idle_restart_reads_no_raw_rows(spark, store, landing, monkeypatch):
+    drop(landing, "accounts.json", [snapshot(1, july(1))])
+    flow = account_flow(store)
+    flow.drain(flow.lines(landing))
+    monkeypatch.setattr(flow.then, "take", lambda *_: pytest.fail("A finished version was offered again"))
+    flow.drain(flow.lines(landing))
+    assert store.journal(flow.target.raw, since=flow.then.position().batch_id + 1).inputFiles() == []
+
+
+def test_files_that_spark_hides_are_listed_and_reported_until_they_are_renamed(spark, store, landing):
+    hidden = ["_incoming/orders_3.json", "in/_orders_2.json"]
+    for name in "orders_1.json", *hidden, "_temporary/0/orders_4.json", "_incoming/.orders_5.json":
+        drop(landing, name, [order(1)])
+    for name in "in/orders 0+ü.json", "_SUCCESS":
+        drop(landing, name, [])
+    listed = landing.files(spark)
+    names = "orders_1.json", *hidden, "in/orders 0+ü.json", "_SUCCESS"
+    assert_same_rows(listed.drop("size_bytes"), [(name, july(17)) for name in names])
+
+    with pytest.raises(UnreadableFilesError, match=", ".join(hidden)):
+        ingest_files(store, landing, ORDERS_TARGET)
+    runs = [("check_orders_files", "FAILED"), ("ingest_orders", "SUCCEEDED")]
+    assert_same_rows(read_runs(store).select("name", "state"), runs)
+    assert_same_rows(Ingest(store, ORDERS_TARGET).pending(listed).select("file_path"), zip(hidden))
+
+    for name in "_incoming", "in/_orders_2.json":
+        Path(landing.root, name).rename(Path(landing.root, name.replace("_", "", 1)))
+    ingest_files(store, landing, ORDERS_TARGET)
+    assert store.read(ORDERS_TARGET.raw).count() == 3
+
+
+def test_raw_orders_are_edited_under_a_flow_that_recovers_from_a_fault_by_itself(spark, store, landing):
+    class FailsOnce(LandedOrdersLoad):
+        def parse(self, batch):
+            if faults:
+                raise faults.pop()
+            return super().parse(batch)
+
+    def wait_for(orders):
+        deadline = time.monotonic() + 300
+        while dict(rows_of(store.read(MART_ORDERS).select("order_id", "status"))) != orders:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(1)
+
+    faults, stop, flow = [OSError("lost the connection")], Event(), Ingest(store, ORDERS_TARGET, FailsOnce(store))
+    other = Store(spark.newSession(), store.root)
+    drop(landing, "orders_1.json", [order(1), order(2)])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(flow.keep_following, flow.lines(landing), timedelta(milliseconds=300), stop)
+        try:
+            wait_for({1: "PENDING", 2: "PENDING"})
+            update_raw_orders(other, F.col("order_id") == 1, status=F.lit("COMPLETED"))
+            remove_raw_orders(other, F.col("order_id") == 2)
+            pending = pending_changes(spark, store.root).orderBy("change_id").select("order_id", *METADATA)
+            assert rows_of(pending) == [(1, *OLD_HALF), (1, *NEW_HALF), (2, *REMOVAL)]
+            status = flow_status([order_flow(other)], landing).select("stage", "done", "pending", "last_state")
+            assert rows_of(status) == [("ingest", 1, 0, "SUCCEEDED"), ("load", 2, 3, "SUCCEEDED")]
+            drop(landing, "orders_2.json", [order(3)], july(18))
+            wait_for({1: "COMPLETED", 3: "PENDING"})
+        finally:
+            stop.set()
+    assert pending_changes(spark, store.root).isEmpty()
+    assert rows_of(read_runs(store).where("state = 'FAILED'").select("error_message")) == [("lost the connection",)]
+    assert_same_rows(raw_orders_as_of(spark, store.root, july(17)).select("raw_data"), [(order(1),), (order(2),)])
+
+
 def test_a_running_ingest_picks_up_new_files_and_reports_its_status(spark, store, landing):
     ingest = Ingest(store, ORDERS_TARGET)
-    query = ingest.follow(ingest.lines(landing), every="100 milliseconds")
+    query = ingest.follow(ingest.lines(landing), every=timedelta(milliseconds=100))
     try:
         drop(landing, "orders_1.json", [order(1), order(2)])
-        while ingest.position().step.batch_id < 0:
+        while ingest.position().batch_id < 0:
             query.processAllAvailable()
         running = load_status(ingest, query, landing.files(spark)).first()
     finally:

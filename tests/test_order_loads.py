@@ -13,10 +13,16 @@ from martline.orders.replay import RECOVERED_ORDERS, load_recovered_orders, repl
 from martline.orders.strict import UNACCEPTED_RECORDS
 from martline.orders.validation import DEAD_LETTERS
 from martline.plans.changes.feeds import pending_changes
-from martline.plans.marts.loads import orders_full_refresh, orders_scheduled_load
-from martline.plans.marts.recovery import orders_load_recovery
+from martline.plans.marts.loads import (
+    merge_order_items,
+    orders_full_refresh,
+    orders_rule_trial,
+    orders_scheduled_load,
+    raw_status_corrections,
+)
+from martline.plans.marts.recovery import orders_load_recovery, orders_load_rollback
 from martline.plans.operations.runs import task_outages
-from martline.plans.rejects.validation import orders_strict_validation
+from martline.plans.rejects.validation import orders_strict_validation, reject_order_documents, reject_order_items
 from martline.sources import scratch
 from martline.sources.inputs import open_store, read_table, stream_table
 from martline.sources.runlog import read_runs
@@ -24,7 +30,7 @@ from martline.sources.store import Store
 from martline.sources.tables import MART_CUSTOMERS, MART_ORDER_ITEMS, MART_ORDERS, ORDER_CHANGES, ORDERS_RAW
 from martline.streaming.load import UnconvertibleValueError
 from tests import models
-from tests.builders import NEW, NEW_HALF, REMOVAL, add_rows, frame, item, july, order, read_rows, write_tables
+from tests.builders import NEW, NEW_HALF, OLD_HALF, REMOVAL, add_rows, frame, item, july, order, read_rows, write_tables
 from tests.compare import assert_same_rows, rows_of
 from tests.odd_tables import odd_tables
 
@@ -112,11 +118,71 @@ def test_a_call_stages_only_what_is_pending_even_if_times_tie(spark, store):
 
 def test_looking_at_pending_changes_leaves_them_for_the_next_load(spark, tmp_path, store):
     add_rows(tmp_path, ORDER_CHANGES, [change(day, order(day), time=july(day)) for day in (14, 15, 16)])
+    assert_same_rows(pending_changes(spark, tmp_path, july(15)).select("order_id"), [(15,), (16,)])
     for _ in range(2):
-        assert_same_rows(pending_changes(spark, tmp_path, july(15), store.root).select("order_id"), [(15,), (16,)])
+        assert pending_changes(spark, tmp_path, store_dir=store.root).count() == 3
+    assert store.latest().version == 0
     OrdersLoad(store).drain(stream_table(spark, tmp_path, ORDER_CHANGES))
-    assert_same_rows(store.read(MART_ORDERS).select("order_id"), [(15,), (16,)])
-    assert pending_changes(spark, tmp_path, july(15), store.root).isEmpty()
+    assert_same_rows(store.read(MART_ORDERS).select("order_id"), [(14,), (15,), (16,)])
+    assert pending_changes(spark, tmp_path, store_dir=store.root).isEmpty()
+
+
+def test_a_row_with_an_earlier_time_and_id_is_loaded_once_by_calls_and_streams(spark, tmp_path, store):
+    def call():
+        load_orders(store, read_table(spark, tmp_path, ORDER_CHANGES))
+
+    def stream():
+        OrdersLoad(store).drain(stream_table(spark, tmp_path, ORDER_CHANGES))
+
+    for number, load in zip((9, 7, 5, 8), (call, call, stream, call)):
+        add_rows(tmp_path, ORDER_CHANGES, [change(number, order(number, email=None), time=july(number))])
+        assert rows_of(pending_changes(spark, tmp_path, store_dir=store.root).select("order_id")) == [(number,)]
+        load()
+    stream()
+    for table in MART_ORDERS, DEAD_LETTERS:
+        assert_same_rows(store.read(table).select("order_id"), [(5,), (7,), (8,), (9,)])
+
+
+def test_a_correction_does_not_hold_up_the_outside_feed(spark, sample_dir, store):
+    raw_status_corrections(spark, sample_dir, store.root)
+    orders_scheduled_load(spark, sample_dir, store.root)
+    staged = dict(rows_of(read_runs(store).select("name", "rows_staged")))
+    assert staged["load_landed_orders"] > 0 and staged["load_orders"] == len(read_rows(sample_dir, ORDER_CHANGES))
+
+
+def test_a_repeated_merge_or_reject_job_adds_nothing(spark, tmp_path, store):
+    data_dir = write_tables(tmp_path / "data", order_changes=[change(1, order(None, items=[item(), item(qty=0)]))])
+    for job in [merge_order_items, reject_order_documents, reject_order_items] * 2:
+        job(spark, data_dir, store.root)
+    assert (store.read(MART_ORDER_ITEMS).count(), store.read(DEAD_LETTERS).count()) == (1, 2)
+
+
+def test_a_day_with_an_unconvertible_old_half_fails_whole_and_holds_up_the_next(spark, tmp_path, store):
+    changes = [
+        change(4, order(1), REMOVAL, july(10)),
+        change(1, order(2, email=None), NEW, july(10)),
+        change(2, order(None), NEW, july(11)),
+        change(3, order("two"), OLD_HALF, july(11)),
+        change(5, order(4), NEW, july(12)),
+    ]
+    data_dir = write_tables(tmp_path / "data", relayed_changes=changes, mart_orders=[(1, july(1), "PENDING", 7)] * 2)
+    expected = [
+        (july(10).date(), "COMPLETE", 2, 1, 0, 1, "Load complete"),
+        (july(11).date(), "FAILED", 2, 1, 0, 1, "FAILED: order_id is no bigint: two"),
+        (july(12).date(), "WAITING", 1, 1, 0, 1, None),
+    ]
+    for _ in range(2):
+        assert_same_rows(orders_load_rollback(spark, data_dir, store.root), expected)
+    assert rows_of(store.read(DEAD_LETTERS).select("error_message")) == [("Missing email",)]
+    assert read_runs(store).where("state = 'FAILED'").count() == 2
+
+
+def test_a_rule_trial_leaves_the_live_mart_and_its_position_alone(spark, odd_dir, tmp_path):
+    store = open_store(spark, tmp_path, odd_dir, [MART_ORDERS])
+    live = store.latest().folders[MART_ORDERS.name]
+    assert orders_rule_trial(spark, odd_dir, "order_id", "order_id", store.root).isEmpty()
+    assert (store.latest().folders[MART_ORDERS.name], store.latest().positions) == (live, {})
+    assert {"mart_orders_trial_old", "mart_orders_trial_new"} < store.latest().tables.keys()
 
 
 def test_a_strict_load_fails_on_an_unconvertible_item_and_keeps_the_batch(spark, store):

@@ -5,14 +5,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark import TaskContext
 
-from martline.operators.merge import DELETE, as_edits, replacing_edits
-from martline.sources import scratch
+from martline.operators.merge import DELETE, UPDATE, as_edits, replacing_edits
+from martline.plans.operations.runs import recent_task_runs
+from martline.sources import runlog, scratch
 from martline.sources.inputs import open_store, read_table
 from martline.sources.runlog import logged_run, read_runs
-from martline.sources.store import Store
+from martline.sources.store import Store, despite_other_writers
 from martline.sources.tables import MART_ORDERS, Table
 from martline.sources.upkeep import compact, edited_tables, unused_folders
-from tests.builders import frame, read_rows
+from tests.builders import frame, july, read_rows
 from tests.compare import assert_same_rows, plan_of, rows_of
 
 LEFT = Table("lefts", {"key": "bigint", "value": "string"}, keys=("key",))
@@ -64,6 +65,55 @@ def test_the_second_of_two_writers_fails(spark, store):
     assert store.latest().positions == {"writer": "faster"}
 
 
+def test_the_slower_writer_can_start_over_from_the_newer_state(spark, store):
+    def add_one():
+        with store.transaction() as slower:
+            if not slower.positions:
+                with Store(spark, store.root).transaction() as faster:
+                    faster.positions["count"] = 1
+            slower.positions["count"] = slower.positions.get("count", 0) + 1
+
+    despite_other_writers(add_one)
+    assert store.latest().positions == {"count": 2}
+
+
+def test_a_writer_expires_its_own_replaced_staging_folders_and_no_others(spark, store):
+    paths = []
+    for writer in Store(spark, store.root), *[store] * 4:
+        with writer.transaction() as transaction:
+            paths.append(transaction.stage(LEFT, things(spark, (len(paths), "a"))).path)
+    assert [store.files.exists(path) for path in paths] == [True, False, False, True, True]
+    assert rows_of(store.read(LEFT)) == [(4, "a")]
+
+
+def test_filters_on_values_reach_the_scan_after_an_update(spark, store):
+    store.publish(MART_ORDERS, frame(spark, [(key, july(1), "PENDING", 7) for key in (1, 1, 2)], MART_ORDERS.schema))
+    with store.transaction() as transaction:
+        transaction.merge(MART_ORDERS, as_edits(frame(spark, [(1, july(2), "DONE", 7)], MART_ORDERS.schema), UPDATE))
+    for status, keys in ("DONE", [1, 1]), ("PENDING", [2]):
+        found = store.read(MART_ORDERS).where(f"status = '{status}' AND order_date > timestamp_ntz'2026-06-01'")
+        assert [row.order_id for row in found.collect()] == keys
+        assert f"EqualTo(status,{status})" in plan_of(found) and "GreaterThan(order_date," in plan_of(found)
+
+
+def test_a_batch_with_an_old_and_a_new_key_skips_the_keys_between(spark, store):
+    store.publish(LEFT, things(spark, (1, "a"), (40_000_000, "b"), (90_000_000, "c")))
+    batch = scratch.materialize(things(spark, (1, "x"), (None, "x"), (90_000_000, "x")), **scratch.key_ranges("key"))
+    found = store.read(LEFT, among=batch.key_filter("key"))
+    assert_same_rows(found, [(1, "a"), (90_000_000, "c")])
+    assert "LessThanOrEqual(key,1)" in plan_of(found) and "GreaterThanOrEqual(key,90000000)" in plan_of(found)
+
+
+def test_a_two_hour_report_reads_only_its_days_of_the_run_log(spark, store, monkeypatch):
+    for time in july(1), july(2, 23.5), july(3, 1):
+        monkeypatch.setattr(runlog, "datetime", SimpleNamespace(now=lambda _, time=time: time))
+        with logged_run(store, "load"):
+            pass
+    report = recent_task_runs(spark, store.root)
+    assert_same_rows(report.select("position", "scheduled_time"), [(1, july(3, 1)), (2, july(2, 23.5))])
+    assert {path.split("/")[-2] for path in report.inputFiles()} == {"2026-07-02", "2026-07-03"}
+
+
 def test_the_newest_commit_is_found_among_many(spark, store):
     for version in range(1, 20):
         with store.transaction():
@@ -95,6 +145,18 @@ def test_compaction_keeps_the_rows_and_frees_readers_of_the_join(spark, store):
     assert (edited_tables(store), unused_folders(store)) == ([], old_folders)
 
 
+def test_a_batch_that_commits_during_a_compaction_is_kept(spark, store, monkeypatch):
+    def sorted_while_a_load_commits(rows, order):
+        with Store(spark, store.root).transaction() as transaction:
+            transaction.merge(LEFT, replacing_edits(things(spark, (1, "new"))))
+        return rows.orderBy(*order)
+
+    store.publish(LEFT, things(spark, (1, "old"), (2, "b")))
+    monkeypatch.setattr("martline.sources.upkeep.sorted_across_files", sorted_while_a_load_commits)
+    compact(store, LEFT)
+    assert_same_rows(store.read(LEFT), [(1, "new"), (2, "b")])
+
+
 def test_a_store_starts_from_a_data_folder_without_copying_or_from_another_store(spark, odd_dir, tmp_path):
     expected = [tuple(row.values()) for row in read_rows(odd_dir, MART_ORDERS)]
     first = open_store(spark, tmp_path / "first", odd_dir, [MART_ORDERS])
