@@ -5,7 +5,8 @@ WITH compared AS (
             WHEN 'DELETE' THEN NULL
             ELSE r.raw_data
         END AS document_before,
-        lag(metadata_action = 'DELETE' AND metadata_isupdate, 1, false) OVER in_order AS after_old_half
+        lag(metadata_action = 'DELETE' AND metadata_isupdate, 1, false) OVER in_order AS after_old_half,
+        lead(metadata_action = 'INSERT' AND metadata_isupdate, 1, false) OVER in_order AS before_new_half
     FROM order_changes c LEFT JOIN orders_raw r USING (row_id)
     WHERE metadata_action IN ('INSERT', 'DELETE')
     WINDOW in_order AS (PARTITION BY row_id ORDER BY change_id)
@@ -16,6 +17,7 @@ SELECT changed_at::DATE AS change_date,
         WHEN metadata_action = 'DELETE' AND document_before IS NULL THEN 'row_not_there'
         WHEN metadata_action = 'DELETE' AND document_before != raw_data THEN 'other_old_document'
         WHEN metadata_action = 'INSERT' AND metadata_isupdate != after_old_half THEN 'unpaired_half'
+        WHEN metadata_action = 'DELETE' AND metadata_isupdate AND NOT before_new_half THEN 'lost_new_half'
         ELSE 'consistent'
     END AS finding,
     count(*) AS changes, min(change_id) AS first_change_id

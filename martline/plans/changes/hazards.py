@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martline.functions.logic import all_present, is_true
 from martline.operators.changes import ACTION, METADATA, alters_row, can_act, is_insert, is_removal
 from martline.operators.keyed import latest_per_key, lookup, stack
-from martline.operators.rules import passes
+from martline.operators.rules import first_failure, passes
 from martline.orders.documents import AMOUNT_FIELDS, ITEM_ID, ORDER_COLUMNS, read_orders
 from martline.orders.marts import MARTS, Mart
 from martline.orders.validation import CUSTOMER_RULES, DOCUMENT_RULES, ITEM_RULES, ORDER_RULES
@@ -52,20 +52,31 @@ def merge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def ignored_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes that one MERGE into the orders mart would drop, although no dead letter says so, and why.
 
-    An order has ``no_status``, is ``resent`` as a new row while its key is in the mart, or is removed although it
-    is ``not_in_mart``. An ``invalid_removal`` leaves its order in the mart, because its document fails a rule.
+    An order has ``no_status``, or is ``resent`` as a new row while its key is in the mart. A removal has
+    ``no_order_id``, its order is ``not_in_mart``, or it is an ``invalid_removal`` whose document fails a rule. An
+    update or removal is ``superseded`` by a later one of the same order.
     """
-    keys = read_table(spark, data_dir, MART_ORDERS).select("order_id", F.lit(True).alias("in_mart")).distinct()
-    in_mart, is_valid = F.isnotnull("in_mart"), passes(ORDER_RULES)
+    is_valid, has_letter = passes(ORDER_RULES), is_insert() & F.isnotnull(first_failure(DOCUMENT_RULES))
+    flags = is_true(is_valid).alias("is_valid"), has_letter.alias("has_letter")
+    acting = _changes(spark, data_dir).where(can_act())
+    changes = materialize(acting.select("change_id", "order_id", *METADATA, *flags)).rows
+    keys = read_table(spark, data_dir, MART_ORDERS).select("order_id", F.lit(True).alias("in_mart"))
+    orders = (
+        stack([keys, changes.where(F.col("is_valid") & alters_row()).select("order_id", "change_id")])
+        .groupBy("order_id")
+        .agg(F.max("in_mart").alias("in_mart"), F.max("change_id").alias("deciding_id"))
+        .where("in_mart")
+    )
+    in_mart = F.isnotnull("in_mart")
     reason = (
-        F.when(is_insert() & passes(DOCUMENT_RULES).isNull(), "no_status")
-        .when(is_insert() & ~alters_row() & is_valid & in_mart, "resent")
-        .when(is_removal() & is_valid & ~in_mart, "not_in_mart")
-        .when(is_removal() & ~is_true(is_valid) & in_mart, "invalid_removal")
+        F.when(F.isnull("order_id"), "no_order_id")
+        .when(is_removal() & ~in_mart, "not_in_mart")
+        .when(~F.col("is_valid"), F.when(is_removal(), "invalid_removal").otherwise("no_status"))
+        .when(~alters_row(), F.when(in_mart, "resent"))
+        .when(F.col("change_id") < F.col("deciding_id"), "superseded")
     )
-    changes = _changes(spark, data_dir).where(can_act()).where("order_id IS NOT NULL")
-    judged = lookup(changes, keys, ["order_id"]).select("change_id", "order_id", reason.alias("reason"))
-    return judged.where("reason IS NOT NULL")
+    judged = lookup(changes.where("NOT has_letter"), orders, ["order_id"])
+    return judged.select("change_id", "order_id", reason.alias("reason")).where("reason IS NOT NULL")
 
 
 def stale_order_items(spark: SparkSession, data_dir: str) -> DataFrame:

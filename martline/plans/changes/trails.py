@@ -21,11 +21,11 @@ from martline.operators.changes import (
 )
 from martline.operators.graph import chain_ends
 from martline.operators.keyed import stack
-from martline.operators.ordered import collapse_runs, in_previous_row, with_running
+from martline.operators.ordered import collapse_runs, in_next_row, in_previous_row, with_running
 from martline.operators.slices import sampled_ordering
 from martline.orders.documents import ORDER_COLUMNS, parse_orders
-from martline.sources.inputs import read_table, spread
-from martline.sources.tables import MART_ORDERS, ORDER_CHANGES, ORDERS_RAW
+from martline.sources.inputs import raw_orders_before_feed, read_table, spread
+from martline.sources.tables import MART_ORDERS, ORDER_CHANGES
 
 
 def _updates(spark: SparkSession, data_dir: str, fields: Sequence[str]) -> DataFrame:
@@ -81,7 +81,7 @@ def change_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     Anything but ``consistent`` means that the feed lost or doubled a change, and the marts have drifted with it.
     """
     changes = read_table(spark, data_dir, ORDER_CHANGES).where(is_insert() | is_delete())
-    steps = stack([changes, as_new_rows(read_table(spark, data_dir, ORDERS_RAW).select("row_id", "raw_data"))])
+    steps = stack([changes, as_new_rows(raw_orders_before_feed(spark, data_dir))])
     by_row = sampled_ordering(steps, ["row_id"], ["change_id"])
     state = F.struct("change_id", is_insert().alias("exists"), is_old_half().alias("is_old_half"), "digest")
     existed, in_update = is_true(F.col("before.exists")), is_true(F.col("before.is_old_half"))
@@ -90,10 +90,13 @@ def change_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(is_delete() & ~existed, "row_not_there")
         .when(is_delete() & (F.col("digest") != F.col("before.digest")), "other_old_document")
         .when(is_new_half() != in_update, "unpaired_half")
+        .when(is_old_half() & ~is_true(F.col("after.is_new_half")), "lost_new_half")
         .otherwise("consistent")
     )
+    sequel = F.struct("change_id", is_new_half().alias("is_new_half"))
+    digested = steps.withColumn("digest", F.unhex(F.md5("raw_data")))
     return (
-        with_running(steps.withColumn("digest", F.unhex(F.md5("raw_data"))), by_row, before=in_previous_row(state))
+        with_running(digested, by_row, before=in_previous_row(state), after=in_next_row(sequel))
         .where("change_id IS NOT NULL")
         .groupBy(F.to_date("changed_at").alias("change_date"), finding.alias("finding"))
         .agg(F.count("*").alias("changes"), F.min("change_id").alias("first_change_id"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martline.sources.inputs import open_store, stream_table
 from martline.sources.tables import ACCOUNTS_RAW, FILE_EVENTS, ORDER_CHANGES, ORDERS_RAW
 from martline.streaming.dedupe import DEDUPED_ORDERS, OrderDedupe
-from martline.streaming.load_delays import LOAD_DELAYS, LoadDelays
+from martline.streaming.load_delays import LOAD_DELAYS, WAITING_ARRIVALS, LoadDelays
 from martline.streaming.status_events import STATUS_EVENTS, AccountStatusEvents
 from martline.streaming.summaries import RejectRates, RevenueDeltas
 
@@ -44,4 +44,4 @@ def stream_file_load_delays(spark: SparkSession, data_dir: str, store_dir: str |
     """For each arrival of an order or account file, whether it was loaded on time, slowly, or is overdue."""
     store = open_store(spark, store_dir)
     LoadDelays(store).drain(stream_table(spark, data_dir, FILE_EVENTS))
-    return store.read(LOAD_DELAYS)
+    return store.read(LOAD_DELAYS).union(store.read(WAITING_ARRIVALS))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from martline.concurrency import side_by_side
 from martline.functions.clock import moment
 from martline.functions.text import matches_whole
+from martline.operators.keyed import latest_per_key, lookup
 from martline.operators.merge import replacing_edits
 from martline.operators.ordered import min_after, with_running
 from martline.operators.slices import sampled_ordering
@@ -31,6 +32,11 @@ LOAD_DELAYS = Table(
     keys=("event_id",),
 )
 
+# The arrivals without a load whose ten minutes are not over. They carry the verdict that they get if none comes.
+WAITING_ARRIVALS = Table("waiting_arrivals", LOAD_DELAYS.types)
+
+_RATED = Table("rated_arrivals_staging", LOAD_DELAYS.types)
+
 SEEN_FILE_EVENTS = Table("seen_file_events", FILE_EVENTS.types)
 
 ON_TIME_BELOW = timedelta(seconds=60)
@@ -38,7 +44,10 @@ OVERDUE_AFTER = timedelta(minutes=10)
 
 
 class LoadDelays(StagedLoad):
-    """Keeps one verdict per arrival. Events are stored, so a load that is reported late still corrects its verdict."""
+    """Stores a verdict once an arrival is decided: by its load, or by any event beyond its ten minutes.
+
+    Until then it is among the ``WAITING_ARRIVALS``. Only an event that is reported late changes a stored verdict.
+    """
 
     name = "watch_load_delays"
     arrival = ("event_time", "event_id")
@@ -46,18 +55,27 @@ class LoadDelays(StagedLoad):
     staging = Table("file_events_staging", FILE_EVENTS.types)
 
     def parse(self, batch: DataFrame) -> DataFrame:
-        """Keep the arrivals and loads of files that an ingest selects."""
-        selected = batch.where(matches_whole("file_path", ORDER_FILES, ACCOUNT_FILES))
-        return selected.where("event_type IN ('CREATED', 'LOADED')")
+        """Every event moves the clock, whatever its file."""
+        return batch
 
     def apply(self, transaction: Transaction, staged: Written) -> None:
         """Rate anew the arrivals of the batch's files, as far back as a load in the batch can reach."""
-        events = staged.rows.select(*FILE_EVENTS.columns)
-        earlier = self.store.read(SEEN_FILE_EVENTS, among=staged.key_filter("file_path"))
+        is_selected = matches_whole("file_path", ORDER_FILES, ACCOUNT_FILES)
+        events = FILE_EVENTS.conform(staged.rows).where(is_selected).where("event_type IN ('CREATED', 'LOADED')")
+        files = staged.key_filter("file_path")
+        earlier = self.store.read(SEEN_FILE_EVENTS, among=files)
         in_reach = earlier.where(F.col("event_time") >= moment(staged.totals["oldest"] - OVERDUE_AFTER))
+        rated = rate_arrivals(events.unionByName(in_reach)).unionByName(self.store.read(WAITING_ARRIVALS))
+        arrivals = transaction.stage(_RATED, latest_per_key(rated, ["event_id"], ["loaded_at"])).rows
+
+        now = moment(max(self.position(transaction).newest, str(staged.totals["newest"])))
+        is_decided = F.isnotnull("loaded_at") | (F.col("created_at") + OVERDUE_AFTER < now)
+        stored = self.store.read(LOAD_DELAYS, among=files)
+        news = lookup(arrivals.where(is_decided), stored, LOAD_DELAYS.columns, "left_anti")
         side_by_side(
             self.store.spark,
-            lambda: transaction.merge(LOAD_DELAYS, replacing_edits(rate_arrivals(events.unionByName(in_reach)))),
+            lambda: transaction.merge(LOAD_DELAYS, replacing_edits(news)),
+            lambda: transaction.replace(WAITING_ARRIVALS, arrivals.where(~is_decided)),
             lambda: transaction.append(SEEN_FILE_EVENTS, events),
         )
 
