@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from martline.sources.scratch import Written, scratch_folder, write_measured
+from martline.sources.scratch import Written, scratch_folder, temporary_folder, write_measured
 
 Step = Callable[..., Written]
 
@@ -46,9 +46,5 @@ def lasting_step(rows: DataFrame, **totals: Column) -> Written:
 @contextmanager
 def temporary_steps(spark: SparkSession) -> Iterator[Step]:
     """A function like ``lasting_step`` that writes to a new folder, which is removed when the block ends."""
-    folder, context = scratch_folder(spark, "steps"), spark.sparkContext
-    try:
+    with temporary_folder(spark, "steps") as folder:
         yield lambda rows, **totals: write_step(rows, f"{folder}/{uuid4().hex}", **totals)
-    finally:
-        path = context._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
