@@ -87,7 +87,7 @@ class Written:
             stretch = F.expr(f"{column} div {-((lowest - highest) // _MAX_RANGES)}")
             ranges = [row[1:] for row in keys.dropna().groupBy(stretch).agg(F.min(column), F.max(column)).collect()]
         fits = self.count <= MAX_BROADCAST_ROWS and (size or 0) <= _MAX_BROADCAST_BYTES
-        return KeyFilter(column, ranges, keys if fits else None)
+        return KeyFilter(column, ranges, keys.coalesce(1).distinct() if fits else None)
 
 
 def key_ranges(*columns: str) -> dict[str, Column]:

@@ -9,6 +9,7 @@ needs no undoing. Of two writers that start from the same commit, the slower one
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, suppress
 from typing import Any, NamedTuple
@@ -27,6 +28,9 @@ from martline.sources.tables import Table
 BATCHES_PER_BUNDLE = 32
 SMALL_BATCH_ROWS = 1_000_000
 
+# The column of a scan that holds the URI of each row's file.
+FILE = "_file"
+
 _ATTEMPTS_AMONG_WRITERS = 10
 
 
@@ -43,11 +47,15 @@ def despite_other_writers(write: Callable[[], None]) -> None:
 
 
 class Folder(NamedTuple):
-    """A part of a table: the last ``version`` that wrote to it, and the kinds of ``edits`` in it besides inserts."""
+    """A part of a table: the last ``version`` that wrote to it, and its numbers of ``edits`` besides inserts, by kind.
+
+    The files in ``without`` have been rewritten elsewhere, and no longer count.
+    """
 
     path: str
     version: int
-    edits: list[str]
+    edits: dict[str, int]
+    without: list[str]
     is_small: bool = False
 
 
@@ -125,14 +133,17 @@ class Store:
                 yield version, rows.where(F.col(VERSION) == version).select(*table.columns)
 
     def scan(self, table: Table, folders: Sequence[Folder], among: KeyFilter | None = None) -> DataFrame:
-        """The contents of some folders as edits. Plain rows are inserts, and adopted ones have version 0."""
+        """The contents of folders as edits, with their ``FILE``. Plain rows are inserts, of version 0 if adopted."""
         stored = table._replace(types={**table.types, EDIT: "string", MATCHED_ROWS: "bigint", VERSION: "bigint"})
         if not folders:
-            return stored.without_rows(self.spark)
+            return stored.without_rows(self.spark).withColumn(FILE, F.lit(""))
         # In one scan with many small files, Spark would cut the large ones into fewer splits.
         by_size = ([folder.path for folder in folders if folder.is_small == small] for small in (False, True))
-        reader = self.spark.read.schema(stored.schema)
-        rows = stack(reader.parquet(*paths) for paths in by_size if paths).fillna({EDIT: INSERT, VERSION: 0})
+        reader, file = self.spark.read.schema(stored.schema), f"_metadata.file_path AS {FILE}"
+        rows = stack(reader.parquet(*paths).selectExpr("*", file) for paths in by_size if paths)
+        if rewritten := [uri for folder in folders for uri in folder.without]:
+            rows = rows.where(~F.col(FILE).isin(rewritten))
+        rows = rows.fillna({EDIT: INSERT, VERSION: 0})
         return rows if among is None else among.narrow(rows)
 
     @contextmanager
@@ -191,18 +202,21 @@ class Transaction:
 
     def adopt(self, table: Table, path: str) -> None:
         """Let the table start as the Parquet data at ``path``, which is neither copied nor ever changed."""
-        self._set(table, [Folder(Files(self.store.spark, path).root, version=0, edits=[])])
+        self._set(table, [Folder(Files(self.store.spark, path).root, version=0, edits={}, without=[])])
 
     def append(self, table: Table, rows: DataFrame, *extra: str) -> Written:
         """Add rows, as the table's columns and types. ``extra`` columns are stored for a table that shares them."""
         return self._write(table, self._stamped(table.conform(rows, *extra)))
 
     def share(self, table: Table, written: Written) -> None:
-        """Add rows that this transaction wrote for another table, without a copy."""
+        """Add rows that this transaction wrote for another table, without a copy.
+
+        A table without keys takes them all as plain rows, whatever kind of edit they are.
+        """
         folders = self.commit.folders.get(table.name, [])
         if written.count:
-            edits = [kind for kind in (UPDATE, DELETE) if table.keys and written.totals.get(kind)]
-            folders = [*folders, Folder(written.path, self.commit.version, edits, written.count < SMALL_BATCH_ROWS)]
+            edits = {kind: count for kind in (UPDATE, DELETE) if table.keys and (count := written.totals.get(kind))}
+            folders = [*folders, Folder(written.path, self.commit.version, edits, [], written.count < SMALL_BATCH_ROWS)]
         # A table keeps the columns that only some of its writers know.
         table = table._replace(types={**self.commit.tables.get(table.name, table).types, **table.types})
         self._set(table, self._bundled(table, folders))
@@ -249,9 +263,9 @@ class Transaction:
         if len(batches) < BATCHES_PER_BUNDLE:
             return folders
         path = self._new_path(table)
-        self.store.scan(table, batches).hint("rebalance").write.parquet(path)
-        edits = sorted({kind for folder in batches for kind in folder.edits})
-        return [*(folder for folder in folders if not folder.is_small), Folder(path, self.commit.version, edits)]
+        self.store.scan(table, batches).drop(FILE).hint("rebalance").write.parquet(path)
+        edits = dict(sum((Counter(folder.edits) for folder in batches), Counter()))
+        return [*(folder for folder in folders if not folder.is_small), Folder(path, self.commit.version, edits, [])]
 
     def _set(self, table: Table, folders: list[Folder]) -> None:
         self.commit.tables[table.name] = table

@@ -1,47 +1,87 @@
-"""Housekeeping for a store, to be run now and then."""
+"""Housekeeping for a store. Loads may go on meanwhile: rows keep their versions, so newer edits still find them."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 
 from martline.functions.logic import is_true
+from martline.operators.keyed import MAX_BROADCAST_ROWS, lookup
+from martline.operators.merge import INSERT, is_edit
 from martline.operators.ordered import sorted_across_files
-from martline.sources.store import Store, Transaction, despite_other_writers
+from martline.sources.store import FILE, Folder, Store, Transaction, despite_other_writers
 from martline.sources.tables import Table
 
 
-def edited_tables(store: Store) -> list[Table]:
-    """The tables whose readers have to apply updates or deletes, and so gain from ``compact``."""
+def edited_tables(store: Store, more_than: int = 0) -> list[Table]:
+    """The tables whose readers have to apply updates or deletes, and so gain from ``compact`` or ``fold_edits``."""
     commit = store.latest()
-    return [table for name, table in commit.tables.items() if any(folder.edits for folder in commit.folders[name])]
+    edits = {name: sum(sum(folder.edits.values()) for folder in folders) for name, folders in commit.folders.items()}
+    return [table for name, table in commit.tables.items() if edits[name] > more_than]
 
 
 def compact(store: Store, table: Table, order: Sequence[str] = (), apart: Column | None = None) -> None:
-    """Rewrite a table with its edits applied, sorted by ``order`` or else by its keys.
+    """Rewrite a whole table with its edits applied, sorted by ``order`` or else by its keys.
 
     Rows that meet the condition ``apart`` get files of their own. Parquet statistics then let a reader skip the
     files of the other side, and those of other keys.
-
-    Loads may go on meanwhile. Rows keep their versions, so the edits of those batches apply to the new files too.
     """
+    table, folders = _as_stored(store, table)
+    rows = store.overlaid(table, folders)
+    parts = [rows] if apart is None else [rows.where(apart), rows.where(~is_true(apart))]
+    _replace(store, table, folders, [sorted_across_files(part, order or table.keys) for part in parts])
+
+
+def fold_edits(store: Store, table: Table) -> None:
+    """Apply a table's edits by rewriting only the files that hold one of their keys. All others stay as they are."""
+    table, folders = _as_stored(store, table)
+    edited, plain = ([folder for folder in folders if bool(folder.edits) == wanted] for wanted in (True, False))
+    keys = store.scan(table, edited).where(~is_edit(INSERT)).select(*table.keys).distinct()
+    matched = lookup(store.scan(table, plain), keys, table.keys, "left_semi")
+    files = [uri for (uri,) in matched.select(FILE).distinct().collect()]
+
+    touched, untouched = [], []
+    for folder in plain:
+        own = [uri for uri in files if f"{unquote(uri)}/".startswith(f"{folder.path}/")]
+        touched += [folder._replace(path=unquote(uri), without=[]) for uri in own]
+        if not own or len(own) + len(folder.without) < len(store.scan(table, [folder]).inputFiles()):
+            untouched.append(folder._replace(without=[*folder.without, *own]))
+    rows = sorted_across_files(store.overlaid(table, [*touched, *edited]), table.keys)
+    _replace(store, table, folders, [rows], kept=untouched)
+
+
+def fold_large_edits(store: Store) -> None:
+    """Fold the edits that are too many to broadcast, since every read would shuffle their table."""
+    for table in edited_tables(store, more_than=MAX_BROADCAST_ROWS):
+        fold_edits(store, table)
+
+
+def _as_stored(store: Store, table: Table) -> tuple[Table, list[Folder]]:
+    """The table with the columns of all its writers, and its folders."""
+    commit = store.latest()
+    return commit.tables.get(table.name, table), commit.folders.get(table.name, [])
+
+
+def _replace(
+    store: Store, table: Table, old: Sequence[Folder], parts: Sequence[DataFrame], kept: Sequence[Folder] = ()
+) -> None:
+    """The long write happens outside the transaction, so that no load has to wait or start over because of it."""
     draft = Transaction(store)
-    table, replaced = draft.commit.tables.get(table.name, table), draft.commit.folders.get(table.name, [])
-    rows = store.overlaid(table, replaced)
     draft.truncate(table)
-    for part in [rows] if apart is None else [rows.where(apart), rows.where(~is_true(apart))]:
-        draft.carry_over(table, sorted_across_files(part, order or table.keys))
+    for part in parts:
+        draft.carry_over(table, part)
 
     def swap_folders() -> None:
         with store.transaction() as transaction:
-            transaction.swap(table, replaced, draft.commit.folders[table.name])
+            transaction.swap(table, old, [*kept, *draft.commit.folders[table.name]])
 
     despite_other_writers(swap_folders)
 
 
 def unused_folders(store: Store) -> list[str]:
-    """Folders that were replaced, bundled or never committed. They may be removed once no reader still uses them."""
+    """Folders that were replaced, bundled or never committed. They may be removed once no job still uses them."""
     commit = store.latest()
     used = {folder.path for folders in commit.folders.values() for folder in folders}
     versions = {path: int(path.rpartition("/v")[2].partition("-")[0]) for path in store.files.glob("[a-z]*/v*-*")}

@@ -18,6 +18,7 @@ from martline.sources.runlog import logged_run
 from martline.sources.scratch import Written, key_ranges, temporary_folder
 from martline.sources.store import Store, Transaction, despite_other_writers
 from martline.sources.tables import Table
+from martline.sources.upkeep import fold_large_edits
 from martline.streaming.position import Consumed, Position
 
 EVERY_MINUTE = timedelta(minutes=1)
@@ -64,14 +65,17 @@ class StreamLoad(ABC):
         self._start(stream, availableNow=True).awaitTermination()
 
     def keep_following(self, stream: DataFrame, every: timedelta = EVERY_MINUTE, stop: Event | None = None) -> None:
-        """``follow`` a stream until ``stop`` is set. A batch that fails is tried again one interval later."""
+        """``follow`` a stream until ``stop`` is set. A batch that fails is tried again one interval later.
+
+        Meanwhile, this thread folds the edits of the store's tables in whenever they have grown large.
+        """
         stop = stop or Event()
 
         def until_stopped() -> None:
             query = self.follow(stream, every)
             try:
                 while not (stop.is_set() or query.awaitTermination(1)):
-                    continue
+                    fold_large_edits(self.store)
             finally:
                 query.stop()
 

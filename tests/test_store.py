@@ -12,7 +12,7 @@ from martline.sources.inputs import open_store, read_table
 from martline.sources.runlog import logged_run, read_runs
 from martline.sources.store import Store, despite_other_writers
 from martline.sources.tables import MART_ORDERS, Table
-from martline.sources.upkeep import compact, edited_tables, unused_folders
+from martline.sources.upkeep import compact, edited_tables, fold_edits, unused_folders
 from tests.builders import frame, july, read_rows
 from tests.compare import assert_same_rows, plan_of, rows_of
 
@@ -145,6 +145,19 @@ def test_compaction_keeps_the_rows_and_frees_readers_of_the_join(spark, store):
     assert (edited_tables(store), unused_folders(store)) == ([], old_folders)
 
 
+def test_folding_rewrites_only_the_files_that_the_edits_touch(spark, tmp_path):
+    store = Store(spark, tmp_path / "a 100% odd+näme")
+    store.publish(LEFT, spark.range(8, numPartitions=4).selectExpr("id AS key", "'old' AS value"))
+    for key, kind in (0, UPDATE), (1, DELETE), (7, UPDATE):
+        with store.transaction() as transaction:
+            transaction.merge(LEFT, as_edits(things(spark, (key, "new")), kind))
+        fold_edits(store, LEFT)
+    assert_same_rows(store.read(LEFT), [(0, "new"), *((key, "old") for key in range(2, 7)), (7, "new")])
+    original, *rewritten = store.latest().folders[LEFT.name]
+    assert_same_rows(store.scan(LEFT, [original]).select("key"), zip(range(2, 6)))
+    assert (len(rewritten), edited_tables(store)) == (2, [])
+
+
 def test_a_batch_that_commits_during_a_compaction_is_kept(spark, store, monkeypatch):
     def sorted_while_a_load_commits(rows, order):
         with Store(spark, store.root).transaction() as transaction:
