@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import json
 import re
-import unicodedata
 from pathlib import Path
 
 import numpy as np
@@ -21,11 +20,16 @@ from tokenizers import Tokenizer
 
 from martline.llm.batches import text_of, with_computed
 from martline.llm.ragged import Ragged, offsets_of, place_in_run, starts_run
-from martline.llm.words import distinct_parts, distinct_words
+from martline.llm.words import distinct_parts, distinct_words, settled_characters
 
-# How a byte-level pre-tokenizer splits text, unless it comes with a pattern of its own.
+# The two supported ways of splitting text: the one built into byte-level pre-tokenizers, and one that drops spaces.
 _BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_WORD_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
+# With both, a pre-token starts at these marks if they follow a letter.
+_PUNCTUATION = b".,"
+
+_LOWERCASE = {"type": "Lowercase"}
 _GONE = -1
 _NO_RANK = np.iinfo(np.int32).max
 
@@ -90,18 +94,6 @@ def _byte_alphabet() -> list[str]:
     return [char if char.isprintable() and char != " " else next(stand_ins) for char in map(chr, range(256))]
 
 
-def _is_settled(char: str) -> bool:
-    """True if all versions of Unicode class the character alike, and no neighbour changes its case or form."""
-    category = unicodedata.category(char)
-    is_jamo = "ᄀ" <= char <= "ᇿ"
-    return (
-        category == unicodedata.ucd_3_2_0.category(char)
-        and category not in ("Cn", "Cs", "Mn", "Mc", "Me")
-        and unicodedata.is_normalized("NFC", char)
-        and not (is_jamo or char == "Σ")
-    )
-
-
 def _components(config: dict | None, plural: str) -> list[dict]:
     return config.get(plural, [config]) if config else []
 
@@ -114,37 +106,43 @@ class PreTokenizer:
     """
 
     def __init__(self, config: dict, library: Tokenizer) -> None:
-        normalizers = _components(config["normalizer"], "normalizers")
+        normalizers, supported = _components(config["normalizer"], "normalizers"), [{"type": "NFC"}, _LOWERCASE]
         match _components(config["pre_tokenizer"], "pretokenizers"):
             case [{"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}]:
-                self._pattern = regex.compile(_BYTE_LEVEL_PATTERN)
+                self._pattern, self._drops_spaces = regex.compile(_BYTE_LEVEL_PATTERN), False
             case [
                 {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
                 {"type": "ByteLevel", "use_regex": False, "add_prefix_space": False},
-            ]:
-                self._pattern = regex.compile(pattern)
+            ] if pattern == _WORD_LEVEL_PATTERN:
+                self._pattern, self._drops_spaces = regex.compile(pattern), True
+                supported.append({"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "})
             case other:
                 raise ValueError(f"Unsupported pre-tokenizer: {other}")
-        supported = [{"type": "NFC"}, {"type": "Lowercase"}]
-        if self._pattern.findall("a \n b c") == ["a", "b", "c"]:
-            supported.append({"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "})
         if any(normalizer not in supported for normalizer in normalizers):
             raise ValueError(f"Unsupported normalizer: {normalizers}")
         for token in config["added_tokens"]:
             has_options = any(token[option] for option in ("single_word", "lstrip", "rstrip", "normalized"))
-            if has_options or " " in token["content"] or self._pattern.fullmatch(token["content"]):
+            is_cut = set(token["content"].encode()) & set(b" " + _PUNCTUATION)
+            if has_options or is_cut or self._pattern.fullmatch(token["content"]):
                 raise ValueError(f"Unsupported added token: {token}")
 
-        self._lowers = {"type": "Lowercase"} in normalizers
+        self._lowers = _LOWERCASE in normalizers
         self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
         self._byte_of = {char: byte for byte, char in enumerate(_byte_alphabet())}
         specials = sorted((token["content"] for token in config["added_tokens"]), key=len, reverse=True)
         any_special = "|".join(map(re.escape, specials)) or "(?!)"
-        settled = re.escape("".join(filter(_is_settled, map(chr, range(0x10000)))))
+        settled = re.escape(settled_characters())
         self._special, self._delicate = re.compile(f"({any_special})"), re.compile(f"[^{settled}]|{any_special}")
 
-    def split(self, word: str) -> list[str]:
-        """The pre-tokens of a word. A special string is one, and no other pre-token equals it."""
+    def split(self, words: pa.Array) -> tuple[pa.Array, Ragged]:
+        """The distinct pre-tokens, and their numbers in each word. A special string is one, and no other equals it."""
+        return distinct_parts(words, self._split_word, self._normalize_plain)
+
+    def _normalize_plain(self, words: pa.Array) -> pa.Array:
+        words = pc.utf8_lower(words) if self._lowers else words
+        return pc.ascii_ltrim_whitespace(words) if self._drops_spaces else words
+
+    def _split_word(self, word: str) -> list[str]:
         if self._delicate.search(word):
             return self._split_by_library(word)
         return self._pattern.findall(word.lower() if self._lowers else word)
@@ -189,16 +187,16 @@ class BpeEncoder:
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
-        words, layout = distinct_words(texts)
+        words, layout = distinct_words(texts, _PUNCTUATION)
         return layout.mapped(self._encode_words(words).lengths).sums()
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The token ids of each text."""
-        words, layout = distinct_words(texts)
+        words, layout = distinct_words(texts, _PUNCTUATION)
         return layout.expanded(self._encode_words(words))
 
-    def _encode_words(self, words: list[str]) -> Ragged:
-        pre_tokens, layout = distinct_parts(words, self._pre_tokenizer.split)
+    def _encode_words(self, words: pa.Array) -> Ragged:
+        pre_tokens, layout = self._pre_tokenizer.split(words)
         return layout.expanded(self._merges.apply(self._symbols(pre_tokens)))
 
     def _symbols(self, pre_tokens: pa.Array) -> Ragged:

@@ -138,8 +138,8 @@ class LanguageModel:
 
 def _words_of(texts: pa.Array) -> tuple[pa.Array, Ragged]:
     """The distinct runs of letters, in lower case, and each text as a sequence of their numbers."""
-    chunks, layout = distinct_words(texts)
-    words, words_of_chunks = distinct_parts(chunks, lambda chunk: _LETTERS.findall(chunk.lower()))
+    chunks, layout = distinct_words(texts, apart=b".,")
+    words, words_of_chunks = distinct_parts(pc.utf8_lower(chunks), _LETTERS.findall, pc.ascii_ltrim_whitespace)
     return words, layout.expanded(words_of_chunks)
 
 

@@ -168,7 +168,8 @@ class PieceModel:
         """The ids of each text."""
         prefixed = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
         words, layout = distinct_words(prefixed)
-        data, offsets = Ragged.of_bytes(pa.array(list(map(self._encode_recent_word, words)), pa.large_binary()))
+        encoded = list(map(self._encode_recent_word, words.to_numpy(zero_copy_only=False)))
+        data, offsets = Ragged.of_bytes(pa.array(encoded, pa.large_binary()))
         ids = layout.expanded(Ragged(data.view(np.int32), offsets // 4))
         return ids.ended_with(self._end_id) if add_end else ids
 

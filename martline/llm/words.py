@@ -2,42 +2,80 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Callable
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from martline.llm.ragged import Ragged, offsets_of
 
 _BYTES = np.arange(256)
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 # Neither a space nor the last byte of U+2581, which SentencePiece reads as one.
 _SURELY_ENDS_WORD = ~np.isin(_BYTES, [0x20, 0x81])
 # No ASCII white space, and none of the bytes that the other white space of Unicode starts with.
 _SURELY_STARTS_WORD = (_BYTES > 0x20) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
 
 
-def distinct_words(texts: pa.Array) -> tuple[list[str], Ragged]:
+@cache
+def settled_characters() -> str:
+    """The characters that all versions of Unicode class alike, and whose case and form no neighbour changes."""
+
+    def is_settled(char: str) -> bool:
+        category, is_jamo = unicodedata.category(char), "\u1100" <= char <= "\u11ff"
+        return (
+            category == unicodedata.ucd_3_2_0.category(char)
+            and category not in ("Cn", "Cs", "Mn", "Mc", "Me")
+            and unicodedata.is_normalized("NFC", char)
+            and not (is_jamo or char in "İΣ")
+        )
+
+    return "".join(filter(is_settled, map(chr, range(0x10000))))
+
+
+@cache
+def _plain_word_pattern() -> str:
+    """Settled letters only, perhaps after a space."""
+    codes = np.array([ord(char) for char in settled_characters() if char.isalpha()])
+    runs = np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1)
+    return "^ ?[" + "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs) + "]+$"
+
+
+def distinct_words(texts: pa.Array, apart: bytes = b"") -> tuple[pa.Array, Ragged]:
     """The distinct words, and each text as a sequence of their numbers. Joined, a text's words give the text.
 
-    A text is cut only before a lone space between two other characters. The supported tokenizers all start a new
-    token there, whatever the context.
+    A text is cut before a lone space between two other characters, where all supported tokenizers start a new token,
+    and between an ASCII letter and any of the bytes ``apart``.
     """
     data, offsets = Ragged.of_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[offsets] = True
     spaces = np.flatnonzero((data == ord(" ")) & ~is_cut[1:])
     is_cut[spaces[_SURELY_ENDS_WORD[data[spaces - 1]] & _SURELY_STARTS_WORD[data[spaces + 1]]]] = True
+    for byte in apart:
+        marks = np.flatnonzero(data == byte)
+        is_cut[marks[_IS_LETTER[data[marks - 1]]]] = True
     cuts = np.flatnonzero(is_cut)
     words = Ragged(data, cuts).to_binary().view(pa.large_string()).dictionary_encode()
-    distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-    return distinct, Ragged(words.indices.to_numpy(), np.searchsorted(cuts, offsets))
+    return words.dictionary, Ragged(words.indices.to_numpy(), np.searchsorted(cuts, offsets))
 
 
-def distinct_parts(words: list[str], split: Callable[[str], list[str]]) -> tuple[pa.Array, Ragged]:
-    """The distinct parts that ``split`` finds in the words, and each word as a sequence of their numbers."""
+def distinct_parts(
+    words: pa.Array, split: Callable[[str], list[str]], only_parts: Callable[[pa.Array], pa.Array]
+) -> tuple[pa.Array, Ragged]:
+    """The distinct parts that ``split`` finds in the words, and each word as a sequence of their numbers.
+
+    Most words are plain runs of letters with a single part. ``only_parts`` gives those of many such words at once.
+    """
+    is_plain = pc.match_substring_regex(words, _plain_word_pattern()).to_numpy(zero_copy_only=False)
     found, counts = [], []
-    for parts in map(split, words):
+    for parts in map(split, words.filter(~is_plain).to_numpy(zero_copy_only=False)):
         found += parts
         counts.append(len(parts))
-    encoded = pa.array(found, pa.large_string()).dictionary_encode()
-    return encoded.dictionary, Ragged(encoded.indices.to_numpy(), offsets_of(counts))
+    encoded = pa.concat_arrays([pa.array(found, words.type), only_parts(words.filter(is_plain))]).dictionary_encode()
+    plain_ones_last = Ragged(encoded.indices.to_numpy(), offsets_of(counts + [1] * int(is_plain.sum())))
+    rows = np.where(is_plain, len(counts) + np.cumsum(is_plain), np.cumsum(~is_plain)) - 1
+    return encoded.dictionary, plain_ones_last.take(rows)

@@ -38,7 +38,7 @@ def test_ids_equal_those_of_the_library(path):
 
 def test_every_character_is_classed_as_by_the_library(path):
     chars = (chr(code) for code in range(0x10000) if not 0xD800 <= code < 0xE000)
-    texts = [f"a{char}1{char}!{char} {char}" for char in chars]
+    texts = [f"a{char}1{char}!{char} {char} B{char}c.{char}" for char in chars]
     assert BpeEncoder(path).encode(pa.array(texts)).to_lists().to_pylist() == library_ids(path, texts)
 
 
