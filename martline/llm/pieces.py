@@ -137,6 +137,9 @@ class PieceModel:
         reserved = {*self._byte_ids, self._unknown_id, *filter(library.is_control, range(len(pieces)))}
         self._ids = {piece: number for number, piece in enumerate(pieces) if number not in reserved}
         self._segmenter = Segmenter({piece: library.get_score(number) for piece, number in self._ids.items()})
+        # Merging never crosses from a letter to a mark that follows none in any piece, so words can be cut there.
+        after_letters = {char for piece in self._ids for before, char in pairwise(piece) if before.isalpha()}
+        self._apart = "".join(mark for mark in ".,\n" if mark not in after_letters).encode()
 
         surfaces = {number: piece.replace(_SPACE, " ").encode() for piece, number in self._ids.items()}
         surfaces |= {number: bytes([byte]) for byte, number in enumerate(self._byte_ids)}
@@ -167,7 +170,7 @@ class PieceModel:
     def encode(self, texts: pa.Array, add_end: bool = False) -> Ragged:
         """The ids of each text."""
         prefixed = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
-        words, layout = distinct_words(prefixed)
+        words, layout = distinct_words(prefixed, self._apart)
         encoded = list(map(self._encode_recent_word, words.to_numpy(zero_copy_only=False)))
         data, offsets = Ragged.of_bytes(pa.array(encoded, pa.large_binary()))
         ids = layout.expanded(Ragged(data.view(np.int32), offsets // 4))
