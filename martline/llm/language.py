@@ -75,7 +75,9 @@ def fit_languages(
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score``, the winner's share of the likelihood per word, from 0 to 1. No shuffle.
+    """Add ``lang_pred`` and ``score``, the winner's share of the likelihood, from 0 to 1. There is no shuffle.
+
+    The words of a text are not independent, so for the score they count only as the square root of their number.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model has no languages.
     Ties go to the first language by name; if nothing in a text is known, that one has score 0. Texts of any length
@@ -120,7 +122,7 @@ class LanguageModel:
             means[language] = layout.mapped(by_word).sums() / np.maximum(1, layout.lengths)
         best = means.max(axis=0)
         winners = np.where(layout.lengths > 0, means.argmax(axis=0), len(self.languages))
-        scores = np.where(best > 0, 1 / np.exp(means - best).sum(axis=0), 0.0)
+        scores = np.where(best > 0, 1 / np.exp((means - best) * np.sqrt(layout.lengths)).sum(axis=0), 0.0)
         return [pa.array([*self.languages, UNDETERMINED]).take(winners), scores]
 
     def _evidence(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -25,9 +25,9 @@ def test_words_come_first_and_then_ever_shorter_grams():
         ("bb", 1, "é", 0.9),
         ("bb", 1, "o", 0.9),
     )
-    languages, scores = model.predict(pa.array(["Kelo, kelo!", "kelon", "melo", "é", "zzz", "12 ?"]))
-    assert languages.to_pylist() == ["aa", "bb", "aa", "bb", "aa", "und"]
-    assert scores.tolist() == pytest.approx([0.75, 1, 1, 1, 0, 0], abs=1e-6)
+    languages, scores = model.predict(pa.array(["Kelo!", "kelo, " * 4, "kelon", "melo", "é", "zzz", "12 ?"]))
+    assert languages.to_pylist() == ["aa", "aa", "bb", "aa", "bb", "aa", "und"]
+    assert scores.tolist() == pytest.approx([0.75, 0.9, 1, 1, 1, 0, 0], abs=1e-6)
 
 
 def test_held_out_documents_are_identified(spark, sample_dir):
