@@ -106,9 +106,11 @@ class Segmenter:
 
     def segment(self, word: str) -> list[str]:
         """The pieces of a word that is not empty. Any single character counts as a piece."""
-        fits, last = self._fits, len(word) - 1
+        fits, last, longest = self._fits, len(word) - 1, {}
         # The matches at one position come longest first.
-        longest = dict(reversed(list(self._automaton.iter(word[::-1]))))
+        for from_end, piece in self._automaton.iter(word[::-1]):
+            if from_end not in longest:
+                longest[from_end] = piece
         failed = bytearray(len(word) // 8 + 1)
         taken, position, piece = [""], 0, longest.get(last, word[0])
         while True:

@@ -32,7 +32,7 @@ def test_ids_equal_those_of_the_library(path, library):
     draw, pieces = random.Random(0), library.id_to_piece(list(range(259, 32_000)))
     glued = ["".join(draw.choices(pieces, k=6)).replace("▁", "") for _ in range(2_000)]
     spaces = [f"{left}{' ' * count}{right}" for count in range(70) for left in ("", "a") for right in ("", "the", "1")]
-    texts = [*ODD_TEXTS[1:], *noise(2, 3_000), *glued, *spaces]
+    texts = [*ODD_TEXTS[1:], *noise(2, 3_000), *glued, *spaces, " " * 200_001]
     assert PieceModel(path).encode(pa.array(texts)).to_lists().to_pylist() == library.encode(texts)
 
 
