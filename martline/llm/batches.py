@@ -83,7 +83,9 @@ def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(list(columns), names=schema.names).cast(schema)
 
 
-def with_computed(rows: DataFrame, source: Column, compute: Callable[[pa.Array], Columns], schema: str) -> DataFrame:
+def with_computed(
+    rows: DataFrame, source: Column, compute: Callable[[pa.Array], Columns], schema: str, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """Add or replace the columns of ``schema``, as ``compute`` derives them from slices of the column ``source``.
 
     All other columns stay in the JVM.
@@ -94,7 +96,7 @@ def with_computed(rows: DataFrame, source: Column, compute: Callable[[pa.Array],
 
     def computed(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for array in arrays:
-            for part in _slices(array, SLICE_BYTES):
+            for part in _slices(array, slice_bytes):
                 yield _record_batch(compute(array[part]), arrow_schema).to_struct_array()
 
     # Spark would run a deterministic function once more for every filter on its results.

@@ -19,19 +19,21 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martline.llm.batches import Columns, fingerprint, map_groups, private_name, text_of, with_computed
+from martline.llm.components import LINKS, connected_roots
 from martline.llm.ragged import Ragged
 from martline.llm.shingles import Shingles, circulant_minhash, mixed, similar_groups
 from martline.llm.steps import Step, lasting_step, temporary_steps
-from martline.operators.graph import component_roots
 from martline.operators.keyed import broadcast_if_few, lookup
 
 # A text weighs at least this part of a block, which bounds the texts in a tile.
 _MAX_BLOCK_TEXTS = 1_024
 
+_SLICE_BYTES = 2 << 20
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -99,7 +101,8 @@ def _groups(documents: DataFrame, similarity: Similarity, id_column: str, text:
     texts = texts.withColumn("key", fingerprint("text"))
     with temporary_steps(documents.sparkSession) as step:
         schema = "n_shingles bigint, buckets array<bigint>"
-        sketches = step(with_computed(texts, F.col("text"), partial(_sketch, similarity), schema).drop("text")).rows
+        sketched = with_computed(texts, F.col("text"), partial(_sketch, similarity), schema, _SLICE_BYTES)
+        sketches = step(sketched.drop("text")).rows
         members = _neighbourhoods(sketches.where("n_shingles > 0"), step)
         roots = _connect(members, texts.drop("id"), similarity, step)
 
@@ -121,11 +124,15 @@ def _sketch(similarity: Similarity, texts: pa.Array) -> Columns:
 
 def _neighbourhoods(sketches: DataFrame, step: Step) -> DataFrame:
     """Rows ``(hub, key, n_shingles)``. Any two texts that share a bucket also share a hub."""
-    distinct = sketches.select("key", "n_shingles", "buckets").distinct()
-    entries = distinct.select("key", "n_shingles", F.explode("buckets").alias("bucket"))
-    sizes = entries.groupBy("bucket").count().where("count > 1").hint("shuffle_hash")
-    reach = F.sum("count").over(Window.partitionBy("key"))
-    shared = step(lookup(entries, sizes, ["bucket"], "inner").withColumn("reach", reach)).rows
+    entries = sketches.select("key", "n_shingles", F.explode("buckets").alias("bucket"))
+    is_mixed = F.min(F.xxhash64("key")) < F.max(F.xxhash64("key"))
+    sizes = entries.groupBy("bucket").agg(F.when(is_mixed, F.count("*")).alias("size")).dropna()
+    texts = (
+        lookup(entries, sizes.hint("shuffle_hash"), ["bucket"], "inner")
+        .groupBy("key", "n_shingles")
+        .agg(F.sum("size").alias("reach"), F.collect_set("bucket").alias("buckets"))
+    )
+    shared = step(texts).rows.withColumn("bucket", F.explode("buckets"))
     hubs = shared.groupBy("bucket").agg(F.max(F.struct("reach", "key"))["key"].alias("hub"))
     return lookup(shared, hubs, ["bucket"], "inner").select("hub", "key", "n_shingles").distinct()
 
@@ -140,13 +147,12 @@ def _connect(neighbourhoods: DataFrame, texts: DataFrame, similarity: Similarity
 
     def links_in(tiles: DataFrame) -> DataFrame:
         filled = lookup(tiles, candidates, ["key"], "inner")
-        verify, schema = partial(_verify, similarity), "node binary, other binary"
-        return map_groups(filled, ["hub", "low", "high"], verify, schema, sized_by="text", slice_bytes=1 << 20)
+        return map_groups(filled, ["hub", "low", "high"], partial(_verify, similarity), LINKS, "text", _SLICE_BYTES)
 
-    roots = component_roots(links_in(_own_blocks(lookup(members.rows, sizes.rows, ["hub"]))))
+    roots = connected_roots(links_in(_own_blocks(lookup(members.rows, sizes.rows, ["hub"]))), step)
     if (sizes.totals["most"] or 0) > 1:
         large = lookup(members.rows, sizes.rows.where("blocks > 1").select("hub"), ["hub"], "left_semi")
-        roots = component_roots(links_in(_outsider_tiles(step(_with_roots(large, roots)).rows)).union(roots))
+        roots = connected_roots(links_in(_outsider_tiles(step(_with_roots(large, roots)).rows)).union(roots), step)
     return roots
 
 

@@ -46,7 +46,8 @@ def test_copies_chains_the_threshold_and_odd_rows(spark):
     assert_as_all_pairs(spark, [*texts, long_text, edited(long_text, 0, 900)], Similarity(shingle_words=2))
 
 
-def test_a_large_loose_family_loses_no_link_when_it_is_cut_into_blocks(spark):
+def test_a_large_loose_family_loses_no_link_when_it_is_cut_into_blocks_and_shares(spark, monkeypatch):
+    monkeypatch.setattr("martline.llm.components.LINKS_PER_TASK", 30)
     base = prose(3, 100)
     relatives = [edited(base, seed, 7) for seed in range(40)]
     texts = [*relatives, *(edited(text, 100 + n, 4) for n, text in enumerate(relatives))]
