@@ -48,7 +48,10 @@ class Landing:
         reader = spark.read.format("binaryFile").option("recursiveFileLookup", not self.partitioned)
         listing = reader.schema(self._schema(_LISTING_SCHEMA)).load(self.root)
         parts = listing.withColumns(self._origin(spark)).select("file_path", "landed_at", "length")
-        if not self.partitioned and (others := [*self.unreadable_files(spark), *self._empty_files(listing)]):
+        if not (uris := listing.inputFiles()):
+            # Without any file, Spark cannot tell the partition columns from those of the files.
+            parts = parts.limit(0)
+        if not self.partitioned and (others := [*self.unreadable_files(spark), *self._empty_files(listing, uris)]):
             landed_at = in_utc(F.timestamp_millis("modified"))
             parts = parts.union(spark.createDataFrame(others).select("name", landed_at, "size"))
         sums = F.min("landed_at").alias("landed_at"), F.sum("length").alias("size_bytes")
@@ -59,9 +62,9 @@ class Landing:
         found = [] if self.partitioned else Files(spark, self.root).in_names("_*")
         return sorted(file for file in found if _HIDDEN_BY_SPARK.search(file.name) and not _DRAFT.search(file.name))
 
-    def _empty_files(self, listing: DataFrame) -> list[Entry]:
+    def _empty_files(self, listing: DataFrame, uris: list[str]) -> list[Entry]:
         """Spark lists them, but gives them no row."""
-        spark, uris = listing.sparkSession, listing.inputFiles()
+        spark = listing.sparkSession
         if len(uris) == listing.count():
             return []
         listed = spark.createDataFrame([(uri,) for uri in uris], "uri string")

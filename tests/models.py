@@ -109,18 +109,45 @@ def apply_change(table: list[tuple], key_width: int, row: tuple, action: str, is
             del table[index]
 
 
+def valid_rows(text: str) -> tuple[list[tuple], list[tuple], list[tuple]]:
+    """Those rows of ``read_order`` that pass the rules of their mart."""
+    order, customer, items = read_order(text)
+    is_valid = None not in (order[0], order[3]) and order[2] in ("COMPLETED", "PENDING", "CANCELLED")
+    valid_items = [item for item in items if None not in item[3:] and item[3] > 0 and item[4] >= 0]
+    return [order] * is_valid, [customer] * (None not in (customer[0], customer[2])), valid_items
+
+
 def apply_order_changes(orders: list, customers: list, items: list, changes: Iterable[dict]) -> None:
     """Apply the changes to the three marts, one at a time."""
     for change in sorted(changes, key=lambda change: change["change_id"]):
-        kind = change["metadata_action"], change["metadata_isupdate"]
-        order, customer, elements = read_order(change["raw_data"])
-        if None not in (order[0], order[3]) and order[2] in ("COMPLETED", "PENDING", "CANCELLED"):
-            apply_change(orders, 1, order, *kind)
-        if None not in (customer[0], customer[2]):
-            apply_change(customers, 1, customer, *kind)
-        for element in elements:
-            if None not in element[3:] and element[3] > 0 and element[4] >= 0:
-                apply_change(items, 2, element, *kind)
+        for table, key_width, rows in zip((orders, customers, items), (1, 1, 2), valid_rows(change["raw_data"])):
+            for row in rows:
+                apply_change(table, key_width, row, change["metadata_action"], change["metadata_isupdate"])
+
+
+def keys_after_batch(mart_keys: list[list[tuple]], changes: Iterable[dict]) -> list[list[tuple]]:
+    """The key of every row of the three marts, after all changes have met the marts as they were before."""
+    offers = [[], [], []]
+    for change in sorted(changes, key=lambda change: change["change_id"]):
+        for offered, rows in zip(offers, valid_rows(change["raw_data"])):
+            offered += [(row, change["metadata_action"], change["metadata_isupdate"]) for row in rows]
+    result = []
+    for keys, width, offered, counted in zip(mart_keys, (1, 1, 2), offers, (list, set, list)):
+        present = {key for key in keys if None not in key}
+        last = {row[:width]: action for row, action, is_update in offered if (action == "INSERT") == is_update}
+        inserted = [row[:width] for row, action, _ in counted(offered) if action == "INSERT"]
+        added = [key for key in inserted if key not in present]
+        result.append([key for key in keys if key not in present or last.get(key) != "DELETE"] + added)
+    return result
+
+
+def has_unconvertible_order_value(text: str) -> bool:
+    document, ((order_id, order_date, _, customer_id), _, items) = parse(text), read_order(text)
+    fields = [(document, "order_id", order_id), (document, "order_date", order_date)]
+    fields.append((_member(document, "customer"), "customer_id", customer_id))
+    for element, (_, item_id, _, qty, price) in zip(document["items"] if items else [], items):
+        fields += [(element, "item_id", item_id), (element, "qty", qty), (element, "unit_price", price)]
+    return any(value is None and _member(parent, key) is not None for parent, key, value in fields)
 
 
 def load_snapshots(history: list[tuple], texts: Iterable[str]) -> list[tuple]:

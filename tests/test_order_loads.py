@@ -27,7 +27,14 @@ from martline.sources import scratch
 from martline.sources.inputs import open_store, read_table, stream_table
 from martline.sources.runlog import read_runs
 from martline.sources.store import Store
-from martline.sources.tables import MART_CUSTOMERS, MART_ORDER_ITEMS, MART_ORDERS, ORDER_CHANGES, ORDERS_RAW
+from martline.sources.tables import (
+    MART_CUSTOMERS,
+    MART_ORDER_ITEMS,
+    MART_ORDERS,
+    ORDER_CHANGES,
+    ORDERS_RAW,
+    RELAYED_CHANGES,
+)
 from martline.streaming.load import UnconvertibleValueError
 from tests import models
 from tests.builders import NEW, NEW_HALF, OLD_HALF, REMOVAL, add_rows, frame, item, july, order, read_rows, write_tables
@@ -177,6 +184,21 @@ def test_a_day_with_an_unconvertible_old_half_fails_whole_and_holds_up_the_next(
     assert read_runs(store).where("state = 'FAILED'").count() == 2
 
 
+def test_the_strict_load_of_the_relayed_feed_matches_a_row_by_row_version(spark, sample_dir):
+    keys = [[tuple(map(row.get, table.keys)) for row in read_rows(sample_dir, table)] for table in MART_TABLES]
+    days = models.grouped(read_rows(sample_dir, RELAYED_CHANGES), lambda change: change["changed_at"].date())
+    outcome, expected = "COMPLETE", []
+    for day, changes in sorted(days.items()):
+        if outcome != "COMPLETE":
+            outcome = "WAITING"
+        elif any(models.has_unconvertible_order_value(change["raw_data"]) for change in changes):
+            outcome = "FAILED"
+        else:
+            keys = models.keys_after_batch(keys, changes)
+        expected.append((day, outcome, len(changes), *map(len, keys)))
+    assert_same_rows(orders_load_rollback(spark, sample_dir).drop("message"), expected)
+
+
 def test_a_rule_trial_leaves_the_live_mart_and_its_position_alone(spark, odd_dir, tmp_path):
     store = open_store(spark, tmp_path, odd_dir, [MART_ORDERS])
     live = store.latest().folders[MART_ORDERS.name]
