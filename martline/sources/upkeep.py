@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import inf
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
@@ -15,11 +16,10 @@ from martline.sources.store import FILE, Folder, Store, Transaction, despite_oth
 from martline.sources.tables import Table
 
 
-def edited_tables(store: Store, more_than: int = 0) -> list[Table]:
+def edited_tables(store: Store) -> list[Table]:
     """The tables whose readers have to apply updates or deletes, and so gain from ``compact`` or ``fold_edits``."""
     commit = store.latest()
-    edits = {name: sum(sum(folder.edits.values()) for folder in folders) for name, folders in commit.folders.items()}
-    return [table for name, table in commit.tables.items() if edits[name] > more_than]
+    return [table for name, table in commit.tables.items() if any(folder.edits for folder in commit.folders[name])]
 
 
 def compact(store: Store, table: Table, order: Sequence[str] = (), apart: Column | None = None) -> None:
@@ -34,9 +34,10 @@ def compact(store: Store, table: Table, order: Sequence[str] = (), apart: Column
     _replace(store, table, folders, [sorted_across_files(part, order or table.keys) for part in parts])
 
 
-def fold_edits(store: Store, table: Table) -> None:
-    """Apply a table's edits by rewriting only the files that hold one of their keys. All others stay as they are."""
+def fold_edits(store: Store, table: Table, before: float = inf) -> None:
+    """Apply the edits of the versions ``before`` a given one, and rewrite only the files that hold their keys."""
     table, folders = _as_stored(store, table)
+    folders = [folder for folder in folders if folder.version < before]
     edited, plain = ([folder for folder in folders if bool(folder.edits) == wanted] for wanted in (True, False))
     keys = store.scan(table, edited).where(~is_edit(INSERT)).select(*table.keys).distinct()
     matched = lookup(store.scan(table, plain), keys, table.keys, "left_semi")
@@ -53,9 +54,15 @@ def fold_edits(store: Store, table: Table) -> None:
 
 
 def fold_large_edits(store: Store) -> None:
-    """Fold the edits that are too many to broadcast, since every read would shuffle their table."""
-    for table in edited_tables(store, more_than=MAX_BROADCAST_ROWS):
-        fold_edits(store, table)
+    """Fold the edits that are too many to broadcast, since every read would shuffle their table.
+
+    The newest batches are left out from the first small one on, as a running load may bundle those at any time.
+    """
+    commit = store.latest()
+    for name, folders in commit.folders.items():
+        unsettled = min((folder.version for folder in folders if folder.is_small), default=commit.version + 1)
+        if sum(sum(folder.edits.values()) for folder in folders if folder.version < unsettled) > MAX_BROADCAST_ROWS:
+            fold_edits(store, commit.tables[name], before=unsettled)
 
 
 def _as_stored(store: Store, table: Table) -> tuple[Table, list[Folder]]:
@@ -72,10 +79,13 @@ def _replace(
     draft.truncate(table)
     for part in parts:
         draft.carry_over(table, part)
+    # Sorted folders are never bundled, and are as old as their newest rows.
+    version = max((folder.version for folder in old), default=0)
+    new = [folder._replace(version=version, is_small=False) for folder in draft.commit.folders[table.name]]
 
     def swap_folders() -> None:
         with store.transaction() as transaction:
-            transaction.swap(table, old, [*kept, *draft.commit.folders[table.name]])
+            transaction.swap(table, old, [*kept, *new])
 
     despite_other_writers(swap_folders)
 

@@ -12,7 +12,7 @@ from martline.sources.inputs import open_store, read_table
 from martline.sources.runlog import logged_run, read_runs
 from martline.sources.store import Store, despite_other_writers
 from martline.sources.tables import MART_ORDERS, Table
-from martline.sources.upkeep import compact, edited_tables, fold_edits, unused_folders
+from martline.sources.upkeep import compact, edited_tables, fold_edits, fold_large_edits, unused_folders
 from tests.builders import frame, july, read_rows
 from tests.compare import assert_same_rows, plan_of, rows_of
 
@@ -158,6 +158,18 @@ def test_folding_rewrites_only_the_files_that_the_edits_touch(spark, tmp_path):
     assert (len(rewritten), edited_tables(store)) == (2, [])
 
 
+def test_large_edits_are_folded_and_newer_small_ones_still_apply(spark, store, monkeypatch):
+    monkeypatch.setattr("martline.sources.store.SMALL_BATCH_ROWS", 2)
+    monkeypatch.setattr("martline.sources.upkeep.MAX_BROADCAST_ROWS", 1)
+    store.publish(LEFT, things(spark, (1, "old"), (2, "old")))
+    for rows in [(1, "large"), (2, "large")], [(1, "small")]:
+        with store.transaction() as transaction:
+            transaction.merge(LEFT, as_edits(things(spark, *rows), UPDATE))
+    fold_large_edits(store)
+    assert [folder.edits for folder in store.latest().folders[LEFT.name]] == [{}, {UPDATE: 1}]
+    assert_same_rows(store.read(LEFT), [(1, "small"), (2, "large")])
+
+
 def test_a_batch_that_commits_during_a_compaction_is_kept(spark, store, monkeypatch):
     def sorted_while_a_load_commits(rows, order):
         with Store(spark, store.root).transaction() as transaction:
