@@ -133,6 +133,15 @@ def pack_documents(
     return map_slices(queued, partial(_pieces, schedule, id_type), schema, sized_by="ids")
 
 
+def assemble_windows(pieces: DataFrame, pad_id: int, window: int = 2_048) -> DataFrame:
+    """One row per ``sequence_id``, with its ``ids`` padded to the window and the ``piece_offsets`` within them."""
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))
+    joined = F.array_join(F.col("pieces.ids").cast("array<string>"), "").cast("binary")
+    padded = F.rpad(joined, 4 * window, F.lit(pad_id.to_bytes(4, "little")))
+    windows = pieces.groupBy("sequence_id").agg(in_order.alias("pieces"))
+    return windows.select("sequence_id", padded.alias("ids"), F.col("pieces.offset").alias("piece_offsets"))
+
+
 def _queue_sizes(tokenized: DataFrame, named: list[str], max_queues: int) -> dict[str, int]:
     """The tokens of each source that gets a queue of its own, by name."""
     totals = tokenized.where("source IS NOT NULL").groupBy("source").agg(F.sum("doc_tokens").alias("tokens"))

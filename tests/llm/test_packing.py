@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from martline.llm.packing import UNITS_PER_TOKEN, RoundRobin, pack_documents
+from martline.llm.packing import UNITS_PER_TOKEN, RoundRobin, assemble_windows, pack_documents
 from martline.llm.queries import tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
@@ -87,5 +87,14 @@ def test_windows_have_the_target_mixture_however_the_rows_are_partitioned(spark,
     assert abs(windows[len(with_all) + 2].count("b") - 0.6 * 256) <= 3
 
 
+def test_pieces_are_assembled_into_padded_windows(spark, path):
+    text = "one two three four five six"
+    pieces = pack_documents(documents(spark, [text]), path, end_id=1, window=4)
+    windows = assemble_windows(pieces, pad_id=9, window=4).orderBy("sequence_id").collect()
+    ids = [*Tokenizer.from_file(path).encode(text).ids, 1, 9]
+    assert [np.frombuffer(row.ids, "<u4").tolist() for row in windows] == [ids[:4], ids[4:]]
+    assert [row.piece_offsets for row in windows] == [[0], [0]]
+
+
 def test_an_empty_table(spark, path):
     assert pack_documents(documents(spark, []), path, end_id=1).collect() == []

@@ -7,11 +7,13 @@ from zlib import crc32
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from martline.llm import queries
 from martline.plans.statements import statement_of
+from tests.llm.corpus import documents, prose
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +38,31 @@ def test_job_equals_its_statement(spark, sample_dir, job):
     assert Counter(map(tuple, job(spark, sample_dir).collect())) == Counter(expected)
 
 
+def test_all_jobs_take_odd_rows_and_columns_named_like_their_own(spark, tmp_path):
+    names = "n_bytes n_tokens held_out size id key score host path rule ids shard slot law start length rank row kept"
+    tables = {
+        "documents": documents(spark, [None, "", *[prose(0, 90)] * 3], [0, 1, 2, 2, None], [None] * 5, [None] * 5),
+        "embeddings": spark.createDataFrame([(0, [1.0]), (1, [2.0]), (None, None)], ["vec_id", "embedding"]),
+        "pages": spark.createDataFrame([(None, None)] * 2, "page_id bigint, url string"),
+    }
+    for name, rows in tables.items():
+        widened = rows.withColumns(dict.fromkeys(names.split(), F.lit("x")))
+        widened.coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    row_counts = {
+        queries.token_counts: 5,
+        queries.repeated_bytes: 5,
+        queries.highest_inner_products: 1,
+        queries.predicted_languages: 5,
+        queries.piece_round_trips: 5,
+        queries.near_duplicate_components: 5,
+        queries.url_verdicts: 2,
+        queries.cosine_neighbours: 1,
+        queries.document_shards: 5,
+    }
+    assert {job: len(job(spark, tmp_path).collect()) for job in row_counts} == row_counts
+    assert queries.packed_pieces(spark, tmp_path).where("start = 0").count() == 5
+
+
 def test_token_counts(spark, sample_dir, texts):
     ids = ids_by("word_bpe_49k.json", texts)
     expected = [(n, len(text.encode()), len(ids[n]), len(ids[n]) > 2_048) for n, text in sorted(texts.items())]
