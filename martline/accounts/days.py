@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martline.accounts.snapshots import ACCOUNT
+from martline.concurrency import side_by_side
 from martline.operators.keyed import lookup, stack
 from martline.operators.merge import DELETE, INSERT, apply_edits, as_edits, is_edit
 from martline.operators.scd2 import latest_snapshots, version_edits
@@ -45,20 +46,22 @@ class DailyBatch:
             transaction.positions[_OWNER] = owner
             transaction.truncate(self.log)
             transaction.truncate(DAILY_EFFECTS)
-        self.latest = transaction.append(self.log, latest).rows
+        self.latest, self.history = side_by_side(
+            staged.spark, lambda: transaction.append(self.log, latest).rows, lambda: self._narrowed(ACCOUNT_VERSIONS)
+        )
 
     def load(self) -> None:
         """Apply a day that is later than all loaded ones."""
-        edits = version_edits(self._narrowed(ACCOUNT_VERSIONS), self.latest, ACCOUNT, self.staged.rows)
+        edits = version_edits(self.history, self.latest, ACCOUNT, self.staged.rows)
         written = self.transaction.merge(ACCOUNT_VERSIONS, _as_effects(edits, self.day), "day", "sign")
         self.transaction.share(DAILY_EFFECTS, written)
 
     def load_again(self) -> None:
         """Undo this day and all later ones for the batch's accounts, and apply them anew, in one commit."""
         spark, from_day = self.staged.spark, F.col("day") >= self.day
-        history = self._of_accounts(ACCOUNT_VERSIONS)
-        undoing = self._of_accounts(DAILY_EFFECTS).where(from_day).withColumn("sign", -F.col("sign"))
-        snapshots = self._of_accounts(self.log).where(from_day).unionByName(self.log.conform(self.latest))
+        history = self._of_accounts(self.history)
+        done, logged = (self._of_accounts(self._narrowed(table)).where(from_day) for table in (DAILY_EFFECTS, self.log))
+        undoing, snapshots = done.withColumn("sign", -F.col("sign")), logged.unionByName(self.log.conform(self.latest))
         days = {self.day, *(day for (day,) in snapshots.select("day").distinct().collect())}
 
         with temporary_folder(spark, "redo") as folder:
@@ -75,8 +78,8 @@ class DailyBatch:
     def _narrowed(self, table: Table) -> DataFrame:
         return self.transaction.store.read(table, among=self.staged.key_filter(ACCOUNT.key))
 
-    def _of_accounts(self, table: Table) -> DataFrame:
-        return lookup(self._narrowed(table), self.latest.select(ACCOUNT.key), [ACCOUNT.key], "left_semi")
+    def _of_accounts(self, rows: DataFrame) -> DataFrame:
+        return lookup(rows, self.latest.select(ACCOUNT.key), [ACCOUNT.key], "left_semi")
 
 
 def _as_effects(edits: DataFrame, day: date) -> DataFrame:
