@@ -20,15 +20,13 @@ from tokenizers import Tokenizer
 
 from martline.llm.batches import text_of, with_computed
 from martline.llm.ragged import Ragged, offsets_of, place_in_run, starts_run
-from martline.llm.words import distinct_parts, distinct_words, settled_characters
+from martline.llm.words import PUNCTUATION, distinct_parts, distinct_words, settled_characters
 
 # The two supported ways of splitting text: the one built into byte-level pre-tokenizers, and one that drops spaces.
+# Both start a pre-token wherever ``distinct_words`` cuts, whatever the context.
 _BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _WORD_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
-# With both, a pre-token starts at these marks if they follow a letter.
-_PUNCTUATION = b".,"
-
 _LOWERCASE = {"type": "Lowercase"}
 _GONE = -1
 _NO_RANK = np.iinfo(np.int32).max
@@ -122,7 +120,7 @@ class PreTokenizer:
             raise ValueError(f"Unsupported normalizer: {normalizers}")
         for token in config["added_tokens"]:
             has_options = any(token[option] for option in ("single_word", "lstrip", "rstrip", "normalized"))
-            is_cut = set(token["content"].encode()) & set(b" " + _PUNCTUATION)
+            is_cut = set(token["content"].encode()) & set(b" " + PUNCTUATION)
             if has_options or is_cut or self._pattern.fullmatch(token["content"]):
                 raise ValueError(f"Unsupported added token: {token}")
 
@@ -187,12 +185,12 @@ class BpeEncoder:
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
-        words, layout = distinct_words(texts, _PUNCTUATION)
+        words, layout = distinct_words(texts)
         return layout.mapped(self._encode_words(words).lengths).sums()
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The token ids of each text."""
-        words, layout = distinct_words(texts, _PUNCTUATION)
+        words, layout = distinct_words(texts)
         return layout.expanded(self._encode_words(words))
 
     def _encode_words(self, words: pa.Array) -> Ragged:

@@ -3,8 +3,8 @@
 A sequence of pieces is what merging would give exactly if every two neighbours, merged anew from their characters,
 come out as themselves. Only one sequence has that property. So the encoder takes the longest piece that starts at its
 position, falls back to shorter ones until one fits its left neighbour, and steps back where none does. A position
-that has failed is never entered again, which keeps the time linear. Tasks encode each distinct word once, and there
-is no shuffle.
+that has failed is never entered again, which keeps the time linear. Tasks cut texts into words wherever no piece
+can span the cut, and encode each distinct word once. There is no shuffle.
 """
 
 from __future__ import annotations
@@ -25,13 +25,13 @@ from sentencepiece import SentencePieceProcessor
 
 from martline.llm.batches import Columns, text_of, with_computed
 from martline.llm.ragged import Ragged, starts_run
-from martline.llm.words import distinct_words
+from martline.llm.words import distinct_stretches
 
 # What stands for a space in pieces.
 _SPACE = "▁"
 
-# How many words, and how many pairs of pieces, a worker remembers.
-_CACHE_SIZE = 1 << 18
+# What a worker remembers takes about 150 MB.
+_CACHED_WORDS, _CACHED_PAIRS = 1 << 19, 1 << 18
 
 
 def encode_texts(documents: DataFrame, model_path: str, text: str = "text", add_end: bool = False) -> DataFrame:
@@ -78,7 +78,7 @@ class Segmenter:
     def __init__(self, scores: dict[str, float]) -> None:
         self._scores = {piece: score for piece, score in scores.items() if len(piece) > 1}
         self._shorter = {piece: self._longest_prefix(piece) for piece in self._scores}
-        self._fits = lru_cache(_CACHE_SIZE)(self._survives_merging)
+        self._fits = lru_cache(_CACHED_PAIRS)(self._survives_merging)
         # It holds the pieces backwards, so that a pass over a reversed word finds the pieces by where they start.
         self._automaton = ahocorasick.Automaton()
         for piece in self._scores:
@@ -139,9 +139,10 @@ class PieceModel:
         reserved = {*self._byte_ids, self._unknown_id, *filter(library.is_control, range(len(pieces)))}
         self._ids = {piece: number for number, piece in enumerate(pieces) if number not in reserved}
         self._segmenter = Segmenter({piece: library.get_score(number) for piece, number in self._ids.items()})
-        # Merging never crosses from a letter to a mark that follows none in any piece, so words can be cut there.
-        after_letters = {char for piece in self._ids for before, char in pairwise(piece) if before.isalpha()}
-        self._apart = "".join(mark for mark in ".,\n" if mark not in after_letters).encode()
+        # Merging never joins two bytes that are neighbours in no piece, so a text can be cut between them.
+        self._may_cut = np.tile(np.arange(256) & 0xC0 != 0x80, 256)
+        for piece in self._ids:
+            self._may_cut[[left << 8 | right for left, right in pairwise(piece.replace(_SPACE, " ").encode())]] = False
 
         surfaces = {number: piece.replace(_SPACE, " ").encode() for piece, number in self._ids.items()}
         surfaces |= {number: bytes([byte]) for byte, number in enumerate(self._byte_ids)}
@@ -152,19 +153,18 @@ class PieceModel:
         self._byte_of[self._byte_ids] = range(256)
 
         probe = "  Ａ\t\U0010fffd  " + "".join(pieces[::16])
-        spans_words = any(_SPACE in piece.lstrip(_SPACE) for piece in self._ids)
-        if spans_words or self._encode_word(" " + probe) != array("i", library.encode(probe)).tobytes():
-            raise ValueError(f"{path} is no BPE model of single words, with byte fallback and without normalization")
+        if self._encode_word(" " + probe) != array("i", library.encode(probe)).tobytes():
+            raise ValueError(f"{path} is no BPE model with byte fallback and without normalization")
 
     @cached_property
     def _encode_recent_word(self) -> Callable[[str], bytes]:
-        return lru_cache(_CACHE_SIZE)(self._encode_word)
+        return lru_cache(_CACHED_WORDS)(self._encode_word)
 
     def _encode_word(self, word: str) -> bytes:
-        ids = array("i")
+        ids, known = array("i"), self._ids
         for piece in self._segmenter.segment(word.replace(" ", _SPACE)):
-            if piece in self._ids:
-                ids.append(self._ids[piece])
+            if piece in known:
+                ids.append(known[piece])
             else:
                 ids.extend(self._byte_ids[byte] for byte in piece.encode())
         return ids.tobytes()
@@ -172,7 +172,9 @@ class PieceModel:
     def encode(self, texts: pa.Array, add_end: bool = False) -> Ragged:
         """The ids of each text."""
         prefixed = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
-        words, layout = distinct_words(prefixed, self._apart)
+        spaced = Ragged.of_bytes(pc.replace_substring(prefixed, _SPACE, " "))
+        pairs = spaced.values[:-1].astype(np.uint16) << 8 | spaced.values[1:]
+        words, layout = distinct_stretches(spaced, np.flatnonzero(self._may_cut[pairs]) + 1)
         encoded = list(map(self._encode_recent_word, words.to_numpy(zero_copy_only=False)))
         data, offsets = Ragged.of_bytes(pa.array(encoded, pa.large_binary()))
         ids = layout.expanded(Ragged(data.view(np.int32), offsets // 4))

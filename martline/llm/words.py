@@ -12,10 +12,10 @@ import pyarrow.compute as pc
 
 from martline.llm.ragged import Ragged, offsets_of
 
+PUNCTUATION = b".,"
+
 _BYTES = np.arange(256)
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
-# Neither a space nor the last byte of U+2581, which SentencePiece reads as one.
-_SURELY_ENDS_WORD = ~np.isin(_BYTES, [0x20, 0x81])
 # No ASCII white space, and none of the bytes that the other white space of Unicode starts with.
 _SURELY_STARTS_WORD = (_BYTES > 0x20) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -44,23 +44,26 @@ def _plain_word_pattern() -> str:
     return "^ ?[" + "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs) + "]+$"
 
 
-def distinct_words(texts: pa.Array, apart: bytes = b"") -> tuple[pa.Array, Ragged]:
+def distinct_stretches(texts: Ragged, cuts: np.ndarray) -> tuple[pa.Array, Ragged]:
+    """Cut the bytes of texts before the given places. Give the distinct strings, and each text as their numbers."""
+    is_start = np.zeros(len(texts.values) + 1, bool)
+    is_start[cuts] = is_start[texts.offsets] = True
+    starts = np.flatnonzero(is_start)
+    encoded = Ragged(texts.values, starts).to_binary().view(pa.large_string()).dictionary_encode()
+    return encoded.dictionary, Ragged(encoded.indices.to_numpy(), np.searchsorted(starts, texts.offsets))
+
+
+def distinct_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
     """The distinct words, and each text as a sequence of their numbers. Joined, a text's words give the text.
 
-    A text is cut before a lone space between two other characters, where all supported tokenizers start a new token,
-    and between an ASCII letter and any of the bytes ``apart``.
+    A text is cut before the space that leads a word, and between an ASCII letter and any of ``PUNCTUATION``.
     """
     data, offsets = Ragged.of_bytes(texts)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[offsets] = True
-    spaces = np.flatnonzero((data == ord(" ")) & ~is_cut[1:])
-    is_cut[spaces[_SURELY_ENDS_WORD[data[spaces - 1]] & _SURELY_STARTS_WORD[data[spaces + 1]]]] = True
-    for byte in apart:
-        marks = np.flatnonzero(data == byte)
-        is_cut[marks[_IS_LETTER[data[marks - 1]]]] = True
-    cuts = np.flatnonzero(is_cut)
-    words = Ragged(data, cuts).to_binary().view(pa.large_string()).dictionary_encode()
-    return words.dictionary, Ragged(words.indices.to_numpy(), np.searchsorted(cuts, offsets))
+    is_space = data == ord(" ")
+    is_space[offsets[offsets > 0] - 1] = False
+    spaces, marks = np.flatnonzero(is_space), np.concatenate([np.flatnonzero(data == mark) for mark in PUNCTUATION])
+    cuts = spaces[_SURELY_STARTS_WORD[data[spaces + 1]]], marks[_IS_LETTER[data[marks - 1]]]
+    return distinct_stretches(Ragged(data, offsets), np.concatenate(cuts))
 
 
 def distinct_parts(
