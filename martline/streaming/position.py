@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martline.sources.scratch import key_ranges, materialize
 from martline.sources.store import Store, Transaction
 from martline.sources.tables import Table
 
@@ -40,9 +41,18 @@ class Consumed:
         transaction.append(self.table, rows)
 
     def pending(self, feed: DataFrame) -> DataFrame:
-        """The other rows. Only the stored ids within the feed's range are read, which for new files are none."""
+        """The other rows. Only the stored ids within the feed's range are read, which for new files are none.
+
+        Otherwise ids alone are compared, so the documents of loaded rows are never shuffled and seldom read.
+        """
         if not self.store.latest().folders.get(self.table.name):
             return feed
         lowest, highest = feed.select(F.min(self.id_column), F.max(self.id_column)).first()
         known = self.store.read(self.table).where(F.col(self.id_column).between(lowest, highest))
-        return feed if known.isEmpty() else feed.join(known, self.id_column, "left_anti").select(*feed.columns)
+        if known.isEmpty():
+            return feed
+        unknown = feed.select(self.id_column).join(known, self.id_column, "left_anti")
+        new = materialize(unknown, **key_ranges(self.id_column))
+        ids = new.key_filter(self.id_column)
+        rows = ids.narrow(feed)
+        return (rows.join(new.rows, self.id_column, "left_semi") if ids.values is None else rows).select(*feed.columns)

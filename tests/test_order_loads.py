@@ -150,6 +150,13 @@ def test_a_row_with_an_earlier_time_and_id_is_loaded_once_by_calls_and_streams(s
         assert_same_rows(store.read(table).select("order_id"), [(5,), (7,), (8,), (9,)])
 
 
+def test_pending_ids_that_are_too_many_to_broadcast_are_joined(spark, store, monkeypatch):
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", 1)
+    changes = [change(number, order(number)) for number in range(3)]
+    OrdersLoad(store).skip(feed(spark, changes[1]))
+    assert_same_rows(OrdersLoad(store).pending(feed(spark, *changes)), changes[::2])
+
+
 def test_a_correction_does_not_hold_up_the_outside_feed(spark, sample_dir, store):
     raw_status_corrections(spark, sample_dir, store.root)
     orders_scheduled_load(spark, sample_dir, store.root)
