@@ -30,8 +30,9 @@ from martline.llm.words import distinct_stretches
 # What stands for a space in pieces.
 _SPACE = "▁"
 
-# What a worker remembers takes about 150 MB.
-_CACHED_WORDS, _CACHED_PAIRS = 1 << 19, 1 << 18
+# What a worker remembers takes about 150 MB, and spares it large slices.
+_CACHED_WORDS = _CACHED_PAIRS = 1 << 18
+_SLICE_BYTES = 3 << 20
 
 
 def encode_texts(documents: DataFrame, model_path: str, text: str = "text", add_end: bool = False) -> DataFrame:
@@ -45,7 +46,7 @@ def encode_texts(documents: DataFrame, model_path: str, text: str = "text", add_
     def encode(texts: pa.Array) -> Columns:
         return [model.value.encode(texts, add_end).to_lists()]
 
-    return with_computed(documents, text_of(text), encode, "ids array<int>")
+    return with_computed(documents, text_of(text), encode, "ids array<int>", _SLICE_BYTES)
 
 
 def decode_ids(rows: DataFrame, model_path: str, ids: str = "ids") -> DataFrame:
@@ -69,7 +70,7 @@ def round_trip(documents: DataFrame, model_path: str, text: str = "text", add_en
         ids = model.value.encode(texts, add_end)
         return [ids.to_lists(), model.value.decode(ids)]
 
-    return with_computed(documents, text_of(text), both_ways, "ids array<int>, decoded string")
+    return with_computed(documents, text_of(text), both_ways, "ids array<int>, decoded string", _SLICE_BYTES)
 
 
 class Segmenter:
