@@ -27,6 +27,8 @@ def test_files_are_loaded_mended_and_queried(run, tmp_path):
     (landing / "orders_2.json").write_text(order(22, "pending"))
     waiting = run("files", "orders", "--landing", landing, "--store", store)
     assert "orders_2.json" in waiting and "orders_1.json" not in waiting
+    status = run("status", "orders", "--landing", landing, "--store", store).replace(" ", "")
+    assert "|orders|ingest|1|1|" in status and "|orders|load|0|1|" in status
     run("flow", "orders", "--landing", landing, "--store", store, "--once", "--max-bytes", 1000)
     total = "SELECT sum(order_id) AS total FROM mart_orders JOIN mart_customers USING (customer_id)"
     assert "|11 " in run("sql", "--store", store, total)
