@@ -98,6 +98,8 @@ def with_computed(
         for array in arrays:
             for part in _slices(array, slice_bytes):
                 yield _record_batch(compute(array[part]), arrow_schema).to_struct_array()
+            # Workers outlive their tasks, and numpy cannot use what Arrow's pool holds on to.
+            pa.default_memory_pool().release_unused()
 
     # Spark would run a deterministic function once more for every filter on its results.
     function = F.arrow_udf(computed, fields).asNondeterministic()

@@ -8,6 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from martline.llm.batches import SLICE_BYTES
 from martline.sources.scratch import Written, scratch_folder, temporary_folder, write_measured
 
 Step = Callable[..., Written]
@@ -16,6 +17,8 @@ _STEP_SETTINGS = {
     # Once a step is written, nothing reads its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # A little under a slice. The JVM and the worker each hold a few batches outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": f"{SLICE_BYTES - SLICE_BYTES // 32}b",
 }
 
 
