@@ -85,11 +85,21 @@ class Written:
         ranges = [(lowest, highest)]
         if isinstance(lowest, int) and highest - lowest > MIN_KEYS_TO_SKIP:
             stretch = F.expr(f"{column} div {-((lowest - highest) // _MAX_RANGES)}")
-            ranges = [row[1:] for row in keys.dropna().groupBy(stretch).agg(F.min(column), F.max(column)).collect()]
+            filled = keys.dropna().groupBy(stretch).agg(F.min(column), F.max(column)).collect()
+            ranges = _without_short_gaps(sorted(row[1:] for row in filled))
         fits = self.count <= MAX_BROADCAST_ROWS and (size or 0) <= _MAX_BROADCAST_BYTES
         return KeyFilter(column, ranges, keys.coalesce(1).distinct() if fits else None)
 
 
+def _without_short_gaps(ranges: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
+    joined = [ranges[0]]
+    for low, high in ranges[1:]:
+        if low - joined[-1][1] <= MIN_KEYS_TO_SKIP:
+            low, _ = joined.pop()
+        joined.append((low, high))
+    return joined
+
+
 def key_ranges(*columns: str) -> dict[str, Column]:
     """The totals that ``Written.key_filter`` needs."""
     measures = "struct(min({0}), max({0}), sum(octet_length(string({0}))))"
