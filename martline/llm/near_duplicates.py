@@ -6,8 +6,10 @@ together. A neighbourhood is verified in *tiles* of bounded size, which return s
 
 1. Each block of a neighbourhood is a tile, together with the hub. That settles all small neighbourhoods, and joins
    nearly all of a large family in linear time.
-2. Whatever is still outside the largest component of a neighbourhood is compared with all of it, block by block. So
-   no two texts that share a bucket stay apart unless they were compared.
+2. A neighbourhood is *crowded* if much of it is still outside its largest component, as with pages that share a
+   template and little else. Counting the shingles that no other component has rules such texts out, in linear time.
+3. Whatever is then left outside the largest component is compared with the whole neighbourhood, block by block. So
+   two texts that share a bucket stay apart only if they are proven not to be similar enough.
 """
 
 from __future__ import annotations
@@ -32,6 +34,9 @@ from martline.operators.keyed import broadcast_if_few, lookup
 # A text weighs at least this part of a block, which bounds the texts in a tile.
 _MAX_BLOCK_TEXTS = 1_024
 
+# With more blocks than this outside the largest component, counting shingles is cheaper than comparing the blocks.
+_MAX_OUTER_BLOCKS = 3
+
 _SLICE_BYTES = 2 << 20
 
 
@@ -140,7 +145,7 @@ def _neighbourhoods(sketches: DataFrame, step: Step) -> DataFrame:
 def _connect(neighbourhoods: DataFrame, texts: DataFrame, similarity: Similarity, step: Step) -> DataFrame:
     """Rows ``(node, root)`` for the keys that are connected with a smaller one."""
     weight = F.greatest(F.col("n_shingles") / similarity.block_shingles, F.lit(1 / _MAX_BLOCK_TEXTS))
-    members = step(neighbourhoods.select("hub", "key", F.ceil(weight * _MAX_BLOCK_TEXTS).alias("weight")))
+    members = step(neighbourhoods.withColumn("weight", F.ceil(weight * _MAX_BLOCK_TEXTS)))
     keys = broadcast_if_few(members.rows.select("key"), members.count)
     candidates = step(lookup(texts, keys, ["key"], "left_semi").distinct()).rows
     sizes = step(members.rows.groupBy("hub").agg(_blocks_for(F.lit(True)).alias("blocks")), most=F.max("blocks"))
@@ -150,10 +155,40 @@ def _connect(neighbourhoods: DataFrame, texts: DataFrame, similarity: Similarity
         return map_groups(filled, ["hub", "low", "high"], partial(_verify, similarity), LINKS, "text", _SLICE_BYTES)
 
     roots = connected_roots(links_in(_own_blocks(lookup(members.rows, sizes.rows, ["hub"]))), step)
-    if (sizes.totals["most"] or 0) > 1:
-        large = lookup(members.rows, sizes.rows.where("blocks > 1").select("hub"), ["hub"], "left_semi")
-        roots = connected_roots(links_in(_outsider_tiles(step(_with_roots(large, roots)).rows)).union(roots), step)
-    return roots
+    if (sizes.totals["most"] or 0) <= 1:
+        return roots
+    large = lookup(members.rows, sizes.rows.where("blocks > 1").select("hub"), ["hub"], "left_semi")
+    unsettled = step(_with_roots(large, roots)).rows
+    crowded = step(_side_blocks(_with_side(unsettled)).where(F.col("outer") > _MAX_OUTER_BLOCKS).select("hub"))
+    if crowded.count:
+        in_crowds, others = (lookup(unsettled, crowded.rows, ["hub"], how) for how in ("left_semi", "left_anti"))
+        unsettled = step(others.union(linkable_members(in_crowds, candidates, similarity, step))).rows
+    return connected_roots(links_in(_outsider_tiles(unsettled)).union(roots), step)
+
+
+def linkable_members(members: DataFrame, texts: DataFrame, similarity: Similarity, step: Step) -> DataFrame:
+    """Those ``members`` (hub, key, root, n_shingles) that could be similar to one with the same hub and another root.
+
+    A shingle is *private* if all members that have it share a root. Between texts of two components, the private
+    shingles of both lie in the union and outside the intersection, which bounds their similarity. Shingles whose hashes
+    collide only count as fewer private ones, so the bound never rules out a link.
+    """
+    rooted = lookup(texts, members.select("key", "root").distinct(), ["key"], "inner")
+    hashed = with_computed(rooted, F.col("text"), partial(_hashes, similarity), "hashes array<bigint>", _SLICE_BYTES)
+    entries = hashed.selectExpr("key", "xxhash64(root) AS component", "explode(array_distinct(hashes)) AS shingle")
+    owners = entries.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("are_several"))
+    common = step(owners.where("are_several").select("shingle"))
+    private = lookup(entries, broadcast_if_few(common.rows, common.count), ["shingle"], "left_anti")
+
+    counts = private.groupBy("key").agg(F.count("*").alias("private"))
+    counted = step(lookup(members, counts, ["key"]).fillna({"private": 0})).rows
+    fewest = counted.groupBy("hub").agg(F.min("private").alias("fewest"))
+    may_reach = f"100 * (n_shingles - private) >= {similarity.percent} * (n_shingles + fewest)"
+    return lookup(counted, fewest, ["hub"]).where(may_reach).select(*members.columns)
+
+
+def _hashes(similarity: Similarity, texts: pa.Array) -> Columns:
+    return [Shingles(texts, similarity.shingle_words).hashes().to_lists()]
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -172,13 +207,23 @@ def _own_blocks(members: DataFrame) -> DataFrame:
     return members.selectExpr("hub", "key", f"explode({blocks}) AS low").withColumn("high", F.col("low"))
 
 
-def _outsider_tiles(members: DataFrame) -> DataFrame:
-    """The first blocks take the members outside the largest component. Each forms a tile with every block."""
+def _with_side(members: DataFrame) -> DataFrame:
+    """Add ``is_outside``: the member is not in the largest component of its neighbourhood."""
     components = members.groupBy("hub", "root").count()
     largest = components.groupBy("hub").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
-    is_outside = F.col("root") != F.col("largest")
-    sided = lookup(members, largest, ["hub"])
-    sizes = sided.groupBy("hub").agg(_blocks_for(is_outside).alias("outer"), _blocks_for(~is_outside).alias("inner"))
+    return lookup(members, largest, ["hub"]).withColumn("is_outside", F.col("root") != F.col("largest"))
+
+
+def _side_blocks(sided: DataFrame) -> DataFrame:
+    """How many blocks of each neighbourhood lie outside its largest component (``outer``) and in it (``inner``)."""
+    is_outside = F.col("is_outside")
+    return sided.groupBy("hub").agg(_blocks_for(is_outside).alias("outer"), _blocks_for(~is_outside).alias("inner"))
+
+
+def _outsider_tiles(members: DataFrame) -> DataFrame:
+    """The first blocks take the members outside the largest component. Each forms a tile with every block."""
+    sided = _with_side(members)
+    sizes, is_outside = _side_blocks(sided), F.col("is_outside")
     outer, inner, draw = F.col("outer"), F.col("inner"), F.xxhash64("key")
     own = F.when(is_outside, F.pmod(draw, outer)).otherwise(outer + F.pmod(draw, inner))
     partners = F.sequence(F.lit(0), F.when(is_outside, outer + inner).otherwise(outer) - 1)

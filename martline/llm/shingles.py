@@ -71,14 +71,19 @@ class Shingles:
         starts = offsets_of(counts + missing)[self._owners] + places
         self._words = [numbers[starts + place] for place in range(width)]
 
-    def items(self) -> Ragged:
-        """Each text's shingles as items of the universe. Equal shingles get the same item in every batch."""
+    def hashes(self) -> Ragged:
+        """Each text's shingles as 64-bit numbers. Equal shingles get the same number in every batch."""
         words = self._vocabulary.to_numpy(zero_copy_only=False)
         word_hashes = np.array([0, *map(xxh3_64_intdigest, words)], np.uint64)
         hashes = np.zeros(len(self._owners), np.uint64)
         for numbers in self._words:
             hashes = mixed(hashes, word_hashes[numbers])
-        return Ragged((hashes >> np.uint64(64 - UNIVERSE_BITS)).view(np.int64), offsets_of(self._counts))
+        return Ragged(hashes.view(np.int64), offsets_of(self._counts))
+
+    def items(self) -> Ragged:
+        """Each text's shingles as items of the universe: the leading bits of their hashes."""
+        hashes, offsets = self.hashes()
+        return Ragged((hashes.view(np.uint64) >> np.uint64(64 - UNIVERSE_BITS)).view(np.int64), offsets)
 
     def sets(self) -> Ragged:
         """Each text's distinct shingles as numbers that hold within this batch. No two shingles share a number."""

@@ -6,9 +6,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from martline.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
+from martline.llm.near_duplicates import Similarity, drop_near_duplicates, linkable_members, near_duplicate_groups
 from martline.llm.ragged import Ragged
 from martline.llm.shingles import Shingles, circulant_minhash, permutations
+from martline.llm.steps import temporary_steps
 from tests.llm.corpus import ODD_TEXTS, components, documents, edited, noise, prose, shingle_set
 
 
@@ -55,6 +56,27 @@ def test_a_large_loose_family_loses_no_link_when_it_is_cut_into_blocks_and_share
     assert_as_all_pairs(spark, texts, Similarity(shingle_words=2, block_shingles=1_000))
 
 
+def templated(name, own_words):
+    """A page of 80 words that all pages have, and some of its own."""
+    return " ".join([*(f"menu{n}" for n in range(80)), *(f"{name}-{n}" for n in range(own_words))])
+
+
+def test_pages_of_one_template_lose_no_link(spark):
+    texts = [templated(number, 8 + number % 12) for number in range(120)]
+    texts += [templated(number, 18 + number % 3) for number in range(11, 120, 12)]
+    assert_as_all_pairs(spark, texts, Similarity(shingle_words=2, block_shingles=500))
+
+
+def test_members_with_too_many_private_shingles_are_ruled_out(spark):
+    # With "least", "at" has exactly 80 of 100 words in common, and "below" 80 of 101. The twins are already connected.
+    pages = [("least", "least", 8), ("at", "at", 12), ("below", "below", 13), ("one", "twin", 30), ("two", "twin", 31)]
+    rows = [("hub", key, root, 80 + own_words, templated(root, own_words)) for key, root, own_words in pages]
+    table = spark.createDataFrame(rows, "hub string, key string, root string, n_shingles bigint, text string")
+    with temporary_steps(spark) as step:
+        left = linkable_members(table.drop("text"), table.select("key", "text"), Similarity(shingle_words=1), step)
+        assert {row.key for row in left.collect()} == {"least", "at"}
+
+
 def test_one_row_of_each_group_stays(spark):
     one, two, three = (prose(seed, 200) for seed in range(3))
     texts = [one, one, edited(one, 0, 1), two, edited(two, 0, 1), three, three.replace("t", "T"), None, ""]
