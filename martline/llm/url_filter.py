@@ -3,6 +3,7 @@
 Spark hashes and sorts the rules into *segments* of bounded size. Every machine fetches these files once, and all its
 workers map the same copy into memory. A batch of keys is looked up by binary search over the 64-bit xxhash digests, and
 a hit counts only if the stored string is equal too. The pages are never shuffled, so a hot host does no harm.
+Only rules that measure more than ``MAX_INDEX_BYTES`` are not sent to every machine, but joined with the addresses.
 
 There are two kinds of keys. ``host#path`` is a rule. ``host`` alone lists the lengths of that host's paths, so that a
 URL tries only those prefixes of its own.
@@ -21,12 +22,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from martline.llm.batches import Columns, share_file, text_of, with_computed
+from martline.llm.batches import Columns, private_name, share_file, text_of, with_computed
 from martline.llm.ragged import Ragged, starts_run
-from martline.llm.steps import temporary_steps
+from martline.llm.steps import lasting_step, temporary_steps
+from martline.operators.keyed import lookup
 
 ALLOW, BLOCK = "allow", "block"
 
+# What each machine maps into memory at most: some 35 million hosts with a rule each.
+MAX_INDEX_BYTES = 4 << 30
 SEGMENT_BYTES = 64 << 20
 _BYTES_PER_ENTRY = 32
 
@@ -72,17 +76,22 @@ class RuleIndex:
         entries = distinct.selectExpr("concat(host, '#', path) AS key", "blocks").unionByName(hosts, True)
         size, labels = F.sum(F.octet_length("key") + _BYTES_PER_ENTRY), F.max(F.size(F.split("key", "[.]")))
 
-        self._files = []
         with temporary_steps(spark) as step:
             hashed = step(entries.withColumn("digest", F.xxhash64("key")), size=size, labels=labels)
-            self._max_labels, segments = hashed.totals["labels"] or 0, 1 + (hashed.totals["size"] or 0) // SEGMENT_BYTES
-            for number in range(segments):
-                segment = hashed.rows.where(F.pmod("digest", segments) == number).orderBy("digest").toArrow()
-                path = share_file(spark, _as_file(segment), ".arrow")
-                spark.sparkContext.addFile(path)
-                self._files.append(path.rpartition("/")[2])
-
-    def longest_rules(self, addresses: pa.Array) -> Columns:
+            self._max_labels, index_bytes = hashed.totals["labels"] or 0, hashed.totals["size"] or 0
+            fits = index_bytes <= MAX_INDEX_BYTES
+            self._files = _share_segments(hashed.rows, 1 + index_bytes // SEGMENT_BYTES) if fits else []
+            self._unshared = None if fits else lasting_step(hashed.rows).rows
+
+    def with_decision(self, located: DataFrame, name: str) -> DataFrame:
+        """Add the struct ``name``: the longest ``rule`` that fits ``host`` and ``path``, and whether it ``blocks``."""
+        if self._unshared is not None:
+            decisions = _joined_rules(located.select("host", "path").distinct(), self._unshared, self._max_labels)
+            return lookup(located, decisions.toDF("host", "path", name), ["host", "path"])
+        address = F.concat_ws("#", "host", "path")
+        return with_computed(located, address, self._longest_rules, f"{name} struct<rule: string, blocks: boolean>")
+
+    def _longest_rules(self, addresses: pa.Array) -> Columns:
         """For each ``host#path``, the longest rule that fits and whether it blocks, or nulls."""
         distinct = addresses.dictionary_encode()
         hosts, paths = zip(*(address.split("#") for address in distinct.dictionary.to_pylist()))
@@ -99,7 +108,8 @@ class RuleIndex:
         winners, winner_of = order[starts_run(owners[order])], np.full(len(hosts), -1)
         winner_of[owners[winners]] = winners
         chosen = rules.take(pa.array(winner_of, mask=winner_of < 0).take(distinct.indices))
-        return [pc.replace_substring(chosen["key"], "#", "", max_replacements=1), chosen["blocks"]]
+        rule = pc.replace_substring(chosen["key"], "#", "", max_replacements=1)
+        return [pa.StructArray.from_arrays([rule, chosen["blocks"]], ["rule", "blocks"])]
 
     def _domains(self, host: str) -> list[str]:
         """The host and the domains above it, as far as any rule has that many labels."""
@@ -119,6 +129,29 @@ class RuleIndex:
         return np.concatenate(numbers), pa.concat_batches(entries)
 
 
+def _joined_rules(addresses: DataFrame, entries: DataFrame, max_labels: int) -> DataFrame:
+    """The same two lookups as joins. Each host is looked up once, and only listed ones meet their addresses again."""
+    domains = F.expr(f"array_distinct(transform(sequence(1, {max_labels}), n -> substring_index(host, '.', -n)))")
+    hosts = addresses.select("host").distinct().withColumn("key", F.explode(domains))
+    listed = lookup(hosts, entries.select("key", "path_lengths"), ["key"], "inner").withColumnRenamed("key", "domain")
+    prefixes = lookup(addresses, listed, ["host"], "inner").withColumn("path_length", F.explode("path_lengths"))
+    tried = prefixes.selectExpr("host", "path", "domain", "concat(domain, '#', left(path, path_length)) AS key")
+    decision = F.expr("struct(concat(domain, substring_index(key, '#', -1)) AS rule, blocks)")
+    fitting = lookup(tried, entries.select("key", "blocks"), ["key"], "inner")
+    return fitting.groupBy("host", "path").agg(F.max_by(decision, F.struct(F.length("key"), F.length("domain"))))
+
+
+def _share_segments(entries: DataFrame, segments: int) -> list[str]:
+    """Sort the entries into so many files, send these to every machine, and return their names."""
+    spark, names = entries.sparkSession, []
+    for number in range(segments):
+        segment = entries.where(F.pmod("digest", segments) == number).orderBy("digest").toArrow()
+        path = share_file(spark, _as_file(segment), ".arrow")
+        spark.sparkContext.addFile(path)
+        names.append(path.rpartition("/")[2])
+    return names
+
+
 def _as_file(table: pa.Table) -> bytes:
     """An Arrow file with a single batch, whose columns can be used where they are mapped."""
     sink = pa.BufferOutputStream()
@@ -139,7 +172,7 @@ def judge_urls(pages: DataFrame, rules: RuleIndex, default: str = ALLOW, url: st
     names are replaced.
     """
     host, path = (F.regexp_extract(text_of(url), _HOST_AND_PATH, group) for group in (1, 2))
-    located = pages.withColumns({"host": _ascii_lower(host), "path": path})
-    address, blocks = F.concat_ws("#", "host", "path"), F.col("verdict")
-    judged = with_computed(located, address, rules.longest_rules, "rule string, verdict boolean")
-    return judged.withColumn("verdict", F.when(blocks, BLOCK).when(~blocks, ALLOW).otherwise(default))
+    located, name = pages.withColumns({"host": _ascii_lower(host), "path": path}), private_name("decision")
+    rule, blocks = F.col(name)["rule"], F.col(name)["blocks"]
+    verdict = F.when(blocks, BLOCK).when(~blocks, ALLOW).otherwise(default)
+    return rules.with_decision(located, name).withColumns({"rule": rule, "verdict": verdict}).drop(name)

@@ -1,5 +1,7 @@
 """URL rules against hand-written verdicts."""
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -36,14 +38,31 @@ def test_colliding_digests_are_told_apart_by_their_strings():
     assert (found.tolist(), rows.tolist()) == ([0, 2, 3], [3, 0, 1])
 
 
-@pytest.mark.parametrize("segment_bytes", [url_filter.SEGMENT_BYTES, 100])
-def test_the_longest_fitting_rule_decides(spark, monkeypatch, segment_bytes):
-    monkeypatch.setattr(url_filter, "SEGMENT_BYTES", segment_bytes)
+@pytest.fixture(params=[{}, {"SEGMENT_BYTES": 100}, {"MAX_INDEX_BYTES": 100}], ids=["one file", "segments", "joined"])
+def any_index_size(request, monkeypatch):
+    for name, value in request.param.items():
+        monkeypatch.setattr(url_filter, name, value)
+
+
+def test_the_longest_fitting_rule_decides(spark, any_index_size):
     odd_rules = [("allow", "both.test", ""), ("block", "Both.test", None), ("block", None, "/"), (None, "com", "/")]
     rules = RuleIndex(spark.createDataFrame([*URL_RULES, *URL_RULES, *odd_rules], RULES))
     pages = spark.createDataFrame([row[:1] for row in JUDGED], "url string")
     pages = pages.withColumns({name: F.lit(0) for name in ("host", "path", "rule", "verdict")})
-    assert judge_urls(pages, rules).collect() == JUDGED
+    assert Counter(judge_urls(pages, rules).collect()) == Counter(JUDGED)
+
+
+def test_of_equally_long_rules_the_longer_host_decides(spark, any_index_size):
+    rules = RuleIndex(spark.createDataFrame([("block", "test", "/ab"), ("allow", "a.test", "/")], RULES))
+    pages = spark.createDataFrame([("x://a.test/ab", 1, 2)], "url string, key int, domain int")
+    assert judge_urls(pages, rules).drop("url").collect() == [(1, 2, "a.test", "/ab", "a.test/", "allow")]
+
+
+def test_rules_beyond_the_bound_are_sent_nowhere(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "MAX_INDEX_BYTES", 100)
+    before = set(spark.sparkContext.listFiles)
+    RuleIndex(spark.createDataFrame(URL_RULES, RULES))
+    assert set(spark.sparkContext.listFiles) == before
 
 
 def test_no_rules_and_no_pages(spark):
