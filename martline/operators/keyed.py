@@ -46,6 +46,14 @@ def broadcast_if_few(narrow_rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(narrow_rows) if row_count <= MAX_BROADCAST_ROWS else narrow_rows
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Rule out a broadcast in the join that ``rows`` go into.
+
+    Spark judges rows from Parquet by their share of the compressed files, and so would collect millions of keys.
+    """
+    return rows.hint("merge")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames; a column that a frame lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -28,6 +28,9 @@ from martline.sources.tables import Table
 BATCHES_PER_BUNDLE = 32
 SMALL_BATCH_ROWS = 1_000_000
 
+# Edits carry whole rows, so no more than this many are ever broadcast, however small their files are.
+MAX_BROADCAST_EDITS = 100_000
+
 # The column of a scan that holds the URI of each row's file.
 FILE = "_file"
 
@@ -117,7 +120,8 @@ class Store:
             has_updates = any(UPDATE in folder.edits for folder in edited)
             updated = [name for name in table.columns if has_updates and name not in table.keys]
             inserted, edits = rows.where(is_edit(INSERT)), self.scan(table, edited, among)
-            rows = overlay_edits(inserted, edits, table.keys, updated, updates_apart=among is None)
+            many = sum(sum(folder.edits.values()) for folder in edited) > MAX_BROADCAST_EDITS
+            rows = overlay_edits(inserted, edits, table.keys, updated, updates_apart=among is None, many_edits=many)
         return rows.select(*table.columns, VERSION)
 
     def journal(self, table: Table, since: int = 0) -> DataFrame:

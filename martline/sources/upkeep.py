@@ -54,7 +54,7 @@ def fold_edits(store: Store, table: Table, before: float = inf) -> None:
 
 
 def fold_large_edits(store: Store) -> None:
-    """Fold the edits that are too many to broadcast, since every read would shuffle their table.
+    """Fold the edits that are far too many to broadcast, since every read would shuffle their table.
 
     The newest batches are left out from the first small one on, as a running load may bundle those at any time.
     """

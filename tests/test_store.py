@@ -5,7 +5,17 @@ from types import SimpleNamespace
 import pytest
 from pyspark import TaskContext
 
-from martline.operators.merge import DELETE, UPDATE, as_edits, replacing_edits
+from martline.operators.merge import (
+    DELETE,
+    EDIT,
+    INSERT,
+    MATCHED_ROWS,
+    UPDATE,
+    as_edits,
+    batch_edits,
+    replacing_edits,
+    sequential_edits,
+)
 from martline.plans.operations.runs import recent_task_runs
 from martline.sources import runlog, scratch
 from martline.sources.inputs import open_store, read_table
@@ -13,7 +23,7 @@ from martline.sources.runlog import logged_run, read_runs
 from martline.sources.store import Store, despite_other_writers
 from martline.sources.tables import MART_ORDERS, Table
 from martline.sources.upkeep import compact, edited_tables, fold_edits, fold_large_edits, unused_folders
-from tests.builders import frame, july, read_rows
+from tests.builders import NEW, REMOVAL, frame, july, read_rows
 from tests.compare import assert_same_rows, plan_of, rows_of
 
 LEFT = Table("lefts", {"key": "bigint", "value": "string"}, keys=("key",))
@@ -96,6 +106,25 @@ def test_filters_on_values_reach_the_scan_after_an_update(spark, store):
         assert f"EqualTo(status,{status})" in plan_of(found) and "GreaterThan(order_date," in plan_of(found)
 
 
+@pytest.mark.parametrize(("count", "is_broadcast"), [(10, True), (150_000, False)])
+def test_edits_are_broadcast_only_if_few_however_well_they_compress(spark, store, count, is_broadcast):
+    store.publish(LEFT, things(spark, (-1, "old"), (1, "old")))
+    with store.transaction() as transaction:
+        transaction.merge(LEFT, as_edits(spark.range(count).selectExpr("id AS key", "'new' AS value"), UPDATE))
+    assert ("Broadcast" in plan_of(store.read(LEFT))) == is_broadcast
+    assert_same_rows(store.read(LEFT), [(-1, "old"), (1, "new")])
+
+
+@pytest.mark.parametrize("decide", [batch_edits, sequential_edits])
+def test_a_merge_broadcasts_neither_the_stored_keys_nor_the_removed_ones(spark, store, decide):
+    target = store.publish(LEFT, things(spark, (1, "a"), (1, "a")))
+    schema = f"{LEFT.schema}, step int, metadata_action string, metadata_isupdate boolean"
+    changes = scratch.materialize(frame(spark, [(1, "a", 1, *REMOVAL), (2, "b", 2, *NEW)], schema)).rows
+    edits = decide(target, changes, LEFT.keys, ["step"])
+    assert "Broadcast" not in plan_of(edits)
+    assert_same_rows(edits.select("key", EDIT, MATCHED_ROWS), [(1, DELETE, 2), (2, INSERT, None)])
+
+
 def test_a_batch_with_an_old_and_a_new_key_skips_the_keys_between(spark, store):
     store.publish(LEFT, things(spark, (1, "a"), (40_000_000, "b"), (90_000_000, "c")))
     batch = scratch.materialize(things(spark, (1, "x"), (None, "x"), (90_000_000, "x")), **scratch.key_ranges("key"))
