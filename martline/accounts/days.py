@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from martline.accounts.snapshots import ACCOUNT
 from martline.concurrency import side_by_side
-from martline.operators.keyed import lookup, stack
+from martline.operators.keyed import lookup, shuffled, stack
 from martline.operators.merge import DELETE, INSERT, apply_edits, as_edits, is_edit
 from martline.operators.scd2 import latest_snapshots, version_edits
 from martline.sources.scratch import Written, temporary_folder, write_measured
@@ -79,7 +79,7 @@ class DailyBatch:
         return self.transaction.store.read(table, among=self.staged.key_filter(ACCOUNT.key))
 
     def _of_accounts(self, rows: DataFrame) -> DataFrame:
-        return lookup(rows, self.latest.select(ACCOUNT.key), [ACCOUNT.key], "left_semi")
+        return lookup(rows, shuffled(self.latest.select(ACCOUNT.key)), [ACCOUNT.key], "left_semi")
 
 
 def _as_effects(edits: DataFrame, day: date) -> DataFrame:

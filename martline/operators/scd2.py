@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from martline.functions.logic import all_present, any_of, is_true
 from martline.operators.intervals import join_covering, sweep_starts
-from martline.operators.keyed import latest_per_key, lookup, stack
+from martline.operators.keyed import latest_per_key, lookup, shuffled, stack
 from martline.operators.merge import DELETE, INSERT, as_edits
 from martline.operators.ordered import collapse_runs
 from martline.operators.slices import sampled_ordering
@@ -61,7 +61,7 @@ def _load_steps(history: DataFrame, latest: DataFrame, dimension: Dimension) ->
     opens a version if it is alone there. Expired versions form groups of their own, apart for each partition.
     """
     differs = is_true(any_of(F.col(name) != F.col(f"snapshot.{name}") for name in dimension.tracked))
-    compared = lookup(history.where("is_current"), latest, [dimension.key], "inner").select(
+    compared = lookup(history.where("is_current"), shuffled(latest), [dimension.key], "inner").select(
         "snapshot",
         F.when(differs, F.struct(*dimension.columns)).alias("expired"),
         F.when(differs, F.spark_partition_id()).alias("salt"),

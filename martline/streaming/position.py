@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martline.operators.keyed import shuffled
 from martline.sources.scratch import key_ranges, materialize
 from martline.sources.store import Store, Transaction
 from martline.sources.tables import Table
@@ -43,7 +44,8 @@ class Consumed:
     def pending(self, feed: DataFrame) -> DataFrame:
         """The other rows. Only the stored ids within the feed's range are read, which for new files are none.
 
-        Otherwise ids alone are compared, so the documents of loaded rows are never shuffled and seldom read.
+        Otherwise ids alone are compared, so the documents of loaded rows are seldom read. The pending ids are
+        broadcast only if they were counted as few. If not, the rows within their ranges are shuffled.
         """
         if not self.store.latest().folders.get(self.table.name):
             return feed
@@ -51,8 +53,10 @@ class Consumed:
         known = self.store.read(self.table).where(F.col(self.id_column).between(lowest, highest))
         if known.isEmpty():
             return feed
-        unknown = feed.select(self.id_column).join(known, self.id_column, "left_anti")
+        unknown = feed.select(self.id_column).join(shuffled(known), self.id_column, "left_anti")
         new = materialize(unknown, **key_ranges(self.id_column))
         ids = new.key_filter(self.id_column)
         rows = ids.narrow(feed)
-        return (rows.join(new.rows, self.id_column, "left_semi") if ids.values is None else rows).select(*feed.columns)
+        if ids.values is None:
+            rows = rows.join(shuffled(new.rows), self.id_column, "left_semi")
+        return rows.select(*feed.columns)

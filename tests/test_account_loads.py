@@ -6,6 +6,9 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 
 from martline.accounts.loads import ACCOUNTS_STAGING, AccountsLoad, InitialAccountsLoad, compact_history, load_accounts
+from martline.accounts.snapshots import ACCOUNT, parse_snapshots
+from martline.operators.merge import apply_edits
+from martline.operators.scd2 import snapshot_edits
 from martline.plans.history.loads import (
     accounts_batch_load,
     accounts_initial_load,
@@ -16,6 +19,7 @@ from martline.plans.history.lookups import account_history_lookup, accounts_as_o
 from martline.plans.history.recovery import accounts_load_retry
 from martline.plans.history.upkeep import history_integrity_audit, history_repair
 from martline.plans.operations.runs import table_health_counts
+from martline.sources import scratch
 from martline.sources.inputs import open_store, read_table, stream_table
 from martline.sources.runlog import read_runs
 from martline.sources.tables import ACCOUNT_VERSIONS, ACCOUNTS_RAW
@@ -152,3 +156,29 @@ def test_compaction_separates_current_versions_and_sorts_by_account(spark, odd_d
         assert len(rows["is_current"].unique()) == 1 and accounts == sorted(accounts)
     assert "EqualTo(is_current,true)" in plan_of(accounts_current(spark, store.root))
     assert "EqualTo(account_id,3005)" in plan_of(accounts_as_of_date(spark, store.root, account_id=3005))
+
+
+def test_a_load_broadcasts_neither_snapshots_nor_versions(spark, tmp_path):
+    history = models.load_snapshots([], [snapshot(1, july(1)), snapshot(2, july(1))])
+    texts = [snapshot(1, july(2), balance=20), snapshot(2, july(2)), snapshot(3, july(2))]
+    raw = [(row_id, text, july(2)) for row_id, text in enumerate(texts)]
+    data_dir = write_tables(tmp_path, account_versions=history, accounts_raw=raw)
+    versions, batch = (read_table(spark, data_dir, table) for table in (ACCOUNT_VERSIONS, ACCOUNTS_RAW))
+    edits = snapshot_edits(versions, parse_snapshots(batch), ACCOUNT, ["row_id"])
+    assert "Broadcast" not in plan_of(edits)
+    assert_same_rows(apply_edits(versions, edits, ACCOUNT_VERSIONS.keys), models.load_snapshots(history, texts))
+
+
+def test_a_large_backlog_is_found_without_broadcasting_loaded_or_pending_ids(spark, store, tmp_path, monkeypatch):
+    def planned_and_written(rows, **totals):
+        plans.append(plan_of(rows))
+        return scratch.materialize(rows, **totals)
+
+    plans, raw = [], [(row_id, snapshot(row_id, july(1)), july(1)) for row_id in range(6)]
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", 2)
+    monkeypatch.setattr("martline.streaming.position.materialize", planned_and_written)
+    load, feed = AccountsLoad(store), read_table(spark, write_tables(tmp_path, accounts_raw=raw), ACCOUNTS_RAW)
+    load.skip(feed.where("row_id % 2 = 0"))
+    pending = load.pending(feed)
+    assert ["Broadcast" in plan for plan in (*plans, plan_of(pending))] == [False, False]
+    assert_same_rows(pending, raw[1::2])
