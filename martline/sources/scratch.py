@@ -19,7 +19,10 @@ from martline.operators.keyed import MAX_BROADCAST_ROWS, aliased
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# A row group holds about a million rows, so there is nothing to skip within a narrower range of keys.
+# A row group is read by one task. Parquet's usual 128 MB would give that task over a million documents to parse.
+ROW_GROUP_BYTES = 8 << 20
+
+# A row group of a mart holds about a million rows, so there is nothing to skip within a narrower range of keys.
 MIN_KEYS_TO_SKIP = 1_000_000
 _MAX_RANGES = 64
 _MAX_BROADCAST_BYTES = 64 << 20
@@ -109,7 +112,8 @@ def key_ranges(*columns: str) -> dict[str, Column]:
 def write_measured(spark: SparkSession, rows: DataFrame, path: str, **totals: Column) -> Written:
     """Write ``rows`` to a new folder, to be read back in ``spark``. The ``totals`` cost no second pass."""
     observation = Observation()
-    rows.observe(observation, F.expr("count(*) AS _count"), *aliased(totals)).write.parquet(path)
+    observed = rows.observe(observation, F.expr("count(*) AS _count"), *aliased(totals))
+    observed.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     measured = observation.get
     return Written(spark, path, rows.schema, measured.pop("_count"), measured)
 

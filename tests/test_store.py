@@ -256,3 +256,13 @@ def test_the_run_log_shows_every_attempt_in_its_last_state(store):
         runs = read_runs(store).selectExpr("name", "state", "error_message", "completed_time >= scheduled_time")
         expected = [("good", "SUCCEEDED", None, True), ("bad", "FAILED", "two\nlines", True)]
         assert_same_rows(runs, [*expected, ("busy", "EXECUTING", None, None)])
+
+
+def test_a_large_file_from_one_task_is_read_back_by_several(spark, store):
+    rows = spark.range(600_000, numPartitions=1).selectExpr("id AS key", "sha2(string(id), 256) AS value")
+    store.publish(LEFT, rows)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8m")
+    shares = Store(session, store.root).read(LEFT).selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    counts = [count for _, count in rows_of(shares)]
+    assert sum(counts) == 600_000 and max(counts) < 300_000
