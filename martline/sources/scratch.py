@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Any
 from uuid import uuid4
@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from martline.functions.logic import any_of
 from martline.operators.keyed import MAX_BROADCAST_ROWS, aliased
+from martline.sources.sizing import session_for
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -52,11 +53,15 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 
 @dataclass(frozen=True)
 class KeyFilter:
-    """The keys of a batch: the ``ranges`` they lie in and, if they are few enough to broadcast, their ``values``."""
+    """The keys of a batch: the ``ranges`` they lie in and, if they are few enough to broadcast, their ``values``.
+
+    A store reads the rows of these keys in the session of the batch, ``spark``.
+    """
 
     column: str
     ranges: Sequence[tuple[Any, Any]]
     values: DataFrame | None
+    spark: SparkSession | None = None
 
     def narrow(self, scan: DataFrame) -> DataFrame:
         """Drop rows that the batch cannot match, without a shuffle. The ranges let Parquet skip whole row groups."""
@@ -79,6 +84,10 @@ class Written:
         """The rows, read back."""
         return self.spark.read.schema(self.schema).parquet(self.path)
 
+    def in_bounded_tasks(self) -> Written:
+        """The same rows, read in a session whose tasks do not grow with their number."""
+        return replace(self, spark=session_for(self.spark, self.count))
+
     def key_filter(self, column: str) -> KeyFilter:
         """The filter for the values of a column whose ``key_ranges`` were among the totals.
 
@@ -91,7 +100,7 @@ class Written:
             filled = keys.dropna().groupBy(stretch).agg(F.min(column), F.max(column)).collect()
             ranges = _without_short_gaps(sorted(row[1:] for row in filled))
         fits = self.count <= MAX_BROADCAST_ROWS and (size or 0) <= _MAX_BROADCAST_BYTES
-        return KeyFilter(column, ranges, keys.coalesce(1).distinct() if fits else None)
+        return KeyFilter(column, ranges, keys.coalesce(1).distinct() if fits else None, self.spark)
 
 
 def _without_short_gaps(ranges: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:

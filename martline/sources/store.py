@@ -139,11 +139,12 @@ class Store:
     def scan(self, table: Table, folders: Sequence[Folder], among: KeyFilter | None = None) -> DataFrame:
         """The contents of folders as edits, with their ``FILE``. Plain rows are inserts, of version 0 if adopted."""
         stored = table._replace(types={**table.types, EDIT: "string", MATCHED_ROWS: "bigint", VERSION: "bigint"})
+        spark = (among and among.spark) or self.spark
         if not folders:
-            return stored.without_rows(self.spark).withColumn(FILE, F.lit(""))
+            return stored.without_rows(spark).withColumn(FILE, F.lit(""))
         # In one scan with many small files, Spark would cut the large ones into fewer splits.
         by_size = ([folder.path for folder in folders if folder.is_small == small] for small in (False, True))
-        reader, file = self.spark.read.schema(stored.schema), f"_metadata.file_path AS {FILE}"
+        reader, file = spark.read.schema(stored.schema), f"_metadata.file_path AS {FILE}"
         rows = stack(reader.parquet(*paths).selectExpr("*", file) for paths in by_size if paths)
         if rewritten := [uri for folder in folders for uri in folder.without]:
             rows = rows.where(~F.col(FILE).isin(rewritten))

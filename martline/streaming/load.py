@@ -200,7 +200,7 @@ class StagedLoad(StreamLoad):
         if error := staged.totals.get("error"):
             raise UnconvertibleValueError(error)
         if staged.count:
-            self.apply(transaction, staged)
+            self.apply(transaction, staged.in_bounded_tasks())
             before = self.position(transaction)
             transaction.positions[self.name] = before._replace(newest=max(before.newest, str(staged.totals["newest"])))
         return staged.count

@@ -6,6 +6,7 @@ Rows are remembered by their ids and never by a time or a highest id, since a fe
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,9 @@ from martline.sources.scratch import key_ranges, materialize
 from martline.sources.store import Store, Transaction
 from martline.sources.tables import Table
 
+# Ids compress so well that Spark, going by their shuffled size, would give ten million to one task to sort.
+IDS_PER_TASK = 1_000_000
+
 
 class Position(NamedTuple):
     """The last micro-batch that a load has finished, and the ``newest`` arrival time of any row that it has loaded."""
@@ -49,10 +53,14 @@ class Consumed:
         """
         if not self.store.latest().folders.get(self.table.name):
             return feed
-        lowest, highest = feed.select(F.min(self.id_column), F.max(self.id_column)).first()
+        lowest, highest, count = feed.select(F.min(self.id_column), F.max(self.id_column), F.count("*")).first()
         known = self.store.read(self.table).where(F.col(self.id_column).between(lowest, highest))
-        if known.isEmpty():
+        if not (known_count := known.count()):
             return feed
+        if (tasks := ceil((count + known_count) / IDS_PER_TASK)) > 1:
+            # The join follows this side's partitions, as long as they are no fewer than the session's.
+            partitions = int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            known = known.repartition(max(tasks, partitions), self.id_column)
         unknown = feed.select(self.id_column).join(shuffled(known), self.id_column, "left_anti")
         new = materialize(unknown, **key_ranges(self.id_column))
         ids = new.key_filter(self.id_column)
